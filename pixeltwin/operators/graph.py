@@ -34,7 +34,7 @@ def _label_components(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
     yield pa.record_batch({"node": nodes, "component": nodes[parent]})
 
 
-def connected_components(edges: DataFrame, n_edges: int, task_edges: int = TASK_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame, n_edges: int) -> DataFrame:
     """Return ``(node, component)`` for every node with an edge. A component is named by one of its nodes.
 
     Each step merges every node into the neighbour with the lowest random priority. That shrinks any graph,
@@ -42,7 +42,7 @@ def connected_components(edges: DataFrame, n_edges: int, task_edges: int = TASK_
     is known to be small is labelled in one task. ``edges`` is read several times and has ``n_edges`` rows.
     """
     merges = []
-    while n_edges > task_edges:
+    while n_edges > TASK_EDGES:
         neighbours = edges.selectExpr("stack(4, a, b, b, a, a, a, b, b) AS (node, neighbour)")
         lowest = f"min_by(neighbour, xxhash64(neighbour, {len(merges)})) AS leader"
         leaders = materialize(aggregate(neighbours, ["node"], lowest)).rows
@@ -73,13 +73,13 @@ def _breadth_first(arcs: pa.Table) -> pa.Table:
     return pa.table({"node": nodes[hops > 0], "hops": hops[hops > 0]})
 
 
-def _finish_in_bins(arcs: DataFrame, n_arcs: int, task_edges: int, depth: int) -> DataFrame:
-    n_bins = max(arcs.sparkSession.sparkContext.defaultParallelism, ceil(2 * n_arcs / task_edges))
+def _finish_in_bins(arcs: DataFrame, n_arcs: int, depth: int) -> DataFrame:
+    n_bins = max(arcs.sparkSession.sparkContext.defaultParallelism, ceil(2 * n_arcs / TASK_EDGES))
     bins = arcs.selectExpr("source", "target", "open", f"pmod(xxhash64(root), {n_bins}) AS bin").groupBy("bin")
     return bins.applyInArrow(_breadth_first, "node bigint, hops int").selectExpr("node", f"hops + {depth} AS hops")
 
 
-def hop_counts(edges: DataFrame, n_edges: int, task_edges: int = TASK_EDGES) -> DataFrame:
+def hop_counts(edges: DataFrame, n_edges: int) -> DataFrame:
     """Return ``(node, hops)``, the fewest edges to ``root``, for every node other than the roots.
 
     Each edge names its component's ``root``. Components that fit a task are searched in bins. Larger ones
@@ -88,19 +88,19 @@ def hop_counts(edges: DataFrame, n_edges: int, task_edges: int = TASK_EDGES) ->
     arcs = edges.selectExpr("root", "stack(2, a, b, b, a) AS (source, target)").where("target != root")
     arcs, n_arcs = arcs.selectExpr("*", "source = root AS open"), 2 * n_edges
     found, depth = [], 0
-    while n_arcs > 2 * task_edges:
+    while n_arcs > 2 * TASK_EDGES:
         arcs, n_arcs = materialize(arcs)
         sizes = aggregate(arcs, ["root"], "count(*) AS n")
         # Each of these holds more than a task's worth of arcs, so there are very few of them.
-        large = [row.root for row in sizes.where(f"n > {2 * task_edges}").collect()]
+        large = [row.root for row in sizes.where(f"n > {2 * TASK_EDGES}").collect()]
         if not large:
             break
         is_large = f"root IN ({', '.join(f'{root}L' for root in large)})"
-        found.append(_finish_in_bins(arcs.where(f"NOT {is_large}"), n_arcs, task_edges, depth))
+        found.append(_finish_in_bins(arcs.where(f"NOT {is_large}"), n_arcs, depth))
         arcs, depth = arcs.where(is_large), depth + 1
         reached = materialize(arcs.where("open").select("target").distinct()).rows
         found.append(reached.selectExpr("target AS node", f"{depth} AS hops"))
         frontier = reached.selectExpr("target AS source", "true AS reached")
         arcs = arcs.join(reached, "target", "left_anti").join(frontier, "source", "left")
         arcs = arcs.selectExpr("root", "source", "target", "reached IS NOT NULL AS open")
-    return union_all([*found, _finish_in_bins(arcs, n_arcs, task_edges, depth)])
+    return union_all([*found, _finish_in_bins(arcs, n_arcs, depth)])

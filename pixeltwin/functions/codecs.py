@@ -1,17 +1,21 @@
-"""Decode a batch of PNG and BMP files into grey or BGR arrays.
+"""Decode a batch of picture files into grey or BGR arrays.
 
 Spark's own decoder reads only whole files from a folder (see ``sources.objects.PhotoFolder``), so bytes
-held in a table column are decoded here. Alpha is dropped and no colour correction applies.
+held in a table column are decoded here. JPEG and GIF bytes need Pillow on the executors, and are unreadable
+without it. Alpha is dropped and no colour correction applies.
 """
 
+import io
 import struct
 import zlib
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import suppress
 
 import numpy as np
 
 PNG_SIGNATURE = b"\x89PNG\r\n\x1a\n"
+PHOTO_SIGNATURES = (b"\xff\xd8\xff", b"GIF8")
 
 # Samples per pixel for each PNG colour type: grey, RGB, palette, grey with alpha, RGBA.
 _PNG_SAMPLES = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}
@@ -132,25 +136,35 @@ def _decode_bmp(data: bytes) -> np.ndarray:
     return colours.take(_unpack_samples(rows, depth, width), axis=0)
 
 
+def _decode_photos(files: Sequence[bytes]) -> dict[bytes, np.ndarray]:
+    try:
+        from PIL import Image
+    except ImportError:
+        return {}
+    pictures = {}
+    for data in files:
+        with suppress(OSError, SyntaxError, Image.DecompressionBombError, *_DAMAGE):
+            pictures[data] = np.asarray(Image.open(io.BytesIO(data)).convert("RGB"))[..., ::-1]
+    return pictures
+
+
 def decode_files(files: Sequence[bytes | None]) -> list[np.ndarray | None]:
-    """Return each file's picture, or None for anything that is not a complete PNG or BMP."""
-    pictures, pngs, by_size = {}, {}, defaultdict(list)
-    for data in set(files) - {None}:
-        try:
+    """Return each file's picture, or None for anything that is not a complete one. Copies are decoded once."""
+    distinct = set(files) - {None}
+    pictures = _decode_photos([data for data in distinct if data.startswith(PHOTO_SIGNATURES)])
+    pngs, by_size = {}, defaultdict(list)
+    for data in distinct:
+        with suppress(*_DAMAGE):
             if data.startswith(b"BM"):
                 pictures[data] = _decode_bmp(data)
             elif data.startswith(PNG_SIGNATURE):
                 blocks, pngs[data] = _open_png(data)
                 for filters, block in blocks:
                     if filters.any():
-                        by_size[block.shape[0].bit_length(), block.shape[1].bit_length()].append((filters, block))
-        except _DAMAGE:
-            continue
+                        by_size[tuple((side // 48).bit_length() for side in block.shape[:2])].append((filters, block))
     for blocks in by_size.values():
         _unfilter(blocks)
     for data, assemble in pngs.items():
-        try:
+        with suppress(*_DAMAGE):
             pictures[data] = assemble()
-        except _DAMAGE:
-            continue
     return [pictures.get(data) for data in files]

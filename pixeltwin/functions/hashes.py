@@ -1,8 +1,9 @@
 """SQL expressions over difference hashes.
 
 A hash of size n is an integer of n*n bits. Tables hold it as lower-case hex, most significant digit
-first. Searches work on *words*: the same bits as an ``array<bigint>``, most significant word first.
-Expressions are unrolled over the words, because array lambdas would leave whole-stage code generation.
+first. Searches work on *words*: the same bits as a struct of bigints ``w0, w1, ...``, most significant first.
+Expressions are unrolled over words that are declared never null. Array lambdas would leave whole-stage code
+generation, and bounds and null checks would make the generated methods too long for the JIT compiler.
 """
 
 from collections.abc import Sequence
@@ -31,18 +32,38 @@ def is_valid_hash(sizes: Sequence[int] = HASH_SIZES) -> str:
     return f"(({shapes}) AND unhex(hash_hex) IS NOT NULL)"
 
 
-def words_of(digits: str, hash_size: int) -> str:
-    """The words of a hash that is written in hex."""
+def word_fields(words: str, hash_size: int) -> list[str]:
+    return [f"{words}.w{i}" for i in range(word_count(hash_size))]
+
+
+def as_words(values: Sequence[str]) -> str:
+    return f"struct({', '.join(f'coalesce({value}, 0L) AS w{i}' for i, value in enumerate(values))})"
+
+
+def parsed_words(digits: str, hash_size: int) -> list[str]:
     width = 16 * word_count(hash_size)
     if width != hex_length(hash_size):
         digits = f"lpad({digits}, {width}, '0')"
-    words = (f"bigint(conv(substr({digits}, {start}, 16), 16, -10))" for start in range(1, width, 16))
-    return f"array({', '.join(words)})"
+    return [f"bigint(conv(substr(binary({digits}), {start}, 16), 16, -10))" for start in range(1, width, 16)]
+
+
+def words_of(digits: str, hash_size: int) -> str:
+    """The words of a hash that is written in hex."""
+    return as_words(parsed_words(digits, hash_size))
+
+
+def _differing_bits(left: Sequence[str], right: Sequence[str]) -> str:
+    return f"({' + '.join(f'bit_count({a} ^ {b})' for a, b in zip(left, right))})"
 
 
 def hamming(left: str, right: str, hash_size: int) -> str:
-    """The number of bits in which two arrays of words differ."""
-    return f"({' + '.join(f'bit_count({left}[{i}] ^ {right}[{i}])' for i in range(word_count(hash_size)))})"
+    """The number of bits in which the words of two hashes differ."""
+    return _differing_bits(word_fields(left, hash_size), word_fields(right, hash_size))
+
+
+def hex_hamming(left: str, right: str, hash_size: int) -> str:
+    """The number of bits in which two hashes that are written in hex differ."""
+    return _differing_bits(parsed_words(left, hash_size), parsed_words(right, hash_size))
 
 
 def set_bits(digits: str) -> str:

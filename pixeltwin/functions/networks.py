@@ -66,7 +66,7 @@ class RankingNetwork:
         """Return the vectors, and a function from a loss's gradient in them to its gradient in the weights."""
         filters = self.weights[: self._FILTER_WEIGHTS].reshape(len(self.SCALES), 10, self.FILTERS)
         mixer = self.weights[self._FILTER_WEIGHTS :].reshape(self._FEATURES, self.LENGTH)
-        pictures = np.float32(thumbnails)
+        pictures = thumbnails.astype(np.float32)
         pictures = (pictures - pictures.mean((1, 2), keepdims=True)) / (pictures.std((1, 2), keepdims=True) + 1)
 
         paths, pooled = [], []

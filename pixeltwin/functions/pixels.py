@@ -1,9 +1,12 @@
-"""Exact integer arithmetic on one picture: a uint8 array of (height, width) grey or (height, width, 3) BGR."""
+"""Exact arithmetic on one picture: a uint8 array of (height, width) grey or (height, width, 3) BGR.
+
+Floats only ever hold whole numbers that they represent exactly, which lets BLAS do the multiplying.
+"""
 
 import numpy as np
 
 # Thousandths of blue, green and red in a grey value (ITU-R BT.601).
-GREY_WEIGHTS = np.array([114, 587, 299], dtype=np.int32)
+GREY_WEIGHTS = np.array([114, 587, 299], dtype=np.float32)
 
 _TAPS: dict[tuple[int, int], tuple[np.ndarray, np.ndarray]] = {}
 
@@ -11,36 +14,37 @@ _TAPS: dict[tuple[int, int], tuple[np.ndarray, np.ndarray]] = {}
 def to_grey(image: np.ndarray) -> np.ndarray:
     if image.ndim == 2:
         return image
-    return ((image @ GREY_WEIGHTS + 500) // 1000).astype(np.uint8)
+    thousandths = image.astype(np.float32, order="C").reshape(-1, 3) @ GREY_WEIGHTS
+    return ((thousandths.astype(np.int32) + 500) // 1000).astype(np.uint8).reshape(image.shape[:2])
 
 
 def _taps(source: int, target: int) -> tuple[np.ndarray, np.ndarray]:
-    """Return the source indexes on both sides of each target pixel's centre, and their weights out of 2*target."""
+    """Return the source indexes that an axis samples, and their weights in each target pixel, out of 2*target."""
     if (source, target) not in _TAPS:
         scale = 2 * target
-        position = np.clip((2 * np.arange(target) + 1) * source - target, 0, scale * (source - 1))
-        before, fraction = np.divmod(position, scale)
-        indexes = np.concatenate([before, np.minimum(before + 1, source - 1)])
-        _TAPS[source, target] = indexes, np.concatenate([scale - fraction, fraction])
+        centres = np.clip((2 * np.arange(target) + 1) * source - target, 0, scale * (source - 1))
+        indexes = np.union1d(centres // scale, -(-centres // scale))
+        if len(_TAPS) >= 1000:
+            _TAPS.clear()
+        _TAPS[source, target] = indexes, np.maximum(scale - np.abs(centres[:, None] - scale * indexes), 0.0)
     return _TAPS[source, target]
 
 
-def resize(plane: np.ndarray, height: int, width: int) -> np.ndarray:
-    """Return the grey bilinear thumbnail, rounded once, half up. Of a large picture only the sampled pixels are read."""
-    rows, row_weights = _taps(plane.shape[0], height)
-    columns, column_weights = _taps(plane.shape[1], width)
-    if plane.shape[0] * plane.shape[1] < len(rows) * len(columns):
-        plane = to_grey(plane)
-    weighted = to_grey(plane.take(rows, axis=0).take(columns, axis=1)) * row_weights[:, None]
-    weighted = (weighted[:height] + weighted[height:]) * column_weights
+def resize(image: np.ndarray, height: int, width: int) -> np.ndarray:
+    """Return the grey bilinear thumbnail, rounded once, half up. Only the sampled pixels are ever read."""
+    rows, row_weights = _taps(image.shape[0], height)
+    columns, column_weights = _taps(image.shape[1], width)
+    if (len(rows), len(columns)) != image.shape[:2]:
+        image = image[rows[:, None], columns]
     total = 4 * height * width
-    return ((weighted[:, :width] + weighted[:, width:] + total // 2) // total).astype(np.uint8)
+    blended = (row_weights @ to_grey(image).astype(np.float64) @ column_weights.T).astype(np.int64)
+    return ((blended + total // 2) // total).astype(np.uint8)
 
 
 def gradient_bits(image: np.ndarray, hash_size: int) -> np.ndarray:
     """Return, row by row, whether each thumbnail pixel's right neighbour is strictly brighter."""
     thumbnail = resize(image, hash_size, hash_size + 1)
-    return (np.diff(thumbnail.astype(np.int16), axis=1) > 0).ravel()
+    return np.less(thumbnail[:, :hash_size], thumbnail[:, 1:]).ravel()
 
 
 def difference_hash(image: np.ndarray, hash_size: int) -> str:

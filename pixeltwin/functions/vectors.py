@@ -113,10 +113,10 @@ def close_pairs(
     return tuple(np.concatenate(parts) for parts in zip(*found))
 
 
-def border_distances(points: np.ndarray, centres: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-    """Yield runs of points with their nearest centre, and how far they are at least from each centre's cell.
+def border_distances(points: np.ndarray, centres: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
+    """Yield runs of points with their nearest centre, their rough distances to all centres, and those to all cells.
 
-    That is the plain Euclidean distance to the plane halfway between the two centres, erring on the low side.
+    The last is the plain Euclidean distance to the plane halfway between the two centres, erring on the low side.
     """
     homes, centre_norms = nearest_centre(points, centres), squared_norms(centres)
     for rows, rough in rough_distances(points, centres):
@@ -124,4 +124,4 @@ def border_distances(points: np.ndarray, centres: np.ndarray) -> Iterator[tuple[
         error = PRODUCT_ERROR * ((squared_norms(points[rows]) + centre_norms[home])[:, None] + centre_norms) + 1e-300
         gap = rough - rough[np.arange(len(home)), home][:, None] - error
         apart = centre_norms[home][:, None] + centre_norms - 2 * centres[home] @ centres.T
-        yield rows, home, np.maximum(gap, 0) / (2 * np.sqrt(np.maximum(apart, 0) + error))
+        yield rows, home, rough, np.maximum(gap, 0) / (2 * np.sqrt(np.maximum(apart, 0) + error))

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from pixeltwin.functions.hashes import DEFAULT_RADIUS, FULL_SIZE, HASH_SIZES, hamming, is_valid_hash, words_of
+from pixeltwin.functions.hashes import DEFAULT_RADIUS, FULL_SIZE, HASH_SIZES, hex_hamming, is_valid_hash
 from pixeltwin.operators.hamming_join import Hashes, HashForm
 from pixeltwin.operators.ordering import with_previous
 from pixeltwin.operators.relational import aggregate, last_per
@@ -76,12 +76,6 @@ def hash_changes(archive: DataFrame, hash_size: int = FULL_SIZE, radius: int = D
     """
     versions = valid_hashes(archive, [hash_size]).select("seq", "url", "hash_hex")
     changed = with_previous(versions, ["url"], ["seq"], ["seq", "hash_hex"]).where("hash_hex != previous.hash_hex")
-    changed = changed.selectExpr(
-        "seq",
-        "url",
-        "previous.seq AS previous_seq",
-        f"{words_of('hash_hex', hash_size)} AS words",
-        f"{words_of('previous.hash_hex', hash_size)} AS previous_words",
-    )
-    changed = changed.selectExpr("seq", "url", "previous_seq", f"{hamming('words', 'previous_words', hash_size)} AS distance")
+    distance = hex_hamming("hash_hex", "previous.hash_hex", hash_size)
+    changed = changed.selectExpr("seq", "url", "previous.seq AS previous_seq", f"{distance} AS distance")
     return changed.selectExpr("*", f"if(distance <= {radius}, 'edited', 'replaced') AS verdict")

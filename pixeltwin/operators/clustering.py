@@ -4,7 +4,8 @@ Good seeds leave only a few full passes to do, and each pass shuffles nothing bu
 MLlib's estimators this takes the best of several starts, and exposes the tree of a bisecting fit.
 """
 
-from collections.abc import Callable
+from dataclasses import dataclass
+from typing import TypeVar
 
 import numpy as np
 
@@ -14,17 +15,18 @@ from pixeltwin.operators.points import Points
 SAMPLE_ROWS = 4_096
 MAX_PASSES = 40
 
+NO_CENTRES = np.zeros((0, 0))
+
 _SEED_TRIALS = 4
 
 
 def _group_totals(points: np.ndarray, groups: np.ndarray, k: int) -> np.ndarray:
     """Return each group's sum of points, with its number of points as a last column."""
-    order = np.argsort(groups, kind="stable")
-    counts = np.bincount(groups, minlength=k)
-    sums = np.zeros((k, points.shape[1]))
-    for group, end in zip(np.flatnonzero(counts), np.cumsum(counts[counts > 0])):
-        sums[group] = points[order[end - counts[group] : end]].sum(axis=0)
-    return np.column_stack([sums, counts])
+    if k < points.shape[1]:
+        sums = (groups == np.arange(k)[:, None]).astype(np.float64) @ points
+    else:
+        sums = np.column_stack([np.bincount(groups, column, minlength=k) for column in points.T])
+    return np.column_stack([sums, np.bincount(groups, minlength=k)])
 
 
 def _means(totals: np.ndarray, fallback: np.ndarray) -> np.ndarray:
@@ -37,7 +39,7 @@ def settle(sample: np.ndarray, centres: np.ndarray, passes: int = MAX_PASSES) ->
     for _ in range(passes):
         before, groups = groups, nearest_centre(sample, centres)
         centres = _means(_group_totals(sample, groups, len(centres)), centres)
-        if np.mean(before != groups) < 0.002:
+        if np.mean(before != groups) < 0.005:
             break
     return centres
 
@@ -59,88 +61,119 @@ def _best_start(sample: np.ndarray, k: int, rng: np.random.Generator, starts: in
     return min(fits, key=lambda centres: squared_norms(sample - centres[nearest_centre(sample, centres)]).sum())
 
 
-def _refine(points: Points, model, k: int, assign: Callable, move: Callable, tolerance: float):
-    """Run Lloyd's passes until moving to the means would regroup at most ``tolerance`` of any group.
+@dataclass(frozen=True)
+class Centres:
+    """A flat model, in which a point belongs to its nearest centre."""
 
-    Returns that model and the totals of its groups. A pass that would empty a group ends the refinement.
-    """
-    previous, previous_totals = None, None
-    for _ in range(MAX_PASSES):
+    centres: np.ndarray
 
-        def summarize(batch: np.ndarray, model=model, previous=previous) -> np.ndarray:
-            groups = assign(batch, model)
-            before = groups if previous is None else assign(batch, previous)
-            return np.column_stack([_group_totals(batch, groups, k), np.bincount(before[before != groups], minlength=k)])
-
-        summary = points.total(summarize).reshape(k, -1)
-        totals, leavers = summary[:, :-1], summary[:, -1]
-        if previous is not None:
-            sizes = previous_totals[:, -1]
-            if (leavers <= tolerance * sizes).all() or (totals[sizes > 0, -1] == 0).any():
-                break
-        previous, previous_totals, model = model, totals, move(totals, model)
-    return previous, previous_totals
-
-
-def fit_kmeans(
-    points: Points, k: int, seed: int, starts: int = 1, tolerance: float = 0.04
-) -> tuple[np.ndarray, np.ndarray]:
-    """Return up to k centres, and the exact mean of the rows nearest to each. Both are empty without rows."""
-    if not points.n_rows:
-        return np.zeros((0, 0)), np.zeros((0, 0))
-    seeds = _best_start(points.sample(SAMPLE_ROWS, seed), k, np.random.default_rng(seed), starts)
-    centres, totals = _refine(points, seeds, len(seeds), nearest_centre, _means, tolerance)
-    return centres, _means(totals, centres)
+    @property
+    def n_groups(self) -> int:
+        return len(self.centres)
+
+    def groups(self, points: np.ndarray) -> np.ndarray:
+        return nearest_centre(points, self.centres)
+
+    def moved(self, totals: np.ndarray) -> "Centres":
+        return Centres(_means(totals, self.centres))
+
+    def dissent(self, points: np.ndarray, newer: "Centres") -> np.ndarray:
+        """Return how many points a newer model places differently, and out of how many."""
+        return np.array([[np.count_nonzero(self.groups(points) != newer.groups(points))], [len(points)]])
+
+
+@dataclass(frozen=True)
+class Tree:
+    """A model that follows the nearer centre at every split. A branch spells its way, one '0' or '1' per split."""
+
+    branches: list[str]
+    centres: np.ndarray
+
+    @property
+    def leaves(self) -> list[str]:
+        return [branch for branch in self.branches if branch + "0" not in self.branches]
 
+    @property
+    def n_groups(self) -> int:
+        return len(self.leaves)
 
-def move_centres(points: Points, centres: np.ndarray) -> np.ndarray:
-    """Make one pass of Lloyd's algorithm over all the rows."""
-    totals = points.total(lambda batch: _group_totals(batch, nearest_centre(batch, centres), len(centres)))
-    return _means(totals.reshape(len(centres), -1), centres)
+    def _walk(self, points: np.ndarray) -> tuple[dict[str, np.ndarray], dict[str, np.ndarray]]:
+        """Return which points reach each branch, and which of all the points would go right at each split."""
+        closeness = dict(zip(self.branches, (points @ self.centres.T - squared_norms(self.centres) / 2).T))
+        reaches, goes_right = {"": np.ones(len(points), bool)}, {}
+        for split in sorted(set(self.branches) - set(self.leaves)):
+            goes_right[split] = closeness[split + "1"] > closeness[split + "0"]
+            reaches[split + "0"] = reaches[split] & ~goes_right[split]
+            reaches[split + "1"] = reaches[split] & goes_right[split]
+        return reaches, goes_right
 
+    def groups(self, points: np.ndarray) -> np.ndarray:
+        """Return each point's position in ``leaves``."""
+        reaches, _ = self._walk(points)
+        return np.argmax([reaches[leaf] for leaf in self.leaves], axis=0)
 
-# A centre for every branch. A branch spells its way from the root, one '0' or '1' per split.
-Tree = dict[str, np.ndarray]
+    def moved(self, totals: np.ndarray) -> "Tree":
+        below = np.array([[leaf.startswith(branch) for leaf in self.leaves] for branch in self.branches])
+        return Tree(self.branches, _means(below @ totals, self.centres))
 
+    def dissent(self, points: np.ndarray, newer: "Tree") -> np.ndarray:
+        """Return, per split, how many of its points a newer model sends the other way, and out of how many."""
+        (reaches, before), (_, after) = self._walk(points), newer._walk(points)
+        changed = [np.count_nonzero(reaches[split] & (before[split] != after[split])) for split in before]
+        return np.array([changed, [np.count_nonzero(reaches[split]) for split in before]])
 
-def leaves(tree: Tree) -> list[str]:
-    return sorted(branch for branch in tree if branch + "0" not in tree)
 
+Model = TypeVar("Model", Centres, Tree)
 
-def descend(points: np.ndarray, tree: Tree) -> np.ndarray:
-    """Follow the nearer centre at every split, and return each point's position in ``leaves(tree)``."""
-    members, groups = {"": np.arange(len(points))}, np.zeros(len(points), np.int64)
-    centres = np.array(list(tree.values()))
-    closeness = dict(zip(tree, centres @ points.T - squared_norms(centres)[:, None] / 2))
-    for branch in sorted(set(tree) - set(leaves(tree))):
-        rows = members[branch]
-        goes_right = closeness[branch + "1"][rows] > closeness[branch + "0"][rows]
-        members[branch + "0"], members[branch + "1"] = rows[~goes_right], rows[goes_right]
-    for number, leaf in enumerate(leaves(tree)):
-        groups[members[leaf]] = number
-    return groups
 
+def lloyd_pass(points: Points, model: Model, previous: Model | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Go over all the rows once. Returns the totals of the model's groups, and its dissent from a previous model."""
 
-def _move_tree(totals: np.ndarray, tree: Tree) -> Tree:
-    below = np.array([[leaf.startswith(branch) for leaf in leaves(tree)] for branch in tree])
-    return dict(zip(tree, _means(below @ totals, np.array(list(tree.values())))))
+    def summarize(batch: np.ndarray) -> np.ndarray:
+        totals = _group_totals(batch, model.groups(batch), model.n_groups)
+        return np.append(totals, previous.dissent(batch, model) if previous else [])
+
+    totals, dissent = np.split(points.total(summarize), [model.n_groups * (model.centres.shape[1] + 1)])
+    return totals.reshape(model.n_groups, -1), dissent.reshape(2, -1)
+
+
+def _refine(points: Points, model: Model, tolerance: float) -> tuple[Model, Model]:
+    """Return a model whose groups' means overturn at most ``tolerance`` of its decisions, and those means.
+
+    A move that would leave a group empty ends the refinement before it is made.
+    """
+    totals, _ = lloyd_pass(points, model)
+    for _ in range(MAX_PASSES):
+        newer = model.moved(totals)
+        new_totals, (changed, decided) = lloyd_pass(points, newer, model)
+        if (changed <= tolerance * decided).all() or not new_totals[totals[:, -1] > 0, -1].all():
+            break
+        model, totals = newer, new_totals
+    return model, model.moved(totals)
+
+
+def fit_kmeans(points: Points, k: int, seed: int, starts: int = 1, tolerance: float = 0.04) -> tuple[Centres, Centres]:
+    """Return up to k centres, and the exact means of the rows nearest to them. Both are empty without rows."""
+    if not points.n_rows:
+        return Centres(NO_CENTRES), Centres(NO_CENTRES)
+    seeds = _best_start(points.sample(SAMPLE_ROWS, seed), k, np.random.default_rng(seed), starts)
+    return _refine(points, Centres(seeds), tolerance)
 
 
 def fit_bisecting(points: Points, k: int, seed: int, tolerance: float = 0.08) -> Tree:
     """Keep splitting the most scattered group in two, until there are k groups or none can be split."""
     if not points.n_rows:
-        return {}
+        return Tree([], NO_CENTRES)
     sample, rng = points.sample(SAMPLE_ROWS, seed), np.random.default_rng(seed)
-    tree, groups = {"": sample.mean(axis=0)}, {"": sample}
-    scatter = {"": squared_norms(sample - tree[""]).sum()}
-    while len(leaves(tree)) < k and scatter:
-        branch = max(scatter, key=scatter.get)
-        members, _ = groups.pop(branch), scatter.pop(branch)
-        centres = _best_start(members, 2, rng, starts=1)
-        sides = nearest_centre(members, centres)
+    centres, splittable = {"": sample.mean(axis=0)}, {"": (0.0, sample)}
+    while len(centres) < 2 * k - 1 and splittable:
+        branch = max(splittable, key=lambda name: splittable[name][0])
+        _, members = splittable.pop(branch)
+        halves = _best_start(members, 2, rng, starts=1)
+        sides = nearest_centre(members, halves)
         if sides.any() and not sides.all():
-            for side, centre in enumerate(centres):
-                child = f"{branch}{side}"
-                tree[child], groups[child] = centre, members[sides == side]
-                scatter[child] = squared_norms(groups[child] - centre).sum()
-    return _refine(points, tree, len(leaves(tree)), descend, _move_tree, tolerance)[0]
+            for side, centre in enumerate(halves):
+                half = members[sides == side]
+                centres[f"{branch}{side}"] = centre
+                splittable[f"{branch}{side}"] = squared_norms(half - centre).sum(), half
+    return _refine(points, Tree(list(centres), np.array(list(centres.values()))), tolerance)[0]

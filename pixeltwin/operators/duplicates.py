@@ -1,17 +1,14 @@
-"""Copies within one archive: near-duplicate pairs, the families they form, and overlap between folders."""
-
-from math import ceil
+"""Copies within one archive: near-duplicate pairs, and overlap between folders."""
 
 from pyspark.sql import DataFrame
 
-from pixeltwin.functions.hashes import DEFAULT_RADIUS, FULL_SIZE, hamming
+from pixeltwin.functions.hashes import DEFAULT_RADIUS, FULL_SIZE
 from pixeltwin.functions.urls import folder_of
-from pixeltwin.operators.archive import current_hashes, valid_hashes
-from pixeltwin.operators.graph import connected_components, hop_counts
+from pixeltwin.operators.archive import valid_hashes
 from pixeltwin.operators.hamming_join import BUCKET_ROWS, Hashes, pairs
-from pixeltwin.operators.relational import aggregate, first_per
-from pixeltwin.operators.skew import hot_groups, lookup, split_groups
-from pixeltwin.runtime import Counted, materialize
+from pixeltwin.operators.relational import aggregate
+from pixeltwin.operators.skew import hot_groups, split_groups
+from pixeltwin.runtime import materialize
 
 # 2^14 registers estimate a distinct count with a standard error of 0.8%.
 SKETCH_PRECISION = 14
@@ -28,44 +25,6 @@ def near_pairs(hashes: Hashes, radius: int = DEFAULT_RADIUS, recall: float = 1.0
     return pairs(hashes, radius, recall).selectExpr(*sides[:2], "distance", *sides[2:])
 
 
-def _links(hashes: Hashes, radius: int) -> Counted:
-    return materialize(pairs(hashes, radius).selectExpr("probe_hash_id AS a", "hash_id AS b"))
-
-
-def _with_family(hashes: Hashes, links: Counted) -> DataFrame:
-    labels = connected_components(*links).toDF("hash_id", "family")
-    labelled = hashes.rows.join(labels, "hash_id", "left")
-    return labelled.selectExpr("* EXCEPT (family)", "coalesce(family, hash_id) AS family")
-
-
-def clusters(hashes: Hashes, radius: int = DEFAULT_RADIUS) -> DataFrame:
-    """Group hashes that chains of near-duplicates connect. Each cluster is named by its smallest hash."""
-    links = _links(hashes, radius)
-    members = materialize(_with_family(hashes, links).select("hash_hex", "family")).rows
-    families = aggregate(members, ["family"], "min(hash_hex) AS cluster_hash", "count(*) AS n_hashes")
-    return lookup(members, families, ["family"], largest=min(hashes.n_rows, links.n_rows + 1)).drop("family")
-
-
-def originals(archive: DataFrame, radius: int = DEFAULT_RADIUS) -> DataFrame:
-    """Trace each url to the earliest url of its family, with the fewest links and the bits between the two."""
-    current = materialize(current_hashes(archive, [FULL_SIZE]).select("url", "seq", "hash_hex"))
-    hashes = Hashes.of(first_per(current.rows, ["hash_hex"], ["seq"]))
-    links = _links(hashes, radius)
-    members = materialize(_with_family(hashes, links)).rows
-    earliest = aggregate(members, ["family"], "min_by(struct(hash_id, url, words), seq) AS original")
-    traced = lookup(members, earliest, ["family"], largest=min(hashes.n_rows, links.n_rows + 1)).selectExpr(
-        "hash_id AS node",
-        "hash_hex",
-        "original.hash_id AS root",
-        "original.url AS original_url",
-        f"{hamming('words', 'original.words', FULL_SIZE)} AS distance",
-    )
-    traced = materialize(traced).rows
-    hops = hop_counts(links.rows.join(traced.selectExpr("node AS a", "root"), "a"), links.n_rows)
-    traced = traced.join(hops, "node", "left").selectExpr("hash_hex", "original_url", "coalesce(hops, 0) AS hops", "distance")
-    return lookup(current.rows.select("url", "hash_hex"), traced, ["hash_hex"], largest=current.n_rows).drop("hash_hex")
-
-
 def folder_overlap(archive: DataFrame, hash_size: int = FULL_SIZE) -> DataFrame:
     """Return, for each pair of folders with a hash in common, how many they share and their Jaccard similarity."""
     held = valid_hashes(archive, [hash_size]).selectExpr("unhex(hash_hex) AS hash", f"{folder_of('url')} AS folder")
@@ -73,7 +32,7 @@ def folder_overlap(archive: DataFrame, hash_size: int = FULL_SIZE) -> DataFrame:
     sizes = aggregate(held, ["folder"], "count(*) AS n")
 
     # A picture that lies in very many folders pairs them all, which is spread over a grid of tasks.
-    pieces = hot_groups(held, ["hash"], BUCKET_ROWS) if ceil(n_held / BUCKET_ROWS) > 8 else {}
+    pieces = hot_groups(held, ["hash"], BUCKET_ROWS) if n_held > 2 * BUCKET_ROWS else {}
     left, right, on = split_groups(held.toDF("hash", "folder_a"), held.toDF("hash", "folder_b"), ["hash"], pieces, pieces)
     shared = aggregate(left.join(right, on).where("folder_a < folder_b"), ["folder_a", "folder_b"], "count(*) AS n_shared")
     shared = shared.join(sizes.toDF("folder_a", "n_a"), "folder_a").join(sizes.toDF("folder_b", "n_b"), "folder_b")

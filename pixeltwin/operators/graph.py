@@ -1,14 +1,13 @@
 """Connected components and hop counts over an edge table ``(a, b)`` of bigint node ids."""
 
 from collections.abc import Iterator
-from math import ceil
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from pixeltwin.operators.relational import aggregate, union_all
-from pixeltwin.runtime import materialize
+from pixeltwin.runtime import materialize, task_count
 
 # The most edges of one graph or component that a single task is given, at 16 bytes each.
 TASK_EDGES = 1_000_000
@@ -74,7 +73,7 @@ def _breadth_first(arcs: pa.Table) -> pa.Table:
 
 
 def _finish_in_bins(arcs: DataFrame, n_arcs: int, depth: int) -> DataFrame:
-    n_bins = max(arcs.sparkSession.sparkContext.defaultParallelism, ceil(2 * n_arcs / TASK_EDGES))
+    n_bins = task_count(arcs.sparkSession, n_arcs, TASK_EDGES / 2)
     bins = arcs.selectExpr("source", "target", "open", f"pmod(xxhash64(root), {n_bins}) AS bin").groupBy("bin")
     return bins.applyInArrow(_breadth_first, "node bigint, hops int").selectExpr("node", f"hops + {depth} AS hops")
 

@@ -6,21 +6,22 @@ then joined to their full hashes and measured. The masks are chosen from the siz
 larger the tables, the more keys are spent to keep chance candidates rare.
 """
 
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property
+from functools import cached_property, partial
 from math import ceil, log, log2
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from pixeltwin.functions.hashes import FLOAT_BITS, FULL_SIZE, hamming, word_count, words_of
+from pixeltwin.functions.hashes import FLOAT_BITS, FULL_SIZE, as_words, hamming, word_count, word_fields, words_of
 from pixeltwin.functions.masks import MAX_MASKS, chance_within, covering_masks, covering_size, sampling_masks
 from pixeltwin.operators.relational import first_per, union_all
 from pixeltwin.operators.skew import hot_groups, split_groups
-from pixeltwin.runtime import materialize
+from pixeltwin.runtime import Counted, in_parallel, materialize, task_count
 
 # A side with at most this many keys, 16 bytes each, is broadcast.
 BROADCAST_KEYS = 500_000
@@ -28,12 +29,13 @@ BROADCAST_KEYS = 500_000
 # Keys per task when both sides are shuffled, which bounds each task's hash table.
 TASK_KEYS = 2_000_000
 
-# Keys that are worth a task of their own.
-SMALLEST_TASK_KEYS = 200_000
-
 # More hashes than this under one key are compared tile by tile in separate tasks.
 BUCKET_ROWS = 2_048
 
+# A search with at most this many keys, in a stored index of at least this many hashes, is pushed into its scans.
+LOOKUP_VALUES = 256
+LOOKUP_FROM_ROWS = 200_000
+
 # Costs relative to checking a one-word candidate inside the join.
 KEY_COST = 12
 WIDE_CANDIDATE_COST = 100
@@ -41,6 +43,8 @@ WIDE_CANDIDATE_COST = 100
 # Chance hits per input row that a nearest-hash search accepts before it widens its radius in stages.
 CHANCE_HITS_PER_ROW = 8
 
+EACH_PAIR_ONCE = "probe.hash_id < corpus.hash_id"
+
 _WORD = 2**64
 
 
@@ -102,6 +106,12 @@ class Hashes:
         """Keep each ``hash_hex`` once, so that identical copies are searched only once."""
         return cls.of(rows.select("hash_hex").distinct(), form)
 
+    @classmethod
+    def stored(cls, rows: DataFrame, n_rows: int, form: HashForm) -> "Hashes":
+        """Wrap ``searchable`` rows that were read from Parquet, which forgets that words are never null."""
+        words = as_words(word_fields("words", form.stored_size))
+        return cls(rows.withColumn("words", F.expr(words)), n_rows, form)
+
     @cached_property
     def radii(self) -> dict[int, int]:
         """How many probes ask for each ``radius``, which must lie between 0 and the number of bits."""
@@ -110,7 +120,7 @@ class Hashes:
 
 def searchable(rows: DataFrame, form: HashForm, wide_id: str = "xxhash64(words)") -> DataFrame:
     """Add ``words`` and ``hash_id``. Ids that collide only cost extra candidates in a search."""
-    folded = " ^ ".join(f"words[{i}]" for i in range(word_count(form.stored_size)))
+    folded = " ^ ".join(word_fields("words", form.stored_size))
     rows = rows.selectExpr("*", f"{words_of('hash_hex', form.stored_size)} AS words")
     return rows.selectExpr("*", f"{folded if form.narrow else wide_id} AS hash_id")
 
@@ -157,7 +167,7 @@ def mask_keys(rows: DataFrame, form: HashForm, tiers: Sequence[Tier], radius: st
 
     Given an expression for each row's radius, rows use only their own tier and also return it as ``reach``.
     """
-    words = ["hash_id"] if form.narrow else [f"words[{i}]" for i in range(word_count(form.hash_size))]
+    words = ["hash_id"] if form.narrow else word_fields("words", form.hash_size)
     masks = [_mask_words(mask, len(words)) for tier in tiers for mask in tier.masks]
     carried = [f"{radius} AS reach"] if radius else []
     keyed = rows.selectExpr("*", *carried, f"posexplode(from_json('{masks}', 'array<array<bigint>>')) AS (mask_no, mask)")
@@ -172,35 +182,58 @@ def mask_keys(rows: DataFrame, form: HashForm, tiers: Sequence[Tier], radius: st
     return keyed.selectExpr(key, "hash_id", *(["reach"] if radius else []))
 
 
-def _spread_for_keys(hashes: Hashes, n_keys: int) -> DataFrame:
-    """Hashes are small, so they sit in few partitions. Spread them before each one turns into many keys."""
-    if n_keys <= 2 * SMALLEST_TASK_KEYS or n_keys <= 16 * hashes.n_rows:
-        return hashes.rows
-    cores = hashes.rows.sparkSession.sparkContext.defaultParallelism
-    return hashes.rows.repartition(max(min(cores, n_keys // SMALLEST_TASK_KEYS), n_keys // (4 * TASK_KEYS)), "hash_id")
-
-
-def _shared_keys(left: DataFrame, n_left: int, right: DataFrame, n_right: int) -> DataFrame:
-    """Join two sets of keys, as the relations ``probe`` and ``corpus``. The counts are upper bounds."""
-    on = ["key"]
-    if min(n_left, n_right) <= BROADCAST_KEYS:
-        left, right = (left.hint("broadcast"), right) if n_left <= n_right else (left, right.hint("broadcast"))
-    else:
-        left_pieces = hot_groups(left, on, BUCKET_ROWS)
-        right_pieces = left_pieces if right is left else hot_groups(right, on, BUCKET_ROWS)
-        left, right, on = split_groups(left, right, on, left_pieces, right_pieces)
-        n_tasks = max(left.sparkSession.sparkContext.defaultParallelism, ceil((n_left + n_right) / TASK_KEYS))
-        left, right = left.repartition(n_tasks, *on), right.repartition(n_tasks, *on)
-        left, right = (left.hint("shuffle_hash"), right) if n_left <= n_right else (left, right.hint("shuffle_hash"))
-    return left.alias("probe").join(right.alias("corpus"), on)
-
-
-def _measured(shared: DataFrame, probes: Hashes, corpus: Hashes) -> DataFrame:
-    """Turn shared keys into one row per candidate pair, with the probe's columns prefixed and the distance."""
-    candidates = shared.selectExpr("probe.hash_id AS probe_hash_id", "corpus.hash_id").distinct()
+def _counted_keys(hashes: Hashes, n_keys: int, tiers: Sequence[Tier], radius: str | None = None) -> Counted:
+    """Hashes are small and sit in few partitions, so they are spread out first if each turns into many keys."""
+    rows, spark = hashes.rows, hashes.rows.sparkSession
+    if n_keys > max(BROADCAST_KEYS, 4 * word_count(hashes.form.stored_size) * hashes.n_rows):
+        rows = rows.repartition(task_count(spark, n_keys, 4 * TASK_KEYS), "hash_id")
+    return Counted(mask_keys(rows, hashes.form, tiers, radius), n_keys)
+
+
+def _candidates(left: Counted, right: Counted, condition: str) -> DataFrame:
+    """Return each pair of ids that share a key and meet a condition on the relations ``probe`` and ``corpus``."""
+    spark, on = left.rows.sparkSession, ["key"]
+    sides, smaller = [left.rows, right.rows], int(right.n_rows < left.n_rows)
+    shuffled = min(left.n_rows, right.n_rows) > BROADCAST_KEYS
+    if shuffled:
+        sampled = sides[:1] if right is left else sides
+        pieces = in_parallel(spark, *(partial(hot_groups, side, on, BUCKET_ROWS) for side in sampled))
+        *sides, on = split_groups(*sides, on, pieces[0], pieces[-1])
+        sides = [side.repartition(task_count(spark, left.n_rows + right.n_rows, TASK_KEYS), *on) for side in sides]
+    sides[smaller] = sides[smaller].hint("shuffle_hash" if shuffled else "broadcast")
+    shared = sides[0].alias("probe").join(sides[1].alias("corpus"), on).where(condition)
+    shared = shared.selectExpr("probe.hash_id AS probe_hash_id", "corpus.hash_id")
+    # After a shuffle the repeats of a pair lie in different tasks, where combining them early gains nothing.
+    return (shared.repartition("probe_hash_id", "hash_id") if shuffled else shared).distinct()
+
+
+def join_on_keys(
+    probes: Hashes, probe_keys: Counted, corpus: Hashes, corpus_keys: Counted, reach: int | str, condition: str = "true"
+) -> DataFrame:
+    """Measure every pair of hashes that share a key. The caller still has to filter on ``distance``.
+
+    ``reach`` is the radius, or the column of the probe keys that holds it. The counts of keys are upper bounds.
+    """
+    if corpus.form.narrow:
+        condition = f"({condition}) AND bit_count(probe.hash_id ^ corpus.hash_id) <= {reach}"
     prefixed = probes.rows.toDF(*(f"probe_{column}" for column in probes.rows.columns))
-    pairs = candidates.join(prefixed, "probe_hash_id").join(corpus.rows, "hash_id")
-    return pairs.selectExpr("*", f"{hamming('probe_words', 'words', corpus.form.stored_size)} AS distance")
+    paired = _candidates(probe_keys, corpus_keys, condition).join(prefixed, "probe_hash_id").join(corpus.rows, "hash_id")
+    return paired.selectExpr("*", f"{hamming('probe_words', 'words', corpus.form.stored_size)} AS distance")
+
+
+def _looked_up(index: Hashes, probe_keys: DataFrame) -> Hashes:
+    """Narrow the scans of a stored index to a few keys, and to their hashes if those are few too.
+
+    The filters are written as equalities, because Parquet skips pages for a long IN list only by its range.
+    """
+
+    def any_of(column: str, rows: list[Row]) -> str:
+        return " OR ".join(f"{column} = {row[column]}L" for row in rows) or "false"
+
+    keys = index.keys.where(any_of("key", probe_keys.collect()))
+    ids = keys.select("hash_id").distinct().limit(LOOKUP_VALUES + 1).collect()
+    rows = index.rows if len(ids) > LOOKUP_VALUES else index.rows.where(any_of("hash_id", ids))
+    return replace(index, rows=rows, keys=keys)
 
 
 def within(probes: Hashes, corpus: Hashes, radius: int | None = None) -> DataFrame:
@@ -214,25 +247,20 @@ def within(probes: Hashes, corpus: Hashes, radius: int | None = None) -> DataFra
         raise ValueError(f"cannot search {form} hashes with {probes.form} probes")
     limit = form.stored_size**2 if radius is None else min(radius, form.stored_size**2)
     own_radii = "radius" in probes.rows.columns
-    radii = {max(limit, 0): probes.n_rows}
-    if own_radii:
-        radii = {}
-        for wanted, n_probes in (probes.radii or {0: 0}).items():
-            radii[min(wanted, max(limit, 0))] = radii.get(min(wanted, max(limit, 0)), 0) + n_probes
+    radii: Counter[int] = Counter()
+    for wanted, n_probes in (probes.radii if own_radii and probes.n_rows else {limit: probes.n_rows}).items():
+        radii[max(0, min(wanted, limit))] += n_probes
 
     stored = corpus.tier is not None and max(radii) <= corpus.tier.radius
     tiers = [corpus.tier] if stored else choose_tiers(form, radii, corpus.n_rows)
     n_probe_keys = sum(n * len(next(t for t in tiers if t.radius >= r).masks) for r, n in radii.items())
     n_corpus_keys = corpus.n_rows * sum(len(tier.masks) for tier in tiers)
-    reach = f"least(radius, {limit})" if own_radii else f"int({limit})"
-    probe_keys = mask_keys(_spread_for_keys(probes, n_probe_keys), form, tiers, reach)
-    corpus_keys = corpus.keys if stored else mask_keys(_spread_for_keys(corpus, n_corpus_keys), form, tiers)
-
-    shared = _shared_keys(probe_keys, n_probe_keys, corpus_keys, n_corpus_keys)
-    if form.narrow:
-        shared = shared.where("bit_count(probe.hash_id ^ corpus.hash_id) <= reach")
-    allowed = f"least(probe_radius, {limit})" if own_radii else limit
-    return _measured(shared, probes, corpus).where(f"distance <= {allowed}")
+    probe_keys = _counted_keys(probes, n_probe_keys, tiers, f"least(radius, {limit})" if own_radii else None)
+    if stored and 0 < n_probe_keys <= LOOKUP_VALUES and corpus.n_rows >= LOOKUP_FROM_ROWS:
+        corpus = _looked_up(corpus, probe_keys.rows)
+    corpus_keys = Counted(corpus.keys, n_corpus_keys) if stored else _counted_keys(corpus, n_corpus_keys, tiers)
+    measured = join_on_keys(probes, probe_keys, corpus, corpus_keys, "reach" if own_radii else limit)
+    return measured.where(f"distance <= least(probe_radius, {limit})" if own_radii else f"distance <= {limit}")
 
 
 def _sparse_reach(probes: Hashes, corpus: Hashes) -> int:
@@ -269,24 +297,25 @@ def _sampling_tier(hashes: Hashes, radius: int, recall: float) -> Tier | None:
     if hashes.form.narrow or not 0 < radius < n_bits / 2:
         return None
     widest = int(log(MAX_MASKS / 8) / -log(1 - radius / n_bits))
-    width = min(widest, n_bits // 4, ceil(log2(hashes.n_rows + 2)) + 10)
+    width = min(widest, n_bits // 4, ceil(log2(hashes.n_rows + 2)) + 4)
     masks = sampling_masks(n_bits, radius, width, recall)
     exact = choose_tiers(hashes.form, {radius: hashes.n_rows}, hashes.n_rows)[0]
     return Tier(radius, masks) if len(masks) < len(exact.masks) else None
 
 
+def own_keys(hashes: Hashes, radius: int, recall: float = 1.0) -> Counted:
+    """Return the keys for joining a table of hashes with itself."""
+    radius = max(0, min(radius, hashes.form.hash_size**2))
+    tier = _sampling_tier(hashes, radius, recall) if recall < 1 else None
+    tier = tier or choose_tiers(hashes.form, {radius: hashes.n_rows}, hashes.n_rows)[0]
+    return _counted_keys(hashes, hashes.n_rows * len(tier.masks), [tier])
+
+
 def pairs(hashes: Hashes, radius: int, recall: float = 1.0) -> DataFrame:
     """Return each unordered pair of different hashes within the radius once, with the columns of ``within``.
 
     The hashes must be unrounded and come from ``Hashes.of``. With a recall below 1, a pair at the full
     radius is found with that chance and nearer pairs more surely, which takes far fewer keys at wide radii.
     """
-    form = hashes.form
-    radius = max(0, min(radius, form.hash_size**2))
-    tier = _sampling_tier(hashes, radius, recall) if recall < 1 else None
-    tier = tier or choose_tiers(form, {radius: hashes.n_rows}, hashes.n_rows)[0]
-    n_keys = hashes.n_rows * len(tier.masks)
-    keys = mask_keys(_spread_for_keys(hashes, n_keys), form, [tier])
-    close = f" AND bit_count(probe.hash_id ^ corpus.hash_id) <= {radius}" if form.narrow else ""
-    shared = _shared_keys(keys, n_keys, keys, n_keys).where(F.expr(f"probe.hash_id < corpus.hash_id{close}"))
-    return _measured(shared, hashes, hashes).where(f"distance <= {radius}")
+    keys = own_keys(hashes, radius, recall)
+    return join_on_keys(hashes, keys, hashes, keys, radius, EACH_PAIR_ONCE).where(f"distance <= {radius}")

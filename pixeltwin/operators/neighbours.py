@@ -5,7 +5,8 @@ and probes *visit* the cells that can matter to them. Visitors and residents mee
 cell, in tiles of bounded size, and a matrix product compares them there. Only results leave a tile.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from math import ceil, inf, sqrt
 
 import numpy as np
@@ -22,17 +23,17 @@ from pixeltwin.functions.vectors import (
     nearest_centre,
     rough_distances,
 )
-from pixeltwin.operators.clustering import move_centres, settle
+from pixeltwin.operators.clustering import NO_CENTRES, Centres, lloyd_pass, settle
 from pixeltwin.operators.points import Points
 from pixeltwin.operators.relational import aggregate, top_per
 from pixeltwin.operators.skew import hot_groups, split_groups
-from pixeltwin.runtime import in_parallel, materialize
+from pixeltwin.runtime import in_parallel, materialize, task_count
 
 # Visitors or residents per tile. Larger cells are cut into a grid of tiles.
 TILE_ROWS = 8_192
 
 # Residents per cell that exact searches aim for. Smaller cells prune better but are visited more often.
-CELL_ROWS = 2_048
+CELL_ROWS = 4_096
 
 # Bounds the centres, which every task holds, and the sample that they are drawn from.
 MAX_CELLS = 65_536
@@ -40,23 +41,30 @@ MAX_CELLS = 65_536
 # Below this many comparisons, finding out which cells to skip would cost more than it can save.
 PRUNE_ABOVE = 2_000_000_000
 
+# Up to this many visits in all are made at once, without first bounding them by the home cell.
+FEW_VISITS = 100_000
+
 _SAMPLES_PER_CELL = 24
 _SEED = 7
 
 # For a batch of visitors: their row numbers, and the cell that each of these goes to.
-Route = Callable[[pa.RecordBatch, np.ndarray], Iterator[tuple[np.ndarray, np.ndarray]]]
+Visits = Iterable[tuple[np.ndarray, np.ndarray]]
+Route = Callable[[pa.RecordBatch, np.ndarray], Visits]
 
 
 def fit_cells(points: Points, n_cells: int) -> np.ndarray:
     """Return up to ``n_cells`` distinct centres. Too many to settle on a sample get two passes over all rows."""
     if not points.n_rows:
-        return np.zeros((0, 0))
+        return NO_CENTRES
     n_cells = min(n_cells, MAX_CELLS)
     sample = np.unique(points.sample(min(MAX_CELLS, max(1_000, _SAMPLES_PER_CELL * n_cells)), _SEED), axis=0)
     centres = np.random.default_rng(_SEED).permutation(sample)[:n_cells]
     if _SAMPLES_PER_CELL * n_cells <= MAX_CELLS:
         return np.unique(settle(sample, centres, passes=8), axis=0)
-    return np.unique(move_centres(points, move_centres(points, centres)), axis=0)
+    model = Centres(centres)
+    for _ in range(2):
+        model = model.moved(lloyd_pass(points, model)[0])
+    return np.unique(model.centres, axis=0)
 
 
 def _routed(rows: DataFrame, route: Route) -> DataFrame:
@@ -107,7 +115,7 @@ def _compare(visitors: DataFrame, n_visitors: int, residents: DataFrame, n_resid
     )
     visitors, residents, on = split_groups(visitors, residents, ["cell"], *sizes)
     # A tile is small to ship but slow to compare, so the number of tasks must not shrink with the bytes.
-    n_tasks = max(visitors.sparkSession.sparkContext.defaultParallelism, ceil((n_visitors + n_residents) / (16 * TILE_ROWS)))
+    n_tasks = task_count(visitors.sparkSession, n_visitors + n_residents, 4 * TILE_ROWS)
     visitors, residents = (side.toDF(*side.columns).repartition(n_tasks, *on).groupBy(*on) for side in (visitors, residents))
     return visitors.cogroup(residents).applyInArrow(compare, schema)
 
@@ -120,35 +128,54 @@ def _bounded(probes: DataFrame, limit: float) -> DataFrame:
     return probes.selectExpr("id", "embedding", f"double('{limit}') AS bound")
 
 
-def exact_neighbours(probes: Points, corpus: Points, k: int, limit: float = inf) -> DataFrame:
-    """Return ``(probe_id, match_id, distance, rank)`` for each probe's k nearest corpus rows, by distance, then id.
+def search_cells(
+    probes: Points, residents: Points, centres: np.ndarray, k: int, limit: float = inf, visits: int | None = None
+) -> DataFrame:
+    """Return ``(probe_id, match_id, distance, rank)`` for each probe's k nearest residents within the limit.
 
-    Rows beyond the limit are left out. A probe first searches its own cell. The k-th distance found there rules out every cell whose border
-    is farther away, and the probe then visits only the others.
+    A probe first searches its own cell. The k-th distance found there rules out every cell whose border
+    is farther away, and the probe then visits only the others. That is exact. With ``visits`` it also
+    keeps to that many nearest cells, and may miss neighbours. Ties go to the smaller id.
     """
-    stored, n_probes, n_stored = corpus.rows.select("id", "embedding"), probes.n_rows, corpus.n_rows
-    centres = fit_cells(corpus, ceil(n_stored / CELL_ROWS)) if n_probes * n_stored > PRUNE_ABOVE else np.zeros((0, 0))
-    residents = in_home_cells(stored, centres)
-    if len(centres) > 1:
-        residents = materialize(residents).rows
-    at_home = _top(_compare(in_home_cells(_bounded(probes.rows, limit), centres), n_probes, residents, n_stored, k), k)
-    if len(centres) <= 1:
-        return at_home
+    visits = min(visits or len(centres), len(centres))
 
-    def other_cells(batch: pa.RecordBatch, points: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def compare(visitors: DataFrame) -> DataFrame:
+        return _compare(visitors, probes.n_rows, residents.rows, residents.n_rows, k)
+
+    def cells_to_visit(skip_home: bool, batch: pa.RecordBatch, points: np.ndarray) -> Visits:
         reach = np.sqrt(batch["bound"].to_numpy() + DISTANCE_STEP)
-        for rows, home, borders in border_distances(points, centres):
-            picked, cells = np.nonzero((borders <= reach[rows, None]) & (np.arange(len(centres)) != home[:, None]))
+        for rows, home, to_centres, to_borders in border_distances(points, centres):
+            wanted = to_borders <= reach[rows, None]
+            wanted &= to_centres <= np.partition(to_centres, visits - 1, axis=1)[:, visits - 1, None]
+            wanted[np.arange(len(home)), home] = not skip_home
+            picked, cells = np.nonzero(wanted)
             yield picked + rows.start, cells
 
-    at_home = materialize(at_home).rows
+    visitors = _bounded(probes.rows, limit)
+    if visits <= 1:
+        return _top(compare(in_home_cells(visitors, centres)), k)
+    if probes.n_rows * visits <= FEW_VISITS:
+        return _top(compare(_routed(visitors, partial(cells_to_visit, False))), k)
+
+    at_home = materialize(_top(compare(in_home_cells(visitors, centres)), k)).rows
     bounds = at_home.where(f"rank = {k}").selectExpr("probe_id AS id", "distance")
-    bounded = probes.rows.join(bounds, "id", "left").selectExpr("id", "embedding", f"coalesce(distance, double('{limit}')) AS bound")
-    bounded = bounded.repartition(max(bounded.sparkSession.sparkContext.defaultParallelism, n_probes // TILE_ROWS))
-    away = _compare(_routed(bounded, other_cells), n_probes, residents, n_stored, k)
+    visitors = visitors.join(bounds, "id", "left").selectExpr("id", "embedding", "least(distance, bound) AS bound")
+    visitors = visitors.repartition(task_count(visitors.sparkSession, probes.n_rows, TILE_ROWS))
+    away = compare(_routed(visitors, partial(cells_to_visit, True)))
     return _top(at_home.drop("rank").union(away).distinct(), k)
 
 
+def exact_neighbours(probes: Points, corpus: Points, k: int, limit: float = inf) -> DataFrame:
+    """Search a corpus that has no stored cells exactly. See ``search_cells`` for the result."""
+    stored, centres = corpus.rows.select("id", "embedding"), NO_CENTRES
+    if probes.n_rows * corpus.n_rows <= PRUNE_ABOVE:
+        residents = Points(in_home_cells(stored, centres), corpus.n_rows)
+    else:
+        centres = fit_cells(corpus, ceil(corpus.n_rows / CELL_ROWS))
+        residents = Points.of(in_home_cells(stored, centres))
+    return search_cells(probes, residents, centres, k, limit)
+
+
 def category_precision(probes: Points, corpus: Points, k: int) -> DataFrame:
     """Return, per probe ``category``, how many of the labelled rows among the k nearest have that category too."""
     found = exact_neighbours(probes, corpus, k).join(probes.rows.selectExpr("id AS probe_id", "category"), "probe_id")
@@ -186,20 +213,6 @@ def visits_needed(residents: DataFrame, centres: np.ndarray, trial_probes: np.nd
     return int(np.quantile(places, recall, method="higher")) + 1
 
 
-def approximate_neighbours(probes: Points, residents: Points, centres: np.ndarray, visits: int, k: int) -> DataFrame:
-    """Like ``exact_neighbours``, but each probe visits only its nearest cells. Reported distances are true."""
-
-    def nearest_cells(_: pa.RecordBatch, points: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        count = min(visits, len(centres))
-        for rows, rough in rough_distances(points, centres):
-            cells = np.argpartition(rough, count - 1, axis=1)[:, :count]
-            yield np.repeat(np.arange(rows.start, rows.stop), count), cells.ravel()
-
-    visitors = _bounded(probes.rows, inf)
-    visitors = _routed(visitors, nearest_cells) if len(centres) > 1 else in_home_cells(visitors, centres)
-    return _top(_compare(visitors, probes.n_rows, residents.rows, residents.n_rows, k), k)
-
-
 def _border_margin(points: Points, centres: np.ndarray, limit: float, recall: float) -> float:
     """Return how close to a cell's border a point has to be for it to visit that cell.
 
@@ -235,11 +248,11 @@ def near_pairs(vectors: DataFrame, limit: float, recall: float = 1.0) -> DataFra
     Equal embeddings count once, under their smallest id.
     """
     points = Points.of(aggregate(vectors, ["embedding"], "min(id) AS id"))
-    centres = fit_cells(points, ceil(points.n_rows / CELL_ROWS)) if points.n_rows > CELL_ROWS else np.zeros((0, 0))
+    centres = fit_cells(points, ceil(points.n_rows / CELL_ROWS)) if points.n_rows > CELL_ROWS else NO_CENTRES
     margin = _border_margin(points, centres, limit, recall)
 
-    def bordering_cells(_: pa.RecordBatch, batch: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        for rows, _, borders in border_distances(batch, centres):
+    def bordering_cells(_: pa.RecordBatch, batch: np.ndarray) -> Visits:
+        for rows, *_, borders in border_distances(batch, centres):
             picked, cells = np.nonzero(borders <= margin)
             yield picked + rows.start, cells
 

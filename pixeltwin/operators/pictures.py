@@ -20,8 +20,8 @@ from pixeltwin.operators.relational import aggregate
 
 PIXEL_COLUMNS = ("height", "width", "channels", "pixels")
 
-# Stored bytes that are decoded together: enough to vectorise over small files, little enough to fit in cache.
-DECODE_BYTES = 512 << 10
+# Stored bytes that are decoded together: enough to vectorise over small files, and little memory for large ones.
+DECODE_BYTES = 1 << 20
 
 Images = list[np.ndarray]
 _INTEGERS = pa.list_(pa.int32())

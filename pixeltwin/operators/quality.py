@@ -4,7 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from pixeltwin.functions.hashes import DEFAULT_RADIUS, FULL_SIZE, HASH_SIZES, hamming, rounded_hex, words_of
+from pixeltwin.functions.hashes import DEFAULT_RADIUS, FULL_SIZE, HASH_SIZES, hex_hamming, parsed_words, rounded_hex
 from pixeltwin.operators.archive import searchable_hashes, valid_hashes
 from pixeltwin.operators.hamming_join import Hashes, HashForm, pairs, within
 from pixeltwin.operators.relational import aggregate, union_all
@@ -62,7 +62,7 @@ def rounding_errors(requests: DataFrame, archive: DataFrame, radius: int = DEFAU
     (probes, rounded_probes), (corpus, rounded_corpus) = in_parallel(
         requests.sparkSession, partial(_both_precisions, requests), partial(_both_precisions, archive)
     )
-    rounded_distance = hamming(words_of("probe_rounded", FULL_SIZE), words_of("rounded", FULL_SIZE), FULL_SIZE)
+    rounded_distance = hex_hamming("probe_rounded", "rounded", FULL_SIZE)
     full = aggregate(
         within(probes, corpus, radius),
         ["probe_hash_id"],
@@ -93,11 +93,11 @@ def bucket_recall(archive: DataFrame, radius: int = DEFAULT_RADIUS) -> DataFrame
 
 def bit_balance(archive: DataFrame) -> DataFrame:
     """Return how many distinct hashes have each bit set. Bits far from one half carry little information."""
-    words = " ".join(f"WHEN {n} THEN {words_of('hash_hex', n)}" for n in HASH_SIZES)
+    words = " ".join(f"WHEN {n} THEN array({', '.join(reversed(parsed_words('hash_hex', n)))})" for n in HASH_SIZES)
     hashes = valid_hashes(archive).select("hash_size", "hash_hex").distinct()
     ones = ", ".join(f"sum(getbit(word, {bit}))" for bit in range(64))
     tallies = aggregate(
-        hashes.selectExpr("hash_size", f"posexplode(reverse(CASE hash_size {words} END)) AS (word_no, word)"),
+        hashes.selectExpr("hash_size", f"posexplode(CASE hash_size {words} END) AS (word_no, word)"),
         ["hash_size", "word_no"],
         "count(*) AS n_hashes",
         f"array({ones}) AS ones",

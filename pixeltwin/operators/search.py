@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pixeltwin.functions.hashes import DEFAULT_RADIUS, FULL_SIZE, HASH_SIZES, hamming, words_of
+from pixeltwin.functions.hashes import DEFAULT_RADIUS, FULL_SIZE, HASH_SIZES, hex_hamming
 from pixeltwin.operators.archive import (
     checked_hashes,
     current_hashes,
@@ -192,7 +192,7 @@ def scored_claims(requests: DataFrame, archive: DataFrame) -> DataFrame:
         "WHEN their_size != hash_size THEN 'size_mismatch' ELSE 'scored' END AS status"
     )
     distances = (
-        f"WHEN status = 'scored' AND hash_size = {n} THEN {hamming(words_of('hash_hex', n), words_of('theirs', n), n)}"
+        f"WHEN status = 'scored' AND hash_size = {n} THEN {hex_hamming('hash_hex', 'theirs', n)}"
         for n in HASH_SIZES
     )
     paired = lookup(claims, partners, ["compare_url"], "left").selectExpr("*", status)

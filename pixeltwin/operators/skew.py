@@ -43,6 +43,14 @@ def hot_groups(rows: DataFrame, by: Sequence[str], piece_rows: int | None = None
     return dict(sizes.orderBy(F.desc("pieces")).limit(MAX_HOT_GROUPS).collect())
 
 
+def with_pieces(rows: DataFrame, by: Sequence[str], **columns: Pieces) -> DataFrame:
+    """Add numbers of pieces as columns. They are null in the rows of groups that are not hot."""
+    digests = sorted(set().union(*columns.values()))
+    counts = {name: [pieces.get(digest, 1) for digest in digests] for name, pieces in columns.items()}
+    hot = rows.sparkSession.createDataFrame(pa.table({"hot_digest": digests, **counts}))
+    return rows.join(F.broadcast(hot), F.expr(f"{group_digest(by)} = hot_digest"), "left").drop("hot_digest")
+
+
 def split_groups(
     left: DataFrame, right: DataFrame, on: Sequence[str], left_pieces: Pieces, right_pieces: Pieces
 ) -> tuple[DataFrame, DataFrame, list[str]]:
@@ -51,21 +59,12 @@ def split_groups(
     A left row goes to every tile of one grid row and a right row to every tile of one grid column, so
     each pair meets exactly once. A row's piece depends on its values alone, which makes retries safe.
     """
-    digests = sorted(left_pieces.keys() | right_pieces.keys())
-    if not digests:
+    if not left_pieces and not right_pieces:
         return left, right, list(on)
-    grids = pa.table(
-        {
-            "grid_digest": digests,
-            "grid_rows": [left_pieces.get(digest, 1) for digest in digests],
-            "grid_columns": [right_pieces.get(digest, 1) for digest in digests],
-        }
-    )
-    grids = F.broadcast(left.sparkSession.createDataFrame(grids))
 
     def tiled(side: DataFrame, own: str, other: str, tile: str) -> DataFrame:
         columns = side.columns
-        placed = side.join(grids, F.expr(f"{group_digest(on)} = grid_digest"), "left").selectExpr(
+        placed = with_pieces(side, on, grid_rows=left_pieces, grid_columns=right_pieces).selectExpr(
             *columns,
             f"if({own} > 1, pmod(xxhash64({', '.join(columns)}), {own}), 0) AS own_piece",
             f"explode(sequence(0L, coalesce({other}, 1) - 1)) AS other_piece",

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pixeltwin.functions.decimals import MAX_DIGITS
 from pixeltwin.functions.vectors import as_lists, nearest_centre, row_products, squared_norms, unit_length
-from pixeltwin.operators.clustering import Tree, descend, fit_bisecting, fit_kmeans, leaves
+from pixeltwin.operators.clustering import Tree, fit_bisecting, fit_kmeans
 from pixeltwin.operators.points import Points, annotate
 from pixeltwin.operators.relational import aggregate
 from pixeltwin.runtime import materialize
@@ -52,7 +52,7 @@ def _nearest_cluster(hashed: DataFrame, centres: np.ndarray) -> DataFrame:
 
 def _branches(hashes: DataFrame, tree: Tree) -> DataFrame:
     def compute(bits: np.ndarray) -> list:
-        return [pa.array(leaves(tree)).take(descend(bits, tree))]
+        return [pa.array(tree.leaves).take(tree.groups(bits))]
 
     return annotate(hashes, ["hash_hex"], {"branch": pa.string()}, compute, "hash_hex", bit_matrix)
 
@@ -70,7 +70,7 @@ def projection_buckets(
 def kmeans_buckets(hashed: DataFrame, output: str, k: int = N_CLUSTERS, seed: int = SEED) -> DataFrame:
     """Bucket rows of ``(seq, dhash)`` by k-means over their digits."""
     points = Points.of(hashed.select("seq", "dhash"), "dhash", digit_matrix)
-    centres, _ = fit_kmeans(points, k, seed)
+    centres = fit_kmeans(points, k, seed)[0].centres
     publish(output, {"centres": matrix_table(hashed.sparkSession, centres, "cluster_id")}, model="kmeans_buckets")
     return _nearest_cluster(points.rows, centres)
 
@@ -79,8 +79,7 @@ def bisecting_buckets(fingerprints: DataFrame, output: str, k: int = N_CLUSTERS,
     """Split the distinct hashes, all of one size, top-down into k groups of similar bits, named by their ``branch``."""
     points = Points.of(fingerprints.select("hash_hex").distinct(), "hash_hex", bit_matrix)
     tree = fit_bisecting(points, k, seed)
-    centres = np.array(list(tree.values())) if tree else np.zeros((0, 0))
-    saved = matrix_table(fingerprints.sparkSession, centres, "branch", list(tree))
+    saved = matrix_table(fingerprints.sparkSession, tree.centres, "branch", tree.branches)
     publish(output, {"centres": saved}, model="bisecting_buckets")
     return _branches(points.rows, tree)
 
@@ -95,14 +94,14 @@ def place_probes(model: str, probes: DataFrame) -> DataFrame:
         case "kmeans_buckets":
             return _nearest_cluster(probes, read("centres")[1])
         case "bisecting_buckets":
-            return _branches(probes, dict(zip(*read("centres"))))
+            return _branches(probes, Tree(*read("centres")))
     raise ValueError(f"{model} holds no bucketing model")
 
 
 def vector_clusters(vectors: DataFrame, output: str, k: int = N_CLUSTERS, seed: int = SEED) -> DataFrame:
     """Group rows of ``(vector_id, embedding)`` into themes, and mark the row nearest to each theme's mean."""
     points = Points.of(vectors.select("vector_id", "embedding"))
-    centres, means = fit_kmeans(points, k, seed, starts=6)
+    centres, means = (model.centres for model in fit_kmeans(points, k, seed, starts=6))
     publish(output, {"centres": matrix_table(vectors.sparkSession, centres, "cluster_id")}, model="vector_clusters")
 
     def compute(batch: np.ndarray) -> list:

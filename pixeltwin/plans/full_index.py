@@ -1,11 +1,14 @@
 """The lossless index, which keeps every bit and every url, and the searches that it serves.
 
-Its tables are ``catalog``, one searchable row per distinct hash, and ``keys``, the join keys of those
-hashes for radii up to the recorded ``max_radius``.
+For each hash size n it has ``catalog_<n>``, one searchable row per distinct hash, and ``keys_<n>``, the join
+keys of those hashes for radii up to the recorded ``max_radius``. The keys of one-word hashes are cheaper to
+compute than to read, and are not stored.
 """
 
 import logging
 import time
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,13 +27,23 @@ from pixeltwin.sources.snapshots import QUARANTINE, Draft, IncompatibleSnapshot,
 log = logging.getLogger(__name__)
 
 
-def _commit_index(draft: Draft, catalog: DataFrame, hash_size: int, max_radius: int, **others: DataFrame) -> Snapshot:
-    form = HashForm(hash_size)
-    draft.write(catalog=searchable(catalog, form), **others)
-    n_hashes = draft.n_rows("catalog")
-    (tier,) = choose_tiers(form, {max_radius: n_hashes}, n_hashes)
-    draft.write(keys=mask_keys(draft.read("catalog"), form, [tier]))
-    return draft.commit(hash_size=hash_size, rounded=False, max_radius=max_radius, masks=[f"{m:x}" for m in tier.masks])
+def commit_index(
+    draft: Draft, catalogs: Mapping[int, DataFrame], max_radius: int = DEFAULT_RADIUS, **others: DataFrame
+) -> Snapshot:
+    """Add an index of one catalog per hash size to a draft, along with any other tables, and commit it.
+
+    Each file is sorted, so that a search for a few pictures reads only a few of its pages.
+    """
+    for size, catalog in catalogs.items():
+        others[f"catalog_{size}"] = searchable(catalog, HashForm(size)).sortWithinPartitions("hash_id")
+    draft.write(**others)
+    masks = {}
+    for size in (size for size in catalogs if not HashForm(size).narrow):
+        hashes = Hashes.stored(*draft.counted(f"catalog_{size}"), HashForm(size))
+        (tier,) = choose_tiers(hashes.form, {max_radius: hashes.n_rows}, hashes.n_rows)
+        draft.write(**{f"keys_{size}": mask_keys(hashes.rows, hashes.form, [tier]).sortWithinPartitions("key")})
+        masks[str(size)] = [f"{mask:x}" for mask in tier.masks]
+    return draft.commit(hash_sizes=list(catalogs), rounded=False, max_radius=max_radius, masks=masks)
 
 
 def build_full_index(
@@ -50,24 +63,29 @@ def build_full_index(
     )
     draft = Draft.fresh(spark, output)
     fingerprints, _ = draft.screen("fingerprints", checked, ["url"])
-    return _commit_index(draft, summarize_urls(fingerprints), hash_size, max_radius)
+    return commit_index(draft, {hash_size: summarize_urls(fingerprints)}, max_radius)
 
 
 def index_archive(
-    archive: DataFrame, output: str, hash_size: int = FULL_SIZE, max_radius: int = DEFAULT_RADIUS
+    archive: DataFrame, output: str, sizes: Sequence[int] = (FULL_SIZE,), max_radius: int = DEFAULT_RADIUS
 ) -> Snapshot:
-    """Index the hashes of one size from a table of fingerprints that were computed elsewhere."""
-    catalog = summarize_urls(hash_urls(valid_hashes(archive, [hash_size])))
-    return _commit_index(Draft.fresh(archive.sparkSession, output), catalog, hash_size, max_radius)
+    """Index the hashes of the given sizes from a table of fingerprints that were computed elsewhere."""
+    catalogs = {size: summarize_urls(hash_urls(valid_hashes(archive, [size]))) for size in sizes}
+    return commit_index(Draft.fresh(archive.sparkSession, output), catalogs, max_radius)
 
 
 def load_index(spark: SparkSession, location: str, hash_size: int = FULL_SIZE, radius: int | None = None) -> Hashes:
     """Open a stored index. Refuses one of another size or rounding, or whose keys do not cover a given radius."""
-    index = Snapshot.load(spark, location, hash_size=hash_size, rounded=False)
-    tier = Tier(index.properties["max_radius"], [int(mask, 16) for mask in index.properties["masks"]])
-    if radius is not None and radius > tier.radius:
-        raise IncompatibleSnapshot(f"{location} serves radii up to {tier.radius}, not {radius}")
-    return Hashes(index.read("catalog"), index.n_rows("catalog"), HashForm(hash_size), index.read("keys"), tier)
+    index = Snapshot.load(spark, location, rounded=False)
+    if hash_size not in index.properties.get("hash_sizes", ()):
+        raise IncompatibleSnapshot(f"{location} holds no index of hash size {hash_size}")
+    max_radius, masks = index.properties["max_radius"], index.properties["masks"].get(str(hash_size))
+    if radius is not None and radius > max_radius:
+        raise IncompatibleSnapshot(f"{location} serves radii up to {max_radius}, not {radius}")
+    hashes = Hashes.stored(*index.counted(f"catalog_{hash_size}"), HashForm(hash_size))
+    if masks is None:
+        return hashes
+    return replace(hashes, keys=index.read(f"keys_{hash_size}"), tier=Tier(max_radius, [int(m, 16) for m in masks]))
 
 
 def key_sharing(spark: SparkSession, index: str, hash_size: int = FULL_SIZE) -> DataFrame:

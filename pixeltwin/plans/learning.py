@@ -57,7 +57,7 @@ def copy_probability(claims: DataFrame, output: str) -> DataFrame:
     scored = materialize(claims.where("status = 'scored'").select("request_id", "hash_size", "distance", "is_copy")).rows
     labelled = scored.where("is_copy IS NOT NULL").selectExpr(f"{_SHARE_DIFFERING} AS x", "is_copy")
     histogram = sorted(aggregate(labelled, ["x"], "count(*)", "count_if(is_copy)").collect())
-    intercept, slope = _fit_logistic(*np.float64(histogram).T).tolist() if histogram else (None, None)
+    intercept, slope = _fit_logistic(*np.array(histogram).T).tolist() if histogram else (None, None)
     Draft.fresh(claims.sparkSession, output).commit(model="copy_probability", intercept=intercept, slope=slope)
     return with_probability(scored, intercept, slope)
 

@@ -5,20 +5,15 @@ from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pixeltwin.functions.hashes import FULL_SIZE
+from pixeltwin.functions.hashes import FULL_SIZE, HASH_SIZES
 from pixeltwin.operators import ownership
-from pixeltwin.operators.archive import (
-    current_hashes,
-    hash_urls,
-    invalid_hashes,
-    summarize_urls,
-    valid_hashes,
-)
+from pixeltwin.operators.archive import current_hashes, hash_urls, invalid_hashes, summarize_urls, valid_hashes
 from pixeltwin.operators.pictures import checked_fingerprints
 from pixeltwin.operators.relational import aggregate, last_per
+from pixeltwin.plans.full_index import commit_index
 from pixeltwin.runtime import materialize
 from pixeltwin.sources.objects import ObjectSource, open_objects, read_manifest
-from pixeltwin.sources.snapshots import QUARANTINE, Draft, Snapshot, publish
+from pixeltwin.sources.snapshots import QUARANTINE, Draft, Snapshot
 
 FINGERPRINT_COLUMNS = ("url", "seq", "hash_size", "hash_hex")
 
@@ -84,9 +79,9 @@ def delete_accounts(requests: DataFrame, owners: DataFrame, archive: DataFrame,
 
 
 def purge_deleted(archive: DataFrame, owners: DataFrame, requests: DataFrame, output: str) -> Snapshot:
-    """Write ``fingerprints`` and ``catalog`` without deleted pictures, and the ``changes`` to every hash.
+    """Write ``fingerprints`` and a lossless index without the deleted pictures, and the ``changes`` to every hash.
 
-    The fingerprints can be searched or indexed like any archive. A hash stays while any url still has it.
+    A hash stays searchable while any url still has it.
     """
     flagged = ownership.with_removed_flag(current_hashes(archive), ownership.deleted_images(requests, owners))
     flagged = materialize(flagged).rows
@@ -98,8 +93,8 @@ def purge_deleted(archive: DataFrame, owners: DataFrame, requests: DataFrame, ou
         "count_if(NOT removed) AS n_left",
         "max_by(url, if(removed, NULL, seq)) AS last_url",
     )
-    tables = {"fingerprints": remaining, "catalog": summarize_urls(remaining, "seq", "seq"), "changes": changes}
-    return publish(output, tables, rounded=False)
+    catalogs = {n: summarize_urls(remaining.where(f"hash_size = {n}"), "seq", "seq") for n in HASH_SIZES}
+    return commit_index(Draft.fresh(archive.sparkSession, output), catalogs, fingerprints=remaining, changes=changes)
 
 
 def _latest_state(files: DataFrame) -> DataFrame:

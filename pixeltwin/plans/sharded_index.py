@@ -99,8 +99,7 @@ def load_shards(
     """Open the shards of an index, and its dictionary or one saved elsewhere. Refuses another size or rounding."""
     stored = Snapshot.load(spark, index, hash_size=hash_size, rounded=True)
     urls = stored if dictionary is None else Snapshot.load(spark, dictionary, hash_size=hash_size, rounded=True)
-    hashes = Hashes(stored.read("shard_hashes"), stored.n_rows("shard_hashes"), HashForm(hash_size, rounded=True))
-    return hashes, urls.read("dictionary")
+    return Hashes.stored(*stored.counted("shard_hashes"), HashForm(hash_size, rounded=True)), urls.read("dictionary")
 
 
 def upload_hits(

@@ -71,7 +71,7 @@ def loss_gradient(network: RankingNetwork, views: np.ndarray) -> tuple[float, np
     vectors, backward = network.forward(views.reshape(-1, _SIDE, _SIDE))
     vectors = vectors.reshape(len(views), _VIEWS, -1)
     excess = _triplet_gaps(vectors) + MARGIN
-    active = np.float32(excess > 0) * 2 / np.count_nonzero(~np.isnan(excess))
+    active = ((excess > 0) * 2 / np.count_nonzero(~np.isnan(excess))).astype(vectors.dtype)
     per_copy, per_other = active.sum(axis=2)[:, :, None], active.sum(axis=1)
     pull = np.empty_like(vectors)
     pull[:, 0] = (per_other + per_other.T) @ vectors[:, 0] - (per_copy * vectors[:, 1:]).sum(axis=1)
@@ -93,7 +93,7 @@ def _train_task(weights: np.ndarray, epoch: int, batches: Iterator[pa.RecordBatc
             if n_steps >= MIN_STEPS:
                 n_pictures += len(batch)
                 break
-    return np.append(np.float64(weights) * n_pictures, n_pictures)
+    return np.append(weights.astype(np.float64) * n_pictures, n_pictures)
 
 
 def evaluate(examples: DataFrame, networks: dict[str, RankingNetwork]) -> DataFrame:
@@ -132,7 +132,7 @@ def fit_network(examples: DataFrame, network: RankingNetwork, epochs: int = EPOC
         total = sum_over_tasks(trained_on, partial(_train_task, network.weights, epoch))
         if not len(total) or not total[-1]:
             break
-        network = RankingNetwork(np.float32(total[:-1] / total[-1]))
+        network = RankingNetwork((total[:-1] / total[-1]).astype(np.float32))
     return network
 
 

@@ -147,6 +147,6 @@ def build_vector_index(
 def search_vector_index(index: str, probes: Points, k: int = DEFAULT_K, visits: int | None = None) -> DataFrame:
     """Return near neighbours from a stored index. More ``visits`` than it records find more of the true ones."""
     stored = Snapshot.load(probes.rows.sparkSession, index, model="vector_index")
-    residents = Points(stored.read("vectors"), stored.n_rows("vectors"))
+    residents = Points(*stored.counted("vectors"))
     _, centres = read_matrix(stored, "centres")
-    return neighbours.approximate_neighbours(probes, residents, centres, visits or stored.properties["visits"], k)
+    return neighbours.search_cells(probes, residents, centres, k, visits=visits or stored.properties["visits"])

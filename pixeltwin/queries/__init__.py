@@ -3,3 +3,22 @@
 Those that run a job write its output under the session's checkpoint folder and return what was stored.
 A constant named ``..._SQL`` states the same result by brute force in DuckDB's SQL, for the tests.
 """
+
+import inspect
+import pkgutil
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Return, by name, every public function of this package that turns a dataset folder into a DataFrame."""
+    modules = [import_module(f"{__name__}.{module.name}") for module in pkgutil.iter_modules(__path__)]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+        if "data_dir" in function.__annotations__ and function.__annotations__["return"] is DataFrame
+    }

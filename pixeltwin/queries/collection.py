@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pixeltwin.functions.hashes import FULL_SIZE
 from pixeltwin.plans import full_index
 from pixeltwin.runtime import new_location
 from pixeltwin.sources.snapshots import Snapshot
@@ -16,7 +17,7 @@ def index_collection(spark: SparkSession, data_dir: str) -> Snapshot:
 
 def build_full_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the index that keeps all 1,024 bits and every url, and show its catalog."""
-    return index_collection(spark, data_dir).read("catalog").select("hash_hex", "n_urls", "first_url", "last_url")
+    return index_collection(spark, data_dir).read(f"catalog_{FULL_SIZE}").select("hash_hex", "n_urls", "first_url", "last_url")
 
 
 def search_full_index(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pixeltwin.functions.hashes import SHORT_SIZE
-from pixeltwin.operators import duplicates
+from pixeltwin.operators import duplicates, families
 from pixeltwin.operators.archive import hash_changes, searchable_catalog, searchable_hashes
 from pixeltwin.queries.sql import HASH_TABLES
 from pixeltwin.sources.tables import read_table
@@ -61,12 +61,12 @@ def wide_radius_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the archive into families of pictures linked by chains of near-duplicates."""
-    return duplicates.clusters(searchable_hashes(_archive(spark, data_dir)))
+    return families.clusters(searchable_hashes(_archive(spark, data_dir)))
 
 
 def trace_originals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace every archived picture back to the earliest member of its family, and count the edits between them."""
-    return duplicates.originals(_archive(spark, data_dir))
+    return families.originals(_archive(spark, data_dir))
 
 
 def changed_pictures(spark: SparkSession, data_dir: str) -> DataFrame:

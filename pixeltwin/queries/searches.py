@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pixeltwin.functions.hashes import FULL_SIZE
 from pixeltwin.operators import search
 from pixeltwin.operators.archive import searchable_catalog
 from pixeltwin.plans import full_index
@@ -80,7 +81,7 @@ def ranked_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 def index_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the archive's full-size hashes as a searchable index, and show its catalog."""
     index = full_index.index_archive(read_table(spark, data_dir, "archive_hashes"), new_location(spark, "archive-index"))
-    return index.read("catalog").select("hash_hex", "n_urls", "first_url", "last_url")
+    return index.read(f"catalog_{FULL_SIZE}").select("hash_hex", "n_urls", "first_url", "last_url")
 
 
 def index_scan(spark: SparkSession, data_dir: str) -> DataFrame:

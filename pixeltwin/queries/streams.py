@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pixeltwin.functions.hashes import HASH_SIZES
+from pixeltwin.plans.full_index import index_archive
 from pixeltwin.queries.sharded import index_collection
 from pixeltwin.queries.sql import HASH_TABLES, OWNER_TABLES
 from pixeltwin.runtime import new_location
@@ -36,6 +38,11 @@ def _arriving(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return read_landing(spark, table_path(data_dir, table), table)
 
 
+def _archive_index(spark: SparkSession, data_dir: str) -> str:
+    archive = read_table(spark, data_dir, "archive_hashes")
+    return index_archive(archive, new_location(spark, "archive-index"), HASH_SIZES).location
+
+
 def upload_stream_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Search the sharded index for each arriving picture, give one answer and retrieve the matched file."""
     index, output = index_collection(spark, data_dir), new_location(spark, "upload-answers")
@@ -52,18 +59,16 @@ def stream_repeat_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_request_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer hashed search requests from the archive as they arrive."""
-    catalogs = requests.archive_catalogs(read_table(spark, data_dir, "archive_hashes"))
-    output = new_location(spark, "verdicts")
-    stream = requests.start_verdicts(_arriving(spark, data_dir, "search_requests"), catalogs, output)
+    """Answer hashed search requests from a stored index of the archive as they arrive."""
+    index, output = _archive_index(spark, data_dir), new_location(spark, "verdicts")
+    stream = requests.start_verdicts(_arriving(spark, data_dir, "search_requests"), index, output)
     return requests.read_verdicts(caught_up(spark, stream, output))
 
 
 def stream_match_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monitor, hour by hour, how many searches arrive and how many find a picture."""
-    catalogs = requests.archive_catalogs(read_table(spark, data_dir, "archive_hashes"))
-    output = new_location(spark, "match-rate")
-    stream = requests.start_match_rate(_arriving(spark, data_dir, "search_requests"), catalogs, output)
+    index, output = _archive_index(spark, data_dir), new_location(spark, "match-rate")
+    stream = requests.start_match_rate(_arriving(spark, data_dir, "search_requests"), index, output)
     return requests.read_match_rate(caught_up(spark, stream, output))
 
 

@@ -17,6 +17,9 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SCAN_TASK_BYTES = 128 << 20
 SMALLEST_TASK_BYTES = 256 << 10
 
+# Beyond this many tasks per stage, scheduling and shuffle bookkeeping cost more than smaller tasks save.
+MAX_TASKS = 500_000
+
 
 class Counted(NamedTuple):
     """Rows that are cheap to read again, and how many there are."""
@@ -62,14 +65,19 @@ def input_bytes(rows: DataFrame) -> int:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Share a small input among the cores ahead of costly per-row work. Large inputs are never shuffled."""
+    """Share a few small files among the cores ahead of costly per-row work. Larger inputs are never shuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     size = input_bytes(rows)
-    if size <= SMALLEST_TASK_BYTES or size >= cores * SCAN_TASK_BYTES:
+    if size <= SMALLEST_TASK_BYTES or size >= cores * SCAN_TASK_BYTES or len(rows.inputFiles()) >= cores:
         return rows
     return rows.repartition(min(cores, ceil(size / SMALLEST_TASK_BYTES)))
 
 
+def task_count(spark: SparkSession, work: float, per_task: float) -> int:
+    """Return how many tasks some work needs, but no fewer than there are cores."""
+    return max(spark.sparkContext.defaultParallelism, min(MAX_TASKS, ceil(work / per_task)))
+
+
 def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list:
     """Run independent Spark actions side by side and return their results in order."""
     if len(steps) <= 1:

@@ -23,7 +23,7 @@ NetworkSource = Network | DataFrame | str
 def matrix_table(spark: SparkSession, matrix: np.ndarray, key: str, names: Sequence[str] | None = None) -> DataFrame:
     """Return a matrix as rows of ``(key, vector)``, keyed by name or else by row number."""
     keys = pa.array(range(len(matrix)), pa.int32()) if names is None else pa.array(names, pa.string())
-    return spark.createDataFrame(pa.table({key: keys, "vector": as_lists(np.float64(matrix))})).coalesce(1)
+    return spark.createDataFrame(pa.table({key: keys, "vector": as_lists(matrix.astype(np.float64))})).coalesce(1)
 
 
 def read_matrix(snapshot: Snapshot, name: str) -> tuple[list, np.ndarray]:
@@ -44,7 +44,8 @@ def dense_network(weights: DataFrame) -> DenseNetwork:
         n_inputs = n_inputs or isqrt(len(layer[0].weights or ())) ** 2
         if not n_inputs or any(len(unit.weights or ()) != n_inputs for unit in layer):
             raise ValueError(f"the weights of layer {layer_no} do not match its inputs")
-        matrix, biases = np.float64([unit.weights for unit in layer]).T, np.float64([unit.bias for unit in layer])
+        matrix = np.array([unit.weights for unit in layer], np.float64).T
+        biases = np.array([unit.bias for unit in layer], np.float64)
         if not (np.isfinite(matrix).all() and np.isfinite(biases).all()):
             raise ValueError(f"layer {layer_no} has missing or non-finite numbers")
         layers.append((matrix, biases))
@@ -65,4 +66,4 @@ def load_network(spark: SparkSession, source: NetworkSource) -> Network:
         content = spark.read.format("binaryFile").load(source).first().content
         return OnnxNetwork(spark.sparkContext.broadcast(bytes(content)))
     _, weights = read_matrix(Snapshot.load(spark, source, model="ranking_network"), "weights")
-    return RankingNetwork(np.float32(weights[0]))
+    return RankingNetwork(weights[0].astype(np.float32))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pixeltwin.operators.ordering import numbered
 from pixeltwin.operators.relational import union_all
-from pixeltwin.runtime import input_bytes, materialize, spread
+from pixeltwin.runtime import input_bytes, materialize, spread, task_count
 from pixeltwin.sources.files import Folder
 from pixeltwin.sources.tables import SCHEMAS, read_as
 
@@ -71,9 +71,9 @@ class ObjectTable:
         If a long list of keys covers most of the store, decoding the few unlisted files too is cheaper
         than shuffling all the bytes. Callers join their keys to the much smaller results anyway.
         """
-        if not _few_keys(keys, n_keys) and 10 * keys.count() >= 9 * self.rows.count():
-            return spread(self.rows)
-        return spread(self.fetch(keys, n_keys))
+        if _few_keys(keys, n_keys):
+            return ObjectTable(spread(self.rows)).fetch(keys, n_keys)
+        return spread(self.rows) if 10 * keys.count() >= 9 * self.rows.count() else self.fetch(keys, n_keys)
 
     def all_pictures(self, spark: SparkSession) -> DataFrame:
         return spread(self.rows)
@@ -128,10 +128,10 @@ class ObjectFolder:
         self.uri = location.replace("s3a://", "s3://", 1) if ":/" in location else os.path.abspath(location)
 
     def stat(self, keys: DataFrame) -> DataFrame:
-        return self._open(keys, with_bytes=False).drop("file_bytes")
+        return self._open(keys, None, with_bytes=False).drop("file_bytes")
 
     def fetch(self, keys: DataFrame, n_keys: int | None = None) -> DataFrame:
-        return self._open(keys, with_bytes=True)
+        return self._open(keys, n_keys, with_bytes=True)
 
     def pictures(self, keys: DataFrame, n_keys: int | None = None) -> DataFrame:
         return self.fetch(keys)
@@ -153,8 +153,9 @@ class ObjectFolder:
     def written_between(self, first_micros: int, last_micros: int) -> "ObjectFolder":
         return self
 
-    def _open(self, keys: DataFrame, with_bytes: bool) -> DataFrame:
-        n_tasks = max(keys.sparkSession.sparkContext.defaultParallelism, keys.count() // FILES_PER_TASK)
+    def _open(self, keys: DataFrame, n_keys: int | None, with_bytes: bool) -> DataFrame:
+        n_keys = keys.count() if n_keys is None else n_keys
+        n_tasks = min(1 + n_keys // FILES_PER_BATCH, task_count(keys.sparkSession, n_keys, FILES_PER_TASK))
         urls = keys.select("url").where("url IS NOT NULL").distinct().repartition(n_tasks)
         return urls.mapInArrow(partial(_read_objects, self.uri, with_bytes), SCHEMAS["image_files"])
 
@@ -166,11 +167,11 @@ class PhotoFolder(ObjectFolder):
         super().__init__(location)
         self.location = str(location)
 
-    def all_pictures(self, spark: SparkSession) -> DataFrame:
+    def all_pictures(self, spark: SparkSession, under: str = "") -> DataFrame:
         """Return ``(url, height, width, channels, pixels)`` for every file. Undecodable ones have negative sizes."""
         prefix = Folder(spark, self.location).absolute_path().rstrip("/") + "/"
         path = "url_decode(replace(regexp_replace(image.origin, '^[^/]*(//[^/]*)?', ''), '+', '%2B'))"
-        images = spark.read.format("image").option("recursiveFileLookup", True).load(self.location)
+        images = spark.read.format("image").option("recursiveFileLookup", True).load(f"{self.location}/{under}")
         return images.selectExpr(
             f"substr({path}, {len(prefix) + 1}) AS url",
             "image.height",
@@ -196,3 +197,22 @@ def open_objects(spark: SparkSession, source: ObjectSource) -> ObjectStore:
     if str(source).rstrip("/").endswith(".parquet"):
         return ObjectTable(read_as(spark, str(source), "image_files"))
     return ObjectFolder(source)
+
+
+def read_probes(spark: SparkSession, source: str, photos: bool = False) -> DataFrame:
+    """Return pictures to search for, from a ``.parquet`` table of uploads, a folder or a single file.
+
+    Outside a table, a picture's ``upload_id`` is its key. With ``photos`` it is decoded as in ``PhotoFolder``.
+    """
+    source = str(source).rstrip("/")
+    if source.endswith(".parquet"):
+        return read_as(spark, source, "uploads")
+    store = PhotoFolder if photos else ObjectFolder
+    if not Folder(spark, source).is_single_file():
+        return store(source).all_pictures(spark).withColumnRenamed("url", "upload_id")
+    folder, name = os.path.dirname(source) or ".", os.path.basename(source)
+    if photos:
+        picture = PhotoFolder(folder).all_pictures(spark, under=name)
+    else:
+        picture = ObjectFolder(folder).fetch(spark.createDataFrame(pa.table({"url": [name]})), n_keys=1)
+    return picture.withColumnRenamed("url", "upload_id")

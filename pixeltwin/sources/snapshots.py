@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pixeltwin.runtime import in_parallel
+from pixeltwin.runtime import Counted, in_parallel
 from pixeltwin.sources.files import Folder
 
 QUARANTINE = "quarantine"
@@ -82,6 +82,9 @@ class Snapshot:
         table = self._tables[name]
         return self._read(StructType.fromJson(table["schema"]), table["folders"])
 
+    def counted(self, name: str) -> Counted:
+        return Counted(self.read(name), self.n_rows(name))
+
     def _read(self, schema: StructType, folders: Sequence[tuple[str, int]]) -> DataFrame:
         paths = [f"{self.location}/{folder}" for folder, n_rows in folders if n_rows]
         if not paths:

@@ -5,20 +5,19 @@ every ``request_id``, and nothing else. Results that later batches can change ar
 corrections, which the readers here merge and which compaction folds together.
 """
 
-from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from pixeltwin.functions.hashes import DEFAULT_RADIUS, FULL_SIZE, HASH_SIZES
-from pixeltwin.operators.archive import checked_hashes, searchable_catalog
+from pixeltwin.functions.hashes import DEFAULT_RADIUS, FULL_SIZE
+from pixeltwin.operators.archive import checked_hashes
 from pixeltwin.operators.hamming_join import Hashes, HashForm, searchable, within
 from pixeltwin.operators.ownership import first_claims
 from pixeltwin.operators.relational import aggregate, first_per, union_all
 from pixeltwin.operators.search import checked_requests, hand_out, verdicts
 from pixeltwin.operators.skew import lookup
-from pixeltwin.runtime import in_parallel
+from pixeltwin.plans.full_index import load_index
 from pixeltwin.sources.snapshots import Draft, Snapshot
 from pixeltwin.streaming.runner import start
 
@@ -31,11 +30,6 @@ ALERTS = "request_id bigint, hash_hex string, distance int, image_uid string, ow
 ANSWERS = "request_id bigint, distance int, earlier_at timestamp, earlier_id bigint"
 
 
-def archive_catalogs(archive: DataFrame) -> dict[int, Hashes]:
-    """Prepare an archive once for the life of a stream. Stored indexes from ``load_index`` serve as well."""
-    return dict(zip(HASH_SIZES, in_parallel(archive.sparkSession, *(partial(searchable_catalog, archive, n) for n in HASH_SIZES))))
-
-
 def _once(requests: DataFrame) -> DataFrame:
     return requests.dropDuplicates(["request_id"])
 
@@ -48,17 +42,16 @@ def _check_full_size(batch: DataFrame) -> DataFrame:
     return checked_hashes(batch.select(*_IDENTITY), [FULL_SIZE])
 
 
-def _verdicts(accepted: DataFrame, rejected: DataFrame, catalogs: Mapping[int, Hashes]) -> DataFrame:
-    return verdicts(union_all([accepted, rejected]), catalogs.__getitem__)
+def _verdicts(accepted: DataFrame, rejected: DataFrame, index: str) -> DataFrame:
+    """Answer from a stored index of both hash sizes. It is opened anew each time, so it may be rebuilt meanwhile."""
+    return verdicts(union_all([accepted, rejected]), partial(load_index, accepted.sparkSession, index))
 
 
-def start_verdicts(
-    requests: DataFrame, catalogs: Mapping[int, Hashes], output: str, interval: str | None = None
-) -> StreamingQuery:
+def start_verdicts(requests: DataFrame, index: str, output: str, interval: str | None = None) -> StreamingQuery:
     """Append one row to ``verdicts`` for every request: its nearest archived picture, 'not_found' or 'invalid'."""
 
     def step(draft: Draft, accepted: DataFrame, rejected: DataFrame) -> None:
-        draft.append(verdicts=_verdicts(accepted, rejected, catalogs).drop("requested_at"))
+        draft.append(verdicts=_verdicts(accepted, rejected, index).drop("requested_at"))
 
     return start(_once(requests), output, _check_any_size, _IDENTITY, step, interval)
 
@@ -71,13 +64,11 @@ def _add_up_hours(hours: DataFrame) -> DataFrame:
     return aggregate(hours, ["hour_start"], *(f"sum({name}) AS {name}" for name in ("n_requests", "n_invalid", "n_found")))
 
 
-def start_match_rate(
-    requests: DataFrame, catalogs: Mapping[int, Hashes], output: str, interval: str | None = None
-) -> StreamingQuery:
+def start_match_rate(requests: DataFrame, index: str, output: str, interval: str | None = None) -> StreamingQuery:
     """Keep ``hours`` up to date: per UTC hour, how many requests came, were invalid and found a picture."""
 
     def step(draft: Draft, accepted: DataFrame, rejected: DataFrame) -> None:
-        tallies = _verdicts(accepted, rejected, catalogs).selectExpr(
+        tallies = _verdicts(accepted, rejected, index).selectExpr(
             "timestamp_seconds(unix_seconds(requested_at) - pmod(unix_seconds(requested_at), 3600)) AS hour_start",
             "1L AS n_requests",
             "bigint(status = 'invalid') AS n_invalid",
@@ -166,8 +157,8 @@ def start_seen_before(
             "request_id", "if(request_id = earlier_id, NULL, 0) AS distance", "earlier_at", "nullif(earlier_id, request_id) AS earlier_id"
         )
         similar = _offers_between_firsts(
-            Hashes(new_firsts, draft.n_rows("firsts") - n_before, form),
-            Hashes(draft.read("firsts"), draft.n_rows("firsts"), form),
+            Hashes.stored(new_firsts, draft.n_rows("firsts") - n_before, form),
+            Hashes.stored(*draft.counted("firsts"), form),
             radius,
         )
         draft.append(answers=_best_answers(identical.union(similar)))

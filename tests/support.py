@@ -6,8 +6,9 @@ from contextlib import contextmanager
 import duckdb
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from pixeltwin.sources.snapshots import Draft
 from pixeltwin.sources.tables import SCHEMAS
 
 # With these limits a few hundred rows take the paths that are meant for billions.
@@ -17,11 +18,12 @@ TINY_LIMITS = {
     "BROADCAST_KEYS": 0,
     "BROADCAST_KEY_BYTES": 0,
     "BUCKET_ROWS": 8,
-    "SMALLEST_TASK_KEYS": 100,
+    "CROWD_ROWS": 3,
     "TASK_EDGES": 40,
     "TILE_ROWS": 32,
     "CELL_ROWS": 16,
     "PRUNE_ABOVE": 0,
+    "FEW_VISITS": 0,
     "SAMPLE_ROWS": 150,
     "MAX_FOLDERS": 1,
 }
@@ -37,6 +39,32 @@ def tiny_limits():
         yield
 
 
+class Stopped(Exception):
+    """A simulated crash."""
+
+
+@contextmanager
+def stop_at_commit(version: int, after: bool = False):
+    """Crash each job once, just before or just after it commits the given version."""
+    commit, stopped = Draft.commit, set()
+
+    def stopping_commit(draft: Draft, **properties):
+        if draft.version + 1 != version or draft.location in stopped:
+            return commit(draft, **properties)
+        stopped.add(draft.location)
+        if after:
+            commit(draft, **properties)
+        raise Stopped
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Draft, "commit", stopping_commit)
+        yield
+
+
+def frame(spark: SparkSession, **columns) -> DataFrame:
+    return spark.createDataFrame(pa.table({name: list(values) for name, values in columns.items()}))
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         for table in SCHEMAS:

@@ -1,8 +1,6 @@
 """Every named query against its SQL, its brute-force version or its guarantee, on several datasets."""
 
-import importlib
-import inspect
-import pkgutil
+import sys
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import nullcontext
 from types import SimpleNamespace
@@ -10,19 +8,12 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import DataFrame
 
-import pixeltwin.queries
+from pixeltwin.queries import named_queries
 from tests import guarantees
 from tests.brute_force import BruteForce
 from tests.support import assert_same_rows, run_sql, tiny_limits, tuples
 
-MODULES = [importlib.import_module(f"pixeltwin.queries.{m.name}") for m in pkgutil.iter_modules(pixeltwin.queries.__path__)]
-QUERIES = {
-    name: (function, getattr(module, f"{name.upper()}_SQL", None))
-    for module in MODULES
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
-    if "data_dir" in function.__annotations__ and function.__annotations__["return"] is DataFrame
-}
+QUERIES = named_queries()
 
 
 def pytest_generate_tests(metafunc):
@@ -39,7 +30,7 @@ def run(request, spark, sample_data, odd_data, empty_data):
     selected = [case["query"] for case in cases if case.get("run") == request.param]
 
     def execute(query: str):
-        result = QUERIES[query][0](spark, data_dir)
+        result = QUERIES[query](spark, data_dir)
         return result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
 
     with tiny_limits() if as_if_huge else nullcontext(), ThreadPoolExecutor(4) as pool:
@@ -51,7 +42,7 @@ def run(request, spark, sample_data, odd_data, empty_data):
 def test_query(run, query):
     rows, plan = run.results[query].result()
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan and "BatchEvalPython" not in plan
-    if sql := QUERIES[query][1]:
+    if sql := getattr(sys.modules[QUERIES[query].__module__], f"{query.upper()}_SQL", None):
         expected = run_sql(run.data.data_dir, sql)
         assert rows.column_names == expected.column_names
         assert_same_rows(rows, expected)

@@ -63,7 +63,8 @@ def _deletion_tables(spark: SparkSession, args: argparse.Namespace) -> list:
 @_job("manifest", "objects", "output", "hash-size", "radius", "photos")
 def build_index(spark, args):
     """Build the lossless index of a manifest's pictures, for radii up to the given one."""
-    return full_index.build_full_index(spark, args.manifest, _store(spark, args), args.output, args.hash_size, args.radius)
+    store = _store(spark, args)
+    return full_index.build_full_index(spark, args.manifest, store, args.output, args.hash_size, args.radius)
 
 
 @_job("index", "probes", "output", "hash-size", "radius", "photos")
@@ -97,7 +98,8 @@ def match_uploads(spark, args):
     """Answer uploads from a sharded index as they land, and retrieve the matched files."""
     arriving = read_landing(spark, args.uploads, "uploads")
     settings = args.radius, args.hash_size, args.pick, args.interval
-    return caught_up(spark, start_upload_matching(arriving, args.index, args.objects, args.output, *settings), args.output)
+    stream = start_upload_matching(arriving, args.index, args.objects, args.output, *settings)
+    return caught_up(spark, stream, args.output)
 
 
 @_job("manifest", "objects", "output", "hash-size", "photos")
@@ -121,7 +123,8 @@ def build_vectors(spark, args):
 @_job("index", "probes", "model", "output", "k", "photos")
 def search_vectors(spark, args):
     """Find the nearest pictures of a vector table for each probe."""
-    return vectors.search_uploads(read_probes(spark, args.probes, args.photos), args.model, args.index, args.output, args.k)
+    probes = read_probes(spark, args.probes, args.photos)
+    return vectors.search_uploads(probes, args.model, args.index, args.output, args.k)
 
 
 @_job("requests", "owners", "archive", "output")

@@ -47,7 +47,8 @@ def minhash(text: str, table_no: int) -> str:
     a, b = MINHASH_COEFFICIENTS[table_no]
     best = sorted((((1 + i) * a + b) % MINHASH_PRIME, i) for i in range(MAX_DIGITS))[:_LIKELY_POSITIONS]
     likely = " ".join(f"WHEN substr({text}, {i + 1}, 1) > '0' THEN {value}L" for value, i in best)
-    values = f"transform(split({text}, ''), (digit, i) -> if(digit = '0', NULL, ((1L + i) * {a} + {b}) % {MINHASH_PRIME}))"
+    hashed = f"((1L + i) * {a} + {b}) % {MINHASH_PRIME}"
+    values = f"transform(split({text}, ''), (digit, i) -> if(digit = '0', NULL, {hashed}))"
     return f"CASE {likely} ELSE array_min({values}) END"
 
 

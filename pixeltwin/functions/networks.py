@@ -127,7 +127,7 @@ class OnnxNetwork:
             options.intra_op_num_threads = 1
             self._session = onnxruntime.InferenceSession(self.model.value, options)
         entry = self._session.get_inputs()[0]
-        if len(entry.shape) != 4 or entry.shape[1] not in (1, 3) or not all(isinstance(n, int) for n in entry.shape[1:]):
+        if list(map(type, entry.shape[1:])) != [int, int, int] or entry.shape[1] not in (1, 3):
             raise ValueError(f"expected an input of (batch, 1 or 3, height, width), not {entry.shape}")
         batch, channels, height, width = entry.shape
         step, vectors = 1 if batch == 1 else self.BATCH, []

@@ -113,7 +113,7 @@ def close_pairs(
     return tuple(np.concatenate(parts) for parts in zip(*found))
 
 
-def border_distances(points: np.ndarray, centres: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
+def border_distances(points: np.ndarray, centres: np.ndarray) -> Iterator[tuple]:
     """Yield runs of points with their nearest centre, their rough distances to all centres, and those to all cells.
 
     The last is the plain Euclidean distance to the plane halfway between the two centres, erring on the low side.

@@ -70,11 +70,8 @@ def searchable_hashes(archive: DataFrame, hash_size: int = FULL_SIZE) -> Hashes:
 
 
 def hash_changes(archive: DataFrame, hash_size: int = FULL_SIZE, radius: int = DEFAULT_RADIUS) -> DataFrame:
-    """Return the rows whose hash differs from their url's previous one: 'edited' if it is near, else 'replaced'.
-
-    A row delivered twice follows its own copy, shows no change and drops out, so repeats need no extra pass.
-    """
-    versions = valid_hashes(archive, [hash_size]).select("seq", "url", "hash_hex")
+    """Return the rows whose hash differs from their url's previous one: 'edited' if it is near, else 'replaced'."""
+    versions = valid_hashes(archive, [hash_size]).select("seq", "url", "hash_hex").distinct()
     changed = with_previous(versions, ["url"], ["seq"], ["seq", "hash_hex"]).where("hash_hex != previous.hash_hex")
     distance = hex_hamming("hash_hex", "previous.hash_hex", hash_size)
     changed = changed.selectExpr("seq", "url", "previous.seq AS previous_seq", f"{distance} AS distance")

@@ -15,7 +15,7 @@ SKETCH_PRECISION = 14
 
 
 def near_pairs(hashes: Hashes, radius: int = DEFAULT_RADIUS, recall: float = 1.0) -> DataFrame:
-    """Return ``(hash_a, hash_b, distance)`` with the smaller hash first, and both url counts if the hashes have them."""
+    """Return ``(hash_a, hash_b, distance)``, the smaller hash first, and both ``n_urls`` if the hashes have it."""
     columns = {"hash": "hash_hex", **({"n_urls": "n_urls"} if "n_urls" in hashes.rows.columns else {})}
     sides = [
         f"if(probe_hash_hex {comparison} hash_hex, probe_{column}, {column}) AS {name}_{side}"
@@ -33,8 +33,10 @@ def folder_overlap(archive: DataFrame, hash_size: int = FULL_SIZE) -> DataFrame:
 
     # A picture that lies in very many folders pairs them all, which is spread over a grid of tasks.
     pieces = hot_groups(held, ["hash"], BUCKET_ROWS) if n_held > 2 * BUCKET_ROWS else {}
-    left, right, on = split_groups(held.toDF("hash", "folder_a"), held.toDF("hash", "folder_b"), ["hash"], pieces, pieces)
-    shared = aggregate(left.join(right, on).where("folder_a < folder_b"), ["folder_a", "folder_b"], "count(*) AS n_shared")
+    sides = held.toDF("hash", "folder_a"), held.toDF("hash", "folder_b")
+    left, right, on = split_groups(*sides, ["hash"], pieces, pieces)
+    paired = left.join(right, on).where("folder_a < folder_b")
+    shared = aggregate(paired, ["folder_a", "folder_b"], "count(*) AS n_shared")
     shared = shared.join(sizes.toDF("folder_a", "n_a"), "folder_a").join(sizes.toDF("folder_b", "n_b"), "folder_b")
     return shared.selectExpr("folder_a", "folder_b", "n_shared", "n_shared / (n_a + n_b - n_shared) AS jaccard")
 

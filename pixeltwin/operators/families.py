@@ -7,7 +7,6 @@ The results are exact.
 """
 
 from dataclasses import dataclass
-from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -77,26 +76,35 @@ class LinkGraph:
     def hops(self, roots: DataFrame) -> DataFrame:
         """Return ``(hash_id, hops)``, the fewest links to each hash's ``root``, for all but the roots.
 
-        Counts over some of the links are the true ones unless a link that was left out spans two or more
-        hops. Such shortcuts are looked for within crowds, from each crowd's nearest members outward.
+        Counts over some of the links are the true ones unless a link that was left out spans two or more hops.
         """
-        for depth in count():
-            rooted = lookup(self.edges.rows, roots.selectExpr("hash_id AS a", "root"), ["a"], largest=self.largest_family)
+        roots = roots.selectExpr("hash_id AS a", "root")
+        while True:
+            rooted = lookup(self.edges.rows, roots, ["a"], largest=self.largest_family)
             hops = hop_counts(rooted, self.edges.n_rows).toDF("hash_id", "hops")
             if self.crowds is None:
                 return hops
             hops = materialize(hops).rows
-            crowds = materialize(self.crowds.join(hops, "hash_id", "left").fillna(0)).rows
-            spans = materialize(aggregate(crowds, ["key"], "min(hops) AS nearest", "max(hops) AS farthest")).rows
-            widest = spans.selectExpr("max(farthest - nearest)").first()[0]
-            if widest < 2:
-                return hops
-            crowds = crowds.join(F.broadcast(spans), "key")
-            near = materialize(crowds.where(f"hops <= least(nearest + {depth}, farthest - 2)"))
-            far = materialize(crowds.where("hops >= nearest + 2"))
-            if not self.link(near, far, "corpus.hops >= probe.hops + 2") and depth >= widest - 2:
+            if not self.link_shortcuts(hops):
                 return hops
 
+    def link_shortcuts(self, hops: DataFrame) -> bool:
+        """Add links within crowds that span two or more hops, and tell whether there were any.
+
+        A crowd's nearest members are tried first. They usually reach nearly all of it, and then no others need trying.
+        """
+        crowds = materialize(self.crowds.join(hops, "hash_id", "left").fillna(0)).rows
+        spans = aggregate(crowds, ["key"], "min(hops) AS nearest", "max(hops) AS farthest")
+        crowds = crowds.join(F.broadcast(spans), "key")
+        far = materialize(crowds.where("hops >= nearest + 2"))
+        if not far.n_rows:
+            return False
+        for start in ("hops = nearest", "hops = nearest + 1", "hops > nearest + 1"):
+            near = materialize(crowds.where(f"{start} AND hops <= farthest - 2"))
+            if near.n_rows and self.link(near, far, "corpus.hops >= probe.hops + 2"):
+                return True
+        return False
+
 
 def clusters(hashes: Hashes, radius: int = DEFAULT_RADIUS) -> DataFrame:
     """Give each hash its family's size and smallest hash."""

@@ -170,7 +170,8 @@ def mask_keys(rows: DataFrame, form: HashForm, tiers: Sequence[Tier], radius: st
     words = ["hash_id"] if form.narrow else word_fields("words", form.hash_size)
     masks = [_mask_words(mask, len(words)) for tier in tiers for mask in tier.masks]
     carried = [f"{radius} AS reach"] if radius else []
-    keyed = rows.selectExpr("*", *carried, f"posexplode(from_json('{masks}', 'array<array<bigint>>')) AS (mask_no, mask)")
+    each_mask = f"posexplode(from_json('{masks}', 'array<array<bigint>>')) AS (mask_no, mask)"
+    keyed = rows.selectExpr("*", *carried, each_mask)
     if radius and len(tiers) > 1:
         ends = np.cumsum([len(tier.masks) for tier in tiers]).tolist()
         cases = (
@@ -217,7 +218,8 @@ def join_on_keys(
     if corpus.form.narrow:
         condition = f"({condition}) AND bit_count(probe.hash_id ^ corpus.hash_id) <= {reach}"
     prefixed = probes.rows.toDF(*(f"probe_{column}" for column in probes.rows.columns))
-    paired = _candidates(probe_keys, corpus_keys, condition).join(prefixed, "probe_hash_id").join(corpus.rows, "hash_id")
+    candidates = _candidates(probe_keys, corpus_keys, condition)
+    paired = candidates.join(prefixed, "probe_hash_id").join(corpus.rows, "hash_id")
     return paired.selectExpr("*", f"{hamming('probe_words', 'words', corpus.form.stored_size)} AS distance")
 
 
@@ -287,7 +289,8 @@ def nearest(probes: Hashes, corpus: Hashes) -> DataFrame:
             return union_all([*answers, best])
         answers.append(materialize(best).rows)
         answered = answers[-1].selectExpr("probe_hash_hex AS hash_hex", "probe_radius AS radius")
-        waiting = materialize(probes.rows.where(f"radius > {reach}").join(answered, ["hash_hex", "radius"], "left_anti"))
+        wider = probes.rows.where(f"radius > {reach}")
+        waiting = materialize(wider.join(answered, ["hash_hex", "radius"], "left_anti"))
         probes = replace(probes, rows=waiting.rows, n_rows=waiting.n_rows)
 
 

@@ -29,12 +29,12 @@ def is_shown(url: str) -> str:
 def report_lines(request_ids: DataFrame, hits: DataFrame) -> DataFrame:
     """Print ranked hits: two lines per hit, then a closing line with the nearest url or the not-found notice."""
     heading = f"format_string('{HIT_FORMAT}', n_urls, distance, hash_hex)"
-    body = hits.selectExpr("request_id", f"stack(2, 2 * rank - 1, {heading}, 2 * rank, last_url) AS (line_no, line_text)")
+    two_lines = f"stack(2, 2 * rank - 1, {heading}, 2 * rank, last_url) AS (line_no, line_text)"
     best = aggregate(hits, ["request_id"], "max(rank) AS n_hits", "min_by(last_url, rank) AS url")
     closing = request_ids.join(best, "request_id", "left").selectExpr(
         "request_id", "2 * coalesce(n_hits, 0) + 1 AS line_no", f"coalesce(url, '{NOT_FOUND}') AS line_text"
     )
-    return body.unionByName(closing)
+    return hits.selectExpr("request_id", two_lines).unionByName(closing)
 
 
 def marked_lines(log: DataFrame, markers: Sequence[str] = RESULT_MARKERS) -> DataFrame:
@@ -89,4 +89,5 @@ def latency_quantiles(log: DataFrame) -> DataFrame:
         "max(seconds) AS max_seconds",
         f"percentile_approx(seconds, array({', '.join(map(str, QUANTILES.values()))})) AS quantiles",
     )
-    return summary.selectExpr("* EXCEPT (quantiles)", *(f"quantiles[{i}] AS {name}" for i, name in enumerate(QUANTILES)))
+    named = (f"quantiles[{i}] AS {name}" for i, name in enumerate(QUANTILES))
+    return summary.selectExpr("* EXCEPT (quantiles)", *named)

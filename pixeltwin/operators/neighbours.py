@@ -98,7 +98,8 @@ def _compare(visitors: DataFrame, n_visitors: int, residents: DataFrame, n_resid
             stored = stored.sort_by("id")
             candidates = as_matrix(stored["embedding"])
             useful = np.arange(len(stored)) if k is None else first_copies(candidates, k)
-            i, j, distances = close_pairs(as_matrix(probes["embedding"]), candidates[useful], probes["bound"].to_numpy(), k)
+            bounds = probes["bound"].to_numpy()
+            i, j, distances = close_pairs(as_matrix(probes["embedding"]), candidates[useful], bounds, k)
             j = useful[j]
         return pa.table({"probe_id": probes["id"].take(i), "match_id": stored["id"].take(j), "distance": distances})
 
@@ -116,8 +117,8 @@ def _compare(visitors: DataFrame, n_visitors: int, residents: DataFrame, n_resid
     visitors, residents, on = split_groups(visitors, residents, ["cell"], *sizes)
     # A tile is small to ship but slow to compare, so the number of tasks must not shrink with the bytes.
     n_tasks = task_count(visitors.sparkSession, n_visitors + n_residents, 4 * TILE_ROWS)
-    visitors, residents = (side.toDF(*side.columns).repartition(n_tasks, *on).groupBy(*on) for side in (visitors, residents))
-    return visitors.cogroup(residents).applyInArrow(compare, schema)
+    tiles = [side.toDF(*side.columns).repartition(n_tasks, *on).groupBy(*on) for side in (visitors, residents)]
+    return tiles[0].cogroup(tiles[1]).applyInArrow(compare, schema)
 
 
 def _top(found: DataFrame, k: int) -> DataFrame:
@@ -260,4 +261,5 @@ def near_pairs(vectors: DataFrame, limit: float, recall: float = 1.0) -> DataFra
     visitors = _routed(visitors, bordering_cells) if len(centres) > 1 else in_home_cells(visitors, centres)
     found = _compare(visitors, points.n_rows, in_home_cells(points.rows, centres), points.n_rows, None)
     found = found.where("probe_id != match_id")
-    return found.selectExpr("least(probe_id, match_id) AS id_a", "greatest(probe_id, match_id) AS id_b", "distance").distinct()
+    ordered = "least(probe_id, match_id) AS id_a", "greatest(probe_id, match_id) AS id_b"
+    return found.selectExpr(*ordered, "distance").distinct()

@@ -25,7 +25,8 @@ REQUEST_ORDER = ("requested_at", "delete_id")
 
 def owner_listing(owners: DataFrame) -> DataFrame:
     """Number each owner's records in order of registration, and add how many they have."""
-    listed = numbered(owners.where("owner_id IS NOT NULL"), ["owner_id"], REGISTRATION_ORDER, "list_no", total="n_owned")
+    owned = owners.where("owner_id IS NOT NULL")
+    listed = numbered(owned, ["owner_id"], REGISTRATION_ORDER, "list_no", total="n_owned")
     return listed.select("image_uid", "owner_id", "list_no", "n_owned", "image_name", "uploaded_at")
 
 
@@ -71,7 +72,7 @@ def image_deletions(requests: DataFrame, owners: DataFrame, archive: DataFrame)
     """Give each request to delete a picture its ``outcome``: 'deleted', 'already_deleted' or 'refused'."""
     judged = judged_image_requests(requests, owners)
     deleted = _with_removed_url(_earliest_granted(judged, "image_uid"), archive)
-    outcome = "CASE WHEN reason IS NOT NULL THEN 'refused' WHEN image_uid IS NULL THEN 'already_deleted' ELSE 'deleted' END"
+    outcome = "if(reason IS NULL, if(image_uid IS NULL, 'already_deleted', 'deleted'), 'refused')"
     return judged.join(deleted, "delete_id", "left").selectExpr(
         "delete_id", "target_id AS image_uid", f"{outcome} AS outcome", "removed_url"
     )
@@ -116,7 +117,8 @@ def claims(archive: DataFrame, owners: DataFrame) -> DataFrame:
 
 def first_claims(archive: DataFrame, owners: DataFrame) -> DataFrame:
     """Return the ``image_uid`` and ``owner_id`` of the earliest claim on each hash."""
-    return first_per(claims(archive, owners), ["hash_hex"], REGISTRATION_ORDER).select("hash_hex", "image_uid", "owner_id")
+    earliest = first_per(claims(archive, owners), ["hash_hex"], REGISTRATION_ORDER)
+    return earliest.select("hash_hex", "image_uid", "owner_id")
 
 
 def conflicts(archive: DataFrame, owners: DataFrame) -> DataFrame:

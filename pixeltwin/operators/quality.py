@@ -69,7 +69,8 @@ def rounding_errors(requests: DataFrame, archive: DataFrame, radius: int = DEFAU
         "count(*) AS n_full",
         f"count_if({rounded_distance} <= {radius}) AS n_both",
     )
-    rounded = aggregate(within(rounded_probes, rounded_corpus, radius), ["probe_hash_hex"], "sum(n_hashes) AS n_rounded")
+    rounded_hits = within(rounded_probes, rounded_corpus, radius)
+    rounded = aggregate(rounded_hits, ["probe_hash_hex"], "sum(n_hashes) AS n_rounded")
     counts = probes.rows.selectExpr("hash_id AS probe_hash_id", "hash_hex AS probe_hash_hex", "rounded")
     counts = lookup(counts, rounded.toDF("rounded", "n_rounded"), ["rounded"], "left", probes.n_rows)
     counts = counts.join(full, "probe_hash_id", "left").fillna(0)

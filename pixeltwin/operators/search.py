@@ -61,7 +61,7 @@ def _per_size(
 
     def one_size(hash_size: int) -> DataFrame:
         probes, corpus = in_parallel(spark, partial(_radius_probes, asked, hash_size), partial(corpus_of, hash_size))
-        return search(probes, corpus).selectExpr("*", f"{hash_size} AS hash_size")
+        return search(probes, corpus).withColumn("hash_size", F.lit(hash_size))
 
     return union_all(in_parallel(spark, *(partial(one_size, size) for size in HASH_SIZES)))
 
@@ -108,7 +108,8 @@ def verdicts(asked: DataFrame, catalog_of: Callable[[int], Hashes]) -> DataFrame
     best = _per_size(asked.where("reason IS NULL"), catalog_of, nearest)
     status = "CASE WHEN reason IS NOT NULL THEN 'invalid' WHEN distance IS NULL THEN 'not_found' ELSE 'found' END"
     kept = [column for column in asked.columns if column not in ("hash_size", "hash_hex", "radius", "reason")]
-    return _hand_out_by_radius(asked, best, "left").selectExpr(*kept, f"{status} AS status", "last_url AS url", "distance")
+    answered = _hand_out_by_radius(asked, best, "left")
+    return answered.selectExpr(*kept, f"{status} AS status", "last_url AS url", "distance")
 
 
 def best_matches(requests: DataFrame, archive: DataFrame) -> DataFrame:

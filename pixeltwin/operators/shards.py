@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from pixeltwin.functions.decimals import (
     bucket_key,
+    decimal_to_hex,
     digit_positions,
     hex_to_decimal,
     is_decimal_hash,
@@ -42,7 +43,7 @@ def with_rounded_decimal(fingerprints: DataFrame) -> DataFrame:
 
 def rounded_probes(asked: DataFrame) -> DataFrame:
     """Round each row's ``hash_hex`` and leave out the rows that overflow."""
-    return asked.selectExpr("* EXCEPT (hash_hex)", f"{rounded_hex('hash_hex')} AS hash_hex").where("hash_hex IS NOT NULL")
+    return asked.withColumn("hash_hex", F.expr(rounded_hex("hash_hex"))).where("hash_hex IS NOT NULL")
 
 
 def with_digit_vector(hashed: DataFrame) -> DataFrame:
@@ -99,23 +100,22 @@ def dictionary(entries: DataFrame, order: Sequence[str] = ("seq",)) -> DataFrame
     return aggregate(entries, ["dhash"], f"max_by(url, struct({', '.join(order)})) AS url", "count(*) AS n_rows")
 
 
-def shard_hashes(sharded: DataFrame) -> DataFrame:
-    """Return each shard's distinct hashes with ``n_entries``, which is all that a search needs to scan."""
-    return aggregate(sharded, ["dhash", "shard"], "count(*) AS n_entries")
+def shard_hashes(sharded: DataFrame, *measures: str) -> DataFrame:
+    """Return each shard's distinct hashes, also as ``hash_hex``, with ``n_entries`` and any other aggregates."""
+    hashes = aggregate(sharded, ["dhash", "shard"], "count(*) AS n_entries", *measures)
+    return hashes.withColumn("hash_hex", decimal_to_hex("dhash"))
 
 
 def shard_hits(
-    probes: Hashes, shards: Hashes, urls: DataFrame, radius: int = DEFAULT_RADIUS, per_shard: int = HITS_PER_SHARD
+    probes: Hashes, shards: Hashes, radius: int = DEFAULT_RADIUS, per_shard: int = HITS_PER_SHARD
 ) -> DataFrame:
-    """Keep each shard's nearest entries for each probe, numbered by ``place``, with their dictionary url.
+    """Keep each shard's nearest entries for each probe, numbered by ``place``.
 
     Ties go by the decimal hash as text, and entries with the same hash each take a place.
     """
-    entries = within(probes, shards, radius).selectExpr(
-        "probe_hash_hex", "shard", "distance", "dhash", f"explode(sequence(1L, least(n_entries, {per_shard}))) AS copy"
-    )
-    kept = top_per(entries, ["probe_hash_hex", "shard"], ["distance", "dhash", "copy"], per_shard, "place")
-    return kept.drop("copy").join(urls.select("dhash", "url"), "dhash", "left")
+    copies = f"explode(sequence(1L, least(n_entries, {per_shard}))) AS copy"
+    entries = within(probes, shards, radius).selectExpr("*", copies)
+    return top_per(entries, ["probe_hash_hex", "shard"], ["distance", "dhash", "copy"], per_shard, "place")
 
 
 def merge_shards(hits: DataFrame, largest: int | None = None) -> DataFrame:

@@ -46,8 +46,10 @@ def _project(hashed: DataFrame, directions: np.ndarray, bucket_length: float) ->
 
 
 def _nearest_cluster(hashed: DataFrame, centres: np.ndarray) -> DataFrame:
-    outputs = {"cluster_id": pa.int32()}
-    return annotate(hashed, ["seq", "dhash"], outputs, lambda digits: [nearest_centre(digits, centres)], "dhash", digit_matrix)
+    def compute(digits: np.ndarray) -> list:
+        return [nearest_centre(digits, centres)]
+
+    return annotate(hashed, ["seq", "dhash"], {"cluster_id": pa.int32()}, compute, "dhash", digit_matrix)
 
 
 def _branches(hashes: DataFrame, tree: Tree) -> DataFrame:
@@ -58,7 +60,11 @@ def _branches(hashes: DataFrame, tree: Tree) -> DataFrame:
 
 
 def projection_buckets(
-    hashed: DataFrame, output: str, n_tables: int = N_PROJECTIONS, bucket_length: float = BUCKET_LENGTH, seed: int = SEED
+    hashed: DataFrame,
+    output: str,
+    n_tables: int = N_PROJECTIONS,
+    bucket_length: float = BUCKET_LENGTH,
+    seed: int = SEED,
 ) -> DataFrame:
     """Bucket rows of ``(seq, dhash)`` by projecting their digits onto random directions (Euclidean LSH)."""
     directions = unit_length(np.random.default_rng(seed).normal(size=(n_tables, MAX_DIGITS)))
@@ -108,7 +114,8 @@ def vector_clusters(vectors: DataFrame, output: str, k: int = N_CLUSTERS, seed:
         clusters = nearest_centre(batch, centres)
         return [clusters, squared_norms(batch - means[clusters])]
 
-    placed = materialize(annotate(points.rows, ["vector_id"], {"cluster_id": pa.int32(), "distance": pa.float64()}, compute)).rows
+    outputs = {"cluster_id": pa.int32(), "distance": pa.float64()}
+    placed = materialize(annotate(points.rows, ["vector_id"], outputs, compute)).rows
     typical = aggregate(placed, ["cluster_id"], "min_by(vector_id, struct(distance, vector_id)) AS typical_id")
     return placed.join(F.broadcast(typical), "cluster_id").selectExpr(
         "vector_id", "cluster_id", "distance", "vector_id = typical_id AS typical"

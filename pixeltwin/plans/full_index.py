@@ -59,7 +59,9 @@ def build_full_index(
     listed = aggregate(manifest, ["url"], "min(line_no) AS first_seq", "max(line_no) AS last_seq")
     hashed = checked_fingerprints(open_objects(spark, objects).pictures(manifest), hash_size, False, ["url"])
     checked = listed.join(hashed, "url", "left").selectExpr(
-        "* EXCEPT (reason)", f"{hash_size} AS hash_size", "if(hash_hex IS NULL, coalesce(reason, 'missing'), NULL) AS reason"
+        "* EXCEPT (reason)",
+        f"{hash_size} AS hash_size",
+        "if(hash_hex IS NULL, coalesce(reason, 'missing'), NULL) AS reason",
     )
     draft = Draft.fresh(spark, output)
     fingerprints, _ = draft.screen("fingerprints", checked, ["url"])
@@ -177,6 +179,7 @@ def search_mirrored(
     """Search each upload as it is and flipped left to right, and return the better of the two best hits."""
     catalog = load_index(uploads.sparkSession, index, hash_size, radius)
     views = fingerprint_sets(spread(uploads), [hash_size], mirrored=True, keep=["upload_id"])
-    asked = materialize(views.selectExpr("upload_id", "posexplode(hashes) AS (view_no, hash_hex)"))
-    best = first_per(closest_hits(asked, catalog, radius).drop("probe_hash_hex", "hash_hex"), ["upload_id"], ["distance", "view_no"])
+    asked = materialize(views.selectExpr("upload_id", "posexplode(hashes) AS (view_no, hash_hex)").distinct())
+    hits = closest_hits(asked, catalog, radius).drop("probe_hash_hex", "hash_hex")
+    best = first_per(hits, ["upload_id"], ["distance", "view_no"])
     return best.selectExpr("upload_id", "view_no = 1 AS mirrored", "distance", "last_url AS url")

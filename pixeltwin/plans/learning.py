@@ -46,7 +46,8 @@ def with_probability(claims: DataFrame, intercept: float | None, slope: float |
     """Add the ``probability`` of a true copy to rows with ``distance`` and ``hash_size``. Null without a model."""
     if intercept is None:
         return claims.selectExpr("*", "double(NULL) AS probability")
-    return claims.selectExpr("*", f"1 / (1 + exp(-({intercept!r}D + {slope!r}D * ({_SHARE_DIFFERING})))) AS probability")
+    score = f"{intercept!r}D + {slope!r}D * ({_SHARE_DIFFERING})"
+    return claims.selectExpr("*", f"1 / (1 + exp(-({score}))) AS probability")
 
 
 def copy_probability(claims: DataFrame, output: str) -> DataFrame:
@@ -54,7 +55,8 @@ def copy_probability(claims: DataFrame, output: str) -> DataFrame:
 
     That share has at most 1,025 values, so Spark reduces the labels to a histogram that the fit works on.
     """
-    scored = materialize(claims.where("status = 'scored'").select("request_id", "hash_size", "distance", "is_copy")).rows
+    scored = claims.where("status = 'scored'").select("request_id", "hash_size", "distance", "is_copy")
+    scored = materialize(scored).rows
     labelled = scored.where("is_copy IS NOT NULL").selectExpr(f"{_SHARE_DIFFERING} AS x", "is_copy")
     histogram = sorted(aggregate(labelled, ["x"], "count(*)", "count_if(is_copy)").collect())
     intercept, slope = _fit_logistic(*np.array(histogram).T).tolist() if histogram else (None, None)
@@ -136,5 +138,6 @@ def ranking_projection(vectors: DataFrame, output: str, length: int, n_out: int
     """Learn a compact projection from the rows with a ``category``, save it as ``map`` and apply it to every row."""
     labelled = Points.of(vectors.where("category IS NOT NULL").select("category", "embedding"))
     matrix, accuracy = fit_projection(labelled, length, n_out)
-    publish(output, {"map": matrix_table(vectors.sparkSession, matrix, "input_no")}, model="ranking_projection", **accuracy)
+    saved = matrix_table(vectors.sparkSession, matrix, "input_no")
+    publish(output, {"map": saved}, model="ranking_projection", **accuracy)
     return project(vectors, matrix)

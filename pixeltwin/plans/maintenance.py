@@ -63,7 +63,10 @@ def _publish_deletions(draft: Draft, owners: DataFrame, removed: DataFrame, refu
 
 
 def delete_images(requests: DataFrame, owners: DataFrame, archive: DataFrame, output: str) -> Snapshot:
-    """Grant owners' requests to delete a picture. Writes ``outcomes``, ``owners``, ``files_to_remove`` and ``refused``."""
+    """Grant owners' requests to delete a picture.
+
+    Writes each request's ``outcomes``, the remaining ``owners``, the ``files_to_remove`` and the ``refused`` requests.
+    """
     draft = Draft.fresh(requests.sparkSession, output)
     outcomes = draft.add("outcomes", ownership.image_deletions(requests, owners, archive))
     refused = outcomes.where("outcome = 'refused'").selectExpr("delete_id", "image_uid", "'not_the_owner' AS reason")
@@ -71,7 +74,10 @@ def delete_images(requests: DataFrame, owners: DataFrame, archive: DataFrame, ou
 
 
 def delete_accounts(requests: DataFrame, owners: DataFrame, archive: DataFrame, output: str) -> Snapshot:
-    """Grant the administrator's account deletions. Writes ``removed``, ``owners``, ``files_to_remove`` and ``refused``."""
+    """Grant the administrator's requests to delete an account.
+
+    Writes the ``removed`` records, the remaining ``owners``, the ``files_to_remove`` and the ``refused`` requests.
+    """
     draft = Draft.fresh(requests.sparkSession, output)
     removed = draft.add("removed", ownership.account_deletions(requests, owners, archive))
     refused = ownership.judged_account_requests(requests).where("reason IS NOT NULL").distinct()

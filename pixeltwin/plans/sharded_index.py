@@ -27,15 +27,11 @@ ENTRY_COLUMNS = (*ENTRY_ORDER, "url", "dhash", "bucket")
 _NOT_UPLOADED = "cast(NULL AS timestamp) AS uploaded_at"
 
 
-def _searchable_shards(sharded: DataFrame) -> DataFrame:
-    return shards.shard_hashes(sharded).withColumn("hash_hex", decimal_to_hex("dhash"))
-
-
 def _commit_index(draft: Draft, entries: DataFrame, hash_size: int, **others: DataFrame) -> Snapshot:
     sharded = shards.with_shard(entries.select(*ENTRY_COLUMNS), ENTRY_ORDER)
     draft.write(
         shards=sharded,
-        shard_hashes=searchable(_searchable_shards(sharded), HashForm(hash_size, rounded=True)).drop("hash_hex"),
+        shard_hashes=searchable(shards.shard_hashes(sharded), HashForm(hash_size, rounded=True)).drop("hash_hex"),
         dictionary=shards.dictionary(entries, ENTRY_ORDER),
         **others,
     )
@@ -110,9 +106,11 @@ def upload_hits(
     per_shard: int = shards.HITS_PER_SHARD,
 ) -> DataFrame:
     """Rank the hits that the shards keep for rows of ``(upload_id, hash_hex)`` with rounded hashes."""
-    kept = shards.shard_hits(Hashes.distinct(asked, hashes.form), hashes, urls, radius, per_shard)
+    kept = shards.shard_hits(Hashes.distinct(asked, hashes.form), hashes, radius, per_shard)
+    kept = kept.select("probe_hash_hex", "shard", "place", "distance", "dhash")
     ranked = shards.merge_shards(kept, largest=per_shard * hashes.n_rows)
-    return hand_out(asked, ranked).select("upload_id", "rank", "distance", "dhash", "shard", "url")
+    named = ranked.join(urls.select("dhash", "url"), "dhash", "left")
+    return hand_out(asked, named).select("upload_id", "rank", "distance", "dhash", "shard", "url")
 
 
 def search_images(
@@ -135,14 +133,14 @@ def request_shard_hits(
     requests: DataFrame, hashed: DataFrame, radius: int = DEFAULT_RADIUS, per_shard: int = shards.HITS_PER_SHARD
 ) -> DataFrame:
     """Shard rows of ``(seq, url, dhash)`` on the fly and keep each shard's nearest hits for every full-size request."""
-    form, entries = HashForm(rounded=True), shards.valid_decimals(hashed)
-    asked = shards.rounded_probes(hashed_requests(requests))
+    sharded = shards.with_shard(shards.with_bucket(shards.valid_decimals(hashed)))
+    asked, form = shards.rounded_probes(hashed_requests(requests)), HashForm(rounded=True)
     probes, hashes = in_parallel(
         requests.sparkSession,
         lambda: Hashes.distinct(asked, form),
-        lambda: Hashes.of(_searchable_shards(shards.with_shard(shards.with_bucket(entries))), form),
+        lambda: Hashes.of(shards.shard_hashes(sharded, "max_by(url, seq) AS url"), form),
     )
-    kept = shards.shard_hits(probes, hashes, shards.dictionary(entries), radius, per_shard)
+    kept = shards.shard_hits(probes, hashes, radius, per_shard)
     return hand_out(asked, kept).select("request_id", "shard", "place", "distance", "dhash", "url")
 
 

@@ -46,7 +46,8 @@ def training_examples(pictures: DataFrame) -> DataFrame:
 
     def views(image: np.ndarray) -> bytes:
         grey = to_grey(image)
-        return b"".join(resize(view, _SIDE, _SIDE).tobytes() for view in (grey, *(edit(grey) for edit in EDITS.values())))
+        copies = [edit(grey) for edit in EDITS.values()]
+        return b"".join(resize(view, _SIDE, _SIDE).tobytes() for view in (grey, *copies))
 
     examples = describe(spread(pictures), [], {"views": pa.binary()}, lambda images: [list(map(views, images))])
     examples = examples.where("readable").select("views").distinct()
@@ -79,21 +80,30 @@ def loss_gradient(network: RankingNetwork, views: np.ndarray) -> tuple[float, np
     return float(np.nanmean(np.maximum(excess, 0))), backward(pull.reshape(-1, pull.shape[2]))
 
 
+class _Adam:
+    """The optimiser of Kingma and Ba, ICLR 2015."""
+
+    def __init__(self, weights: np.ndarray, rate: float):
+        self.weights, self.rate, self.n_steps = weights, rate, 0
+        self._mean, self._square = np.zeros_like(weights), np.zeros_like(weights)
+
+    def step(self, gradient: np.ndarray) -> None:
+        self.n_steps += 1
+        self._mean = 0.9 * self._mean + 0.1 * gradient
+        self._square = 0.99 * self._square + 0.01 * gradient**2
+        rate = self.rate * (1 - 0.99**self.n_steps) ** 0.5 / (1 - 0.9**self.n_steps)
+        self.weights = self.weights - rate * self._mean / (np.sqrt(self._square) + 1e-6)
+
+
 def _train_task(weights: np.ndarray, epoch: int, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-    """Run Adam over one task's pictures. Returns the weights times the number of pictures, then that number."""
-    rng, n_pictures, n_steps = np.random.default_rng(epoch), 0, 0
-    momentum, energy = np.zeros_like(weights), np.zeros_like(weights)
-    for batch in batches:
-        while mini_batches := _mini_batches(batch["views"], rng):
-            for views in mini_batches:
-                _, gradient = loss_gradient(RankingNetwork(weights), views)
-                momentum, energy, n_steps = 0.9 * momentum + 0.1 * gradient, 0.99 * energy + 0.01 * gradient**2, n_steps + 1
-                rate = LEARNING_RATE / (1 + epoch) ** 0.5 * (1 - 0.99**n_steps) ** 0.5 / (1 - 0.9**n_steps)
-                weights = weights - rate * momentum / (np.sqrt(energy) + 1e-6)
-            if n_steps >= MIN_STEPS:
-                n_pictures += len(batch)
-                break
-    return np.append(weights.astype(np.float64) * n_pictures, n_pictures)
+    """Train on one task's pictures. Returns the weights times the number of pictures, followed by that number."""
+    adam, rng, n_pictures = _Adam(weights, LEARNING_RATE / (1 + epoch) ** 0.5), np.random.default_rng(epoch), 0
+    for batch in (batch for batch in batches if len(batch) > 1):
+        n_pictures, enough_steps = n_pictures + len(batch), max(MIN_STEPS, adam.n_steps + 1)
+        while adam.n_steps < enough_steps:
+            for views in _mini_batches(batch["views"], rng):
+                adam.step(loss_gradient(RankingNetwork(adam.weights), views)[1])
+    return np.append(adam.weights.astype(np.float64) * n_pictures, n_pictures)
 
 
 def evaluate(examples: DataFrame, networks: dict[str, RankingNetwork]) -> DataFrame:

@@ -33,7 +33,8 @@ def embed_pictures(pictures: DataFrame, model: NetworkSource, output: str) -> Sn
     network = load_network(pictures.sparkSession, model)
     embedded = embeddings(spread(pictures), network).dropDuplicates(["url"])
     draft = Draft.fresh(pictures.sparkSession, output)
-    draft.screen("vectors", embedded.selectExpr("url", "embedding", "if(readable, NULL, 'malformed') AS reason"), ["url"])
+    reason = "if(readable, NULL, 'malformed') AS reason"
+    draft.screen("vectors", embedded.selectExpr("url", "embedding", reason), ["url"])
     return draft.commit(length=network.length)
 
 
@@ -55,8 +56,10 @@ def _load_vector_table(spark: SparkSession, location: str, network: Network) ->
     return Points(stored.read("vectors").selectExpr("url AS id", "embedding"), stored.n_rows("vectors"))
 
 
-def search_uploads(uploads: DataFrame, model: NetworkSource, vector_table: str, output: str, k: int = DEFAULT_K) -> Snapshot:
-    """Write each upload's k nearest stored pictures to ``neighbours``, and upsert its vector into ``upload_vectors``."""
+def search_uploads(
+    uploads: DataFrame, model: NetworkSource, vector_table: str, output: str, k: int = DEFAULT_K
+) -> Snapshot:
+    """Write each upload's k nearest stored pictures to ``neighbours``, and upsert it into ``upload_vectors``."""
     spark = uploads.sparkSession
     network = load_network(spark, model)
     corpus = _load_vector_table(spark, vector_table, network)
@@ -89,11 +92,12 @@ def hybrid_search(
     catalog, corpus = load_index(spark, index, hash_size, radius), _load_vector_table(spark, vector_table, network)
     described = hashes_and_embeddings(spread(uploads), hash_size, network, ["upload_id"])
     described, n_uploads = materialize(described.dropDuplicates(["upload_id"]))
-    by_hash = closest_hits(Counted(described.where("readable").select("upload_id", "hash_hex"), n_uploads), catalog, radius)
-    by_hash = materialize(by_hash.selectExpr("upload_id", "last_url", "distance AS hash_distance")).rows
+    hashed = described.where("readable").select("upload_id", "hash_hex")
+    by_hash = closest_hits(Counted(hashed, n_uploads), catalog, radius)
+    by_hash, n_found = materialize(by_hash.selectExpr("upload_id", "last_url", "distance AS hash_distance"))
     answers = described.join(by_hash, "upload_id", "left")
-    waiting = Points(answers.where("readable AND last_url IS NULL").selectExpr("upload_id AS id", "embedding"), n_uploads)
-    by_vector = neighbours.exact_neighbours(waiting, corpus, k=1, limit=max_distance)
+    waiting = answers.where("readable AND last_url IS NULL").selectExpr("upload_id AS id", "embedding")
+    by_vector = neighbours.exact_neighbours(Points(waiting, n_uploads - n_found), corpus, k=1, limit=max_distance)
     found_by = (
         "CASE WHEN NOT readable THEN 'unreadable' WHEN last_url IS NOT NULL THEN 'hash' "
         "WHEN match_id IS NOT NULL THEN 'vector' ELSE 'none' END AS found_by"
@@ -113,7 +117,8 @@ def store_vectors(
     spark = vectors.sparkSession
     draft = Draft.latest(spark, location).require(length=length)
     valid = valid_vectors(vectors, length)
-    invalid = vectors.where(f"{is_finite_vector('embedding', length)} IS NOT TRUE").selectExpr("*", "'invalid_vector' AS reason")
+    invalid = vectors.where(f"{is_finite_vector('embedding', length)} IS NOT TRUE")
+    invalid = invalid.selectExpr("*", "'invalid_vector' AS reason")
     if QUARANTINE in draft:
         invalid = invalid.unionByName(draft.read(QUARANTINE)).dropDuplicates(["vector_id"])
     if database is None and "vectors" in draft:
@@ -140,8 +145,10 @@ def build_vector_index(
         spark, lambda: neighbours.index_cells(corpus), lambda: (typical_probes or corpus).sample(TRIAL_PROBES, seed=1)
     )
     draft = Draft.fresh(spark, output)
-    draft.write(vectors=neighbours.in_home_cells(corpus.rows.select("id", "embedding"), centres), centres=matrix_table(spark, centres, "cell"))
-    return draft.commit(model="vector_index", visits=neighbours.visits_needed(draft.read("vectors"), centres, trials, k, recall))
+    residents = neighbours.in_home_cells(corpus.rows.select("id", "embedding"), centres)
+    draft.write(vectors=residents, centres=matrix_table(spark, centres, "cell"))
+    visits = neighbours.visits_needed(draft.read("vectors"), centres, trials, k, recall)
+    return draft.commit(model="vector_index", visits=visits)
 
 
 def search_vector_index(index: str, probes: Points, k: int = DEFAULT_K, visits: int | None = None) -> DataFrame:

@@ -17,7 +17,8 @@ def index_collection(spark: SparkSession, data_dir: str) -> Snapshot:
 
 def build_full_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the index that keeps all 1,024 bits and every url, and show its catalog."""
-    return index_collection(spark, data_dir).read(f"catalog_{FULL_SIZE}").select("hash_hex", "n_urls", "first_url", "last_url")
+    catalog = index_collection(spark, data_dir).read(f"catalog_{FULL_SIZE}")
+    return catalog.select("hash_hex", "n_urls", "first_url", "last_url")
 
 
 def search_full_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,4 +38,5 @@ def match_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mirrored_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catch copies that were flipped left to right, which a plain fingerprint search misses."""
-    return full_index.search_mirrored(index_collection(spark, data_dir).location, read_table(spark, data_dir, "uploads"))
+    index, uploads = index_collection(spark, data_dir), read_table(spark, data_dir, "uploads")
+    return full_index.search_mirrored(index.location, uploads)

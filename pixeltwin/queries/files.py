@@ -16,7 +16,8 @@ SELECT url, count(line_no) AS n_lines, min(line_no) AS first_line,
 FROM manifest_lines FULL JOIN image_files USING (url) GROUP BY url"""
 
 IMAGE_FETCH_SQL = """
-SELECT line_no, url, file_bytes IS NOT NULL AS fetched, octet_length(file_bytes) AS n_bytes, sha256(file_bytes) AS sha256
+SELECT line_no, url, file_bytes IS NOT NULL AS fetched,
+       octet_length(file_bytes) AS n_bytes, sha256(file_bytes) AS sha256
 FROM manifest_lines LEFT JOIN image_files USING (url)"""
 
 EXTENSION_FILTER_SQL = """

@@ -9,7 +9,8 @@ from pixeltwin.runtime import new_location
 from pixeltwin.sources.tables import read_table, read_tables
 
 OWNER_IMAGES_SQL = """
-SELECT image_uid, owner_id, row_number() OVER (PARTITION BY owner_id ORDER BY uploaded_at NULLS LAST, image_uid) AS list_no,
+SELECT image_uid, owner_id,
+       row_number() OVER (PARTITION BY owner_id ORDER BY uploaded_at NULLS LAST, image_uid) AS list_no,
        count(*) OVER (PARTITION BY owner_id) AS n_owned, image_name, uploaded_at
 FROM image_owners WHERE owner_id IS NOT NULL"""
 

@@ -14,8 +14,10 @@ FROM range(33) t(r) LEFT JOIN (FROM compared WHERE hash_size = 32 AND distance <
 
 RADIUS_PRECISION_RECALL_SQL = f"""WITH {HASH_TABLES}
 SELECT hash_size, r::INT AS radius, count(*) FILTER (distance <= r AND is_copy) AS true_hits,
-       count(*) FILTER (distance <= r AND NOT is_copy) AS false_hits, count(*) FILTER (distance > r AND is_copy) AS missed,
-       true_hits / nullif(true_hits + false_hits, 0) AS hit_precision, true_hits / nullif(true_hits + missed, 0) AS hit_recall
+       count(*) FILTER (distance <= r AND NOT is_copy) AS false_hits,
+       count(*) FILTER (distance > r AND is_copy) AS missed,
+       true_hits / nullif(true_hits + false_hits, 0) AS hit_precision,
+       true_hits / nullif(true_hits + missed, 0) AS hit_recall
 FROM scored, range(65) t(r) WHERE status = 'scored' AND is_copy IS NOT NULL GROUP BY hash_size, r"""
 
 HASH_BIT_BALANCE_SQL = f"""WITH {HASH_TABLES}

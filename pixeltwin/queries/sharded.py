@@ -132,7 +132,8 @@ def search_images(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upload_index_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the uploads to the sharded index, and show every hash that it then holds."""
-    index = sharded_index.append_uploads(index_collection(spark, data_dir).location, read_table(spark, data_dir, "uploads"))
+    built, uploads = index_collection(spark, data_dir), read_table(spark, data_dir, "uploads")
+    index = sharded_index.append_uploads(built.location, uploads)
     hashes = index.read("shard_hashes").join(index.read("dictionary"), "dhash")
     return hashes.selectExpr("dhash", "n_entries", "url AS dictionary_url", "shard")
 

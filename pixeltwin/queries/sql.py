@@ -43,9 +43,11 @@ scored AS (
 
 OWNER_TABLES = f"""{HASH_TABLES},
 pool AS (SELECT *, split_part(url[6:], '-', 1) AS image_uid FROM archive_hashes WHERE starts_with(url, 'pool/')),
-first_files AS (SELECT image_uid, count(DISTINCT url) AS n_files, arg_min(url, seq) AS url FROM pool GROUP BY image_uid),
+first_files AS (
+    SELECT image_uid, count(DISTINCT url) AS n_files, arg_min(url, seq) AS url FROM pool GROUP BY image_uid),
 claims AS (
-    SELECT * FROM current_full JOIN image_owners ON starts_with(url, 'pool/') AND split_part(url[6:], '-', 1) = image_uid
+    SELECT * FROM current_full JOIN image_owners
+    ON starts_with(url, 'pool/') AND split_part(url[6:], '-', 1) = image_uid
     WHERE owner_id IS NOT NULL),
 first_claims AS (
     SELECT hash_hex, image_uid, owner_id FROM claims

@@ -24,7 +24,8 @@ FROM verdicts GROUP BY hour_start"""
 STREAM_SEEN_BEFORE_SQL = f"""WITH {HASH_TABLES}
 SELECT r.request_id, e.request_id AS earlier_id, bit_count(xor(r.bits, e.bits))::INT AS distance
 FROM requests r LEFT JOIN requests e
-ON e.hash_size = 32 AND (e.requested_at, e.request_id) < (r.requested_at, r.request_id) AND bit_count(xor(r.bits, e.bits)) <= 10
+ON e.hash_size = 32 AND (e.requested_at, e.request_id) < (r.requested_at, r.request_id)
+AND bit_count(xor(r.bits, e.bits)) <= 10
 WHERE r.hash_size = 32
 QUALIFY row_number() OVER (PARTITION BY r.request_id ORDER BY distance, e.requested_at, e.request_id) = 1"""
 

@@ -65,13 +65,16 @@ def upload_vector_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Embed the uploads, save their vectors and return the ten nearest stored pictures of each."""
     network, uploads = _network(spark, data_dir), read_table(spark, data_dir, "uploads")
     table = _vector_table(spark, data_dir, network)
-    return vectors.search_uploads(uploads, network, table.location, new_location(spark, "neighbours")).read("neighbours")
+    searched = vectors.search_uploads(uploads, network, table.location, new_location(spark, "neighbours"))
+    return searched.read("neighbours")
 
 
 def hybrid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer each upload by fingerprint, and fall back on the embedding when that finds nothing."""
     network = _network(spark, data_dir)
-    index, table = in_parallel(spark, lambda: index_collection(spark, data_dir), lambda: _vector_table(spark, data_dir, network))
+    index, table = in_parallel(
+        spark, lambda: index_collection(spark, data_dir), lambda: _vector_table(spark, data_dir, network)
+    )
     return vectors.hybrid_search(read_table(spark, data_dir, "uploads"), index.location, network, table.location)
 
 

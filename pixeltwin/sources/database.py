@@ -57,8 +57,8 @@ class VectorDatabase:
         )
 
     def _write(self, rows: DataFrame, table: str) -> None:
-        options = {**self.options, "createTableColumnTypes": "url_key VARCHAR(64)", "numPartitions": str(self.connections)}
-        rows.write.jdbc(self.url, table, "append", options)
+        layout = {"createTableColumnTypes": "url_key VARCHAR(64)", "numPartitions": str(self.connections)}
+        rows.write.jdbc(self.url, table, "append", {**self.options, **layout})
 
     def _merge_statements(self, staging: str) -> list[str]:
         target, columns = self.table, ", ".join(f'"{column}"' for column in _COLUMNS)

@@ -19,6 +19,7 @@ from pixeltwin.sources.tables import SCHEMAS, read_as
 BROADCAST_KEYS = 500_000
 BROADCAST_KEY_BYTES = 8 << 20
 
+PHOTO_BYTES_PER_TASK = 32 << 20
 FILES_PER_TASK = 20_000
 FILES_PER_BATCH = 64
 PARALLEL_READS = 16
@@ -63,7 +64,8 @@ class ObjectTable:
     def fetch(self, keys: DataFrame, n_keys: int | None = None) -> DataFrame:
         """Return ``(url, modified_at, file_bytes)``, once for each key that exists."""
         urls = keys.select("url")
-        return self.rows.join(urls.hint("broadcast") if _few_keys(keys, n_keys) else urls.distinct(), "url", "left_semi")
+        urls = urls.hint("broadcast") if _few_keys(keys, n_keys) else urls.distinct()
+        return self.rows.join(urls, "url", "left_semi")
 
     def pictures(self, keys: DataFrame, n_keys: int | None = None) -> DataFrame:
         """Return rows ready for decoding that include every key that exists.
@@ -144,7 +146,8 @@ class ObjectFolder:
         folders, n_folders, levels = spark.sql("SELECT '' AS url"), 1, []
         while n_folders:
             folders = folders.repartition(min(n_folders, spark.sparkContext.defaultParallelism))
-            level = materialize(folders.mapInArrow(partial(_list_folders, self.uri), "url string, is_folder boolean")).rows
+            entries = folders.mapInArrow(partial(_list_folders, self.uri), "url string, is_folder boolean")
+            level = materialize(entries).rows
             levels.append(level.where("NOT is_folder").select("url"))
             folders = level.where("is_folder").select("url")
             n_folders = folders.count()
@@ -172,7 +175,8 @@ class PhotoFolder(ObjectFolder):
         prefix = Folder(spark, self.location).absolute_path().rstrip("/") + "/"
         path = "url_decode(replace(regexp_replace(image.origin, '^[^/]*(//[^/]*)?', ''), '+', '%2B'))"
         images = spark.read.format("image").option("recursiveFileLookup", True).load(f"{self.location}/{under}")
-        return images.selectExpr(
+        # Spark gives a task only a few dozen files, however small they are.
+        return images.coalesce(task_count(spark, input_bytes(images), PHOTO_BYTES_PER_TASK)).selectExpr(
             f"substr({path}, {len(prefix) + 1}) AS url",
             "image.height",
             "image.width",

@@ -44,7 +44,8 @@ def start_deletions(requests: DataFrame, owners: DataFrame, output: str, interva
 
     def step(draft: Draft, accepted: DataFrame, rejected: DataFrame) -> None:
         records = draft.read("owners")
-        draft.append(removed=deleted_images(accepted, records), refused=refused_requests(accepted, records).unionByName(rejected))
+        refused = refused_requests(accepted, records).unionByName(rejected)
+        draft.append(removed=deleted_images(accepted, records), refused=refused)
 
     arriving = requests.dropDuplicates(["delete_id"])
     return start(arriving, output, check, requests.columns, step, interval, {"removed": lambda rows: rows.distinct()})

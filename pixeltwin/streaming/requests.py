@@ -18,6 +18,7 @@ from pixeltwin.operators.relational import aggregate, first_per, union_all
 from pixeltwin.operators.search import checked_requests, hand_out, verdicts
 from pixeltwin.operators.skew import lookup
 from pixeltwin.plans.full_index import load_index
+from pixeltwin.runtime import materialize
 from pixeltwin.sources.snapshots import Draft, Snapshot
 from pixeltwin.streaming.runner import start
 
@@ -61,7 +62,8 @@ def read_verdicts(snapshot: Snapshot) -> DataFrame:
 
 
 def _add_up_hours(hours: DataFrame) -> DataFrame:
-    return aggregate(hours, ["hour_start"], *(f"sum({name}) AS {name}" for name in ("n_requests", "n_invalid", "n_found")))
+    sums = (f"sum({name}) AS {name}" for name in ("n_requests", "n_invalid", "n_found"))
+    return aggregate(hours, ["hour_start"], *sums)
 
 
 def start_match_rate(requests: DataFrame, index: str, output: str, interval: str | None = None) -> StreamingQuery:
@@ -115,15 +117,52 @@ def _first_per_hash(requests: DataFrame) -> DataFrame:
     return first_per(requests, ["hash_hex"], _REQUEST_ORDER)
 
 
-def _offers_between_firsts(new_firsts: Hashes, firsts: Hashes, radius: int) -> DataFrame:
+def _offers_of_identical(askers: DataFrame, firsts: DataFrame) -> DataFrame:
+    """Offer each request the first one with its hash. That first request itself gets an empty offer."""
+    firsts = firsts.selectExpr("hash_hex", "requested_at AS first_at", "request_id AS first_id")
+    return lookup(askers, firsts, ["hash_hex"]).selectExpr(
+        "request_id",
+        "if(request_id = first_id, NULL, 0) AS distance",
+        "first_at AS earlier_at",
+        "nullif(first_id, request_id) AS earlier_id",
+    )
+
+
+def _offers_of_similar(new_firsts: Hashes, firsts: Hashes, radius: int) -> DataFrame:
     """Offer the earlier of two near requests to the later one, whichever of them arrived first."""
-    ends = "struct(requested_at, request_id), struct(probe_requested_at AS requested_at, probe_request_id AS request_id)"
-    return within(new_firsts, firsts, radius).where("distance > 0").selectExpr(
-        f"greatest({ends}).request_id AS request_id",
+    probe = "struct(probe_requested_at AS requested_at, probe_request_id AS request_id)"
+    both = f"struct(requested_at, request_id), {probe}"
+    near = within(new_firsts, firsts, radius).where("distance > 0")
+    return near.selectExpr(
+        f"greatest({both}).request_id AS request_id",
         "distance",
-        f"least({ends}).requested_at AS earlier_at",
-        f"least({ends}).request_id AS earlier_id",
+        f"least({both}).requested_at AS earlier_at",
+        f"least({both}).request_id AS earlier_id",
+    )
+
+
+def _search_then_add(radius: int, draft: Draft, accepted: DataFrame, _: DataFrame) -> None:
+    columns, n_known = ["hash_hex", *_REQUEST_ORDER], draft.n_rows("firsts")
+    askers = accepted.select(*columns)
+    contenders = askers.selectExpr("*", "true AS is_new")
+    if n_known:
+        known = draft.read("firsts").join(askers.select("hash_hex").distinct(), "hash_hex", "left_semi")
+        known = materialize(known.selectExpr(*columns, "false AS is_new")).rows
+        contenders = contenders.union(known)
+    firsts = _first_per_hash(contenders)
+    new_firsts = draft.add("firsts", searchable(firsts.where("is_new").select(*columns), HashForm()))
+
+    if n_known:
+        # Only a late request that displaces the first of its hash makes the stored requests worth reading.
+        displaced = known.join(new_firsts, "hash_hex", "left_semi").select("hash_hex").distinct()
+        if not displaced.isEmpty():
+            askers = askers.union(lookup(draft.read("arrivals").select(*columns), displaced, ["hash_hex"]))
+    similar = _offers_of_similar(
+        Hashes.stored(new_firsts, draft.n_rows("firsts") - n_known, HashForm()),
+        Hashes.stored(*draft.counted("firsts"), HashForm()),
+        radius,
     )
+    draft.append(answers=_best_answers(_offers_of_identical(askers, firsts).union(similar)))
 
 
 def start_seen_before(
@@ -135,35 +174,7 @@ def start_seen_before(
     Every other request is answered by the first of its own hash. An answer can only improve when a late
     request arrives, so ``answers`` collects offers and the best one counts.
     """
-    form = HashForm()
-
-    def step(draft: Draft, accepted: DataFrame, _: DataFrame) -> None:
-        arrived = accepted.select("hash_hex", *_REQUEST_ORDER)
-        contenders, askers = arrived.selectExpr("*", "true AS is_new"), arrived
-        has_history = "firsts" in draft
-        if has_history:
-            known = draft.read("firsts").join(arrived.select("hash_hex").distinct(), "hash_hex", "left_semi")
-            contenders = contenders.union(known.selectExpr(*arrived.columns, "false"))
-        leaders = _first_per_hash(contenders)
-        n_before = draft.n_rows("firsts")
-        new_firsts = draft.add("firsts", searchable(leaders.where("is_new").drop("is_new"), form))
-        if has_history:
-            overtaken = known.join(new_firsts.select("hash_hex"), "hash_hex", "left_semi").select("hash_hex").distinct()
-            if not overtaken.isEmpty():
-                askers = askers.union(lookup(draft.read("arrivals").select(*arrived.columns), overtaken, ["hash_hex"], "left_semi"))
-
-        own_first = leaders.selectExpr("hash_hex", "requested_at AS earlier_at", "request_id AS earlier_id")
-        identical = lookup(askers, own_first, ["hash_hex"]).selectExpr(
-            "request_id", "if(request_id = earlier_id, NULL, 0) AS distance", "earlier_at", "nullif(earlier_id, request_id) AS earlier_id"
-        )
-        similar = _offers_between_firsts(
-            Hashes.stored(new_firsts, draft.n_rows("firsts") - n_before, form),
-            Hashes.stored(*draft.counted("firsts"), form),
-            radius,
-        )
-        draft.append(answers=_best_answers(identical.union(similar)))
-
-    mergers = {"answers": _best_answers, "firsts": _first_per_hash}
+    step, mergers = partial(_search_then_add, radius), {"answers": _best_answers, "firsts": _first_per_hash}
     return start(_once(requests), output, _check_full_size, _IDENTITY, step, interval, mergers)
 
 

@@ -9,6 +9,9 @@ from pixeltwin.sources.files import Folder
 from pixeltwin.sources.snapshots import Draft, Snapshot
 from pixeltwin.sources.tables import SCHEMAS
 
+# A backlog is worked off in micro-batches of this size, so that a stop loses little.
+BATCH_BYTES_PER_CORE = 256 << 20
+
 # Adds a micro-batch's accepted and rejected rows to the draft of the next commit.
 Step = Callable[[Draft, DataFrame, DataFrame], None]
 
@@ -20,10 +23,9 @@ def read_landing(spark: SparkSession, landing: str, table: str, files_per_batch:
         # The file source takes a folder or a pattern, so a single file is written as a pattern.
         folder, slash, name = landing.rpartition("/")
         landing = f"{folder}{slash}{{{name}}}"
-    reader = spark.readStream.schema(SCHEMAS[table])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(landing)
+    batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": batch_bytes}
+    return spark.readStream.schema(SCHEMAS[table]).options(**limit).parquet(landing)
 
 
 def start(

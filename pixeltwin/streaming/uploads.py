@@ -16,7 +16,9 @@ from pixeltwin.sources.snapshots import Draft, Snapshot
 from pixeltwin.streaming.runner import start
 
 ANSWERS = "upload_id bigint, status string, answer string, n_hits bigint, match_sha256 string"
-REPEATS = "hash_hex string, n_uploads bigint, n_owners bigint, first_upload_id bigint, first_owner string, last_at timestamp"
+REPEATS = (
+    "hash_hex string, n_uploads bigint, n_owners bigint, first_upload_id bigint, first_owner string, last_at timestamp"
+)
 
 # Which of an upload's ranked hits is shown.
 PICKS = {"last": "max_by(url, rank)", "best": "min_by(url, rank)"}
@@ -71,7 +73,11 @@ def read_upload_answers(snapshot: Snapshot) -> DataFrame:
 
 def _add_up_tallies(tallies: DataFrame) -> DataFrame:
     return aggregate(
-        tallies, ["hash_hex", "owner_id"], "sum(n_uploads) AS n_uploads", "min(first) AS first", "max(last_at) AS last_at"
+        tallies,
+        ["hash_hex", "owner_id"],
+        "sum(n_uploads) AS n_uploads",
+        "min(first) AS first",
+        "max(last_at) AS last_at",
     )
 
 
@@ -91,11 +97,16 @@ def start_repeat_tracking(
     def step(draft: Draft, accepted: DataFrame, _: DataFrame) -> None:
         has_history = "tallies" in draft
         singles = accepted.selectExpr(
-            "hash_hex", "owner_id", "1L AS n_uploads", "struct(uploaded_at, upload_id) AS first", "uploaded_at AS last_at"
+            "hash_hex",
+            "owner_id",
+            "1L AS n_uploads",
+            "struct(uploaded_at, upload_id) AS first",
+            "uploaded_at AS last_at",
         )
         tallies = draft.add("tallies", _add_up_tallies(singles))
         if has_history:
-            tallies = _add_up_tallies(lookup(draft.read("tallies"), tallies.select("hash_hex").distinct(), ["hash_hex"]))
+            touched = tallies.select("hash_hex").distinct()
+            tallies = _add_up_tallies(lookup(draft.read("tallies"), touched, ["hash_hex"]))
         repeats = aggregate(
             tallies,
             ["hash_hex"],

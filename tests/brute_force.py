@@ -17,14 +17,18 @@ from tests.encoders import slow_decode
 
 
 def grey(image: np.ndarray) -> np.ndarray:
-    image = image.astype(int)
-    return image[..., 0] if image.shape[2] == 1 else (114 * image[..., 0] + 587 * image[..., 1] + 299 * image[..., 2] + 500) // 1000
+    if image.shape[2] == 1:
+        return image[..., 0].astype(int)
+    blue, green, red = image.astype(int).transpose(2, 0, 1)
+    return (114 * blue + 587 * green + 299 * red + 500) // 1000
 
 
 @cache
 def _blend_matrix(source: int, target: int) -> np.ndarray:
     """Weights of every source pixel in every target pixel, times 2 * target."""
-    centres = [min(max(Fraction(2 * x + 1, 2) * source / target - Fraction(1, 2), 0), source - 1) for x in range(target)]
+    centres = [
+        min(max(Fraction(2 * x + 1, 2) * source / target - Fraction(1, 2), 0), source - 1) for x in range(target)
+    ]
     return np.array([[int(max(0, 1 - abs(centre - s)) * 2 * target) for s in range(source)] for centre in centres])
 
 
@@ -46,9 +50,11 @@ def rounded(value: int) -> int | None:
 
 
 def bucket(value: int) -> str:
-    coefficients = [(1556467523, 847534506), (2016701386, 1893804260), (1041106097, 1133355271), (1085317104, 305110797)]
+    if not value:
+        return "empty"
+    lines = [(1556467523, 847534506), (2016701386, 1893804260), (1041106097, 1133355271), (1085317104, 305110797)]
     places = [i for i, digit in enumerate(str(value)) if digit != "0"]
-    return "-".join(str(min(((1 + i) * a + b) % 2038074743 for i in places)) for a, b in coefficients) if value else "empty"
+    return "-".join(str(min(((1 + i) * a + b) % 2038074743 for i in places)) for a, b in lines)
 
 
 def shards_of(values: list[int]) -> dict[int, str]:
@@ -108,7 +114,9 @@ class Dataset:
 
     @cached_property
     def decimals(self) -> list[tuple[SimpleNamespace, int]]:
-        return [(row, int(row.dhash)) for row in self.table("hashed_images", "seq") if parse_decimal(row.dhash) is not None]
+        return [
+            (row, int(row.dhash)) for row in self.table("hashed_images", "seq") if parse_decimal(row.dhash) is not None
+        ]
 
     @cached_property
     def vectors(self) -> list[SimpleNamespace]:
@@ -161,17 +169,23 @@ class Dataset:
 class BruteForce(Dataset):
     def image_decode(self):
         for url, file in self.files.items():
-            readable = file.image is not None
-            yield url, readable, *((*file.image.shape[:2], sha256(file.image.tobytes()).hexdigest()) if readable else [None] * 3)
+            if file.image is None:
+                yield url, False, None, None, None
+            else:
+                yield url, True, *file.image.shape[:2], sha256(file.image.tobytes()).hexdigest()
 
     def resize(self):
         return [(url, thumbnail(plane, 32, 33).ravel().tolist()) for url, plane in self.planes.items()]
 
     def gradient_bits(self):
-        return [(url, [bit == "1" for bit in f"{picture_hash(plane):01024b}"[::-1]]) for url, plane in self.planes.items()]
+        return [
+            (url, [bit == "1" for bit in f"{picture_hash(plane):01024b}"[::-1]]) for url, plane in self.planes.items()
+        ]
 
     def dhash(self):
-        return [(url, n, f"{picture_hash(plane, n):0{n * n // 4}x}") for url, plane in self.planes.items() for n in (8, 32)]
+        return [
+            (url, n, f"{picture_hash(plane, n):0{n * n // 4}x}") for url, plane in self.planes.items() for n in (8, 32)
+        ]
 
     def edit_robustness(self):
         moves = defaultdict(list)
@@ -191,8 +205,10 @@ class BruteForce(Dataset):
 
     def dictionary_import(self):
         for row in self.table("hashed_images"):
-            value = parse_decimal(row.dhash)
-            yield row.seq, row.url, *((False, None, None) if value is None else (True, f"{value:0256x}", value.bit_count()))
+            if (value := parse_decimal(row.dhash)) is None:
+                yield row.seq, row.url, False, None, None
+            else:
+                yield row.seq, row.url, True, f"{value:0256x}", value.bit_count()
 
     @cached_property
     def _sharded(self) -> tuple[list[int], dict[int, str], dict[int, str]]:
@@ -240,13 +256,16 @@ class BruteForce(Dataset):
         entries, urls = [value for _, value in self.decimals], {value: row.url for row, value in self.decimals}
         shards = shards_of(entries)
         for request, value in self.hashed("search_requests", "request_id"):
-            for distance, text, shard, place in [] if rounded(value) is None else kept_hits(rounded(value), entries, shards):
+            hits = [] if rounded(value) is None else kept_hits(rounded(value), entries, shards)
+            for distance, text, shard, place in hits:
                 yield request.request_id, shard, place, distance, text, urls[int(text)]
 
     def merge_shard_hits(self):
         urls = {value: row.url for row, value in self.hashed("archive_hashes", "seq")}
         for request, probe in self.hashed("search_requests", "request_id"):
-            yield from ((request.request_id, "full", url, apart(probe, h)) for h, url in urls.items() if apart(probe, h) <= 10)
+            yield from (
+                (request.request_id, "full", url, apart(probe, h)) for h, url in urls.items() if apart(probe, h) <= 10
+            )
         yield from ((request_id, "rounded", url, distance) for request_id, _, _, distance, _, url in self.shard_top_k())
 
     def build_full_index(self):
@@ -272,8 +291,14 @@ class BruteForce(Dataset):
 
     def mirrored_search(self):
         for upload in self.uploads:
-            probes = {} if upload.image is None else {False: upload.hash, True: picture_hash(np.fliplr(grey(upload.image)))}
-            hits = [(d, mirrored, text, url) for mirrored, probe in probes.items() for d, text, _, url in self._full_hits(probe)]
+            if upload.image is None:
+                continue
+            probes = {False: upload.hash, True: picture_hash(np.fliplr(grey(upload.image)))}
+            hits = [
+                (d, mirrored, text, url)
+                for mirrored, probe in probes.items()
+                for d, text, _, url in self._full_hits(probe)
+            ]
             if hits:
                 distance, mirrored, _, url = min(hits)
                 yield upload.upload_id, mirrored, distance, url
@@ -288,18 +313,26 @@ class BruteForce(Dataset):
             groups[upload.hash].append(upload)
         for value, group in groups.items():
             if value is not None and len(group) > 1:
-                n_owners = len({upload.owner_id for upload in group} - {None})
-                yield f"{value:0256x}", len(group), n_owners, group[0].upload_id, group[0].owner_id, group[-1].uploaded_at
+                first, last, n_owners = group[0], group[-1], len({upload.owner_id for upload in group} - {None})
+                yield f"{value:0256x}", len(group), n_owners, first.upload_id, first.owner_id, last.uploaded_at
 
     def image_embed(self):
-        return [(url, *component) for url, plane in self.planes.items() for component in enumerate(self.embed(plane).tolist())]
+        return [
+            (url, *component)
+            for url, plane in self.planes.items()
+            for component in enumerate(self.embed(plane).tolist())
+        ]
 
     @cached_property
     def _stored_vectors(self) -> dict[str, np.ndarray]:
         return {file.url: self.embed(grey(file.image)) for file in self.listed}
 
     def build_vector_table(self):
-        return [(url, *component) for url, vector in self._stored_vectors.items() for component in enumerate(vector.tolist())]
+        return [
+            (url, *component)
+            for url, vector in self._stored_vectors.items()
+            for component in enumerate(vector.tolist())
+        ]
 
     def upload_vector_search(self):
         stored = np.array(list(self._stored_vectors.values()))
@@ -311,7 +344,9 @@ class BruteForce(Dataset):
 
     def hybrid_search(self):
         answers = {u.upload_id: ("unreadable" if u.image is None else "none", None, None, None) for u in self.uploads}
-        answers |= {i: ("vector", url, None, d) for i, rank, url, d in self.upload_vector_search() if rank == 1 and d <= 0.1}
+        answers |= {
+            i: ("vector", url, None, d) for i, rank, url, d in self.upload_vector_search() if rank == 1 and d <= 0.1
+        }
         answers |= {i: ("hash", url, d, None) for i, rank, d, _, _, url in self.search_full_index() if rank == 1}
         return [(upload_id, *answer) for upload_id, answer in answers.items()]
 

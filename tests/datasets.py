@@ -74,7 +74,11 @@ def _file_tables(rng: np.random.Generator) -> dict[str, list[tuple]]:
         lambda p: bmp(p, top_down=True),
     ]
     contents = [formats[i % 4](picture) for i, picture in enumerate(pictures)]
-    contents += [png(pictures[3][..., :1]), png(pictures[3][..., :2]), png(pictures[6][..., :1], np.uint8(rng.integers(0, 256, (256, 3))))]
+    contents += [
+        png(pictures[3][..., :1]),
+        png(pictures[3][..., :2]),
+        png(pictures[6][..., :1], np.uint8(rng.integers(0, 256, (256, 3)))),
+    ]
     broken = [None, b"", b"<html>gone</html>", b"BM", contents[4][:-1], contents[4][:60], contents[5][:-1]]
     contents += [contents[3]] * 20 + broken
     names = ["a/{}.JPEG", "b c/é{}.JPEG", "{}.jpeg", "a/{}.JPEG", 'not_found,"{}".JPEG']
@@ -91,11 +95,15 @@ def _file_tables(rng: np.random.Generator) -> dict[str, list[tuple]]:
 
     decoded = [(f"p{i}", *p.shape, p.ravel().tolist()) for i, p in enumerate(pictures)]
     decoded += [(f"g{i}", *p.shape[:2], 1, p[..., 0].ravel().tolist()) for i, p in enumerate(pictures[::3])]
-    malformed = [(None, 1, 1, [1]), (0, 0, 1, []), (-1, -1, 1, [1]), (1, 1, 2, [1, 2]), (1, 1, 4, [1] * 4), (1, 2, 1, None)]
+    malformed = [
+        (None, 1, 1, [1]), (0, 0, 1, []), (-1, -1, 1, [1]), (1, 1, 2, [1, 2]), (1, 1, 4, [1] * 4), (1, 2, 1, None)
+    ]
     malformed += [(1, 2, 1, [1]), (1, 2, 1, [1, None]), (1, 2, 1, [1, 256]), (1, 2, 1, [-1, 2]), (2**16, 2**16, 1, [])]
     decoded += [(f"bad{i}", *row) for i, row in enumerate(malformed)]
     sizes = [(1, 256)] * 48 + [(2, 48)] * 32
-    weights = [(7 * i, layer, rng.normal() / 9, (rng.normal(size=n) / 9).tolist()) for i, (layer, n) in enumerate(sizes)]
+    weights = [
+        (7 * i, layer, rng.normal() / 9, (rng.normal(size=n) / 9).tolist()) for i, (layer, n) in enumerate(sizes)
+    ]
     return {
         "image_files": [(url, moment(i % 5 - 2), data) for i, (url, data) in enumerate(zip(urls, contents))],
         "manifest_lines": [(2 * i - 5, url) for i, url in enumerate(listed)],
@@ -110,7 +118,9 @@ def _hash_tables(rng: random.Random) -> dict[str, list[tuple]]:
     full += [2**1024 - 2**970, 2**1024 - 2**970 - 1, full[60] >> 900 << 900, 2**1000 - 1]
     sample = f"{full[8]:0256x}"
     invalid = [(32, None), (None, sample), (8, sample), (32, sample[:16]), (32, sample[1:] + "\n"), (32, sample + "\n")]
-    invalid += [(32, "g" + sample[1:]), (32, "٣" + sample[2:]), (8, "-" + "1" * 15), (8, " " + "1" * 15), (2**31 - 1, "")]
+    invalid += [
+        (32, "g" + sample[1:]), (32, "٣" + sample[2:]), (8, "-" + "1" * 15), (8, " " + "1" * 15), (2**31 - 1, "")
+    ]
     texts = [(32, f"{h:0256x}") for h in full] + [(8, f"{h:016x}") for h in short]
     hot = texts[62]
 
@@ -119,7 +129,9 @@ def _hash_tables(rng: random.Random) -> dict[str, list[tuple]]:
     urls += [f"pool/u1-copy{i}.png" for i in range(40)]
     rng.shuffle(urls)
     stored = [(urls[i], *text) for i, text in enumerate(texts)]
-    stored += [(rng.choice(urls[60:]), *text) for text in [hot] * 150 + invalid + [(n, t.upper()) for n, t in texts[::9]]]
+    stored += [
+        (rng.choice(urls[60:]), *text) for text in [hot] * 150 + invalid + [(n, t.upper()) for n, t in texts[::9]]
+    ]
     stored += [("a/busy.JPEG", *rng.choice(texts[60:70])) for _ in range(80)]
     rng.shuffle(stored)
     archive = [(3 * i - 9, *row, moment(rng.randint(-3, 3))) for i, row in enumerate(stored)]
@@ -142,16 +154,25 @@ def _hash_tables(rng: random.Random) -> dict[str, list[tuple]]:
     decimals += [None, "", "-5", "+5", "007", " 7", "7\n", "1e300", "٣", str(2**1024), "9" * 400]
     rng.shuffle(decimals)
     hashed = [(i * 2, rng.choice([f"old/{i}.JPEG", ' a, "b"\n']), text) for i, text in enumerate(decimals)]
-    return {"archive_hashes": archive + archive[::20], "search_requests": requests + requests[::15], "hashed_images": hashed}
+    return {
+        "archive_hashes": archive + archive[::20], "search_requests": requests + requests[::15], "hashed_images": hashed
+    }
 
 
 def _owner_tables(rng: random.Random) -> dict[str, list[tuple]]:
     accounts = ["ANA"] * 5 + ["ana", "BO", "CY", "DI", "ADMIN", "", None]
     uids = [f"u{i}" for i in range(110)] + ["", "ü", "😀", "ｚ"]
-    owners = [(uid, rng.choice(accounts), rng.choice(["x", None]), rng.choice([None, moment(0), moment(rng.random())])) for uid in uids]
-    asked = [(owner, "image", uid) for uid, owner, *_ in owners[::4] + owners[:20:2]] + [(owners[1][1], "image", "u1")] * 40
-    asked += [(rng.choice(accounts), rng.choice(["image", "Image", None]), rng.choice([*uids, None, "U4"])) for _ in range(40)]
-    asked += [(who, "owner", whom) for who in ("ADMIN", "ADMIN", "admin", None) for whom in ("BO", "ADMIN", None, "ANA", "cy")]
+    owners = [
+        (uid, rng.choice(accounts), rng.choice(["x", None]), rng.choice([None, moment(0), moment(rng.random())]))
+        for uid in uids
+    ]
+    asked = [(owner, "image", uid) for uid, owner, *_ in owners[::4] + owners[:20:2] + [owners[1]] * 40]
+    asked += [
+        (rng.choice(accounts), rng.choice(["image", "Image", None]), rng.choice([*uids, None, "U4"])) for _ in range(40)
+    ]
+    asked += [
+        (who, "owner", whom) for who in ("ADMIN", "ADMIN", "admin", None) for whom in ("BO", "ADMIN", None, "ANA", "cy")
+    ]
     deletes = [(500 - i, moment(rng.randint(0, 3)), *row) for i, row in enumerate(asked + [(None, "image", None)])]
     return {"image_owners": owners, "delete_requests": deletes + deletes[::10]}
 
@@ -162,8 +183,10 @@ def _log_table(rng: random.Random) -> list[tuple]:
     for run in range(25):
         for line in range(1, 300 if run == 0 else rng.randint(2, 14)):
             texts = [hit.format(f"{rng.randint(0, 12):02}", rng.getrandbits(90))] * 4 + [f"a/{line}.JPEG"] * 3
-            texts += [timing.format(rng.choice([rng.random(), "7.5e-05", "3", "-1", "nan"]), rng.choice(["10", "010", "9" * 19, "7"]))] * 3
-            texts += [None, "", "[]", "S3 JPEG JPEG", "not_found.JPEG", hit.format(1, 2) + "\n", hit.format("1" * 10, 2)]
+            seconds = rng.choice([rng.random(), "7.5e-05", "3", "-1", "nan"])
+            texts += [timing.format(seconds, rng.choice(["10", "010", "9" * 19, "7"]))] * 3
+            texts += [None, "", "[]", "S3 JPEG JPEG", "not_found.JPEG"]
+            texts += [hit.format(1, 2) + "\n", hit.format("1" * 10, 2)]
             if rng.random() < 0.93:
                 rows.append((run, line, rng.choice(texts)))
     return rows + rows[::11]
@@ -181,7 +204,14 @@ def _vector_table(rng: np.random.Generator) -> list[tuple]:
     vectors += [([0.1] * 63 + [bad], "theme1") for bad in (None, float("nan"), float("inf"), float("-inf"))]
     origins = ["corpus"] * 4 + ["upload"]
     return [
-        (900 - i, f"v{i % 400}", None if i % 41 == 0 else origins[i % 5], label if i % 6 else None, moment(i % 2), vector)
+        (
+            900 - i,
+            f"v{i % 400}",
+            None if i % 41 == 0 else origins[i % 5],
+            label if i % 6 else None,
+            moment(i % 2),
+            vector,
+        )
         for i, (vector, label) in enumerate(vectors)
     ]
 

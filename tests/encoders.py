@@ -54,7 +54,9 @@ def bmp(samples: np.ndarray, top_down: bool = False, palette: np.ndarray | None
     rows = b"".join(row.tobytes() + bytes(-row.size % 4) for row in (samples if top_down else samples[::-1]))
     colours = b"" if palette is None else np.pad(palette, ((0, 0), (0, 1))).tobytes()
     start = 54 + len(colours)
-    info = struct.pack("<IiiHHIIiiII", 40, width, -height if top_down else height, 1, 8 * count, 0, len(rows), 0, 0, 0, 0)
+    info = struct.pack(
+        "<IiiHHIIiiII", 40, width, -height if top_down else height, 1, 8 * count, 0, len(rows), 0, 0, 0, 0
+    )
     return b"BM" + struct.pack("<III", start + len(rows), 0, start) + info + colours + rows
 
 

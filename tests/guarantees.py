@@ -1,4 +1,4 @@
-"""What the approximate and learned queries promise. Each public function checks the rows of the query it is named after."""
+"""What the approximate and learned queries promise. Each public function checks the query that it is named after."""
 
 import re
 from collections import Counter, defaultdict
@@ -18,7 +18,9 @@ def _assert_most_pairs(found: list[tuple], true: set[tuple]) -> None:
 def _to_means(points: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Return each point's squared distance to its own group's mean, and to the nearest mean."""
     names, groups = np.unique(groups, return_inverse=True)
-    distances = np.column_stack([((points - points[groups == g].mean(axis=0)) ** 2).sum(axis=1) for g in range(len(names))])
+    distances = np.column_stack(
+        [((points - points[groups == g].mean(axis=0)) ** 2).sum(axis=1) for g in range(len(names))]
+    )
     return distances[np.arange(len(points)), groups], distances.min(axis=1)
 
 
@@ -68,7 +70,9 @@ def vector_search_approx(rows, data: Dataset):
     stored, n_good, n_exact = np.array(list(corpus.values())), 0, 0
     for probe in (row for row in data.vectors if row.origin == "upload" and corpus):
         true = dict(zip(corpus, vector_distances(np.array(probe.embedding), stored)))
-        found = sorted((rank, distance, match) for probe_id, rank, match, distance in rows if probe_id == probe.vector_id)
+        found = sorted(
+            (rank, distance, match) for probe_id, rank, match, distance in rows if probe_id == probe.vector_id
+        )
         assert found == [(rank, *hit) for rank, hit in enumerate(sorted({(true[m], m) for *_, m in found})[:10], 1)]
         exact = sorted(true.values())[:10]
         n_good, n_exact = n_good + sum(distance <= exact[-1] for _, distance, _ in found), n_exact + len(exact)
@@ -76,7 +80,9 @@ def vector_search_approx(rows, data: Dataset):
 
 
 def vector_near_pairs(rows, data: Dataset):
-    named = sorted((i, vector) for vector, i in {tuple(r.embedding): r.vector_id for r in reversed(data.vectors)}.items())
+    named = sorted(
+        (i, vector) for vector, i in {tuple(r.embedding): r.vector_id for r in reversed(data.vectors)}.items()
+    )
     matrix, true = np.array([vector for _, vector in named]), set()
     for b in range(1, len(named)):
         distances = vector_distances(matrix[b], matrix[:b])
@@ -142,8 +148,12 @@ def copy_probability(rows, data: Dataset):
         for request, value in data.hashed("search_requests", "request_id", (8, 32))
         if partners.get(request.compare_url, [None])[0] == request.hash_size
     ]
-    assert [row[:3] for row in sorted(rows)] == [(r.request_id, distance, r.is_copy is not None) for r, distance in claims]
-    labelled = [(d / r.hash_size**2, r.is_copy, row[3]) for (r, d), row in zip(claims, sorted(rows)) if r.is_copy is not None]
+    assert [row[:3] for row in sorted(rows)] == [
+        (r.request_id, distance, r.is_copy is not None) for r, distance in claims
+    ]
+    labelled = [
+        (d / r.hash_size**2, r.is_copy, row[3]) for (r, d), row in zip(claims, sorted(rows)) if r.is_copy is not None
+    ]
     if labelled:
         x, y, probability = np.float64(labelled).T
         scores = (a + b * x for a in np.linspace(-10, 10, 101) for b in np.sinh(np.linspace(-8, 8, 201)))
@@ -164,7 +174,8 @@ def _triplet_share(points: np.ndarray, labels: np.ndarray) -> float:
 def ranking_projection(rows, data: Dataset):
     assert sorted(row[:2] for row in rows) == [(row.vector_id, dim) for row in data.vectors for dim in range(16)]
     if rows:
-        points, projected = np.array([r.embedding for r in data.vectors]), np.reshape([r[2] for r in sorted(rows)], (-1, 16))
+        points = np.array([row.embedding for row in data.vectors])
+        projected = np.reshape([row[2] for row in sorted(rows)], (-1, 16))
         assert np.allclose(points @ np.linalg.lstsq(points, projected)[0], projected)
         labelled = np.array([row.category is not None for row in data.vectors])
         labels = np.array([row.category for row in data.vectors if row.category is not None])

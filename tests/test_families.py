@@ -22,14 +22,16 @@ def test_long_chains_and_stars_are_contracted_to_their_components(spark, monkeyp
     members = defaultdict(list)
     for node, component in tuples(graph.connected_components(frame(spark, a=a, b=b), len(edges))):
         members[component].append(node)
-    assert sorted(map(sorted, members.values())) == sorted(map(sorted, [chain, star, *zip(couples[::2], couples[1::2])]))
+    expected = [chain, star, *zip(couples[::2], couples[1::2])]
+    assert sorted(map(sorted, members.values())) == sorted(map(sorted, expected))
 
 
 def test_hops_are_exact_in_components_too_large_for_one_task(spark, monkeypatch):
     monkeypatch.setattr(graph, "TASK_EDGES", 1100)
     ids = shuffled_ids(1200)
     core, tail, ring = ids[:100], ids[99:1100], ids[1100:]
-    edges = [(x, y, core[0]) for i, x in enumerate(core) for y in core[:i]] + [(x, y, core[0]) for x, y in zip(tail, tail[1:])]
+    edges = [(x, y, core[0]) for i, x in enumerate(core) for y in core[:i]]
+    edges += [(x, y, core[0]) for x, y in zip(tail, tail[1:])]
     edges += [(ring[i - 1], node, ring[0]) for i, node in enumerate(ring)]
     a, b, root = zip(*edges)
     expected = [(node, 1) for node in core[1:-1]] + [(node, i) for i, node in enumerate(tail, 1)]

@@ -22,7 +22,8 @@ quick = settings(deadline=None, max_examples=60, database=None)
 
 
 def test_pure_colours_have_known_greys():
-    assert pixels.to_grey(np.uint8([[[255, 0, 0], [0, 255, 0], [0, 0, 255], [255] * 3]])).tolist() == [[29, 150, 76, 255]]
+    colours = np.uint8([[[255, 0, 0], [0, 255, 0], [0, 0, 255], [255, 255, 255]]])
+    assert pixels.to_grey(colours).tolist() == [[29, 150, 76, 255]]
 
 
 def test_resizing_blends_neighbours():
@@ -71,7 +72,12 @@ def test_chance_within_is_the_binomial_tail():
 def test_rounding_in_sql_equals_a_float(spark):
     rng = random.Random(2)
     mantissas = [2**52, 2**53 - 1, 2**53 - 2, rng.getrandbits(53)]
-    ties = [((2 * m + 1) << shift) + nudge for m in mantissas for shift in [*range(12), 500, *range(965, 971)] for nudge in (-1, 0, 1)]
+    ties = [
+        ((2 * m + 1) << shift) + nudge
+        for m in mantissas
+        for shift in [*range(12), 500, *range(965, 971)]
+        for nudge in (-1, 0, 1)
+    ]
     values = [0, 1, 2**1024 - 1, *ties, *(rng.getrandbits(n) for n in range(1, 1025, 3))]
     texts = [f"{value:0256X}" for value in values] + [f"{value:016x}" for value in values if value < 2**64]
     for text, result in frame(spark, text=texts).selectExpr("text", rounded_hex("text")).collect():
@@ -82,7 +88,10 @@ def test_rounding_in_sql_equals_a_float(spark):
 @pytest.mark.parametrize("size", [5, 8, 12, 32])
 def test_hamming_distance_at_any_hash_size(spark, size):
     rng, top = random.Random(size), 2 ** (size * size) - 1
-    left, right = ([f"{value:0{hex_length(size)}x}" for value in (first, *(rng.randint(0, top) for _ in range(20)))] for first in (0, top))
+    left, right = (
+        [f"{value:0{hex_length(size)}x}" for value in (first, *(rng.randint(0, top) for _ in range(20)))]
+        for first in (0, top)
+    )
     words = frame(spark, a=left, b=right).selectExpr("*", f"{words_of('a', size)} AS x", f"{words_of('b', size)} AS y")
     for a, b, *distances in words.selectExpr("a", "b", hamming("x", "y", size), hex_hamming("a", "b", size)).collect():
         assert distances == [brute_force.apart(int(a, 16), int(b, 16))] * 2
@@ -91,7 +100,9 @@ def test_hamming_distance_at_any_hash_size(spark, size):
 def test_signatures_equal_those_of_mllib(spark):
     texts = ["10203", "7", "1" + "0" * 308, *(str(random.Random(n).getrandbits(n)) for n in range(9, 1024, 60))]
     rows = with_signature(with_digit_vector(frame(spark, dhash=texts))).collect()
-    sparse = spark.createDataFrame([(r.bucket, Vectors.sparse(309, r.positions, r.digits)) for r in rows], ["bucket", "digits"])
+    sparse = spark.createDataFrame(
+        [(r.bucket, Vectors.sparse(309, r.positions, r.digits)) for r in rows], ["bucket", "digits"]
+    )
     model = MinHashLSH(inputCol="digits", outputCol="hashes", numHashTables=4, seed=69).fit(sparse)
     for row in model.transform(sparse).collect():
         assert row.bucket == "-".join(str(int(value[0])) for value in row.hashes)

@@ -14,14 +14,18 @@ def hashes_of(spark, values, form=HashForm(), **columns) -> Hashes:
 
 
 def found(hits) -> list[tuple]:
-    return sorted((int(a, 16), int(b, 16), d) for a, b, d in tuples(hits.select("probe_hash_hex", "hash_hex", "distance")))
+    return sorted(
+        (int(a, 16), int(b, 16), d) for a, b, d in tuples(hits.select("probe_hash_hex", "hash_hex", "distance"))
+    )
 
 
 @pytest.mark.parametrize("size, radius", [(5, 3), (8, 0), (8, 19), (8, 64), (12, 16), (32, -1), (32, 16), (32, 300)])
 def test_within_equals_brute_force(spark, size, radius):
     rng, form = random.Random(radius), HashForm(size)
     stored = [value for value in related_hashes(max(size * size, 64), 10, rng) if value < 2 ** (size * size)]
-    probes = {flipped(value, min(size * size, max(0, radius + step)), size * size, rng) for value in stored for step in (0, 1)}
+    probes = {
+        flipped(value, min(size * size, max(0, radius + step)), size * size, rng) for value in stored for step in (0, 1)
+    }
     hits = within(hashes_of(spark, probes, form), hashes_of(spark, stored, form), radius)
     assert found(hits) == sorted((p, h, apart(p, h)) for p in probes for h in stored if apart(p, h) <= radius)
 
@@ -30,7 +34,9 @@ def test_rounded_hashes_whose_words_fold_alike_are_told_apart(spark):
     mantissa, form = random.Random(1).getrandbits(52) | 2**52, HashForm(rounded=True)
     values = [rounded(value << shift) for value in (mantissa, mantissa ^ 7, 1) for shift in (11, 75, 971)]
     hashes = hashes_of(spark, values, form)
-    assert found(within(hashes, hashes, 10)) == sorted((a, b, apart(a, b)) for a in values for b in values if apart(a, b) <= 10)
+    assert found(within(hashes, hashes, 10)) == sorted(
+        (a, b, apart(a, b)) for a in values for b in values if apart(a, b) <= 10
+    )
 
 
 def test_nearest_widens_its_search_until_every_probe_is_settled(spark):

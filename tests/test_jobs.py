@@ -60,7 +60,9 @@ def test_an_index_serves_radii_below_its_own_and_quarantines_other_requests(tabl
 def test_a_few_probes_are_pushed_into_the_scans_of_a_large_index(spark, tables, odd_data, tmp_path, monkeypatch):
     monkeypatch.setattr(hamming_join, "LOOKUP_FROM_ROWS", 0)
     full_index.index_archive(tables["archive_hashes"], tmp_path)
-    hits = full_index.request_hits(tables["search_requests"].where("request_id > 990"), full_index.load_index(spark, tmp_path))
+    hits = full_index.request_hits(
+        tables["search_requests"].where("request_id > 990"), full_index.load_index(spark, tmp_path)
+    )
     plan = spark._jvm.PythonSQLUtils.explainString(hits._jdf.queryExecution(), "formatted")
     assert "EqualTo(key," in plan and "EqualTo(hash_id," in plan
     assert_same_rows(hits, run_sql(odd_data, f"FROM ({INDEXED_RANGE_SEARCH_SQL}) WHERE request_id > 990"))
@@ -71,7 +73,12 @@ def test_a_sharded_index_works_at_the_short_hash_size(collection, tables, expect
     found = sharded_index.search_images(tmp_path / "index", tables["uploads"], tmp_path / "hits", 6, 8, per_shard=1000)
     entries = [rounded(picture_hash(grey(file.image), 8)) for file in expected.listed]
     probes = {u.upload_id: rounded(picture_hash(grey(u.image), 8)) for u in expected.uploads if u.image is not None}
-    hits = [(i, apart(probe, entry), str(entry)) for i, probe in probes.items() for entry in entries if apart(probe, entry) <= 6]
+    hits = [
+        (i, apart(probe, entry), str(entry))
+        for i, probe in probes.items()
+        for entry in entries
+        if apart(probe, entry) <= 6
+    ]
     assert 2**64 in entries and reasons(found.read(QUARANTINE)) == {"unreadable": 7}
     assert_same_rows(found.read("hits").select("upload_id", "distance", "dhash"), hits)
 
@@ -124,11 +131,17 @@ def test_a_refresh_resumes_and_then_touches_only_what_changed(collection, expect
     "job, removals, refusals",
     [
         (maintenance.delete_images, f"FROM ({DELETE_IMAGES_SQL}) WHERE outcome = 'deleted'", {"not_the_owner"}),
-        (maintenance.delete_accounts, DELETE_OWNER_IMAGES_SQL, {"not_the_administrator", "no_target", "protected_account"}),
+        (
+            maintenance.delete_accounts,
+            DELETE_OWNER_IMAGES_SQL,
+            {"not_the_administrator", "no_target", "protected_account"},
+        ),
     ],
     ids=["images", "accounts"],
 )
-def test_deletions_write_the_remaining_records_the_files_and_the_refusals(tables, odd_data, tmp_path, job, removals, refusals):
+def test_deletions_write_the_remaining_records_the_files_and_the_refusals(
+    tables, odd_data, tmp_path, job, removals, refusals
+):
     stored = job(tables["delete_requests"], tables["image_owners"], tables["archive_hashes"], tmp_path)
     removed = dict(tuples(run_sql(odd_data, f"SELECT image_uid, removed_url FROM ({removals})")))
     assert_same_rows(stored.read("owners"), [row for row in tuples(tables["image_owners"]) if row[0] not in removed])
@@ -137,8 +150,12 @@ def test_deletions_write_the_remaining_records_the_files_and_the_refusals(tables
 
 
 def test_purged_pictures_are_no_longer_found(spark, tables, odd_data, tmp_path):
-    purged = maintenance.purge_deleted(tables["archive_hashes"], tables["image_owners"], tables["delete_requests"], tmp_path)
-    left = tuples(run_sql(odd_data, f"SELECT hash_hex, n_left, last_url FROM ({INDEX_AFTER_DELETES_SQL}) WHERE n_left > 0"))
+    purged = maintenance.purge_deleted(
+        tables["archive_hashes"], tables["image_owners"], tables["delete_requests"], tmp_path
+    )
+    left = tuples(
+        run_sql(odd_data, f"SELECT hash_hex, n_left, last_url FROM ({INDEX_AFTER_DELETES_SQL}) WHERE n_left > 0")
+    )
     assert len(left) < purged.n_rows("changes") and purged.n_rows("fingerprints") == sum(row[1] for row in left)
     for hash_size in (8, 32):
         everything = tables["archive_hashes"].withColumnRenamed("seq", "request_id")
@@ -153,6 +170,9 @@ def test_upload_vectors_accumulate_once_per_upload(collection, tables, expected,
     assert reasons(table.read(QUARANTINE)) == {"missing": 4, "unreadable": 6}
     for batch in ("upload_id < 90", "upload_id > 50"):
         searched = vectors.search_uploads(uploads.where(batch), weights, table.location, tmp_path / "out", k=1)
-    assert_same_rows(searched.read("upload_vectors").select("upload_id"), [(u.upload_id,) for u in expected.uploads if u.image is not None])
+    assert_same_rows(
+        searched.read("upload_vectors").select("upload_id"),
+        [(u.upload_id,) for u in expected.uploads if u.image is not None],
+    )
     with pytest.raises(IncompatibleSnapshot):
         vectors.search_uploads(uploads, weights.where("layer_no = 1"), table.location, tmp_path / "out")

@@ -59,7 +59,9 @@ def test_copy_probability_copes_with_separable_and_missing_labels(spark, tmp_pat
     rows = [(i, 32, distance, label, "scored") for i, (distance, label) in enumerate(zip([0, 10, 11, 1024], labels))]
     claims = spark.createDataFrame(rows, "request_id long, hash_size int, distance int, is_copy boolean, status string")
     scored = tuples(copy_probability(claims, tmp_path).select("request_id", "probability"))
-    assert [p for _, p in scored] == [None if label is None else pytest.approx(float(label), abs=0.005) for label in labels]
+    assert [p for _, p in scored] == [
+        None if label is None else pytest.approx(float(label), abs=0.005) for label in labels
+    ]
     assert Snapshot.load(spark, tmp_path, model="copy_probability")
 
 
@@ -72,7 +74,11 @@ def test_cells_prune_clustered_vectors_without_losing_a_pair(spark, as_if_huge):
     assert_same_rows(neighbours.near_pairs(rows, 0.1), true)
     most = set(tuples(neighbours.near_pairs(rows, 0.1, recall=0.97)))
     assert most <= true and 0.95 * len(true) <= len(most) < len(true)
-    nearest = [(a, b, distances[a, b], rank) for a in range(700) for rank, b in enumerate(np.argsort(distances[a], kind="stable")[:25], 1)]
+    nearest = [
+        (a, b, distances[a, b], rank)
+        for a in range(700)
+        for rank, b in enumerate(np.argsort(distances[a], kind="stable")[:25], 1)
+    ]
     assert_same_rows(neighbours.exact_neighbours(Points.of(rows), Points.of(rows), k=25), nearest)
 
 
@@ -83,8 +89,8 @@ def test_the_network_gradient_matches_finite_differences():
     for part in (slice(0, 80), slice(80, 240), slice(240, None)):
         step = np.zeros_like(weights)
         step[part] = 1e-7 * rng.normal(size=len(step[part]))
-        rise = loss_gradient(RankingNetwork(weights + step), views)[0] - loss_gradient(RankingNetwork(weights - step), views)[0]
-        assert gradient @ step == pytest.approx(rise / 2, rel=1e-3, abs=0)
+        ahead, behind = (loss_gradient(RankingNetwork(weights + move), views)[0] for move in (step, -step))
+        assert gradient @ step == pytest.approx((ahead - behind) / 2, rel=1e-3, abs=0)
 
 
 def test_training_ranks_copies_of_unseen_pictures_first(spark, tmp_path):
@@ -109,7 +115,9 @@ def _message(*fields: tuple[int, int | bytes]) -> bytes:
     def varint(number: int) -> bytes:
         return bytes([number]) if number < 128 else bytes([number % 128 + 128]) + varint(number // 128)
 
-    return b"".join(varint(8 * n) + varint(v) if isinstance(v, int) else varint(8 * n + 2) + varint(len(v)) + v for n, v in fields)
+    return b"".join(
+        varint(8 * n) + varint(v) if isinstance(v, int) else varint(8 * n + 2) + varint(len(v)) + v for n, v in fields
+    )
 
 
 def _onnx_model(filters: np.ndarray, side: int) -> bytes:
@@ -129,11 +137,13 @@ def _onnx_model(filters: np.ndarray, side: int) -> bytes:
 def test_a_supplied_onnx_network_embeds_pictures(spark, tmp_path):
     pytest.importorskip("onnxruntime")
     rng = np.random.default_rng(4)
-    filters, images = np.float32(rng.normal(size=(6, 3, 3, 3))), [rng.integers(0, 256, (9 + i, 20, 3)) for i in range(40)]
+    filters = np.float32(rng.normal(size=(6, 3, 3, 3)))
+    images = [rng.integers(0, 256, (9 + i, 20, 3)) for i in range(40)]
     (tmp_path / "model.onnx").write_bytes(_onnx_model(filters, 12))
     stored = embed_pictures(picture_table(spark, images), str(tmp_path / "model.onnx"), tmp_path / "vectors")
     assert stored.properties["length"] == 6
     for image, (_, vector) in zip(images, tuples(stored.read("vectors")), strict=True):
         rgb = np.array([thumbnail(image[..., channel], 12, 12) for channel in (2, 1, 0)]) / 255
-        raw = np.maximum(np.einsum("cyxij,fcij->fyx", sliding_window_view(rgb, (3, 3), (1, 2)), filters), 0).mean(axis=(1, 2))
+        responses = np.einsum("cyxij,fcij->fyx", sliding_window_view(rgb, (3, 3), (1, 2)), filters)
+        raw = np.maximum(responses, 0).mean(axis=(1, 2))
         assert vector == pytest.approx(raw / np.linalg.norm(raw), abs=1e-5)

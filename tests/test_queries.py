@@ -6,7 +6,6 @@ from contextlib import nullcontext
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import DataFrame
 
 from pixeltwin.queries import named_queries
 from tests import guarantees
@@ -34,7 +33,9 @@ def run(request, spark, sample_data, odd_data, empty_data):
         return result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
 
     with tiny_limits() if as_if_huge else nullcontext(), ThreadPoolExecutor(4) as pool:
-        yield SimpleNamespace(data=BruteForce(data_dir), results={query: pool.submit(execute, query) for query in selected})
+        yield SimpleNamespace(
+            data=BruteForce(data_dir), results={query: pool.submit(execute, query) for query in selected}
+        )
         pool.shutdown(cancel_futures=True)
 
 

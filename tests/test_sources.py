@@ -39,7 +39,9 @@ def recode(spark, content: bytes, kind: str) -> bytes:
 
 def test_text_manifests_keep_their_order_across_files_and_splits(spark, tmp_path, as_if_huge):
     lines = [["", " a ", "é,\"b\"", "a"][i % 4] * (i % 7) for i in range(400)]
-    write_files(tmp_path, {"1.txt": "\n".join([*lines[:150], ""]).encode(), "2.txt": "\r\n".join([*lines[150:], ""]).encode()})
+    write_files(
+        tmp_path, {"1.txt": "\n".join([*lines[:150], ""]).encode(), "2.txt": "\r\n".join([*lines[150:], ""]).encode()}
+    )
     splitting = spark.newSession()
     splitting.conf.set("spark.sql.files.maxPartitionBytes", "500")
     assert_same_rows(read_manifest(splitting, str(tmp_path)), enumerate(lines, 1))
@@ -57,7 +59,9 @@ def test_a_folder_gives_exactly_the_listed_files(spark, tmp_path):
 
 def test_a_whole_folder_is_decoded(spark, tmp_path):
     picture = scene(1)[:9, :20]
-    folder = write_files(tmp_path / "store", {"x/y/.one": png(picture[..., ::-1]), "two.png": bmp(picture), "x/empty": b""})
+    folder = write_files(
+        tmp_path / "store", {"x/y/.one": png(picture[..., ::-1]), "two.png": bmp(picture), "x/empty": b""}
+    )
     stored = decode_objects(spark, folder, tmp_path / "decoded")
     expected = [(url, 9, 20, picture.tobytes()) for url in ("x/y/.one", "two.png")]
     assert_same_rows(stored.read("pictures").select("url", "height", "width", "pixels"), expected)
@@ -66,35 +70,48 @@ def test_a_whole_folder_is_decoded(spark, tmp_path):
 
 def test_recompressed_photographs_keep_their_fingerprint(spark, tmp_path):
     once = recode(spark, bmp(scene(1)), "jpg")
-    files = {"a b/é+%41.JPEG": once, "twice.jpg": recode(spark, once, "jpg"), "same.png": recode(spark, bmp(scene(1)), "png")}
+    files = {
+        "a b/é+%41.JPEG": once, "twice.jpg": recode(spark, once, "jpg"), "same.png": recode(spark, bmp(scene(1)), "png")
+    }
     folder = write_files(tmp_path / "my photos", {**files, "notes.JPEG": b"not a picture"})
     stored = fingerprint_photos(spark, folder, tmp_path / "out", sizes=(32,))
-    distances = {url: apart(int(text, 16), picture_hash(grey(scene(1)))) for url, _, text in tuples(stored.read("fingerprints"))}
+    distances = {
+        url: apart(int(text, 16), picture_hash(grey(scene(1)))) for url, _, text in tuples(stored.read("fingerprints"))
+    }
     assert distances.keys() == files.keys() and distances["same.png"] == 0 and max(distances.values()) <= 10
     assert tuples(stored.read(QUARANTINE)) == [("notes.JPEG", "malformed")]
 
 
 @pytest.mark.parametrize(
     "build, search, kind, probe",
-    [("build-index", "search", "jpg", "q.bin"), ("build-index", "search", "png", ""), ("build-shards", "search-shards", "png", "q.bin")],
+    [
+        ("build-index", "search", "jpg", "q.bin"),
+        ("build-index", "search", "png", ""),
+        ("build-shards", "search-shards", "png", "q.bin"),
+    ],
 )
 def test_the_command_line_indexes_a_folder_and_finds_a_picture(spark, tmp_path, capsys, build, search, kind, probe):
     files = {f"set/{seed}.JPEG": recode(spark, bmp(scene(seed)), kind) for seed in range(3)}
     store = write_files(tmp_path / "store", {**files, "urls.txt": "\n".join([*files, "lost.JPEG"]).encode()})
     probes, flags = write_files(tmp_path / "probes", {"q.bin": bmp(scene(1))}), ["--photos"] * (kind == "jpg")
-    main([build, "--manifest", f"{store}/urls.txt", "--objects", store, "--output", f"{tmp_path}/index", *flags])
+    index, output = f"{tmp_path}/index", f"{tmp_path}/hits"
+    main([build, "--manifest", f"{store}/urls.txt", "--objects", store, "--output", index, *flags])
     assert json.loads(capsys.readouterr().out)["tables"][QUARANTINE]["rows"] == 1
-    main([search, "--index", f"{tmp_path}/index", "--probes", f"{probes}/{probe}", "--output", f"{tmp_path}/hits", *flags])
-    assert [(hit[0], hit[-1]) for hit in tuples(Snapshot.load(spark, tmp_path / "hits").read("hits"))] == [("q.bin", "set/1.JPEG")]
+    main([search, "--index", index, "--probes", f"{probes}/{probe}", "--output", output, *flags])
+    hits = tuples(Snapshot.load(spark, output).read("hits"))
+    assert [(hit[0], hit[-1]) for hit in hits] == [("q.bin", "set/1.JPEG")]
 
 
 @pytest.mark.parametrize("in_database", [False, True])
 def test_vectors_loaded_in_overlapping_batches_equal_one_load(spark, odd_data, tmp_path, in_database):
     # Derby runs inside this process, in memory, and opens no port.
     spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
-    database = VectorDatabase(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", connections=2) if in_database else None
+    url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+    database = VectorDatabase(url, connections=2) if in_database else None
     vectors = read_table(spark, odd_data, "image_vectors")
     for batch in ("vector_id < 700", "vector_id > 600 OR vector_id < 440"):
         stored = store_vectors(vectors.where(batch), tmp_path / "store", database)
-    assert_same_rows(stored.select("url", "vector_id", "origin", "category", "embedding"), run_sql(odd_data, VECTOR_STORE_SQL))
+    assert_same_rows(
+        stored.select("url", "vector_id", "origin", "category", "embedding"), run_sql(odd_data, VECTOR_STORE_SQL)
+    )
     assert Snapshot.load(spark, tmp_path / "store").n_rows(QUARANTINE) == 8

@@ -56,7 +56,8 @@ def finished(spark, odd_data, tmp_path_factory):
         landing.mkdir()
 
         def catch_up():
-            return caught_up(spark, start(read_landing(spark, landing, table, files_per_batch=1), *inputs, output), output)
+            arriving = read_landing(spark, landing, table, files_per_batch=1)
+            return caught_up(spark, start(arriving, *inputs, output), output)
 
         assert STREAMS[name][1](catch_up()).count() == (owners.count() if name == "stream_deletes" else 0)
         rows = pq.read_table(f"{odd_data}/{table}.parquet")
@@ -67,7 +68,12 @@ def finished(spark, odd_data, tmp_path_factory):
                 catch_up()
         return catch_up()
 
-    with pytest.MonkeyPatch.context() as patch, stop_at_commit(2), stop_at_commit(3, after=True), ThreadPoolExecutor(4) as pool:
+    with (
+        pytest.MonkeyPatch.context() as patch,
+        stop_at_commit(2),
+        stop_at_commit(3, after=True),
+        ThreadPoolExecutor(4) as pool,
+    ):
         patch.setattr(snapshots, "MAX_FOLDERS", 2)
         return {name: pool.submit(run, name, tmp_path_factory.mktemp(name)) for name in STREAMS}
 
@@ -85,7 +91,9 @@ def test_the_upload_stream_writes_every_hit_and_matched_file_once(finished, odd_
     snapshot, expected = finished["upload_stream_match"].result(), BruteForce(odd_data)
     shown = {url for _, status, url, *_ in expected.upload_stream_match() if status == "found"}
     assert_same_rows(snapshot.read("hits"), expected.search_images())
-    assert_same_rows(snapshot.read("matched_files").select("url", "file_bytes"), [(u, expected.files[u].file_bytes) for u in shown])
+    assert_same_rows(
+        snapshot.read("matched_files").select("url", "file_bytes"), [(u, expected.files[u].file_bytes) for u in shown]
+    )
 
 
 def test_the_delete_stream_refuses_each_ungranted_request_once(finished, odd_data):
@@ -93,4 +101,6 @@ def test_the_delete_stream_refuses_each_ungranted_request_once(finished, odd_dat
         SELECT DISTINCT delete_id FROM delete_requests LEFT JOIN image_owners ON target_id = image_uid
         WHERE (target_kind = 'image' AND requester = owner_id
                OR target_kind = 'owner' AND requester = 'ADMIN' AND target_id != 'ADMIN') IS NOT TRUE"""
-    assert_same_rows(finished["stream_deletes"].result().read("refused").select("delete_id"), run_sql(odd_data, refused))
+    assert_same_rows(
+        finished["stream_deletes"].result().read("refused").select("delete_id"), run_sql(odd_data, refused)
+    )

@@ -1,5 +1,7 @@
 """Expressions over hashes written in decimal, the form that sharded indexes store."""
 
+from collections.abc import Callable
+
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -61,21 +63,28 @@ def bucket_key(text: str, values: list[str] | None = None) -> str:
     return f"if({text} = '0', '{EMPTY_BUCKET}', concat_ws('-', {', '.join(values or minhash_values(text))}))"
 
 
-def hex_to_decimal(digits: str) -> Column:
-    """Rewrite a hex integer in decimal. No Spark number holds 1,024 bits, so Python integers do it."""
+def rounded_decimal(digits: str) -> str | None:
+    """Round a hex hash through a 64-bit float and write it in decimal. None where it reaches 2^1024."""
+    try:
+        return str(int(float(int(digits, 16))))
+    except OverflowError:
+        return None
+
+
+def _converted(text: str, convert: Callable[[str], str | None]) -> Column:
+    """Change the base of numbers in a text column. No Spark type holds 1,024 bits, so Python integers do it."""
 
     @F.arrow_udf(StringType())
-    def to_decimal(texts: pa.Array) -> pa.Array:
-        return pa.array([text and str(int(text, 16)) for text in texts.to_pylist()], pa.string())
+    def change_base(texts: pa.Array) -> pa.Array:
+        return pa.array([value and convert(value) for value in texts.to_pylist()], pa.string())
 
-    return to_decimal(F.expr(digits))
+    return change_base(F.expr(text))
 
 
-def decimal_to_hex(text: str) -> Column:
-    """Rewrite a valid decimal hash as 256 hex digits."""
+def hex_to_rounded_decimal(digits: str) -> Column:
+    return _converted(digits, rounded_decimal)
 
-    @F.arrow_udf(StringType())
-    def to_hex(texts: pa.Array) -> pa.Array:
-        return pa.array([text and f"{int(text):0256x}" for text in texts.to_pylist()], pa.string())
 
-    return to_hex(F.expr(text))
+def decimal_to_hex(text: str) -> Column:
+    """Rewrite a valid decimal hash as 256 hex digits."""
+    return _converted(text, lambda value: f"{int(value):0256x}")

@@ -78,7 +78,7 @@ class RankingNetwork:
             patches[:, :9] = sliding_window_view(padded, (side, side), axis=(1, 2)).reshape(len(pictures), 9, -1)
             responses, pooling = np.maximum(path_filters.T @ patches, 0), np.kron(coarsen, coarsen)
             paths.append((patches, responses, pooling))
-            pooled.append((responses.reshape(-1, side * side) @ pooling.T).reshape(len(pictures), -1))
+            pooled.append((responses @ pooling.T).reshape(len(pictures), -1))
         features = np.hstack(pooled)
         raw = row_products(features, mixer)
         vectors = unit_length(raw)

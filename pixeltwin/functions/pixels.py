@@ -41,6 +41,19 @@ def resize(image: np.ndarray, height: int, width: int) -> np.ndarray:
     return ((blended + total // 2) // total).astype(np.uint8)
 
 
+def _overlaps(source: int, target: int) -> np.ndarray:
+    """Return how much of each source pixel lies in each target pixel, whose whole length counts as ``source``."""
+    starts = source * np.arange(target)[:, None]
+    return np.diff(np.clip(target * np.arange(source + 1.0), starts, starts + source), axis=1)
+
+
+def average_down(image: np.ndarray, height: int, width: int) -> np.ndarray:
+    """Return the grey thumbnail in which each pixel is the mean of the area that it covers, rounded half up."""
+    grey = to_grey(image)
+    sums = (_overlaps(grey.shape[0], height) @ grey @ _overlaps(grey.shape[1], width).T).astype(np.int64)
+    return ((2 * sums + grey.size) // (2 * grey.size)).astype(np.uint8)
+
+
 def gradient_bits(image: np.ndarray, hash_size: int) -> np.ndarray:
     """Return, row by row, whether each thumbnail pixel's right neighbour is strictly brighter."""
     thumbnail = resize(image, hash_size, hash_size + 1)

@@ -14,8 +14,9 @@ from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructField, StructType
 
 from pixeltwin.functions.codecs import decode_files
+from pixeltwin.functions.decimals import rounded_decimal
 from pixeltwin.functions.hashes import DEFAULT_RADIUS, FULL_SIZE, HASH_SIZES, rounded_hex
-from pixeltwin.functions.pixels import EDITS, difference_hash, gradient_bits, mirror, resize, to_grey
+from pixeltwin.functions.pixels import EDITS, average_down, difference_hash, gradient_bits, mirror, resize, to_grey
 from pixeltwin.operators.relational import aggregate
 
 PIXEL_COLUMNS = ("height", "width", "channels", "pixels")
@@ -120,6 +121,31 @@ def fingerprints(pictures: DataFrame, hash_size: int = FULL_SIZE, keep: Sequence
     return describe(pictures, keep, {"hash_hex": pa.string()}, compute)
 
 
+def averaged_fingerprints(pictures: DataFrame, hash_size: int, keep: Sequence[str] = ("url",)) -> DataFrame:
+    """Add ``hash_hex``, the difference hash of a thumbnail that averages whole areas and so suppresses noise."""
+
+    def compute(images: Images) -> list:
+        return [[difference_hash(average_down(image, hash_size, hash_size + 1), hash_size) for image in images]]
+
+    return describe(pictures, keep, {"hash_hex": pa.string()}, compute)
+
+
+def decimal_fingerprints(pictures: DataFrame, hash_size: int, keep: Sequence[str] = ("url",)) -> DataFrame:
+    """Return the kept columns, ``dhash``, the rounded hash in decimal, and the ``reason`` why there is none."""
+    if hash_size > FULL_SIZE:
+        raise ValueError(f"hashes larger than size {FULL_SIZE} cannot be rounded")
+
+    def compute(images: Images) -> list:
+        return [[rounded_decimal(difference_hash(image, hash_size)) for image in images]]
+
+    hashed = describe(pictures, keep, {"dhash": pa.string()}, compute)
+    return hashed.selectExpr(*keep, "dhash", _reason_without("dhash"))
+
+
+def _reason_without(fingerprint: str) -> str:
+    return f"CASE WHEN NOT readable THEN 'unreadable' WHEN {fingerprint} IS NULL THEN 'overflow' END AS reason"
+
+
 def fingerprint_sets(
     pictures: DataFrame, sizes: Sequence[int], mirrored: bool = False, keep: Sequence[str] = ("url",)
 ) -> DataFrame:
@@ -137,8 +163,7 @@ def checked_fingerprints(pictures: DataFrame, hash_size: int, rounded: bool, kee
     hashed = fingerprints(pictures, hash_size, keep)
     if rounded:
         hashed = hashed.selectExpr(*keep, f"{rounded_hex('hash_hex')} AS hash_hex", "readable")
-    reason = "CASE WHEN NOT readable THEN 'unreadable' WHEN hash_hex IS NULL THEN 'overflow' END AS reason"
-    return hashed.selectExpr(*keep, "hash_hex", reason)
+    return hashed.selectExpr(*keep, "hash_hex", _reason_without("hash_hex"))
 
 
 def embeddings(

@@ -22,9 +22,9 @@ from pixeltwin.operators.archive import (
 )
 from pixeltwin.operators.hamming_join import Hashes, HashForm, nearest, within
 from pixeltwin.operators.ordering import numbered
-from pixeltwin.operators.relational import aggregate, top_per, union_all
+from pixeltwin.operators.relational import aggregate, first_per, top_per, union_all
 from pixeltwin.operators.skew import lookup
-from pixeltwin.runtime import in_parallel
+from pixeltwin.runtime import Counted, in_parallel
 
 # A request's radius: the default if it names none, -1 for any negative one, and at most all the bits.
 _OWN_RADIUS = (
@@ -83,6 +83,13 @@ def ranked_hits(probes: Hashes, catalog: Hashes, radius: int = DEFAULT_RADIUS) -
     return ranked.selectExpr("int(rank) AS rank", "* EXCEPT (rank)")
 
 
+def closest_hits(asked: Counted, catalog: Hashes, radius: int = DEFAULT_RADIUS, how: str = "inner") -> DataFrame:
+    """Join each row with a ``hash_hex`` to the nearest catalog hash within the radius, and that hash's last url."""
+    hits = within(Hashes.distinct(asked.rows, catalog.form), catalog, radius)
+    hits = hits.select("probe_hash_hex", "distance", "hash_hex", "last_url")
+    return hand_out(asked.rows, first_per(hits, ["probe_hash_hex"], ["distance", "hash_hex"]), how, asked.n_rows)
+
+
 def range_hits(requests: DataFrame, archive: DataFrame) -> DataFrame:
     """Return ``(request_id, hash_hex, distance)`` for every archived hash within each request's own radius."""
     asked = checked_requests(requests).where("reason IS NULL").distinct()

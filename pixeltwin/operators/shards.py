@@ -13,7 +13,7 @@ from pixeltwin.functions.decimals import (
     bucket_key,
     decimal_to_hex,
     digit_positions,
-    hex_to_decimal,
+    hex_to_rounded_decimal,
     is_decimal_hash,
     minhash_values,
     nonzero_digits,
@@ -38,7 +38,7 @@ def checked_decimals(hashed: DataFrame) -> DataFrame:
 
 def with_rounded_decimal(fingerprints: DataFrame) -> DataFrame:
     """Add ``dhash``, the hash rounded to 53 significant bits in decimal. It is null where rounding overflows."""
-    return fingerprints.withColumn("dhash", hex_to_decimal(rounded_hex("hash_hex")))
+    return fingerprints.withColumn("dhash", hex_to_rounded_decimal("hash_hex"))
 
 
 def rounded_probes(asked: DataFrame) -> DataFrame:

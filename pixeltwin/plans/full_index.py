@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pixeltwin.functions.hashes import DEFAULT_RADIUS, FULL_SIZE
 from pixeltwin.operators.archive import hash_urls, invalid_hashes, summarize_urls, valid_hashes
-from pixeltwin.operators.hamming_join import Hashes, HashForm, Tier, choose_tiers, mask_keys, searchable, within
+from pixeltwin.operators.hamming_join import Hashes, HashForm, Tier, choose_tiers, mask_keys, searchable
 from pixeltwin.operators.logs import report_lines
 from pixeltwin.operators.pictures import checked_fingerprints, fingerprint_sets
 from pixeltwin.operators.relational import aggregate, first_per
-from pixeltwin.operators.search import hand_out, hashed_requests, ranked_hits, search_summary
+from pixeltwin.operators.search import closest_hits, hand_out, hashed_requests, ranked_hits, search_summary
 from pixeltwin.plans.ingest import with_checksum
 from pixeltwin.runtime import Counted, materialize, spread
 from pixeltwin.sources.objects import ObjectSource, open_objects, read_manifest
@@ -147,13 +147,6 @@ def write_search_summary(requests: DataFrame, archive: DataFrame, output: str) -
     return draft.commit(elapsed_seconds=elapsed)
 
 
-def closest_hits(asked: Counted, catalog: Hashes, radius: int = DEFAULT_RADIUS) -> DataFrame:
-    """Give each row with a ``hash_hex`` its nearest catalog entry within the radius; rows without one drop out."""
-    hits = within(Hashes.distinct(asked.rows, catalog.form), catalog, radius)
-    hits = hits.select("probe_hash_hex", "distance", "hash_hex", "last_url")
-    return hand_out(asked.rows, first_per(hits, ["probe_hash_hex"], ["distance", "hash_hex"]), largest=asked.n_rows)
-
-
 def export_matches(
     index: str,
     uploads: DataFrame,

@@ -7,12 +7,12 @@ the bottom rows of a picture, so new collections are better served by ``plans.fu
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pixeltwin.functions.decimals import decimal_to_hex, hex_to_decimal
+from pixeltwin.functions.decimals import decimal_to_hex
 from pixeltwin.functions.hashes import DEFAULT_RADIUS, FULL_SIZE
 from pixeltwin.functions.urls import UPLOAD_PREFIX
 from pixeltwin.operators import shards
 from pixeltwin.operators.hamming_join import Hashes, HashForm, searchable
-from pixeltwin.operators.pictures import checked_fingerprints
+from pixeltwin.operators.pictures import decimal_fingerprints
 from pixeltwin.operators.relational import last_per
 from pixeltwin.operators.search import hand_out, hashed_requests
 from pixeltwin.operators.skew import lookup
@@ -38,20 +38,12 @@ def _commit_index(draft: Draft, entries: DataFrame, hash_size: int, **others: Da
     return draft.commit(hash_size=hash_size, rounded=True)
 
 
-def _decimal_fingerprints(pictures: DataFrame, hash_size: int, keep: list[str]) -> DataFrame:
-    """Return the kept columns with ``dhash`` and ``bucket``, or the ``reason`` why the picture has none."""
-    if hash_size > FULL_SIZE:
-        raise ValueError(f"hashes larger than size {FULL_SIZE} cannot be rounded")
-    checked = checked_fingerprints(pictures, hash_size, True, keep)
-    return shards.with_bucket(checked.withColumn("dhash", hex_to_decimal("hash_hex"))).drop("hash_hex")
-
-
 def build_index(
     spark: SparkSession, manifest: DataFrame | str, objects: ObjectSource, output: str, hash_size: int = FULL_SIZE
 ) -> Snapshot:
     """Index every manifest line, decoding each file once. Lines that fail are quarantined with the reason."""
     manifest = read_manifest(spark, manifest)
-    hashed = _decimal_fingerprints(open_objects(spark, objects).pictures(manifest), hash_size, ["url"])
+    hashed = shards.with_bucket(decimal_fingerprints(open_objects(spark, objects).pictures(manifest), hash_size))
     lines = lookup(manifest, hashed, ["url"], "left").selectExpr(
         "* EXCEPT (reason)", "if(dhash IS NULL, coalesce(reason, 'missing'), NULL) AS reason"
     )
@@ -75,7 +67,8 @@ def append_uploads(index: str, uploads: DataFrame, hash_size: int = FULL_SIZE) -
     Uploads that cannot be added are listed in ``skipped_uploads``.
     """
     draft = Draft.load(uploads.sparkSession, index, hash_size=hash_size, rounded=True)
-    hashed = _decimal_fingerprints(spread(uploads), hash_size, ["upload_id", "uploaded_at", "file_name"]).selectExpr(
+    hashed = decimal_fingerprints(spread(uploads), hash_size, ["upload_id", "uploaded_at", "file_name"])
+    hashed = shards.with_bucket(hashed).selectExpr(
         "* EXCEPT (reason)",
         "upload_id AS seq",
         f"concat('{UPLOAD_PREFIX}', file_name) AS url",

@@ -1,6 +1,8 @@
 """Read a landing folder as a stream, and apply each micro-batch to a snapshot exactly once."""
 
-from collections.abc import Callable, Mapping, Sequence
+import threading
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -12,6 +14,9 @@ from pixeltwin.sources.tables import SCHEMAS
 # A backlog is worked off in micro-batches of this size, so that a stop loses little.
 BATCH_BYTES_PER_CORE = 256 << 20
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_STARTING = threading.Lock()
+
 # Adds a micro-batch's accepted and rejected rows to the draft of the next commit.
 Step = Callable[[Draft, DataFrame, DataFrame], None]
 
@@ -28,6 +33,21 @@ def read_landing(spark: SparkSession, landing: str, table: str, files_per_batch:
     return spark.readStream.schema(SCHEMAS[table]).options(**limit).parquet(landing)
 
 
+@contextmanager
+def _state_partition_per_core(spark: SparkSession) -> Iterator[None]:
+    """Lower the shuffle partitions while a stream starts, which is when it copies the session's settings.
+
+    Every state partition writes a file per micro-batch, and adaptive execution cannot merge them.
+    """
+    with _STARTING:
+        configured = spark.conf.get(_PARTITIONS)
+        spark.conf.set(_PARTITIONS, min(int(configured), spark.sparkContext.defaultParallelism))
+        try:
+            yield
+        finally:
+            spark.conf.set(_PARTITIONS, configured)
+
+
 def start(
     arriving: DataFrame,
     output: str,
@@ -58,7 +78,8 @@ def start(
         draft.commit(batch_id=batch_id)
 
     writer = arriving.writeStream.foreachBatch(apply).option("checkpointLocation", f"{output}/stream")
-    return writer.trigger(**({"processingTime": interval} if interval else {"availableNow": True})).start()
+    with _state_partition_per_core(spark):
+        return writer.trigger(**({"processingTime": interval} if interval else {"availableNow": True})).start()
 
 
 def caught_up(spark: SparkSession, stream: StreamingQuery, output: str) -> Snapshot:

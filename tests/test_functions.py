@@ -31,6 +31,12 @@ def test_resizing_blends_neighbours():
     assert pixels.resize(np.uint8([[0, 100, 200, 40]]), 1, 2).tolist() == [[50, 120]]
 
 
+def test_averaging_down_weighs_pixels_by_the_area_they_cover():
+    image = np.random.default_rng(1).integers(0, 256, (13, 5), dtype=np.uint8)
+    means = np.kron(image, np.ones((8, 9))).reshape(8, 13, 9, 5).mean(axis=(1, 3))
+    np.testing.assert_array_equal(pixels.average_down(image, 8, 9), np.floor(means + 0.5))
+
+
 def test_hash_bits_run_from_the_top_left_upward_in_weight():
     assert pixels.difference_hash(np.uint8([[10, 20, 20], [30, 10, 40]]), 2) == "9"
     assert pixels.difference_hash(np.full((5, 5), 9, np.uint8), 8) == "0" * 16

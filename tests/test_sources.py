@@ -6,14 +6,14 @@ import pytest
 
 from pixeltwin.cli import main
 from pixeltwin.plans.ingest import decode_objects, stage_objects
-from pixeltwin.plans.photos import fingerprint_photos
+from pixeltwin.plans.photos import fingerprint_photos, match_photos
 from pixeltwin.plans.vectors import store_vectors
 from pixeltwin.queries.vectors import VECTOR_STORE_SQL
 from pixeltwin.sources.database import VectorDatabase
 from pixeltwin.sources.objects import read_manifest
 from pixeltwin.sources.snapshots import QUARANTINE, Snapshot
 from pixeltwin.sources.tables import read_table
-from tests.brute_force import apart, grey, picture_hash
+from tests.brute_force import grey, picture_hash
 from tests.encoders import bmp, png
 from tests.support import assert_same_rows, frame, run_sql, tuples
 
@@ -74,12 +74,13 @@ def test_recompressed_photographs_keep_their_fingerprint(spark, tmp_path):
         "a b/é+%41.JPEG": once, "twice.jpg": recode(spark, once, "jpg"), "same.png": recode(spark, bmp(scene(1)), "png")
     }
     folder = write_files(tmp_path / "my photos", {**files, "notes.JPEG": b"not a picture"})
-    stored = fingerprint_photos(spark, folder, tmp_path / "out", sizes=(32,))
-    distances = {
-        url: apart(int(text, 16), picture_hash(grey(scene(1)))) for url, _, text in tuples(stored.read("fingerprints"))
-    }
-    assert distances.keys() == files.keys() and distances["same.png"] == 0 and max(distances.values()) <= 10
-    assert tuples(stored.read(QUARANTINE)) == [("notes.JPEG", "malformed")]
+    stored = fingerprint_photos(spark, folder, tmp_path / "suspects", hash_size=32)
+    assert tuples(stored.read(QUARANTINE)) == [("notes.JPEG", "unreadable")]
+    originals = write_files(tmp_path / "originals", {f"{seed}.bmp": bmp(scene(seed)) for seed in range(3)})
+    fingerprint_photos(spark, originals, tmp_path / "known", hash_size=32)
+    matches = {row.url: row for row in match_photos(spark, stored.location, tmp_path / "known").collect()}
+    assert {url: row.match_url for url, row in matches.items()} == dict.fromkeys(files, "1.bmp")
+    assert int(matches["same.png"].hash_hex, 16) == picture_hash(grey(scene(1)))
 
 
 @pytest.mark.parametrize(

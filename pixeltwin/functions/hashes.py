@@ -52,6 +52,15 @@ def words_of(digits: str, hash_size: int) -> str:
     return as_words(parsed_words(digits, hash_size))
 
 
+def fold(words: str, hash_size: int, twist: int = 0) -> str:
+    """The XOR of a hash's words. The folds of two hashes never differ in more bits than the hashes do.
+
+    Rotating each word by ``twist`` bits more than the one before keeps blank side margins from lining up.
+    """
+    turns = ((word, i * twist % 64) for i, word in enumerate(word_fields(words, hash_size)))
+    return " ^ ".join(f"(shiftleft({w}, {n}) | shiftrightunsigned({w}, {64 - n}))" if n else w for w, n in turns)
+
+
 def _differing_bits(left: Sequence[str], right: Sequence[str]) -> str:
     return f"({' + '.join(f'bit_count({a} ^ {b})' for a, b in zip(left, right))})"
 

@@ -113,6 +113,13 @@ def close_pairs(
     return tuple(np.concatenate(parts) for parts in zip(*found))
 
 
+def merge_smallest(smallest: np.ndarray, i: np.ndarray, distances: np.ndarray) -> np.ndarray:
+    """Merge a result of ``close_pairs`` into a matrix that holds each left row's k smallest distances, in order."""
+    found = np.full_like(smallest, np.inf)
+    found[i, _places_in_runs(i)] = distances
+    return np.sort(np.hstack([smallest, found]), axis=1)[:, : smallest.shape[1]]
+
+
 def border_distances(points: np.ndarray, centres: np.ndarray) -> Iterator[tuple]:
     """Yield runs of points with their nearest centre, their rough distances to all centres, and those to all cells.
 

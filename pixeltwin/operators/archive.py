@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from pixeltwin.functions.hashes import DEFAULT_RADIUS, FULL_SIZE, HASH_SIZES, hex_hamming, is_valid_hash
-from pixeltwin.operators.hamming_join import Hashes, HashForm
+from pixeltwin.operators.hash_keys import Hashes, HashForm
 from pixeltwin.operators.ordering import with_previous
 from pixeltwin.operators.relational import aggregate, last_per
 

@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame
 from pixeltwin.functions.hashes import DEFAULT_RADIUS, FULL_SIZE
 from pixeltwin.functions.urls import folder_of
 from pixeltwin.operators.archive import valid_hashes
-from pixeltwin.operators.hamming_join import BUCKET_ROWS, Hashes, pairs
+from pixeltwin.operators.hamming_join import BUCKET_ROWS, pairs
+from pixeltwin.operators.hash_keys import Hashes
 from pixeltwin.operators.relational import aggregate
 from pixeltwin.operators.skew import hot_groups, split_groups
 from pixeltwin.runtime import materialize

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from pixeltwin.functions.hashes import DEFAULT_RADIUS, FULL_SIZE, hamming
 from pixeltwin.operators.archive import current_hashes
 from pixeltwin.operators.graph import connected_components, hop_counts
-from pixeltwin.operators.hamming_join import EACH_PAIR_ONCE, Hashes, join_on_keys, own_keys
+from pixeltwin.operators.hamming_join import EACH_PAIR_ONCE, join_on_keys
+from pixeltwin.operators.hash_keys import Hashes, own_keys
 from pixeltwin.operators.relational import aggregate, first_per
 from pixeltwin.operators.skew import hot_groups, lookup, with_pieces
 from pixeltwin.runtime import Counted, materialize
@@ -43,7 +44,7 @@ class LinkGraph:
             marked = with_pieces(keys.rows, ["key"], pieces=pieces)
             graph.crowds = marked.where("pieces IS NOT NULL").drop("pieces")
             piece_key = f"xxhash64(key, pmod(xxhash64(key, hash_id), {_CUTS}L * pieces)) AS key"
-            keys = Counted(marked.selectExpr(piece_key, "hash_id"), keys.n_rows)
+            keys = Counted(marked.selectExpr(piece_key, "* EXCEPT (key, pieces)"), keys.n_rows)
         graph.link(keys, keys, EACH_PAIR_ONCE)
         if pieces:
             graph.link_strays()

@@ -1,29 +1,25 @@
 """Exact joins on Hamming distance, as equi-joins.
 
-Each distinct hash yields one 64-bit key per mask (see ``functions.masks``). Hashes within the radius
-share a key, so joining the slim ``(key, hash_id)`` rows finds every true pair. Only the candidates are
-then joined to their full hashes and measured. The masks are chosen from the sizes of both sides: the
-larger the tables, the more keys are spent to keep chance candidates rare.
+Hashes within the radius share a key (see ``operators.hash_keys``), so joining the slim key rows finds every
+true pair. Only these candidates are then joined to their full hashes and measured.
 """
 
 from collections import Counter
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
-from functools import cached_property, partial
-from math import ceil, log, log2
-from typing import NamedTuple
+from dataclasses import replace
+from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from pixeltwin.functions.hashes import FLOAT_BITS, FULL_SIZE, as_words, hamming, word_count, word_fields, words_of
-from pixeltwin.functions.masks import MAX_MASKS, chance_within, covering_masks, covering_size, sampling_masks
+from pixeltwin.functions.hashes import hamming
+from pixeltwin.functions.masks import chance_within
+from pixeltwin.operators.hash_keys import Hashes, choose_tiers, counted_keys, own_keys
+from pixeltwin.operators.pruning import PUSHED_VALUES, pruned, worth_pruning
 from pixeltwin.operators.relational import first_per, union_all
 from pixeltwin.operators.skew import hot_groups, split_groups
 from pixeltwin.runtime import Counted, in_parallel, materialize, task_count
 
-# A side with at most this many keys, 16 bytes each, is broadcast.
+# A side with at most this many keys, of 24 bytes each, is broadcast.
 BROADCAST_KEYS = 500_000
 
 # Keys per task when both sides are shuffled, which bounds each task's hash table.
@@ -32,170 +28,22 @@ TASK_KEYS = 2_000_000
 # More hashes than this under one key are compared tile by tile in separate tasks.
 BUCKET_ROWS = 2_048
 
-# A search with at most this many keys, in a stored index of at least this many hashes, is pushed into its scans.
-LOOKUP_VALUES = 256
-LOOKUP_FROM_ROWS = 200_000
-
-# Costs relative to checking a one-word candidate inside the join.
-KEY_COST = 12
-WIDE_CANDIDATE_COST = 100
+# The folds of unrelated hashes differ in about 32 bits, so they rule out little beyond this radius.
+WIDEST_FOLD_CHECK = 28
 
 # Chance hits per input row that a nearest-hash search accepts before it widens its radius in stages.
 CHANCE_HITS_PER_ROW = 8
 
 EACH_PAIR_ONCE = "probe.hash_id < corpus.hash_id"
 
-_WORD = 2**64
-
-
-@dataclass(frozen=True)
-class HashForm:
-    """The size of a hash, and whether it was rounded to 53 significant bits."""
-
-    hash_size: int = FULL_SIZE
-    rounded: bool = False
-
-    @property
-    def stored_size(self) -> int:
-        """Rounding can carry into a higher bit, so rounded hashes are always stored at full width."""
-        return FULL_SIZE if self.rounded else self.hash_size
-
-    @property
-    def narrow(self) -> bool:
-        """Whether the XOR of a hash's words holds all that tells it apart, and so can serve as its id.
-
-        The XORs of two hashes never differ in more bits than the hashes do, so candidates are checked
-        on their ids inside the join.
-        """
-        return self.rounded or word_count(self.hash_size) == 1
-
-    @property
-    def positions(self) -> list[int]:
-        """The bits that masks are drawn from: of the id if the form is narrow, else of the whole hash."""
-        bits = range(self.hash_size**2)
-        return [bit % 64 for bit in bits[-(FLOAT_BITS + 1) :]] if self.rounded else list(bits)
-
-
-class Tier(NamedTuple):
-    """Masks that serve the probes whose radius is at most ``radius`` and above that of the tier before."""
-
-    radius: int
-    masks: Sequence[int]
-
-
-@dataclass(frozen=True)
-class Hashes:
-    """A counted table of distinct hashes with ``hash_hex``, ``words``, ``hash_id`` and any other columns.
-
-    A stored index also brings its ``keys`` and the tier that they were made with.
-    """
-
-    rows: DataFrame
-    n_rows: int
-    form: HashForm
-    keys: DataFrame | None = None
-    tier: Tier | None = None
-
-    @classmethod
-    def of(cls, rows: DataFrame, form: HashForm = HashForm()) -> "Hashes":
-        """Checkpoint rows with one valid lower-case ``hash_hex`` each. Unrounded hashes get unique ids."""
-        return cls(*materialize(searchable(rows, form, "monotonically_increasing_id()")), form)
-
-    @classmethod
-    def distinct(cls, rows: DataFrame, form: HashForm = HashForm()) -> "Hashes":
-        """Keep each ``hash_hex`` once, so that identical copies are searched only once."""
-        return cls.of(rows.select("hash_hex").distinct(), form)
-
-    @classmethod
-    def stored(cls, rows: DataFrame, n_rows: int, form: HashForm) -> "Hashes":
-        """Wrap ``searchable`` rows that were read from Parquet, which forgets that words are never null."""
-        words = as_words(word_fields("words", form.stored_size))
-        return cls(rows.withColumn("words", F.expr(words)), n_rows, form)
-
-    @cached_property
-    def radii(self) -> dict[int, int]:
-        """How many probes ask for each ``radius``, which must lie between 0 and the number of bits."""
-        return dict(self.rows.groupBy("radius").count().collect()) if self.n_rows else {}
-
-
-def searchable(rows: DataFrame, form: HashForm, wide_id: str = "xxhash64(words)") -> DataFrame:
-    """Add ``words`` and ``hash_id``. Ids that collide only cost extra candidates in a search."""
-    folded = " ^ ".join(word_fields("words", form.stored_size))
-    rows = rows.selectExpr("*", f"{words_of('hash_hex', form.stored_size)} AS words")
-    return rows.selectExpr("*", f"{folded if form.narrow else wide_id} AS hash_id")
-
-
-def _cheapest_depth(form: HashForm, radius: int, n_probes: int, n_hashes: int) -> tuple[float, int]:
-    """Return the cost and depth of the covering family that best balances keys against chance candidates."""
-    candidate_cost = 1 if form.narrow else WIDE_CANDIDATE_COST
-    options = []
-    for depth in range(radius + 2):
-        n_masks, agreements = covering_size(len(form.positions), radius, depth)
-        if n_masks > MAX_MASKS:
-            break
-        cost = n_masks * (n_probes + n_hashes) * KEY_COST + agreements * n_probes * n_hashes * candidate_cost
-        if depth == 0 or agreements < 1:
-            options.append((cost, depth))
-    # Comparing without a mask is the last resort, for radii so wide that no family rules anything out.
-    return min(options[1:] or options)
-
-
-def choose_tiers(form: HashForm, radii: dict[int, int], n_hashes: int) -> list[Tier]:
-    """Group the probes' radii into tiers, so that a few wide searches do not slow down all the narrow ones."""
-    groups: list[tuple[int, int]] = []
-    for radius, n_probes in sorted(radii.items(), reverse=True):
-        if groups:
-            wider, n_wider = groups[-1]
-            apart = _cheapest_depth(form, wider, n_wider, n_hashes)[0]
-            apart += _cheapest_depth(form, radius, n_probes, n_hashes)[0]
-            if _cheapest_depth(form, wider, n_wider + n_probes, n_hashes)[0] <= apart:
-                groups[-1] = (wider, n_wider + n_probes)
-                continue
-        groups.append((radius, n_probes))
-    return [
-        Tier(radius, covering_masks(form.positions, radius, _cheapest_depth(form, radius, n_probes, n_hashes)[1]))
-        for radius, n_probes in reversed(groups)
-    ]
-
-
-def _mask_words(mask: int, n_words: int) -> list[int]:
-    return [((mask >> 64 * i) + _WORD // 2) % _WORD - _WORD // 2 for i in reversed(range(n_words))]
-
-
-def mask_keys(rows: DataFrame, form: HashForm, tiers: Sequence[Tier], radius: str | None = None) -> DataFrame:
-    """Return ``(key, hash_id)`` for every row and mask.
-
-    Given an expression for each row's radius, rows use only their own tier and also return it as ``reach``.
-    """
-    words = ["hash_id"] if form.narrow else word_fields("words", form.hash_size)
-    masks = [_mask_words(mask, len(words)) for tier in tiers for mask in tier.masks]
-    carried = [f"{radius} AS reach"] if radius else []
-    each_mask = f"posexplode(from_json('{masks}', 'array<array<bigint>>')) AS (mask_no, mask)"
-    keyed = rows.selectExpr("*", *carried, each_mask)
-    if radius and len(tiers) > 1:
-        ends = np.cumsum([len(tier.masks) for tier in tiers]).tolist()
-        cases = (
-            f"WHEN reach <= {tier.radius} THEN mask_no >= {end - len(tier.masks)} AND mask_no < {end}"
-            for tier, end in zip(tiers, ends)
-        )
-        keyed = keyed.where(f"CASE {' '.join(cases)} END")
-    key = f"xxhash64(mask_no, {', '.join(f'{word} & mask[{i}]' for i, word in enumerate(words))}) AS key"
-    return keyed.selectExpr(key, "hash_id", *(["reach"] if radius else []))
-
-
-def _counted_keys(hashes: Hashes, n_keys: int, tiers: Sequence[Tier], radius: str | None = None) -> Counted:
-    """Hashes are small and sit in few partitions, so they are spread out first if each turns into many keys."""
-    rows, spark = hashes.rows, hashes.rows.sparkSession
-    if n_keys > max(BROADCAST_KEYS, 4 * word_count(hashes.form.stored_size) * hashes.n_rows):
-        rows = rows.repartition(task_count(spark, n_keys, 4 * TASK_KEYS), "hash_id")
-    return Counted(mask_keys(rows, hashes.form, tiers, radius), n_keys)
-
 
 def _candidates(left: Counted, right: Counted, condition: str) -> DataFrame:
     """Return each pair of ids that share a key and meet a condition on the relations ``probe`` and ``corpus``."""
     spark, on = left.rows.sparkSession, ["key"]
     sides, smaller = [left.rows, right.rows], int(right.n_rows < left.n_rows)
     shuffled = min(left.n_rows, right.n_rows) > BROADCAST_KEYS
+    if left.n_rows <= PUSHED_VALUES or shuffled and 16 * left.n_rows <= right.n_rows:
+        sides[1] = pruned(right, left, "key")
     if shuffled:
         sampled = sides[:1] if right is left else sides
         pieces = in_parallel(spark, *(partial(hot_groups, side, on, BUCKET_ROWS) for side in sampled))
@@ -215,29 +63,18 @@ def join_on_keys(
 
     ``reach`` is the radius, or the column of the probe keys that holds it. The counts of keys are upper bounds.
     """
-    if corpus.form.narrow:
-        condition = f"({condition}) AND bit_count(probe.hash_id ^ corpus.hash_id) <= {reach}"
+    if corpus.form.narrow or isinstance(reach, str) or reach <= WIDEST_FOLD_CHECK:
+        fold = "hash_id" if corpus.form.narrow else "fold"
+        condition = f"({condition}) AND bit_count(probe.{fold} ^ corpus.{fold}) <= {reach}"
     prefixed = probes.rows.toDF(*(f"probe_{column}" for column in probes.rows.columns))
-    candidates = _candidates(probe_keys, corpus_keys, condition)
-    paired = candidates.join(prefixed, "probe_hash_id").join(corpus.rows, "hash_id")
+    candidates, stored = _candidates(probe_keys, corpus_keys, condition), corpus.rows
+    if worth_pruning(corpus.n_rows, probes.n_rows):
+        candidates, n_candidates = materialize(candidates)
+        stored = pruned(Counted(stored, corpus.n_rows), Counted(candidates, n_candidates), "hash_id")
+    paired = candidates.join(prefixed, "probe_hash_id").join(stored, "hash_id")
     return paired.selectExpr("*", f"{hamming('probe_words', 'words', corpus.form.stored_size)} AS distance")
 
 
-def _looked_up(index: Hashes, probe_keys: DataFrame) -> Hashes:
-    """Narrow the scans of a stored index to a few keys, and to their hashes if those are few too.
-
-    The filters are written as equalities, because Parquet skips pages for a long IN list only by its range.
-    """
-
-    def any_of(column: str, rows: list[Row]) -> str:
-        return " OR ".join(f"{column} = {row[column]}L" for row in rows) or "false"
-
-    keys = index.keys.where(any_of("key", probe_keys.collect()))
-    ids = keys.select("hash_id").distinct().limit(LOOKUP_VALUES + 1).collect()
-    rows = index.rows if len(ids) > LOOKUP_VALUES else index.rows.where(any_of("hash_id", ids))
-    return replace(index, rows=rows, keys=keys)
-
-
 def within(probes: Hashes, corpus: Hashes, radius: int | None = None) -> DataFrame:
     """Return every pair of a probe and a corpus hash that differ in at most ``radius`` bits.
 
@@ -257,10 +94,8 @@ def within(probes: Hashes, corpus: Hashes, radius: int | None = None) -> DataFra
     tiers = [corpus.tier] if stored else choose_tiers(form, radii, corpus.n_rows)
     n_probe_keys = sum(n * len(next(t for t in tiers if t.radius >= r).masks) for r, n in radii.items())
     n_corpus_keys = corpus.n_rows * sum(len(tier.masks) for tier in tiers)
-    probe_keys = _counted_keys(probes, n_probe_keys, tiers, f"least(radius, {limit})" if own_radii else None)
-    if stored and 0 < n_probe_keys <= LOOKUP_VALUES and corpus.n_rows >= LOOKUP_FROM_ROWS:
-        corpus = _looked_up(corpus, probe_keys.rows)
-    corpus_keys = Counted(corpus.keys, n_corpus_keys) if stored else _counted_keys(corpus, n_corpus_keys, tiers)
+    probe_keys = counted_keys(probes, n_probe_keys, tiers, f"least(radius, {limit})" if own_radii else None)
+    corpus_keys = Counted(corpus.keys, n_corpus_keys) if stored else counted_keys(corpus, n_corpus_keys, tiers)
     measured = join_on_keys(probes, probe_keys, corpus, corpus_keys, "reach" if own_radii else limit)
     return measured.where(f"distance <= least(probe_radius, {limit})" if own_radii else f"distance <= {limit}")
 
@@ -283,7 +118,8 @@ def nearest(probes: Hashes, corpus: Hashes) -> DataFrame:
     internals = ("words", "hash_id", "probe_words", "probe_hash_id")
     answers, reach = [], -1
     while True:
-        reach = max(_sparse_reach(probes, corpus), reach + 1 + reach // 8) if probes.n_rows else 0
+        affordable = min(_sparse_reach(probes, corpus), 4 * max(reach, 16)) if probes.n_rows else 0
+        reach = max(affordable, reach + 1 + max(reach, 0) // 8)
         best = first_per(within(probes, corpus, reach).drop(*internals), identity, ["distance", "hash_hex"])
         if reach >= max(probes.radii, default=0):
             return union_all([*answers, best])
@@ -294,26 +130,6 @@ def nearest(probes: Hashes, corpus: Hashes) -> DataFrame:
         probes = replace(probes, rows=waiting.rows, n_rows=waiting.n_rows)
 
 
-def _sampling_tier(hashes: Hashes, radius: int, recall: float) -> Tier | None:
-    """Return masks that find a pair with the given chance, or None if an exact family costs no more."""
-    n_bits = hashes.form.hash_size**2
-    if hashes.form.narrow or not 0 < radius < n_bits / 2:
-        return None
-    widest = int(log(MAX_MASKS / 8) / -log(1 - radius / n_bits))
-    width = min(widest, n_bits // 4, ceil(log2(hashes.n_rows + 2)) + 4)
-    masks = sampling_masks(n_bits, radius, width, recall)
-    exact = choose_tiers(hashes.form, {radius: hashes.n_rows}, hashes.n_rows)[0]
-    return Tier(radius, masks) if len(masks) < len(exact.masks) else None
-
-
-def own_keys(hashes: Hashes, radius: int, recall: float = 1.0) -> Counted:
-    """Return the keys for joining a table of hashes with itself."""
-    radius = max(0, min(radius, hashes.form.hash_size**2))
-    tier = _sampling_tier(hashes, radius, recall) if recall < 1 else None
-    tier = tier or choose_tiers(hashes.form, {radius: hashes.n_rows}, hashes.n_rows)[0]
-    return _counted_keys(hashes, hashes.n_rows * len(tier.masks), [tier])
-
-
 def pairs(hashes: Hashes, radius: int, recall: float = 1.0) -> DataFrame:
     """Return each unordered pair of different hashes within the radius once, with the columns of ``within``.
 

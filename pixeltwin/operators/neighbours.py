@@ -12,22 +12,26 @@ from math import ceil, inf, sqrt
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
+from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import DataType, IntegerType, StructField, StructType
 
 from pixeltwin.functions.vectors import (
     DISTANCE_STEP,
+    as_lists,
     as_matrix,
     border_distances,
     close_pairs,
     first_copies,
+    merge_smallest,
     nearest_centre,
     rough_distances,
 )
 from pixeltwin.operators.clustering import NO_CENTRES, Centres, lloyd_pass, settle
 from pixeltwin.operators.points import Points
+from pixeltwin.operators.pruning import pruned
 from pixeltwin.operators.relational import aggregate, top_per
-from pixeltwin.operators.skew import hot_groups, split_groups
-from pixeltwin.runtime import in_parallel, materialize, task_count
+from pixeltwin.operators.skew import Pieces, hot_groups, split_groups
+from pixeltwin.runtime import Counted, in_parallel, materialize, task_count
 
 # Visitors or residents per tile. Larger cells are cut into a grid of tiles.
 TILE_ROWS = 8_192
@@ -38,8 +42,8 @@ CELL_ROWS = 4_096
 # Bounds the centres, which every task holds, and the sample that they are drawn from.
 MAX_CELLS = 65_536
 
-# Below this many comparisons, finding out which cells to skip would cost more than it can save.
-PRUNE_ABOVE = 2_000_000_000
+# Comparing a row with this many probes costs less than finding its cell and shuffling it there.
+SCANNED_PROBES = 8_192
 
 # Up to this many visits in all are made at once, without first bounding them by the home cell.
 FEW_VISITS = 100_000
@@ -85,40 +89,41 @@ def in_home_cells(rows: DataFrame, centres: np.ndarray) -> DataFrame:
     return _routed(rows, lambda _, points: [(np.arange(len(points)), nearest_centre(points, centres))])
 
 
-def _compare(visitors: DataFrame, n_visitors: int, residents: DataFrame, n_residents: int, k: int | None) -> DataFrame:
+def _close_rows(probes: np.ndarray, bounds: np.ndarray, stored: pa.Table | pa.RecordBatch, k: int | None) -> tuple:
+    """Return probe numbers, stored ids and distances within the bounds: with k, each probe's k first by both."""
+    stored = stored.sort_by("id")
+    candidates = as_matrix(stored["embedding"])
+    useful = np.arange(len(stored)) if k is None else first_copies(candidates, k)
+    i, j, distances = close_pairs(probes, candidates[useful], bounds, k)
+    return i, stored["id"].take(useful[j]), distances
+
+
+def _pair_schema(probe_id: DataType, match_id: DataType) -> StructType:
+    return StructType().add("probe_id", probe_id).add("match_id", match_id).add("distance", "double")
+
+
+def _compare(visitors: Counted, residents: Counted, k: int | None) -> DataFrame:
     """Return ``(probe_id, match_id, distance)`` for visitors and residents of a cell within the visitor's ``bound``.
 
-    With k, a visitor keeps its k nearest per tile, ties going to the smaller id. The counts bound one cell's rows.
+    With k, a visitor keeps its k nearest per tile. The counts are upper bounds on the rows of one cell.
     """
 
     def compare(probes: pa.Table, stored: pa.Table) -> pa.Table:
-        i = j = np.zeros(0, np.int64)
-        distances = np.zeros(0)
+        i, matches, distances = np.zeros(0, np.int64), stored["id"][:0], np.zeros(0)
         if len(probes) and len(stored):
-            stored = stored.sort_by("id")
-            candidates = as_matrix(stored["embedding"])
-            useful = np.arange(len(stored)) if k is None else first_copies(candidates, k)
-            bounds = probes["bound"].to_numpy()
-            i, j, distances = close_pairs(as_matrix(probes["embedding"]), candidates[useful], bounds, k)
-            j = useful[j]
-        return pa.table({"probe_id": probes["id"].take(i), "match_id": stored["id"].take(j), "distance": distances})
-
-    def pieces(side: DataFrame, n_rows: int) -> Callable[[], dict]:
-        return lambda: hot_groups(side, ["cell"], TILE_ROWS) if n_rows > TILE_ROWS else {}
-
-    sizes = in_parallel(visitors.sparkSession, pieces(visitors, n_visitors), pieces(residents, n_residents))
-    schema = StructType(
-        [
-            StructField("probe_id", visitors.schema["id"].dataType),
-            StructField("match_id", residents.schema["id"].dataType),
-            StructField("distance", DoubleType()),
-        ]
-    )
-    visitors, residents, on = split_groups(visitors, residents, ["cell"], *sizes)
+            i, matches, distances = _close_rows(as_matrix(probes["embedding"]), probes["bound"].to_numpy(), stored, k)
+        return pa.table({"probe_id": probes["id"].take(i), "match_id": matches, "distance": distances})
+
+    def pieces(side: Counted) -> Pieces:
+        return hot_groups(side.rows, ["cell"], TILE_ROWS) if side.n_rows > TILE_ROWS else {}
+
+    spark = visitors.rows.sparkSession
+    sizes = in_parallel(spark, partial(pieces, visitors), partial(pieces, residents))
+    *sides, on = split_groups(visitors.rows, residents.rows, ["cell"], *sizes)
     # A tile is small to ship but slow to compare, so the number of tasks must not shrink with the bytes.
-    n_tasks = task_count(visitors.sparkSession, n_visitors + n_residents, 4 * TILE_ROWS)
-    tiles = [side.toDF(*side.columns).repartition(n_tasks, *on).groupBy(*on) for side in (visitors, residents)]
-    return tiles[0].cogroup(tiles[1]).applyInArrow(compare, schema)
+    n_tasks = task_count(spark, visitors.n_rows + residents.n_rows, 4 * TILE_ROWS)
+    left, right = (side.toDF(*side.columns).repartition(n_tasks, *on).groupBy(*on) for side in sides)
+    return left.cogroup(right).applyInArrow(compare, _pair_schema(*(side.schema["id"].dataType for side in sides)))
 
 
 def _top(found: DataFrame, k: int) -> DataFrame:
@@ -141,7 +146,10 @@ def search_cells(
     visits = min(visits or len(centres), len(centres))
 
     def compare(visitors: DataFrame) -> DataFrame:
-        return _compare(visitors, probes.n_rows, residents.rows, residents.n_rows, k)
+        stored = residents.counted
+        if probes.n_rows * visits < len(centres):
+            stored = stored._replace(rows=pruned(stored, Counted(visitors, probes.n_rows * visits), "cell"))
+        return _compare(Counted(visitors, probes.n_rows), stored, k)
 
     def cells_to_visit(skip_home: bool, batch: pa.RecordBatch, points: np.ndarray) -> Visits:
         reach = np.sqrt(batch["bound"].to_numpy() + DISTANCE_STEP)
@@ -166,14 +174,31 @@ def search_cells(
     return _top(at_home.drop("rank").union(away).distinct(), k)
 
 
+def _scan(probes: pa.Table, corpus: DataFrame, k: int, limit: float) -> DataFrame:
+    """Send a few probes to every task, so that the corpus is read once and never shuffled.
+
+    Each task tightens a probe's bound as it finds neighbours, and passes on only the rows within it.
+    """
+    id_type, ids = from_arrow_type(probes["id"].type), probes["id"].combine_chunks()
+    shared = corpus.sparkSession.sparkContext.broadcast(as_matrix(probes["embedding"]))
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        nearest = np.full((len(ids), k), float(limit))
+        for batch in batches if len(ids) else ():
+            i, matches, distances = _close_rows(shared.value, nearest[:, -1], batch, k)
+            nearest = merge_smallest(nearest, i, distances)
+            yield pa.record_batch({"probe_id": ids.take(i), "match_id": matches, "distance": distances})
+
+    schema = _pair_schema(id_type, corpus.schema["id"].dataType)
+    return _top(corpus.select("id", "embedding").mapInArrow(scan, schema), k)
+
+
 def exact_neighbours(probes: Points, corpus: Points, k: int, limit: float = inf) -> DataFrame:
     """Search a corpus that has no stored cells exactly. See ``search_cells`` for the result."""
-    stored, centres = corpus.rows.select("id", "embedding"), NO_CENTRES
-    if probes.n_rows * corpus.n_rows <= PRUNE_ABOVE:
-        residents = Points(in_home_cells(stored, centres), corpus.n_rows)
-    else:
-        centres = fit_cells(corpus, ceil(corpus.n_rows / CELL_ROWS))
-        residents = Points.of(in_home_cells(stored, centres))
+    if probes.n_rows <= SCANNED_PROBES:
+        return _scan(probes.rows.select("id", "embedding").toArrow(), corpus.rows, k, limit)
+    centres = fit_cells(corpus, ceil(corpus.n_rows / CELL_ROWS))
+    residents = Points.of(in_home_cells(corpus.rows.select("id", "embedding"), centres))
     return search_cells(probes, residents, centres, k, limit)
 
 
@@ -200,17 +225,10 @@ def visits_needed(residents: DataFrame, centres: np.ndarray, trial_probes: np.nd
     if len(centres) <= 1 or not len(trial_probes):
         return max(len(centres), 1)
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            candidates = as_matrix(batch["embedding"])
-            useful = first_copies(candidates, k)
-            i, j, distances = close_pairs(trial_probes, candidates[useful], np.full(len(trial_probes), np.inf), k)
-            yield pa.record_batch({"trial": i, "cell": batch["cell"].take(useful[j]), "distance": distances})
-
-    found = residents.select("cell", "embedding").mapInArrow(scan, "trial bigint, cell int, distance double")
-    found = top_per(found, ["trial"], ["distance", "cell"], k).toArrow()
+    trials = pa.table({"id": np.arange(len(trial_probes)), "embedding": as_lists(trial_probes)})
+    found = _scan(trials, residents.selectExpr("cell AS id", "embedding"), k, inf).toArrow()
     closeness = np.vstack([rough for _, rough in rough_distances(trial_probes, centres)])
-    places = closeness.argsort(axis=1).argsort(axis=1)[found["trial"].to_numpy(), found["cell"].to_numpy()]
+    places = closeness.argsort(axis=1).argsort(axis=1)[found["probe_id"].to_numpy(), found["match_id"].to_numpy()]
     return int(np.quantile(places, recall, method="higher")) + 1
 
 
@@ -259,7 +277,7 @@ def near_pairs(vectors: DataFrame, limit: float, recall: float = 1.0) -> DataFra
 
     visitors = _bounded(points.rows, limit)
     visitors = _routed(visitors, bordering_cells) if len(centres) > 1 else in_home_cells(visitors, centres)
-    found = _compare(visitors, points.n_rows, in_home_cells(points.rows, centres), points.n_rows, None)
-    found = found.where("probe_id != match_id")
+    residents = Counted(in_home_cells(points.rows, centres), points.n_rows)
+    found = _compare(Counted(visitors, points.n_rows), residents, None).where("probe_id != match_id")
     ordered = "least(probe_id, match_id) AS id_a", "greatest(probe_id, match_id) AS id_b"
     return found.selectExpr(*ordered, "distance").distinct()

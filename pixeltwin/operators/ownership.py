@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pixeltwin.functions.hashes import DEFAULT_RADIUS, FULL_SIZE
 from pixeltwin.functions.urls import is_pool_file, pool_image_id
 from pixeltwin.operators.archive import current_hashes
-from pixeltwin.operators.hamming_join import Hashes, within
+from pixeltwin.operators.hamming_join import within
+from pixeltwin.operators.hash_keys import Hashes
 from pixeltwin.operators.ordering import numbered
 from pixeltwin.operators.relational import aggregate, first_per
 from pixeltwin.operators.search import hand_out

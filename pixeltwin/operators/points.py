@@ -11,7 +11,7 @@ from pyspark.sql.types import StructField, StructType
 
 from pixeltwin.functions.vectors import as_matrix
 from pixeltwin.operators.relational import aggregate
-from pixeltwin.runtime import materialize
+from pixeltwin.runtime import Counted, materialize
 
 
 def sum_over_tasks(rows: DataFrame, summarize: Callable[[Iterator[pa.RecordBatch]], np.ndarray | int]) -> np.ndarray:
@@ -42,6 +42,10 @@ class Points:
     def of(cls, rows: DataFrame, column: str = "embedding", to_matrix: Callable = as_matrix) -> "Points":
         return cls(*materialize(rows), column, to_matrix)
 
+    @property
+    def counted(self) -> Counted:
+        return Counted(self.rows, self.n_rows)
+
     def sample_rows(self, size: int, seed: int, *others: str) -> pa.Table:
         """Collect about ``size`` random rows, and never more than twice as many."""
         rate = min(1.0, size / max(self.n_rows, 1))

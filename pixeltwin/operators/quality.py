@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 
 from pixeltwin.functions.hashes import DEFAULT_RADIUS, FULL_SIZE, HASH_SIZES, hex_hamming, parsed_words, rounded_hex
 from pixeltwin.operators.archive import searchable_hashes, valid_hashes
-from pixeltwin.operators.hamming_join import Hashes, HashForm, pairs, within
+from pixeltwin.operators.hamming_join import pairs, within
+from pixeltwin.operators.hash_keys import Hashes, HashForm
 from pixeltwin.operators.relational import aggregate, union_all
 from pixeltwin.operators.search import counted_probes, hand_out, hashed_requests
 from pixeltwin.operators.shards import with_bucket, with_rounded_decimal

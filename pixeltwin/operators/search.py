@@ -20,7 +20,8 @@ from pixeltwin.operators.archive import (
     summarize_urls,
     valid_hashes,
 )
-from pixeltwin.operators.hamming_join import Hashes, HashForm, nearest, within
+from pixeltwin.operators.hamming_join import nearest, within
+from pixeltwin.operators.hash_keys import Hashes, HashForm
 from pixeltwin.operators.ordering import numbered
 from pixeltwin.operators.relational import aggregate, first_per, top_per, union_all
 from pixeltwin.operators.skew import lookup

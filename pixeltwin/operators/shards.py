@@ -19,7 +19,8 @@ from pixeltwin.functions.decimals import (
     nonzero_digits,
 )
 from pixeltwin.functions.hashes import DEFAULT_RADIUS, rounded_hex
-from pixeltwin.operators.hamming_join import Hashes, within
+from pixeltwin.operators.hamming_join import within
+from pixeltwin.operators.hash_keys import Hashes
 from pixeltwin.operators.ordering import numbered
 from pixeltwin.operators.relational import aggregate, top_per
 

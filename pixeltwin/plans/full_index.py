@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pixeltwin.functions.hashes import DEFAULT_RADIUS, FULL_SIZE
 from pixeltwin.operators.archive import hash_urls, invalid_hashes, summarize_urls, valid_hashes
-from pixeltwin.operators.hamming_join import Hashes, HashForm, Tier, choose_tiers, mask_keys, searchable
+from pixeltwin.operators.hash_keys import Hashes, HashForm, Tier, choose_tiers, mask_keys, searchable
 from pixeltwin.operators.logs import report_lines
 from pixeltwin.operators.pictures import checked_fingerprints, fingerprint_sets
 from pixeltwin.operators.relational import aggregate, first_per
@@ -65,7 +65,7 @@ def build_full_index(
     )
     draft = Draft.fresh(spark, output)
     fingerprints, _ = draft.screen("fingerprints", checked, ["url"])
-    return commit_index(draft, {hash_size: summarize_urls(fingerprints)}, max_radius)
+    return commit_index(draft, {hash_size: summarize_urls(fingerprints.rows)}, max_radius)
 
 
 def index_archive(

@@ -8,7 +8,7 @@ compared only with one another. To put photographs into an ordinary index, give
 from pyspark.sql import DataFrame, SparkSession
 
 from pixeltwin.functions.hashes import DEFAULT_RADIUS, SHORT_SIZE
-from pixeltwin.operators.hamming_join import Hashes, HashForm
+from pixeltwin.operators.hash_keys import Hashes, HashForm
 from pixeltwin.operators.pictures import averaged_fingerprints
 from pixeltwin.operators.relational import aggregate
 from pixeltwin.operators.search import closest_hits

@@ -11,13 +11,14 @@ from pixeltwin.functions.decimals import decimal_to_hex
 from pixeltwin.functions.hashes import DEFAULT_RADIUS, FULL_SIZE
 from pixeltwin.functions.urls import UPLOAD_PREFIX
 from pixeltwin.operators import shards
-from pixeltwin.operators.hamming_join import Hashes, HashForm, searchable
+from pixeltwin.operators.hash_keys import Hashes, HashForm, searchable
 from pixeltwin.operators.pictures import decimal_fingerprints
+from pixeltwin.operators.pruning import pruned, worth_pruning
 from pixeltwin.operators.relational import last_per
 from pixeltwin.operators.search import hand_out, hashed_requests
 from pixeltwin.operators.skew import lookup
 from pixeltwin.plans.full_index import hash_uploads
-from pixeltwin.runtime import in_parallel, materialize, spread
+from pixeltwin.runtime import Counted, in_parallel, materialize, spread
 from pixeltwin.sources.objects import ObjectSource, open_objects, read_manifest
 from pixeltwin.sources.snapshots import QUARANTINE, Draft, Snapshot, publish
 
@@ -92,18 +93,23 @@ def load_shards(
 
 
 def upload_hits(
-    asked: DataFrame,
+    asked: Counted,
     hashes: Hashes,
     urls: DataFrame,
     radius: int = DEFAULT_RADIUS,
     per_shard: int = shards.HITS_PER_SHARD,
 ) -> DataFrame:
     """Rank the hits that the shards keep for rows of ``(upload_id, hash_hex)`` with rounded hashes."""
-    kept = shards.shard_hits(Hashes.distinct(asked, hashes.form), hashes, radius, per_shard)
+    probes = Hashes.distinct(asked.rows, hashes.form)
+    kept = shards.shard_hits(probes, hashes, radius, per_shard)
     kept = kept.select("probe_hash_hex", "shard", "place", "distance", "dhash")
+    if worth_pruning(hashes.n_rows, probes.n_rows):
+        kept, n_kept = materialize(kept)
+        urls = pruned(Counted(urls, hashes.n_rows), Counted(kept, n_kept), "dhash")
     ranked = shards.merge_shards(kept, largest=per_shard * hashes.n_rows)
     named = ranked.join(urls.select("dhash", "url"), "dhash", "left")
-    return hand_out(asked, named).select("upload_id", "rank", "distance", "dhash", "shard", "url")
+    hits = hand_out(asked.rows, named, largest=asked.n_rows)
+    return hits.select("upload_id", "rank", "distance", "dhash", "shard", "url")
 
 
 def search_images(
@@ -118,7 +124,7 @@ def search_images(
     """Write ``hits``: the nearest entries of every shard for each uploaded picture, ranked together."""
     hashes, urls = load_shards(uploads.sparkSession, index, hash_size, dictionary)
     asked, rejected = hash_uploads(uploads, hashes.form)
-    hits = upload_hits(asked.rows, hashes, urls, radius, per_shard)
+    hits = upload_hits(asked, hashes, urls, radius, per_shard)
     return publish(output, {"hits": hits, QUARANTINE: rejected}, radius=radius)
 
 

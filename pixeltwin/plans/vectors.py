@@ -8,7 +8,8 @@ from pixeltwin.operators import neighbours
 from pixeltwin.operators.pictures import embeddings, hashes_and_embeddings
 from pixeltwin.operators.points import Points
 from pixeltwin.operators.relational import last_per
-from pixeltwin.plans.full_index import closest_hits, load_index
+from pixeltwin.operators.search import closest_hits
+from pixeltwin.plans.full_index import load_index
 from pixeltwin.runtime import Counted, in_parallel, materialize, spread
 from pixeltwin.sources.database import VectorDatabase
 from pixeltwin.sources.models import Network, NetworkSource, load_network, matrix_table, read_matrix
@@ -146,7 +147,7 @@ def build_vector_index(
     )
     draft = Draft.fresh(spark, output)
     residents = neighbours.in_home_cells(corpus.rows.select("id", "embedding"), centres)
-    draft.write(vectors=residents, centres=matrix_table(spark, centres, "cell"))
+    draft.write(vectors=residents.sortWithinPartitions("cell"), centres=matrix_table(spark, centres, "cell"))
     visits = neighbours.visits_needed(draft.read("vectors"), centres, trials, k, recall)
     return draft.commit(model="vector_index", visits=visits)
 

@@ -7,9 +7,10 @@ and in whether case and trailing spaces count.
 
 import uuid
 from collections.abc import Mapping
-from contextlib import closing
+from contextlib import closing, suppress
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 _COLUMNS = ("url_key", "url", "vector_id", "origin", "category", "saved_micros", "embedding")
@@ -36,12 +37,15 @@ class VectorDatabase:
             "to_json(embedding) AS embedding",
         )
         staging = f"{self.table}_{uuid.uuid4().hex[:12]}"
-        self._write(rows.limit(0), self.table)
+        with suppress(AnalysisException):
+            # Spark refuses to create a table that exists already.
+            self._create(rows, self.table)
+        self._create(rows, staging)
         try:
-            self._write(rows, staging)
-            self._execute(vectors.sparkSession, self._merge_statements(staging))
+            rows.write.jdbc(self.url, staging, "append", {**self.options, "numPartitions": str(self.connections)})
+            self._execute(rows.sparkSession, self._merge_statements(staging))
         finally:
-            self._execute(vectors.sparkSession, [f"DROP TABLE {staging}"])
+            self._execute(rows.sparkSession, [f"DROP TABLE {staging}"])
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Read the table in parallel, as sixteen ranges of keys."""
@@ -56,9 +60,11 @@ class VectorDatabase:
             "from_json(embedding, 'array<float>') AS embedding",
         )
 
-    def _write(self, rows: DataFrame, table: str) -> None:
-        layout = {"createTableColumnTypes": "url_key VARCHAR(64)", "numPartitions": str(self.connections)}
-        rows.write.jdbc(self.url, table, "append", {**self.options, **layout})
+    def _create(self, like: DataFrame, table: str) -> None:
+        """Create an empty table with a unique key, so that a task that Spark runs twice cannot add a row twice."""
+        options = {**self.options, "createTableColumnTypes": "url_key VARCHAR(64)"}
+        like.limit(0).write.jdbc(self.url, table, "errorifexists", options)
+        self._execute(like.sparkSession, [f'CREATE UNIQUE INDEX {table.rpartition(".")[2]}_key ON {table} ("url_key")'])
 
     def _merge_statements(self, staging: str) -> list[str]:
         target, columns = self.table, ", ".join(f'"{column}"' for column in _COLUMNS)
@@ -68,7 +74,6 @@ class VectorDatabase:
         )
         same_key = f's."url_key" = {target}."url_key"'
         return [
-            f'CREATE INDEX {staging.rpartition(".")[2]}_key ON {staging} ("url_key")',
             f"DELETE FROM {target} WHERE EXISTS (SELECT 1 FROM {staging} s WHERE {same_key} AND ({is_later}))",
             f"INSERT INTO {target} ({columns}) SELECT {columns} FROM {staging} s "
             f"WHERE NOT EXISTS (SELECT 1 FROM {target} WHERE {same_key})",

@@ -117,7 +117,7 @@ class Draft(Snapshot):
         self._register(name, rows.schema, folder)
         return self._read(rows.schema, [folder])
 
-    def screen(self, name: str, rows: DataFrame, identity: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    def screen(self, name: str, rows: DataFrame, identity: Sequence[str]) -> tuple[Counted, DataFrame]:
         """In one pass, add rows whose ``reason`` is null to a table and the others to the quarantine.
 
         The quarantine shows the identity columns and the reason. Returns both sets of new rows, read back.
@@ -132,7 +132,7 @@ class Draft(Snapshot):
         accepted, rejected = (f"{folder}/accepted=true", counts["good"]), (f"{folder}/accepted=false", counts["bad"])
         self._register(name, good, accepted)
         self._register(QUARANTINE, bad, rejected)
-        return self._read(good, [accepted]), self._read(bad, [rejected])
+        return Counted(self._read(good, [accepted]), counts["good"]), self._read(bad, [rejected])
 
     def compact(self, **mergers: Callable[[DataFrame], DataFrame]) -> None:
         """Rewrite the small, recent folders of often-appended tables as one, through the table's merger if given."""

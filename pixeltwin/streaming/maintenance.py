@@ -5,6 +5,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pixeltwin.operators.archive import checked_hashes, latest_per_url
 from pixeltwin.operators.ownership import deleted_images, refused_requests
+from pixeltwin.operators.pruning import pruned, worth_pruning
+from pixeltwin.runtime import Counted, materialize
 from pixeltwin.sources.snapshots import Draft, Snapshot, publish
 from pixeltwin.sources.tables import SCHEMAS
 from pixeltwin.streaming.runner import start
@@ -30,6 +32,14 @@ def read_fingerprints(snapshot: Snapshot) -> DataFrame:
     return current.select("url", "seq", "hash_size", "hash_hex", "indexed_at")
 
 
+def _targeted_records(owners: Counted, requests: Counted) -> DataFrame:
+    """Cut a large ownership table down to the records that a micro-batch can concern."""
+    if not worth_pruning(owners.n_rows, requests.n_rows):
+        return owners.rows
+    targets = Counted(requests.rows.selectExpr("target_id AS image_uid", "target_id AS owner_id"), requests.n_rows)
+    return materialize(pruned(owners, targets, "image_uid").union(pruned(owners, targets, "owner_id")).distinct()).rows
+
+
 def start_deletions(requests: DataFrame, owners: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
     """Apply delete requests to a stored copy of the ownership table, which the first start makes.
 
@@ -42,10 +52,10 @@ def start_deletions(requests: DataFrame, owners: DataFrame, output: str, interva
     def check(batch: DataFrame) -> DataFrame:
         return batch.selectExpr("*", "if(target_kind IN ('image', 'owner'), NULL, 'unknown_kind') AS reason")
 
-    def step(draft: Draft, accepted: DataFrame, rejected: DataFrame) -> None:
-        records = draft.read("owners")
-        refused = refused_requests(accepted, records).unionByName(rejected)
-        draft.append(removed=deleted_images(accepted, records), refused=refused)
+    def step(draft: Draft, accepted: Counted, rejected: DataFrame) -> None:
+        records = _targeted_records(draft.counted("owners"), accepted)
+        refused = refused_requests(accepted.rows, records).unionByName(rejected)
+        draft.append(removed=deleted_images(accepted.rows, records), refused=refused)
 
     arriving = requests.dropDuplicates(["delete_id"])
     return start(arriving, output, check, requests.columns, step, interval, {"removed": lambda rows: rows.distinct()})

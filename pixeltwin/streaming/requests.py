@@ -12,13 +12,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pixeltwin.functions.hashes import DEFAULT_RADIUS, FULL_SIZE
 from pixeltwin.operators.archive import checked_hashes
-from pixeltwin.operators.hamming_join import Hashes, HashForm, searchable, within
+from pixeltwin.operators.hamming_join import within
+from pixeltwin.operators.hash_keys import Hashes, HashForm, searchable
 from pixeltwin.operators.ownership import first_claims
 from pixeltwin.operators.relational import aggregate, first_per, union_all
 from pixeltwin.operators.search import checked_requests, hand_out, verdicts
 from pixeltwin.operators.skew import lookup
 from pixeltwin.plans.full_index import load_index
-from pixeltwin.runtime import materialize
+from pixeltwin.runtime import Counted, materialize
 from pixeltwin.sources.snapshots import Draft, Snapshot
 from pixeltwin.streaming.runner import start
 
@@ -43,15 +44,15 @@ def _check_full_size(batch: DataFrame) -> DataFrame:
     return checked_hashes(batch.select(*_IDENTITY), [FULL_SIZE])
 
 
-def _verdicts(accepted: DataFrame, rejected: DataFrame, index: str) -> DataFrame:
+def _verdicts(accepted: Counted, rejected: DataFrame, index: str) -> DataFrame:
     """Answer from a stored index of both hash sizes. It is opened anew each time, so it may be rebuilt meanwhile."""
-    return verdicts(union_all([accepted, rejected]), partial(load_index, accepted.sparkSession, index))
+    return verdicts(union_all([accepted.rows, rejected]), partial(load_index, rejected.sparkSession, index))
 
 
 def start_verdicts(requests: DataFrame, index: str, output: str, interval: str | None = None) -> StreamingQuery:
     """Append one row to ``verdicts`` for every request: its nearest archived picture, 'not_found' or 'invalid'."""
 
-    def step(draft: Draft, accepted: DataFrame, rejected: DataFrame) -> None:
+    def step(draft: Draft, accepted: Counted, rejected: DataFrame) -> None:
         draft.append(verdicts=_verdicts(accepted, rejected, index).drop("requested_at"))
 
     return start(_once(requests), output, _check_any_size, _IDENTITY, step, interval)
@@ -69,7 +70,7 @@ def _add_up_hours(hours: DataFrame) -> DataFrame:
 def start_match_rate(requests: DataFrame, index: str, output: str, interval: str | None = None) -> StreamingQuery:
     """Keep ``hours`` up to date: per UTC hour, how many requests came, were invalid and found a picture."""
 
-    def step(draft: Draft, accepted: DataFrame, rejected: DataFrame) -> None:
+    def step(draft: Draft, accepted: Counted, rejected: DataFrame) -> None:
         tallies = _verdicts(accepted, rejected, index).selectExpr(
             "timestamp_seconds(unix_seconds(requested_at) - pmod(unix_seconds(requested_at), 3600)) AS hour_start",
             "1L AS n_requests",
@@ -97,9 +98,9 @@ def start_owner_alerts(
     """Append to ``alerts`` whenever a request looks like a registered picture, naming who registered it first."""
     claimed = Hashes.of(first_claims(archive, owners))
 
-    def step(draft: Draft, accepted: DataFrame, _: DataFrame) -> None:
-        hits = within(Hashes.distinct(accepted), claimed, radius)
-        alerts = hand_out(accepted.select("request_id", "hash_hex"), hits)
+    def step(draft: Draft, accepted: Counted, _: DataFrame) -> None:
+        hits = within(Hashes.distinct(accepted.rows), claimed, radius)
+        alerts = hand_out(accepted.rows.select("request_id", "hash_hex"), hits, largest=accepted.n_rows)
         draft.append(alerts=alerts.select("request_id", "hash_hex", "distance", "image_uid", "owner_id"))
 
     return start(_once(requests), output, _check_full_size, _IDENTITY, step, interval)
@@ -141,9 +142,9 @@ def _offers_of_similar(new_firsts: Hashes, firsts: Hashes, radius: int) -> DataF
     )
 
 
-def _search_then_add(radius: int, draft: Draft, accepted: DataFrame, _: DataFrame) -> None:
+def _search_then_add(radius: int, draft: Draft, accepted: Counted, _: DataFrame) -> None:
     columns, n_known = ["hash_hex", *_REQUEST_ORDER], draft.n_rows("firsts")
-    askers = accepted.select(*columns)
+    askers = accepted.rows.select(*columns)
     contenders = askers.selectExpr("*", "true AS is_new")
     if n_known:
         known = draft.read("firsts").join(askers.select("hash_hex").distinct(), "hash_hex", "left_semi")

@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from pixeltwin.runtime import Counted
 from pixeltwin.sources.files import Folder
 from pixeltwin.sources.snapshots import Draft, Snapshot
 from pixeltwin.sources.tables import SCHEMAS
@@ -18,7 +19,7 @@ _PARTITIONS = "spark.sql.shuffle.partitions"
 _STARTING = threading.Lock()
 
 # Adds a micro-batch's accepted and rejected rows to the draft of the next commit.
-Step = Callable[[Draft, DataFrame, DataFrame], None]
+Step = Callable[[Draft, Counted, DataFrame], None]
 
 
 def read_landing(spark: SparkSession, landing: str, table: str, files_per_batch: int | None = None) -> DataFrame:

@@ -6,12 +6,13 @@ from pyspark.sql.streaming import StreamingQuery
 from pixeltwin.functions.hashes import DEFAULT_RADIUS, FULL_SIZE
 from pixeltwin.operators.logs import NOT_FOUND, is_shown
 from pixeltwin.operators.pictures import checked_fingerprints
+from pixeltwin.operators.pruning import pruned
 from pixeltwin.operators.relational import aggregate, last_per, union_all
 from pixeltwin.operators.skew import lookup
 from pixeltwin.plans.ingest import with_checksum
 from pixeltwin.plans.sharded_index import load_shards, upload_hits
-from pixeltwin.runtime import materialize
-from pixeltwin.sources.objects import ObjectSource, open_objects
+from pixeltwin.runtime import Counted, materialize
+from pixeltwin.sources.objects import ObjectSource, ObjectStore, open_objects
 from pixeltwin.sources.snapshots import Draft, Snapshot
 from pixeltwin.streaming.runner import start
 
@@ -24,6 +25,16 @@ REPEATS = (
 PICKS = {"last": "max_by(url, rank)", "best": "min_by(url, rank)"}
 
 
+def _copy_matches(draft: Draft, store: ObjectStore, shown: Counted) -> DataFrame:
+    """Add the shown pictures that are not there yet to ``matched_files``, and give each row its file's ``sha256``."""
+    wanted = shown.rows.where("url IS NOT NULL").select("url").distinct()
+    if "matched_files" in draft:
+        wanted = wanted.join(pruned(draft.counted("matched_files"), shown, "url"), "url", "left_anti")
+    draft.append(matched_files=with_checksum(store.fetch(wanted, shown.n_rows)))
+    copied = pruned(draft.counted("matched_files"), shown, "url").select("url", "sha256")
+    return lookup(shown.rows, copied, ["url"], "left", shown.n_rows)
+
+
 def start_upload_matching(
     uploads: DataFrame,
     index: str,
@@ -43,16 +54,12 @@ def start_upload_matching(
     store = open_objects(spark, objects)
     Snapshot.load(spark, index, hash_size=hash_size, rounded=True)
 
-    def step(draft: Draft, accepted: DataFrame, rejected: DataFrame) -> None:
+    def step(draft: Draft, accepted: Counted, rejected: DataFrame) -> None:
         hits = draft.add("hits", upload_hits(accepted, *load_shards(spark, index, hash_size), radius))
         shown = aggregate(hits, ["upload_id"], "count(*) AS n_hits", f"if({is_shown(picked)}, {picked}, NULL) AS url")
-        shown, n_shown = materialize(shown)
-        wanted = shown.where("url IS NOT NULL").select("url").distinct()
-        if "matched_files" in draft:
-            wanted = wanted.join(draft.read("matched_files").select("url"), "url", "left_anti")
-        draft.append(matched_files=with_checksum(store.fetch(wanted, n_shown)))
-        shown = lookup(shown, draft.read("matched_files").select("url", "sha256"), ["url"], "left", n_shown)
-        answers = union_all([accepted, rejected]).join(shown, "upload_id", "left").selectExpr(
+        shown = _copy_matches(draft, store, materialize(shown))
+        answers = union_all([accepted.rows, rejected]).join(shown, "upload_id", "left")
+        answers = answers.selectExpr(
             "upload_id",
             "CASE WHEN reason IS NOT NULL THEN 'rejected' WHEN url IS NULL THEN 'not_found' ELSE 'found' END AS status",
             f"coalesce(url, '{NOT_FOUND}') AS answer",
@@ -94,9 +101,9 @@ def start_repeat_tracking(
     rewrites the repeats only of the pictures that it brings.
     """
 
-    def step(draft: Draft, accepted: DataFrame, _: DataFrame) -> None:
+    def step(draft: Draft, accepted: Counted, _: DataFrame) -> None:
         has_history = "tallies" in draft
-        singles = accepted.selectExpr(
+        singles = accepted.rows.selectExpr(
             "hash_hex",
             "owner_id",
             "1L AS n_uploads",

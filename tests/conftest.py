@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests import datasets
-from tests.support import tiny_limits
+from tests.support import plan_of, tiny_limits
 
 
 def pytest_addoption(parser):
@@ -16,7 +16,7 @@ def pytest_addoption(parser):
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*,2]")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "6g")
@@ -50,3 +50,12 @@ def empty_data(tmp_path_factory) -> str:
 def as_if_huge():
     with tiny_limits():
         yield
+
+
+@pytest.fixture
+def checkpointed_plans(spark, monkeypatch) -> list[str]:
+    """The plans behind all the checkpoints that a test makes, which its final plan no longer shows."""
+    plans, frame_type = [], type(spark.range(0))
+    checkpoint = frame_type.checkpoint
+    monkeypatch.setattr(frame_type, "checkpoint", lambda rows: plans.append(plan_of(rows)) or checkpoint(rows))
+    return plans

@@ -22,7 +22,9 @@ TINY_LIMITS = {
     "TASK_EDGES": 40,
     "TILE_ROWS": 32,
     "CELL_ROWS": 16,
-    "PRUNE_ABOVE": 0,
+    "SCANNED_PROBES": 0,
+    "LARGE_TABLE_ROWS": 0,
+    "SPREAD_ABOVE_KEYS": 0,
     "FEW_VISITS": 0,
     "SAMPLE_ROWS": 150,
     "MAX_FOLDERS": 1,
@@ -65,6 +67,10 @@ def frame(spark: SparkSession, **columns) -> DataFrame:
     return spark.createDataFrame(pa.table({name: list(values) for name, values in columns.items()}))
 
 
+def plan_of(rows: DataFrame) -> str:
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         for table in SCHEMAS:

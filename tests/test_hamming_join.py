@@ -3,7 +3,8 @@ import random
 import pytest
 
 from pixeltwin.functions.hashes import hex_length
-from pixeltwin.operators.hamming_join import Hashes, HashForm, choose_tiers, nearest, own_keys, pairs, within
+from pixeltwin.operators.hamming_join import nearest, pairs, within
+from pixeltwin.operators.hash_keys import Hashes, HashForm, choose_tiers, own_keys
 from tests.brute_force import apart, rounded
 from tests.datasets import flipped, related_hashes
 from tests.support import frame, tuples
@@ -57,6 +58,19 @@ def test_a_hot_bucket_is_split_without_losing_or_repeating_pairs(spark, as_if_hu
     assert sorted((min(a, b), max(a, b), d) for a, b, d in found(hits)) == expected
 
 
+def test_a_hash_that_most_probes_hit_is_measured_in_many_tasks(spark):
+    session, rng = spark.newSession(), random.Random(5)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    stored = [rng.getrandbits(1024) for _ in range(100)]
+    probes = {flipped(stored[0], 5, 1024, rng) for _ in range(1000)} | set(stored)
+    hits = within(hashes_of(session, probes), hashes_of(session, stored), 10)
+    assert len(hits.collect()) == len(probes)
+    assert "skew=true" in hits._jdf.queryExecution().executedPlan().toString()
+
+
 def test_blank_margins_do_not_make_hashes_share_keys(spark):
     rng = random.Random(4)
     frame_mask = sum(0x00FFFF00 << 32 * row for row in range(6, 26))

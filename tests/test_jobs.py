@@ -3,9 +3,10 @@
 from collections import Counter
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from pixeltwin.operators import hamming_join
+from pixeltwin.operators import pruning
 from pixeltwin.plans import full_index, maintenance, sharded_index, vectors
 from pixeltwin.queries.owners import DELETE_IMAGES_SQL, DELETE_OWNER_IMAGES_SQL, INDEX_AFTER_DELETES_SQL
 from pixeltwin.queries.searches import INDEXED_RANGE_SEARCH_SQL
@@ -13,7 +14,7 @@ from pixeltwin.queries.updates import INDEX_APPEND_SQL
 from pixeltwin.sources.snapshots import QUARANTINE, IncompatibleSnapshot, Snapshot
 from pixeltwin.sources.tables import SCHEMAS, read_table
 from tests.brute_force import BruteForce, apart, grey, picture_hash, rounded
-from tests.support import Stopped, assert_same_rows, run_sql, stop_at_commit, tuples
+from tests.support import Stopped, assert_same_rows, plan_of, run_sql, stop_at_commit, tuples
 
 
 @pytest.fixture(scope="module")
@@ -35,6 +36,20 @@ def reasons(rows) -> Counter:
     return Counter(reason for (reason,) in tuples(rows.select("reason")))
 
 
+def test_an_index_is_the_same_when_tasks_fail_half_way_and_are_retried(collection, expected, tmp_path):
+    def fail_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("simulated loss of an executor")
+
+    spark, *inputs = collection
+    manifest, files = (rows.repartition(3).mapInArrow(fail_once, rows.schema) for rows in inputs)
+    index = full_index.build_full_index(spark, manifest, files, tmp_path)
+    catalog = expected.build_full_index()
+    assert_same_rows(index.read("catalog_32").select("hash_hex", "n_urls", "first_url", "last_url"), catalog)
+    assert index.n_rows("fingerprints") == sum(row[1] for row in catalog)
+
+
 def test_searches_refuse_an_index_of_another_size_rounding_or_radius(tables, tmp_path):
     full, sharded, output = (str(tmp_path / name) for name in ("full", "sharded", "hits"))
     full_index.index_archive(tables["archive_hashes"], full, sizes=[8], max_radius=4)
@@ -57,14 +72,12 @@ def test_an_index_serves_radii_below_its_own_and_quarantines_other_requests(tabl
     assert reasons(answered.read(QUARANTINE)) == {"other_hash_size": 107, "invalid_hash": 11}
 
 
-def test_a_few_probes_are_pushed_into_the_scans_of_a_large_index(spark, tables, odd_data, tmp_path, monkeypatch):
-    monkeypatch.setattr(hamming_join, "LOOKUP_FROM_ROWS", 0)
+def test_a_few_probes_are_pushed_into_a_large_index(spark, tables, odd_data, tmp_path, monkeypatch, checkpointed_plans):
+    monkeypatch.setattr(pruning, "LARGE_TABLE_ROWS", 0)
     full_index.index_archive(tables["archive_hashes"], tmp_path)
-    hits = full_index.request_hits(
-        tables["search_requests"].where("request_id > 990"), full_index.load_index(spark, tmp_path)
-    )
-    plan = spark._jvm.PythonSQLUtils.explainString(hits._jdf.queryExecution(), "formatted")
-    assert "EqualTo(key," in plan and "EqualTo(hash_id," in plan
+    few = tables["search_requests"].where("request_id > 990")
+    hits = full_index.request_hits(few, full_index.load_index(spark, tmp_path))
+    assert "EqualTo(key," in checkpointed_plans[-1] and "EqualTo(hash_id," in plan_of(hits)
     assert_same_rows(hits, run_sql(odd_data, f"FROM ({INDEXED_RANGE_SEARCH_SQL}) WHERE request_id > 990"))
 
 

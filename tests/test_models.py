@@ -11,7 +11,7 @@ from pixeltwin.operators.shards import valid_decimals
 from pixeltwin.plans import buckets
 from pixeltwin.plans.learning import copy_probability
 from pixeltwin.plans.training import loss_gradient, train_ranking_network
-from pixeltwin.plans.vectors import embed_pictures
+from pixeltwin.plans.vectors import build_vector_index, embed_pictures, search_vector_index
 from pixeltwin.sources.models import load_network
 from pixeltwin.sources.snapshots import Snapshot
 from pixeltwin.sources.tables import read_table
@@ -82,6 +82,17 @@ def test_cells_prune_clustered_vectors_without_losing_a_pair(spark, as_if_huge):
     assert_same_rows(neighbours.exact_neighbours(Points.of(rows), Points.of(rows), k=25), nearest)
 
 
+def test_one_probe_reads_only_its_cells_of_a_stored_index(spark, tmp_path, as_if_huge, checkpointed_plans):
+    rng = np.random.default_rng(2)
+    points = np.repeat(rng.normal(size=(30, 8)) * 9, 30, axis=0) + rng.normal(size=(900, 8))
+    rows = frame(spark, id=range(len(points)), embedding=points.tolist())
+    assert build_vector_index(Points.of(rows), tmp_path).properties["visits"] < 10
+    found = search_vector_index(tmp_path, Points.of(rows.where("id = 0")), visits=10)
+    assert "EqualTo(cell," in checkpointed_plans[-1]
+    nearest = np.argsort(vector_distances(points[0], points))[:10]
+    assert_same_rows(found.select("rank", "match_id"), enumerate(nearest, 1))
+
+
 def test_the_network_gradient_matches_finite_differences():
     rng = np.random.default_rng(2)
     weights, views = np.float64(RankingNetwork.untrained(1).weights), rng.integers(0, 256, (4, 5, 32, 32))

@@ -3,8 +3,10 @@ import random
 import pytest
 
 from pixeltwin.operators.ordering import numbered, with_previous
+from pixeltwin.operators.pruning import pruned
 from pixeltwin.operators.relational import top_per
 from pixeltwin.operators.skew import hot_groups, lookup, split_groups
+from pixeltwin.runtime import Counted
 from tests.support import assert_same_rows, frame
 
 N_ROWS = 900
@@ -47,6 +49,13 @@ def test_previous_rows_carry_across_slices(skewed, as_if_huge):
     assert_same_rows(with_previous(skewed, ["key"], ["id"], ["id", "score"]), plain)
 
 
+@pytest.mark.parametrize("column, n_wanted", [("id", 0), ("id", 5), ("id", 300), ("key", 5)])
+def test_pruning_keeps_exactly_the_wanted_values(skewed, as_if_huge, column, n_wanted):
+    wanted = skewed.where(f"id < {n_wanted} AND key IS NOT NULL")
+    kept = pruned(Counted(skewed, N_ROWS), Counted(wanted, n_wanted), column)
+    assert_same_rows(kept, skewed.join(wanted, column, "left_semi").select(skewed.columns))
+
+
 def test_top_rows_are_trimmed_before_the_shuffle(skewed):
     plan = top_per(skewed, ["key"], ["id"], 10)._jdf.queryExecution().executedPlan().toString()
     assert "10, Partial" in plan

@@ -17,6 +17,9 @@ import numpy as np
 PNG_SIGNATURE = b"\x89PNG\r\n\x1a\n"
 PHOTO_SIGNATURES = (b"\xff\xd8\xff", b"GIF8")
 
+# A small file can inflate to a picture that no executor has the memory for. Those count as unreadable.
+MAX_PNG_PIXELS = 1 << 27
+
 # Samples per pixel for each PNG colour type: grey, RGB, palette, grey with alpha, RGBA.
 _PNG_SAMPLES = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}
 _PNG_PALETTE = 3
@@ -27,6 +30,9 @@ _PNG_PASSES = {
     1: [(0, 0, 8, 8), (0, 4, 8, 8), (4, 0, 8, 4), (0, 2, 4, 4), (2, 0, 4, 2), (0, 1, 2, 2), (1, 0, 2, 1)],
 }
 
+_BMP_BIT_FIELDS = 3
+_BYTE_MASKS = (0xFF, 0xFF00, 0xFF0000, 0xFF000000)
+
 _DAMAGE = (ValueError, LookupError, struct.error, zlib.error)
 
 # The filter type of each scanline, and its bytes as (rows, pixels, bytes per pixel).
@@ -59,9 +65,10 @@ def _open_png(data: bytes) -> tuple[list[Scanlines], Callable[[], np.ndarray]]:
         chunks[kind].append(body)
     width, height, depth, colour, _, _, interlace = struct.unpack(">IIBBBBB", chunks[b"IHDR"][0])
     samples = _PNG_SAMPLES[colour]
-    if not width or not height or depth not in (1, 2, 4, 8, 16):
+    if not 0 < width * height <= MAX_PNG_PIXELS or depth not in (1, 2, 4, 8, 16):
         raise ValueError("bad PNG header")
-    stream = np.frombuffer(zlib.decompress(b"".join(chunks[b"IDAT"])), np.uint8)
+    most_bytes = height * width * (2 * samples + 1)
+    stream = np.frombuffer(zlib.decompressobj().decompress(b"".join(chunks[b"IDAT"]), most_bytes), np.uint8)
     blocks, grids = [], []
     for top, left, down, across in _PNG_PASSES[interlace]:
         n_rows, n_columns = len(range(top, height, down)), len(range(left, width, across))
@@ -119,20 +126,25 @@ def _unfilter(blocks: Sequence[Scanlines]) -> None:
 
 
 def _decode_bmp(data: bytes) -> np.ndarray:
-    offset, header_size, width, height, _, depth, compression = struct.unpack_from("<IIiiHHI", data, 10)
-    plain_masks = compression == 3 and depth == 32 and struct.unpack_from("<III", data, 54) == (0xFF0000, 0xFF00, 0xFF)
-    if header_size < 40 or width <= 0 or not height or depth not in (1, 4, 8, 24, 32):
+    offset, header_size = struct.unpack_from("<II", data, 10)
+    is_old = header_size == 12
+    width, height, _, depth = struct.unpack_from("<HHHH" if is_old else "<iiHH", data, 18)
+    compression = 0 if is_old else struct.unpack_from("<I", data, 30)[0]
+    if offset < 14 + header_size or width <= 0 or not height or depth not in (1, 4, 8, 24, 32):
         raise ValueError("bad BMP header")
-    if compression and not plain_masks:
+    channels = [0, 1, 2]
+    if compression == _BMP_BIT_FIELDS and depth == 32:
+        channels = [_BYTE_MASKS.index(mask) for mask in reversed(struct.unpack_from("<III", data, 54))]
+    elif compression:
         raise ValueError("compressed BMP")
     stride = (width * depth + 31) // 32 * 4
     rows = np.frombuffer(data[offset : offset + stride * abs(height)], np.uint8).reshape(abs(height), stride)
     if height > 0:
         rows = rows[::-1]
     if depth > 8:
-        return rows[:, : width * depth // 8].reshape(len(rows), width, -1)[..., :3]
-    palette = data[14 + header_size : offset]
-    colours = np.frombuffer(palette, np.uint8, len(palette) // 4 * 4).reshape(-1, 4)[:, :3]
+        return rows[:, : width * depth // 8].reshape(len(rows), width, -1)[..., channels]
+    palette, entry = data[14 + header_size : offset], 3 if is_old else 4
+    colours = np.frombuffer(palette, np.uint8, len(palette) // entry * entry).reshape(-1, entry)[:, :3]
     return colours.take(_unpack_samples(rows, depth, width), axis=0)
 
 

@@ -5,7 +5,8 @@ Cutting the bits into r+1 bands is the simplest such family. When the bands get
 hashes apart, as with radius 10 on 64 bits, deeper families trade more masks for far fewer chance
 agreements (Pagh, "Locality-sensitive hashing without false negatives", SODA 2016).
 
-Masks are Python integers. Bits are dealt out at random, so no mask falls wholly into a blank margin.
+Masks are Python integers. Bits are dealt out like cards, one to each part in a random order, so every mask
+gets its share of whichever region of the picture is not blank.
 """
 
 from collections.abc import Sequence
@@ -70,11 +71,12 @@ def covering_masks(positions: Sequence[int], radius: int, depth: int) -> list[in
     """
     if depth == 0:
         return [0]
-    rng = np.random.default_rng(_SEED)
-    remaining = rng.permutation(np.asarray(positions))
+    rng, layout = np.random.default_rng(_SEED), _layout(len(positions), radius, depth)
+    hands = [min(len(layout), len(positions) - start) for start in range(0, len(positions), len(layout))]
+    part_of_bit = np.concatenate([rng.permutation(hand) for hand in hands])
     masks = []
-    for bits, dimension in _layout(len(positions), radius, depth):
-        part, remaining = remaining[:bits], remaining[bits:]
+    for number, (bits, dimension) in enumerate(layout):
+        part = np.asarray(positions)[part_of_bit == number]
         masks += [_as_mask(part[members]) for members in _part_masks(bits, dimension, rng)]
     return masks
 

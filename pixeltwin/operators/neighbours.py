@@ -42,8 +42,8 @@ CELL_ROWS = 4_096
 # Bounds the centres, which every task holds, and the sample that they are drawn from.
 MAX_CELLS = 65_536
 
-# Comparing a row with this many probes costs less than finding its cell and shuffling it there.
-SCANNED_PROBES = 8_192
+# Comparing a row with this many probes costs about as much as taking it through the cells.
+SCANNED_PROBES = 32_768
 
 # Up to this many visits in all are made at once, without first bounding them by the home cell.
 FEW_VISITS = 100_000

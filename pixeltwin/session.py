@@ -1,6 +1,6 @@
 """A Spark session with the settings that suit these jobs."""
 
-from pyspark import SparkConf
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
@@ -22,6 +22,8 @@ def start_session(name: str = "pixeltwin") -> SparkSession:
     """Return the active session, or start one. Settings given to ``spark-submit`` win over the defaults."""
     if (active := SparkSession.getActiveSession()) is not None:
         return active
+    # SparkConf sees the submitted settings only once the JVM is connected.
+    SparkContext._ensure_initialized()
     conf = SparkConf()
     for key, value in {"spark.app.name": name, **DEFAULTS}.items():
         conf.setIfMissing(key, value)

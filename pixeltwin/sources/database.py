@@ -6,7 +6,7 @@ and in whether case and trailing spaces count.
 """
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from contextlib import closing, suppress
 from dataclasses import dataclass, field
 
@@ -16,6 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 _COLUMNS = ("url_key", "url", "vector_id", "origin", "category", "saved_micros", "embedding")
 
 
+def _quoted(columns: Sequence[str]) -> str:
+    return ", ".join(f'"{column}"' for column in columns)
+
+
 @dataclass(frozen=True)
 class VectorDatabase:
     """A JDBC url, the name of the table, and connection options such as ``user`` and ``password``."""
@@ -39,8 +43,10 @@ class VectorDatabase:
         staging = f"{self.table}_{uuid.uuid4().hex[:12]}"
         with suppress(AnalysisException):
             # Spark refuses to create a table that exists already.
-            self._create(rows, self.table)
-        self._create(rows, staging)
+            self._create(rows, self.table, ["url_key"])
+        # A task that Spark runs twice may stage its rows twice. The merge takes the copy with the smaller token.
+        rows = rows.selectExpr("*", "reflect('java.util.UUID', 'randomUUID') AS token")
+        self._create(rows, staging, ["url_key", "token"])
         try:
             rows.write.jdbc(self.url, staging, "append", {**self.options, "numPartitions": str(self.connections)})
             self._execute(rows.sparkSession, self._merge_statements(staging))
@@ -60,14 +66,14 @@ class VectorDatabase:
             "from_json(embedding, 'array<float>') AS embedding",
         )
 
-    def _create(self, like: DataFrame, table: str) -> None:
-        """Create an empty table with a unique key, so that a task that Spark runs twice cannot add a row twice."""
-        options = {**self.options, "createTableColumnTypes": "url_key VARCHAR(64)"}
+    def _create(self, like: DataFrame, table: str, key: Sequence[str]) -> None:
+        options = {**self.options, "createTableColumnTypes": ", ".join(f"{column} VARCHAR(64)" for column in key)}
         like.limit(0).write.jdbc(self.url, table, "errorifexists", options)
-        self._execute(like.sparkSession, [f'CREATE UNIQUE INDEX {table.rpartition(".")[2]}_key ON {table} ("url_key")'])
+        index = f"{table.rpartition('.')[2]}_key"
+        self._execute(like.sparkSession, [f"CREATE UNIQUE INDEX {index} ON {table} ({_quoted(key)})"])
 
     def _merge_statements(self, staging: str) -> list[str]:
-        target, columns = self.table, ", ".join(f'"{column}"' for column in _COLUMNS)
+        target, columns = self.table, _quoted(_COLUMNS)
         is_later = (
             f's."saved_micros" > {target}."saved_micros" OR '
             f's."saved_micros" = {target}."saved_micros" AND s."vector_id" > {target}."vector_id"'
@@ -76,7 +82,8 @@ class VectorDatabase:
         return [
             f"DELETE FROM {target} WHERE EXISTS (SELECT 1 FROM {staging} s WHERE {same_key} AND ({is_later}))",
             f"INSERT INTO {target} ({columns}) SELECT {columns} FROM {staging} s "
-            f"WHERE NOT EXISTS (SELECT 1 FROM {target} WHERE {same_key})",
+            f"WHERE NOT EXISTS (SELECT 1 FROM {target} WHERE {same_key}) "
+            f'AND NOT EXISTS (SELECT 1 FROM {staging} t WHERE t."url_key" = s."url_key" AND t."token" < s."token")',
         ]
 
     def _execute(self, spark: SparkSession, statements: list[str]) -> None:

@@ -136,7 +136,7 @@ class ObjectFolder:
         return self._open(keys, n_keys, with_bytes=True)
 
     def pictures(self, keys: DataFrame, n_keys: int | None = None) -> DataFrame:
-        return self.fetch(keys)
+        return self.fetch(keys, n_keys)
 
     def all_pictures(self, spark: SparkSession) -> DataFrame:
         return self.fetch(self.keys(spark))
@@ -211,9 +211,9 @@ def read_probes(spark: SparkSession, source: str, photos: bool = False) -> DataF
     source = str(source).rstrip("/")
     if source.endswith(".parquet"):
         return read_as(spark, source, "uploads")
-    store = PhotoFolder if photos else ObjectFolder
     if not Folder(spark, source).is_single_file():
-        return store(source).all_pictures(spark).withColumnRenamed("url", "upload_id")
+        store = PhotoFolder(source) if photos else ObjectFolder(source)
+        return store.all_pictures(spark).withColumnRenamed("url", "upload_id")
     folder, name = os.path.dirname(source) or ".", os.path.basename(source)
     if photos:
         picture = PhotoFolder(folder).all_pictures(spark, under=name)

@@ -1,3 +1,4 @@
+import struct
 import sys
 from types import SimpleNamespace
 
@@ -6,6 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from pixeltwin.functions import codecs
 from pixeltwin.functions.codecs import decode_files
 from tests.encoders import bmp, png
 
@@ -46,6 +48,19 @@ def test_bmps_decode_in_either_row_order(top_down):
     assert_decodes(files, [*(picture[..., :3] for picture in pictures), palette[indexes[..., 0]]])
 
 
+def test_bmps_with_the_old_header_or_bit_fields_decode():
+    picture = noise(3, 4, 4)
+    old = b"BM" + struct.pack("<IIIIHHHH", 62, 0, 26, 12, 4, 3, 1, 24) + picture[::-1, :, :3].tobytes()
+    header = struct.pack("<IIIIiiHHI20x", 114, 0, 66, 40, 4, -3, 1, 32, 3)
+    masked = b"BM" + header + struct.pack("<III", 0xFF00, 0xFF0000, 0xFF000000) + picture.tobytes()
+    assert_decodes([old, masked], [picture[..., :3], picture[..., :0:-1]])
+
+
+def test_a_png_too_large_to_hold_is_unreadable(monkeypatch):
+    monkeypatch.setattr(codecs, "MAX_PNG_PIXELS", 24)
+    assert decode_files([png(noise(5, 5, 1))]) == [None]
+
+
 @pytest.mark.parametrize("encode", [png, bmp])
 def test_a_file_cut_anywhere_is_unreadable(encode):
     whole = encode(noise(5, 5, 3))

@@ -65,6 +65,11 @@ def test_covering_masks_cover_wide_hashes(n_bits, radius, depth, rng):
     assert any(not mask & difference for mask in covering_masks(range(n_bits), radius, depth))
 
 
+def test_every_band_gets_its_share_of_a_narrow_strip():
+    three_rows = (2**96 - 1) << 480
+    assert min((mask & three_rows).bit_count() for mask in covering_masks(range(1024), 10, 1)) >= 7
+
+
 def test_sampling_masks_reach_their_recall_at_the_full_radius():
     rng, masks = random.Random(1), sampling_masks(1024, 100, 24, 0.99)
     differences = [flipped(0, 100, 1024, rng) for _ in range(3000)]

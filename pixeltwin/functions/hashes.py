@@ -9,6 +9,7 @@ generation, and bounds and null checks would make the generated methods too long
 from collections.abc import Sequence
 from math import ceil
 
+# The two hash sizes in use, of 64 and 1,024 bits, and the most differing bits that still make a match.
 SHORT_SIZE = 8
 FULL_SIZE = 32
 HASH_SIZES = (SHORT_SIZE, FULL_SIZE)

@@ -2,6 +2,7 @@
 
 from string import ascii_lowercase, ascii_uppercase
 
+# The folders of pictures that owners registered, and of pictures that were uploaded for a search.
 POOL_PREFIX = "pool/"
 UPLOAD_PREFIX = "usr_upload/"
 

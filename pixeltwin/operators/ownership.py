@@ -17,6 +17,7 @@ from pixeltwin.operators.search import hand_out
 from pixeltwin.operators.skew import lookup
 from pixeltwin.runtime import in_parallel, materialize
 
+# The account that may delete other accounts, and that cannot be deleted itself.
 ADMINISTRATOR = "ADMIN"
 
 # Oldest first, records without a time last.

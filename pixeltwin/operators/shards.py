@@ -24,6 +24,7 @@ from pixeltwin.operators.hash_keys import Hashes
 from pixeltwin.operators.ordering import numbered
 from pixeltwin.operators.relational import aggregate, top_per
 
+# The shard of all entries that are alone in their bucket, and how many hits a search keeps of each shard.
 POOL_SHARD = "0"
 HITS_PER_SHARD = 2
 

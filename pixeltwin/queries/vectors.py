@@ -105,6 +105,6 @@ def vector_near_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vector_precision_at_k(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge the embedding model: how often a probe's ten nearest pictures share its category."""
+    """Evaluate the embedding model: how often a probe's ten nearest pictures share its category."""
     probes, corpus = _probes_and_corpus(spark, data_dir, "category IS NOT NULL")
     return neighbours.category_precision(probes, corpus, vectors.DEFAULT_K)

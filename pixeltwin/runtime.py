@@ -5,7 +5,9 @@ import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from math import ceil
+from posixpath import normpath
 from typing import Any, NamedTuple
+from urllib.parse import urlsplit
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -22,7 +24,7 @@ MAX_TASKS = 500_000
 
 
 class Counted(NamedTuple):
-    """Rows that are cheap to read again, and how many there are."""
+    """Rows that are cheap to read again, and their number or an upper bound on it."""
 
     rows: DataFrame
     n_rows: int
@@ -34,9 +36,9 @@ def shared_folder(spark: SparkSession) -> str:
     A cluster has to name a folder that all its machines see. Only a local session may go without.
     """
     context = spark.sparkContext
-    if (in_use := context.getCheckpointDir()) is not None:
+    folder, in_use = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
+    if in_use and (folder is None or normpath(urlsplit(folder).path) in in_use):
         return in_use
-    folder = spark.conf.get(CHECKPOINT_SETTING, None)
     if folder is None:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")

@@ -1,12 +1,13 @@
 """Connected components and hop counts over an edge table ``(a, b)`` of bigint node ids."""
 
-from collections.abc import Iterator
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from pixeltwin.operators.relational import aggregate, union_all
+from pixeltwin.operators.skew import lookup
 from pixeltwin.runtime import materialize, task_count
 
 # The most edges of one graph or component that a single task is given, at 16 bytes each.
@@ -19,40 +20,50 @@ def _indexed(table: pa.Table, start: str, end: str) -> tuple[np.ndarray, np.ndar
     return nodes, *np.split(ends, 2)
 
 
-def _label_components(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    if not (batches := list(batches)):
-        return
-    nodes, a, b = _indexed(pa.Table.from_batches(batches), "a", "b")
-    parent = np.arange(len(nodes))
+def _contract(edges: pa.Table) -> pa.Table:
+    """Give each node the root of its component among these edges: the node of lowest random priority."""
+    nodes, a, b = _indexed(edges, "a", "b")
+    priorities = np.empty(len(nodes), np.int64)
+    priorities[a], priorities[b] = edges["a_priority"].to_numpy(), edges["b_priority"].to_numpy()
+    order = np.argsort(priorities)
+    nodes, places = nodes[order], np.argsort(order)
+    parent, a, b = np.arange(len(nodes)), places[a], places[b]
     while len(a):
         np.minimum.at(parent, np.maximum(a, b), np.minimum(a, b))
         while not np.array_equal(parent, grandparent := parent[parent]):
             parent = grandparent
         apart = parent[a] != parent[b]
         a, b = parent[a[apart]], parent[b[apart]]
-    yield pa.record_batch({"node": nodes, "component": nodes[parent]})
+    return pa.table({"node": nodes, "root": nodes[parent]})
+
+
+def _local_roots(edges: DataFrame, n_bins: int, step: int) -> DataFrame:
+    """Return ``(node, root)`` once for each bin that has the node. A hub's edges are dealt out like any others."""
+    priorities = (f"xxhash64({end}, {step}) AS {end}_priority" for end in "ab")
+    bins = edges.selectExpr("a", "b", *priorities, f"pmod(xxhash64(a, b, {step}), {n_bins}) AS bin").groupBy("bin")
+    return bins.applyInArrow(_contract, "node bigint, root bigint")
 
 
 def connected_components(edges: DataFrame, n_edges: int) -> DataFrame:
     """Return ``(node, component)`` for every node with an edge. A component is named by one of its nodes.
 
-    Each step merges every node into the neighbour with the lowest random priority. That shrinks any graph,
-    long chains included, by a constant factor (Bögeholz, Brand and Todor, ICDE 2020). What is left once it
-    is known to be small is labelled in one task. ``edges`` is read several times and has ``n_edges`` rows.
+    Each step deals the ``n_edges`` edges into bins, contracts every bin on its own, and links the roots that a node
+    got in different bins. Random priorities make that shrink any graph, long chains included, by a constant factor
+    (Bögeholz, Brand and Todor, ICDE 2020), so each step needs fewer bins, down to one for the last few links.
     """
-    merges = []
-    while n_edges > TASK_EDGES:
-        neighbours = edges.selectExpr("stack(4, a, b, b, a, a, a, b, b) AS (node, neighbour)")
-        lowest = f"min_by(neighbour, xxhash64(neighbour, {len(merges)})) AS leader"
-        leaders = materialize(aggregate(neighbours, ["node"], lowest)).rows
-        merges.append(leaders)
-        merged = edges.join(leaders.toDF("a", "a_leader"), "a").join(leaders.toDF("b", "b_leader"), "b")
-        merged = merged.selectExpr("least(a_leader, b_leader) AS a", "greatest(a_leader, b_leader) AS b")
-        edges, n_edges = materialize(merged.where("a != b").distinct())
-
-    labels = edges.select("a", "b").coalesce(1).mapInArrow(_label_components, "node bigint, component bigint")
-    for leaders in reversed(merges):
-        labels = leaders.join(labels.toDF("leader", "component"), "leader", "left")
+    merges, n_bins = [], task_count(edges.sparkSession, n_edges, TASK_EDGES)
+    while n_bins > 1:
+        leader = f"min_by(root, xxhash64(root, {len(merges)})) AS leader"
+        leaders = aggregate(_local_roots(edges, n_bins, len(merges)), ["node"], leader, "collect_set(root) AS roots")
+        merges.append(leaders := materialize(leaders))
+        edges = leaders.rows.selectExpr("leader AS a", "explode(roots) AS b").where("a != b").distinct()
+        if n_edges > TASK_EDGES:
+            edges, n_edges = materialize(edges)
+        n_bins = ceil(n_edges / TASK_EDGES)
+
+    labels = _local_roots(edges, 1, len(merges)).toDF("node", "component")
+    for leaders, n_nodes in reversed(merges):
+        labels = lookup(leaders.drop("roots"), labels.toDF("leader", "component"), ["leader"], "left", n_nodes)
         labels = labels.selectExpr("node", "coalesce(component, leader) AS component")
     return labels
 

@@ -53,10 +53,15 @@ def new_location(spark: SparkSession, name: str) -> str:
 
 
 def materialize(rows: DataFrame) -> Counted:
-    """Compute rows once into a reliable checkpoint, which outlives lost executors, counting them on the way."""
+    """Compute rows once into a reliable checkpoint, which outlives lost executors, counting them on the way.
+
+    The shuffles that led to it are released at once, rather than whenever the JVM next collects its garbage.
+    """
     shared_folder(rows.sparkSession)
     seen = Observation()
-    saved = rows.observe(seen, F.expr("count(*) AS n")).checkpoint()
+    observed = rows.observe(seen, F.expr("count(*) AS n"))
+    saved = observed.checkpoint()
+    observed._jdf.queryExecution().toRdd().cleanShuffleDependencies(False)
     return Counted(saved, seen.get["n"])
 
 

@@ -7,14 +7,15 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from pixeltwin.functions.hashes import DEFAULT_RADIUS, FULL_SIZE
-from pixeltwin.plans import full_index, maintenance, sharded_index, training, vectors
+from pixeltwin.plans import full_index, index_updates, maintenance, photos, sharded_index, training, vectors
 from pixeltwin.queries import named_queries
 from pixeltwin.session import start_session
-from pixeltwin.sources.objects import ObjectStore, PhotoFolder, open_objects, read_probes
+from pixeltwin.sources.database import VectorDatabase
+from pixeltwin.sources.objects import open_objects, read_probes
 from pixeltwin.sources.snapshots import Snapshot, publish
 from pixeltwin.sources.tables import read_as
-from pixeltwin.streaming.runner import caught_up, read_landing
-from pixeltwin.streaming.uploads import PICKS, start_upload_matching
+from pixeltwin.streaming.runner import Arriving, PictureLanding, caught_up, read_landing
+from pixeltwin.streaming.uploads import PICKS, start_photo_matching, start_upload_matching
 
 Job = Callable[[SparkSession, argparse.Namespace], Snapshot]
 
@@ -22,13 +23,15 @@ OPTIONS = {
     "manifest": {"required": True, "help": "text with one object key per line, or a .parquet table"},
     "objects": {"required": True, "help": "a folder of files, or a .parquet table of them"},
     "probes": {"required": True, "help": "a picture, a folder of pictures, or a .parquet table of uploads"},
-    "photos": {"action": "store_true", "help": "decode folders with Spark's image source, which also reads JPEG"},
+    "averaged": {"action": "store_true", "help": "hash thumbnails that average areas, as suits JPEG photographs"},
     "uploads": {"required": True, "help": "Parquet files of uploads"},
+    "picture-files": {"action": "store_true", "help": "the folder of uploads receives picture files, not Parquet"},
+    "jdbc-url": {"help": "keep the vectors in this SQL database"},
     "requests": {"required": True, "help": "Parquet files of delete requests"},
     "owners": {"required": True, "help": "Parquet files of ownership records"},
     "archive": {"required": True, "help": "Parquet files of archived hashes"},
     "index": {"required": True, "help": "the output location of the job that built the index or vector table"},
-    "model": {"required": True, "help": "a .parquet table of weights, an .onnx file, or a trained network's location"},
+    "model": {"required": True, "help": "an .onnx file, a .parquet table of those or of weights, or a trained one"},
     "output": {"required": True, "help": "where to commit the results"},
     "name": {"required": True, "choices": sorted(named_queries()), "metavar": "NAME", "help": "one of: %(choices)s"},
     "data": {"required": True, "help": "a dataset folder"},
@@ -51,8 +54,12 @@ def _job(*options: str) -> Callable[[Job], Job]:
     return register
 
 
-def _store(spark: SparkSession, args: argparse.Namespace) -> ObjectStore:
-    return PhotoFolder(args.objects) if args.photos else open_objects(spark, args.objects)
+def _database(args: argparse.Namespace) -> VectorDatabase | None:
+    return VectorDatabase(args.jdbc_url) if args.jdbc_url else None
+
+
+def _arriving(spark: SparkSession, args: argparse.Namespace) -> Arriving:
+    return PictureLanding(spark, args.uploads) if args.picture_files else read_landing(spark, args.uploads, "uploads")
 
 
 def _deletion_tables(spark: SparkSession, args: argparse.Namespace) -> list:
@@ -60,30 +67,50 @@ def _deletion_tables(spark: SparkSession, args: argparse.Namespace) -> list:
     return [read_as(spark, path, table) for table, path in paths.items()]
 
 
-@_job("manifest", "objects", "output", "hash-size", "radius", "photos")
+@_job("manifest", "objects", "output", "hash-size", "radius", "averaged")
 def build_index(spark, args):
     """Build the lossless index of a manifest's pictures, for radii up to the given one."""
-    store = _store(spark, args)
-    return full_index.build_full_index(spark, args.manifest, store, args.output, args.hash_size, args.radius)
+    settings = args.hash_size, args.radius, args.averaged
+    return full_index.build_full_index(spark, args.manifest, args.objects, args.output, *settings)
+
+
+@_job("index", "uploads", "hash-size")
+def append(spark, args):
+    """Add uploads to a lossless index."""
+    return index_updates.append_pictures(args.index, read_as(spark, args.uploads, "uploads"), args.hash_size)
+
+
+@_job("objects", "output", "radius")
+def index_photos(spark, args):
+    """Index a whole store of photographs at hash size 8, so that recompressed copies are found."""
+    return photos.index_photos(spark, args.objects, args.output, max_radius=args.radius)
+
+
+@_job("uploads", "picture-files", "index", "objects", "output", "radius", "interval")
+def match_photos(spark, args):
+    """Answer photographs from an index of photographs as they land, and retrieve the matched files."""
+    locations = args.index, args.objects, args.output
+    stream = start_photo_matching(_arriving(spark, args), *locations, args.radius, interval=args.interval)
+    return caught_up(spark, stream, args.output)
 
 
-@_job("index", "probes", "output", "hash-size", "radius", "photos")
+@_job("index", "probes", "output", "hash-size", "radius")
 def search(spark, args):
     """Find every picture of a lossless index within the radius of each probe."""
-    probes = read_probes(spark, args.probes, args.photos)
+    probes = read_probes(spark, args.probes)
     return full_index.search_full_index(args.index, probes, args.output, args.radius, args.hash_size)
 
 
-@_job("manifest", "objects", "output", "hash-size", "photos")
+@_job("manifest", "objects", "output", "hash-size")
 def build_shards(spark, args):
     """Build the sharded index of rounded decimal hashes."""
-    return sharded_index.build_index(spark, args.manifest, _store(spark, args), args.output, args.hash_size)
+    return sharded_index.build_index(spark, args.manifest, args.objects, args.output, args.hash_size)
 
 
-@_job("index", "probes", "output", "hash-size", "radius", "photos")
+@_job("index", "probes", "output", "hash-size", "radius")
 def search_shards(spark, args):
     """Search a sharded index, keeping two hits per shard."""
-    probes = read_probes(spark, args.probes, args.photos)
+    probes = read_probes(spark, args.probes)
     return sharded_index.search_images(args.index, probes, args.output, args.radius, args.hash_size)
 
 
@@ -93,38 +120,37 @@ def append_uploads(spark, args):
     return sharded_index.append_uploads(args.index, read_as(spark, args.uploads, "uploads"), args.hash_size)
 
 
-@_job("uploads", "index", "objects", "output", "hash-size", "radius", "pick", "interval")
+@_job("uploads", "picture-files", "index", "objects", "output", "hash-size", "radius", "pick", "interval")
 def match_uploads(spark, args):
     """Answer uploads from a sharded index as they land, and retrieve the matched files."""
-    arriving = read_landing(spark, args.uploads, "uploads")
     settings = args.radius, args.hash_size, args.pick, args.interval
-    stream = start_upload_matching(arriving, args.index, args.objects, args.output, *settings)
+    stream = start_upload_matching(_arriving(spark, args), args.index, args.objects, args.output, *settings)
     return caught_up(spark, stream, args.output)
 
 
-@_job("manifest", "objects", "output", "hash-size", "photos")
+@_job("manifest", "objects", "output", "hash-size")
 def refresh(spark, args):
-    """Bring stored fingerprints up to date, hashing only new and modified files."""
-    return maintenance.refresh_fingerprints(spark, args.manifest, _store(spark, args), args.output, args.hash_size)
+    """Bring a lossless index up to date, hashing only new and modified files."""
+    return maintenance.refresh_fingerprints(spark, args.manifest, args.objects, args.output, args.hash_size)
 
 
-@_job("objects", "output", "epochs", "photos")
+@_job("objects", "output", "epochs")
 def train(spark, args):
     """Train the ranking network on a store of pictures."""
-    return training.train_ranking_network(_store(spark, args).all_pictures(spark), args.output, args.epochs)
+    return training.train_ranking_network(open_objects(spark, args.objects).all_pictures(spark), args.output, args.epochs)
 
 
-@_job("manifest", "objects", "model", "output", "photos")
+@_job("manifest", "objects", "model", "output", "jdbc-url")
 def build_vectors(spark, args):
     """Embed a manifest's pictures with a network."""
-    return vectors.build_vector_table(spark, args.manifest, _store(spark, args), args.model, args.output)
+    return vectors.build_vector_table(spark, args.manifest, args.objects, args.model, args.output, _database(args))
 
 
-@_job("index", "probes", "model", "output", "k", "photos")
+@_job("index", "probes", "model", "output", "k", "jdbc-url")
 def search_vectors(spark, args):
     """Find the nearest pictures of a vector table for each probe."""
-    probes = read_probes(spark, args.probes, args.photos)
-    return vectors.search_uploads(probes, args.model, args.index, args.output, args.k)
+    probes = read_probes(spark, args.probes)
+    return vectors.search_uploads(probes, args.model, args.index, args.output, args.k, _database(args))
 
 
 @_job("requests", "owners", "archive", "output")

@@ -1,11 +1,8 @@
-"""Decode a batch of picture files into grey or BGR arrays.
+"""Decode a batch of PNG and BMP files into grey or BGR arrays. Alpha is dropped and no colour correction applies.
 
-Spark's own decoder reads only whole files from a folder (see ``sources.objects.PhotoFolder``), so bytes
-held in a table column are decoded here. JPEG and GIF bytes need Pillow on the executors, and are unreadable
-without it. Alpha is dropped and no colour correction applies.
+JPEG and GIF files are first rewritten as BMP in the JVM (see ``functions.photos``).
 """
 
-import io
 import struct
 import zlib
 from collections import defaultdict
@@ -15,10 +12,9 @@ from contextlib import suppress
 import numpy as np
 
 PNG_SIGNATURE = b"\x89PNG\r\n\x1a\n"
-PHOTO_SIGNATURES = (b"\xff\xd8\xff", b"GIF8")
 
-# A small file can inflate to a picture that no executor has the memory for. Those count as unreadable.
-MAX_PNG_PIXELS = 1 << 27
+# Row filters are undone on strips of about this many bytes, so a huge picture needs little more than its own size.
+STRIP_BYTES = 32 << 20
 
 # Samples per pixel for each PNG colour type: grey, RGB, palette, grey with alpha, RGBA.
 _PNG_SAMPLES = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}
@@ -33,7 +29,7 @@ _PNG_PASSES = {
 _BMP_BIT_FIELDS = 3
 _BYTE_MASKS = (0xFF, 0xFF00, 0xFF0000, 0xFF000000)
 
-_DAMAGE = (ValueError, LookupError, struct.error, zlib.error)
+_DAMAGE = (ValueError, LookupError, OverflowError, struct.error, zlib.error)
 
 # The filter type of each scanline, and its bytes as (rows, pixels, bytes per pixel).
 Scanlines = tuple[np.ndarray, np.ndarray]
@@ -65,7 +61,7 @@ def _open_png(data: bytes) -> tuple[list[Scanlines], Callable[[], np.ndarray]]:
         chunks[kind].append(body)
     width, height, depth, colour, _, _, interlace = struct.unpack(">IIBBBBB", chunks[b"IHDR"][0])
     samples = _PNG_SAMPLES[colour]
-    if not 0 < width * height <= MAX_PNG_PIXELS or depth not in (1, 2, 4, 8, 16):
+    if not (0 < width < 2**31 and 0 < height < 2**31) or depth not in (1, 2, 4, 8, 16):
         raise ValueError("bad PNG header")
     most_bytes = height * width * (2 * samples + 1)
     stream = np.frombuffer(zlib.decompressobj().decompress(b"".join(chunks[b"IDAT"]), most_bytes), np.uint8)
@@ -148,31 +144,27 @@ def _decode_bmp(data: bytes) -> np.ndarray:
     return colours.take(_unpack_samples(rows, depth, width), axis=0)
 
 
-def _decode_photos(files: Sequence[bytes]) -> dict[bytes, np.ndarray]:
-    try:
-        from PIL import Image
-    except ImportError:
-        return {}
-    pictures = {}
-    for data in files:
-        with suppress(OSError, SyntaxError, Image.DecompressionBombError, *_DAMAGE):
-            pictures[data] = np.asarray(Image.open(io.BytesIO(data)).convert("RGB"))[..., ::-1]
-    return pictures
+def _unfilter_in_strips(filters: np.ndarray, block: np.ndarray) -> None:
+    """Undo the filters of one large picture. Each strip starts with the last finished row, marked as unfiltered."""
+    step = max(1, STRIP_BYTES // block[0].nbytes)
+    _unfilter([(filters[:step], block[:step])])
+    for top in range(step, len(block), step):
+        _unfilter([(np.append(0, filters[top : top + step]), block[top - 1 : top + step])])
 
 
 def decode_files(files: Sequence[bytes | None]) -> list[np.ndarray | None]:
     """Return each file's picture, or None for anything that is not a complete one. Copies are decoded once."""
-    distinct = set(files) - {None}
-    pictures = _decode_photos([data for data in distinct if data.startswith(PHOTO_SIGNATURES)])
-    pngs, by_size = {}, defaultdict(list)
-    for data in distinct:
+    pictures, pngs, by_size = {}, {}, defaultdict(list)
+    for data in set(files) - {None}:
         with suppress(*_DAMAGE):
             if data.startswith(b"BM"):
                 pictures[data] = _decode_bmp(data)
             elif data.startswith(PNG_SIGNATURE):
                 blocks, pngs[data] = _open_png(data)
                 for filters, block in blocks:
-                    if filters.any():
+                    if filters.any() and block.nbytes > STRIP_BYTES:
+                        _unfilter_in_strips(filters, block)
+                    elif filters.any():
                         by_size[tuple((side // 48).bit_length() for side in block.shape[:2])].append((filters, block))
     for blocks in by_size.values():
         _unfilter(blocks)

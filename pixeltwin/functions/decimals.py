@@ -76,7 +76,9 @@ def _converted(text: str, convert: Callable[[str], str | None]) -> Column:
 
     @F.arrow_udf(StringType())
     def change_base(texts: pa.Array) -> pa.Array:
-        return pa.array([value and convert(value) for value in texts.to_pylist()], pa.string())
+        distinct = texts.dictionary_encode()
+        converted = [value and convert(value) for value in distinct.dictionary.to_pylist()]
+        return pa.array(converted, pa.string()).take(distinct.indices)
 
     return change_base(F.expr(text))
 

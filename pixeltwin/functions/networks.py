@@ -1,6 +1,10 @@
-"""Embedding networks. Each is called with a list of pictures and returns one vector of length 1 or 0 per picture."""
+"""Embedding networks. Each is called with a list of pictures and returns one vector of length 1 or 0 per picture.
+
+A network's ``digest`` is stored with its vectors, since those of different networks do not compare.
+"""
 
 from dataclasses import dataclass, field
+from hashlib import sha256
 from typing import Any
 
 import numpy as np
@@ -21,6 +25,10 @@ class DenseNetwork:
     def length(self) -> int:
         return len(self.layers[-1][1])
 
+    @property
+    def digest(self) -> str:
+        return sha256(b"".join(array.tobytes() for layer in self.layers for array in layer)).hexdigest()
+
     def __call__(self, images: list[np.ndarray]) -> np.ndarray:
         values = np.array([resize(image, self.side, self.side).ravel() for image in images]) / 255
         for number, (weights, biases) in enumerate(self.layers):
@@ -56,6 +64,10 @@ class RankingNetwork:
     def length(self) -> int:
         return self.LENGTH
 
+    @property
+    def digest(self) -> str:
+        return sha256(self.weights.tobytes()).hexdigest()
+
     def __call__(self, images: list[np.ndarray]) -> np.ndarray:
         return self.embed(np.array([resize(image, self.SIDE, self.SIDE) for image in images])).astype(np.float64)
 
@@ -102,7 +114,7 @@ def _averager(target: int, source: int) -> np.ndarray:
 
 @dataclass
 class OnnxNetwork:
-    """Any ONNX model that maps float pictures of (batch, 1 or 3, height, width), from 0 to 1 and RGB, to vectors.
+    """Any ONNX model that maps float pictures of (batch, 1 or 3, height, width), from 0 to 1 and BGR, to vectors.
 
     ``model`` is a Spark broadcast of the file, so that each executor receives it once.
     """
@@ -119,6 +131,10 @@ class OnnxNetwork:
     def length(self) -> int:
         return self([np.zeros((1, 1), np.uint8)]).shape[1]
 
+    @property
+    def digest(self) -> str:
+        return sha256(self.model.value).hexdigest()
+
     def __call__(self, images: list[np.ndarray]) -> np.ndarray:
         if self._session is None:
             import onnxruntime
@@ -133,7 +149,7 @@ class OnnxNetwork:
         step, vectors = 1 if batch == 1 else self.BATCH, []
         for start in range(0, len(images), step):
             planes = [
-                [image if image.ndim == 2 or channels == 1 else image[..., 2 - channel] for channel in range(channels)]
+                [image if image.ndim == 2 or channels == 1 else image[..., channel] for channel in range(channels)]
                 for image in images[start : start + step]
             ]
             inputs = np.float32([[resize(plane, height, width) for plane in picture] for picture in planes]) / 255

@@ -60,9 +60,9 @@ def gradient_bits(image: np.ndarray, hash_size: int) -> np.ndarray:
     return np.less(thumbnail[:, :hash_size], thumbnail[:, 1:]).ravel()
 
 
-def difference_hash(image: np.ndarray, hash_size: int) -> str:
-    """Return the gradient bits as a hex integer in which bit i weighs 2^i."""
-    bits = gradient_bits(image, hash_size)
+def difference_hash(image: np.ndarray, hash_size: int, averaged: bool = False) -> str:
+    """Return the gradient bits as a hex integer in which bit i weighs 2^i. Averaging suppresses compression noise."""
+    bits = gradient_bits(average_down(image, hash_size, hash_size + 1) if averaged else image, hash_size)
     return np.packbits(bits, bitorder="little")[::-1].tobytes().hex()[-((len(bits) + 3) // 4) :]
 
 

@@ -1,85 +1,32 @@
-"""K-means, flat and bisecting: seeded on a bounded sample, then refined by passes over all the rows.
-
-Good seeds leave only a few full passes to do, and each pass shuffles nothing but per-group sums. Unlike
-MLlib's estimators this takes the best of several starts, and exposes the tree of a bisecting fit.
-"""
+"""Flat and bisecting k-means, fitted by MLlib to all the rows. Both give plain centres, which are easy to save."""
 
 from dataclasses import dataclass
-from typing import TypeVar
+from functools import partial
 
 import numpy as np
+from pyspark.ml.clustering import BisectingKMeans, KMeans
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
 
-from pixeltwin.functions.vectors import nearest_centre, squared_norms
-from pixeltwin.operators.points import Points
+from pixeltwin.functions.vectors import squared_norms
+from pixeltwin.runtime import in_parallel, new_location
 
-SAMPLE_ROWS = 4_096
-MAX_PASSES = 40
+MAX_ITERATIONS = 100
 
 NO_CENTRES = np.zeros((0, 0))
 
-_SEED_TRIALS = 4
-
-
-def _group_totals(points: np.ndarray, groups: np.ndarray, k: int) -> np.ndarray:
-    """Return each group's sum of points, with its number of points as a last column."""
-    if k < points.shape[1]:
-        sums = (groups == np.arange(k)[:, None]).astype(np.float64) @ points
-    else:
-        sums = np.column_stack([np.bincount(groups, column, minlength=k) for column in points.T])
-    return np.column_stack([sums, np.bincount(groups, minlength=k)])
-
-
-def _means(totals: np.ndarray, fallback: np.ndarray) -> np.ndarray:
-    return np.where(totals[:, -1:] > 0, totals[:, :-1] / np.maximum(totals[:, -1:], 1), fallback)
-
-
-def settle(sample: np.ndarray, centres: np.ndarray, passes: int = MAX_PASSES) -> np.ndarray:
-    """Move centres to the means of their sample points until hardly any point changes its centre."""
-    groups = np.full(len(sample), -1)
-    for _ in range(passes):
-        before, groups = groups, nearest_centre(sample, centres)
-        centres = _means(_group_totals(sample, groups, len(centres)), centres)
-        if np.mean(before != groups) < 0.005:
-            break
-    return centres
-
-
-def _spread_seeds(sample: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
-    """Pick up to k different points by greedy k-means++."""
-    seeds, norms = [sample[rng.integers(len(sample))]], squared_norms(sample)
-    gaps = squared_norms(sample - seeds[0])
-    while len(seeds) < k and gaps.any():
-        trials = sample[rng.choice(len(sample), _SEED_TRIALS, p=gaps / gaps.sum())]
-        trial_gaps = norms + squared_norms(trials)[:, None] - 2 * trials @ sample.T
-        seeds.append(trials[np.minimum(gaps, trial_gaps).sum(axis=1).argmin()])
-        gaps = np.minimum(gaps, squared_norms(sample - seeds[-1]))
-    return np.array(seeds)
 
-
-def _best_start(sample: np.ndarray, k: int, rng: np.random.Generator, starts: int) -> np.ndarray:
-    fits = [settle(sample, _spread_seeds(sample, k, rng)) for _ in range(starts)]
-    return min(fits, key=lambda centres: squared_norms(sample - centres[nearest_centre(sample, centres)]).sum())
-
-
-@dataclass(frozen=True)
-class Centres:
-    """A flat model, in which a point belongs to its nearest centre."""
-
-    centres: np.ndarray
-
-    @property
-    def n_groups(self) -> int:
-        return len(self.centres)
-
-    def groups(self, points: np.ndarray) -> np.ndarray:
-        return nearest_centre(points, self.centres)
-
-    def moved(self, totals: np.ndarray) -> "Centres":
-        return Centres(_means(totals, self.centres))
-
-    def dissent(self, points: np.ndarray, newer: "Centres") -> np.ndarray:
-        """Return how many points a newer model places differently, and out of how many."""
-        return np.array([[np.count_nonzero(self.groups(points) != newer.groups(points))], [len(points)]])
+def fit_kmeans(
+    rows: DataFrame, vector: Column, k: int, seed: int, starts: int = 1, weight: str | None = None
+) -> np.ndarray:
+    """Return the centres of the cheapest of several fits: k of them, or one per distinct vector if those are fewer."""
+    if rows.isEmpty():
+        return NO_CENTRES
+    features = rows.select(array_to_vector(vector).alias("features"), *filter(None, [weight]))
+    settings = {"k": k, "maxIter": MAX_ITERATIONS, **({"weightCol": weight} if weight else {})}
+    fits = (partial(KMeans(seed=seed + start, **settings).fit, features) for start in range(starts))
+    models = in_parallel(rows.sparkSession, *fits)
+    return np.array(min(models, key=lambda model: model.summary.trainingCost).clusterCenters())
 
 
 @dataclass(frozen=True)
@@ -89,91 +36,25 @@ class Tree:
     branches: list[str]
     centres: np.ndarray
 
-    @property
-    def leaves(self) -> list[str]:
-        return [branch for branch in self.branches if branch + "0" not in self.branches]
-
-    @property
-    def n_groups(self) -> int:
-        return len(self.leaves)
-
-    def _walk(self, points: np.ndarray) -> tuple[dict[str, np.ndarray], dict[str, np.ndarray]]:
-        """Return which points reach each branch, and which of all the points would go right at each split."""
+    def leaves_of(self, points: np.ndarray) -> np.ndarray:
         closeness = dict(zip(self.branches, (points @ self.centres.T - squared_norms(self.centres) / 2).T))
-        reaches, goes_right = {"": np.ones(len(points), bool)}, {}
-        for split in sorted(set(self.branches) - set(self.leaves)):
-            goes_right[split] = closeness[split + "1"] > closeness[split + "0"]
-            reaches[split + "0"] = reaches[split] & ~goes_right[split]
-            reaches[split + "1"] = reaches[split] & goes_right[split]
-        return reaches, goes_right
-
-    def groups(self, points: np.ndarray) -> np.ndarray:
-        """Return each point's position in ``leaves``."""
-        reaches, _ = self._walk(points)
-        return np.argmax([reaches[leaf] for leaf in self.leaves], axis=0)
-
-    def moved(self, totals: np.ndarray) -> "Tree":
-        below = np.array([[leaf.startswith(branch) for leaf in self.leaves] for branch in self.branches])
-        return Tree(self.branches, _means(below @ totals, self.centres))
-
-    def dissent(self, points: np.ndarray, newer: "Tree") -> np.ndarray:
-        """Return, per split, how many of its points a newer model sends the other way, and out of how many."""
-        (reaches, before), (_, after) = self._walk(points), newer._walk(points)
-        changed = [np.count_nonzero(reaches[split] & (before[split] != after[split])) for split in before]
-        return np.array([changed, [np.count_nonzero(reaches[split]) for split in before]])
-
-
-Model = TypeVar("Model", Centres, Tree)
-
-
-def lloyd_pass(points: Points, model: Model, previous: Model | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Go over all the rows once. Returns the totals of the model's groups, and its dissent from a previous model."""
-
-    def summarize(batch: np.ndarray) -> np.ndarray:
-        totals = _group_totals(batch, model.groups(batch), model.n_groups)
-        return np.append(totals, previous.dissent(batch, model) if previous else [])
-
-    totals, dissent = np.split(points.total(summarize), [model.n_groups * (model.centres.shape[1] + 1)])
-    return totals.reshape(model.n_groups, -1), dissent.reshape(2, -1)
-
-
-def _refine(points: Points, model: Model, tolerance: float) -> tuple[Model, Model]:
-    """Return a model whose groups' means overturn at most ``tolerance`` of its decisions, and those means.
-
-    A move that would leave a group empty ends the refinement before it is made.
-    """
-    totals, _ = lloyd_pass(points, model)
-    for _ in range(MAX_PASSES):
-        newer = model.moved(totals)
-        new_totals, (changed, decided) = lloyd_pass(points, newer, model)
-        if (changed <= tolerance * decided).all() or not new_totals[totals[:, -1] > 0, -1].all():
-            break
-        model, totals = newer, new_totals
-    return model, model.moved(totals)
-
-
-def fit_kmeans(points: Points, k: int, seed: int, starts: int = 1, tolerance: float = 0.04) -> tuple[Centres, Centres]:
-    """Return up to k centres, and the exact means of the rows nearest to them. Both are empty without rows."""
-    if not points.n_rows:
-        return Centres(NO_CENTRES), Centres(NO_CENTRES)
-    seeds = _best_start(points.sample(SAMPLE_ROWS, seed), k, np.random.default_rng(seed), starts)
-    return _refine(points, Centres(seeds), tolerance)
+        reached = np.full(len(points), "", object)
+        for split in sorted(branch for branch in self.branches if branch + "0" in closeness):
+            here = reached == split
+            reached[here] = np.where(closeness[split + "1"] > closeness[split + "0"], split + "1", split + "0")[here]
+        return reached
 
 
-def fit_bisecting(points: Points, k: int, seed: int, tolerance: float = 0.08) -> Tree:
-    """Keep splitting the most scattered group in two, until there are k groups or none can be split."""
-    if not points.n_rows:
+def fit_bisecting(rows: DataFrame, vector: Column, k: int, seed: int) -> Tree:
+    """Split groups in two, level by level, until there are k groups or none can be split."""
+    if rows.isEmpty():
         return Tree([], NO_CENTRES)
-    sample, rng = points.sample(SAMPLE_ROWS, seed), np.random.default_rng(seed)
-    centres, splittable = {"": sample.mean(axis=0)}, {"": (0.0, sample)}
-    while len(centres) < 2 * k - 1 and splittable:
-        branch = max(splittable, key=lambda name: splittable[name][0])
-        _, members = splittable.pop(branch)
-        halves = _best_start(members, 2, rng, starts=1)
-        sides = nearest_centre(members, halves)
-        if sides.any() and not sides.all():
-            for side, centre in enumerate(halves):
-                half = members[sides == side]
-                centres[f"{branch}{side}"] = centre
-                splittable[f"{branch}{side}"] = squared_norms(half - centre).sum(), half
-    return _refine(points, Tree(list(centres), np.array(list(centres.values()))), tolerance)[0]
+    model = BisectingKMeans(k=k, seed=seed).fit(rows.select(array_to_vector(vector).alias("features")))
+    # A fitted model shows only its leaves. The inner nodes are in its saved form.
+    model.save(saved := new_location(rows.sparkSession, "bisecting-model"))
+    nodes = {row["index"]: row for row in rows.sparkSession.read.parquet(f"{saved}/data/data").collect()}
+    (root,) = nodes.keys() - {child for node in nodes.values() for child in node.children}
+    named = [("", nodes[root])]
+    for branch, node in named:
+        named += [(f"{branch}{side}", nodes[child]) for side, child in enumerate(node.children)]
+    return Tree([branch for branch, _ in named], np.array([node.center.toArray() for _, node in named]))

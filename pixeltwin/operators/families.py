@@ -54,8 +54,9 @@ class LinkGraph:
         """Add the near pairs among rows that share a key and meet the condition. Tell whether there were any."""
         measured = join_on_keys(self.hashes, left, self.hashes, right, self.radius, condition)
         found = measured.where(f"distance <= {self.radius}").selectExpr("probe_hash_id AS a", "hash_id AS b")
-        before, self.edges = self.edges, materialize(self.edges.rows.union(found) if self.edges else found)
-        return self.edges.n_rows > (before.n_rows if before else 0)
+        new, old = materialize(found), self.edges
+        self.edges = Counted(old.rows.union(new.rows), old.n_rows + new.n_rows) if old else new
+        return new.n_rows > 0
 
     def link_strays(self) -> None:
         """Compare the hashes that are not yet in their crowd's main family with all the rest of the crowd."""

@@ -111,6 +111,6 @@ def hop_counts(edges: DataFrame, n_edges: int) -> DataFrame:
         reached = materialize(arcs.where("open").select("target").distinct()).rows
         found.append(reached.selectExpr("target AS node", f"{depth} AS hops"))
         frontier = reached.selectExpr("target AS source", "true AS reached")
-        arcs = arcs.join(reached, "target", "left_anti").join(frontier, "source", "left")
+        arcs = lookup(lookup(arcs, reached, ["target"], "left_anti", n_arcs), frontier, ["source"], "left", n_arcs)
         arcs = arcs.selectExpr("root", "source", "target", "reached IS NOT NULL AS open")
     return union_all([*found, _finish_in_bins(arcs, n_arcs, depth)])

@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame
 
 from pixeltwin.functions.hashes import hamming
 from pixeltwin.functions.masks import chance_within
-from pixeltwin.operators.hash_keys import Hashes, choose_tiers, counted_keys, own_keys
+from pixeltwin.operators import crowds
+from pixeltwin.operators.crowds import Best
+from pixeltwin.operators.hash_keys import Hashes, HashForm, Tier, at_first_shared_key, choose_tiers, counted_keys, own_keys
 from pixeltwin.operators.pruning import PUSHED_VALUES, pruned, worth_pruning
 from pixeltwin.operators.relational import first_per, union_all
 from pixeltwin.operators.skew import hot_groups, split_groups
@@ -37,8 +39,8 @@ CHANCE_HITS_PER_ROW = 8
 EACH_PAIR_ONCE = "probe.hash_id < corpus.hash_id"
 
 
-def _candidates(left: Counted, right: Counted, condition: str) -> DataFrame:
-    """Return each pair of ids that share a key and meet a condition on the relations ``probe`` and ``corpus``."""
+def _sharing_a_key(left: Counted, right: Counted) -> DataFrame:
+    """Join two tables of keys, as the relations ``probe`` and ``corpus``."""
     spark, on = left.rows.sparkSession, ["key"]
     sides, smaller = [left.rows, right.rows], int(right.n_rows < left.n_rows)
     shuffled = min(left.n_rows, right.n_rows) > BROADCAST_KEYS
@@ -50,24 +52,22 @@ def _candidates(left: Counted, right: Counted, condition: str) -> DataFrame:
         *sides, on = split_groups(*sides, on, pieces[0], pieces[-1])
         sides = [side.repartition(task_count(spark, left.n_rows + right.n_rows, TASK_KEYS), *on) for side in sides]
     sides[smaller] = sides[smaller].hint("shuffle_hash" if shuffled else "broadcast")
-    shared = sides[0].alias("probe").join(sides[1].alias("corpus"), on).where(condition)
-    shared = shared.selectExpr("probe.hash_id AS probe_hash_id", "corpus.hash_id")
-    # After a shuffle the repeats of a pair lie in different tasks, where combining them early gains nothing.
-    return (shared.repartition("probe_hash_id", "hash_id") if shuffled else shared).distinct()
-
+    return sides[0].alias("probe").join(sides[1].alias("corpus"), on)
 
-def join_on_keys(
-    probes: Hashes, probe_keys: Counted, corpus: Hashes, corpus_keys: Counted, reach: int | str, condition: str = "true"
-) -> DataFrame:
-    """Measure every pair of hashes that share a key. The caller still has to filter on ``distance``.
 
-    ``reach`` is the radius, or the column of the probe keys that holds it. The counts of keys are upper bounds.
-    """
-    if corpus.form.narrow or isinstance(reach, str) or reach <= WIDEST_FOLD_CHECK:
-        fold = "hash_id" if corpus.form.narrow else "fold"
+def _candidates(form: HashForm, left: Counted, right: Counted, reach: int | str, condition: str = "true") -> DataFrame:
+    """Return the pairs of ids that share a key, meet a condition and may be within reach, once per shared key."""
+    if form.narrow or isinstance(reach, str) or reach <= WIDEST_FOLD_CHECK:
+        fold = "hash_id" if form.narrow else "fold"
         condition = f"({condition}) AND bit_count(probe.{fold} ^ corpus.{fold}) <= {reach}"
+    shared = _sharing_a_key(left, right).where(condition).selectExpr("probe.hash_id AS probe_hash_id", "corpus.hash_id")
+    # After a shuffle the repeats of a pair lie in different tasks, where combining them early gains nothing.
+    return shared.repartition("probe_hash_id", "hash_id") if min(left.n_rows, right.n_rows) > BROADCAST_KEYS else shared
+
+
+def _measured(probes: Hashes, corpus: Hashes, candidates: DataFrame) -> DataFrame:
     prefixed = probes.rows.toDF(*(f"probe_{column}" for column in probes.rows.columns))
-    candidates, stored = _candidates(probe_keys, corpus_keys, condition), corpus.rows
+    candidates, stored = candidates.distinct(), corpus.rows
     if worth_pruning(corpus.n_rows, probes.n_rows):
         candidates, n_candidates = materialize(candidates)
         stored = pruned(Counted(stored, corpus.n_rows), Counted(candidates, n_candidates), "hash_id")
@@ -75,31 +75,69 @@ def join_on_keys(
     return paired.selectExpr("*", f"{hamming('probe_words', 'words', corpus.form.stored_size)} AS distance")
 
 
-def within(probes: Hashes, corpus: Hashes, radius: int | None = None) -> DataFrame:
-    """Return every pair of a probe and a corpus hash that differ in at most ``radius`` bits.
+def join_on_keys(
+    probes: Hashes, probe_keys: Counted, corpus: Hashes, corpus_keys: Counted, radius: int, condition: str
+) -> DataFrame:
+    """Measure the pairs of hashes that share a key and meet a condition on the relations ``probe`` and ``corpus``.
 
-    Probes with a ``radius`` column of their own use that, limited by the argument if one is given. The
-    result has the corpus columns, the probe columns prefixed with ``probe_``, and ``distance``.
+    The caller still has to filter on ``distance``. The counts of keys are upper bounds.
     """
-    form = corpus.form
-    if probes.form != form:
-        raise ValueError(f"cannot search {form} hashes with {probes.form} probes")
-    limit = form.stored_size**2 if radius is None else min(radius, form.stored_size**2)
+    return _measured(probes, corpus, _candidates(corpus.form, probe_keys, corpus_keys, radius, condition))
+
+
+def _keys(probes: Hashes, corpus: Hashes, limit: int) -> tuple[Counted, Counted, list[Tier]]:
+    """Return the keys of both sides of a search, and the tiers of masks that they come from."""
+    if probes.form != corpus.form:
+        raise ValueError(f"cannot search {corpus.form} hashes with {probes.form} probes")
     own_radii = "radius" in probes.rows.columns
     radii: Counter[int] = Counter()
     for wanted, n_probes in (probes.radii if own_radii and probes.n_rows else {limit: probes.n_rows}).items():
         radii[max(0, min(wanted, limit))] += n_probes
 
     stored = corpus.tier is not None and max(radii) <= corpus.tier.radius
-    tiers = [corpus.tier] if stored else choose_tiers(form, radii, corpus.n_rows)
+    tiers = [corpus.tier] if stored else choose_tiers(corpus.form, radii, corpus.n_rows)
     n_probe_keys = sum(n * len(next(t for t in tiers if t.radius >= r).masks) for r, n in radii.items())
     n_corpus_keys = corpus.n_rows * sum(len(tier.masks) for tier in tiers)
     probe_keys = counted_keys(probes, n_probe_keys, tiers, f"least(radius, {limit})" if own_radii else None)
     corpus_keys = Counted(corpus.keys, n_corpus_keys) if stored else counted_keys(corpus, n_corpus_keys, tiers)
-    measured = join_on_keys(probes, probe_keys, corpus, corpus_keys, "reach" if own_radii else limit)
+    return probe_keys, corpus_keys, tiers
+
+
+def within(probes: Hashes, corpus: Hashes, radius: int | None = None, best: Best | None = None) -> DataFrame:
+    """Return every pair of a probe and a corpus hash that differ in at most ``radius`` bits.
+
+    Probes with a ``radius`` column of their own use that, limited by the argument if one is given. The
+    result has the corpus columns, the probe columns prefixed with ``probe_``, and ``distance``. A caller that
+    goes on to keep only the ``best`` hits should say so: the others may then be left out, and crowds stay cheap.
+    """
+    limit = corpus.form.stored_size**2 if radius is None else min(radius, corpus.form.stored_size**2)
+    own_radii = "radius" in probes.rows.columns
+    reach, (probe_keys, corpus_keys, _) = "reach" if own_radii else limit, _keys(probes, corpus, limit)
+    candidates = []
+    if best and min(probes.n_rows, corpus.n_rows) > crowds.CROWD_PROBES:
+        if (crowded := crowds.crowded_keys(probe_keys.rows)).n_rows:
+            candidates.append(crowds.best_candidates(probes, probe_keys, corpus, corpus_keys, crowded, reach, best))
+            probe_keys = probe_keys._replace(rows=probe_keys.rows.join(crowded.rows, "key", "left_anti"))
+    candidates.append(_candidates(corpus.form, probe_keys, corpus_keys, reach))
+    measured = _measured(probes, corpus, union_all(candidates))
     return measured.where(f"distance <= least(probe_radius, {limit})" if own_radii else f"distance <= {limit}")
 
 
+def weighted_hits(probes: Hashes, corpus: Hashes) -> DataFrame:
+    """Return ``(probe_hash_id, probe_radius, probe_weight, weight)`` for the hits of unrounded, weighted hashes.
+
+    One-word hashes are measured inside the join, so their hits can be added up without ever being shuffled.
+    """
+    if not corpus.form.narrow:
+        return within(probes, corpus).select("probe_hash_id", "probe_radius", "probe_weight", "weight")
+    probe_keys, corpus_keys, tiers = _keys(probes, corpus, corpus.form.hash_size**2)
+    is_hit = f"if(bit_count(probe.hash_id ^ corpus.hash_id) <= reach, {at_first_shared_key(tiers)}, false)"
+    hits = _sharing_a_key(probe_keys, corpus_keys).where(is_hit)
+    return hits.selectExpr(
+        "probe.hash_id AS probe_hash_id", "reach AS probe_radius", "probe.weight AS probe_weight", "corpus.weight"
+    )
+
+
 def _sparse_reach(probes: Hashes, corpus: Hashes) -> int:
     """Return the widest radius at which hits between unrelated hashes stay in proportion to the input."""
     chance = chance_within(corpus.form.hash_size**2)
@@ -120,7 +158,7 @@ def nearest(probes: Hashes, corpus: Hashes) -> DataFrame:
     while True:
         affordable = min(_sparse_reach(probes, corpus), 4 * max(reach, 16)) if probes.n_rows else 0
         reach = max(affordable, reach + 1 + max(reach, 0) // 8)
-        best = first_per(within(probes, corpus, reach).drop(*internals), identity, ["distance", "hash_hex"])
+        best = first_per(within(probes, corpus, reach, Best()).drop(*internals), identity, ["distance", "hash_hex"])
         if reach >= max(probes.radii, default=0):
             return union_all([*answers, best])
         answers.append(materialize(best).rows)

@@ -5,7 +5,7 @@ both sides of a join: the larger the tables, the more keys are spent to keep cha
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 from itertools import accumulate
 from math import ceil, log, log2
@@ -31,10 +31,11 @@ _WORD = 2**64
 
 @dataclass(frozen=True)
 class HashForm:
-    """The size of a hash, and whether it was rounded to 53 significant bits."""
+    """The size of a hash, whether it was rounded to 53 significant bits, and whether its thumbnail averages areas."""
 
     hash_size: int = FULL_SIZE
     rounded: bool = False
+    averaged: bool = False
 
     @property
     def stored_size(self) -> int:
@@ -89,6 +90,11 @@ class Hashes:
         words = as_words(word_fields("words", form.stored_size))
         return cls(rows.withColumn("words", F.expr(words)), n_rows, form)
 
+    def keyed(self, radius: int) -> "Hashes":
+        """Checkpoint the keys for radii up to this one, for hashes that are searched again and again."""
+        tier = index_tier(self.form, radius, self.n_rows)
+        return replace(self, keys=materialize(mask_keys(self.rows, self.form, [tier])).rows, tier=tier)
+
     @cached_property
     def radii(self) -> dict[int, int]:
         """How many probes ask for each ``radius``, which must lie between 0 and the number of bits."""
@@ -134,6 +140,11 @@ def choose_tiers(form: HashForm, radii: dict[int, int], n_hashes: int) -> list[T
     ]
 
 
+def index_tier(form: HashForm, radius: int, n_hashes: int) -> Tier:
+    """Return the masks for searching a table with a batch as large as itself."""
+    return choose_tiers(form, {radius: n_hashes}, n_hashes)[0]
+
+
 def _sampling_tier(hashes: Hashes, radius: int, recall: float) -> Tier | None:
     """Return masks that find a pair with the given chance, or None if an exact family costs no more."""
     n_bits = hashes.form.hash_size**2
@@ -142,7 +153,7 @@ def _sampling_tier(hashes: Hashes, radius: int, recall: float) -> Tier | None:
     widest = int(log(MAX_MASKS / 8) / -log(1 - radius / n_bits))
     width = min(widest, n_bits // 4, ceil(log2(hashes.n_rows + 2)) + 4)
     masks = sampling_masks(n_bits, radius, width, recall)
-    exact = choose_tiers(hashes.form, {radius: hashes.n_rows}, hashes.n_rows)[0]
+    exact = index_tier(hashes.form, radius, hashes.n_rows)
     return Tier(radius, masks) if len(masks) < len(exact.masks) else None
 
 
@@ -153,7 +164,8 @@ def _mask_words(mask: int, n_words: int) -> list[int]:
 def mask_keys(rows: DataFrame, form: HashForm, tiers: Sequence[Tier], radius: str | None = None) -> DataFrame:
     """Return ``(key, hash_id)`` for every row and mask, and the hash's ``fold`` unless that is its id.
 
-    Given an expression for each row's radius, rows use only their own tier and also return it as ``reach``.
+    A ``weight`` column is carried along. Given an expression for each row's radius, rows use only their own tier
+    and also return it as ``reach``.
     """
     words = ["hash_id"] if form.narrow else word_fields("words", form.hash_size)
     masks = [_mask_words(mask, len(words)) for tier in tiers for mask in tier.masks]
@@ -170,7 +182,18 @@ def mask_keys(rows: DataFrame, form: HashForm, tiers: Sequence[Tier], radius: st
         )
         keyed = keyed.where(f"CASE {' '.join(cases)} END")
     key = f"xxhash64(mask_no, {', '.join(f'{word} & mask[{i}]' for i, word in enumerate(words))}) AS key"
-    return keyed.selectExpr(key, "hash_id", *carried)
+    return keyed.selectExpr(key, "hash_id", *carried, *{"weight"} & set(rows.columns))
+
+
+def at_first_shared_key(tiers: Sequence[Tier]) -> str:
+    """True at just one of the keys that the one-word hashes of a joined ``probe`` and ``corpus`` row share."""
+    cases, first = [], 0
+    for tier in tiers:
+        masks = f"from_json('{[_mask_words(mask, 1)[0] for mask in tier.masks]}', 'array<bigint>')"
+        place = f"int(array_position(transform({masks}, mask -> mask & (probe.hash_id ^ corpus.hash_id)), 0L) - 1)"
+        cases.append(f"WHEN reach <= {tier.radius} THEN xxhash64({first} + {place}, probe.hash_id & {masks}[{place}])")
+        first += len(tier.masks)
+    return f"key = CASE {' '.join(cases)} END"
 
 
 def counted_keys(hashes: Hashes, n_keys: int, tiers: Sequence[Tier], radius: str | None = None) -> Counted:
@@ -185,5 +208,5 @@ def own_keys(hashes: Hashes, radius: int, recall: float = 1.0) -> Counted:
     """Return the keys for joining a table of hashes with itself."""
     radius = max(0, min(radius, hashes.form.hash_size**2))
     tier = _sampling_tier(hashes, radius, recall) if recall < 1 else None
-    tier = tier or choose_tiers(hashes.form, {radius: hashes.n_rows}, hashes.n_rows)[0]
+    tier = tier or index_tier(hashes.form, radius, hashes.n_rows)
     return counted_keys(hashes, hashes.n_rows * len(tier.masks), [tier])

@@ -26,11 +26,11 @@ from pixeltwin.functions.vectors import (
     nearest_centre,
     rough_distances,
 )
-from pixeltwin.operators.clustering import NO_CENTRES, Centres, lloyd_pass, settle
+from pixeltwin.operators.cells import NO_CELLS, fit_cells
 from pixeltwin.operators.points import Points
 from pixeltwin.operators.pruning import pruned
 from pixeltwin.operators.relational import aggregate, top_per
-from pixeltwin.operators.skew import Pieces, hot_groups, split_groups
+from pixeltwin.operators.skew import Pieces, hot_groups, lookup, may_be_hot, split_groups
 from pixeltwin.runtime import Counted, in_parallel, materialize, task_count
 
 # Visitors or residents per tile. Larger cells are cut into a grid of tiles.
@@ -39,16 +39,12 @@ TILE_ROWS = 8_192
 # Residents per cell that exact searches aim for. Smaller cells prune better but are visited more often.
 CELL_ROWS = 4_096
 
-# Bounds the centres, which every task holds, and the sample that they are drawn from.
-MAX_CELLS = 65_536
-
 # Comparing a row with this many probes costs about as much as taking it through the cells.
 SCANNED_PROBES = 32_768
 
 # Up to this many visits in all are made at once, without first bounding them by the home cell.
 FEW_VISITS = 100_000
 
-_SAMPLES_PER_CELL = 24
 _SEED = 7
 
 # For a batch of visitors: their row numbers, and the cell that each of these goes to.
@@ -56,21 +52,6 @@ Visits = Iterable[tuple[np.ndarray, np.ndarray]]
 Route = Callable[[pa.RecordBatch, np.ndarray], Visits]
 
 
-def fit_cells(points: Points, n_cells: int) -> np.ndarray:
-    """Return up to ``n_cells`` distinct centres. Too many to settle on a sample get two passes over all rows."""
-    if not points.n_rows:
-        return NO_CENTRES
-    n_cells = min(n_cells, MAX_CELLS)
-    sample = np.unique(points.sample(min(MAX_CELLS, max(1_000, _SAMPLES_PER_CELL * n_cells)), _SEED), axis=0)
-    centres = np.random.default_rng(_SEED).permutation(sample)[:n_cells]
-    if _SAMPLES_PER_CELL * n_cells <= MAX_CELLS:
-        return np.unique(settle(sample, centres, passes=8), axis=0)
-    model = Centres(centres)
-    for _ in range(2):
-        model = model.moved(lloyd_pass(points, model)[0])
-    return np.unique(model.centres, axis=0)
-
-
 def _routed(rows: DataFrame, route: Route) -> DataFrame:
     """Return each row once for every ``cell`` that the route sends it to."""
 
@@ -194,19 +175,37 @@ def _scan(probes: pa.Table, corpus: DataFrame, k: int, limit: float) -> DataFram
 
 
 def exact_neighbours(probes: Points, corpus: Points, k: int, limit: float = inf) -> DataFrame:
-    """Search a corpus that has no stored cells exactly. See ``search_cells`` for the result."""
+    """Search a corpus that has no stored cells exactly, equal probes once. See ``search_cells`` for the result."""
+    asked = probes.rows.select("id", "embedding")
     if probes.n_rows <= SCANNED_PROBES:
-        return _scan(probes.rows.select("id", "embedding").toArrow(), corpus.rows, k, limit)
-    centres = fit_cells(corpus, ceil(corpus.n_rows / CELL_ROWS))
-    residents = Points.of(in_home_cells(corpus.rows.select("id", "embedding"), centres))
-    return search_cells(probes, residents, centres, k, limit)
+        asked = asked.toArrow()
+        _, firsts, kinds = np.unique(as_matrix(asked["embedding"]), axis=0, return_index=True, return_inverse=True)
+        found = _scan(asked.take(firsts), corpus.rows, k, limit)
+        stand_ins = pa.table({"id": asked["id"], "probe_id": asked["id"].take(firsts[kinds])})
+        answers = found.join(corpus.rows.sparkSession.createDataFrame(stand_ins).hint("broadcast"), "probe_id")
+    else:
+        distinct = Points.of(aggregate(asked, ["embedding"], "min(id) AS id"))
+        centres = fit_cells(corpus, ceil(corpus.n_rows / CELL_ROWS), _SEED)
+        residents = Points.of(in_home_cells(corpus.rows.select("id", "embedding"), centres))
+        stand_ins = lookup(asked, distinct.rows.toDF("embedding", "probe_id"), ["embedding"], largest=probes.n_rows)
+        stand_ins = materialize(stand_ins.drop("embedding")).rows
+        found = search_cells(distinct, residents, centres, k, limit)
+        answers = lookup(stand_ins, found, ["probe_id"], largest=probes.n_rows)
+    return answers.selectExpr("id AS probe_id", "match_id", "distance", "rank")
+
+
+def with_match_columns(found: DataFrame, probes: Points, corpus: Points, *columns: str) -> DataFrame:
+    """Add columns of each matched corpus row. One row may be the neighbour of very many probes."""
+    if may_be_hot(found, probes.n_rows):
+        found = materialize(found).rows
+    return lookup(found, corpus.rows.selectExpr("id AS match_id", *columns), ["match_id"], largest=probes.n_rows)
 
 
 def category_precision(probes: Points, corpus: Points, k: int) -> DataFrame:
     """Return, per probe ``category``, how many of the labelled rows among the k nearest have that category too."""
     found = exact_neighbours(probes, corpus, k).join(probes.rows.selectExpr("id AS probe_id", "category"), "probe_id")
     tallies = aggregate(
-        found.join(corpus.rows.selectExpr("id AS match_id", "category AS match_category"), "match_id"),
+        with_match_columns(found, probes, corpus, "category AS match_category"),
         ["category"],
         "count_if(rank = 1) AS n_probes",
         "count(match_category) AS n_judged",
@@ -217,7 +216,7 @@ def category_precision(probes: Points, corpus: Points, k: int) -> DataFrame:
 
 def index_cells(corpus: Points) -> np.ndarray:
     """Return centres for approximate search, about as many as each cell has residents."""
-    return fit_cells(corpus, ceil(sqrt(corpus.n_rows)))
+    return fit_cells(corpus, ceil(sqrt(corpus.n_rows)), _SEED)
 
 
 def visits_needed(residents: DataFrame, centres: np.ndarray, trial_probes: np.ndarray, k: int, recall: float) -> int:
@@ -267,7 +266,7 @@ def near_pairs(vectors: DataFrame, limit: float, recall: float = 1.0) -> DataFra
     Equal embeddings count once, under their smallest id.
     """
     points = Points.of(aggregate(vectors, ["embedding"], "min(id) AS id"))
-    centres = fit_cells(points, ceil(points.n_rows / CELL_ROWS)) if points.n_rows > CELL_ROWS else NO_CENTRES
+    centres = fit_cells(points, ceil(points.n_rows / CELL_ROWS), _SEED) if points.n_rows > CELL_ROWS else NO_CELLS
     margin = _border_margin(points, centres, limit, recall)
 
     def bordering_cells(_: pa.RecordBatch, batch: np.ndarray) -> Visits:

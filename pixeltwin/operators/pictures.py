@@ -10,13 +10,16 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructField, StructType
 
 from pixeltwin.functions.codecs import decode_files
 from pixeltwin.functions.decimals import rounded_decimal
 from pixeltwin.functions.hashes import DEFAULT_RADIUS, FULL_SIZE, HASH_SIZES, rounded_hex
-from pixeltwin.functions.pixels import EDITS, average_down, difference_hash, gradient_bits, mirror, resize, to_grey
+from pixeltwin.functions.photos import photo_as_bitmap
+from pixeltwin.functions.pixels import EDITS, difference_hash, gradient_bits, mirror, resize, to_grey
+from pixeltwin.operators.hash_keys import HashForm
 from pixeltwin.operators.relational import aggregate
 
 PIXEL_COLUMNS = ("height", "width", "channels", "pixels")
@@ -70,7 +73,10 @@ def describe(
 
     added = [StructField(name, from_arrow_type(kind)) for name, kind in {**outputs, "readable": pa.bool_()}.items()]
     schema = StructType([*(pictures.schema[name] for name in keep), *added])
-    return pictures.select(*keep, *(["file_bytes"] if encoded else PIXEL_COLUMNS)).mapInArrow(run, schema)
+    if not encoded:
+        return pictures.select(*keep, *PIXEL_COLUMNS).mapInArrow(run, schema)
+    files = photo_as_bitmap(pictures.sparkSession, F.col("file_bytes")).alias("file_bytes")
+    return pictures.select(*keep, files).mapInArrow(run, schema)
 
 
 def decoded(pictures: DataFrame, keep: Sequence[str] = ("url",)) -> DataFrame:
@@ -112,20 +118,13 @@ def gradients(pictures: DataFrame, hash_size: int = FULL_SIZE, keep: Sequence[st
     return describe(pictures, keep, {"bits": pa.list_(pa.bool_())}, compute)
 
 
-def fingerprints(pictures: DataFrame, hash_size: int = FULL_SIZE, keep: Sequence[str] = ("url",)) -> DataFrame:
+def fingerprints(
+    pictures: DataFrame, hash_size: int = FULL_SIZE, keep: Sequence[str] = ("url",), averaged: bool = False
+) -> DataFrame:
     """Add ``hash_hex``, the difference hash."""
 
     def compute(images: Images) -> list:
-        return [[difference_hash(image, hash_size) for image in images]]
-
-    return describe(pictures, keep, {"hash_hex": pa.string()}, compute)
-
-
-def averaged_fingerprints(pictures: DataFrame, hash_size: int, keep: Sequence[str] = ("url",)) -> DataFrame:
-    """Add ``hash_hex``, the difference hash of a thumbnail that averages whole areas and so suppresses noise."""
-
-    def compute(images: Images) -> list:
-        return [[difference_hash(average_down(image, hash_size, hash_size + 1), hash_size) for image in images]]
+        return [[difference_hash(image, hash_size, averaged) for image in images]]
 
     return describe(pictures, keep, {"hash_hex": pa.string()}, compute)
 
@@ -147,21 +146,25 @@ def _reason_without(fingerprint: str) -> str:
 
 
 def fingerprint_sets(
-    pictures: DataFrame, sizes: Sequence[int], mirrored: bool = False, keep: Sequence[str] = ("url",)
+    pictures: DataFrame,
+    sizes: Sequence[int],
+    mirrored: bool = False,
+    keep: Sequence[str] = ("url",),
+    averaged: bool = False,
 ) -> DataFrame:
     """Add ``hashes``, one per size, from a single decoding. If asked, those of the mirrored picture follow."""
 
     def compute(images: Images) -> list:
         views = [(image, mirror(image)) if mirrored else (image,) for image in images]
-        return [[[difference_hash(view, size) for view in both for size in sizes] for both in views]]
+        return [[[difference_hash(view, size, averaged) for view in both for size in sizes] for both in views]]
 
     return describe(pictures, keep, {"hashes": pa.list_(pa.string())}, compute)
 
 
-def checked_fingerprints(pictures: DataFrame, hash_size: int, rounded: bool, keep: Sequence[str]) -> DataFrame:
+def checked_fingerprints(pictures: DataFrame, form: HashForm, keep: Sequence[str]) -> DataFrame:
     """Return the kept columns, ``hash_hex`` and the ``reason`` why there is none: 'unreadable' or 'overflow'."""
-    hashed = fingerprints(pictures, hash_size, keep)
-    if rounded:
+    hashed = fingerprints(pictures, form.hash_size, keep, form.averaged)
+    if form.rounded:
         hashed = hashed.selectExpr(*keep, f"{rounded_hex('hash_hex')} AS hash_hex", "readable")
     return hashed.selectExpr(*keep, "hash_hex", _reason_without("hash_hex"))
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from pixeltwin.runtime import Counted
+from pixeltwin.runtime import Counted, materialize
 
 # Smaller tables are cheaper to shuffle than to prune.
 LARGE_TABLE_ROWS = 200_000
@@ -30,3 +30,13 @@ def pruned(table: Counted, wanted: Counted, column: str) -> DataFrame:
         return table.rows.where(" OR ".join(f"{column} = {value}" for value in values) or "false")
     digests = F.broadcast(wanted.rows.selectExpr(f"xxhash64({column}) AS wanted_digest"))
     return table.rows.join(digests, F.expr(f"xxhash64({column}) = wanted_digest"), "left_semi")
+
+
+def once_per(rows: DataFrame, column: str) -> DataFrame:
+    """Keep one row per value of a column. Repeats are found from that column alone, and only their rows shuffled."""
+    repeated, n_repeated = materialize(rows.groupBy(F.xxhash64(column).alias("digest")).count().where("count > 1"))
+    if n_repeated > BROADCAST_VALUES:
+        return rows.dropDuplicates([column])
+    digests, is_repeated = F.broadcast(repeated.select("digest")), F.xxhash64(column) == F.col("digest")
+    copies = rows.join(digests, is_repeated, "left_semi").dropDuplicates([column])
+    return rows.join(digests, is_repeated, "left_anti").union(copies)

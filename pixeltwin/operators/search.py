@@ -5,6 +5,7 @@ requests afterwards. A picture that fills a third of either table is therefore s
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -20,7 +21,8 @@ from pixeltwin.operators.archive import (
     summarize_urls,
     valid_hashes,
 )
-from pixeltwin.operators.hamming_join import nearest, within
+from pixeltwin.operators.crowds import Best
+from pixeltwin.operators.hamming_join import nearest, weighted_hits, within
 from pixeltwin.operators.hash_keys import Hashes, HashForm
 from pixeltwin.operators.ordering import numbered
 from pixeltwin.operators.relational import aggregate, first_per, top_per, union_all
@@ -84,10 +86,12 @@ def ranked_hits(probes: Hashes, catalog: Hashes, radius: int = DEFAULT_RADIUS) -
     return ranked.selectExpr("int(rank) AS rank", "* EXCEPT (rank)")
 
 
-def closest_hits(asked: Counted, catalog: Hashes, radius: int = DEFAULT_RADIUS, how: str = "inner") -> DataFrame:
-    """Join each row with a ``hash_hex`` to the nearest catalog hash within the radius, and that hash's last url."""
-    hits = within(Hashes.distinct(asked.rows, catalog.form), catalog, radius)
-    hits = hits.select("probe_hash_hex", "distance", "hash_hex", "last_url")
+def closest_hits(
+    asked: Counted, catalog: Hashes, radius: int = DEFAULT_RADIUS, how: str = "inner", url: str = "last_url"
+) -> DataFrame:
+    """Join each row with a ``hash_hex`` to the nearest catalog hash within the radius, and one of that hash's urls."""
+    hits = within(Hashes.distinct(asked.rows, catalog.form), catalog, radius, Best())
+    hits = hits.select("probe_hash_hex", "distance", "hash_hex", url)
     return hand_out(asked.rows, first_per(hits, ["probe_hash_hex"], ["distance", "hash_hex"]), how, asked.n_rows)
 
 
@@ -132,12 +136,14 @@ def search_summary(requests: DataFrame, archive: DataFrame) -> DataFrame:
 
     def totals(probes: Hashes, catalog: Hashes) -> DataFrame:
         n_hashes[catalog.form.hash_size] = catalog.n_rows
+        probes = replace(probes, rows=probes.rows.withColumnRenamed("n_requests", "weight"))
+        catalog = replace(catalog, rows=catalog.rows.withColumnRenamed("n_urls", "weight"))
         return aggregate(
-            within(probes, catalog),
+            weighted_hits(probes, catalog),
             ["probe_hash_id", "probe_radius"],
-            "max(probe_n_requests) AS n_found",
-            "sum(probe_n_requests) AS n_hits",
-            "sum(double(probe_n_requests) * n_urls) AS n_urls",
+            "max(probe_weight) AS n_found",
+            "sum(probe_weight) AS n_hits",
+            "sum(double(probe_weight) * weight) AS n_urls",
         )
 
     answered = _per_size(asked, partial(searchable_catalog, archive), totals)
@@ -171,7 +177,8 @@ def nearest_urls(requests: DataFrame, archive: DataFrame, k: int = 10, radius: i
         lambda: Hashes.distinct(asked),
         lambda: Hashes.of(aggregate(contenders, ["hash_hex"], "collect_list(url) AS urls")),
     )
-    hits = within(probes, corpus, radius).selectExpr("probe_hash_hex", "distance", "explode(urls) AS url")
+    hits = within(probes, corpus, radius, Best(k, "array_min(urls)"))
+    hits = hits.selectExpr("probe_hash_hex", "distance", "explode(urls) AS url")
     best = top_per(hits, ["probe_hash_hex"], ["distance", "url"], k)
     return hand_out(asked, best).select("request_id", "rank", "url", "distance")
 

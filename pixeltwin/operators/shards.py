@@ -19,6 +19,7 @@ from pixeltwin.functions.decimals import (
     nonzero_digits,
 )
 from pixeltwin.functions.hashes import DEFAULT_RADIUS, rounded_hex
+from pixeltwin.operators.crowds import Best
 from pixeltwin.operators.hamming_join import within
 from pixeltwin.operators.hash_keys import Hashes
 from pixeltwin.operators.ordering import numbered
@@ -116,7 +117,7 @@ def shard_hits(
     Ties go by the decimal hash as text, and entries with the same hash each take a place.
     """
     copies = f"explode(sequence(1L, least(n_entries, {per_shard}))) AS copy"
-    entries = within(probes, shards, radius).selectExpr("*", copies)
+    entries = within(probes, shards, radius, Best(per_shard, "dhash", per="shard")).selectExpr("*", copies)
     return top_per(entries, ["probe_hash_hex", "shard"], ["distance", "dhash", "copy"], per_shard, "place")
 
 

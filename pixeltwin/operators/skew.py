@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pixeltwin.runtime import input_bytes
+from pixeltwin.runtime import MAX_TASKS, input_bytes
 
 # One task handles this many rows of one key in well under a second.
 GROUP_ROWS = 50_000
@@ -14,8 +14,9 @@ GROUP_ROWS = 50_000
 # Inputs below this size on disk cannot hold a group that is worth splitting.
 SMALL_INPUT_BYTES = 4 << 20
 
-# At most this many groups are split, which bounds the table that is broadcast to describe them.
-MAX_HOT_GROUPS = 100_000
+# The largest groups are split, up to this many, which bounds the table that is broadcast to describe them. Any
+# further group holds less than one in this many rows, which is no more than a task's share in the widest stage.
+MAX_HOT_GROUPS = MAX_TASKS
 
 _SAMPLES_PER_PIECE = 16
 

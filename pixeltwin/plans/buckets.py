@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from pixeltwin.functions.decimals import MAX_DIGITS
 from pixeltwin.functions.vectors import as_lists, nearest_centre, row_products, squared_norms, unit_length
+from pixeltwin.operators.cells import cell_means, cell_totals
 from pixeltwin.operators.clustering import Tree, fit_bisecting, fit_kmeans
 from pixeltwin.operators.points import Points, annotate
 from pixeltwin.operators.relational import aggregate
-from pixeltwin.runtime import materialize
+from pixeltwin.runtime import materialize, task_count
 from pixeltwin.sources.models import matrix_table, read_matrix
 from pixeltwin.sources.snapshots import Snapshot, publish
 
@@ -23,6 +24,12 @@ N_CLUSTERS = 12
 N_PROJECTIONS = 5
 BUCKET_LENGTH = 20.0
 
+# The best of this many fits gives the themes.
+THEME_STARTS = 5
+
+# As a vector, a full-size hash takes 8 KB.
+HASHES_PER_TASK = 20_000
+
 
 def digit_matrix(decimals: pa.Array) -> np.ndarray:
     """Return the digits of decimal hashes from the left, padded on the right with zeros."""
@@ -54,7 +61,7 @@ def _nearest_cluster(hashed: DataFrame, centres: np.ndarray) -> DataFrame:
 
 def _branches(hashes: DataFrame, tree: Tree) -> DataFrame:
     def compute(bits: np.ndarray) -> list:
-        return [pa.array(tree.leaves).take(tree.groups(bits))]
+        return [tree.leaves_of(bits)]
 
     return annotate(hashes, ["hash_hex"], {"branch": pa.string()}, compute, "hash_hex", bit_matrix)
 
@@ -75,19 +82,23 @@ def projection_buckets(
 
 def kmeans_buckets(hashed: DataFrame, output: str, k: int = N_CLUSTERS, seed: int = SEED) -> DataFrame:
     """Bucket rows of ``(seq, dhash)`` by k-means over their digits."""
-    points = Points.of(hashed.select("seq", "dhash"), "dhash", digit_matrix)
-    centres = fit_kmeans(points, k, seed)[0].centres
+    distinct = materialize(aggregate(hashed, ["dhash"], "count(*) AS n_rows")).rows
+    digits = F.expr(f"cast(split(rpad(dhash, {MAX_DIGITS}, '0'), '') AS array<double>)")
+    centres = fit_kmeans(distinct, digits, k, seed, weight="n_rows")
     publish(output, {"centres": matrix_table(hashed.sparkSession, centres, "cluster_id")}, model="kmeans_buckets")
-    return _nearest_cluster(points.rows, centres)
+    return _nearest_cluster(hashed, centres)
 
 
 def bisecting_buckets(fingerprints: DataFrame, output: str, k: int = N_CLUSTERS, seed: int = SEED) -> DataFrame:
     """Split the distinct hashes, all of one size, top-down into k groups of similar bits, named by their ``branch``."""
-    points = Points.of(fingerprints.select("hash_hex").distinct(), "hash_hex", bit_matrix)
-    tree = fit_bisecting(points, k, seed)
+    distinct, n_hashes = materialize(fingerprints.select("hash_hex").distinct())
+    digits = "transform(split(hash_hex, ''), digit -> int(conv(digit, 16, 10)))"
+    bits = f"flatten(transform({digits}, d -> array(getbit(d, 3), getbit(d, 2), getbit(d, 1), getbit(d, 0))))"
+    shared_out = distinct.repartition(task_count(distinct.sparkSession, n_hashes, HASHES_PER_TASK), "hash_hex")
+    tree = fit_bisecting(shared_out, F.expr(bits).cast("array<double>"), k, seed)
     saved = matrix_table(fingerprints.sparkSession, tree.centres, "branch", tree.branches)
     publish(output, {"centres": saved}, model="bisecting_buckets")
-    return _branches(points.rows, tree)
+    return _branches(distinct, tree)
 
 
 def place_probes(model: str, probes: DataFrame) -> DataFrame:
@@ -107,7 +118,8 @@ def place_probes(model: str, probes: DataFrame) -> DataFrame:
 def vector_clusters(vectors: DataFrame, output: str, k: int = N_CLUSTERS, seed: int = SEED) -> DataFrame:
     """Group rows of ``(vector_id, embedding)`` into themes, and mark the row nearest to each theme's mean."""
     points = Points.of(vectors.select("vector_id", "embedding"))
-    centres, means = (model.centres for model in fit_kmeans(points, k, seed, starts=6))
+    centres = fit_kmeans(points.rows, F.col("embedding"), k, seed, THEME_STARTS)
+    means = cell_means(points.total(partial(cell_totals, centres=centres)), centres)
     publish(output, {"centres": matrix_table(vectors.sparkSession, centres, "cluster_id")}, model="vector_clusters")
 
     def compute(batch: np.ndarray) -> list:

@@ -2,7 +2,8 @@
 
 For each hash size n it has ``catalog_<n>``, one searchable row per distinct hash, and ``keys_<n>``, the join
 keys of those hashes for radii up to the recorded ``max_radius``. The keys of one-word hashes are cheaper to
-compute than to read, and are not stored.
+compute than to read, and are not stored. An index of pictures also has ``fingerprints``, one entry per url, which
+lets ``plans.index_updates`` change it in place.
 """
 
 import logging
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pixeltwin.functions.hashes import DEFAULT_RADIUS, FULL_SIZE
 from pixeltwin.operators.archive import hash_urls, invalid_hashes, summarize_urls, valid_hashes
-from pixeltwin.operators.hash_keys import Hashes, HashForm, Tier, choose_tiers, mask_keys, searchable
+from pixeltwin.operators.hash_keys import Hashes, HashForm, Tier, index_tier, mask_keys, searchable
 from pixeltwin.operators.logs import report_lines
 from pixeltwin.operators.pictures import checked_fingerprints, fingerprint_sets
 from pixeltwin.operators.relational import aggregate, first_per
@@ -26,24 +27,52 @@ from pixeltwin.sources.snapshots import QUARANTINE, Draft, IncompatibleSnapshot,
 
 log = logging.getLogger(__name__)
 
+# Uploads follow all other entries, by time and then by id. The others go by manifest line or order of ingest.
+ENTRY_ORDER = ("uploaded_at", "seq")
 
-def commit_index(
-    draft: Draft, catalogs: Mapping[int, DataFrame], max_radius: int = DEFAULT_RADIUS, **others: DataFrame
-) -> Snapshot:
-    """Add an index of one catalog per hash size to a draft, along with any other tables, and commit it.
 
-    Each file is sorted, so that a search for a few pictures reads only a few of its pages.
+def as_entries(rows: DataFrame, draft: Draft, *others: str) -> DataFrame:
+    """Complete rows of ``(url, hash_size, hash_hex, seq)`` for ``fingerprints``, stamped with the next version."""
+    defaults = {"uploaded_at": "timestamp(NULL)", "first_seq": "seq"}
+    optional = (name if name in rows.columns else f"{default} AS {name}" for name, default in defaults.items())
+    versions = (f"{draft.version + 1} AS {name}" for name in ("added_in", "changed_in"))
+    return rows.selectExpr("url", "hash_size", "hash_hex", "seq", *optional, *versions, *others)
+
+
+def catalog_of(entries: DataFrame) -> DataFrame:
+    return summarize_urls(entries, "struct(uploaded_at, first_seq, url)", "struct(uploaded_at, seq, url)")
+
+
+def add_index(
+    draft: Draft,
+    catalogs: Mapping[int, DataFrame],
+    max_radius: int = DEFAULT_RADIUS,
+    averaged: bool = False,
+    **others: DataFrame,
+) -> None:
+    """Add an index of one catalog per hash size to a draft, along with any other tables.
+
+    The tables are sorted across their files, so that a search for a few pictures reads only a few pages.
     """
     for size, catalog in catalogs.items():
-        others[f"catalog_{size}"] = searchable(catalog, HashForm(size)).sortWithinPartitions("hash_id")
+        others[f"catalog_{size}"] = searchable(catalog, HashForm(size)).orderBy("hash_id")
     draft.write(**others)
     masks = {}
     for size in (size for size in catalogs if not HashForm(size).narrow):
         hashes = Hashes.stored(*draft.counted(f"catalog_{size}"), HashForm(size))
-        (tier,) = choose_tiers(hashes.form, {max_radius: hashes.n_rows}, hashes.n_rows)
-        draft.write(**{f"keys_{size}": mask_keys(hashes.rows, hashes.form, [tier]).sortWithinPartitions("key")})
+        tier = index_tier(hashes.form, max_radius, hashes.n_rows)
+        draft.write(**{f"keys_{size}": mask_keys(hashes.rows, hashes.form, [tier]).orderBy("key", "hash_id")})
         masks[str(size)] = [f"{mask:x}" for mask in tier.masks]
-    return draft.commit(hash_sizes=list(catalogs), rounded=False, max_radius=max_radius, masks=masks)
+    draft.properties.update(hash_sizes=[*catalogs], rounded=False, averaged=averaged, max_radius=max_radius, masks=masks)
+
+
+def index_fingerprints(checked: DataFrame, output: str, form: HashForm, max_radius: int = DEFAULT_RADIUS) -> Snapshot:
+    """Index rows of ``(url, seq, hash_hex, reason)`` with one url each. Those with a reason are quarantined."""
+    draft = Draft.fresh(checked.sparkSession, output)
+    entries = as_entries(checked.selectExpr("*", f"{form.hash_size} AS hash_size"), draft, "reason")
+    fingerprints, _ = draft.screen("fingerprints", entries, ["url"])
+    add_index(draft, {form.hash_size: catalog_of(fingerprints.rows)}, max_radius, form.averaged)
+    return draft.commit()
 
 
 def build_full_index(
@@ -53,19 +82,19 @@ def build_full_index(
     output: str,
     hash_size: int = FULL_SIZE,
     max_radius: int = DEFAULT_RADIUS,
+    averaged: bool = False,
 ) -> Snapshot:
-    """Fingerprint every listed picture once and index it. Missing and unreadable files are quarantined."""
-    manifest = read_manifest(spark, manifest)
-    listed = aggregate(manifest, ["url"], "min(line_no) AS first_seq", "max(line_no) AS last_seq")
-    hashed = checked_fingerprints(open_objects(spark, objects).pictures(manifest), hash_size, False, ["url"])
+    """Fingerprint every listed picture once and index it. Missing and unreadable files are quarantined.
+
+    ``averaged`` thumbnails suit photographs, whose copies are often recompressed. Searches follow the index in this.
+    """
+    manifest, form = read_manifest(spark, manifest), HashForm(hash_size, averaged=averaged)
+    listed, n_listed = materialize(aggregate(manifest, ["url"], "min(line_no) AS first_seq", "max(line_no) AS seq"))
+    hashed = checked_fingerprints(open_objects(spark, objects).pictures(listed, n_listed), form, ["url"])
     checked = listed.join(hashed, "url", "left").selectExpr(
-        "* EXCEPT (reason)",
-        f"{hash_size} AS hash_size",
-        "if(hash_hex IS NULL, coalesce(reason, 'missing'), NULL) AS reason",
+        "* EXCEPT (reason)", "if(hash_hex IS NULL, coalesce(reason, 'missing'), NULL) AS reason"
     )
-    draft = Draft.fresh(spark, output)
-    fingerprints, _ = draft.screen("fingerprints", checked, ["url"])
-    return commit_index(draft, {hash_size: summarize_urls(fingerprints.rows)}, max_radius)
+    return index_fingerprints(checked, output, form, max_radius)
 
 
 def index_archive(
@@ -73,7 +102,14 @@ def index_archive(
 ) -> Snapshot:
     """Index the hashes of the given sizes from a table of fingerprints that were computed elsewhere."""
     catalogs = {size: summarize_urls(hash_urls(valid_hashes(archive, [size]))) for size in sizes}
-    return commit_index(Draft.fresh(archive.sparkSession, output), catalogs, max_radius)
+    add_index(draft := Draft.fresh(archive.sparkSession, output), catalogs, max_radius)
+    return draft.commit()
+
+
+def stored_tier(index: Snapshot, hash_size: int) -> Tier | None:
+    """Return the masks that an index's keys of one hash size were made with, if it stores any."""
+    masks = index.properties["masks"].get(str(hash_size))
+    return masks and Tier(index.properties["max_radius"], [int(mask, 16) for mask in masks])
 
 
 def load_index(spark: SparkSession, location: str, hash_size: int = FULL_SIZE, radius: int | None = None) -> Hashes:
@@ -81,24 +117,24 @@ def load_index(spark: SparkSession, location: str, hash_size: int = FULL_SIZE, r
     index = Snapshot.load(spark, location, rounded=False)
     if hash_size not in index.properties.get("hash_sizes", ()):
         raise IncompatibleSnapshot(f"{location} holds no index of hash size {hash_size}")
-    max_radius, masks = index.properties["max_radius"], index.properties["masks"].get(str(hash_size))
-    if radius is not None and radius > max_radius:
+    if radius is not None and radius > (max_radius := index.properties["max_radius"]):
         raise IncompatibleSnapshot(f"{location} serves radii up to {max_radius}, not {radius}")
-    hashes = Hashes.stored(*index.counted(f"catalog_{hash_size}"), HashForm(hash_size))
-    if masks is None:
-        return hashes
-    return replace(hashes, keys=index.read(f"keys_{hash_size}"), tier=Tier(max_radius, [int(m, 16) for m in masks]))
+    form = HashForm(hash_size, averaged=index.properties.get("averaged", False))
+    hashes, tier = Hashes.stored(*index.counted(f"catalog_{hash_size}"), form), stored_tier(index, hash_size)
+    return replace(hashes, keys=index.read(f"keys_{hash_size}"), tier=tier) if tier else hashes
 
 
 def key_sharing(spark: SparkSession, index: str, hash_size: int = FULL_SIZE) -> DataFrame:
     """Count an index's keys by how many hashes share them. A search compares a probe with all that share its key."""
-    shared = aggregate(load_index(spark, index, hash_size).keys, ["key"], "count(*) AS hashes_per_key")
+    hashes = load_index(spark, index, hash_size)
+    tier = hashes.tier or index_tier(hashes.form, Snapshot.load(spark, index).properties["max_radius"], hashes.n_rows)
+    shared = aggregate(mask_keys(hashes.rows, hashes.form, [tier]), ["key"], "count(*) AS hashes_per_key")
     return aggregate(shared, ["hashes_per_key"], "count(*) AS n_keys")
 
 
 def hash_uploads(uploads: DataFrame, form: HashForm) -> tuple[Counted, DataFrame]:
     """Return ``(upload_id, hash_hex)`` once per usable upload, and ``(upload_id, reason)`` for the others."""
-    checked = checked_fingerprints(spread(uploads), form.hash_size, form.rounded, ["upload_id"])
+    checked = checked_fingerprints(spread(uploads), form, ["upload_id"])
     checked, n_uploads = materialize(checked.distinct())
     usable = Counted(checked.where("reason IS NULL").drop("reason"), n_uploads)
     return usable, checked.where("reason IS NOT NULL").drop("hash_hex")
@@ -162,7 +198,7 @@ def export_matches(
     best = closest_hits(asked, catalog, radius).selectExpr("last_url AS url")
     draft = Draft.fresh(spark, output)
     draft.write(matches=aggregate(best, ["url"], "count(*) AS n_uploads"), quarantine=rejected)
-    draft.write(files=with_checksum(open_objects(spark, objects).fetch(draft.read("matches"))))
+    draft.write(files=with_checksum(open_objects(spark, objects).fetch(*draft.counted("matches"))))
     return draft.commit(radius=radius)
 
 
@@ -171,7 +207,7 @@ def search_mirrored(
 ) -> DataFrame:
     """Search each upload as it is and flipped left to right, and return the better of the two best hits."""
     catalog = load_index(uploads.sparkSession, index, hash_size, radius)
-    views = fingerprint_sets(spread(uploads), [hash_size], mirrored=True, keep=["upload_id"])
+    views = fingerprint_sets(spread(uploads), [hash_size], True, ["upload_id"], catalog.form.averaged)
     asked = materialize(views.selectExpr("upload_id", "posexplode(hashes) AS (view_no, hash_hex)").distinct())
     hits = closest_hits(asked, catalog, radius).drop("probe_hash_hex", "hash_hex")
     best = first_per(hits, ["upload_id"], ["distance", "view_no"])

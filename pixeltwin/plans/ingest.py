@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pixeltwin.functions.hashes import HASH_SIZES
 from pixeltwin.functions.urls import ALLOWED_EXTENSIONS, extension_of
 from pixeltwin.operators.pictures import decoded, fingerprint_sets
+from pixeltwin.operators.pruning import once_per
 from pixeltwin.operators.relational import aggregate
 from pixeltwin.sources.objects import ObjectSource, open_objects, read_manifest
 from pixeltwin.sources.snapshots import Draft, Snapshot
@@ -47,9 +48,11 @@ def decode_objects(spark: SparkSession, objects: ObjectSource, output: str) -> S
     return draft.commit()
 
 
-def hash_pictures(pictures: DataFrame, output: str, sizes: tuple[int, ...] = HASH_SIZES) -> Snapshot:
+def hash_pictures(
+    pictures: DataFrame, output: str, sizes: tuple[int, ...] = HASH_SIZES, averaged: bool = False
+) -> Snapshot:
     """Write ``fingerprints``, one row per url and hash size, and quarantine malformed pictures."""
-    hashed = fingerprint_sets(pictures, sizes).distinct()
+    hashed = fingerprint_sets(pictures, sizes, averaged=averaged).distinct()
     hashed = hashed.selectExpr(
         "url",
         f"explode_outer(map_from_arrays(array({', '.join(map(str, sizes))}), hashes)) AS (hash_size, hash_hex)",
@@ -57,12 +60,12 @@ def hash_pictures(pictures: DataFrame, output: str, sizes: tuple[int, ...] = HAS
     )
     draft = Draft.fresh(pictures.sparkSession, output)
     draft.screen("fingerprints", hashed, ["url"])
-    return draft.commit(rounded=False)
+    return draft.commit(rounded=False, averaged=averaged)
 
 
 def screen_extensions(uploads: DataFrame, output: str) -> Snapshot:
     """Write the uploads whose file name has an allowed extension to ``allowed``, and quarantine the others."""
-    named = uploads.distinct().selectExpr("*", f"{extension_of('file_name')} AS extension")
+    named = once_per(uploads, "upload_id").selectExpr("*", f"{extension_of('file_name')} AS extension")
     reason = f"if(extension IN {ALLOWED_EXTENSIONS}, NULL, 'extension_not_allowed') AS reason"
     draft = Draft.fresh(uploads.sparkSession, output)
     draft.screen("allowed", named.selectExpr("*", reason), named.columns)

@@ -1,23 +1,27 @@
 """Jobs that learn from labels: a copy classifier and a compact projection of the vectors."""
 
+import logging
 from itertools import product
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from pixeltwin.functions.vectors import as_lists, as_matrix, rough_distances, row_products
+from pixeltwin.functions.vectors import as_lists, as_matrix, rough_distances, row_products, squared_norms
 from pixeltwin.operators.points import Points, annotate, sum_over_tasks
 from pixeltwin.operators.relational import aggregate
 from pixeltwin.runtime import in_parallel, materialize
 from pixeltwin.sources.models import matrix_table
 from pixeltwin.sources.snapshots import Draft, publish
 
+log = logging.getLogger(__name__)
+
 PROJECTED_LENGTH = 16
+SAMPLED_LABELS = 8_000
 
 _SHARE_DIFFERING = "distance / (hash_size * hash_size)"
-_JUDGED_ROWS = 2_000
-_JUDGED_ANCHORS = 200
+_ROWS_PER_ANCHOR = 16
+_TRIPLET_STEPS, _TRIPLETS_PER_STEP = 300, 1_024
 
 
 def _fit_logistic(x: np.ndarray, n_pairs: np.ndarray, n_copies: np.ndarray) -> np.ndarray:
@@ -100,30 +104,54 @@ def _discriminants(within: np.ndarray, between: np.ndarray, n_out: int) -> list[
     return maps
 
 
-def fit_projection(labelled: Points, length: int, n_out: int) -> tuple[np.ndarray, dict[str, float]]:
-    """Return a linear map that keeps rows of one ``category`` together, and its triplet accuracy on a sample.
+def _descend_on_triplets(matrix: np.ndarray, vectors: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Improve a map by gradient steps on a smooth count of the wrongly ranked among random triplets."""
+    order, rng = np.argsort(labels), np.random.default_rng(1)
+    vectors, labels, momentum = vectors[order], labels[order], np.zeros_like(matrix)
+    firsts, ends = np.searchsorted(labels, labels), np.searchsorted(labels, labels, side="right")
+    for rate in np.linspace(0.02, 0, _TRIPLET_STEPS if len(labels) else 0):
+        anchors, others = rng.integers(len(labels), size=(2, _TRIPLETS_PER_STEP))
+        peers = rng.integers(firsts[anchors], ends[anchors])
+        near, far = vectors[anchors] - vectors[peers], vectors[anchors] - vectors[others]
+        to_near, to_far = squared_norms(near @ matrix) + 1e-300, squared_norms(far @ matrix) + 1e-300
+        wrong = (1 + np.tanh(3 * (np.log(to_near) - np.log(to_far)))) / 2
+        pull = wrong * (1 - wrong) * (peers != anchors) * (labels[others] != labels[anchors])
+        momentum = 0.9 * momentum + near.T * (pull / to_near) @ (near @ matrix) - far.T * (pull / to_far) @ (far @ matrix)
+        matrix = matrix - rate * np.linalg.norm(matrix) * momentum / (np.linalg.norm(momentum) or 1)
+    return matrix
+
+
+def _labelled_sample(labelled: Points, size: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    sample = labelled.sample_rows(size, seed, "category")
+    return as_matrix(sample["embedding"]), sample["category"].combine_chunks().dictionary_encode().indices.to_numpy()
+
 
-    The candidate maps come from linear discriminant analysis of all rows. The sample only chooses among them.
+def fit_projection(labelled: Points, length: int, n_out: int, sample_rows: int) -> tuple[np.ndarray, dict[str, float]]:
+    """Return a linear map that keeps rows of one ``category`` together, and the triplet accuracy before and after.
+
+    Linear discriminant analysis of all rows gives several maps. The best is trained further on the triplets of one
+    sample of about ``sample_rows``, and another such sample judges them all.
     """
     if not labelled.n_rows:
         return np.eye(length, n_out), {}
     mean = f"array({', '.join(f'avg(embedding[{i}])' for i in range(length))}) AS embedding"
-    of_rows, of_means, sample = in_parallel(
+    of_rows, of_means, trained_on, (vectors, labels) = in_parallel(
         labelled.rows.sparkSession,
         lambda: _second_moments(labelled.rows.selectExpr("embedding", "1L AS weight")),
         lambda: _second_moments(aggregate(labelled.rows, ["category"], mean, "count(*) AS weight")),
-        lambda: labelled.sample_rows(_JUDGED_ROWS, 1, "category"),
+        lambda: _labelled_sample(labelled, sample_rows, seed=1),
+        lambda: _labelled_sample(labelled, sample_rows, seed=1 << 32),
     )
     centre = of_rows[-1, :-1] / labelled.n_rows
     within = (of_rows - of_means)[:-1, :-1] / labelled.n_rows
     between = of_means[:-1, :-1] / labelled.n_rows - np.outer(centre, centre)
     principal = np.linalg.eigh(within + between)[1][:, ::-1][:, :n_out]
 
-    vectors = as_matrix(sample["embedding"])
-    labels = sample["category"].combine_chunks().dictionary_encode().indices.to_numpy()
-    anchors = np.random.default_rng(1).permutation(len(vectors))[:_JUDGED_ANCHORS]
+    anchors = np.random.default_rng(1).permutation(len(vectors))[: max(1, sample_rows // _ROWS_PER_ANCHOR)]
     maps = [*_discriminants(within, between, n_out), principal]
     scores = [triplet_accuracy(vectors @ candidate, labels, anchors) for candidate in maps]
+    maps.append(_descend_on_triplets(maps[int(np.argmax(scores))], *trained_on))
+    scores.append(triplet_accuracy(vectors @ maps[-1], labels, anchors))
     accuracy = {"accuracy_before": triplet_accuracy(vectors, labels, anchors), "accuracy_after": max(scores)}
     return maps[int(np.argmax(scores))], accuracy
 
@@ -134,10 +162,18 @@ def project(vectors: DataFrame, matrix: np.ndarray) -> DataFrame:
     return annotate(vectors, ["vector_id"], outputs, lambda batch: [as_lists(row_products(batch, matrix))])
 
 
-def ranking_projection(vectors: DataFrame, output: str, length: int, n_out: int = PROJECTED_LENGTH) -> DataFrame:
-    """Learn a compact projection from the rows with a ``category``, save it as ``map`` and apply it to every row."""
+def ranking_projection(
+    vectors: DataFrame, output: str, length: int, n_out: int = PROJECTED_LENGTH, sample_rows: int = SAMPLED_LABELS
+) -> DataFrame:
+    """Learn a compact projection from the rows with a ``category``, save it as ``map`` and apply it to every row.
+
+    ``sample_rows`` bounds the labelled rows that are collected (see ``fit_projection``). Many categories may not fit
+    into ``n_out`` numbers without loss; the saved accuracies then show that, and a warning is logged.
+    """
     labelled = Points.of(vectors.where("category IS NOT NULL").select("category", "embedding"))
-    matrix, accuracy = fit_projection(labelled, length, n_out)
+    matrix, accuracy = fit_projection(labelled, length, n_out, sample_rows)
+    if accuracy and accuracy["accuracy_after"] < accuracy["accuracy_before"]:
+        log.warning("no map to %d numbers was found that ranks as well as the embeddings: %s", n_out, accuracy)
     saved = matrix_table(vectors.sparkSession, matrix, "input_no")
     publish(output, {"map": saved}, model="ranking_projection", **accuracy)
     return project(vectors, matrix)

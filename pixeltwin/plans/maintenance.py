@@ -8,14 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pixeltwin.functions.hashes import FULL_SIZE, HASH_SIZES
 from pixeltwin.operators import ownership
 from pixeltwin.operators.archive import current_hashes, hash_urls, invalid_hashes, summarize_urls, valid_hashes
+from pixeltwin.operators.hash_keys import HashForm
 from pixeltwin.operators.pictures import checked_fingerprints
-from pixeltwin.operators.relational import aggregate, last_per
-from pixeltwin.plans.full_index import commit_index
+from pixeltwin.operators.relational import aggregate
+from pixeltwin.plans.full_index import add_index, as_entries, catalog_of
+from pixeltwin.plans.index_updates import require_entries, upsert_entries
 from pixeltwin.runtime import materialize
 from pixeltwin.sources.objects import ObjectSource, open_objects, read_manifest
-from pixeltwin.sources.snapshots import QUARANTINE, Draft, Snapshot
-
-FINGERPRINT_COLUMNS = ("url", "seq", "hash_size", "hash_hex")
+from pixeltwin.sources.snapshots import Draft, Snapshot
+from pixeltwin.sources.upserts import add_new_rows, replace_rows
 
 # A refresh commits after about this many files, and in at most this many steps.
 FILES_PER_STEP = 20_000_000
@@ -31,26 +32,23 @@ def write_catalog(archive: DataFrame, output: str) -> Snapshot:
 
 
 def merge_fingerprints(location: str, batch: DataFrame) -> Snapshot:
-    """Upsert a batch into ``fingerprints``, where the greatest ``seq`` wins, and bring ``catalog`` up to date.
+    """Upsert a batch into a lossless index, where the greatest ``seq`` of a url wins. The first merge creates it.
 
-    The first merge creates the tables. Each row's ``action`` says what this merge did to it.
+    Rows without a valid hash of one of the index's sizes are added to ``invalid_hashes``.
     """
-    draft = Draft.latest(batch.sparkSession, location)
-    rows = valid_hashes(batch).selectExpr(*FINGERPRINT_COLUMNS, "true AS is_new")
-    if "fingerprints" in draft:
-        rows = rows.union(draft.read("fingerprints").selectExpr(*FINGERPRINT_COLUMNS, "false AS is_new"))
-    winner = "max_by(struct(seq, hash_size, hash_hex, is_new), struct(seq, NOT is_new)) AS winner"
-    merged = aggregate(rows, ["url"], winner, "bool_and(is_new) AS only_new").selectExpr(
-        "url",
-        "winner.* EXCEPT (is_new)",
-        "CASE WHEN only_new THEN 'inserted' WHEN winner.is_new THEN 'updated' ELSE 'kept' END AS action",
-    )
-    rejected = invalid_hashes(batch)
-    if QUARANTINE in draft:
-        rejected = rejected.unionByName(draft.read(QUARANTINE))
-    draft.write(fingerprints=merged, quarantine=rejected.distinct())
-    draft.write(catalog=summarize_urls(draft.read("fingerprints"), "seq", "seq"))
-    return draft.commit(rounded=False)
+    draft = Draft.latest(batch.sparkSession, location).require(averaged=False)
+    sizes = draft.properties.get("hash_sizes", HASH_SIZES)
+    require_entries(draft, sizes)
+    upsert_entries(draft, as_entries(valid_hashes(batch, sizes), draft), sizes)
+    add_new_rows(draft, "invalid_hashes", invalid_hashes(batch, sizes))
+    draft.compact()
+    return draft.commit()
+
+
+def merged_fingerprints(index: Snapshot) -> DataFrame:
+    """Return every url's fingerprint, and the ``action`` that the last merge took on it."""
+    action = f"CASE {index.version} WHEN added_in THEN 'inserted' WHEN changed_in THEN 'updated' ELSE 'kept' END"
+    return index.read("fingerprints").selectExpr("url", "seq", "hash_size", "hash_hex", f"{action} AS action")
 
 
 def _publish_deletions(draft: Draft, owners: DataFrame, removed: DataFrame, refused: DataFrame) -> Snapshot:
@@ -91,7 +89,8 @@ def purge_deleted(archive: DataFrame, owners: DataFrame, requests: DataFrame, ou
     """
     flagged = ownership.with_removed_flag(current_hashes(archive), ownership.deleted_images(requests, owners))
     flagged = materialize(flagged).rows
-    remaining = flagged.where("NOT removed").drop("removed")
+    draft = Draft.fresh(archive.sparkSession, output)
+    remaining = as_entries(flagged.where("NOT removed"), draft)
     changes = aggregate(
         flagged,
         ["hash_hex"],
@@ -99,18 +98,14 @@ def purge_deleted(archive: DataFrame, owners: DataFrame, requests: DataFrame, ou
         "count_if(NOT removed) AS n_left",
         "max_by(url, if(removed, NULL, seq)) AS last_url",
     )
-    catalogs = {n: summarize_urls(remaining.where(f"hash_size = {n}"), "seq", "seq") for n in HASH_SIZES}
-    return commit_index(Draft.fresh(archive.sparkSession, output), catalogs, fingerprints=remaining, changes=changes)
-
-
-def _latest_state(files: DataFrame) -> DataFrame:
-    return last_per(files, ["url"], ["step_no"])
+    catalogs = {size: catalog_of(remaining.where(f"hash_size = {size}")) for size in HASH_SIZES}
+    add_index(draft, catalogs, fingerprints=remaining, changes=changes)
+    return draft.commit()
 
 
 def refreshed_fingerprints(snapshot: Snapshot) -> DataFrame:
     """Return ``(url, modified_at, hash_hex, run_no)`` of the readable files that ``refresh_fingerprints`` stored."""
-    current = _latest_state(snapshot.read("files")).where("hash_hex IS NOT NULL")
-    return current.select("url", "modified_at", "hash_hex", "run_no")
+    return snapshot.read("files").where("hash_hex IS NOT NULL").select("url", "modified_at", "hash_hex", "run_no")
 
 
 def _time_spans(changed: DataFrame, n_steps: int) -> list[tuple[int, int]]:
@@ -128,7 +123,7 @@ def refresh_fingerprints(
     hash_size: int = FULL_SIZE,
     files_per_step: int = FILES_PER_STEP,
 ) -> Snapshot:
-    """Hash only the listed files that are new or were modified, and forget those that are gone.
+    """Keep a lossless index current: hash only the listed files that are new or modified, and drop those that are gone.
 
     Unreadable files are remembered as well, so they are not decoded again. Work is committed in steps,
     and a stopped run goes on after the last of them. A run that finds nothing to do commits nothing.
@@ -137,8 +132,7 @@ def refresh_fingerprints(
     finished = draft.properties.get("finished_runs", 0)
     changed = store.stat(read_manifest(spark, manifest))
     if "files" in draft:
-        known = _latest_state(draft.read("files").select("url", "modified_at", "step_no"))
-        changed = changed.join(known.selectExpr("url", "modified_at AS known_at"), "url", "full")
+        changed = changed.join(draft.read("files").selectExpr("url", "modified_at AS known_at"), "url", "full")
         changed = changed.where("modified_at IS DISTINCT FROM known_at").drop("known_at")
     changed, n_changed = materialize(changed)
     if draft.version and not n_changed:
@@ -148,11 +142,14 @@ def refresh_fingerprints(
     for span in spans:
         is_last = span == spans[-1]
         keys = changed.where(f"unix_micros(modified_at) BETWEEN {span[0]} AND {span[1]}")
-        hashed = checked_fingerprints(store.written_between(*span).pictures(keys, n_changed), hash_size, False, ["url"])
+        pictures = store.written_between(*span).pictures(keys, n_changed)
+        hashed = checked_fingerprints(pictures, HashForm(hash_size), ["url"])
         wanted = keys.union(changed.where("modified_at IS NULL")) if is_last else keys
-        stamps = f"{finished + 1} AS run_no", f"{draft.version + 1} AS step_no"
-        files = draft.add("files", wanted.join(hashed, "url", "left").selectExpr("*", *stamps))
-        draft.append(quarantine=files.where("reason IS NOT NULL").select("url", "modified_at", "run_no", "reason"))
-        draft.compact(files=_latest_state)
-        snapshot = draft.commit(hash_size=hash_size, rounded=False, finished_runs=finished + is_last)
+        files = materialize(wanted.join(hashed, "url", "left").selectExpr("*", f"{finished + 1} AS run_no"))
+        replace_rows(draft, "files", files, "url", files.rows.where("modified_at IS NOT NULL"))
+        entries = files.rows.selectExpr("*", f"{hash_size} AS hash_size", "unix_micros(modified_at) AS seq")
+        upsert_entries(draft, as_entries(entries, draft), [hash_size], latest_wins=False)
+        draft.append(quarantine=files.rows.where("reason IS NOT NULL").select("url", "modified_at", "run_no", "reason"))
+        draft.compact()
+        snapshot = draft.commit(hash_size=hash_size, finished_runs=finished + is_last)
     return snapshot

@@ -1,34 +1,23 @@
-"""Fingerprints of photographs that survive being saved as JPEG again.
+"""An index of photographs whose fingerprints survive being saved as JPEG again.
 
-Spark's image source decodes the files in the JVM. An ordinary thumbnail samples a few pixels and so picks up
-their compression noise. These fingerprints use a thumbnail that averages whole areas instead, and can be
-compared only with one another. To put photographs into an ordinary index, give its job a ``PhotoFolder``.
+An ordinary thumbnail samples a few pixels and so picks up their compression noise. This index averages whole areas
+instead, and records that it does, so that every search hashes its probes in the same way.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from pixeltwin.functions.hashes import DEFAULT_RADIUS, SHORT_SIZE
-from pixeltwin.operators.hash_keys import Hashes, HashForm
-from pixeltwin.operators.pictures import averaged_fingerprints
-from pixeltwin.operators.relational import aggregate
-from pixeltwin.operators.search import closest_hits
-from pixeltwin.sources.objects import PhotoFolder
-from pixeltwin.sources.snapshots import Draft, Snapshot
+from pixeltwin.operators.hash_keys import HashForm
+from pixeltwin.operators.pictures import checked_fingerprints
+from pixeltwin.plans.full_index import index_fingerprints
+from pixeltwin.sources.objects import ObjectSource, open_objects
+from pixeltwin.sources.snapshots import Snapshot
 
 
-def fingerprint_photos(spark: SparkSession, folder: str, output: str, hash_size: int = SHORT_SIZE) -> Snapshot:
-    """Write ``fingerprints`` of every photograph under the folder, and quarantine files that cannot be decoded."""
-    hashed = averaged_fingerprints(PhotoFolder(folder).all_pictures(spark), hash_size)
-    checked = hashed.selectExpr("url", "hash_hex", "if(readable, NULL, 'unreadable') AS reason")
-    draft = Draft.fresh(spark, output)
-    draft.screen("fingerprints", checked, ["url"])
-    return draft.commit(hash_size=hash_size, averaged=True)
-
-
-def match_photos(spark: SparkSession, suspects: str, originals: str, radius: int = DEFAULT_RADIUS) -> DataFrame:
-    """Give each suspect the nearest original within the radius, if any. Both are outputs of ``fingerprint_photos``."""
-    known = Snapshot.load(spark, originals, averaged=True)
-    asked = Snapshot.load(spark, suspects, **known.properties).counted("fingerprints")
-    catalog = aggregate(known.read("fingerprints"), ["hash_hex"], "max(url) AS last_url")
-    found = closest_hits(asked, Hashes.of(catalog, HashForm(known.properties["hash_size"])), radius, "left")
-    return found.selectExpr("url", "probe_hash_hex AS hash_hex", "last_url AS match_url", "distance")
+def index_photos(
+    spark: SparkSession, photos: ObjectSource, output: str, hash_size: int = SHORT_SIZE, max_radius: int = DEFAULT_RADIUS
+) -> Snapshot:
+    """Build the lossless index of every file in a store without a manifest. Undecodable files are quarantined."""
+    form = HashForm(hash_size, averaged=True)
+    hashed = checked_fingerprints(open_objects(spark, photos).all_pictures(spark), form, ["url"])
+    return index_fingerprints(hashed.selectExpr("*", "0L AS seq"), output, form, max_radius)

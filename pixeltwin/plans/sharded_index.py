@@ -5,6 +5,8 @@ for searching; and ``dictionary``, which maps each hash to the url of its last e
 the bottom rows of a picture, so new collections are better served by ``plans.full_index``.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pixeltwin.functions.decimals import decimal_to_hex
@@ -14,13 +16,14 @@ from pixeltwin.operators import shards
 from pixeltwin.operators.hash_keys import Hashes, HashForm, searchable
 from pixeltwin.operators.pictures import decimal_fingerprints
 from pixeltwin.operators.pruning import pruned, worth_pruning
-from pixeltwin.operators.relational import last_per
+from pixeltwin.operators.relational import aggregate, last_per
 from pixeltwin.operators.search import hand_out, hashed_requests
 from pixeltwin.operators.skew import lookup
 from pixeltwin.plans.full_index import hash_uploads
 from pixeltwin.runtime import Counted, in_parallel, materialize, spread
 from pixeltwin.sources.objects import ObjectSource, open_objects, read_manifest
 from pixeltwin.sources.snapshots import QUARANTINE, Draft, Snapshot, publish
+from pixeltwin.sources.upserts import add_new_rows, replace_rows, with_keys
 
 # Manifest lines have no upload time and come first, by line number; uploads follow by time, then id.
 ENTRY_ORDER = ("uploaded_at", "seq")
@@ -28,14 +31,14 @@ ENTRY_COLUMNS = (*ENTRY_ORDER, "url", "dhash", "bucket")
 _NOT_UPLOADED = "cast(NULL AS timestamp) AS uploaded_at"
 
 
+def _derived_tables(sharded: DataFrame, hash_size: int) -> dict[str, DataFrame]:
+    hashes = searchable(shards.shard_hashes(sharded), HashForm(hash_size, rounded=True))
+    return {"shard_hashes": hashes.drop("hash_hex"), "dictionary": shards.dictionary(sharded, ENTRY_ORDER)}
+
+
 def _commit_index(draft: Draft, entries: DataFrame, hash_size: int, **others: DataFrame) -> Snapshot:
-    sharded = shards.with_shard(entries.select(*ENTRY_COLUMNS), ENTRY_ORDER)
-    draft.write(
-        shards=sharded,
-        shard_hashes=searchable(shards.shard_hashes(sharded), HashForm(hash_size, rounded=True)).drop("hash_hex"),
-        dictionary=shards.dictionary(entries, ENTRY_ORDER),
-        **others,
-    )
+    draft.write(shards=shards.with_shard(entries.select(*ENTRY_COLUMNS), ENTRY_ORDER), **others)
+    draft.write(**_derived_tables(draft.read("shards"), hash_size))
     return draft.commit(hash_size=hash_size, rounded=True)
 
 
@@ -61,11 +64,35 @@ def index_hashes(hashed: DataFrame, output: str, hash_size: int = FULL_SIZE) ->
     return _commit_index(Draft.fresh(hashed.sparkSession, output), entries, hash_size, quarantine=invalid)
 
 
+def _replace_entries(draft: Draft, winners: Counted, hash_size: int) -> None:
+    """Put one entry in the place of all that have its url, rewriting only the files whose rows change."""
+    stored = draft.counted("shards")
+    moving = winners.rows.selectExpr("dhash", "bucket", "1 AS change").union(
+        with_keys(stored, winners, "url").selectExpr("dhash", "bucket", "-1")
+    )
+    moving = materialize(aggregate(moving, ["dhash", "bucket"], "sum(change) AS change"))
+    before = aggregate(stored.rows, ["bucket"], "count(*) AS before")
+    sizes = aggregate(moving.rows, ["bucket"], "sum(change) AS change").join(before, "bucket", "left").fillna(0)
+    sizes, n_buckets = materialize(sizes.selectExpr("bucket", "before = 1 AS was_alone", "before + change = 1 AS alone"))
+
+    # An entry that stays changes its shard only if it was alone in its bucket, or is now.
+    turned = Counted(sizes.where("alone != was_alone"), n_buckets)
+    neighbours = with_keys(stored, turned, "bucket").join(winners.rows, "url", "left_anti").select(*ENTRY_COLUMNS)
+    changed = lookup(winners.rows.union(neighbours), sizes, ["bucket"], largest=winners.n_rows + 1)
+    changed = materialize(changed.selectExpr(*ENTRY_COLUMNS, f"if(alone, '{shards.POOL_SHARD}', bucket) AS shard"))
+    replace_rows(draft, "shards", changed, "url", changed.rows)
+
+    hashes = materialize(moving.rows.select("dhash").union(changed.rows.select("dhash")).distinct())
+    entries = materialize(with_keys(draft.counted("shards"), hashes, "dhash")).rows
+    derived = _derived_tables(entries, hash_size).items()
+    in_parallel(draft.spark, *(partial(replace_rows, draft, name, hashes, "dhash", rows) for name, rows in derived))
+
+
 def append_uploads(index: str, uploads: DataFrame, hash_size: int = FULL_SIZE) -> Snapshot:
     """Add uploads to an index. The latest upload under a name replaces everything else with that url.
 
     Entries remember their upload time, so repeating a run or splitting it into several changes nothing.
-    Uploads that cannot be added are listed in ``skipped_uploads``.
+    Uploads that cannot be added join those in ``skipped_uploads``.
     """
     draft = Draft.load(uploads.sparkSession, index, hash_size=hash_size, rounded=True)
     hashed = decimal_fingerprints(spread(uploads), hash_size, ["upload_id", "uploaded_at", "file_name"])
@@ -75,12 +102,16 @@ def append_uploads(index: str, uploads: DataFrame, hash_size: int = FULL_SIZE) -
         f"concat('{UPLOAD_PREFIX}', file_name) AS url",
         "if(file_name != '', reason, 'no_name') AS reason",
     )
-    hashed, stored = materialize(hashed).rows, draft.read("shards").select(*ENTRY_COLUMNS)
-    contenders = stored.where("uploaded_at IS NOT NULL").union(hashed.where("reason IS NULL").select(*ENTRY_COLUMNS))
-    winners = last_per(contenders, ["url"], ENTRY_ORDER)
-    lines = lookup(stored.where("uploaded_at IS NULL"), winners.select("url"), ["url"], "left_anti")
-    skipped = hashed.where("reason IS NOT NULL").select("upload_id", "file_name", "reason").distinct()
-    return _commit_index(draft, materialize(lines.unionByName(winners)).rows, hash_size, skipped_uploads=skipped)
+    hashed, n_uploads = materialize(hashed)
+    usable = Counted(hashed.where("reason IS NULL").select(*ENTRY_COLUMNS), n_uploads)
+    earlier = with_keys(draft.counted("shards"), usable, "url").selectExpr(*ENTRY_COLUMNS, "true AS stored")
+    latest = last_per(earlier.union(usable.rows.selectExpr("*", "false")), ["url"], [*ENTRY_ORDER, "stored"])
+    winners = materialize(latest.where("NOT stored").select(*ENTRY_COLUMNS))
+    if winners.n_rows:
+        _replace_entries(draft, winners, hash_size)
+    add_new_rows(draft, "skipped_uploads", hashed.where("reason IS NOT NULL").select("upload_id", "file_name", "reason"))
+    draft.compact()
+    return draft.commit()
 
 
 def load_shards(
@@ -107,7 +138,7 @@ def upload_hits(
         kept, n_kept = materialize(kept)
         urls = pruned(Counted(urls, hashes.n_rows), Counted(kept, n_kept), "dhash")
     ranked = shards.merge_shards(kept, largest=per_shard * hashes.n_rows)
-    named = ranked.join(urls.select("dhash", "url"), "dhash", "left")
+    named = lookup(ranked, urls.select("dhash", "url"), ["dhash"], "left", per_shard * probes.n_rows)
     hits = hand_out(asked.rows, named, largest=asked.n_rows)
     return hits.select("upload_id", "rank", "distance", "dhash", "shard", "url")
 

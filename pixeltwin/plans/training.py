@@ -1,23 +1,20 @@
 """Train the ranking network, so that edited copies lie nearer to their original than other pictures do.
 
-Training is data-parallel. In each epoch every task improves the shared weights on its own pictures, and
-Spark averages the results, weighted by pictures. No picture leaves its executor.
+Training is data-parallel. The pictures are dealt into shards by their content, so the result does not depend on
+how the input is partitioned. In each epoch every shard improves the shared weights, and Spark averages the results.
 """
 
-from collections.abc import Iterator
-from functools import partial
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
 from pixeltwin.functions.networks import RankingNetwork
 from pixeltwin.functions.pixels import EDITS, resize, to_grey
 from pixeltwin.operators.pictures import describe
-from pixeltwin.operators.points import sum_over_tasks
-from pixeltwin.operators.relational import aggregate
-from pixeltwin.runtime import materialize, spread
+from pixeltwin.operators.relational import aggregate, union_all
+from pixeltwin.runtime import materialize, spread, task_count
 from pixeltwin.sources.models import matrix_table
 from pixeltwin.sources.snapshots import Snapshot, publish
 
@@ -28,8 +25,11 @@ LEARNING_RATE = 0.01
 # Pictures per step. Each of them serves as a negative for all the others.
 BATCH_PICTURES = 16
 
-# A task takes at least this many steps between two averagings, going over its pictures again if they are few.
-MIN_STEPS = 32
+# A shard goes over its pictures this often between two averagings.
+PASSES_PER_EPOCH = 3
+
+# Shards hold at most about this many pictures. Smaller tables are cut into a few shards of at least the lower size.
+SHARD_PICTURES, SMALL_SHARD_PICTURES, FEW_SHARDS = 4_096, 128, 8
 
 # One distinct picture in this many is never trained on, and shows how the network does on new ones.
 HOLD_OUT_ONE_IN = 5
@@ -54,8 +54,16 @@ def training_examples(pictures: DataFrame) -> DataFrame:
     return examples.selectExpr("views", f"pmod(xxhash64(views), {HOLD_OUT_ONE_IN}) = 0 AS held_out")
 
 
-def _mini_batches(column: pa.Array, rng: np.random.Generator) -> list[np.ndarray]:
-    views = np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(len(column), _VIEWS, _SIDE, _SIDE)
+def _in_shards(examples: DataFrame) -> GroupedData:
+    n_pictures = examples.count()
+    n_shards = max(1, ceil(n_pictures / SHARD_PICTURES), min(FEW_SHARDS, n_pictures // SMALL_SHARD_PICTURES))
+    sharded = examples.selectExpr("views", f"pmod(hash(views), {n_shards}) AS shard")
+    return sharded.repartition(task_count(examples.sparkSession, n_shards, 0.5), "shard").groupBy("shard")
+
+
+def _mini_batches(shard: pa.Table, rng: np.random.Generator) -> list[np.ndarray]:
+    """Deal all of a shard's pictures into batches. Only the sole picture of a table is in none: it has no triplet."""
+    views = np.frombuffer(b"".join(sorted(shard["views"].to_pylist())), np.uint8).reshape(-1, _VIEWS, _SIDE, _SIDE)
     return np.array_split(rng.permutation(views), ceil(len(views) / BATCH_PICTURES)) if len(views) > 1 else []
 
 
@@ -95,39 +103,27 @@ class _Adam:
         self.weights = self.weights - rate * self._mean / (np.sqrt(self._square) + 1e-6)
 
 
-def _train_task(weights: np.ndarray, epoch: int, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-    """Train on one task's pictures. Returns the weights times the number of pictures, followed by that number."""
-    adam, rng, n_pictures = _Adam(weights, LEARNING_RATE / (1 + epoch) ** 0.5), np.random.default_rng(epoch), 0
-    for batch in (batch for batch in batches if len(batch) > 1):
-        n_pictures, enough_steps = n_pictures + len(batch), max(MIN_STEPS, adam.n_steps + 1)
-        while adam.n_steps < enough_steps:
-            for views in _mini_batches(batch["views"], rng):
-                adam.step(loss_gradient(RankingNetwork(adam.weights), views)[1])
-    return np.append(adam.weights.astype(np.float64) * n_pictures, n_pictures)
-
-
 def evaluate(examples: DataFrame, networks: dict[str, RankingNetwork]) -> DataFrame:
     """Return the triplet accuracy and mean loss of each named network, per edit, on trained and held-out pictures."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, held_out in ((batch, held_out) for batch in batches for held_out in (False, True)):
-            chosen = batch["views"].filter(batch["held_out"].to_numpy(zero_copy_only=False) == held_out)
-            for views in _mini_batches(chosen, np.random.default_rng(0)):
-                for stage, network in networks.items():
-                    gaps = _triplet_gaps(network.embed(views.reshape(-1, _SIDE, _SIDE)).reshape(len(views), _VIEWS, -1))
-                    yield pa.record_batch(
-                        {
-                            "stage": [stage] * len(EDITS),
-                            "held_out": [held_out] * len(EDITS),
-                            "edit": list(EDITS),
-                            "n": (~np.isnan(gaps)).sum(axis=(0, 2)),
-                            "n_right": (gaps < 0).sum(axis=(0, 2)),
-                            "loss": np.nansum(np.maximum(gaps + MARGIN, 0), axis=(0, 2), dtype=np.float64),
-                        }
-                    )
+    fields = {"stage": pa.string(), "edit": pa.string(), "n": pa.int64(), "n_right": pa.int64(), "loss": pa.float64()}
+
+    def measure(shard: pa.Table) -> pa.Table:
+        rows = []
+        for views in _mini_batches(shard, np.random.default_rng(0)):
+            for stage, network in networks.items():
+                gaps = _triplet_gaps(network.embed(views.reshape(-1, _SIDE, _SIDE)).reshape(len(views), _VIEWS, -1))
+                measures = ~np.isnan(gaps), gaps < 0, np.maximum(gaps + MARGIN, 0).astype(np.float64)
+                sums = (np.nansum(values, axis=(0, 2)).tolist() for values in measures)
+                rows += [(stage, *row) for row in zip(EDITS, *sums)]
+        return pa.Table.from_struct_array(pa.array(rows, pa.struct(fields)))
+
+    def measured(held_out: str) -> DataFrame:
+        shards = _in_shards(examples.where(f"held_out = {held_out}"))
+        rows = shards.applyInArrow(measure, "stage string, edit string, n bigint, n_right bigint, loss double")
+        return rows.selectExpr("*", f"{held_out} AS held_out")
 
     return aggregate(
-        examples.mapInArrow(run, "stage string, held_out boolean, edit string, n bigint, n_right bigint, loss double"),
+        union_all(map(measured, ("false", "true"))),
         ["stage", "held_out", "edit"],
         "sum(n) AS n_triplets",
         "sum(n_right) / sum(n) AS accuracy",
@@ -135,14 +131,24 @@ def evaluate(examples: DataFrame, networks: dict[str, RankingNetwork]) -> DataFr
     )
 
 
+def _after_epoch(shards: GroupedData, weights: np.ndarray, epoch: int) -> np.ndarray:
+    def train(shard: pa.Table) -> pa.Table:
+        adam, rng = _Adam(weights, LEARNING_RATE / (1 + epoch) ** 0.5), np.random.default_rng(epoch)
+        for views in (views for _ in range(PASSES_PER_EPOCH) for views in _mini_batches(shard, rng)):
+            adam.step(loss_gradient(RankingNetwork(adam.weights), views)[1])
+        positions = np.arange(len(weights))
+        return pa.table({"position": positions, "value": adam.weights, "n": np.full_like(positions, len(shard))})
+
+    trained = shards.applyInArrow(train, "position bigint, value float, n bigint")
+    averaged = aggregate(trained, ["position"], "float(sum(double(value) * n) / sum(n)) AS value").toArrow()
+    return averaged.sort_by("position")["value"].to_numpy() if len(averaged) else weights
+
+
 def fit_network(examples: DataFrame, network: RankingNetwork, epochs: int = EPOCHS) -> RankingNetwork:
-    """Improve a network on the examples that are not held out."""
-    trained_on = examples.where("NOT held_out").select("views")
+    """Improve a network on all the examples that are not held out."""
+    shards = _in_shards(examples.where("NOT held_out"))
     for epoch in range(epochs):
-        total = sum_over_tasks(trained_on, partial(_train_task, network.weights, epoch))
-        if not len(total) or not total[-1]:
-            break
-        network = RankingNetwork((total[:-1] / total[-1]).astype(np.float32))
+        network = RankingNetwork(_after_epoch(shards, network.weights, epoch))
     return network
 
 

@@ -1,6 +1,8 @@
 """Jobs that embed pictures, store their vectors and search them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pixeltwin.functions.hashes import DEFAULT_RADIUS, FULL_SIZE
 from pixeltwin.functions.vectors import is_finite_vector
@@ -14,7 +16,8 @@ from pixeltwin.runtime import Counted, in_parallel, materialize, spread
 from pixeltwin.sources.database import VectorDatabase
 from pixeltwin.sources.models import Network, NetworkSource, load_network, matrix_table, read_matrix
 from pixeltwin.sources.objects import ObjectSource, open_objects, read_manifest
-from pixeltwin.sources.snapshots import QUARANTINE, Draft, Snapshot
+from pixeltwin.sources.snapshots import QUARANTINE, Draft, IncompatibleSnapshot, Snapshot
+from pixeltwin.sources.upserts import add_new_rows, replace_rows, with_keys
 
 VECTOR_LENGTH = 64
 DEFAULT_K = 10
@@ -36,46 +39,121 @@ def embed_pictures(pictures: DataFrame, model: NetworkSource, output: str) -> Sn
     draft = Draft.fresh(pictures.sparkSession, output)
     reason = "if(readable, NULL, 'malformed') AS reason"
     draft.screen("vectors", embedded.selectExpr("url", "embedding", reason), ["url"])
-    return draft.commit(length=network.length)
+    return draft.commit(length=network.length, network=network.digest)
+
+
+def _from_database(
+    spark: SparkSession, database: VectorDatabase, table: str, schema: StructType, network: Network
+) -> Counted:
+    """Read vectors back once, refusing a table in which another network made any."""
+    stored, n_rows = materialize(database.read(spark, table, StructType([*schema]).add("network", "string")))
+    if not stored.where(stored.network != network.digest).isEmpty():
+        raise IncompatibleSnapshot(f"{database.prefix}{table} holds the vectors of another network")
+    return Counted(stored.drop("network"), n_rows)
+
+
+def _into_database(database: VectorDatabase, table: str, vectors: DataFrame, network: Network) -> None:
+    """Upsert vectors by their first column, unless the table belongs to another network."""
+    marked = vectors.withColumn("network", F.lit(network.digest))
+    database.prepare(table, marked)
+    owner = database.read(vectors.sparkSession, table, marked.schema).select("network").first()
+    if owner and owner.network != network.digest:
+        raise IncompatibleSnapshot(f"{database.prefix}{table} holds the vectors of another network")
+    database.upsert(table, marked, vectors.columns[0])
 
 
 def build_vector_table(
-    spark: SparkSession, manifest: DataFrame | str, objects: ObjectSource, model: NetworkSource, output: str
+    spark: SparkSession,
+    manifest: DataFrame | str,
+    objects: ObjectSource,
+    model: NetworkSource,
+    output: str,
+    database: VectorDatabase | None = None,
+    upsert: bool = False,
 ) -> Snapshot:
-    """Write ``vectors``, one per listed picture, and quarantine missing and unreadable files."""
+    """Write ``vectors``, one per listed picture, and quarantine missing and unreadable files.
+
+    They replace the table at ``output``, or with ``upsert`` only the rows of their urls, which is refused if another
+    network made that table. If a database is given, they are also upserted there.
+    """
     network, manifest = load_network(spark, model), read_manifest(spark, manifest)
-    embedded = embeddings(open_objects(spark, objects).pictures(manifest), network)
+    draft = Draft.latest(spark, output).require(network=network.digest) if upsert else Draft.fresh(spark, output)
+    listed, n_listed = materialize(manifest.select("url").distinct())
+    embedded = embeddings(open_objects(spark, objects).pictures(listed, n_listed), network)
     reason = "CASE WHEN readable THEN NULL WHEN NOT readable THEN 'unreadable' ELSE 'missing' END AS reason"
-    listed = manifest.select("url").distinct().join(embedded, "url", "left")
-    draft = Draft.fresh(spark, output)
-    draft.screen("vectors", listed.selectExpr("url", "embedding", reason), ["url"])
-    return draft.commit(length=network.length)
-
-
-def _load_vector_table(spark: SparkSession, location: str, network: Network) -> Points:
-    stored = Snapshot.load(spark, location, length=network.length)
-    return Points(stored.read("vectors").selectExpr("url AS id", "embedding"), stored.n_rows("vectors"))
+    checked = listed.join(embedded, "url", "left").selectExpr("url", "embedding", reason)
+    if "vectors" in draft:
+        checked = materialize(checked).rows
+        vectors = Counted(checked.where("reason IS NULL").drop("reason"), n_listed)
+        replace_rows(draft, "vectors", vectors, "url", vectors.rows)
+        add_new_rows(draft, QUARANTINE, checked.where("reason IS NOT NULL").drop("embedding"))
+    else:
+        vectors, _ = draft.screen("vectors", checked, ["url"])
+    if database:
+        _into_database(database, "collection_vectors", vectors.rows, network)
+    return draft.commit(length=network.length, network=network.digest)
+
+
+def _load_vector_table(
+    spark: SparkSession, location: str, network: Network, database: VectorDatabase | None = None
+) -> Points:
+    stored = Snapshot.load(spark, location, network=network.digest).counted("vectors")
+    if database:
+        stored = _from_database(spark, database, "collection_vectors", stored.rows.schema, network)
+    return Points(stored.rows.selectExpr("url AS id", "embedding"), stored.n_rows)
 
 
 def search_uploads(
-    uploads: DataFrame, model: NetworkSource, vector_table: str, output: str, k: int = DEFAULT_K
+    uploads: DataFrame,
+    model: NetworkSource,
+    vector_table: str,
+    output: str,
+    k: int = DEFAULT_K,
+    database: VectorDatabase | None = None,
 ) -> Snapshot:
-    """Write each upload's k nearest stored pictures to ``neighbours``, and upsert it into ``upload_vectors``."""
+    """Upsert each upload into ``upload_vectors``, and write its k nearest stored pictures to ``neighbours``.
+
+    The search runs on the vectors as they are read back: from the database if one is given, else from the two
+    locations. Vectors that another network made are refused.
+    """
     spark = uploads.sparkSession
     network = load_network(spark, model)
-    corpus = _load_vector_table(spark, vector_table, network)
-    draft = Draft.latest(spark, output).require(length=network.length)
+    corpus = _load_vector_table(spark, vector_table, network, database)
+    draft = Draft.latest(spark, output).require(network=network.digest)
     embedded, n_uploads = materialize(embeddings(spread(uploads), network, ["upload_id"]).dropDuplicates(["upload_id"]))
-    saved = embedded.where("readable").drop("readable")
-    found = neighbours.exact_neighbours(Points(saved.toDF("id", "embedding"), n_uploads), corpus, k)
-    if "upload_vectors" in draft:
-        saved = saved.union(draft.read("upload_vectors").join(saved, "upload_id", "left_anti"))
-    draft.write(
-        neighbours=found.selectExpr("probe_id AS upload_id", "rank", "match_id AS url", "distance"),
-        upload_vectors=saved,
-        quarantine=embedded.where("NOT readable").selectExpr("upload_id", "'unreadable' AS reason"),
+    vectors = Counted(embedded.where("readable").drop("readable"), n_uploads)
+    if database:
+        _into_database(database, "upload_vectors", vectors.rows, network)
+        saved = _from_database(spark, database, "upload_vectors", vectors.rows.schema, network)
+    else:
+        replace_rows(draft, "upload_vectors", vectors, "upload_id", vectors.rows)
+        saved = draft.counted("upload_vectors")
+    probes = Points(with_keys(saved, vectors, "upload_id").toDF("id", "embedding"), n_uploads)
+    found = neighbours.exact_neighbours(probes, corpus, k)
+    unreadable = embedded.where("NOT readable").selectExpr("upload_id", "'unreadable' AS reason")
+    in_parallel(
+        spark,
+        lambda: draft.write(neighbours=found.selectExpr("probe_id AS upload_id", "rank", "match_id AS url", "distance")),
+        lambda: add_new_rows(draft, QUARANTINE, unreadable),
     )
-    return draft.commit(length=network.length, k=k)
+    draft.compact()
+    return draft.commit(length=network.length, network=network.digest, k=k)
+
+
+def embed_and_search(
+    manifest: DataFrame | str,
+    objects: ObjectSource,
+    uploads: DataFrame,
+    model: NetworkSource,
+    store: str,
+    k: int = DEFAULT_K,
+    database: VectorDatabase | None = None,
+) -> Snapshot:
+    """Upsert the vectors of a collection into ``<store>/collection``, then answer the uploads in ``<store>/uploads``."""
+    spark = uploads.sparkSession
+    network = load_network(spark, model)
+    collection = build_vector_table(spark, manifest, objects, network, f"{store}/collection", database, upsert=True)
+    return search_uploads(uploads, network, collection.location, f"{store}/uploads", k, database)
 
 
 def hybrid_search(
@@ -117,21 +195,20 @@ def store_vectors(
     """
     spark = vectors.sparkSession
     draft = Draft.latest(spark, location).require(length=length)
-    valid = valid_vectors(vectors, length)
+    order = ["saved_at", "vector_id"]
     invalid = vectors.where(f"{is_finite_vector('embedding', length)} IS NOT TRUE")
-    invalid = invalid.selectExpr("*", "'invalid_vector' AS reason")
-    if QUARANTINE in draft:
-        invalid = invalid.unionByName(draft.read(QUARANTINE)).dropDuplicates(["vector_id"])
-    if database is None and "vectors" in draft:
-        valid = valid.unionByName(draft.read("vectors"))
-    latest = last_per(valid, ["url"], ["saved_at", "vector_id"])
-    if database is None:
-        draft.write(vectors=latest, quarantine=invalid)
-        return draft.commit(length=length).read("vectors")
-    database.upsert(latest)
-    draft.write(quarantine=invalid)
-    draft.commit(length=length)
-    return database.read(spark)
+    add_new_rows(draft, QUARANTINE, invalid.selectExpr("*", "'invalid_vector' AS reason"))
+    batch = materialize(last_per(valid_vectors(vectors, length), ["url"], order))
+    if database:
+        database.upsert("vectors", batch.rows, "url", order)
+        draft.commit(length=length)
+        return database.read(spark, "vectors", batch.rows.schema)
+    latest = batch.rows
+    if "vectors" in draft:
+        latest = last_per(latest.unionByName(with_keys(draft.counted("vectors"), batch, "url")), ["url"], order)
+    replace_rows(draft, "vectors", batch, "url", latest)
+    draft.compact()
+    return draft.commit(length=length).read("vectors")
 
 
 def build_vector_index(

@@ -21,11 +21,14 @@ def build_full_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.select("hash_hex", "n_urls", "first_url", "last_url")
 
 
+def upload_hits(index: str, uploads: DataFrame) -> DataFrame:
+    hits = full_index.search_full_index(index, uploads, new_location(uploads.sparkSession, "hits")).read("hits")
+    return hits.select("upload_id", "rank", "distance", "hash_hex", "n_urls", "last_url")
+
+
 def search_full_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find every indexed picture within 10 of 1,024 bits of each upload, nearest first."""
-    index, uploads = index_collection(spark, data_dir), read_table(spark, data_dir, "uploads")
-    hits = full_index.search_full_index(index.location, uploads, new_location(spark, "hits")).read("hits")
-    return hits.select("upload_id", "rank", "distance", "hash_hex", "n_urls", "last_url")
+    return upload_hits(index_collection(spark, data_dir).location, read_table(spark, data_dir, "uploads"))
 
 
 def match_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,9 +49,8 @@ def image_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extension_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the names of uploaded files against the allowed extensions, without reading the files."""
-    uploads = read_table(spark, data_dir, "uploads").drop("file_bytes")
-    stored = ingest.screen_extensions(uploads, new_location(spark, "screened"))
+    """Check the names of uploaded files against the allowed extensions, and store both kinds of upload apart."""
+    stored = ingest.screen_extensions(read_table(spark, data_dir, "uploads"), new_location(spark, "screened"))
     return union_all([stored.read("allowed"), stored.read(QUARANTINE)]).selectExpr(
         "upload_id", "extension", "reason IS NULL AS allowed"
     )

@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pixeltwin.functions.hashes import FULL_SIZE
+from pixeltwin.functions.hashes import FULL_SIZE, HASH_SIZES
 from pixeltwin.operators import pictures
+from pixeltwin.operators.pruning import once_per
 from pixeltwin.plans.ingest import hash_pictures
 from pixeltwin.runtime import new_location, spread
+from pixeltwin.sources.snapshots import QUARANTINE
 from pixeltwin.sources.tables import read_table
 
 GRAYSCALE_SQL = """
@@ -27,7 +29,8 @@ def _once_per_url(described: DataFrame) -> DataFrame:
 
 def grayscale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert every well-formed picture to grey."""
-    return _once_per_url(pictures.greyed(_pictures(spark, data_dir)))
+    distinct = once_per(read_table(spark, data_dir, "pictures"), "url")
+    return pictures.greyed(distinct).where("readable").drop("readable")
 
 
 def resize(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,6 +48,14 @@ def dhash(spark: SparkSession, data_dir: str) -> DataFrame:
     return hash_pictures(_pictures(spark, data_dir), new_location(spark, "fingerprints")).read("fingerprints")
 
 
+def jpeg_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint every photograph at sizes 8 and 32, on averaged thumbnails, so that recompressed copies match."""
+    photos = spread(read_table(spark, data_dir, "photo_files"))
+    stored = hash_pictures(photos, new_location(spark, "photo-fingerprints"), averaged=True)
+    hashed = stored.read("fingerprints").selectExpr("url", "hash_size", "true AS readable", "hash_hex")
+    return hashed.union(stored.read(QUARANTINE).selectExpr("url", f"explode(array{HASH_SIZES})", "false", "NULL"))
+
+
 def edit_robustness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure which common edits a fingerprint survives, at both hash sizes."""
     return pictures.edit_robustness(_pictures(spark, data_dir))

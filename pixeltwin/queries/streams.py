@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pixeltwin.functions.hashes import HASH_SIZES
 from pixeltwin.plans.full_index import index_archive
+from pixeltwin.plans.photos import index_photos
 from pixeltwin.queries.sharded import index_collection
 from pixeltwin.queries.sql import HASH_TABLES, OWNER_TABLES
 from pixeltwin.runtime import new_location
@@ -52,6 +53,14 @@ def upload_stream_match(spark: SparkSession, data_dir: str) -> DataFrame:
     return uploads.read_upload_answers(caught_up(spark, stream, output))
 
 
+def photo_landing_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer each arriving photograph from a stored index, finding recompressed copies, and retrieve the match."""
+    photos, output = read_table(spark, data_dir, "photo_files"), new_location(spark, "photo-answers")
+    index = index_photos(spark, photos, new_location(spark, "photo-index"))
+    stream = uploads.start_photo_matching(_arriving(spark, data_dir, "photo_uploads"), index.location, photos, output)
+    return uploads.read_photo_answers(caught_up(spark, stream, output)).drop("file_name")
+
+
 def stream_repeat_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track pictures that are uploaded again and again, and who sent each first."""
     output = new_location(spark, "repeats")

@@ -3,11 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pixeltwin.plans import maintenance
+from pixeltwin.plans.index_updates import append_pictures
+from pixeltwin.queries.collection import index_collection, upload_hits
 from pixeltwin.queries.sql import HASH_TABLES
 from pixeltwin.runtime import new_location
 from pixeltwin.sources.tables import read_table, read_tables
 
 CUT_OFF = "2025-03-01 00:00:00+00:00"
+UPLOAD_CUT_OFF = "2025-03-16 00:00:00+00:00"
 
 INDEX_APPEND_SQL = f"""WITH {HASH_TABLES}
 SELECT url, seq, hash_size, hash_hex,
@@ -22,7 +25,7 @@ def index_append(spark: SparkSession, data_dir: str, cut_off: str = CUT_OFF) ->
     archive, location = read_table(spark, data_dir, "archive_hashes"), new_location(spark, "fingerprints")
     maintenance.merge_fingerprints(location, archive.where(f"indexed_at < TIMESTAMP '{cut_off}'"))
     merged = maintenance.merge_fingerprints(location, archive.where(f"indexed_at >= TIMESTAMP '{cut_off}'"))
-    return merged.read("fingerprints")
+    return maintenance.merged_fingerprints(merged)
 
 
 def index_refresh(spark: SparkSession, data_dir: str, cut_off: str = CUT_OFF) -> DataFrame:
@@ -31,3 +34,11 @@ def index_refresh(spark: SparkSession, data_dir: str, cut_off: str = CUT_OFF) ->
     location = new_location(spark, "refreshed")
     maintenance.refresh_fingerprints(spark, manifest, files.where(f"modified_at < TIMESTAMP '{cut_off}'"), location)
     return maintenance.refreshed_fingerprints(maintenance.refresh_fingerprints(spark, manifest, files, location))
+
+
+def full_index_append(spark: SparkSession, data_dir: str, cut_off: str = UPLOAD_CUT_OFF) -> DataFrame:
+    """Add the uploads to the lossless index in two batches, without rebuilding it, and search it for all of them."""
+    index, uploads = index_collection(spark, data_dir).location, read_table(spark, data_dir, "uploads")
+    append_pictures(index, uploads.where(f"uploaded_at < TIMESTAMP '{cut_off}'"))
+    append_pictures(index, uploads.where(f"uploaded_at >= TIMESTAMP '{cut_off}'"))
+    return upload_hits(index, uploads)

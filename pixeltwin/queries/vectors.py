@@ -1,6 +1,7 @@
 """Embedding pictures and searching by vector."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pixeltwin.operators import neighbours
 from pixeltwin.operators.points import Points
@@ -8,7 +9,7 @@ from pixeltwin.plans import vectors
 from pixeltwin.queries.collection import index_collection
 from pixeltwin.queries.sql import VECTOR_TABLES
 from pixeltwin.runtime import in_parallel, new_location
-from pixeltwin.sources.models import Network, load_network
+from pixeltwin.sources.models import Network, load_network, newest_network
 from pixeltwin.sources.snapshots import Snapshot
 from pixeltwin.sources.tables import read_table, read_tables
 
@@ -69,6 +70,20 @@ def upload_vector_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return searched.read("neighbours")
 
 
+def ranking_network_embed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Embed every picture of the manifest with the newest supplied convolutional network, as vectors of length 1."""
+    model_id, network = newest_network(read_table(spark, data_dir, "ranking_networks"))
+    return components(_vector_table(spark, data_dir, network)).withColumn("model_id", F.lit(model_id).cast("bigint"))
+
+
+def ranking_network_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Embed the collection and the uploads with the newest supplied network, save both, and find the ten nearest."""
+    model_id, network = newest_network(read_table(spark, data_dir, "ranking_networks"))
+    sources = read_tables(spark, data_dir, "manifest_lines", "image_files", "uploads")
+    searched = vectors.embed_and_search(*sources, network, new_location(spark, "vector-store"))
+    return searched.read("neighbours").withColumn("model_id", F.lit(model_id).cast("bigint"))
+
+
 def hybrid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer each upload by fingerprint, and fall back on the embedding when that finds nothing."""
     network = _network(spark, data_dir)
@@ -88,7 +103,7 @@ def vector_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the ten nearest stored pictures of every uploaded one by embedding, exactly."""
     probes, corpus = _probes_and_corpus(spark, data_dir)
     found = neighbours.exact_neighbours(probes, corpus, vectors.DEFAULT_K)
-    named = found.join(corpus.rows.selectExpr("id AS match_id", "url"), "match_id")
+    named = neighbours.with_match_columns(found, probes, corpus, "url")
     return named.select("probe_id", "rank", "match_id", "url", "distance")
 
 

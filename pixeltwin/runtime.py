@@ -1,5 +1,6 @@
 """What every job needs from the session: a shared scratch folder, checkpoints and size checks."""
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Callable
@@ -22,6 +23,11 @@ SMALLEST_TASK_BYTES = 256 << 10
 # Beyond this many tasks per stage, scheduling and shuffle bookkeeping cost more than smaller tasks save.
 MAX_TASKS = 500_000
 
+log = logging.getLogger(__name__)
+
+# Scratch folders of local sessions. Each removes itself when Python exits.
+_OWN_FOLDERS: list[tempfile.TemporaryDirectory] = []
+
 
 class Counted(NamedTuple):
     """Rows that are cheap to read again, and their number or an upper bound on it."""
@@ -39,10 +45,14 @@ def shared_folder(spark: SparkSession) -> str:
     folder, in_use = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
     if in_use and (folder is None or normpath(urlsplit(folder).path) in in_use):
         return in_use
+    is_local = context.master.startswith("local")
     if folder is None:
-        if not context.master.startswith("local"):
+        if not is_local:
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="pixeltwin-")
+        _OWN_FOLDERS.append(tempfile.TemporaryDirectory(prefix="pixeltwin-", ignore_cleanup_errors=True))
+        folder = _OWN_FOLDERS[-1].name
+    elif not is_local and urlsplit(folder).scheme == "file":
+        log.warning("%s is %s, which has to be the same mounted folder on every machine", CHECKPOINT_SETTING, folder)
     context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 

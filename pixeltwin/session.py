@@ -11,10 +11,6 @@ DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Long-running streams would otherwise leave the checkpoints of every micro-batch behind.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Streams remember every id they have seen, which belongs on disk rather than on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
 }
 
 

@@ -1,8 +1,8 @@
-"""A vector table in a SQL database, reached over JDBC.
+"""Vector tables in a SQL database, reached over JDBC.
 
 Executors load a staging table in parallel, and the database then moves it into the target in one
-transaction. Rows are keyed by the SHA-256 of their url, because databases differ in how long a key may be
-and in whether case and trailing spaces count.
+transaction. Rows are keyed by the SHA-256 of their key, because databases differ in how long a key may be
+and in whether case and trailing spaces count. Arrays are stored as JSON and times as microseconds.
 """
 
 import uuid
@@ -11,60 +11,75 @@ from contextlib import closing, suppress
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
-
-_COLUMNS = ("url_key", "url", "vector_id", "origin", "category", "saved_micros", "embedding")
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructField, StructType, TimestampType
 
 
 def _quoted(columns: Sequence[str]) -> str:
     return ", ".join(f'"{column}"' for column in columns)
 
 
+def _stored(column: StructField) -> Column:
+    convert = {ArrayType: F.to_json, TimestampType: F.unix_micros}.get(type(column.dataType), F.col)
+    return convert(column.name).alias(column.name)
+
+
+def _restored(column: StructField) -> Column:
+    if isinstance(column.dataType, ArrayType):
+        return F.from_json(column.name, column.dataType).alias(column.name)
+    if isinstance(column.dataType, TimestampType):
+        return F.timestamp_micros(F.col(column.name).cast("bigint")).alias(column.name)
+    return F.col(column.name).cast(column.dataType)
+
+
+def _merge_statements(target: str, staging: str, columns: Sequence[str], order: Sequence[str]) -> list[str]:
+    wins = "1 = 1"
+    for column in reversed(order):
+        wins = f's."{column}" > {target}."{column}" OR s."{column}" = {target}."{column}" AND ({wins})'
+    same_key = f's."row_key" = {target}."row_key"'
+    return [
+        f"DELETE FROM {target} WHERE EXISTS (SELECT 1 FROM {staging} s WHERE {same_key} AND ({wins}))",
+        f"INSERT INTO {target} ({_quoted(columns)}) SELECT {_quoted(columns)} FROM {staging} s "
+        f"WHERE NOT EXISTS (SELECT 1 FROM {target} WHERE {same_key}) "
+        f'AND NOT EXISTS (SELECT 1 FROM {staging} t WHERE t."row_key" = s."row_key" AND t."token" < s."token")',
+    ]
+
+
 @dataclass(frozen=True)
 class VectorDatabase:
-    """A JDBC url, the name of the table, and connection options such as ``user`` and ``password``."""
+    """A JDBC url, a prefix for the names of the tables, and connection options such as ``user`` and ``password``."""
 
     url: str
-    table: str = "image_vectors"
+    prefix: str = "image_"
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
 
-    def upsert(self, vectors: DataFrame) -> None:
-        """Merge rows that have one url each. A stored row gives way only to a later ``(saved_at, vector_id)``."""
-        rows = vectors.selectExpr(
-            "sha2(url, 256) AS url_key",
-            "url",
-            "vector_id",
-            "origin",
-            "category",
-            "unix_micros(saved_at) AS saved_micros",
-            "to_json(embedding) AS embedding",
-        )
-        staging = f"{self.table}_{uuid.uuid4().hex[:12]}"
+    def prepare(self, table: str, like: DataFrame) -> None:
+        """Create a table for such rows, unless it exists."""
         with suppress(AnalysisException):
-            # Spark refuses to create a table that exists already.
-            self._create(rows, self.table, ["url_key"])
+            rows = like.select(F.lit("").alias("row_key"), *map(_stored, like.schema))
+            self._create(rows, self.prefix + table, ["row_key"])
+
+    def upsert(self, table: str, rows: DataFrame, key: str, order: Sequence[str] = ()) -> None:
+        """Merge rows that have one key each. A stored row stays only if it comes later in the ``order`` columns."""
+        self.prepare(table, rows)
+        rows = rows.select(F.sha2(F.col(key).cast("string"), 256).alias("row_key"), *map(_stored, rows.schema))
+        target, staging = self.prefix + table, f"{self.prefix}{table}_{uuid.uuid4().hex[:12]}"
         # A task that Spark runs twice may stage its rows twice. The merge takes the copy with the smaller token.
-        rows = rows.selectExpr("*", "reflect('java.util.UUID', 'randomUUID') AS token")
-        self._create(rows, staging, ["url_key", "token"])
+        staged = rows.selectExpr("*", "reflect('java.util.UUID', 'randomUUID') AS token")
+        self._create(staged, staging, ["row_key", "token"])
         try:
-            rows.write.jdbc(self.url, staging, "append", {**self.options, "numPartitions": str(self.connections)})
-            self._execute(rows.sparkSession, self._merge_statements(staging))
+            staged.write.jdbc(self.url, staging, "append", {**self.options, "numPartitions": str(self.connections)})
+            self._execute(rows.sparkSession, _merge_statements(target, staging, rows.columns, order))
         finally:
             self._execute(rows.sparkSession, [f"DROP TABLE {staging}"])
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """Read the table in parallel, as sixteen ranges of keys."""
-        ranges = [f""""url_key" LIKE '{digit:x}%'""" for digit in range(16)]
-        stored = spark.read.jdbc(self.url, self.table, predicates=ranges, properties=dict(self.options))
-        return stored.coalesce(self.connections).selectExpr(
-            "bigint(vector_id) AS vector_id",
-            "string(url) AS url",
-            "string(origin) AS origin",
-            "string(category) AS category",
-            "timestamp_micros(bigint(saved_micros)) AS saved_at",
-            "from_json(embedding, 'array<float>') AS embedding",
-        )
+    def read(self, spark: SparkSession, table: str, schema: StructType) -> DataFrame:
+        """Read a table with a declared schema, in parallel, as sixteen ranges of keys."""
+        ranges = [f""""row_key" LIKE '{digit:x}%'""" for digit in range(16)]
+        stored = spark.read.jdbc(self.url, self.prefix + table, predicates=ranges, properties=dict(self.options))
+        return stored.coalesce(self.connections).select(*map(_restored, schema))
 
     def _create(self, like: DataFrame, table: str, key: Sequence[str]) -> None:
         options = {**self.options, "createTableColumnTypes": ", ".join(f"{column} VARCHAR(64)" for column in key)}
@@ -72,20 +87,6 @@ class VectorDatabase:
         index = f"{table.rpartition('.')[2]}_key"
         self._execute(like.sparkSession, [f"CREATE UNIQUE INDEX {index} ON {table} ({_quoted(key)})"])
 
-    def _merge_statements(self, staging: str) -> list[str]:
-        target, columns = self.table, _quoted(_COLUMNS)
-        is_later = (
-            f's."saved_micros" > {target}."saved_micros" OR '
-            f's."saved_micros" = {target}."saved_micros" AND s."vector_id" > {target}."vector_id"'
-        )
-        same_key = f's."url_key" = {target}."url_key"'
-        return [
-            f"DELETE FROM {target} WHERE EXISTS (SELECT 1 FROM {staging} s WHERE {same_key} AND ({is_later}))",
-            f"INSERT INTO {target} ({columns}) SELECT {columns} FROM {staging} s "
-            f"WHERE NOT EXISTS (SELECT 1 FROM {target} WHERE {same_key}) "
-            f'AND NOT EXISTS (SELECT 1 FROM {staging} t WHERE t."url_key" = s."url_key" AND t."token" < s."token")',
-        ]
-
     def _execute(self, spark: SparkSession, statements: list[str]) -> None:
         properties = getattr(spark._jvm, "java.util.Properties")()
         for name, value in self.options.items():

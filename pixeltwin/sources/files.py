@@ -16,9 +16,9 @@ class Folder:
     def is_single_file(self) -> bool:
         return self._files.isFile(self._root)
 
-    def absolute_path(self) -> str:
-        """Return the path from the root of its file system, without scheme or host."""
-        return self._files.makeQualified(self._root).toUri().getPath()
+    def qualified(self) -> str:
+        """Return the whole location. One without a scheme lies on Hadoop's default file system."""
+        return self._files.makeQualified(self._root).toString()
 
     def read_last(self, pattern: str) -> bytes | None:
         """Return the content of the matching file whose name sorts last, or None if nothing matches."""

@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pixeltwin.functions.networks import DenseNetwork, OnnxNetwork, RankingNetwork
 from pixeltwin.functions.vectors import as_lists, as_matrix
 from pixeltwin.sources.snapshots import Snapshot
-from pixeltwin.sources.tables import read_as
 
-# A table of weights is collected and sent to every task, so anything larger than a model is refused.
+# A network is collected and sent to every executor, so anything larger than this is refused.
 MAX_UNITS = 100_000
+MAX_MODEL_BYTES = 512 << 20
 
 Network = DenseNetwork | RankingNetwork | OnnxNetwork
 NetworkSource = Network | DataFrame | str
@@ -53,17 +53,29 @@ def dense_network(weights: DataFrame) -> DenseNetwork:
     return DenseNetwork(isqrt(len(layers[0][0])), layers)
 
 
+def _onnx_network(file: DataFrame, size: str, content: str) -> OnnxNetwork:
+    if (n_bytes := file.selectExpr(size).first()[0]) > MAX_MODEL_BYTES:
+        raise ValueError(f"a network of {n_bytes} bytes is too large to send to every executor")
+    return OnnxNetwork(file.sparkSession.sparkContext.broadcast(bytes(file.select(content).first()[0])))
+
+
+def newest_network(models: DataFrame) -> tuple[int, OnnxNetwork]:
+    """Return the greatest ``model_id`` of a table whose ``model_bytes`` are ONNX files, and that network."""
+    if (model_id := models.selectExpr("max(model_id)").first()[0]) is None:
+        raise ValueError("the table holds no network")
+    return model_id, _onnx_network(models.where(models.model_id == model_id), "length(model_bytes)", "model_bytes")
+
+
 def load_network(spark: SparkSession, source: NetworkSource) -> Network:
-    """Load a table of dense weights, an ``.onnx`` file, or the output location of ``train_ranking_network``."""
+    """Load an ``.onnx`` file, a table of such files or of dense weights, or the output of ``train_ranking_network``."""
     if isinstance(source, Network):
         return source
     if isinstance(source, DataFrame):
-        return dense_network(source)
+        return newest_network(source)[1] if "model_bytes" in source.columns else dense_network(source)
     source = str(source).rstrip("/")
     if source.endswith(".parquet"):
-        return dense_network(read_as(spark, source, "model_weights"))
+        return load_network(spark, spark.read.parquet(source))
     if source.endswith(".onnx"):
-        content = spark.read.format("binaryFile").load(source).first().content
-        return OnnxNetwork(spark.sparkContext.broadcast(bytes(content)))
+        return _onnx_network(spark.read.format("binaryFile").load(source), "length", "content")
     _, weights = read_matrix(Snapshot.load(spark, source, model="ranking_network"), "weights")
     return RankingNetwork(weights[0].astype(np.float32))

@@ -4,22 +4,22 @@ import os
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
+from itertools import islice
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 from pixeltwin.operators.ordering import numbered
+from pixeltwin.operators.pruning import pruned
 from pixeltwin.operators.relational import union_all
-from pixeltwin.runtime import input_bytes, materialize, spread, task_count
+from pixeltwin.runtime import Counted, materialize, spread, task_count
 from pixeltwin.sources.files import Folder
 from pixeltwin.sources.tables import SCHEMAS, read_as
 
-# Up to this many keys, or bytes of keys on disk, are sent to the files instead of shuffling the files.
+# Up to this many distinct keys are sent to the files instead of shuffling the files.
 BROADCAST_KEYS = 500_000
-BROADCAST_KEY_BYTES = 8 << 20
 
-PHOTO_BYTES_PER_TASK = 32 << 20
 FILES_PER_TASK = 20_000
 FILES_PER_BATCH = 64
 PARALLEL_READS = 16
@@ -44,10 +44,6 @@ def read_manifest(spark: SparkSession, source: DataFrame | str) -> DataFrame:
     return numbered(lines, ["whole"], ["file", "block", "place"], "line_no").select("line_no", "url")
 
 
-def _few_keys(keys: DataFrame, n_keys: int | None) -> bool:
-    return n_keys <= BROADCAST_KEYS if n_keys is not None else input_bytes(keys) <= BROADCAST_KEY_BYTES
-
-
 class ObjectTable:
     """Files held in a table of ``(url, modified_at, file_bytes)`` with one row per url.
 
@@ -59,23 +55,27 @@ class ObjectTable:
 
     def stat(self, keys: DataFrame) -> DataFrame:
         """Return ``(url, modified_at)`` of the keys that exist, without reading any bytes."""
-        return self.fetch(keys).select("url", "modified_at")
+        return self.rows.select("url", "modified_at").join(keys.select("url").distinct(), "url", "left_semi")
 
     def fetch(self, keys: DataFrame, n_keys: int | None = None) -> DataFrame:
-        """Return ``(url, modified_at, file_bytes)``, once for each key that exists."""
-        urls = keys.select("url")
-        urls = urls.hint("broadcast") if _few_keys(keys, n_keys) else urls.distinct()
-        return self.rows.join(urls, "url", "left_semi")
-
-    def pictures(self, keys: DataFrame, n_keys: int | None = None) -> DataFrame:
-        """Return rows ready for decoding that include every key that exists.
+        """Return ``(url, modified_at, file_bytes)``, once for each key that exists.
 
-        If a long list of keys covers most of the store, decoding the few unlisted files too is cheaper
-        than shuffling all the bytes. Callers join their keys to the much smaller results anyway.
+        The bytes stay where they are if either the wanted keys or the unwanted ones are few enough to broadcast.
         """
-        if _few_keys(keys, n_keys):
-            return ObjectTable(spread(self.rows)).fetch(keys, n_keys)
-        return spread(self.rows) if 10 * keys.count() >= 9 * self.rows.count() else self.fetch(keys, n_keys)
+        wanted = keys.select("url").distinct()
+        if n_keys is None or n_keys > BROADCAST_KEYS:
+            wanted, n_keys = materialize(wanted)
+        if n_keys <= BROADCAST_KEYS:
+            return self.rows.join(wanted.hint("broadcast"), "url", "left_semi")
+        unwanted, n_unwanted = materialize(self.rows.select("url").join(wanted, "url", "left_anti"))
+        if n_unwanted <= BROADCAST_KEYS:
+            return self.rows.join(unwanted.hint("broadcast"), "url", "left_anti")
+        rows = pruned(Counted(self.rows, n_keys + n_unwanted), Counted(wanted, n_keys), "url")
+        return rows.join(wanted, "url", "left_semi")
+
+    def pictures(self, keys: DataFrame, n_keys: int | None = None) -> DataFrame:
+        """Return the rows of ``fetch``, shared among the cores for decoding."""
+        return ObjectTable(spread(self.rows)).fetch(keys, n_keys)
 
     def all_pictures(self, spark: SparkSession) -> DataFrame:
         return spread(self.rows)
@@ -112,22 +112,31 @@ def _read_objects(uri: str, with_bytes: bool, batches: Iterator[pa.RecordBatch])
                 yield pa.RecordBatch.from_pylist([row for row in found if row], schema)
 
 
+def _entries(store: fs.FileSystem, folder: str) -> Iterator[tuple[str, int | None, bool]]:
+    """Yield the name and time of each entry, and whether it is a folder. Mounted folders are read bit by bit."""
+    if isinstance(store, fs.LocalFileSystem):
+        with os.scandir(folder) as found:
+            for entry in (entry for entry in found if entry.is_file() or entry.is_dir()):
+                yield entry.name, entry.stat().st_mtime_ns // 1000, entry.is_dir()
+    else:
+        for entry in store.get_file_info(fs.FileSelector(folder)):
+            yield entry.base_name, entry.mtime_ns and entry.mtime_ns // 1000, entry.type == fs.FileType.Directory
+
+
 def _list_folders(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    schema = pa.schema({"url": pa.string(), "is_folder": pa.bool_()})
+    fields = pa.struct({"url": pa.string(), "modified_at": pa.timestamp("us", "UTC"), "is_folder": pa.bool_()})
     store, root = fs.FileSystem.from_uri(uri)
-    for batch in batches:
-        for folder in batch["url"].to_pylist():
-            entries = store.get_file_info(fs.FileSelector(f"{root}/{folder}".rstrip("/")))
-            keys = [entry.path[len(root) + 1 :] for entry in entries]
-            yield pa.record_batch([keys, [entry.type == fs.FileType.Directory for entry in entries]], schema=schema)
+    for folder in (folder for batch in batches for folder in batch["url"].to_pylist()):
+        found = _entries(store, f"{root}/{folder}".rstrip("/"))
+        while some := [(f"{folder}/{name}".lstrip("/"), *rest) for name, *rest in islice(found, FILES_PER_TASK)]:
+            yield pa.RecordBatch.from_struct_array(pa.array(some, fields))
 
 
 class ObjectFolder:
     """Files under a folder or bucket, with the methods of ``ObjectTable``. Tasks open the files by key."""
 
-    def __init__(self, location: str):
-        location = str(location).rstrip("/")
-        self.uri = location.replace("s3a://", "s3://", 1) if ":/" in location else os.path.abspath(location)
+    def __init__(self, spark: SparkSession, location: str):
+        self.uri = Folder(spark, str(location)).qualified().removeprefix("file:").replace("s3a://", "s3://", 1)
 
     def stat(self, keys: DataFrame) -> DataFrame:
         return self._open(keys, None, with_bytes=False).drop("file_bytes")
@@ -139,16 +148,16 @@ class ObjectFolder:
         return self.fetch(keys, n_keys)
 
     def all_pictures(self, spark: SparkSession) -> DataFrame:
-        return self.fetch(self.keys(spark))
+        return self.fetch(self.listing(spark))
 
-    def keys(self, spark: SparkSession) -> DataFrame:
-        """List every key, one level of folders at a time. Unlike Spark's listing this sees empty and hidden files."""
+    def listing(self, spark: SparkSession) -> DataFrame:
+        """Return every file's ``(url, modified_at)``. Unlike Spark's listing this sees empty and hidden files."""
         folders, n_folders, levels = spark.sql("SELECT '' AS url"), 1, []
         while n_folders:
             folders = folders.repartition(min(n_folders, spark.sparkContext.defaultParallelism))
-            entries = folders.mapInArrow(partial(_list_folders, self.uri), "url string, is_folder boolean")
-            level = materialize(entries).rows
-            levels.append(level.where("NOT is_folder").select("url"))
+            schema = "url string, modified_at timestamp, is_folder boolean"
+            level = materialize(folders.mapInArrow(partial(_list_folders, self.uri), schema)).rows
+            levels.append(level.where("NOT is_folder").drop("is_folder"))
             folders = level.where("is_folder").select("url")
             n_folders = folders.count()
         return union_all(levels)
@@ -163,31 +172,6 @@ class ObjectFolder:
         return urls.mapInArrow(partial(_read_objects, self.uri, with_bytes), SCHEMAS["image_files"])
 
 
-class PhotoFolder(ObjectFolder):
-    """A folder whose pictures are decoded by Spark's image source, which also reads JPEG and GIF."""
-
-    def __init__(self, location: str):
-        super().__init__(location)
-        self.location = str(location)
-
-    def all_pictures(self, spark: SparkSession, under: str = "") -> DataFrame:
-        """Return ``(url, height, width, channels, pixels)`` for every file. Undecodable ones have negative sizes."""
-        prefix = Folder(spark, self.location).absolute_path().rstrip("/") + "/"
-        path = "url_decode(replace(regexp_replace(image.origin, '^[^/]*(//[^/]*)?', ''), '+', '%2B'))"
-        images = spark.read.format("image").option("recursiveFileLookup", True).load(f"{self.location}/{under}")
-        # Spark gives a task only a few dozen files, however small they are.
-        return images.coalesce(task_count(spark, input_bytes(images), PHOTO_BYTES_PER_TASK)).selectExpr(
-            f"substr({path}, {len(prefix) + 1}) AS url",
-            "image.height",
-            "image.width",
-            "image.nChannels AS channels",
-            "image.data AS pixels",
-        )
-
-    def pictures(self, keys: DataFrame, n_keys: int | None = None) -> DataFrame:
-        return self.all_pictures(keys.sparkSession)
-
-
 ObjectStore = ObjectTable | ObjectFolder
 ObjectSource = ObjectStore | DataFrame | str
 
@@ -200,23 +184,20 @@ def open_objects(spark: SparkSession, source: ObjectSource) -> ObjectStore:
         return ObjectTable(source)
     if str(source).rstrip("/").endswith(".parquet"):
         return ObjectTable(read_as(spark, str(source), "image_files"))
-    return ObjectFolder(source)
+    return ObjectFolder(spark, source)
 
 
-def read_probes(spark: SparkSession, source: str, photos: bool = False) -> DataFrame:
+def read_probes(spark: SparkSession, source: str) -> DataFrame:
     """Return pictures to search for, from a ``.parquet`` table of uploads, a folder or a single file.
 
-    Outside a table, a picture's ``upload_id`` is its key. With ``photos`` it is decoded as in ``PhotoFolder``.
+    Outside a table, a picture's ``upload_id`` is its key.
     """
     source = str(source).rstrip("/")
     if source.endswith(".parquet"):
         return read_as(spark, source, "uploads")
-    if not Folder(spark, source).is_single_file():
-        store = PhotoFolder(source) if photos else ObjectFolder(source)
-        return store.all_pictures(spark).withColumnRenamed("url", "upload_id")
-    folder, name = os.path.dirname(source) or ".", os.path.basename(source)
-    if photos:
-        picture = PhotoFolder(folder).all_pictures(spark, under=name)
+    if Folder(spark, source).is_single_file():
+        key = spark.createDataFrame(pa.table({"url": [os.path.basename(source)]}))
+        pictures = ObjectFolder(spark, os.path.dirname(source) or ".").fetch(key, n_keys=1)
     else:
-        picture = ObjectFolder(folder).fetch(spark.createDataFrame(pa.table({"url": [name]})), n_keys=1)
-    return picture.withColumnRenamed("url", "upload_id")
+        pictures = ObjectFolder(spark, source).all_pictures(spark)
+    return pictures.withColumnRenamed("url", "upload_id")

@@ -8,8 +8,9 @@ overwritten; folders that the last record does not name may be expired once thei
 
 import json
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
+from posixpath import dirname
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -24,6 +25,9 @@ QUARANTINE = "quarantine"
 # A table that has been appended to more often than this gets its newest folders merged.
 MAX_FOLDERS = 16
 
+# A folder of a table and its number of rows. If some of its files were replaced, the remaining ones follow.
+Part = tuple[str, int, *tuple[str, ...]]
+
 
 class IncompatibleSnapshot(ValueError):
     """The stored output was not made for what is asked of it."""
@@ -66,11 +70,11 @@ class Snapshot:
         return name in self._tables
 
     def n_rows(self, name: str) -> int:
-        return sum(n_rows for _, n_rows in self._tables[name]["folders"]) if name in self else 0
+        return sum(part[1] for part in self._tables[name]["folders"]) if name in self else 0
 
     def paths(self, name: str) -> list[str]:
-        """Return the Parquet folders of a table, for tools that read it directly."""
-        return [f"{self.location}/{folder}" for folder, _ in self._tables[name]["folders"]]
+        """Return the Parquet folders and files of a table, for tools that read it directly."""
+        return self._paths(self._tables[name]["folders"])
 
     def row_counts(self) -> dict[str, int]:
         return {name: self.n_rows(name) for name in self._tables}
@@ -85,9 +89,11 @@ class Snapshot:
     def counted(self, name: str) -> Counted:
         return Counted(self.read(name), self.n_rows(name))
 
-    def _read(self, schema: StructType, folders: Sequence[tuple[str, int]]) -> DataFrame:
-        paths = [f"{self.location}/{folder}" for folder, n_rows in folders if n_rows]
-        if not paths:
+    def _paths(self, parts: Sequence[Part]) -> list[str]:
+        return [f"{self.location}/{path}" for folder, n_rows, *files in parts if n_rows for path in files or [folder]]
+
+    def _read(self, schema: StructType, parts: Sequence[Part]) -> DataFrame:
+        if not (paths := self._paths(parts)):
             return self.spark.range(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in schema])
         return self.spark.read.schema(schema).parquet(*paths)
 
@@ -134,13 +140,27 @@ class Draft(Snapshot):
         self._register(QUARANTINE, bad, rejected)
         return Counted(self._read(good, [accepted]), counts["good"]), self._read(bad, [rejected])
 
+    def take_files(self, name: str, rows_per_file: Mapping[str, int], taken: Sequence[str]) -> Counted:
+        """Leave some of a table's files, given by full path, out of the next commit, and return their rows."""
+        table, taken, removed = self._tables[name], set(taken), []
+        remaining = {part[0]: {} for part in table["folders"]}
+        for path, n_rows in rows_per_file.items():
+            file = path[path.rindex("/data/") + 1 :]
+            if path in taken:
+                removed.append((dirname(file), n_rows, file))
+            else:
+                remaining[dirname(file)][file] = n_rows
+        changed = {folder: (folder, sum(remaining[folder].values()), *remaining[folder]) for folder, *_ in removed}
+        table["folders"] = [part for part in (changed.get(old[0], old) for old in table["folders"]) if part[1]]
+        return Counted(self._read(StructType.fromJson(table["schema"]), removed), sum(part[1] for part in removed))
+
     def compact(self, **mergers: Callable[[DataFrame], DataFrame]) -> None:
         """Rewrite the small, recent folders of often-appended tables as one, through the table's merger if given."""
         for name, table in self._tables.items():
             older = table["folders"]
             if len(older) > MAX_FOLDERS:
                 recent = [older.pop(), older.pop()]
-                while older and older[-1][1] <= 2 * sum(n_rows for _, n_rows in recent):
+                while older and older[-1][1] <= 2 * sum(part[1] for part in recent):
                     recent.append(older.pop())
                 rows = self._read(StructType.fromJson(table["schema"]), recent)
                 older.append(self._save(mergers[name](rows) if name in mergers else rows))

@@ -22,6 +22,9 @@ SCHEMAS = {
     "delete_requests": (
         "delete_id bigint, requested_at timestamp, requester string, target_kind string, target_id string"
     ),
+    "photo_files": "url string, modified_at timestamp, file_bytes binary",
+    "photo_uploads": "upload_id bigint, uploaded_at timestamp, owner_id string, file_name string, file_bytes binary",
+    "ranking_networks": "model_id bigint, input_height int, input_width int, model_bytes binary",
 }
 
 

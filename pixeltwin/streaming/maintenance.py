@@ -1,4 +1,4 @@
-"""Streams that keep stored tables current. A micro-batch writes only its own changes, never the whole table."""
+"""Streams that keep stored tables current. A micro-batch rewrites only the files that it changes."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -9,27 +9,30 @@ from pixeltwin.operators.pruning import pruned, worth_pruning
 from pixeltwin.runtime import Counted, materialize
 from pixeltwin.sources.snapshots import Draft, Snapshot, publish
 from pixeltwin.sources.tables import SCHEMAS
+from pixeltwin.sources.upserts import replace_rows, with_keys
 from pixeltwin.streaming.runner import start
 
+_FINGERPRINT = ("seq", "url", "hash_size", "hash_hex", "indexed_at")
+_DELETE_REQUEST = ("delete_id", "requested_at", "requester", "target_kind", "target_id")
+
 
 def start_fingerprint_upserts(fingerprints: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
-    """Upsert arriving fingerprints by url. The greatest ``seq`` wins in any order of arrival, so no state is kept."""
-    return start(
-        fingerprints,
-        output,
-        checked_hashes,
-        fingerprints.columns,
-        step=lambda *_: None,
-        interval=interval,
-        mergers={"fingerprints": latest_per_url},
-        accepted_table="fingerprints",
-    )
+    """Upsert arriving rows into ``fingerprints``, one per url. The greatest ``seq`` wins in any order of arrival."""
+
+    def step(draft: Draft, accepted: Counted, _: DataFrame) -> None:
+        newer = latest_per_url(accepted.rows)
+        if "fingerprints" in draft:
+            stored = with_keys(draft.counted("fingerprints"), accepted, "url").selectExpr("url", "seq AS stored_seq")
+            newer = newer.join(stored, "url", "left").where("(seq > stored_seq) IS NOT FALSE").drop("stored_seq")
+        newer = materialize(newer)
+        replace_rows(draft, "fingerprints", newer, "url", newer.rows)
+
+    return start(fingerprints, output, checked_hashes, _FINGERPRINT, step, interval)
 
 
 def read_fingerprints(snapshot: Snapshot) -> DataFrame:
-    """Return the current fingerprint of every url."""
-    current = latest_per_url(snapshot.read("fingerprints", or_empty=SCHEMAS["archive_hashes"]))
-    return current.select("url", "seq", "hash_size", "hash_hex", "indexed_at")
+    stored = snapshot.read("fingerprints", or_empty=SCHEMAS["archive_hashes"])
+    return stored.select("url", "seq", "hash_size", "hash_hex", "indexed_at")
 
 
 def _targeted_records(owners: Counted, requests: Counted) -> DataFrame:
@@ -41,26 +44,26 @@ def _targeted_records(owners: Counted, requests: Counted) -> DataFrame:
 
 
 def start_deletions(requests: DataFrame, owners: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
-    """Apply delete requests to a stored copy of the ownership table, which the first start makes.
+    """Apply delete requests to ``owners``, a stored copy of the ownership table that the first start makes.
 
-    Granted requests add to ``removed`` and the others to ``refused``. Rights are judged against the copy
-    as it was made, so the order of arrival does not matter.
+    Granted requests move records from there to ``removed``, and the others add to ``refused``. Rights are judged
+    against both tables together, so the order of arrival does not matter.
     """
     if "owners" not in Snapshot.latest(requests.sparkSession, output):
-        publish(output, {"owners": owners})
+        publish(output, {"owners": owners, "removed": owners.limit(0)})
 
     def check(batch: DataFrame) -> DataFrame:
         return batch.selectExpr("*", "if(target_kind IN ('image', 'owner'), NULL, 'unknown_kind') AS reason")
 
     def step(draft: Draft, accepted: Counted, rejected: DataFrame) -> None:
-        records = _targeted_records(draft.counted("owners"), accepted)
-        refused = refused_requests(accepted.rows, records).unionByName(rejected)
-        draft.append(removed=deleted_images(accepted.rows, records), refused=refused)
+        present, gone = (_targeted_records(draft.counted(name), accepted) for name in ("owners", "removed"))
+        removed = materialize(present.join(deleted_images(accepted.rows, present), "image_uid"))
+        refused = refused_requests(accepted.rows, present.unionByName(gone)).unionByName(rejected)
+        draft.append(removed=removed.rows, refused=refused)
+        replace_rows(draft, "owners", removed, "image_uid", present.limit(0))
 
-    arriving = requests.dropDuplicates(["delete_id"])
-    return start(arriving, output, check, requests.columns, step, interval, {"removed": lambda rows: rows.distinct()})
+    return start(requests, output, check, _DELETE_REQUEST, step, interval)
 
 
 def read_remaining_owners(snapshot: Snapshot) -> DataFrame:
-    """Return the ownership records that no request has removed."""
-    return snapshot.read("owners").join(snapshot.read("removed", or_empty="image_uid string"), "image_uid", "left_anti")
+    return snapshot.read("owners")

@@ -1,10 +1,10 @@
 """Streams of search requests that are already hashed.
 
-Requests may come days late and must still count once, so no watermark applies: Spark's state remembers
-every ``request_id``, and nothing else. Results that later batches can change are stored as small
-corrections, which the readers here merge and which compaction folds together.
+Results that later batches can change are stored as small corrections, which the readers here merge and which
+compaction folds together.
 """
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pixeltwin.functions.hashes import DEFAULT_RADIUS, FULL_SIZE
 from pixeltwin.operators.archive import checked_hashes
 from pixeltwin.operators.hamming_join import within
-from pixeltwin.operators.hash_keys import Hashes, HashForm, searchable
+from pixeltwin.operators.hash_keys import Hashes, HashForm, index_tier, mask_keys, searchable
 from pixeltwin.operators.ownership import first_claims
 from pixeltwin.operators.relational import aggregate, first_per, union_all
 from pixeltwin.operators.search import checked_requests, hand_out, verdicts
@@ -21,21 +21,21 @@ from pixeltwin.operators.skew import lookup
 from pixeltwin.plans.full_index import load_index
 from pixeltwin.runtime import Counted, materialize
 from pixeltwin.sources.snapshots import Draft, Snapshot
+from pixeltwin.sources.upserts import with_keys
 from pixeltwin.streaming.runner import start
 
 _IDENTITY = ("request_id", "requested_at", "hash_size", "hash_hex")
 _REQUEST_ORDER = ("requested_at", "request_id")
 
+# The keys of the growing index of requests are made once, with masks that suit this many hashes.
+EXPECTED_HASHES = 10**11
+
 VERDICTS = "request_id bigint, status string, url string, distance int"
 HOURS = "hour_start timestamp, n_requests bigint, n_invalid bigint, n_found bigint"
 ALERTS = "request_id bigint, hash_hex string, distance int, image_uid string, owner_id string"
 ANSWERS = "request_id bigint, distance int, earlier_at timestamp, earlier_id bigint"
 
 
-def _once(requests: DataFrame) -> DataFrame:
-    return requests.dropDuplicates(["request_id"])
-
-
 def _check_any_size(batch: DataFrame) -> DataFrame:
     return checked_requests(batch, keep=["requested_at"])
 
@@ -55,7 +55,7 @@ def start_verdicts(requests: DataFrame, index: str, output: str, interval: str |
     def step(draft: Draft, accepted: Counted, rejected: DataFrame) -> None:
         draft.append(verdicts=_verdicts(accepted, rejected, index).drop("requested_at"))
 
-    return start(_once(requests), output, _check_any_size, _IDENTITY, step, interval)
+    return start(requests, output, _check_any_size, _IDENTITY, step, interval)
 
 
 def read_verdicts(snapshot: Snapshot) -> DataFrame:
@@ -79,7 +79,7 @@ def start_match_rate(requests: DataFrame, index: str, output: str, interval: str
         )
         draft.write(hours=_add_up_hours(tallies.union(draft.read("hours", or_empty=HOURS))))
 
-    return start(_once(requests), output, _check_any_size, _IDENTITY, step, interval)
+    return start(requests, output, _check_any_size, _IDENTITY, step, interval)
 
 
 def read_match_rate(snapshot: Snapshot) -> DataFrame:
@@ -96,14 +96,14 @@ def start_owner_alerts(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Append to ``alerts`` whenever a request looks like a registered picture, naming who registered it first."""
-    claimed = Hashes.of(first_claims(archive, owners))
+    claimed = Hashes.of(first_claims(archive, owners)).keyed(radius)
 
     def step(draft: Draft, accepted: Counted, _: DataFrame) -> None:
         hits = within(Hashes.distinct(accepted.rows), claimed, radius)
         alerts = hand_out(accepted.rows.select("request_id", "hash_hex"), hits, largest=accepted.n_rows)
         draft.append(alerts=alerts.select("request_id", "hash_hex", "distance", "image_uid", "owner_id"))
 
-    return start(_once(requests), output, _check_full_size, _IDENTITY, step, interval)
+    return start(requests, output, _check_full_size, _IDENTITY, step, interval)
 
 
 def read_owner_alerts(snapshot: Snapshot) -> DataFrame:
@@ -147,7 +147,7 @@ def _search_then_add(radius: int, draft: Draft, accepted: Counted, _: DataFrame)
     askers = accepted.rows.select(*columns)
     contenders = askers.selectExpr("*", "true AS is_new")
     if n_known:
-        known = draft.read("firsts").join(askers.select("hash_hex").distinct(), "hash_hex", "left_semi")
+        known = with_keys(draft.counted("firsts"), accepted, "hash_hex")
         known = materialize(known.selectExpr(*columns, "false AS is_new")).rows
         contenders = contenders.union(known)
     firsts = _first_per_hash(contenders)
@@ -158,11 +158,12 @@ def _search_then_add(radius: int, draft: Draft, accepted: Counted, _: DataFrame)
         displaced = known.join(new_firsts, "hash_hex", "left_semi").select("hash_hex").distinct()
         if not displaced.isEmpty():
             askers = askers.union(lookup(draft.read("arrivals").select(*columns), displaced, ["hash_hex"]))
-    similar = _offers_of_similar(
-        Hashes.stored(new_firsts, draft.n_rows("firsts") - n_known, HashForm()),
-        Hashes.stored(*draft.counted("firsts"), HashForm()),
-        radius,
-    )
+    added = Hashes.stored(new_firsts, draft.n_rows("firsts") - n_known, HashForm())
+    tier = index_tier(added.form, radius, EXPECTED_HASHES)
+    draft.append(keys=mask_keys(added.rows, added.form, [tier]).sortWithinPartitions("key"))
+    index = replace(Hashes.stored(*draft.counted("firsts"), added.form), keys=draft.read("keys"), tier=tier)
+    similar = _offers_of_similar(added, index, radius)
+    draft.properties.update(radius=radius)
     draft.append(answers=_best_answers(_offers_of_identical(askers, firsts).union(similar)))
 
 
@@ -175,8 +176,9 @@ def start_seen_before(
     Every other request is answered by the first of its own hash. An answer can only improve when a late
     request arrives, so ``answers`` collects offers and the best one counts.
     """
+    Snapshot.latest(requests.sparkSession, output).require(radius=radius)
     step, mergers = partial(_search_then_add, radius), {"answers": _best_answers, "firsts": _first_per_hash}
-    return start(_once(requests), output, _check_full_size, _IDENTITY, step, interval, mergers)
+    return start(requests, output, _check_full_size, _IDENTITY, step, interval, mergers)
 
 
 def read_seen_before(snapshot: Snapshot) -> DataFrame:

@@ -1,23 +1,26 @@
-"""Read a landing folder as a stream, and apply each micro-batch to a snapshot exactly once."""
+"""Read a landing folder as a stream, and apply each micro-batch to a snapshot exactly once.
 
-import threading
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+Rows may come days late and must still count once, so no watermark applies. The streams keep no state in Spark:
+a micro-batch is first reduced to slim rows, and those are held against the ids that the snapshot already stores.
+"""
+
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pixeltwin.runtime import Counted
+from pixeltwin.operators.pruning import pruned
+from pixeltwin.operators.relational import union_all
+from pixeltwin.runtime import Counted, materialize
 from pixeltwin.sources.files import Folder
-from pixeltwin.sources.snapshots import Draft, Snapshot
+from pixeltwin.sources.objects import ObjectFolder
+from pixeltwin.sources.snapshots import QUARANTINE, Draft, Snapshot
 from pixeltwin.sources.tables import SCHEMAS
 
 # A backlog is worked off in micro-batches of this size, so that a stop loses little.
 BATCH_BYTES_PER_CORE = 256 << 20
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
-_STARTING = threading.Lock()
-
 # Adds a micro-batch's accepted and rejected rows to the draft of the next commit.
 Step = Callable[[Draft, Counted, DataFrame], None]
 
@@ -34,53 +37,80 @@ def read_landing(spark: SparkSession, landing: str, table: str, files_per_batch:
     return spark.readStream.schema(SCHEMAS[table]).options(**limit).parquet(landing)
 
 
-@contextmanager
-def _state_partition_per_core(spark: SparkSession) -> Iterator[None]:
-    """Lower the shuffle partitions while a stream starts, which is when it copies the session's settings.
+class PictureLanding:
+    """A folder that picture files are moved into, seen as a stream of uploads.
 
-    Every state partition writes a file per micro-batch, and adaptive execution cannot merge them.
+    Spark's file source skips names that start with ``_`` or ``.``, as those of many cameras do, so each trigger
+    lists the folder in tasks instead. A file's ``upload_id`` is a digest of its name and content.
     """
-    with _STARTING:
-        configured = spark.conf.get(_PARTITIONS)
-        spark.conf.set(_PARTITIONS, min(int(configured), spark.sparkContext.defaultParallelism))
-        try:
-            yield
-        finally:
-            spark.conf.set(_PARTITIONS, configured)
+
+    def __init__(self, spark: SparkSession, location: str):
+        self.sparkSession = spark
+        self._folder = ObjectFolder(spark, location)
+
+    def triggers(self) -> DataFrame:
+        return self.sparkSession.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+
+    def new_uploads(self, draft: Draft) -> DataFrame | None:
+        """Return the files that are new or rewritten, if there are any, and note them in the table ``landed``."""
+        listed = self._folder.listing(self.sparkSession)
+        files, n_files = materialize(listed.join(draft.read("landed", listed.schema.toDDL()), listed.columns, "left_anti"))
+        if not n_files:
+            return None
+        draft.append(landed=files)
+        return self._folder.fetch(files).selectExpr(
+            "xxhash64(url, file_bytes) AS upload_id",
+            "modified_at AS uploaded_at",
+            "string(NULL) AS owner_id",
+            "url AS file_name",
+            "file_bytes",
+        )
+
+
+Arriving = DataFrame | PictureLanding
+
+
+def _unseen(draft: Draft, rows: DataFrame, key: str) -> DataFrame:
+    """Keep one row of each id that no earlier micro-batch brought. Parquet skips stored ids outside their range."""
+    rows, stored = rows.dropDuplicates([key]), [name for name in ("arrivals", QUARANTINE) if draft.n_rows(name)]
+    if not stored:
+        return rows
+    batch = materialize(rows)
+    lowest, highest = batch.rows.select(F.min(key), F.max(key)).first()
+    seen = union_all(draft.read(name).select(key) for name in stored).where(F.col(key).between(lowest, highest))
+    return batch.rows.join(pruned(Counted(seen, sum(map(draft.n_rows, stored))), batch, key), key, "left_anti")
 
 
 def start(
-    arriving: DataFrame,
+    arriving: Arriving,
     output: str,
     check: Callable[[DataFrame], DataFrame],
     identity: Sequence[str],
     step: Step,
     interval: str | None = None,
     mergers: Mapping[str, Callable[[DataFrame], DataFrame]] | None = None,
-    accepted_table: str = "arrivals",
 ) -> StreamingQuery:
     """Start a stream that commits one snapshot per micro-batch.
 
-    ``check`` adds a ``reason`` to the rows to reject. Those go to the quarantine under their identity
-    columns, the others to the accepted table, and ``step`` then adds whatever follows from them. Each commit
-    records its batch id, so a batch that Spark replays after a stop is not applied twice. Without an
-    interval the stream stops when it has caught up.
+    ``check`` adds a ``reason`` to the rows to reject. Those go to the quarantine under their identity columns, the
+    first of which is an id that counts only once. The others go to ``arrivals``, and ``step`` then adds whatever
+    follows from them. Each commit records its batch id, so a batch that Spark replays after a stop is not applied
+    twice. Without an interval the stream stops when it has caught up.
     """
-    spark = arriving.sparkSession
-    draft = Draft.latest(spark, output)
+    draft, is_folder = Draft.latest(arriving.sparkSession, output), isinstance(arriving, PictureLanding)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= draft.properties.get("batch_id", -1):
-            # The state of the stream is rebuilt only if the replayed batch is read.
-            batch.write.format("noop").mode("append").save()
+        if is_folder:
+            batch = arriving.new_uploads(draft)
+        if batch is None or not is_folder and batch_id <= draft.properties.get("batch_id", -1):
             return
-        step(draft, *draft.screen(accepted_table, check(batch), identity))
+        step(draft, *draft.screen("arrivals", _unseen(draft, check(batch), identity[0]), identity))
         draft.compact(**(mergers or {}))
         draft.commit(batch_id=batch_id)
 
-    writer = arriving.writeStream.foreachBatch(apply).option("checkpointLocation", f"{output}/stream")
-    with _state_partition_per_core(spark):
-        return writer.trigger(**({"processingTime": interval} if interval else {"availableNow": True})).start()
+    writer = (arriving.triggers() if is_folder else arriving).writeStream.foreachBatch(apply)
+    writer = writer.option("checkpointLocation", f"{output}/stream")
+    return writer.trigger(**({"processingTime": interval} if interval else {"availableNow": True})).start()
 
 
 def caught_up(spark: SparkSession, stream: StreamingQuery, output: str) -> Snapshot:

@@ -1,22 +1,29 @@
-"""Streams of uploaded pictures. Spark's state remembers every ``upload_id``, so none is decoded or counted twice."""
+"""Streams of uploaded pictures. Each is hashed where it is read, so its bytes never reach a shuffle."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from pixeltwin.functions.hashes import DEFAULT_RADIUS, FULL_SIZE
+from pixeltwin.functions.hashes import DEFAULT_RADIUS, FULL_SIZE, SHORT_SIZE
+from pixeltwin.operators.hash_keys import HashForm
 from pixeltwin.operators.logs import NOT_FOUND, is_shown
 from pixeltwin.operators.pictures import checked_fingerprints
 from pixeltwin.operators.pruning import pruned
 from pixeltwin.operators.relational import aggregate, last_per, union_all
+from pixeltwin.operators.search import closest_hits
 from pixeltwin.operators.skew import lookup
+from pixeltwin.plans.full_index import load_index
 from pixeltwin.plans.ingest import with_checksum
 from pixeltwin.plans.sharded_index import load_shards, upload_hits
 from pixeltwin.runtime import Counted, materialize
 from pixeltwin.sources.objects import ObjectSource, ObjectStore, open_objects
 from pixeltwin.sources.snapshots import Draft, Snapshot
-from pixeltwin.streaming.runner import start
+from pixeltwin.streaming.runner import Arriving, start
 
 ANSWERS = "upload_id bigint, status string, answer string, n_hits bigint, match_sha256 string"
+PHOTO_ANSWERS = (
+    "upload_id bigint, file_name string, readable boolean, hash_hex string, found boolean, url string, distance int, "
+    "match_sha256 string"
+)
 REPEATS = (
     "hash_hex string, n_uploads bigint, n_owners bigint, first_upload_id bigint, first_owner string, last_at timestamp"
 )
@@ -36,7 +43,7 @@ def _copy_matches(draft: Draft, store: ObjectStore, shown: Counted) -> DataFrame
 
 
 def start_upload_matching(
-    uploads: DataFrame,
+    uploads: Arriving,
     index: str,
     objects: ObjectSource,
     output: str,
@@ -69,15 +76,57 @@ def start_upload_matching(
         draft.append(answers=answers)
 
     def check(batch: DataFrame) -> DataFrame:
-        return checked_fingerprints(batch, hash_size, True, ["upload_id"])
+        return checked_fingerprints(batch, HashForm(hash_size, rounded=True), ["upload_id"])
 
-    return start(uploads.dropDuplicates(["upload_id"]), output, check, ["upload_id"], step, interval)
+    return start(uploads, output, check, ["upload_id"], step, interval)
 
 
 def read_upload_answers(snapshot: Snapshot) -> DataFrame:
     return snapshot.read("answers", or_empty=ANSWERS)
 
 
+def start_photo_matching(
+    uploads: Arriving,
+    index: str,
+    photos: ObjectSource,
+    output: str,
+    radius: int = DEFAULT_RADIUS,
+    hash_size: int = SHORT_SIZE,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Search an index of photographs for each upload, and append to ``answers`` and ``matched_files``.
+
+    The answer is the first url of the nearest hash. An index of another size, rounding or thumbnail is refused.
+    """
+    spark, form = uploads.sparkSession, HashForm(hash_size, averaged=True)
+    store = open_objects(spark, photos)
+    Snapshot.load(spark, index, averaged=True)
+    load_index(spark, index, hash_size, radius)
+
+    def step(draft: Draft, accepted: Counted, rejected: DataFrame) -> None:
+        best = closest_hits(accepted, load_index(spark, index, hash_size, radius), radius, url="first_url")
+        best = _copy_matches(draft, store, materialize(best.selectExpr("upload_id", "first_url AS url", "distance")))
+        answers = union_all([accepted.rows, rejected]).join(best, "upload_id", "left")
+        answers = answers.selectExpr(
+            "upload_id",
+            "file_name",
+            "reason IS NULL AS readable",
+            "hash_hex",
+            "url IS NOT NULL AS found",
+            "url",
+            "distance",
+            "sha256 AS match_sha256",
+        )
+        draft.append(answers=answers)
+
+    identity = ["upload_id", "file_name"]
+    return start(uploads, output, lambda batch: checked_fingerprints(batch, form, identity), identity, step, interval)
+
+
+def read_photo_answers(snapshot: Snapshot) -> DataFrame:
+    return snapshot.read("answers", or_empty=PHOTO_ANSWERS)
+
+
 def _add_up_tallies(tallies: DataFrame) -> DataFrame:
     return aggregate(
         tallies,
@@ -93,7 +142,7 @@ def _newest_repeats(repeats: DataFrame) -> DataFrame:
 
 
 def start_repeat_tracking(
-    uploads: DataFrame, output: str, hash_size: int = FULL_SIZE, interval: str | None = None
+    uploads: Arriving, output: str, hash_size: int = FULL_SIZE, interval: str | None = None
 ) -> StreamingQuery:
     """Keep ``repeats`` up to date: the pictures uploaded more than once, by how many owners, and by whom first.
 
@@ -126,10 +175,10 @@ def start_repeat_tracking(
         draft.append(repeats=repeats.where("n_uploads > 1"))
 
     def check(batch: DataFrame) -> DataFrame:
-        return checked_fingerprints(batch, hash_size, False, ["upload_id", "uploaded_at", "owner_id"])
+        return checked_fingerprints(batch, HashForm(hash_size), ["upload_id", "uploaded_at", "owner_id"])
 
     mergers = {"tallies": _add_up_tallies, "repeats": _newest_repeats}
-    return start(uploads.dropDuplicates(["upload_id"]), output, check, ["upload_id"], step, interval, mergers)
+    return start(uploads, output, check, ["upload_id"], step, interval, mergers)
 
 
 def read_repeats(snapshot: Snapshot) -> DataFrame:

@@ -11,9 +11,10 @@ from hashlib import sha256
 from types import SimpleNamespace
 
 import numpy as np
+import onnxruntime
 import pyarrow.parquet as pq
 
-from tests.encoders import slow_decode
+from tests.encoders import recode, slow_decode
 
 
 def grey(image: np.ndarray) -> np.ndarray:
@@ -42,6 +43,18 @@ def picture_hash(plane: np.ndarray, n: int = 32) -> int:
     return sum(1 << (n * y + x) for y in range(n) for x in range(n) if small[y][x + 1] > small[y][x])
 
 
+def photo_hash(content: bytes | None, n: int) -> int | None:
+    """Hash a thumbnail of area means. A JPEG is complete if an end marker follows its last scan."""
+    if content and content.startswith(b"\xff\xd8\xff"):
+        content = recode(content, "png") if content.rfind(b"\xff\xd9") > content.rfind(b"\xff\xda") > 0 else None
+    if (image := slow_decode(content)) is None:
+        return None
+    height, width = image.shape[:2]
+    sums = grey(image).repeat(n, axis=0).reshape(n, height, width).sum(axis=1)
+    sums = sums.repeat(n + 1, axis=1).reshape(n, n + 1, width).sum(axis=2)
+    return picture_hash((2 * sums + height * width) // (2 * height * width), n)
+
+
 def rounded(value: int) -> int | None:
     try:
         return int(float(value))
@@ -132,6 +145,20 @@ class Dataset:
             if len(row.pixels or ()) == row.height * row.width * row.channels and set(row.pixels) <= set(range(256))
         }
 
+    @cached_property
+    def supplied_network(self) -> SimpleNamespace:
+        """The newest ONNX network's id, and its unit vector for a picture."""
+        model = self.table("ranking_networks", "model_id")[-1]
+        session = onnxruntime.InferenceSession(model.model_bytes)
+
+        def embed(image: np.ndarray) -> np.ndarray:
+            planes = np.broadcast_to(image, (*image.shape[:2], 3)).astype(int).transpose(2, 0, 1)
+            inputs = np.float32([[thumbnail(plane, model.input_height, model.input_width) for plane in planes]]) / 255
+            vector = np.float64(session.run(None, {session.get_inputs()[0].name: inputs})[0].ravel())
+            return vector / (np.linalg.norm(vector) or 1)
+
+        return SimpleNamespace(model_id=model.model_id, embed=embed)
+
     def _decoded(self, name: str, key: str) -> list[SimpleNamespace]:
         rows = self.table(name, key)
         for row in rows:
@@ -285,6 +312,34 @@ class BruteForce(Dataset):
         readable = (upload for upload in self.uploads if upload.image is not None)
         return [(u.upload_id, rank, *hit) for u in readable for rank, hit in enumerate(self._full_hits(u.hash), 1)]
 
+    def full_index_append(self):
+        readable = [upload for upload in self.uploads if upload.image is not None]
+        added = sorted((u for u in readable if u.file_name), key=lambda u: (u.uploaded_at, u.upload_id))
+        current, urls = {}, defaultdict(list)
+        for url, value in [(f.url, f.hash) for f in self.listed] + [(f"usr_upload/{u.file_name}", u.hash) for u in added]:
+            current.pop(url, None)
+            current[url] = value
+        for url, value in current.items():
+            urls[value].append(url)
+        for upload in readable:
+            hits = sorted((apart(upload.hash, v), f"{v:0256x}", len(own), own[-1]) for v, own in urls.items())
+            yield from ((upload.upload_id, rank, *hit) for rank, hit in enumerate(hits, 1) if hit[0] <= 10)
+
+    def jpeg_fingerprints(self):
+        for photo, n in ((photo, n) for photo in self.table("photo_files") for n in (8, 32)):
+            value = photo_hash(photo.file_bytes, n)
+            yield photo.url, n, value is not None, None if value is None else f"{value:0{n * n // 4}x}"
+
+    def photo_landing_match(self):
+        photos = [(photo_hash(row.file_bytes, 8), row.url, row.file_bytes) for row in self.table("photo_files")]
+        for upload in self.table("photo_uploads", "upload_id"):
+            if (probe := photo_hash(upload.file_bytes, 8)) is None:
+                yield upload.upload_id, False, None, False, None, None, None
+                continue
+            distance, _, url, content = min((apart(probe, photo[0]), *photo) for photo in photos if photo[0] is not None)
+            answer = (True, url, distance, sha256(content).hexdigest()) if distance <= 10 else (False, None, None, None)
+            yield upload.upload_id, True, f"{probe:016x}", *answer
+
     def match_export(self):
         for url, count in Counter(url for _, rank, *_, url in self.search_full_index() if rank == 1).items():
             yield url, count, len(self.files[url].file_bytes), sha256(self.files[url].file_bytes).hexdigest()

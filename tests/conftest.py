@@ -35,18 +35,21 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_data() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the sample data")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def odd_data(tmp_path_factory) -> str:
-    return datasets.write(tmp_path_factory.mktemp("odd"), datasets.odd_tables())
+def odd_data(spark, tmp_path_factory) -> str:
+    return datasets.write(tmp_path_factory.mktemp("odd"), datasets.odd_tables() | datasets.photo_tables())
 
 
 @pytest.fixture(scope="session")
 def empty_data(tmp_path_factory) -> str:
-    """A dataset with a model but no data."""
-    return datasets.write(tmp_path_factory.mktemp("empty"), {"model_weights": datasets.odd_tables()["model_weights"]})
+    """A dataset with models but no data."""
+    models = {name: datasets.odd_tables()[name] for name in ("model_weights", "ranking_networks")}
+    return datasets.write(tmp_path_factory.mktemp("empty"), models)
 
 
 @pytest.fixture

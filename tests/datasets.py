@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from pixeltwin.sources.tables import SCHEMAS
-from tests.encoders import bmp, png
+from tests.encoders import bmp, onnx_model, png, recode
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -216,10 +216,32 @@ def _vector_table(rng: np.random.Generator) -> list[tuple]:
     ]
 
 
+def scene(seed: int) -> np.ndarray:
+    return np.kron(np.random.default_rng(seed).integers(0, 256, (32, 33, 3)), np.ones((8, 8, 1))).astype(np.uint8)
+
+
+def photo_tables() -> dict[str, list[tuple]]:
+    """Photographs, recompressed copies of them and damaged files. They need a running JVM."""
+    once = [recode(bmp(scene(seed)[: 60 + seed, :70]), "jpg") for seed in range(8)]
+    twice = [recode(content, "jpg") for content in once]
+    grey = recode(bmp(scene(9)[:50, :40, :1], palette=np.uint8(np.arange(256)[:, None].repeat(3, 1))), "jpg")
+    others = [grey, once[0] + b"trailer", png(scene(1)[:61, :70, ::-1]), recode(bmp(scene(1)[:1, :1]), "jpg")]
+    broken = [None, b"", b"\xff\xd8\xff", once[2][:300], once[2][:-40], once[2][:-2], b"GIF?"]
+    stored = [*once[:6], *[once[0]] * 20, twice[1], *others, *broken]
+    names = ["_DSC{:04}.JPG", "é/{}.jpg", "Z/{}"]
+    sent = [(5 * i, moment(-i), None, ["_a.JPG", None][i % 2], data) for i, data in enumerate(twice + others + broken)]
+    return {
+        "photo_files": [(names[i % 3].format(i), moment(i), data) for i, data in enumerate(stored)],
+        "photo_uploads": sent + sent[::4],
+    }
+
+
 def odd_tables(seed: int = 5) -> dict[str, list[tuple]]:
     rng, array_rng = random.Random(seed), np.random.default_rng(seed)
     tables = {**_file_tables(array_rng), **_hash_tables(rng), **_owner_tables(rng)}
     tables |= {"search_log": _log_table(rng), "image_vectors": _vector_table(array_rng)}
+    filters = np.float32(np.random.default_rng(seed).normal(size=(2, 12, 3, 3, 3)))
+    tables["ranking_networks"] = [(7, 12, 12, onnx_model(filters[0], 12)), (3, 8, 8, onnx_model(filters[1], 8))]
     for rows in tables.values():
         rng.shuffle(rows)
     return tables

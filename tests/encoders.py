@@ -4,6 +4,7 @@ import struct
 import zlib
 
 import numpy as np
+from pyspark import SparkContext
 
 ADAM7 = [(0, 0, 8, 8), (0, 4, 8, 8), (4, 0, 8, 4), (0, 2, 4, 4), (2, 0, 4, 2), (0, 1, 2, 2), (1, 0, 2, 1)]
 
@@ -87,3 +88,36 @@ def slow_decode(data: bytes | None) -> np.ndarray | None:
     if colour == 3:
         samples = np.frombuffer(chunks[b"PLTE"], np.uint8).reshape(-1, 3)[samples[..., 0]]
     return samples[..., [2, 1, 0] if samples.shape[2] >= 3 else [0, 0, 0]]
+
+
+def _message(*fields: tuple[int, int | bytes]) -> bytes:
+    """Encode numbered fields as a protocol buffer."""
+
+    def varint(number: int) -> bytes:
+        return bytes([number]) if number < 128 else bytes([number % 128 + 128]) + varint(number // 128)
+
+    return b"".join(
+        varint(8 * n) + varint(v) if isinstance(v, int) else varint(8 * n + 2) + varint(len(v)) + v for n, v in fields
+    )
+
+
+def onnx_model(filters: np.ndarray, side: int) -> bytes:
+    """Return an ONNX file that convolves, rectifies and averages."""
+    shape = _message((1, _message((2, b"batch"))), *((1, _message((1, n))) for n in (filters.shape[1], side, side)))
+    steps = [(b"Conv", [b"x", b"w"], b"a"), (b"Relu", [b"a"], b"b"), (b"GlobalAveragePool", [b"b"], b"y")]
+    graph = _message(
+        *((1, _message(*((1, name) for name in inputs), (2, output), (4, kind))) for kind, inputs, output in steps),
+        (2, b"ranking"),
+        (5, _message(*((1, n) for n in filters.shape), (2, 1), (8, b"w"), (9, filters.tobytes()))),
+        (11, _message((1, b"x"), (2, _message((1, _message((1, 1), (2, shape))))))),
+        (12, _message((1, b"y"), (2, _message((1, _message((1, 1))))))),
+    )
+    return _message((1, 8), (7, graph), (8, _message((2, 13))))
+
+
+def recode(content: bytes, kind: str) -> bytes:
+    """Rewrite a picture file in another format with Java's codecs."""
+    io, codecs = SparkContext._jvm.java.io, SparkContext._jvm.javax.imageio.ImageIO
+    written = io.ByteArrayOutputStream()
+    assert codecs.write(codecs.read(io.ByteArrayInputStream(content)), kind, written)
+    return bytes(written.toByteArray())

@@ -7,6 +7,7 @@ from math import ceil, floor
 import numpy as np
 import pytest
 
+from pixeltwin.operators.hash_keys import HashForm, index_tier
 from tests.brute_force import Dataset, parse_hash, vector_distances
 
 
@@ -34,7 +35,27 @@ def _digits(text: str) -> list[int]:
 
 
 def index_scan(rows, data: Dataset):
-    assert sum(size * n_keys for size, n_keys in rows) == 11 * len(data.archived)
+    masks = index_tier(HashForm(), 10, len(data.archived)).masks
+    sharing = Counter((mask, value & mask) for mask in masks for value in data.archived)
+    assert len(masks) == 11 and dict(rows) == Counter(sharing.values())
+
+
+def ranking_network_embed(rows, data: Dataset):
+    network = data.supplied_network
+    expected = {(file.url, *item) for file in data.listed for item in enumerate(network.embed(file.image))}
+    assert sorted(rows) == [(url, dim, pytest.approx(x, abs=1e-5), network.model_id) for url, dim, x in sorted(expected)]
+
+
+def ranking_network_search(rows, data: Dataset):
+    network, readable = data.supplied_network, [upload for upload in data.uploads if upload.image is not None]
+    corpus = {file.url: network.embed(file.image) for file in data.listed}
+    assert len(rows) == len(readable) * min(10, len(corpus)) and {row[4] for row in rows} <= {network.model_id}
+    for upload in readable:
+        true = dict(zip(corpus, vector_distances(network.embed(upload.image), np.array([*corpus.values()]))))
+        distances, urls, ranks = zip(*sorted((d, url, rank) for i, rank, url, d, _ in rows if i == upload.upload_id))
+        assert ranks == tuple(range(1, len(set(urls)) + 1))
+        assert distances == pytest.approx([true[url] for url in urls], abs=1e-4)
+        assert distances == pytest.approx(sorted(true.values())[:10], abs=1e-4)
 
 
 def wide_radius_pairs(rows, data: Dataset):

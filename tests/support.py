@@ -1,6 +1,8 @@
 """Helpers that the tests share."""
 
 import sys
+import uuid
+from collections.abc import Callable
 from contextlib import contextmanager
 
 import duckdb
@@ -16,7 +18,8 @@ TINY_LIMITS = {
     "GROUP_ROWS": 16,
     "SMALL_INPUT_BYTES": 0,
     "BROADCAST_KEYS": 0,
-    "BROADCAST_KEY_BYTES": 0,
+    "CROWD_PROBES": 2,
+    "TILE_HASHES": 24,
     "BUCKET_ROWS": 8,
     "CROWD_ROWS": 3,
     "TASK_EDGES": 40,
@@ -26,7 +29,6 @@ TINY_LIMITS = {
     "LARGE_TABLE_ROWS": 0,
     "SPREAD_ABOVE_KEYS": 0,
     "FEW_VISITS": 0,
-    "SAMPLE_ROWS": 150,
     "MAX_FOLDERS": 1,
 }
 
@@ -71,6 +73,20 @@ def plan_of(rows: DataFrame) -> str:
     return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
 
 
+def shuffled_rows(spark: SparkSession, job: Callable[[], object]) -> int:
+    """Run a job and return how many rows its tasks wrote to shuffles."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", tag)
+    try:
+        job()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job_id in tracker.getJobIdsForGroup(tag) for stage in tracker.getJobInfo(job_id).stageIds}
+    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         for table in SCHEMAS:

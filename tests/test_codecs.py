@@ -1,6 +1,5 @@
 import struct
-import sys
-from types import SimpleNamespace
+import zlib
 
 import numpy as np
 import pytest
@@ -56,9 +55,20 @@ def test_bmps_with_the_old_header_or_bit_fields_decode():
     assert_decodes([old, masked], [picture[..., :3], picture[..., :0:-1]])
 
 
-def test_a_png_too_large_to_hold_is_unreadable(monkeypatch):
-    monkeypatch.setattr(codecs, "MAX_PNG_PIXELS", 24)
-    assert decode_files([png(noise(5, 5, 1))]) == [None]
+@pytest.mark.parametrize("strip_bytes", [1, 500])
+def test_large_pngs_are_unfiltered_strip_by_strip(monkeypatch, strip_bytes):
+    monkeypatch.setattr(codecs, "STRIP_BYTES", strip_bytes)
+    assert_decodes([png(noise(30, 47, 3))], [noise(30, 47, 3)[..., ::-1]])
+
+
+def test_a_png_of_144_million_pixels_is_readable():
+    def chunk(kind: bytes, body: bytes) -> bytes:
+        return struct.pack(">I", len(body)) + kind + body + struct.pack(">I", zlib.crc32(kind + body))
+
+    header, pixels = struct.pack(">IIBBBBB", 12_000, 12_000, 8, 0, 0, 0, 0), (b"\0" + b"\7" * 12_000) * 12_000
+    chunks = chunk(b"IHDR", header), chunk(b"IDAT", zlib.compress(pixels, 1)), chunk(b"IEND", b"")
+    (picture,) = decode_files([codecs.PNG_SIGNATURE + b"".join(chunks)])
+    assert picture.shape == (12_000, 12_000) and (picture == 7).all()
 
 
 @pytest.mark.parametrize("encode", [png, bmp])
@@ -75,19 +85,3 @@ def test_damage_never_raises_or_harms_other_files(encode, place, junk):
     whole = encode(picture)
     _, other = decode_files([whole[:place] + junk + whole[place + len(junk) :], png(picture)])
     np.testing.assert_array_equal(other, picture[..., ::-1])
-
-
-def test_photo_bytes_go_to_pillow_where_it_is_installed(monkeypatch):
-    # Both files and the stand-in for Pillow are made up for the test.
-    def open_photo(stream):
-        if stream.read().endswith(b"cut"):
-            raise OSError("image file is truncated")
-        return SimpleNamespace(convert=lambda mode: np.uint8([[[1, 2, 3]]]))
-
-    files = [b"\xff\xd8\xff whole", b"\xff\xd8\xff cut"]
-    pillow = SimpleNamespace(Image=SimpleNamespace(open=open_photo, DecompressionBombError=OverflowError))
-    monkeypatch.setitem(sys.modules, "PIL", pillow)
-    whole, cut = decode_files(files)
-    assert whole.tolist() == [[[3, 2, 1]]] and cut is None
-    monkeypatch.setitem(sys.modules, "PIL", None)
-    assert decode_files(files) == [None, None]

@@ -7,7 +7,8 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from pixeltwin.operators import pruning
-from pixeltwin.plans import full_index, maintenance, sharded_index, vectors
+from pixeltwin.plans import full_index, index_updates, ingest, maintenance, sharded_index, vectors
+from pixeltwin.queries import collection as collection_queries
 from pixeltwin.queries.owners import DELETE_IMAGES_SQL, DELETE_OWNER_IMAGES_SQL, INDEX_AFTER_DELETES_SQL
 from pixeltwin.queries.searches import INDEXED_RANGE_SEARCH_SQL
 from pixeltwin.queries.updates import INDEX_APPEND_SQL
@@ -101,21 +102,55 @@ def test_uploads_added_in_steps_and_after_a_stop_equal_one_addition(spark, colle
     with stop_at_commit(2), pytest.raises(Stopped):
         sharded_index.append_uploads(tmp_path, uploads)
     assert Snapshot.load(spark, tmp_path).paths("shards") == built.paths("shards")
-    sharded_index.append_uploads(tmp_path, uploads.where("upload_id > 50"))
-    index = sharded_index.append_uploads(tmp_path, uploads.where("upload_id < 90"))
+    sharded_index.append_uploads(tmp_path, uploads.where("upload_id < 90"))
+    index = sharded_index.append_uploads(tmp_path, uploads.where("upload_id > 50"))
     merged = index.read("shard_hashes").join(index.read("dictionary"), "dhash")
     assert_same_rows(merged.select("dhash", "n_entries", "url", "shard"), expected.upload_index_append())
-    assert {"no_name", "unreadable"} <= reasons(index.read("skipped_uploads")).keys()
+    assert index.n_rows("skipped_uploads") == sum(u.image is None or not u.file_name for u in expected.uploads)
+
+
+def test_pictures_added_in_swapped_and_repeated_batches_are_found(collection, tables, expected, tmp_path):
+    built, uploads = full_index.build_full_index(*collection, tmp_path), tables["uploads"]
+    with stop_at_commit(2), pytest.raises(Stopped):
+        index_updates.append_pictures(tmp_path, uploads)
+    assert_same_rows(collection_queries.upload_hits(tmp_path, uploads), expected.search_full_index())
+
+    last_id = expected.uploads[-1].upload_id
+    grown = index_updates.append_pictures(tmp_path, uploads.where(f"upload_id = {last_id}"))
+    assert all(set(built.paths(name)) < set(grown.paths(name)) for name in ("fingerprints", "catalog_32", "keys_32"))
+    for batch in ("upload_id > 50", "upload_id < 90"):
+        grown = index_updates.append_pictures(tmp_path, uploads.where(batch))
+    assert_same_rows(collection_queries.upload_hits(tmp_path, uploads), expected.full_index_append())
+    assert grown.n_rows("skipped_uploads") == sum(u.image is None or not u.file_name for u in expected.uploads)
+    with pytest.raises(IncompatibleSnapshot):
+        index_updates.append_pictures(tmp_path, uploads, hash_size=8)
+
+
+def test_screened_uploads_keep_their_files(tables, expected, tmp_path):
+    stored = ingest.screen_extensions(tables["uploads"], tmp_path)
+    allowed, refused = (stored.read(name).select("upload_id", "file_bytes") for name in ("allowed", QUARANTINE))
+    assert_same_rows(allowed.union(refused), [(upload.upload_id, upload.file_bytes) for upload in expected.uploads])
+
+
+def test_key_sharing_works_at_the_short_hash_size(spark, tables, tmp_path):
+    index = full_index.index_archive(tables["archive_hashes"], tmp_path, sizes=[8], max_radius=0)
+    assert tuples(full_index.key_sharing(spark, tmp_path, 8)) == [(1, index.n_rows("catalog_8"))]
 
 
 def test_merging_a_batch_again_changes_no_hash(tables, odd_data, tmp_path):
     archive = tables["archive_hashes"]
-    first = maintenance.merge_fingerprints(tmp_path, archive)
+    maintenance.merge_fingerprints(tmp_path, archive.where("seq % 3 = 0"))
+    whole = maintenance.merge_fingerprints(tmp_path, archive)
     again = maintenance.merge_fingerprints(tmp_path, archive.where("seq < 900"))
     current = [row[:4] for row in tuples(run_sql(odd_data, INDEX_APPEND_SQL))]
-    assert_same_rows(again.read("fingerprints"), [(*row, "kept") for row in current])
-    assert_same_rows(again.read("catalog").select("hash_hex", "n_urls"), Counter(row[3] for row in current).items())
-    assert again.row_counts() == first.row_counts() and first.n_rows(QUARANTINE) == 11
+    assert_same_rows(maintenance.merged_fingerprints(again), [(*row, "kept") for row in current])
+    assert all(again.paths(name) == whole.paths(name) for name in again.row_counts())
+    assert whole.n_rows("invalid_hashes") == 11
+    for hash_size in (8, 32):
+        index = full_index.load_index(archive.sparkSession, tmp_path, hash_size)
+        hits = full_index.request_hits(archive.withColumnRenamed("seq", "request_id"), index, radius=0)
+        held = Counter(row[3] for row in current if row[2] == hash_size)
+        assert_same_rows(hits.select("hash_hex", "n_urls").distinct(), held.items())
 
 
 def test_a_refresh_resumes_and_then_touches_only_what_changed(collection, expected, tmp_path):
@@ -137,7 +172,10 @@ def test_a_refresh_resumes_and_then_touches_only_what_changed(collection, expect
     hashes[replaced] = hashes[source][0], 2
     stored = maintenance.refreshed_fingerprints(second).drop("modified_at")
     assert_same_rows(stored, [(key, *value) for key, value in hashes.items() if key not in (broken, removed)])
-    assert second.n_rows("files") == first.n_rows("files") + 3
+    assert second.read("files").where("run_no = 2").count() == 2
+    asked = first.read("fingerprints").selectExpr("xxhash64(url) AS request_id", "hash_size", "hash_hex")
+    hits = full_index.request_hits(asked, full_index.load_index(spark, tmp_path), radius=0)
+    assert_same_rows(hits.select("hash_hex", "n_urls").distinct(), stored.groupBy("hash_hex").count())
 
 
 @pytest.mark.parametrize(

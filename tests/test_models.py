@@ -9,13 +9,14 @@ from pixeltwin.operators.archive import valid_hashes
 from pixeltwin.operators.points import Points
 from pixeltwin.operators.shards import valid_decimals
 from pixeltwin.plans import buckets
-from pixeltwin.plans.learning import copy_probability
+from pixeltwin.plans.learning import copy_probability, ranking_projection
 from pixeltwin.plans.training import loss_gradient, train_ranking_network
 from pixeltwin.plans.vectors import build_vector_index, embed_pictures, search_vector_index
 from pixeltwin.sources.models import load_network
 from pixeltwin.sources.snapshots import Snapshot
 from pixeltwin.sources.tables import read_table
 from tests.brute_force import thumbnail, vector_distances
+from tests.encoders import onnx_model
 from tests.support import assert_same_rows, frame, tuples
 
 
@@ -48,6 +49,27 @@ def test_saved_bucketings_place_probes_as_the_job_did(spark, odd_data, tmp_path,
     assert_same_rows(job(rows, tmp_path), buckets.place_probes(tmp_path, rows))
 
 
+def test_one_dominant_hash_leaves_room_for_the_other_clusters(spark, tmp_path):
+    hashed = spark.range(300_000).selectExpr("id AS seq", "repeat(string(abs(xxhash64(least(id, 150)))), 9) AS dhash")
+    assert buckets.kmeans_buckets(hashed, tmp_path).select("cluster_id").distinct().count() >= 10
+
+
+def test_a_few_far_vectors_get_themes_of_their_own(spark, tmp_path):
+    points = np.random.default_rng(1).normal(size=(100_000, 2))
+    points[:5] = 1_000 * np.array([[1, 0], [0, 1], [-1, 0], [0, -1], [2, 2]])
+    placed = buckets.vector_clusters(frame(spark, vector_id=range(len(points)), embedding=points.tolist()), tmp_path, k=6)
+    assert placed.selectExpr("sum(distance)").first()[0] < 1.1 * (points[5:] ** 2).sum()
+
+
+def test_the_projection_reports_how_it_ranks_against_the_embeddings(spark, tmp_path, caplog):
+    rng = np.random.default_rng(1)
+    labels = rng.integers(0, 60, 1500)
+    points = rng.normal(size=(60, 64))[labels] + rng.normal(size=(1500, 64))
+    ranking_projection(frame(spark, vector_id=range(1500), category=labels, embedding=points.tolist()), tmp_path, 64, 2)
+    saved = Snapshot.load(spark, tmp_path).properties
+    assert 0.5 < saved["accuracy_after"] < saved["accuracy_before"] and "no map to 2 numbers" in caplog.text
+
+
 @pytest.mark.parametrize("count", [1, 2, 5])
 def test_bisecting_stops_when_every_group_holds_one_hash(spark, tmp_path, count):
     rows = buckets.bisecting_buckets(frame(spark, hash_hex=[f"{2**i:0256x}" for i in range(count)]), tmp_path)
@@ -104,11 +126,13 @@ def test_the_network_gradient_matches_finite_differences():
         assert gradient @ step == pytest.approx((ahead - behind) / 2, rel=1e-3, abs=0)
 
 
-def test_training_ranks_copies_of_unseen_pictures_first(spark, tmp_path):
+@pytest.mark.parametrize("n_partitions", [1, 64])
+def test_training_ranks_copies_of_unseen_pictures_first(spark, tmp_path, n_partitions):
     rng = np.random.default_rng(3)
     images = [np.uint8(thumbnail(rng.integers(0, 236, (7, 7)), 40, 40)) for _ in range(460)]
     seen, unseen = images[:400], images[400:]
-    evaluation = train_ranking_network(picture_table(spark, seen), tmp_path).read("evaluation")
+    pictures = picture_table(spark, seen).repartition(n_partitions)
+    evaluation = train_ranking_network(pictures, tmp_path).read("evaluation")
     assert evaluation.where("held_out AND stage = 'trained' AND accuracy > 0.9").count() == len(EDITS)
 
     def accuracy(network) -> float:
@@ -120,41 +144,16 @@ def test_training_ranks_copies_of_unseen_pictures_first(spark, tmp_path):
     assert accuracy(RankingNetwork.untrained(0)) < 0.8 and accuracy(load_network(spark, tmp_path)) > 0.9
 
 
-def _message(*fields: tuple[int, int | bytes]) -> bytes:
-    """Encode numbered fields as a protocol buffer."""
-
-    def varint(number: int) -> bytes:
-        return bytes([number]) if number < 128 else bytes([number % 128 + 128]) + varint(number // 128)
-
-    return b"".join(
-        varint(8 * n) + varint(v) if isinstance(v, int) else varint(8 * n + 2) + varint(len(v)) + v for n, v in fields
-    )
-
-
-def _onnx_model(filters: np.ndarray, side: int) -> bytes:
-    """Return an ONNX file that convolves, rectifies and averages."""
-    shape = _message((1, _message((2, b"batch"))), *((1, _message((1, n))) for n in (filters.shape[1], side, side)))
-    steps = [(b"Conv", [b"x", b"w"], b"a"), (b"Relu", [b"a"], b"b"), (b"GlobalAveragePool", [b"b"], b"y")]
-    graph = _message(
-        *((1, _message(*((1, name) for name in inputs), (2, output), (4, kind))) for kind, inputs, output in steps),
-        (2, b"ranking"),
-        (5, _message(*((1, n) for n in filters.shape), (2, 1), (8, b"w"), (9, filters.tobytes()))),
-        (11, _message((1, b"x"), (2, _message((1, _message((1, 1), (2, shape))))))),
-        (12, _message((1, b"y"), (2, _message((1, _message((1, 1))))))),
-    )
-    return _message((1, 8), (7, graph), (8, _message((2, 13))))
-
-
 def test_a_supplied_onnx_network_embeds_pictures(spark, tmp_path):
     pytest.importorskip("onnxruntime")
     rng = np.random.default_rng(4)
     filters = np.float32(rng.normal(size=(6, 3, 3, 3)))
     images = [rng.integers(0, 256, (9 + i, 20, 3)) for i in range(40)]
-    (tmp_path / "model.onnx").write_bytes(_onnx_model(filters, 12))
+    (tmp_path / "model.onnx").write_bytes(onnx_model(filters, 12))
     stored = embed_pictures(picture_table(spark, images), str(tmp_path / "model.onnx"), tmp_path / "vectors")
     assert stored.properties["length"] == 6
     for image, (_, vector) in zip(images, tuples(stored.read("vectors")), strict=True):
-        rgb = np.array([thumbnail(image[..., channel], 12, 12) for channel in (2, 1, 0)]) / 255
-        responses = np.einsum("cyxij,fcij->fyx", sliding_window_view(rgb, (3, 3), (1, 2)), filters)
+        bgr = np.array([thumbnail(image[..., channel], 12, 12) for channel in range(3)]) / 255
+        responses = np.einsum("cyxij,fcij->fyx", sliding_window_view(bgr, (3, 3), (1, 2)), filters)
         raw = np.maximum(responses, 0).mean(axis=(1, 2))
         assert vector == pytest.approx(raw / np.linalg.norm(raw), abs=1e-5)

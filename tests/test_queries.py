@@ -10,6 +10,7 @@ import pytest
 from pixeltwin.queries import named_queries
 from tests import guarantees
 from tests.brute_force import BruteForce
+from tests.result_columns import RESULT_COLUMNS
 from tests.support import assert_same_rows, run_sql, tiny_limits, tuples
 
 QUERIES = named_queries()
@@ -21,16 +22,16 @@ def pytest_generate_tests(metafunc):
 
 
 @pytest.fixture(scope="module")
-def run(request, spark, sample_data, odd_data, empty_data):
+def run(request, spark, odd_data, empty_data):
     """Start all the selected queries on one dataset, several at a time, since each leaves most cores idle."""
     name, _, as_if_huge = request.param.partition(",")
-    data_dir = {"odd": odd_data, "empty": empty_data}.get(name) or str(sample_data / name)
+    data_dir = {"odd": odd_data, "empty": empty_data}.get(name) or str(request.getfixturevalue("sample_data") / name)
     cases = (getattr(item, "callspec", SimpleNamespace(params={})).params for item in request.session.items)
     selected = [case["query"] for case in cases if case.get("run") == request.param]
 
     def execute(query: str):
         result = QUERIES[query](spark, data_dir)
-        return result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
+        return result.toArrow(), result.dtypes, result._jdf.queryExecution().executedPlan().toString()
 
     with tiny_limits() if as_if_huge else nullcontext(), ThreadPoolExecutor(4) as pool:
         yield SimpleNamespace(
@@ -41,7 +42,8 @@ def run(request, spark, sample_data, odd_data, empty_data):
 
 @pytest.mark.parametrize("query", QUERIES)
 def test_query(run, query):
-    rows, plan = run.results[query].result()
+    rows, columns, plan = run.results[query].result()
+    assert ", ".join(map(" ".join, columns)) == RESULT_COLUMNS[query]
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan and "BatchEvalPython" not in plan
     if sql := getattr(sys.modules[QUERIES[query].__module__], f"{query.upper()}_SQL", None):
         expected = run_sql(run.data.data_dir, sql)

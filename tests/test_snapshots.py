@@ -6,6 +6,7 @@ from pyspark.errors import PySparkException
 from pixeltwin.runtime import materialize, new_location, shared_folder
 from pixeltwin.sources import snapshots
 from pixeltwin.sources.snapshots import QUARANTINE, Draft, IncompatibleSnapshot, Snapshot, publish
+from pixeltwin.sources.upserts import replace_rows
 from tests.support import frame, tuples
 
 
@@ -58,6 +59,19 @@ def test_compaction_merges_small_folders_and_spares_large_ones(spark, tmp_path,
     assert (stored.paths("ids")[:-1], stored.n_rows("ids"), stored.read("ids").count()) == ([large], 103, 103)
 
 
+def test_replacing_rows_rewrites_only_the_files_that_hold_them(spark, tmp_path):
+    draft = Draft.fresh(spark, tmp_path / "my data")
+    draft.write(rows=spark.range(0, 40, numPartitions=4).selectExpr("id", "'old' AS value"))
+    (folder,) = draft.paths("rows")
+    for key, n_untouched in [(5, 3), (25, 2), (6, 2)]:
+        changed = materialize(frame(spark, id=[key], value=["new"]))
+        replace_rows(draft, "rows", changed, "id", changed.rows)
+        assert sum(path.startswith(folder) for path in draft.commit().paths("rows")) == n_untouched
+    stored = Snapshot.load(spark, draft.location)
+    assert stored.n_rows("rows") == 40
+    assert tuples(stored.read("rows")) == tuples((n, "new" if n in (5, 6, 25) else "old") for n in range(40))
+
+
 def test_scratch_data_goes_to_the_configured_shared_folder(spark):
     configured = spark.conf.get("spark.checkpoint.dir")
     rows, n_rows = materialize(spark.range(5))

@@ -1,21 +1,27 @@
 import json
 import uuid
 
-import numpy as np
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from pixeltwin.cli import main
+from pixeltwin.plans.full_index import build_full_index, search_full_index
 from pixeltwin.plans.ingest import decode_objects, stage_objects
-from pixeltwin.plans.photos import fingerprint_photos, match_photos
-from pixeltwin.plans.vectors import store_vectors
+from pixeltwin.plans.photos import index_photos
+from pixeltwin.plans.vectors import embed_and_search, store_vectors
 from pixeltwin.queries.vectors import VECTOR_STORE_SQL
+from pixeltwin.sources import objects
 from pixeltwin.sources.database import VectorDatabase
-from pixeltwin.sources.objects import read_manifest
-from pixeltwin.sources.snapshots import QUARANTINE, Snapshot
-from pixeltwin.sources.tables import read_table
-from tests.brute_force import grey, picture_hash
-from tests.encoders import bmp, png
-from tests.support import assert_same_rows, frame, run_sql, tuples
+from pixeltwin.sources.objects import ObjectTable, read_manifest, read_probes
+from pixeltwin.sources.snapshots import QUARANTINE, IncompatibleSnapshot, Snapshot
+from pixeltwin.sources.tables import read_table, read_tables
+from pixeltwin.streaming.runner import PictureLanding, caught_up
+from pixeltwin.streaming.uploads import read_photo_answers, start_photo_matching
+from tests import guarantees
+from tests.brute_force import Dataset
+from tests.datasets import scene
+from tests.encoders import bmp, png, recode
+from tests.support import assert_same_rows, frame, plan_of, run_sql, stop_at_commit, tuples
 
 
 def write_files(folder, files: dict[str, bytes]) -> str:
@@ -25,18 +31,6 @@ def write_files(folder, files: dict[str, bytes]) -> str:
     return str(folder)
 
 
-def scene(seed: int) -> np.ndarray:
-    return np.kron(np.random.default_rng(seed).integers(0, 256, (32, 33, 3)), np.ones((8, 8, 1))).astype(np.uint8)
-
-
-def recode(spark, content: bytes, kind: str) -> bytes:
-    """Rewrite a picture file in another format with Java's encoders."""
-    io, codecs = spark._jvm.java.io, spark._jvm.javax.imageio.ImageIO
-    written = io.ByteArrayOutputStream()
-    assert codecs.write(codecs.read(io.ByteArrayInputStream(content)), kind, written)
-    return bytes(written.toByteArray())
-
-
 def test_text_manifests_keep_their_order_across_files_and_splits(spark, tmp_path, as_if_huge):
     lines = [["", " a ", "é,\"b\"", "a"][i % 4] * (i % 7) for i in range(400)]
     write_files(
@@ -68,19 +62,51 @@ def test_a_whole_folder_is_decoded(spark, tmp_path):
     assert tuples(stored.read(QUARANTINE)) == [("x/empty", "unreadable")]
 
 
-def test_recompressed_photographs_keep_their_fingerprint(spark, tmp_path):
-    once = recode(spark, bmp(scene(1)), "jpg")
-    files = {
-        "a b/é+%41.JPEG": once, "twice.jpg": recode(spark, once, "jpg"), "same.png": recode(spark, bmp(scene(1)), "png")
-    }
-    folder = write_files(tmp_path / "my photos", {**files, "notes.JPEG": b"not a picture"})
-    stored = fingerprint_photos(spark, folder, tmp_path / "suspects", hash_size=32)
-    assert tuples(stored.read(QUARANTINE)) == [("notes.JPEG", "unreadable")]
-    originals = write_files(tmp_path / "originals", {f"{seed}.bmp": bmp(scene(seed)) for seed in range(3)})
-    fingerprint_photos(spark, originals, tmp_path / "known", hash_size=32)
-    matches = {row.url: row for row in match_photos(spark, stored.location, tmp_path / "known").collect()}
-    assert {url: row.match_url for url, row in matches.items()} == dict.fromkeys(files, "1.bmp")
-    assert int(matches["same.png"].hash_hex, 16) == picture_hash(grey(scene(1)))
+@pytest.mark.parametrize(("n_wanted", "shuffles"), [(3, False), (10, True), (17, False)])
+def test_a_table_gives_exactly_the_listed_files(spark, monkeypatch, n_wanted, shuffles):
+    monkeypatch.setattr(objects, "BROADCAST_KEYS", 4)
+    plain = spark.newSession()
+    plain.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    store = ObjectTable(plain.range(20).selectExpr("string(id) AS url", "binary('x') AS file_bytes"))
+    fetched = store.fetch(plain.range(1000).selectExpr(f"string(id % {n_wanted}) AS url"))
+    assert ("hashpartitioning" in plan_of(fetched)) == shuffles
+    assert_same_rows(fetched, [(str(key), b"x") for key in range(n_wanted)])
+
+
+def test_recompressed_photographs_are_found_through_a_stored_index(spark, tmp_path):
+    originals = {f"_DSC000{seed}.JPG": recode(bmp(scene(seed)), "jpg") for seed in range(3)}
+    index = index_photos(spark, write_files(tmp_path / "my photos", originals), tmp_path / "index", hash_size=32)
+    copies = {f"a b/é+%41.{kind}": recode(originals["_DSC0001.JPG"], kind) for kind in ("jpg", "png")}
+    probes = read_probes(spark, write_files(tmp_path / "probes", {**copies, "cut": originals["_DSC0001.JPG"][:-99]}))
+    found = search_full_index(index.location, probes, tmp_path / "hits")
+    assert_same_rows(found.read("hits").select("upload_id", "last_url"), [(name, "_DSC0001.JPG") for name in copies])
+    assert tuples(found.read(QUARANTINE)) == [("cut", "unreadable")]
+
+
+def test_photographs_dropped_in_a_folder_are_answered_once_whatever_their_names(spark, tmp_path):
+    originals = {f"{seed}.jpg": recode(bmp(scene(seed)), "jpg") for seed in range(2)}
+    store, output = write_files(tmp_path / "store", originals), str(tmp_path / "answers")
+    index = index_photos(spark, store, tmp_path / "index").location
+
+    def drop(files: dict[str, bytes], index: str = index) -> Snapshot:
+        landing = PictureLanding(spark, write_files(tmp_path / "landing", files))
+        return caught_up(spark, start_photo_matching(landing, index, store, output), output)
+
+    first = {"_DSC0042.JPG": recode(originals["1.jpg"], "jpg"), "in/.empty": b""}
+    with stop_at_commit(1), pytest.raises(StreamingQueryException):
+        drop(first)
+    drop({})
+    answered = drop({**first, "[a]*.gif": recode(originals["0.jpg"], "gif"), "new": bmp(scene(5))})
+    assert_same_rows(
+        read_photo_answers(answered).select("file_name", "readable", "url"),
+        [("_DSC0042.JPG", True, "1.jpg"), ("in/.empty", False, None), ("[a]*.gif", True, "0.jpg"), ("new", True, None)],
+    )
+    assert_same_rows(answered.read("matched_files").select("url", "file_bytes"), originals.items())
+    assert answered.n_rows(QUARANTINE) == 1 and drop({}).version == answered.version
+
+    manifest = frame(spark, line_no=[1], url=["0.jpg"])
+    with pytest.raises(IncompatibleSnapshot):
+        drop({}, build_full_index(spark, manifest, store, tmp_path / "sampled", hash_size=8).location)
 
 
 @pytest.mark.parametrize(
@@ -92,23 +118,36 @@ def test_recompressed_photographs_keep_their_fingerprint(spark, tmp_path):
     ],
 )
 def test_the_command_line_indexes_a_folder_and_finds_a_picture(spark, tmp_path, capsys, build, search, kind, probe):
-    files = {f"set/{seed}.JPEG": recode(spark, bmp(scene(seed)), kind) for seed in range(3)}
+    files = {f"set/{seed}.JPEG": recode(bmp(scene(seed)), kind) for seed in range(3)}
     store = write_files(tmp_path / "store", {**files, "urls.txt": "\n".join([*files, "lost.JPEG"]).encode()})
-    probes, flags = write_files(tmp_path / "probes", {"q.bin": bmp(scene(1))}), ["--photos"] * (kind == "jpg")
+    probes, flags = write_files(tmp_path / "probes", {"q.bin": bmp(scene(1))}), ["--averaged"] * (kind == "jpg")
     index, output = f"{tmp_path}/index", f"{tmp_path}/hits"
     main([build, "--manifest", f"{store}/urls.txt", "--objects", store, "--output", index, *flags])
     assert json.loads(capsys.readouterr().out)["tables"][QUARANTINE]["rows"] == 1
-    main([search, "--index", index, "--probes", f"{probes}/{probe}", "--output", output, *flags])
+    main([search, "--index", index, "--probes", f"{probes}/{probe}", "--output", output])
     hits = tuples(Snapshot.load(spark, output).read("hits"))
     assert [(hit[0], hit[-1]) for hit in hits] == [("q.bin", "set/1.JPEG")]
 
 
-@pytest.mark.parametrize("in_database", [False, True])
-def test_vectors_loaded_in_overlapping_batches_equal_one_load(spark, odd_data, tmp_path, in_database):
+@pytest.fixture(params=["folder", "database"])
+def database(request, spark, tmp_path) -> VectorDatabase | None:
     # Derby runs inside this process, in memory, and opens no port.
     spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
     url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
-    database = VectorDatabase(url, connections=2) if in_database else None
+    return VectorDatabase(url, connections=2) if request.param == "database" else None
+
+
+def test_the_model_flow_repeats_cleanly_and_refuses_another_network(spark, odd_data, tmp_path, database):
+    *sources, networks = read_tables(spark, odd_data, "manifest_lines", "image_files", "uploads", "ranking_networks")
+    first, again = (embed_and_search(*sources, networks, tmp_path / "store", database=database) for _ in range(2))
+    assert first.row_counts() == again.row_counts()
+    guarantees.ranking_network_search(tuples(again.read("neighbours").selectExpr("*", "7")), Dataset(odd_data))
+    with pytest.raises(IncompatibleSnapshot):
+        location = tmp_path / ("elsewhere" if database else "store")
+        embed_and_search(*sources, networks.where("model_id = 3"), location, database=database)
+
+
+def test_vectors_loaded_in_overlapping_batches_equal_one_load(spark, odd_data, tmp_path, database):
     vectors = read_table(spark, odd_data, "image_vectors")
     for batch in ("vector_id < 700", "vector_id > 600 OR vector_id < 440"):
         stored = store_vectors(vectors.where(batch), tmp_path / "store", database)

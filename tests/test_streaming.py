@@ -1,6 +1,7 @@
 """Each stream, fed in shuffled batches and stopped at the worst moments, must end where a batch job would."""
 
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -8,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from pixeltwin.plans.full_index import index_archive
+from pixeltwin.plans.photos import index_photos
 from pixeltwin.queries import streams
 from pixeltwin.queries.sharded import index_collection
 from pixeltwin.sources import snapshots
@@ -23,6 +25,7 @@ N_BATCHES = 4
 # For each stream: its table, the reader of its result, and how many rows of the odd dataset it rejects.
 STREAMS = {
     "upload_stream_match": ("uploads", uploads.read_upload_answers, 8),
+    "photo_landing_match": ("photo_uploads", lambda stored: uploads.read_photo_answers(stored).drop("file_name"), 7),
     "stream_request_verdicts": ("search_requests", requests.read_verdicts, 11),
     "stream_match_rate": ("search_requests", requests.read_match_rate, 11),
     "stream_seen_before": ("search_requests", requests.read_seen_before, 118),
@@ -39,7 +42,10 @@ def finished(spark, odd_data, tmp_path_factory):
     archive, owners, files = read_tables(spark, odd_data, "archive_hashes", "image_owners", "image_files")
     shards = index_collection(spark, odd_data).location
     index = index_archive(archive, tmp_path_factory.mktemp("index"), sizes=[8, 32]).location
+    (photos,) = read_tables(spark, odd_data, "photo_files")
+    photo_index = index_photos(spark, photos, tmp_path_factory.mktemp("photos")).location
     starters = {
+        "photo_landing_match": (uploads.start_photo_matching, photo_index, photos),
         "upload_stream_match": (uploads.start_upload_matching, shards, files),
         "stream_request_verdicts": (requests.start_verdicts, index),
         "stream_match_rate": (requests.start_match_rate, index),
@@ -83,7 +89,7 @@ def test_order_batches_and_restarts_do_not_change_the_result(finished, odd_data,
     snapshot, (_, read, n_rejected) = finished[name].result(), STREAMS[name]
     sql = getattr(streams, f"{name.upper()}_SQL", None)
     assert_same_rows(read(snapshot), run_sql(odd_data, sql) if sql else getattr(BruteForce(odd_data), name)())
-    assert snapshot.properties["batch_id"] == N_BATCHES - 1
+    assert snapshot.properties["batch_id"] == N_BATCHES - 1 and not Path(snapshot.location, "stream/state").exists()
     assert snapshot.n_rows(QUARANTINE) == n_rejected if n_rejected else snapshot.n_rows(QUARANTINE) > 0
 
 
@@ -104,3 +110,9 @@ def test_the_delete_stream_refuses_each_ungranted_request_once(finished, odd_dat
     assert_same_rows(
         finished["stream_deletes"].result().read("refused").select("delete_id"), run_sql(odd_data, refused)
     )
+
+
+@pytest.mark.parametrize(("name", "table"), [("stream_deletes", "owners"), ("stream_index_upsert", "fingerprints")])
+def test_the_stored_files_themselves_are_up_to_date(spark, finished, odd_data, name, table):
+    expected = run_sql(odd_data, getattr(streams, f"{name.upper()}_SQL"))
+    assert_same_rows(spark.read.parquet(*finished[name].result().paths(table)).select(expected.column_names), expected)

@@ -16,7 +16,8 @@ def _strongest_tree(strength: np.ndarray) -> np.ndarray:
     """Return each voter's parent in the maximum spanning tree. The root has -1."""
     parents, joined = np.full(len(strength), -1), np.arange(len(strength)) == 0
     while not joined.all():
-        parent, child = np.unravel_index(np.where(np.outer(joined, ~joined), strength, -np.inf).argmax(), strength.shape)
+        crossing = np.where(np.outer(joined, ~joined), strength, -np.inf)
+        parent, child = np.unravel_index(crossing.argmax(), crossing.shape)
         parents[child], joined[child] = parent, True
     return parents
 

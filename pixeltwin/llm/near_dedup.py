@@ -123,11 +123,12 @@ def _prefix_pairs(vectors: DataFrame, threshold: float) -> DataFrame:
     measures = "max_by(component, struct(n, component)) AS majority", "min(lightest) AS lightest", "count(*) AS n"
     contested = aggregate(by_component, ["shingle"], *measures).where("n > 1")
     prefixes = lookup(prefixes, contested, ["shingle"], largest=largest).where(f"rest >= {needed} * (total + lightest)")
-    prefixes = prefixes.selectExpr("shingle", "component != majority AS minor", "struct(node, component, total, rest) x")
-    prefixes = materialize(prefixes).rows
+    entry = "struct(node, component, total, rest) AS entry"
+    prefixes = materialize(prefixes.selectExpr("shingle", "component != majority AS minor", entry)).rows
 
     # Pairs inside the largest component of a shingle are never looked at.
-    every, minor = prefixes.selectExpr("shingle", "x AS a"), prefixes.where("minor").selectExpr("shingle", "x AS b")
+    every = prefixes.selectExpr("shingle", "entry AS a")
+    minor = prefixes.where("minor").selectExpr("shingle", "entry AS b")
     pieces = (hot_groups(side, ["shingle"], TILE_MEMBERS) if largest > TILE_MEMBERS else {} for side in (every, minor))
     every, minor, on = split_groups(every, minor, ["shingle"], *pieces)
     possible = f"a.component != b.component AND least(a.rest, b.rest) >= {needed} * (a.total + b.total)"

@@ -61,7 +61,8 @@ def inverse_document_frequencies(texts: DataFrame, shingle_words: int) -> np.nda
             yield pa.record_batch({"slice": [number], "n_texts": [n_texts[number]], "counters": [pack(total)]})
 
     schema = "slice long, n_texts long, counters binary"
-    slices = sorted(texts.select("text").mapInArrow(count, schema).repartition("slice").mapInArrow(add_up, schema).collect())
+    by_task = texts.select("text").mapInArrow(count, schema)
+    slices = sorted(by_task.repartition("slice").mapInArrow(add_up, schema).collect())
     n_texts = slices[0].n_texts if slices else 0
     frequencies = np.concatenate([unpack(row.counters) for row in slices] or [np.zeros(IDF_SLOTS)])
     prior = PRIOR_DOCUMENTS + PRIOR_SHARE * n_texts

@@ -147,7 +147,8 @@ def train_toxicity_model(
         return rows.drop("doc_id").dropDuplicates(["draw", extra]).orderBy("draw", extra).limit(max_examples).toArrow()
 
     labelled = sample(profiles.join(examples, "doc_id"), "weight")
-    lexicons = voters.induce_lexicons(vocabulary.to_pylist(), Profiles.of_table(labelled), labelled["weight"].to_numpy())
+    example_weights = labelled["weight"].to_numpy()
+    lexicons = voters.induce_lexicons(vocabulary.to_pylist(), Profiles.of_table(labelled), example_weights)
     profiles = lookup(profiles, known, ["doc_id"], "left", n_rows)
     label_model = _fit_to_all_votes(profiles, lexicons)
 

@@ -48,7 +48,8 @@ def _letter_runs(texts: pa.Array) -> Words:
     tokens = Words.split(texts)
     runs = Words.split(pc.replace_substring_regex(pc.utf8_lower(tokens.vocabulary), r"[^\p{L}\p{M}]+", " "))
     lengths = runs.lengths[tokens.ids]
-    return Words(runs.vocabulary, runs.ids[ranges(runs.offsets[tokens.ids], lengths)], offsets_of(lengths)[tokens.offsets])
+    ids = runs.ids[ranges(runs.offsets[tokens.ids], lengths)]
+    return Words(runs.vocabulary, ids, offsets_of(lengths)[tokens.offsets])
 
 
 def _spellings(words: pa.Array) -> list[pa.Array]:
@@ -113,7 +114,9 @@ def term_presence(texts: pa.Array, weights: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"term": pa.concat_arrays(terms), "presence": np.concatenate(sums)}).drop_null()
 
 
-def induce_lexicons(vocabulary: list[str], examples: Profiles, weights: np.ndarray, least_gain: float = 0.75) -> np.ndarray:
+def induce_lexicons(
+    vocabulary: list[str], examples: Profiles, weights: np.ndarray, least_gain: float = 0.75
+) -> np.ndarray:
     """Return the lexicon that each term belongs to, or -1. Toxic examples have positive weights, others negative.
 
     Terms join one at a time, each the one that best explains the toxic examples that are not yet explained. So the

@@ -50,7 +50,7 @@ def awkward_rows() -> list[tuple]:
 def documents_table(rows: Iterable[tuple]) -> pa.Table:
     """Complete rows that start with ``(doc_id, text)``."""
     rows = [(*row, *("en", "acme/site")[len(row) - 2 :]) for row in rows]
-    return pa.Table.from_struct_array(pa.array([(*row, row[1] and len(row[1]) or 0) for row in rows], pa.struct(DOCUMENTS)))
+    return pa.Table.from_struct_array(pa.array([(*row, len(row[1] or "")) for row in rows], pa.struct(DOCUMENTS)))
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple], n_partitions: int = 3) -> DataFrame:

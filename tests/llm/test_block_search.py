@@ -51,4 +51,5 @@ def test_unusable_and_repeated_vectors(spark):
     rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (-2, [0.0, 3.0]), (None, [1.0, 0.0]), (3, [1.0, 0.0, 0.0])]
     table = vectors_table(spark, [*rows, *enumerate(unusable, start=10)])
     assert_same_rows(nearest_neighbours(table, table, 5), [(1, 1, -2, 0.0), (-2, 1, 1, 0.0)])
-    assert nearest_neighbours(table, table.limit(0), 5).count() == nearest_neighbours(table.limit(0), table, 5).count() == 0
+    assert nearest_neighbours(table, table.limit(0), 5).count() == 0
+    assert nearest_neighbours(table.limit(0), table, 5).count() == 0

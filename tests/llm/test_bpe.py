@@ -54,7 +54,8 @@ def test_pieces_at_the_edges_of_the_buckets(english):
 
 def test_bad_ids_decode_to_null(spark, english):
     rows = spark.createDataFrame([([15496, 995],), ([],), (None,), ([None],), ([-1],), ([10**6],)], "ids array<int>")
-    assert [row[0] for row in rows.select(bpe.decode("ids", english[0])).collect()] == [b"Hello world", b"", *[None] * 4]
+    decoded = rows.select(bpe.decode("ids", english[0])).collect()
+    assert [row[0] for row in decoded] == [b"Hello world", b"", *[None] * 4]
 
 
 def test_null_repeated_and_no_rows(spark, english):

@@ -48,7 +48,8 @@ def test_one_language_or_none_to_learn_from(spark, lang, expected):
 def test_the_label_model_recovers_accuracies_and_discounts_copies():
     rng = np.random.default_rng(1)
     truth, classes = rng.random(40_000) < 0.2, np.array([1, 1, 1, 0, 1, 1, 1])
-    votes = rng.random((len(truth), 5)) < np.where(truth[:, None], [0.7, 0.6, 0.8, 0.1, 0.5], [0.02, 0.05, 0.1, 0.7, 0.3])
+    firing = np.where(truth[:, None], [0.7, 0.6, 0.8, 0.1, 0.5], [0.02, 0.05, 0.1, 0.7, 0.3])
+    votes = rng.random(firing.shape) < firing
     votes = np.column_stack([votes, votes[:, 4], votes[:, 4]])
     distinct, counts = np.unique(votes, axis=0, return_counts=True)
     model = fit_label_model(distinct, counts, np.full(len(counts), np.nan), classes)

@@ -25,7 +25,7 @@ def learned_weights(monkeypatch) -> list[np.ndarray]:
     return seen
 
 
-def test_scores_equal_brute_force_over_many_blocks_and_shards(spark, mixed_dir, mixed_texts, monkeypatch, learned_weights):
+def test_scores_equal_brute_force_over_many_shards(spark, mixed_dir, mixed_texts, monkeypatch, learned_weights):
     monkeypatch.setattr(language_model, "BLOCK_BYTES", 150_000)
     monkeypatch.setattr(language_model, "SHARD_KEYS", 40_000)
     rows = queries.language_model_scores(spark, mixed_dir).collect()
@@ -45,7 +45,8 @@ def test_scores_equal_brute_force_over_many_blocks_and_shards(spark, mixed_dir,
         grams = trigrams(mixed_texts[row.doc_id])
         own = [counts[gram[2:]] for gram in grams]
         assert row[1:5] == (held_out[row.doc_id], len(grams), sum(map(bool, own)), len(training))
-        assert row.base_score == pytest.approx(sum(log10((c + 1) / (len(training) + n_distinct + 1)) for c in own), 1e-10)
+        add_one = sum(log10((count + 1) / (len(training) + n_distinct + 1)) for count in own)
+        assert row.base_score == pytest.approx(add_one, 1e-10)
         assert row.score == pytest.approx(sum(log10(probability(gram)) for gram in grams), 1e-5)
 
 

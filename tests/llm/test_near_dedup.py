@@ -60,10 +60,13 @@ def test_classes_equal_brute_force(spark, mixed_dir, mixed_texts):
 
 def test_crowds_chains_and_boilerplate_are_settled_with_few_comparisons(spark, monkeypatch, as_if_huge):
     n_compared, verified = [], near_dedup._verified
+
+    def counting(pairs, *rest):
+        n_compared.append(pairs.distinct().count())
+        return verified(pairs, *rest)
+
     monkeypatch.setattr(near_dedup, "TILE_MEMBERS", 20)
-    monkeypatch.setattr(
-        near_dedup, "_verified", lambda pairs, *rest: n_compared.append(pairs.distinct().count()) or verified(pairs, *rest)
-    )
+    monkeypatch.setattr(near_dedup, "_verified", counting)
     texts = crowded_texts(160)
     classes = near_duplicate_classes(documents(spark, texts.items())).select("doc_id", "class_id")
     assert_right_classes(dict(classes.collect()), texts)

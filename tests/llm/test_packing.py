@@ -16,7 +16,8 @@ WORD_BPE = "word_bpe_49k.json"
 
 
 def assert_packed(pieces, texts: dict[int, str], name: str, capacity: int, max_padding: int) -> None:
-    tokenizer, by_document, by_sequence = Tokenizer.from_file(str(tokenizer_file(name))), defaultdict(list), defaultdict(list)
+    tokenizer = Tokenizer.from_file(str(tokenizer_file(name)))
+    by_document, by_sequence = defaultdict(list), defaultdict(list)
     for piece in pieces:
         by_document[piece.doc_id].append((piece.start, piece.length, piece.ids_crc32, piece.doc_tokens))
         by_sequence[piece.sequence_id].append((piece.offset, piece.length))
@@ -36,7 +37,8 @@ def assert_packed(pieces, texts: dict[int, str], name: str, capacity: int, max_p
 
 def test_every_id_lies_in_one_piece_of_a_nearly_full_sequence(spark, mixed_dir, mixed_texts):
     pieces = queries.packing(spark, mixed_dir)
-    assert pieces.dtypes == [(n, "bigint") for n in "doc_id start length ids_crc32 doc_tokens sequence_id offset".split()]
+    columns = "doc_id start length ids_crc32 doc_tokens sequence_id offset".split()
+    assert pieces.dtypes == [(name, "bigint") for name in columns]
     pieces = pieces.collect()
     assert_packed(pieces, mixed_texts, WORD_BPE, 4096, 32)
     assert sum(piece.start > 0 and piece.doc_tokens <= 4096 for piece in pieces) < 0.05 * len(mixed_texts)

@@ -72,7 +72,8 @@ LEAKS = [
 def test_owners_separate_examples_from_live_credentials(spark, as_if_huge):
     rows = scan_secrets(documents(spark, LEAKS)).collect()
     assert len(rows) == len(LEAKS)
-    found = {r.doc_id: [(f.kind, f.verdict, f.n_sightings, f.n_repositories, f.n_owners) for f in r.findings] for r in rows}
+    fields = "kind", "verdict", "n_sightings", "n_repositories", "n_owners"
+    found = {row.doc_id: [tuple(finding[name] for name in fields) for finding in row.findings] for row in rows}
     assert found[0] == [("assign", "example", 200, 40, 20)]
     assert found[200] == [("assign", "shared", 2, 2, 2)]
     assert found[210] == [("assign", "live", 16, 8, 1), ("hex", "live", 16, 8, 1)]

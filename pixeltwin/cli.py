@@ -137,7 +137,8 @@ def refresh(spark, args):
 @_job("objects", "output", "epochs")
 def train(spark, args):
     """Train the ranking network on a store of pictures."""
-    return training.train_ranking_network(open_objects(spark, args.objects).all_pictures(spark), args.output, args.epochs)
+    pictures = open_objects(spark, args.objects).all_pictures(spark)
+    return training.train_ranking_network(pictures, args.output, args.epochs)
 
 
 @_job("manifest", "objects", "model", "output", "jdbc-url")

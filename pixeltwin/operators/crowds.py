@@ -1,10 +1,13 @@
 """Nearest hits inside crowds of near-copies, without listing their pairs.
 
-Where many probes share a key, so may many corpus hashes, and nearly all their pairs are hits. Such keys are taken
-out of the equi-join. Their hashes meet in tiles of bounded size, and only each probe's best few leave a tile.
+Where many probes share a key, so may many corpus hashes, and nearly all their pairs are hits. The keys that such
+probes have in common are taken out of the equi-join. Their hashes meet in tiles of bounded size, and only each
+probe's best few leave a tile.
 """
 
+from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 from math import ceil
 from typing import NamedTuple
 
@@ -18,75 +21,98 @@ from pixeltwin.operators.relational import aggregate
 from pixeltwin.operators.skew import hot_groups, split_groups
 from pixeltwin.runtime import Counted, materialize, task_count
 
-# A key that more probes than this share is crowded. Under any other, a corpus hash meets at most this many.
+# Probes form a crowd if more than this many share a key. Under any other key, a corpus hash meets at most this many.
 CROWD_PROBES = 128
 
 # Probes or corpus hashes per tile, and pairs that a task measures at once.
 TILE_HASHES = 16_384
 _PAIRS_AT_ONCE = 1 << 16
 
-# Up to this many crowded keys, of 8 bytes each, are broadcast.
-BROADCAST_CROWDS = 2_000_000
+# Up to this many keys of crowds are broadcast.
+BROADCAST_CROWD_KEYS = 1_000_000
 
 
 class Best(NamedTuple):
-    """What a search keeps per probe and value of the corpus column ``per``: the first ``k`` by distance and ``order``."""
+    """The hits to keep per probe and value of the corpus column ``per``: the first ``k`` by distance and ``order``."""
 
     k: int = 1
     order: str = "hash_hex"
     per: str | None = None
 
 
-def crowded_keys(probe_keys: DataFrame) -> Counted:
-    keys, n_keys = materialize(aggregate(probe_keys, ["key"], "count(*) AS n").where(f"n > {CROWD_PROBES}").drop("n"))
-    return Counted(keys.hint("broadcast") if n_keys <= BROADCAST_CROWDS else keys, n_keys)
+def _shared_keys(probe_keys: DataFrame, more_than: int) -> Counted:
+    keys, n_keys = materialize(aggregate(probe_keys, ["key"], "count(*) AS n").where(f"n > {more_than}"))
+    return Counted(keys.hint("broadcast") if n_keys <= BROADCAST_CROWD_KEYS else keys, n_keys)
 
 
 def _words(table: pa.Table) -> np.ndarray:
     return np.array([field.to_numpy() for field in table["words"].flatten()]).view(np.uint64)
 
 
+def _nearest(ours: np.ndarray, reach: np.ndarray, theirs: np.ndarray, k: int) -> Iterator[np.ndarray]:
+    """Yield the positions of each of our hashes and of its k nearest within reach. Ties go to the earlier."""
+    width = theirs.shape[1]
+    for start in range(0, len(reach), step := ceil(_PAIRS_AT_ONCE / width)):
+        distances = np.zeros((len(reach[start : start + step]), width), np.int16)
+        for own, other in zip(ours[:, start : start + step], theirs):
+            distances += np.bitwise_count(own[:, None] ^ other)
+        places = np.partition(distances * np.int64(width) + np.arange(width), min(k, width) - 1, axis=1)[:, :k]
+        rows, ranks = np.nonzero(places // width <= reach[start : start + step, None])
+        yield np.array([start + rows, places[rows, ranks] % width])
+
+
 def _best_in_tile(k: int, probes: pa.Table, corpus: pa.Table) -> pa.Table:
-    corpus = corpus.sort_by([("group", "ascending"), ("tie", "ascending")])
-    ours, theirs, reach = _words(probes), _words(corpus), probes["reach"].to_numpy()
-    edges = [*np.unique(corpus["group"].to_numpy(), return_index=True)[1], len(corpus)]
-    rows, columns = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-    for first, last in zip(edges, edges[1:]):
-        width, step = last - first, ceil(_PAIRS_AT_ONCE / (last - first))
-        for start in range(0, len(probes), step):
-            distances = np.zeros((len(reach[start : start + step]), width), np.int16)
-            for own, other in zip(ours[:, start : start + step], theirs[:, first:last]):
-                distances += np.bitwise_count(own[:, None] ^ other)
-            places = np.partition(distances * np.int64(width) + np.arange(width), min(k, width) - 1, axis=1)[:, :k]
-            near = places // width <= reach[start : start + step, None]
-            rows.append(start + np.nonzero(near)[0])
-            columns.append(first + places[near] % width)
-    pairs = probes["hash_id"].take(np.concatenate(rows)), corpus["hash_id"].take(np.concatenate(columns))
-    return pa.table(pairs, ["probe_hash_id", "hash_id"])
-
-
-def best_candidates(
-    probes: Hashes, probe_keys: Counted, corpus: Hashes, corpus_keys: Counted, crowded: Counted, reach: str, best: Best
-) -> DataFrame:
-    """Return pairs ``(probe_hash_id, hash_id)`` that include every probe's best hits under the crowded keys."""
-    asking = probe_keys.rows.join(crowded.rows, "key").selectExpr("key", "hash_id", f"{reach} AS reach")
+    probes, corpus = probes.sort_by("key"), corpus.sort_by([("contest", "ascending"), ("tie", "ascending")])
+    ours, theirs, keys, reach = _words(probes), _words(corpus), probes["key"].to_numpy(), probes["reach"].to_numpy()
+    found = [np.zeros((2, 0), np.int64)]
+    for first, last in pairwise([*np.unique(corpus["contest"].to_numpy(), return_index=True)[1], len(corpus)]):
+        start, end = (np.searchsorted(keys, corpus["key"][first].as_py(), side) for side in ("left", "right"))
+        nearest = _nearest(ours[:, start:end], reach[start:end], theirs[:, first:last], k)
+        found += [positions + [[start], [first]] for positions in nearest]
+    rows, columns = np.hstack(found)
+    return pa.table({"probe_hash_id": probes["hash_id"].take(rows), "hash_id": corpus["hash_id"].take(columns)})
+
+
+def _in_tiles(asking: Counted, stored: Counted, k: int) -> DataFrame:
+    """Give each crowded key tiles of its own, and let the lesser keys share some."""
+    n_bins = task_count(asking.rows.sparkSession, asking.n_rows + stored.n_rows, TILE_HASHES)
+    binned = f"if(n > {CROWD_PROBES}, key, pmod(key, {n_bins})) AS bin"
+    sides = [side.rows.selectExpr("*", binned) for side in (asking, stored)]
+    is_large = max(asking.n_rows, stored.n_rows) > TILE_HASHES
+    pieces = [hot_groups(side, ["bin"], TILE_HASHES) if is_large else {} for side in sides]
+    *sides, on = split_groups(*sides, ["bin"], *pieces)
+    n_tiles = n_bins + sum(pieces[0].get(key, 1) * pieces[1].get(key, 1) for key in {*pieces[0], *pieces[1]})
+    n_tasks = task_count(asking.rows.sparkSession, n_tiles, 4)
+    left, right = (side.toDF(*side.columns).repartition(n_tasks, *on).groupBy(*on) for side in sides)
+    return left.cogroup(right).applyInArrow(partial(_best_in_tile, k), "probe_hash_id bigint, hash_id bigint")
+
+
+def settle_crowds(
+    probes: Hashes, probe_keys: Counted, corpus: Hashes, corpus_keys: Counted, reach: int | str, best: Best
+) -> tuple[list[DataFrame], Counted]:
+    """Return tables of ``(probe_hash_id, hash_id)`` with the best hits under the keys of crowds, and the other keys.
+
+    ``reach`` is the radius, or the column of the probe keys that holds it.
+    """
+    if min(probes.n_rows, corpus.n_rows) <= CROWD_PROBES:
+        return [], probe_keys
+    if not (crowded := _shared_keys(probe_keys.rows, CROWD_PROBES)).n_rows:
+        return [], probe_keys
+    members = probe_keys.rows.join(crowded.rows, "key").select("hash_id").distinct()
+    keys = _shared_keys(probe_keys.rows.join(members, "hash_id"), 1)
+
+    asking = probe_keys.rows.join(keys.rows, "key").selectExpr("key", "n", "hash_id", f"{reach} AS reach")
     asking = asking.join(probes.rows.select("hash_id", "words").distinct(), "hash_id")
-    described = corpus.rows.selectExpr("hash_id", "words", f"{best.order} AS tie", f"xxhash64({best.per or 0}) AS group")
-    stored = pruned(corpus_keys, crowded, "key").join(crowded.rows, "key").select("key", "hash_id")
-    stored, n_stored = materialize(stored.distinct().join(described, "hash_id"))
+    stored = pruned(corpus_keys, keys, "key").join(keys.rows, "key").select("key", "n", "hash_id").distinct()
+    ranking = f"{best.order} AS tie", f"xxhash64(key, {best.per or 0}) AS contest"
+    stored = materialize(stored.join(corpus.rows, "hash_id").selectExpr("key", "n", "hash_id", "words", *ranking))
 
-    identical = asking.limit(0)
+    found = []
     if best.k == 1 and not best.per:
         # Nothing can beat a probe's own hash.
-        known = stored.select("hash_id", "words")
-        identical, asking = (asking.join(known, ["hash_id", "words"], how) for how in ("left_semi", "left_anti"))
-    asking, n_asking = materialize(asking)
-
-    sizes = (asking, n_asking), (stored, n_stored)
-    pieces = [hot_groups(side, ["key"], TILE_HASHES) if n_rows > TILE_HASHES else {} for side, n_rows in sizes]
-    *sides, on = split_groups(asking, stored, ["key"], *pieces)
-    n_tiles = sum(pieces[0].get(key, 1) * pieces[1].get(key, 1) for key in pieces[0].keys() | pieces[1].keys())
-    n_tasks = task_count(stored.sparkSession, n_tiles + (n_asking + n_stored) / TILE_HASHES, 1)
-    left, right = (side.toDF(*side.columns).repartition(n_tasks, *on).groupBy(*on) for side in sides)
-    found = left.cogroup(right).applyInArrow(partial(_best_in_tile, best.k), "probe_hash_id bigint, hash_id bigint")
-    return found.union(identical.selectExpr("hash_id AS probe_hash_id", "hash_id"))
+        identity = ["hash_id", "words"]
+        known = stored.rows.select(*identity).distinct()
+        found.append(asking.join(known, identity).selectExpr("hash_id AS probe_hash_id", "hash_id"))
+        asking = asking.join(known, identity, "left_anti")
+    found.append(_in_tiles(materialize(asking), stored, best.k))
+    return found, Counted(probe_keys.rows.join(keys.rows, "key", "left_anti"), probe_keys.n_rows)

@@ -13,9 +13,16 @@ from pyspark.sql import DataFrame
 
 from pixeltwin.functions.hashes import hamming
 from pixeltwin.functions.masks import chance_within
-from pixeltwin.operators import crowds
-from pixeltwin.operators.crowds import Best
-from pixeltwin.operators.hash_keys import Hashes, HashForm, Tier, at_first_shared_key, choose_tiers, counted_keys, own_keys
+from pixeltwin.operators.crowds import Best, settle_crowds
+from pixeltwin.operators.hash_keys import (
+    Hashes,
+    HashForm,
+    Tier,
+    at_first_shared_key,
+    choose_tiers,
+    counted_keys,
+    own_keys,
+)
 from pixeltwin.operators.pruning import PUSHED_VALUES, pruned, worth_pruning
 from pixeltwin.operators.relational import first_per, union_all
 from pixeltwin.operators.skew import hot_groups, split_groups
@@ -112,14 +119,12 @@ def within(probes: Hashes, corpus: Hashes, radius: int | None = None, best: Best
     """
     limit = corpus.form.stored_size**2 if radius is None else min(radius, corpus.form.stored_size**2)
     own_radii = "radius" in probes.rows.columns
-    reach, (probe_keys, corpus_keys, _) = "reach" if own_radii else limit, _keys(probes, corpus, limit)
-    candidates = []
-    if best and min(probes.n_rows, corpus.n_rows) > crowds.CROWD_PROBES:
-        if (crowded := crowds.crowded_keys(probe_keys.rows)).n_rows:
-            candidates.append(crowds.best_candidates(probes, probe_keys, corpus, corpus_keys, crowded, reach, best))
-            probe_keys = probe_keys._replace(rows=probe_keys.rows.join(crowded.rows, "key", "left_anti"))
-    candidates.append(_candidates(corpus.form, probe_keys, corpus_keys, reach))
-    measured = _measured(probes, corpus, union_all(candidates))
+    probe_keys, corpus_keys, _ = _keys(probes, corpus, limit)
+    reach, from_crowds = "reach" if own_radii else limit, []
+    if best:
+        from_crowds, probe_keys = settle_crowds(probes, probe_keys, corpus, corpus_keys, reach, best)
+    candidates = _candidates(corpus.form, probe_keys, corpus_keys, reach)
+    measured = _measured(probes, corpus, union_all([candidates, *from_crowds]))
     return measured.where(f"distance <= least(probe_radius, {limit})" if own_radii else f"distance <= {limit}")
 
 

@@ -164,8 +164,8 @@ def _mask_words(mask: int, n_words: int) -> list[int]:
 def mask_keys(rows: DataFrame, form: HashForm, tiers: Sequence[Tier], radius: str | None = None) -> DataFrame:
     """Return ``(key, hash_id)`` for every row and mask, and the hash's ``fold`` unless that is its id.
 
-    A ``weight`` column is carried along. Given an expression for each row's radius, rows use only their own tier
-    and also return it as ``reach``.
+    Given an expression for each row's radius, rows use only their own tier and also return it as ``reach``.
+    Rows with a ``weight`` return that and the ``mask_no`` as well.
     """
     words = ["hash_id"] if form.narrow else word_fields("words", form.hash_size)
     masks = [_mask_words(mask, len(words)) for tier in tiers for mask in tier.masks]
@@ -182,18 +182,18 @@ def mask_keys(rows: DataFrame, form: HashForm, tiers: Sequence[Tier], radius: st
         )
         keyed = keyed.where(f"CASE {' '.join(cases)} END")
     key = f"xxhash64(mask_no, {', '.join(f'{word} & mask[{i}]' for i, word in enumerate(words))}) AS key"
-    return keyed.selectExpr(key, "hash_id", *carried, *{"weight"} & set(rows.columns))
+    return keyed.selectExpr(key, "hash_id", *carried, *(["weight", "mask_no"] if "weight" in rows.columns else []))
 
 
 def at_first_shared_key(tiers: Sequence[Tier]) -> str:
-    """True at just one of the keys that the one-word hashes of a joined ``probe`` and ``corpus`` row share."""
+    """True at just one of the keys that the weighted one-word hashes of a ``probe`` and a ``corpus`` row share."""
     cases, first = [], 0
+    is_earlier = "mask[0] < probe.mask_no AND mask[1] & (probe.hash_id ^ corpus.hash_id) = 0"
     for tier in tiers:
-        masks = f"from_json('{[_mask_words(mask, 1)[0] for mask in tier.masks]}', 'array<bigint>')"
-        place = f"int(array_position(transform({masks}, mask -> mask & (probe.hash_id ^ corpus.hash_id)), 0L) - 1)"
-        cases.append(f"WHEN reach <= {tier.radius} THEN xxhash64({first} + {place}, probe.hash_id & {masks}[{place}])")
-        first += len(tier.masks)
-    return f"key = CASE {' '.join(cases)} END"
+        masks = [[number, *_mask_words(mask, 1)] for number, mask in enumerate(tier.masks, first)]
+        masks, first = f"from_json('{masks}', 'array<array<bigint>>')", first + len(masks)
+        cases.append(f"WHEN probe.mask_no < {first} THEN NOT exists({masks}, mask -> {is_earlier})")
+    return f"CASE {' '.join(cases)} END"
 
 
 def counted_keys(hashes: Hashes, n_keys: int, tiers: Sequence[Tier], radius: str | None = None) -> Counted:

@@ -63,7 +63,9 @@ def add_index(
         tier = index_tier(hashes.form, max_radius, hashes.n_rows)
         draft.write(**{f"keys_{size}": mask_keys(hashes.rows, hashes.form, [tier]).orderBy("key", "hash_id")})
         masks[str(size)] = [f"{mask:x}" for mask in tier.masks]
-    draft.properties.update(hash_sizes=[*catalogs], rounded=False, averaged=averaged, max_radius=max_radius, masks=masks)
+    draft.properties.update(
+        hash_sizes=list(catalogs), rounded=False, averaged=averaged, max_radius=max_radius, masks=masks
+    )
 
 
 def index_fingerprints(checked: DataFrame, output: str, form: HashForm, max_radius: int = DEFAULT_RADIUS) -> Snapshot:

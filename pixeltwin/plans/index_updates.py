@@ -57,7 +57,8 @@ def upsert_entries(draft: Draft, entries: DataFrame, sizes: Sequence[int], lates
     if not changes.n_rows:
         return
 
-    current = changes.rows.selectExpr("* EXCEPT (added_in, earlier)", "coalesce(earlier.added_in, added_in) AS added_in")
+    first_added = "coalesce(earlier.added_in, added_in) AS added_in"
+    current = changes.rows.selectExpr("* EXCEPT (added_in, earlier)", first_added)
     both = "stack(2, hash_size, hash_hex, earlier.hash_size, earlier.hash_hex) AS (hash_size, hash_hex)"
     replace_rows(draft, "fingerprints", changes, "url", current.where("hash_hex IS NOT NULL"))
     affected = Counted(changes.rows.selectExpr(both).dropna(), 2 * changes.n_rows)
@@ -73,11 +74,13 @@ def append_pictures(index: str, uploads: DataFrame, hash_size: int = FULL_SIZE)
     require_entries(draft, [hash_size])
     form = HashForm(hash_size, averaged=draft.properties["averaged"])
     hashed = checked_fingerprints(spread(uploads), form, ["upload_id", "uploaded_at", "file_name"])
-    hashed = materialize(hashed.selectExpr("* EXCEPT (reason)", "if(file_name != '', reason, 'no_name') AS reason")).rows
+    reason = "if(file_name != '', reason, 'no_name') AS reason"
+    hashed = materialize(hashed.selectExpr("* EXCEPT (reason)", reason)).rows
     named = hashed.where("reason IS NULL").selectExpr(
         "*", f"concat('{UPLOAD_PREFIX}', file_name) AS url", f"{hash_size} AS hash_size", "upload_id AS seq"
     )
     upsert_entries(draft, as_entries(named, draft), [hash_size])
-    add_new_rows(draft, "skipped_uploads", hashed.where("reason IS NOT NULL").select("upload_id", "file_name", "reason"))
+    skipped = hashed.where("reason IS NOT NULL").select("upload_id", "file_name", "reason")
+    add_new_rows(draft, "skipped_uploads", skipped)
     draft.compact()
     return draft.commit()

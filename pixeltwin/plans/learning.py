@@ -116,7 +116,8 @@ def _descend_on_triplets(matrix: np.ndarray, vectors: np.ndarray, labels: np.nda
         to_near, to_far = squared_norms(near @ matrix) + 1e-300, squared_norms(far @ matrix) + 1e-300
         wrong = (1 + np.tanh(3 * (np.log(to_near) - np.log(to_far)))) / 2
         pull = wrong * (1 - wrong) * (peers != anchors) * (labels[others] != labels[anchors])
-        momentum = 0.9 * momentum + near.T * (pull / to_near) @ (near @ matrix) - far.T * (pull / to_far) @ (far @ matrix)
+        gradient = near.T * (pull / to_near) @ (near @ matrix) - far.T * (pull / to_far) @ (far @ matrix)
+        momentum = 0.9 * momentum + gradient
         matrix = matrix - rate * np.linalg.norm(matrix) * momentum / (np.linalg.norm(momentum) or 1)
     return matrix
 

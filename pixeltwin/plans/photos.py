@@ -15,7 +15,11 @@ from pixeltwin.sources.snapshots import Snapshot
 
 
 def index_photos(
-    spark: SparkSession, photos: ObjectSource, output: str, hash_size: int = SHORT_SIZE, max_radius: int = DEFAULT_RADIUS
+    spark: SparkSession,
+    photos: ObjectSource,
+    output: str,
+    hash_size: int = SHORT_SIZE,
+    max_radius: int = DEFAULT_RADIUS,
 ) -> Snapshot:
     """Build the lossless index of every file in a store without a manifest. Undecodable files are quarantined."""
     form = HashForm(hash_size, averaged=True)

@@ -73,7 +73,8 @@ def _replace_entries(draft: Draft, winners: Counted, hash_size: int) -> None:
     moving = materialize(aggregate(moving, ["dhash", "bucket"], "sum(change) AS change"))
     before = aggregate(stored.rows, ["bucket"], "count(*) AS before")
     sizes = aggregate(moving.rows, ["bucket"], "sum(change) AS change").join(before, "bucket", "left").fillna(0)
-    sizes, n_buckets = materialize(sizes.selectExpr("bucket", "before = 1 AS was_alone", "before + change = 1 AS alone"))
+    sizes = sizes.selectExpr("bucket", "before = 1 AS was_alone", "before + change = 1 AS alone")
+    sizes, n_buckets = materialize(sizes)
 
     # An entry that stays changes its shard only if it was alone in its bucket, or is now.
     turned = Counted(sizes.where("alone != was_alone"), n_buckets)
@@ -109,7 +110,8 @@ def append_uploads(index: str, uploads: DataFrame, hash_size: int = FULL_SIZE) -
     winners = materialize(latest.where("NOT stored").select(*ENTRY_COLUMNS))
     if winners.n_rows:
         _replace_entries(draft, winners, hash_size)
-    add_new_rows(draft, "skipped_uploads", hashed.where("reason IS NOT NULL").select("upload_id", "file_name", "reason"))
+    skipped = hashed.where("reason IS NOT NULL").select("upload_id", "file_name", "reason")
+    add_new_rows(draft, "skipped_uploads", skipped)
     draft.compact()
     return draft.commit()
 

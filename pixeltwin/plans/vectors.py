@@ -131,11 +131,8 @@ def search_uploads(
     probes = Points(with_keys(saved, vectors, "upload_id").toDF("id", "embedding"), n_uploads)
     found = neighbours.exact_neighbours(probes, corpus, k)
     unreadable = embedded.where("NOT readable").selectExpr("upload_id", "'unreadable' AS reason")
-    in_parallel(
-        spark,
-        lambda: draft.write(neighbours=found.selectExpr("probe_id AS upload_id", "rank", "match_id AS url", "distance")),
-        lambda: add_new_rows(draft, QUARANTINE, unreadable),
-    )
+    found = found.selectExpr("probe_id AS upload_id", "rank", "match_id AS url", "distance")
+    in_parallel(spark, lambda: draft.write(neighbours=found), lambda: add_new_rows(draft, QUARANTINE, unreadable))
     draft.compact()
     return draft.commit(length=network.length, network=network.digest, k=k)
 
@@ -149,7 +146,7 @@ def embed_and_search(
     k: int = DEFAULT_K,
     database: VectorDatabase | None = None,
 ) -> Snapshot:
-    """Upsert the vectors of a collection into ``<store>/collection``, then answer the uploads in ``<store>/uploads``."""
+    """Upsert a collection's vectors into ``<store>/collection``, then answer the uploads in ``<store>/uploads``."""
     spark = uploads.sparkSession
     network = load_network(spark, model)
     collection = build_vector_table(spark, manifest, objects, network, f"{store}/collection", database, upsert=True)

@@ -54,7 +54,8 @@ class PictureLanding:
     def new_uploads(self, draft: Draft) -> DataFrame | None:
         """Return the files that are new or rewritten, if there are any, and note them in the table ``landed``."""
         listed = self._folder.listing(self.sparkSession)
-        files, n_files = materialize(listed.join(draft.read("landed", listed.schema.toDDL()), listed.columns, "left_anti"))
+        known = draft.read("landed", or_empty=listed.schema.toDDL())
+        files, n_files = materialize(listed.join(known, listed.columns, "left_anti"))
         if not n_files:
             return None
         draft.append(landed=files)

@@ -316,7 +316,8 @@ class BruteForce(Dataset):
         readable = [upload for upload in self.uploads if upload.image is not None]
         added = sorted((u for u in readable if u.file_name), key=lambda u: (u.uploaded_at, u.upload_id))
         current, urls = {}, defaultdict(list)
-        for url, value in [(f.url, f.hash) for f in self.listed] + [(f"usr_upload/{u.file_name}", u.hash) for u in added]:
+        entries = [(f.url, f.hash) for f in self.listed] + [(f"usr_upload/{u.file_name}", u.hash) for u in added]
+        for url, value in entries:
             current.pop(url, None)
             current[url] = value
         for url, value in current.items():
@@ -332,11 +333,12 @@ class BruteForce(Dataset):
 
     def photo_landing_match(self):
         photos = [(photo_hash(row.file_bytes, 8), row.url, row.file_bytes) for row in self.table("photo_files")]
+        photos = [photo for photo in photos if photo[0] is not None]
         for upload in self.table("photo_uploads", "upload_id"):
             if (probe := photo_hash(upload.file_bytes, 8)) is None:
                 yield upload.upload_id, False, None, False, None, None, None
                 continue
-            distance, _, url, content = min((apart(probe, photo[0]), *photo) for photo in photos if photo[0] is not None)
+            distance, _, url, content = min((apart(probe, photo[0]), *photo) for photo in photos)
             answer = (True, url, distance, sha256(content).hexdigest()) if distance <= 10 else (False, None, None, None)
             yield upload.upload_id, True, f"{probe:016x}", *answer
 

@@ -42,8 +42,8 @@ def index_scan(rows, data: Dataset):
 
 def ranking_network_embed(rows, data: Dataset):
     network = data.supplied_network
-    expected = {(file.url, *item) for file in data.listed for item in enumerate(network.embed(file.image))}
-    assert sorted(rows) == [(url, dim, pytest.approx(x, abs=1e-5), network.model_id) for url, dim, x in sorted(expected)]
+    expected = sorted({(file.url, *item) for file in data.listed for item in enumerate(network.embed(file.image))})
+    assert sorted(rows) == [(url, dim, pytest.approx(x, abs=1e-5), network.model_id) for url, dim, x in expected]
 
 
 def ranking_network_search(rows, data: Dataset):

@@ -19,7 +19,6 @@ TINY_LIMITS = {
     "SMALL_INPUT_BYTES": 0,
     "BROADCAST_KEYS": 0,
     "CROWD_PROBES": 2,
-    "TILE_HASHES": 24,
     "BUCKET_ROWS": 8,
     "CROWD_ROWS": 3,
     "TASK_EDGES": 40,

@@ -31,10 +31,10 @@ def test_answers_equal_brute_force_with_and_without_identical_matches(spark, mon
     monkeypatch.setattr(crowds, "TILE_HASHES", tile_hashes)
     stored = crowd(600, seed=1)
     probes = stored[:200] + crowd(400, seed=2)
-    hits = [[(d, value, f"{n:05}") for n, value in enumerate(stored) if (d := (probe ^ value).bit_count()) <= 10] for probe in probes]
-    assert_same_rows(
-        best_matches(*tables(spark, probes, stored)), [(n, "found", min(own)[2], min(own)[0]) for n, own in enumerate(hits)]
-    )
+    measured = ([((probe ^ value).bit_count(), value, f"{n:05}") for n, value in enumerate(stored)] for probe in probes)
+    hits = [[hit for hit in own if hit[0] <= 10] for own in measured]
+    verdicts = [(n, "found", min(own)[2], min(own)[0]) for n, own in enumerate(hits)]
+    assert_same_rows(best_matches(*tables(spark, probes, stored)), verdicts)
     first_three = [sorted((distance, url) for distance, _, url in own)[:3] for own in hits]
     assert_same_rows(
         nearest_urls(*tables(spark, probes, stored), k=3),
@@ -52,7 +52,8 @@ def test_shuffled_rows_grow_linearly_with_the_crowd(spark):
 
 def test_short_hashes_are_counted_without_shuffling_their_pairs(spark):
     probes, stored, summary = crowd(1_000, 1, 64), sorted(set(crowd(1_000, 2, 64))), []
-    n_shuffled = shuffled_rows(spark, lambda: summary.extend(search_summary(*tables(spark, probes, stored, 8)).collect()))
+    requests, archive = tables(spark, probes, stored, hash_size=8)
+    n_shuffled = shuffled_rows(spark, lambda: summary.extend(search_summary(requests, archive).collect()))
     n_hits = np.count_nonzero(np.bitwise_count(np.uint64(probes)[:, None] ^ np.uint64(stored)) <= 10)
     assert sum(row.n_hits for row in summary) == n_hits and n_shuffled < n_hits / 20
 

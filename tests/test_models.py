@@ -57,7 +57,8 @@ def test_one_dominant_hash_leaves_room_for_the_other_clusters(spark, tmp_path):
 def test_a_few_far_vectors_get_themes_of_their_own(spark, tmp_path):
     points = np.random.default_rng(1).normal(size=(100_000, 2))
     points[:5] = 1_000 * np.array([[1, 0], [0, 1], [-1, 0], [0, -1], [2, 2]])
-    placed = buckets.vector_clusters(frame(spark, vector_id=range(len(points)), embedding=points.tolist()), tmp_path, k=6)
+    vectors = frame(spark, vector_id=range(len(points)), embedding=points.tolist())
+    placed = buckets.vector_clusters(vectors, tmp_path, k=6)
     assert placed.selectExpr("sum(distance)").first()[0] < 1.1 * (points[5:] ** 2).sum()
 
 

@@ -5,31 +5,25 @@ none, the fullest is emitted to make room. Windows still open at the end are mer
 """
 
 from bisect import bisect_left, insort
-from collections.abc import Iterable, Iterator
-from itertools import chain, count
+from collections.abc import Iterator
+from itertools import count
 from math import ceil
 from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from tokenizers import Tokenizer
 
-from pixeltwin.llm.arrays import offsets_of
-from pixeltwin.llm.texts import Words, chunks, id_and_text, tokenizer_file
+from pixeltwin.llm.texts import chunks, id_and_text, tokenizer_file
+from pixeltwin.llm.word_encoder import ID_BYTES, WordEncoder
 from pixeltwin.operators.relational import union_all
 from pixeltwin.runtime import materialize
 
 # One task merges the open windows of this many others.
 MERGE_FAN_IN = 64
 
-# A task forgets the ids of the words that it has seen once it knows this many.
-CACHED_WORDS = 600_000
-
-_ID_BYTES = 4
 _PIECES = pa.schema(
     dict.fromkeys(("doc_id", "start", "length", "doc_tokens"), pa.int64())
     | {"ids": pa.binary(), "sequence_id": pa.int64(), "offset": pa.int64(), "leftover_of": pa.int64()}
@@ -46,7 +40,7 @@ class Piece(NamedTuple):
     ids: bytes
 
     def part(self, skip: int, length: int) -> "Piece":
-        ids = self.ids[skip * _ID_BYTES : (skip + length) * _ID_BYTES]
+        ids = self.ids[skip * ID_BYTES : (skip + length) * ID_BYTES]
         return Piece(self.doc_id, self.start + skip, length, self.doc_tokens, ids)
 
 
@@ -121,45 +115,6 @@ class Packer:
         return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_PIECES)))
 
 
-class _Encoder:
-    """Tokenise texts to bytes of ids. A tokenizer that drops white space sees each distinct word only once."""
-
-    _WORDS_PER_CALL = 256
-
-    def __init__(self, tokenizer_json: str):
-        self._tokenizer = Tokenizer.from_str(tokenizer_json)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
-        probe = " It's 12 34\t\tof\nthe, .  \u0301words\r\n\x0b\x0cend "
-        self._by_words = self._encode_text(probe) == b"".join(map(self._encode_text, probe.split()))
-
-    def _encode_text(self, text: str) -> bytes:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def _encode_words(self, words: list[str]) -> Iterable[bytes]:
-        """Encode words as one text, which is much cheaper than one by one, and share the ids out by position."""
-        encoding = self._tokenizer.encode(" ".join(words), add_special_tokens=False)
-        ids = np.array(encoding.ids, "<u4").tobytes()
-        token_starts = np.fromiter(chain.from_iterable(encoding.offsets), np.int64)[::2]
-        cuts = (np.searchsorted(token_starts, offsets_of([len(word) + 1 for word in words])) * _ID_BYTES).tolist()
-        return map(ids.__getitem__, map(slice, cuts, cuts[1:]))
-
-    def encode(self, texts: pa.Array) -> Iterable[bytes]:
-        if not self._by_words:
-            return map(self._encode_text, texts.to_pylist())
-        if len(self._known) > CACHED_WORDS:
-            self._known.clear()
-        words = Words.split(texts)
-        vocabulary = words.vocabulary.to_numpy(zero_copy_only=False)
-        new = [word for word in vocabulary if word not in self._known]
-        for start in range(0, len(new), self._WORDS_PER_CALL):
-            some = new[start : start + self._WORDS_PER_CALL]
-            self._known.update(zip(some, self._encode_words(some)))
-        ids = np.fromiter(map(self._known.get, vocabulary), object, len(vocabulary))[words.ids].tolist()
-        return (b"".join(ids[start:end]) for start, end in zip(words.offsets, words.offsets[1:]))
-
-
 def _merge_leftovers(pieces: DataFrame, limits: Limits, level: int, last: bool) -> DataFrame:
     def merge(key: tuple[pa.Scalar, ...], leftovers: pa.Table) -> pa.Table:
         packer = Packer(limits, level, key[0].as_py())
@@ -199,14 +154,14 @@ def pack_documents(
         raise ValueError("capacity and open_windows must be positive, and max_padding must not be negative")
     limits = Limits(capacity, open_windows, max_padding)
     tokenizer_json = tokenizer_file(tokenizer, tokenizer_dir).read_text("utf-8")
-    end = end_id.to_bytes(_ID_BYTES, "little")
+    end = end_id.to_bytes(ID_BYTES, "little")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer, encoder = Packer(limits, 0, TaskContext.get().partitionId()), None
         for chunk in chunks(batches):
-            encoder = encoder or _Encoder(tokenizer_json)
+            encoder = encoder or WordEncoder(tokenizer_json)
             for doc_id, ids in zip(chunk["doc_id"].to_pylist(), encoder.encode(chunk["text"])):
-                length = len(ids) // _ID_BYTES + 1
+                length = len(ids) // ID_BYTES + 1
                 packer.add(Piece(doc_id, 0, length, length, ids + end))
             yield packer.take_rows()
         packer.hand_over()
@@ -226,5 +181,5 @@ def padded_sequences(pieces: DataFrame, pad_id: int, capacity: int = 4096) -> Da
     sequences = pieces.groupBy("sequence_id").agg(
         F.sum("length").alias("n_tokens"), F.expr("listagg(ids) WITHIN GROUP (ORDER BY offset) AS ids")
     )
-    padded = F.rpad("ids", F.lit(capacity * _ID_BYTES), F.lit(pad_id.to_bytes(_ID_BYTES, "little")))
+    padded = F.rpad("ids", F.lit(capacity * ID_BYTES), F.lit(pad_id.to_bytes(ID_BYTES, "little")))
     return sequences.withColumn("ids", F.when(F.bit_count("n_tokens") == 1, F.col("ids")).otherwise(padded))

@@ -4,12 +4,16 @@ from collections import defaultdict
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from pixeltwin.llm import packing, queries
 from pixeltwin.llm.packing import Limits, Packer, Piece, pack_documents, padded_sequences
 from pixeltwin.llm.texts import tokenizer_file
+from pixeltwin.llm.word_encoder import WordEncoder
 from tests.llm.corpora import documents, prose
 
 WORD_BPE = "word_bpe_49k.json"
@@ -53,6 +57,19 @@ def test_leftovers_merge_over_several_levels(spark, monkeypatch, name):
     assert_packed(pieces.selectExpr("*", "crc32(ids) AS ids_crc32").collect(), texts, name, 64, 2)
 
 
+@pytest.fixture(scope="module")
+def encoders() -> tuple[WordEncoder, Tokenizer]:
+    definition = tokenizer_file(WORD_BPE).read_text("utf-8")
+    return WordEncoder(definition), Tokenizer.from_str(definition)
+
+
+@settings(max_examples=300, deadline=None, database=None, derandomize=True)
+@given(st.lists(st.text() | st.text("aJsİΣé語 \n'.!<|1\xa0\x1c\u030c\u1100\u1161", max_size=60), min_size=1, max_size=4))
+def test_word_by_word_equals_whole_texts(encoders, texts):
+    whole = [np.array(own.ids, "<u4").tobytes() for own in encoders[1].encode_batch(texts, add_special_tokens=False)]
+    assert encoders[0]._by_words and list(encoders[0].encode(pa.array(texts))) == whole
+
+
 def test_the_tightest_window_takes_a_document_and_the_fullest_leaves():
     packer = Packer(Limits(capacity=10, open_windows=2, max_padding=10), level=0, task=0)
     for doc_id, length in enumerate([5, 7, 2, 6]):

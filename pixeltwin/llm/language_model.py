@@ -4,9 +4,8 @@ A token's probability mixes a uniform floor with the maximum-likelihood estimate
 on how often the longest known context was seen. They are learned by expectation-maximisation on a *deleted* part of
 the training texts, against the counts of the rest; scoring then uses the counts of all training texts.
 
-The counts are complete and never leave the cluster. Texts are tokenised once into blocks. A block sends each of its
-distinct n-grams, as a 64-bit hash with its local count, to the shard that owns the hash, and the shard answers with
-the totals in the same order. However frequent an n-gram is, it costs one entry per block, so no key is hot.
+The counts are complete and never leave the cluster. Texts are tokenised once into blocks, and each block is told
+the totals of its own n-grams, which are identified by 64-bit hashes (see ``corpus_counts``).
 """
 
 from collections.abc import Iterator
@@ -19,16 +18,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pixeltwin.llm.arrays import hash_strings, mix, offsets_of, owners, pack, unpack
+from pixeltwin.llm.arrays import each_row, hash_strings, mix, offsets_of, owners, pack, unpack
+from pixeltwin.llm.corpus_counts import DELETED, KEPT, UNSEEN, corpus_counts, in_key_order
 from pixeltwin.llm.texts import Words, chunks, id_and_text
 from pixeltwin.operators.relational import aggregate, union_all
 from pixeltwin.runtime import materialize, task_count
 
 BLOCK_BYTES = 8 << 20
-SHARD_KEYS = 1_500_000
+TUNED_TOKENS_PER_TASK = 3_000_000
 
-# The part that a text plays: counted, counted but deleted while the weights are learned, or only scored.
-_KEPT, _DELETED, _UNSEEN = range(3)
 # Contexts of one length are bucketed by the bit length of their count.
 _COUNT_CLASSES = 48
 # Each bucket starts with one token's worth of even weights, so that none becomes zero.
@@ -75,7 +73,7 @@ def _block(texts: pa.Table, part: int) -> pa.RecordBatch:
 
 
 def _tokenise(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    waiting = {part: [] for part in (_KEPT, _DELETED, _UNSEEN)}
+    waiting = {part: [] for part in (KEPT, DELETED, UNSEEN)}
     for chunk in chunks(batches, max(1, block_bytes // 8)):
         for part, texts in waiting.items():
             if len(some := chunk.filter(pc.equal(chunk["part"], part))):
@@ -86,60 +84,9 @@ def _tokenise(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[p
     yield from (_block(pa.Table.from_batches(texts), part) for part, texts in waiting.items() if texts)
 
 
-def _each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    return (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch)))
-
-
-def _ask(order: int, n_shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut each block's sorted n-grams into one request per shard. Shards own equal ranges of hashes."""
-    for block in _each_row(batches):
-        keys, counts = np.unique(_Tokens.of(block).grams(order), return_counts=True)
-        shards = (keys >> np.uint64(32)).astype(np.int64) * n_shards >> 32
-        cuts = np.flatnonzero(np.diff(shards, prepend=-1, append=-1))
-        yield pa.RecordBatch.from_pylist(
-            [
-                {
-                    "shard": int(shards[start]),
-                    "block": block["block"],
-                    "part": block["part"],
-                    "gaps": pack(np.diff(keys[start:end])),
-                    "first": int(keys[start].view(np.int64)),
-                    "counts": pack(counts[start:end] * (block["part"] != _UNSEEN)),
-                }
-                for start, end in zip(cuts, cuts[1:])
-            ]
-        )
-
-
-def _answer(requests: pa.Table) -> pa.Table:
-    """Add up one shard's counts. Deleted blocks also learn the totals of the kept ones alone."""
-    firsts, parts = requests["first"].to_numpy().view(np.uint64), requests["part"].to_numpy()
-    keys = [np.append(first, unpack(gaps.as_py(), np.uint64)).cumsum() for first, gaps in zip(firsts, requests["gaps"])]
-    sizes = list(map(len, keys))
-    places = np.unique(np.concatenate(keys), return_inverse=True)[1]
-    counts = np.concatenate([unpack(blob.as_py()) for blob in requests["counts"]])
-    totals, kept = np.bincount(places, counts), np.bincount(places, counts * np.repeat(parts == _KEPT, sizes))
-    asked, once = np.split(places, np.cumsum(sizes)[:-1]), np.arange(len(requests)) == 0
-    kept_totals = [pack(kept[some]) if part == _DELETED else None for some, part in zip(asked, parts)]
-    return pa.table(
-        {
-            **{name: requests[name] for name in ("shard", "block")},
-            "totals": [pack(totals[some]) for some in asked],
-            "kept_totals": pa.array(kept_totals, pa.binary()),
-            "n_distinct": once * np.count_nonzero(totals),
-            "n_distinct_kept": once * np.count_nonzero(kept),
-        }
-    )
-
-
-def _corpus_counts(blocks: DataFrame, order: int, n_keys: int) -> DataFrame:
-    n_shards = max(blocks.sparkSession.sparkContext.defaultParallelism, -(-n_keys // SHARD_KEYS))
-    requests = blocks.drop("doc_ids").mapInArrow(
-        partial(_ask, order, n_shards), "shard long, block long, part long, gaps binary, first long, counts binary"
-    )
-    shards = requests.repartition(task_count(blocks.sparkSession, n_shards, 1), "shard").groupBy("shard")
-    schema = "shard long, block long, totals binary, kept_totals binary, n_distinct long, n_distinct_kept long"
-    return materialize(shards.applyInArrow(_answer, schema).withColumn("order", F.lit(order))).rows
+def _counts_of_order(blocks: DataFrame, order: int, n_keys: int) -> DataFrame:
+    answers = corpus_counts(blocks.drop("doc_ids"), lambda block: _Tokens.of(block).grams(order), n_keys)
+    return materialize(answers.withColumn("order", F.lit(order))).rows
 
 
 class _Corpus(NamedTuple):
@@ -152,12 +99,10 @@ class _Corpus(NamedTuple):
 
     def estimates(self, tokens: _Tokens, answers: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Return each token's count, its bucket, and its probability under each order, the uniform one first."""
-        answers = answers.sort_by("shard")
         estimates = np.full((self.order + 1, len(tokens.ids)), 1 / (self.n_distinct + 1), np.float32)
         buckets, contexts = np.zeros(len(tokens.ids), np.int16), np.full(len(tokens.ids), self.n_tokens)
         for order in range(1, self.order + 1):
-            blobs = answers.filter(pc.equal(answers["order"], order))["totals"]
-            counts = np.concatenate([unpack(blob.as_py()) for blob in blobs])[tokens.places(order)]
+            counts = in_key_order(answers.filter(pc.equal(answers["order"], order)), "totals")[tokens.places(order)]
             estimates[order] = counts / np.maximum(contexts, 1)
             if order == 1:
                 word_counts = counts
@@ -178,7 +123,7 @@ def _deleted_events(kept: _Corpus, block: pa.Table, answers: pa.Table) -> pa.Tab
 def _expected_counts(weights: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Share every deleted token among the orders, in proportion to what each adds to its probability."""
     shares = np.zeros_like(weights)
-    for events in _each_row(batches):
+    for events in each_row(batches):
         mixture = weights[events["bucket"]]
         estimates = np.frombuffer(events["estimates"], np.float32).reshape(len(mixture), -1).astype(np.float64)
         shares[events["bucket"]] += mixture * (estimates @ (1 / (mixture @ estimates)))
@@ -246,7 +191,7 @@ def score_documents(
     if order < 1:
         raise ValueError("order must be positive")
     is_deleted = f"pmod(xxhash64(text), 10000) < {round(deleted_share * 10000)}"
-    part = f"CASE WHEN training IS NOT TRUE THEN {_UNSEEN} WHEN {is_deleted} THEN {_DELETED} ELSE {_KEPT} END AS part"
+    part = f"CASE WHEN training IS NOT TRUE THEN {UNSEEN} WHEN {is_deleted} THEN {DELETED} ELSE {KEPT} END AS part"
     texts = id_and_text(docs, id_col, text_col, training=is_training).selectExpr("doc_id", "text", part)
     blocks = texts.mapInArrow(
         partial(_tokenise, BLOCK_BYTES),
@@ -259,18 +204,18 @@ def score_documents(
         sizes[row.part] = row[1:]
     n_texts, n_tokens, n_words, part_blocks = sizes.T.tolist()
 
-    answers = {n: _corpus_counts(blocks, n, sum(n_tokens if n > 1 else n_words)) for n in range(order, 0, -1)}
+    answers = {n: _counts_of_order(blocks, n, sum(n_tokens if n > 1 else n_words)) for n in range(order, 0, -1)}
     n_distinct, n_distinct_kept = answers[1].selectExpr("sum(n_distinct)", "sum(n_distinct_kept)").first()
     answers = union_all(answers.values())
 
-    kept = _Corpus(n_texts[_KEPT], n_tokens[_KEPT], n_distinct_kept or 0, order)
+    kept = _Corpus(n_texts[KEPT], n_tokens[KEPT], n_distinct_kept or 0, order)
     kept_answers = answers.selectExpr("block", "order", "shard", "kept_totals AS totals").where("totals IS NOT NULL")
-    deleted = _with_answers(blocks.where(f"part = {_DELETED}").drop("doc_ids"), kept_answers, part_blocks[_DELETED])
+    deleted = _with_answers(blocks.where(f"part = {DELETED}").drop("doc_ids"), kept_answers, part_blocks[DELETED])
     events = materialize(deleted.applyInArrow(partial(_deleted_events, kept), "bucket int, estimates binary")).rows
-    events = events.coalesce(task_count(docs.sparkSession, n_tokens[_DELETED], 2 * SHARD_KEYS))
+    events = events.coalesce(task_count(docs.sparkSession, n_tokens[DELETED], TUNED_TOKENS_PER_TASK))
     weights = _learn_weights(events, order, max_iterations, tolerance)
 
-    corpus = _Corpus(sum(n_texts[:_UNSEEN]), sum(n_tokens[:_UNSEEN]), n_distinct or 0, order)
+    corpus = _Corpus(sum(n_texts[:UNSEEN]), sum(n_tokens[:UNSEEN]), n_distinct or 0, order)
     scores = _with_answers(blocks, answers.select("block", "order", "shard", "totals"), n_blocks).applyInArrow(
         partial(_score, corpus, weights), "doc_id long, n_tokens long, n_known long, unigram_score double, score double"
     )

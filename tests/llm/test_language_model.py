@@ -4,10 +4,11 @@ from collections import Counter
 from math import log10
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from pixeltwin.llm import language_model, queries
+from pixeltwin.llm import corpus_counts, language_model, queries
 from pixeltwin.llm.language_model import score_documents
 from tests.llm.corpora import documents
 from tests.support import assert_same_rows
@@ -27,7 +28,7 @@ def learned_weights(monkeypatch) -> list[np.ndarray]:
 
 def test_scores_equal_brute_force_over_many_shards(spark, mixed_dir, mixed_texts, monkeypatch, learned_weights):
     monkeypatch.setattr(language_model, "BLOCK_BYTES", 150_000)
-    monkeypatch.setattr(language_model, "SHARD_KEYS", 40_000)
+    monkeypatch.setattr(corpus_counts, "SHARD_KEYS", 40_000)
     rows = queries.language_model_scores(spark, mixed_dir).collect()
     held_out = {doc_id: zlib.crc32(str(doc_id).encode()) % 7 == 2 for doc_id in mixed_texts}
     training = [gram for doc_id, text in mixed_texts.items() if not held_out[doc_id] for gram in trigrams(text)]
@@ -50,6 +51,22 @@ def test_scores_equal_brute_force_over_many_shards(spark, mixed_dir, mixed_texts
         assert row.score == pytest.approx(sum(log10(probability(gram)) for gram in grams), 1e-5)
 
 
+@pytest.mark.parametrize("max_fan_out", [4, corpus_counts.MAX_FAN_OUT])
+def test_blocks_learn_their_totals_directly_and_through_relays(spark, monkeypatch, max_fan_out):
+    monkeypatch.setattr(corpus_counts, "SHARD_KEYS", 100)
+    monkeypatch.setattr(corpus_counts, "MAX_FAN_OUT", max_fan_out)
+    rng = np.random.default_rng(1)
+    keys = rng.choice(rng.integers(2**64, size=400, dtype=np.uint64), (12, 100))
+    blocks = spark.range(12).selectExpr("id AS block", "id % 3 AS part")
+    answers = corpus_counts.corpus_counts(blocks, lambda block: keys[block["block"]], keys.size).toArrow()
+    kept, deleted = Counter(keys[0::3].ravel()), Counter(keys[1::3].ravel())
+    for block in range(12):
+        own = answers.filter(pa.compute.field("block") == block)
+        for column, counts in [("totals", kept + deleted), ("kept_totals", kept)][: 1 + (block % 3 == 1)]:
+            assert corpus_counts.in_key_order(own, column).tolist() == [counts[key] for key in np.unique(keys[block])]
+    assert np.sum(answers["n_distinct"]) == len(kept + deleted) and np.sum(answers["n_distinct_kept"]) == len(kept)
+
+
 @pytest.mark.parametrize("follows_rule", [True, False])
 def test_the_weights_find_the_order_that_made_the_text(spark, follows_rule):
     rng, texts = random.Random(1), []

@@ -20,6 +20,9 @@ class Folder:
         """Return the whole location. One without a scheme lies on Hadoop's default file system."""
         return self._files.makeQualified(self._root).toString()
 
+    def names(self, pattern: str) -> list[str]:
+        return [match.getPath().getName() for match in self._files.globStatus(self._path(self._root, pattern)) or ()]
+
     def read_last(self, pattern: str) -> bytes | None:
         """Return the content of the matching file whose name sorts last, or None if nothing matches."""
         matches = self._files.globStatus(self._path(self._root, pattern))

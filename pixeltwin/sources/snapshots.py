@@ -76,6 +76,12 @@ class Snapshot:
         """Return the Parquet folders and files of a table, for tools that read it directly."""
         return self._paths(self._tables[name]["folders"])
 
+    def superseded_paths(self) -> list[str]:
+        """Return the data folders that this commit does not use. If it is the last, and no job runs, they may go."""
+        used = {part[0].split("/")[1] for table in self._tables.values() for part in table["folders"]}
+        names = Folder(self.spark, f"{self.location}/data").names("[0-9a-f]" * 32)
+        return [f"{self.location}/data/{name}" for name in names if name not in used]
+
     def row_counts(self) -> dict[str, int]:
         return {name: self.n_rows(name) for name in self._tables}
 

@@ -16,6 +16,8 @@ def test_a_new_snapshot_shows_nothing_of_the_old_one(spark, tmp_path):
     stored = Snapshot.load(spark, tmp_path, size=32)
     assert (stored.row_counts(), stored.properties, tuples(stored.read("a"))) == ({"a": 1}, {"size": 32}, [(7,)])
     assert first.read("a").count() == 3
+    (tmp_path / "data" / "notes.txt").touch()
+    assert sorted(stored.superseded_paths()) == sorted(first.paths("a") + first.paths("b"))
 
 
 def test_a_failed_job_leaves_the_earlier_snapshot(spark, tmp_path):

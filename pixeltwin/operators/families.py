@@ -35,6 +35,7 @@ class LinkGraph:
     radius: int
     edges: Counted | None = None
     crowds: DataFrame | None = None
+    _families: DataFrame | None = None
 
     @classmethod
     def of(cls, hashes: Hashes, radius: int) -> "LinkGraph":
@@ -56,6 +57,8 @@ class LinkGraph:
         found = measured.where(f"distance <= {self.radius}").selectExpr("probe_hash_id AS a", "hash_id AS b")
         new, old = materialize(found), self.edges
         self.edges = Counted(old.rows.union(new.rows), old.n_rows + new.n_rows) if old else new
+        if new.n_rows:
+            self._families = None
         return new.n_rows > 0
 
     def link_strays(self) -> None:
@@ -68,7 +71,9 @@ class LinkGraph:
             self.link(strays, crowds, "probe.family != corpus.family")
 
     def with_family(self, rows: DataFrame) -> DataFrame:
-        labelled = rows.join(connected_components(*self.edges).toDF("hash_id", "family"), "hash_id", "left")
+        if self._families is None:
+            self._families = connected_components(*self.edges).toDF("hash_id", "family")
+        labelled = rows.join(self._families, "hash_id", "left")
         return labelled.selectExpr("* EXCEPT (family)", "coalesce(family, hash_id) AS family")
 
     @property

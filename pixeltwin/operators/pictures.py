@@ -177,12 +177,12 @@ def embeddings(
 
 
 def hashes_and_embeddings(
-    pictures: DataFrame, hash_size: int, network: Callable[[Images], np.ndarray], keep: Sequence[str] = ("url",)
+    pictures: DataFrame, form: HashForm, network: Callable[[Images], np.ndarray], keep: Sequence[str] = ("url",)
 ) -> DataFrame:
     """Add both ``hash_hex`` and ``embedding`` from a single decoding."""
 
     def compute(images: Images) -> list:
-        return [[difference_hash(image, hash_size) for image in images], list(network(images))]
+        return [[difference_hash(image, form.hash_size, form.averaged) for image in images], list(network(images))]
 
     return describe(pictures, keep, {"hash_hex": pa.string(), "embedding": pa.list_(pa.float64())}, compute)
 

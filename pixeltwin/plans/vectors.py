@@ -166,7 +166,7 @@ def hybrid_search(
     spark = uploads.sparkSession
     network = load_network(spark, model)
     catalog, corpus = load_index(spark, index, hash_size, radius), _load_vector_table(spark, vector_table, network)
-    described = hashes_and_embeddings(spread(uploads), hash_size, network, ["upload_id"])
+    described = hashes_and_embeddings(spread(uploads), catalog.form, network, ["upload_id"])
     described, n_uploads = materialize(described.dropDuplicates(["upload_id"]))
     hashed = described.where("readable").select("upload_id", "hash_hex")
     by_hash = closest_hits(Counted(hashed, n_uploads), catalog, radius)
@@ -221,7 +221,7 @@ def build_vector_index(
     )
     draft = Draft.fresh(spark, output)
     residents = neighbours.in_home_cells(corpus.rows.select("id", "embedding"), centres)
-    draft.write(vectors=residents.sortWithinPartitions("cell"), centres=matrix_table(spark, centres, "cell"))
+    draft.write(vectors=residents.orderBy("cell", "id"), centres=matrix_table(spark, centres, "cell"))
     visits = neighbours.visits_needed(draft.read("vectors"), centres, trials, k, recall)
     return draft.commit(model="vector_index", visits=visits)
 

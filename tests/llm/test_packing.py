@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from tokenizers import Tokenizer
 
 from pixeltwin.llm import packing, queries
@@ -57,6 +58,18 @@ def test_leftovers_merge_over_several_levels(spark, monkeypatch, name):
     assert_packed(pieces.selectExpr("*", "crc32(ids) AS ids_crc32").collect(), texts, name, 64, 2)
 
 
+def test_tasks_that_fail_half_way_lose_and_repeat_nothing(spark):
+    def fail_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("simulated loss of an executor")
+
+    texts = {n: " ".join(prose(random.Random(n), n)) for n in range(60)}
+    docs = documents(spark, texts.items()).select("doc_id", "text")
+    pieces = pack_documents(docs.mapInArrow(fail_once, docs.schema), WORD_BPE, 2, capacity=64, max_padding=2)
+    assert_packed(pieces.selectExpr("*", "crc32(ids) AS ids_crc32").collect(), texts, WORD_BPE, 64, 2)
+
+
 @pytest.fixture(scope="module")
 def encoders() -> tuple[WordEncoder, Tokenizer]:
     definition = tokenizer_file(WORD_BPE).read_text("utf-8")

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from pixeltwin.runtime import Counted, materialize
+from pixeltwin.operators.skew import SMALL_INPUT_BYTES
+from pixeltwin.runtime import Counted, input_bytes, materialize
 
 # Smaller tables are cheaper to shuffle than to prune.
 LARGE_TABLE_ROWS = 200_000
@@ -18,6 +19,11 @@ def worth_pruning(n_rows: int, n_wanted: int) -> bool:
     return n_rows >= LARGE_TABLE_ROWS and n_wanted <= min(BROADCAST_VALUES, n_rows // 2)
 
 
+def sorted_for_lookups(rows: DataFrame, *columns: str) -> DataFrame:
+    """Sort a table across its files, so that a lookup opens few of them. A small one is always read whole anyway."""
+    return rows.orderBy(*columns) if input_bytes(rows) > SMALL_INPUT_BYTES else rows.sortWithinPartitions(*columns)
+
+
 def pruned(table: Counted, wanted: Counted, column: str) -> DataFrame:
     """Return rows of the table that include all whose column has a wanted value. Callers still have to join.
 

@@ -18,6 +18,7 @@ from pixeltwin.operators.archive import hash_urls, invalid_hashes, summarize_url
 from pixeltwin.operators.hash_keys import Hashes, HashForm, Tier, index_tier, mask_keys, searchable
 from pixeltwin.operators.logs import report_lines
 from pixeltwin.operators.pictures import checked_fingerprints, fingerprint_sets
+from pixeltwin.operators.pruning import sorted_for_lookups
 from pixeltwin.operators.relational import aggregate, first_per
 from pixeltwin.operators.search import closest_hits, hand_out, hashed_requests, ranked_hits, search_summary
 from pixeltwin.plans.ingest import with_checksum
@@ -55,13 +56,14 @@ def add_index(
     The tables are sorted across their files, so that a search for a few pictures reads only a few pages.
     """
     for size, catalog in catalogs.items():
-        others[f"catalog_{size}"] = searchable(catalog, HashForm(size)).orderBy("hash_id")
+        others[f"catalog_{size}"] = sorted_for_lookups(searchable(catalog, HashForm(size)), "hash_id")
     draft.write(**others)
     masks = {}
     for size in (size for size in catalogs if not HashForm(size).narrow):
         hashes = Hashes.stored(*draft.counted(f"catalog_{size}"), HashForm(size))
         tier = index_tier(hashes.form, max_radius, hashes.n_rows)
-        draft.write(**{f"keys_{size}": mask_keys(hashes.rows, hashes.form, [tier]).orderBy("key", "hash_id")})
+        keys = mask_keys(hashes.rows, hashes.form, [tier])
+        draft.write(**{f"keys_{size}": sorted_for_lookups(keys, "key", "hash_id")})
         masks[str(size)] = [f"{mask:x}" for mask in tier.masks]
     draft.properties.update(
         hash_sizes=list(catalogs), rounded=False, averaged=averaged, max_radius=max_radius, masks=masks

@@ -9,6 +9,8 @@ DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A job has hundreds of short stages, which would otherwise push each other's compiled code out of the cache.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Long-running streams would otherwise leave the checkpoints of every micro-batch behind.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }

@@ -16,7 +16,7 @@ def pytest_addoption(parser):
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
     session = (
-        SparkSession.builder.master("local[*,2]")
+        SparkSession.builder.master("local[4,2]")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "6g")

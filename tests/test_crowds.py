@@ -43,8 +43,11 @@ def test_answers_equal_brute_force_with_and_without_identical_matches(spark, mon
 
 
 def test_shuffled_rows_grow_linearly_with_the_crowd(spark):
+    # Both sizes must get the same plan, so the smaller may not fall under the size for automatic broadcasts.
+    plain = spark.newSession()
+    plain.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     small, large = (
-        shuffled_rows(spark, lambda: best_matches(*tables(spark, crowd(size, 1), crowd(size, 2))).collect())
+        shuffled_rows(plain, lambda: best_matches(*tables(plain, crowd(size, 1), crowd(size, 2))).collect())
         for size in (2_000, 8_000)
     )
     assert 0 < large < 4.5 * small

@@ -1,6 +1,7 @@
 """What the batch jobs store besides their main result, and how they behave when run again or stopped."""
 
 from collections import Counter
+from itertools import pairwise
 
 import pytest
 from pyspark import TaskContext
@@ -132,6 +133,14 @@ def test_screened_uploads_keep_their_files(tables, expected, tmp_path):
     assert_same_rows(allowed.union(refused), [(upload.upload_id, upload.file_bytes) for upload in expected.uploads])
 
 
+def test_the_files_of_a_large_index_hold_separate_ranges_of_keys(spark, odd_data, tmp_path, as_if_huge):
+    splitting = spark.newSession()
+    splitting.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    keys = full_index.index_archive(read_table(splitting, odd_data, "archive_hashes"), tmp_path).read("keys_32")
+    spans = sorted(row[1:] for row in keys.groupBy("_metadata.file_name").agg(F.min("key"), F.max("key")).collect())
+    assert len(spans) > 1 and all(earlier[1] <= later[0] for earlier, later in pairwise(spans))
+
+
 def test_key_sharing_works_at_the_short_hash_size(spark, tables, tmp_path):
     index = full_index.index_archive(tables["archive_hashes"], tmp_path, sizes=[8], max_radius=0)
     assert tuples(full_index.key_sharing(spark, tmp_path, 8)) == [(1, index.n_rows("catalog_8"))]

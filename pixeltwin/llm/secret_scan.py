@@ -7,13 +7,14 @@ single owner has, in however many repositories, is probably real. Only hashes of
 import hashlib
 import re
 from collections import Counter
+from collections.abc import Callable
 from math import log2
 from typing import NamedTuple
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from pixeltwin.llm.spans import find_matches
 from pixeltwin.llm.texts import id_and_text, whole_text
@@ -55,17 +56,18 @@ DETECTORS = (
 _PLACEHOLDER = r"(?i)example|sample|change_?me|placeholder|redacted|dummy|your[_-]|password|xxxx|12345678"
 MIN_BITS_PER_CHARACTER = 2.5
 
-_CANDIDATE = {
-    "start": "int",
-    "detector": "int",
-    "kind": "string",
-    "end": "int",
-    "value_start": "int",
-    "value_end": "int",
-    "value_hash": "binary",
-    "random": "boolean",
-}
-_ARROW_TYPES = {"int": pa.int32(), "string": pa.string(), "binary": pa.binary(), "boolean": pa.bool_()}
+_CANDIDATE = pa.struct(
+    {
+        "start": pa.int32(),
+        "detector": pa.int32(),
+        "kind": pa.string(),
+        "end": pa.int32(),
+        "value_start": pa.int32(),
+        "value_end": pa.int32(),
+        "value_hash": pa.binary(),
+        "random": pa.bool_(),
+    }
+)
 
 
 def _looks_random(value: str) -> bool:
@@ -73,18 +75,19 @@ def _looks_random(value: str) -> bool:
     return entropy >= MIN_BITS_PER_CHARACTER and not re.search(_PLACEHOLDER, value)
 
 
-def _candidates(text: Column) -> Column:
-    def scan(texts: pa.Array) -> pa.Array:
-        found = [[] for _ in range(len(texts))]
-        for number, (kind, pattern, hint, shortest) in enumerate(DETECTORS):
-            for row, match in find_matches(texts, pattern, hint):
-                group = "value" if match.re.groupindex else 0
-                if len(value := match[group]) >= shortest:
-                    traits = hashlib.blake2b(value.encode(), digest_size=16).digest(), _looks_random(value)
-                    found[row].append((match.start(), number, kind, match.end(), *match.span(group), *traits))
-        return pa.array(found, pa.list_(pa.struct({name: _ARROW_TYPES[kind] for name, kind in _CANDIDATE.items()})))
+def _find_candidates(texts: pa.Array) -> pa.Array:
+    found = [[] for _ in range(len(texts))]
+    for number, (kind, pattern, hint, shortest) in enumerate(DETECTORS):
+        for row, match in find_matches(texts, pattern, hint):
+            group = "value" if match.re.groupindex else 0
+            if len(value := match[group]) >= shortest:
+                traits = hashlib.blake2b(value.encode(), digest_size=16).digest(), _looks_random(value)
+                found[row].append((match.start(), number, kind, match.end(), *match.span(group), *traits))
+    return pa.array(found, pa.list_(_CANDIDATE))
+
 
-    return F.arrow_udf(scan, f"array<struct<{', '.join(map(' '.join, _CANDIDATE.items()))}>>")(text)
+def _scanner() -> Callable[[str], Column]:
+    return F.arrow_udf(_find_candidates, from_arrow_type(pa.list_(_CANDIDATE)))
 
 
 def _ownership(repository_col: str, owner_col: str | None) -> dict[str, Column]:
@@ -93,10 +96,9 @@ def _ownership(repository_col: str, owner_col: str | None) -> dict[str, Column]:
     return {"repository": repository, "owner": owner}
 
 
-def _with_findings(texts: DataFrame, carried: str, example_owners: int) -> DataFrame:
-    """Scan ``(text, repository, owner)`` rows, and return the column ``carried`` of each with its ``findings``."""
-    scanned = texts.select(carried, "repository", "owner", _candidates(F.col("text")).alias("candidates"))
-    scanned = materialize(scanned.withColumn("row", F.monotonically_increasing_id())).rows
+def _with_findings(scanned: DataFrame, carried: str, example_owners: int) -> DataFrame:
+    """Judge rows of ``(candidates, repository, owner)``, and return their column ``carried`` with ``findings``."""
+    scanned = materialize(scanned.drop("text").withColumn("row", F.monotonically_increasing_id())).rows
     sightings = scanned.selectExpr("row", "repository", "owner", "inline(candidates)")
 
     # Every step combines on the map side, so a candidate that a third of all documents hold is no hot key.
@@ -107,7 +109,7 @@ def _with_findings(texts: DataFrame, carried: str, example_owners: int) -> DataF
 
     verdict = f"""CASE WHEN n_owners >= {int(example_owners)} THEN 'example' WHEN NOT random THEN 'placeholder'
                        WHEN n_owners > 1 THEN 'shared' ELSE 'live' END AS verdict"""
-    fields = [name for name in _CANDIDATE if name != "random"] + ["n_sightings", "n_repositories", "n_owners", verdict]
+    fields = [*_CANDIDATE.names[:-1], "n_sightings", "n_repositories", "n_owners", verdict]
     judged = lookup(sightings.drop("repository", "owner"), frequencies, ["value_hash"])
     findings = aggregate(judged, ["row"], f"sort_array(collect_list(struct({', '.join(fields)}))) AS findings")
     with_some = scanned.where("size(candidates) > 0").join(findings, "row").select(carried, "findings")
@@ -135,7 +137,7 @@ def scan_secrets(
     Without ``owner_col``, the owner is the repository's name up to the first slash. Null counts as one more name.
     """
     texts = id_and_text(docs, id_col, text_col, **_ownership(repository_col, owner_col))
-    return _with_findings(texts, "doc_id", example_owners)
+    return _with_findings(texts.withColumn("candidates", _scanner()("text")), "doc_id", example_owners)
 
 
 def _masked(text: str, findings: list[dict], mask: str) -> str:
@@ -159,19 +161,17 @@ def redact_secrets(
     """Replace the values that ``scan_secrets`` finds ``live`` or ``shared``. All rows and columns stay.
 
     Overlapping values become one mask, and ``length_col``, if given, gets the new length of a text that changed.
-    Documents without a trace of a candidate, null texts among them, are neither changed nor shuffled.
+    Documents without a candidate, null texts among them, are neither changed nor shuffled.
     """
 
-    def has_trace(texts: pa.Array) -> pa.Array:
-        return pc.match_substring_regex(texts, "|".join(detector.hint for detector in DETECTORS))
-
     def redact(texts: pa.Array, findings: pa.Array) -> pa.Array:
         return pa.array([_masked(*row, mask) for row in zip(texts.to_pylist(), findings.to_pylist())], pa.string())
 
     ownership = [column.alias(name) for name, column in _ownership(repository_col, owner_col).items()]
     rows = docs.select(F.struct("*").alias("doc"), whole_text(text_col).alias("text"), *ownership)
-    suspicious = F.arrow_udf(has_trace, "boolean")("text")
-    judged = _with_findings(rows.where(suspicious), "doc", example_owners)
+    # Catalyst would copy a deterministic function into the filter, and so run two Python workers for every task.
+    scanned = rows.withColumn("candidates", _scanner().asNondeterministic()("text"))
+    judged = _with_findings(scanned.where("size(candidates) > 0"), "doc", example_owners)
 
     text, leaks = F.col("doc")[text_col], F.filter("findings", lambda finding: finding.verdict.isin("live", "shared"))
     judged = judged.withColumn("redacted", F.arrow_udf(redact, "string")(whole_text(text), leaks))
@@ -179,4 +179,4 @@ def redact_secrets(
     if length_col:
         changed = changed.withField(f"`{length_col}`", F.length("redacted").cast(docs.schema[length_col].dataType))
     cleaned = judged.select(F.when(F.size(leaks) > 0, changed).otherwise(F.col("doc")))
-    return rows.where(~suspicious).select("doc").union(cleaned).select("doc.*")
+    return rows.where(F.size(_scanner()("text")) == 0).select("doc").union(cleaned).select("doc.*")

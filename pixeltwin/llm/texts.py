@@ -43,9 +43,10 @@ def chunk_bounds(texts: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[tupl
 
 
 def chunks(batches: Iterable[pa.RecordBatch], max_bytes: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches with a ``text`` column into non-empty chunks."""
+    """Cut batches with a ``text`` column into non-empty chunks. Workers are reused, so Arrow's pool is then emptied."""
     for batch in batches:
         yield from (batch.slice(*bounds) for bounds in chunk_bounds(batch["text"], max_bytes))
+    pa.default_memory_pool().release_unused()
 
 
 class Words(NamedTuple):

@@ -1,5 +1,6 @@
 """Tokenise texts with a ``tokenizers`` file, showing it each distinct word only once where that is exact."""
 
+import os
 import string
 from collections.abc import Iterable
 from itertools import chain, filterfalse
@@ -42,6 +43,8 @@ class WordEncoder:
     """Gives the ids of texts, without special tokens, as bytes of little-endian unsigned 32-bit integers."""
 
     def __init__(self, tokenizer_json: str):
+        # A task has one core, so the library's own threads would only take memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()

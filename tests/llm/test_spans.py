@@ -82,10 +82,10 @@ def test_owners_separate_examples_from_live_credentials(spark, as_if_huge):
     assert found[221] == found[222] == []
 
 
-def test_redaction_masks_only_credentials_that_look_live(spark):
+def test_redaction_masks_only_credentials_that_look_live(spark, checkpointed_plans):
     docs = documents(spark, LEAKS)
     redacted = redact_secrets(docs, length_col="n_chars")
-    assert redacted.dtypes == docs.dtypes
+    assert redacted.dtypes == docs.dtypes and checkpointed_plans[0].count(") ArrowEvalPython") == 1
     rows = redacted.collect()
     texts = {row.doc_id: row.text for row in rows}
     assert len(rows) == len(LEAKS) and all(row.n_chars == len(row.text or "") for row in rows)

@@ -33,7 +33,7 @@ def _update_catalog(draft: Draft, hash_size: int, affected: Counted) -> None:
         new = catalog.join(with_keys(draft.counted(name), hashes, "hash_hex"), "hash_hex", "left_anti")
         keys = mask_keys(Hashes.stored(new, n_hashes, form).rows, form, [tier])
         draft.append(**{f"keys_{hash_size}": keys.orderBy("key", "hash_id")})
-    replace_rows(draft, name, hashes, "hash_hex", catalog)
+    replace_rows(draft, name, hashes, "hash_hex", catalog, order="hash_id")
 
 
 def upsert_entries(draft: Draft, entries: DataFrame, sizes: Sequence[int], latest_wins: bool = True) -> None:

@@ -15,8 +15,11 @@ def with_keys(table: Counted, keys: Counted, column: str) -> DataFrame:
     return lookup(pruned(table, keys, column), wanted, [column], "left_semi", table.n_rows).select(*table.rows.columns)
 
 
-def replace_rows(draft: Draft, name: str, keys: Counted, column: str, rows: DataFrame) -> None:
-    """Remove the stored rows that have one of the keys, and add ``rows``. A missing table is created."""
+def replace_rows(draft: Draft, name: str, keys: Counted, column: str, rows: DataFrame, order: str = "") -> None:
+    """Remove the stored rows that have one of the keys, and add ``rows``. A missing table is created.
+
+    New files are sorted by the key, or by the ``order`` column if that is what the table is looked up by.
+    """
     if draft.n_rows(name) and keys.n_rows:
         located = draft.read(name).selectExpr(column, "_metadata.file_path AS file")
         touched = with_keys(Counted(located, draft.n_rows(name)), keys, column).selectExpr("file", "true AS touched")
@@ -24,7 +27,7 @@ def replace_rows(draft: Draft, name: str, keys: Counted, column: str, rows: Data
         taken = draft.take_files(name, {row.file: row.n_rows for row in files}, [r.file for r in files if r.touched])
         others = lookup(taken.rows, keys.rows.select(column).distinct(), [column], "left_anti", taken.n_rows)
         rows = rows.unionByName(others)
-    draft.append(**{name: rows.hint("rebalance").sortWithinPartitions(column)})
+    draft.append(**{name: rows.hint("rebalance").sortWithinPartitions(order or column)})
 
 
 def add_new_rows(draft: Draft, name: str, rows: DataFrame) -> None:

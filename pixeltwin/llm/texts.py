@@ -1,7 +1,9 @@
 """Bring texts into tasks, in chunks of bounded size, and cut them into words."""
 
+import ctypes
 import os
 from collections.abc import Iterable, Iterator
+from contextlib import suppress
 from itertools import pairwise
 from pathlib import Path
 from typing import NamedTuple
@@ -16,7 +18,7 @@ from pixeltwin.llm.arrays import flat_lists, offsets_of, owners
 from pixeltwin.runtime import spread
 
 # A task works on about this much text at a time, plus at most one document.
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
 
 
 def whole_text(text: Column | str) -> Column:
@@ -35,18 +37,26 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
     return Path(name) if Path(name).is_absolute() else Path(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def _release_freed_memory() -> None:
+    """Workers are reused, and their allocators would keep the most that any task has needed. Only glibc can trim."""
+    pa.default_memory_pool().release_unused()
+    with suppress(OSError):
+        ctypes.CDLL("libc.so.6").malloc_trim(0)
+
+
 def chunk_bounds(texts: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[tuple[int, int]]:
     """Yield the offset and length of runs of texts that hold about ``max_bytes``."""
     starts = offsets_of(pc.binary_length(texts).to_numpy())[:-1]
     cuts = np.flatnonzero(np.diff(starts // max_bytes, prepend=-1))
-    return ((start, end - start) for start, end in pairwise([*cuts.tolist(), len(texts)]))
+    _release_freed_memory()
+    yield from ((start, end - start) for start, end in pairwise([*cuts.tolist(), len(texts)]))
+    _release_freed_memory()
 
 
 def chunks(batches: Iterable[pa.RecordBatch], max_bytes: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches with a ``text`` column into non-empty chunks. Workers are reused, so Arrow's pool is then emptied."""
+    """Cut batches with a ``text`` column into non-empty chunks."""
     for batch in batches:
         yield from (batch.slice(*bounds) for bounds in chunk_bounds(batch["text"], max_bytes))
-    pa.default_memory_pool().release_unused()
 
 
 class Words(NamedTuple):

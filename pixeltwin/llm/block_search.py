@@ -61,6 +61,11 @@ def _bounds(queries: _Tile, vectors: _Tile) -> tuple[np.ndarray, np.ndarray]:
     return estimates - errors, estimates + errors
 
 
+def _places_in_runs(ascending: np.ndarray) -> np.ndarray:
+    """Number the elements of each run of equal values from 0."""
+    return np.arange(len(ascending)) - np.searchsorted(ascending, ascending)
+
+
 def _offer(queries: _Tile, vectors: _Tile, heaps: list[list[tuple[float, int]]], k: int) -> None:
     """Update each query's heap of ``(score, ~id)`` with one tile of vectors."""
     lower, upper = _bounds(queries, vectors)
@@ -77,13 +82,24 @@ def _offer(queries: _Tile, vectors: _Tile, heaps: list[list[tuple[float, int]]],
     scores /= queries.norms[rows] * vectors.norms[columns]
 
     ids = vectors.ids[columns]
-    best = np.lexsort((ids, -scores, rows))[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
+    best = np.lexsort((ids, -scores, rows))[_places_in_runs(rows) < k]
     for row, entry in zip(rows[best].tolist(), zip(scores[best].tolist(), (~ids[best]).tolist())):
         (heapq.heappush if len(heaps[row]) < k else heapq.heappushpop)(heaps[row], entry)
 
 
+def _first_copies(block: pa.Table, n_copies: int) -> pa.Table:
+    """Keep the rows with the ``n_copies`` smallest ids of each distinct vector."""
+    components = block["vector"].combine_chunks().flatten().to_numpy().astype(np.float64)
+    _, groups = np.unique(components.view(f"V{components.nbytes // len(block)}"), return_inverse=True)
+    order = np.lexsort((block["id"].to_numpy(), groups))
+    return block.take(order[_places_in_runs(groups[order]) < n_copies])
+
+
 def _search_blocks(query_block: pa.Table, vector_block: pa.Table, k: int) -> pa.Table:
-    found, vector_tiles = [], list(_tiles(vector_block, TILE_VECTORS)) if len(query_block) and len(vector_block) else []
+    found, vector_tiles = [], []
+    if len(query_block) and len(vector_block):
+        # No bound separates copies, but they tie, so only the first k other than the query itself can be chosen.
+        vector_tiles = list(_tiles(_first_copies(vector_block, k + 1), TILE_VECTORS))
     for queries in _tiles(query_block, TILE_QUERIES) if vector_tiles else ():
         heaps = [[] for _ in queries.ids]
         for vectors in vector_tiles:

@@ -38,6 +38,20 @@ def test_many_blocks_with_copies_and_a_tight_crowd_equal_brute_force(spark, monk
     assert_same_rows(nearest_neighbours(table.where("vec_id % 5 = 0"), table, 5), expected)
 
 
+def test_only_the_copies_that_can_win_a_tie_are_scored(monkeypatch):
+    offered, offer = [], block_search._offer
+
+    def recording(query_tile, vector_tile, *rest):
+        offered.extend(vector_tile.ids.tolist())
+        offer(query_tile, vector_tile, *rest)
+
+    monkeypatch.setattr(block_search, "_offer", recording)
+    block = pa.table({"id": range(999, -1, -1), "vector": [[0.0, 1.0]] + [[2.0, 0.0]] * 999})
+    found = block_search._search_blocks(block.take([1, 999]), block, 2)
+    assert_same_rows(found, [(998, 0, 1.0), (998, 1, 1.0), (0, 1, 1.0), (0, 2, 1.0)])
+    assert sorted(offered) == [0, 1, 2, 999]
+
+
 def test_the_bounds_hold_and_are_tight():
     vectors = np.random.default_rng(2).normal(size=(300, 64)) ** 3
     (tile,) = block_search._tiles(pa.table({"id": range(300), "vector": vectors.tolist()}), 300)

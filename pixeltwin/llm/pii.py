@@ -18,6 +18,25 @@ SUPPORT, DOUBT = 0.35, 0.25
 # Words that suggest an invented value, or a number that identifies a thing rather than a person.
 DOUBTING_WORDS = "example sample dummy fake test placeholder version build serial order invoice tracking isbn"
 
+# The countries whose bank account numbers end in a whole group of four, by length. Nothing else shows where they end.
+IBAN_COUNTRIES_BY_LENGTH = {
+    16: "BE",
+    20: "AT BA EE KZ LT LU MN XK",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    28: "AL AZ BY CY DO GT HU LB NI PL SV",
+    32: "LC",
+}
+
+
+def _iban_pattern() -> str:
+    """Match an account number, written compactly or in groups, without the capitals or digits that follow it."""
+    whole_groups = [
+        rf"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]{{4}}){{{length // 4 - 1}}}"
+        for length, countries in IBAN_COUNTRIES_BY_LENGTH.items()
+    ]
+    any_other = r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?"
+    return rf"\b(?:{'|'.join(whole_groups)}|{any_other})\b"
+
 
 def _digits(value: str) -> str:
     return re.sub("[^0-9]", "", value)
@@ -101,7 +120,7 @@ RECOGNISERS = (
     ),
     Recogniser(
         "iban",
-        r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
+        _iban_pattern(),
         r"[A-Z]{2}[0-9]{2}( ?[A-Z0-9]{4}){2}",
         passes_mod97,
         0.8,

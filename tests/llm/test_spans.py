@@ -123,3 +123,12 @@ def test_personal_data_needs_no_shuffle(spark):
 
 def test_an_empty_table(spark):
     assert tuples(scan_secrets(documents(spark, []))) == tuples(find_personal_data(documents(spark, []))) == []
+
+
+def test_an_account_number_ends_before_the_capitals_or_digits_that_follow_it(spark):
+    # The account numbers are made up: they are the usual specimens of their countries' formats.
+    numbers = ["BE68 5390 0754 7034", "ES9121000418450200051332", "AT61 1904 3002 3457 3201", "GB82WEST12345698765432"]
+    cases = [(number, number + after) for number in numbers for after in ("", " BIC", " 2024", " EUR 12", " I paid")]
+    found = dict(find_personal_data(documents(spark, enumerate(text for _, text in cases))).collect())
+    for doc_id, (number, text) in enumerate(cases):
+        assert [text[span.start : span.end] for span in found[doc_id] if span.kind == "iban"] == [number]

@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences: identify, de-duplicate, redact and pack.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on what the one before it kept. All but the last return the
-columns that they were given, extra ones included. An empty table passes through as an empty table.
+columns that they were given, extra ones included. An empty table passes through as an empty table. The stages that
+run Python limit the session's Arrow batches, unless the session names a limit of its own.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,11 +12,13 @@ from pixeltwin.llm.language_id import drop_unidentified, train_language_identifi
 from pixeltwin.llm.near_dedup import drop_near_duplicates
 from pixeltwin.llm.queries import pack_for_training, read_corpus_table
 from pixeltwin.llm.secret_scan import redact_secrets
+from pixeltwin.llm.texts import limit_arrow_batches
 from pixeltwin.runtime import new_location
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the rows that name one, and drop rejected texts, among them null and empty ones."""
+    limit_arrow_batches(spark)
     return drop_unidentified(docs, train_language_identifier(docs))
 
 
@@ -26,16 +29,19 @@ def keep_one_per_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def keep_one_per_similar_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each class of near copies, keep the one with the smallest id; of repeated rows, one."""
+    limit_arrow_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def mask_live_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask the credentials that look live, and bring the ``n_chars`` of those texts up to date. Every row stays."""
+    limit_arrow_batches(spark)
     return redact_secrets(docs, length_col="n_chars")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenise every row, and return its pieces with their ids and their places in the training sequences."""
+    limit_arrow_batches(spark)
     return pack_for_training(docs)
 
 

@@ -11,7 +11,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixeltwin.llm.arrays import flat_lists, offsets_of, owners
@@ -20,6 +20,18 @@ from pixeltwin.runtime import spread
 # A task works on about this much text at a time, plus at most one document.
 CHUNK_BYTES = 2 << 20
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_arrow_batches(spark: SparkSession, max_bytes: int = 4 * CHUNK_BYTES) -> None:
+    """Make a session send Python a few chunks at a time, unless it has been given a limit already.
+
+    Spark's default batch of 10,000 documents is tens of megabytes, which a task holds several times over outside
+    the JVM's heap: as vectors, as a message and in the worker.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, max_bytes)
+
 
 def whole_text(text: Column | str) -> Column:
     """Read null as the empty text, and broken UTF-8 as replacement characters."""

@@ -8,6 +8,7 @@ from contextlib import contextmanager
 import duckdb
 import pyarrow as pa
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from pixeltwin.sources.snapshots import Draft
@@ -72,6 +73,16 @@ def plan_of(rows: DataFrame) -> str:
     return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
 
 
+def _rows_written(store, stage: int) -> int:
+    """A full status store forgets skipped stages first, even new ones. They wrote nothing."""
+    try:
+        return store.lastStageAttempt(stage).shuffleWriteRecords()
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getName() != "java.util.NoSuchElementException":
+            raise
+        return 0
+
+
 def shuffled_rows(spark: SparkSession, job: Callable[[], object]) -> int:
     """Run a job and return how many rows its tasks wrote to shuffles."""
     context, tag = spark.sparkContext, uuid.uuid4().hex
@@ -83,7 +94,7 @@ def shuffled_rows(spark: SparkSession, job: Callable[[], object]) -> int:
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     stages = {stage for job_id in tracker.getJobIdsForGroup(tag) for stage in tracker.getJobInfo(job_id).stageIds}
-    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+    return sum(_rows_written(store, stage) for stage in stages)
 
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:

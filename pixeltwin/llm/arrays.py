@@ -36,6 +36,13 @@ def as_lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def join_runs(blobs: pa.BinaryArray, offsets: np.ndarray) -> pa.BinaryArray:
+    """Concatenate consecutive runs of non-null blobs, without copying their bytes."""
+    _, bounds, data = blobs.buffers()
+    bounds = np.frombuffer(bounds, np.int32)[blobs.offset + offsets]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer(bounds), data])
+
+
 def each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     """Convert rows to Python one at a time, for rows that hold large blobs."""
     return (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch)))

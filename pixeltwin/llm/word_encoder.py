@@ -10,14 +10,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from pixeltwin.llm.arrays import offsets_of
+from pixeltwin.llm.arrays import join_runs, offsets_of
 from pixeltwin.llm.texts import Words
+from pixeltwin.llm.word_cache import WordCache
 
 ID_BYTES = 4
 
-# An encoder forgets the ids of the words that it has seen once it knows this many.
-CACHED_WORDS = 600_000
-
 _WORDS_PER_CALL = 256
 
 # Tells a tokenizer that ignores case and white space and ends words at punctuation from any other.
@@ -51,7 +49,7 @@ class WordEncoder:
         suffix, tokens = getattr(self._tokenizer.model, "end_of_word_suffix", None), self._tokenizer.get_vocab()
         self._is_word_end = np.zeros(max(tokens.values()) + 1, bool)
         self._is_word_end[[number for token, number in tokens.items() if suffix and token.endswith(suffix)]] = True
-        self._known: dict[str, bytes] = {}
+        self._known = WordCache()
         self._by_words = list(self._encode_by_words(pa.array([_PROBE]))) == [self._ids(_PROBE).tobytes()]
 
     def _ids(self, text: str) -> np.ndarray:
@@ -70,21 +68,21 @@ class WordEncoder:
         ends = np.flatnonzero(self._is_word_end[ids]) + 1
         return _cut(ids, np.append(0, ends)) if len(ends) == len(words) else self._encode_any(words)
 
-    def _encode_by_words(self, texts: pa.Array) -> Iterable[bytes]:
-        if len(self._known) > CACHED_WORDS:
-            self._known.clear()
-        words = Words.split(texts)
-        halves = _folded(words.vocabulary).dictionary_encode()
-        parts = halves.dictionary.to_numpy(zero_copy_only=False)
-        new = list(filterfalse(self._known.__contains__, parts))
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        spellings, ids = words.to_numpy(zero_copy_only=False), {}
         for pick, encode in ((filter, self._encode_letters), (filterfalse, self._encode_any)):
-            picked = list(pick(str.isalpha, new))
+            picked = list(pick(str.isalpha, spellings))
             for start in range(0, len(picked), _WORDS_PER_CALL):
                 some = picked[start : start + _WORDS_PER_CALL]
-                self._known.update(zip(some, encode(some)))
-        of_halves = np.fromiter(map(self._known.get, parts), object, len(parts))[halves.indices.to_numpy()]
-        ids = (of_halves[::2] + of_halves[1::2])[words.ids]
-        return (b"".join(ids[start:end].tolist()) for start, end in zip(words.offsets, words.offsets[1:]))
+                ids.update(zip(some, encode(some)))
+        return pa.array(map(ids.get, spellings), pa.binary(), size=len(words))
+
+    def _encode_by_words(self, texts: pa.Array) -> Iterable[bytes]:
+        words = Words.split(texts)
+        halves = _folded(words.vocabulary).dictionary_encode()
+        of_halves = self._known.values_of(halves.dictionary, self._encode_words).take(halves.indices)
+        of_words = join_runs(of_halves, np.arange(0, len(of_halves) + 1, 2))
+        return join_runs(of_words.take(words.ids), words.offsets).to_numpy(zero_copy_only=False)
 
     def encode(self, texts: pa.Array) -> Iterable[bytes]:
         if self._by_words:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from pixeltwin.llm.texts import chunks, id_and_text, tokenizer_file
-from pixeltwin.llm.word_encoder import ID_BYTES, WordEncoder
+from pixeltwin.llm.word_encoder import ID_BYTES, worker_encoder
 from pixeltwin.operators.relational import union_all
 from pixeltwin.runtime import materialize
 
@@ -157,10 +157,9 @@ def pack_documents(
     end = end_id.to_bytes(ID_BYTES, "little")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packer, encoder = Packer(limits, 0, TaskContext.get().partitionId()), None
+        packer = Packer(limits, 0, TaskContext.get().partitionId())
         for chunk in chunks(batches):
-            encoder = encoder or WordEncoder(tokenizer_json)
-            for doc_id, ids in zip(chunk["doc_id"].to_pylist(), encoder.encode(chunk["text"])):
+            for doc_id, ids in zip(chunk["doc_id"].to_pylist(), worker_encoder(tokenizer_json).encode(chunk["text"])):
                 length = len(ids) // ID_BYTES + 1
                 packer.add(Piece(doc_id, 0, length, length, ids + end))
             yield packer.take_rows()

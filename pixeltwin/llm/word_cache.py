@@ -1,4 +1,4 @@
-"""Remember, within a task, what a costly function gave for the words of earlier chunks."""
+"""Remember what a costly function gave for the words of earlier chunks."""
 
 from collections.abc import Callable
 
@@ -31,6 +31,6 @@ class WordCache:
         if len(missing := np.flatnonzero(places < 0)):
             new = words.take(missing)
             places[missing] = len(self._words) + np.arange(len(new))
-            self._values = pa.concat_arrays([self._values, compute(new)])
-            self._words = pa.concat_arrays([self._words, new])
+            values = pa.concat_arrays([self._values, compute(new)])
+            self._words, self._values = pa.concat_arrays([self._words, new]), values
         return self._values.take(places)

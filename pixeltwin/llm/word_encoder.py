@@ -3,6 +3,7 @@
 import os
 import string
 from collections.abc import Iterable
+from functools import lru_cache
 from itertools import chain, filterfalse
 
 import numpy as np
@@ -88,3 +89,9 @@ class WordEncoder:
         if self._by_words:
             return self._encode_by_words(texts)
         return (self._ids(text).tobytes() for text in texts.to_pylist())
+
+
+@lru_cache(maxsize=1)
+def worker_encoder(tokenizer_json: str) -> WordEncoder:
+    """Return this process's encoder, so that a reused worker starts its next task with the words it knows."""
+    return WordEncoder(tokenizer_json)

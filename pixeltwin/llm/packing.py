@@ -21,8 +21,8 @@ from pixeltwin.llm.word_encoder import ID_BYTES, worker_encoder
 from pixeltwin.operators.relational import union_all
 from pixeltwin.runtime import materialize
 
-# One task merges the open windows of this many others.
-MERGE_FAN_IN = 64
+# One task merges up to this many open windows, though always those of at least two other tasks.
+MERGED_WINDOWS = 512
 
 _PIECES = pa.schema(
     dict.fromkeys(("doc_id", "start", "length", "doc_tokens"), pa.int64())
@@ -93,13 +93,13 @@ class Packer:
         else:
             insort(self._windows, (room - piece.length, sequence_id, pieces))
 
-    def hand_over(self) -> None:
-        """Emit the open windows as leftovers, for the next level to merge."""
+    def close(self, as_leftovers: bool) -> None:
+        """Emit the open windows: as leftovers for the next level to merge, or else for good."""
         for _, sequence_id, pieces in self._windows:
-            self._emit(sequence_id, pieces, self._task)
+            self._emit(sequence_id, pieces, self._task if as_leftovers else None)
 
-    def finish(self) -> None:
-        """Emit the open windows for good. Those with too much room are first poured end to end through one window."""
+    def consolidate(self) -> None:
+        """Leave at most one window open, by pouring those with too much room end to end through it."""
         windows, self._windows, self._limits = self._windows, [], self._limits._replace(open_windows=1)
         for room, sequence_id, pieces in windows:
             if room <= self._limits.max_padding:
@@ -107,28 +107,26 @@ class Packer:
                 continue
             for piece in pieces:
                 self._place(piece)
-        for _, sequence_id, pieces in self._windows:
-            self._emit(sequence_id, pieces)
 
     def take_rows(self) -> pa.RecordBatch:
         rows, self._rows = self._rows, []
         return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_PIECES)))
 
 
-def _merge_leftovers(pieces: DataFrame, limits: Limits, level: int, last: bool) -> DataFrame:
+def _merge_leftovers(pieces: DataFrame, limits: Limits, level: int, fan_in: int, n_mergers: int) -> DataFrame:
+    """Repack the leftovers of every ``fan_in`` tasks. Each merger leaves one window over, unless it is the only one."""
+
     def merge(key: tuple[pa.Scalar, ...], leftovers: pa.Table) -> pa.Table:
         packer = Packer(limits, level, key[0].as_py())
         longest_first = leftovers.sort_by([(name, "descending") for name in ("length", "doc_id", "start")])
         for fields in zip(*(longest_first[name].to_pylist() for name in Piece._fields)):
             packer.add(Piece(*fields))
-        if last:
-            packer.finish()
-        else:
-            packer.hand_over()
+        packer.consolidate()
+        packer.close(as_leftovers=n_mergers > 1)
         return pa.Table.from_batches([packer.take_rows()])
 
-    groups = pieces.where("leftover_of IS NOT NULL").groupBy(F.expr(f"leftover_of div {MERGE_FAN_IN}"))
-    return groups.applyInArrow(merge, pieces.schema)
+    leftovers = pieces.where("leftover_of IS NOT NULL").selectExpr("*", f"leftover_of div {fan_in} AS merger")
+    return leftovers.repartition(n_mergers, "merger").groupBy("merger").applyInArrow(merge, pieces.schema)
 
 
 def pack_documents(
@@ -163,15 +161,16 @@ def pack_documents(
                 length = len(ids) // ID_BYTES + 1
                 packer.add(Piece(doc_id, 0, length, length, ids + end))
             yield packer.take_rows()
-        packer.hand_over()
+        packer.close(as_leftovers=True)
         yield packer.take_rows()
 
     # Each level is checkpointed, so that a retried task cannot disagree with it about which pieces are left over.
     levels = [materialize(id_and_text(docs, id_col, text_col).mapInArrow(pack, from_arrow_schema(_PIECES))).rows]
-    n_tasks = levels[0].rdd.getNumPartitions()
+    n_tasks, windows_each = levels[0].rdd.getNumPartitions(), open_windows
     while len(levels) == 1 or n_tasks > 1:
-        n_tasks = ceil(n_tasks / MERGE_FAN_IN)
-        levels.append(materialize(_merge_leftovers(levels[-1], limits, len(levels), last=n_tasks <= 1)).rows)
+        fan_in = max(2, MERGED_WINDOWS // windows_each)
+        n_tasks, windows_each = max(1, ceil(n_tasks / fan_in)), 1
+        levels.append(materialize(_merge_leftovers(levels[-1], limits, len(levels), fan_in, n_tasks)).rows)
     return union_all(levels).where("leftover_of IS NULL").drop("leftover_of")
 
 

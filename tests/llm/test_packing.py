@@ -51,7 +51,7 @@ def test_every_id_lies_in_one_piece_of_a_nearly_full_sequence(spark, mixed_dir,
 
 @pytest.mark.parametrize("name", [WORD_BPE, "byte_bpe_50k.json"])
 def test_leftovers_merge_over_several_levels(spark, monkeypatch, name):
-    monkeypatch.setattr(packing, "MERGE_FAN_IN", 2)
+    monkeypatch.setattr(packing, "MERGED_WINDOWS", 2)
     rng = random.Random(1)
     texts = {n: "  ".join(prose(rng, rng.randint(0, 40))) for n in range(200)}
     pieces = pack_documents(documents(spark, texts.items(), 7), name, 2, capacity=64, open_windows=3, max_padding=2)
@@ -90,6 +90,20 @@ def test_the_tightest_window_takes_a_document_and_the_fullest_leaves():
     assert packer.take_rows().select(["doc_id", "offset"]).to_pydict() == {"doc_id": [1, 2], "offset": [0, 7]}
 
 
+@settings(max_examples=100, deadline=None, database=None, derandomize=True)
+@given(st.lists(st.integers(1, 50), max_size=60))
+def test_a_merger_leaves_at_most_one_window_over(lengths):
+    packer = Packer(Limits(capacity=20, open_windows=8, max_padding=1), level=1, task=0)
+    for doc_id, length in enumerate(lengths):
+        packer.add(Piece(doc_id, 0, length, length, bytes(4 * length)))
+    packer.consolidate()
+    packer.close(as_leftovers=True)
+    sequences = pa.table(packer.take_rows()).group_by(["sequence_id", "leftover_of"]).aggregate([("length", "sum")])
+    finished = [row["length_sum"] for row in sequences.to_pylist() if row["leftover_of"] is None]
+    assert set(finished) <= {19, 20} and len(sequences) <= len(finished) + 1
+    assert sum(sequences["length_sum"].to_pylist()) == sum(lengths)
+
+
 @pytest.mark.parametrize(("n_rows", "expected"), [(0, []), (3, [[2, 2, 2, 9, 9, 9, 9, 9]]), (4, [[2, 2, 2, 2]])])
 def test_null_and_repeated_rows_are_packed_and_padded(spark, n_rows, expected):
     pieces = pack_documents(documents(spark, [(None, None)] * n_rows), WORD_BPE, 2, capacity=8)

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from pixeltwin.llm import toxicity_voters as voters
 from pixeltwin.llm.label_model import LabelModel, fit_label_model
+from pixeltwin.llm.near_dedup import near_duplicate_classes
+from pixeltwin.llm.sieve import Sieve
 from pixeltwin.llm.texts import chunks, id_and_text
 from pixeltwin.llm.toxicity_voters import PROFILE_SCHEMA, VOTERS, Profiles
 from pixeltwin.operators.relational import aggregate
@@ -24,6 +26,9 @@ from pixeltwin.runtime import materialize
 # A term has to be this many times more present in toxic texts than in clean ones to speak for toxicity.
 LEAST_ENRICHMENT = 12
 
+# It also has to recur: one toxic text alone does not tell its abuse from its other rare words.
+LEAST_TOXIC_TEXTS = 2
+
 # Inside long runs of letters, which are no words, only stems are worth keeping.
 _LONGEST_TERM = 40
 _DESCENT_STEPS = 400
@@ -73,25 +78,35 @@ class ToxicityModel(NamedTuple):
         return _probabilities(_features(Profiles.of_texts(texts, self.vocabulary), self.lexicons), self.weights)
 
 
-def _examples(known: DataFrame, per_class: int) -> DataFrame:
-    """Return ``(doc_id, weight)`` for at most ``per_class`` ids of each label. Clean ones weigh against a term."""
+def _with_originals(labelled: DataFrame) -> DataFrame:
+    """Return ``(draw, label, original)``. Near copies with the same label share the draw of one as their original."""
+    classes = near_duplicate_classes(labelled, "draw").selectExpr("doc_id AS draw", "class_id")
+    members, n_members = materialize(labelled.select("draw", "label").join(classes, "draw"))
+    originals = aggregate(members, ["class_id", "label"], "min(draw) AS original")
+    return materialize(lookup(members, originals, ["class_id", "label"], largest=n_members).drop("class_id")).rows
+
+
+def _examples(originals: DataFrame, per_class: int) -> DataFrame:
+    """Return ``(draw, label, weight)`` for at most ``per_class`` texts a label. Clean ones weigh against a term."""
     toxic, clean = (
-        known.where(f"label = {label}").orderBy(F.xxhash64("doc_id")).limit(per_class).toArrow()["doc_id"].to_numpy()
+        originals.where(f"label = {label}").select("draw", "label").orderBy(F.xxhash64("draw")).limit(per_class)
         for label in (1, 0)
     )
+    toxic, clean = toxic.toArrow(), clean.toArrow()
     weights = np.repeat([1, -LEAST_ENRICHMENT * len(toxic) / max(1, len(clean))], [len(toxic), len(clean)])
-    return known.sparkSession.createDataFrame(pa.table({"doc_id": np.concatenate([toxic, clean]), "weight": weights}))
+    return originals.sparkSession.createDataFrame(pa.concat_tables([toxic, clean]).append_column("weight", [weights]))
 
 
-def _vocabulary(examples: DataFrame, max_terms: int) -> pa.Array:
-    """Return the stock terms, and those that are most present in the toxic examples rather than the clean."""
+def _vocabulary(examples: DataFrame) -> pa.Array:
+    """Return the stock terms, and every term that recurs in the toxic examples and is enriched there."""
 
     def presence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (voters.term_presence(chunk["text"], chunk["weight"].to_numpy()) for chunk in chunks(batches))
 
-    terms = examples.mapInArrow(presence, "term string, presence double").where(f"length(term) <= {_LONGEST_TERM}")
-    terms = aggregate(terms, ["term"], "round(sum(presence), 6) AS presence").where("presence > 0")
-    found = terms.orderBy(F.desc("presence"), "term").limit(max_terms).toArrow()["term"].to_pylist()
+    terms = examples.mapInArrow(presence, "term string, presence double, n_toxic long")
+    terms = terms.where(f"length(term) <= {_LONGEST_TERM}")
+    terms = aggregate(terms, ["term"], "round(sum(presence), 6) AS presence", "sum(n_toxic) AS n_toxic")
+    found = terms.where(f"presence > 0 AND n_toxic >= {LEAST_TOXIC_TEXTS}").select("term").toArrow()["term"].to_pylist()
     return pa.array(sorted({*found, *" ".join(voters.LEXICONS.values()).split()}))
 
 
@@ -117,39 +132,43 @@ def train_toxicity_model(
     text_col: str = "text",
     label_col: str = "toxic",
     max_examples: int = 30_000,
-    max_terms: int = 2_000,
 ) -> ToxicityModel:
     """Fit a model to ``docs``. ``labels``, if given, marks some of them by ``id_col`` as toxic (1) or clean (0).
 
-    The label model sees the votes on all documents. Lexicons are induced from at most ``max_examples`` labelled
-    documents, half of each class, and the classifier is fitted on as many with posterior labels; each is reduced to
-    its counts of at most ``max_terms`` terms. Null labels and null ids say nothing, and an id that is labelled both
-    ways counts as toxic.
+    Copies and near copies that have the same label count as one document throughout. The label model sees the votes
+    on all documents. Lexicons are induced from at most ``max_examples`` labelled documents, half of each class, and
+    the classifier is fitted on as many with posterior labels. Both see every term that is enriched in several toxic
+    examples, however many there are. Null labels and null ids say nothing, and an id that is labelled both ways
+    counts as toxic.
     """
-    texts = id_and_text(docs, id_col, text_col)
+    texts = id_and_text(docs, id_col, text_col).withColumn("draw", F.xxhash64("text"))
     if labels is None:
         labels = docs.sparkSession.range(0).select(F.col("id").alias(id_col), F.lit(0).alias(label_col))
     known = labels.select(F.col(id_col).cast("long").alias("doc_id"), (F.col(label_col).cast("int") > 0).alias("toxic"))
     known = materialize(aggregate(known.dropna(), ["doc_id"], "double(max(toxic)) AS label")).rows
-    examples = F.broadcast(_examples(known, max_examples // 2))
-    vocabulary = _vocabulary(texts.join(examples, "doc_id"), max_terms)
+    labelled = lookup(Sieve(known, "doc_id").possible(texts), known, ["doc_id"])
+    labelled = materialize(labelled.drop("doc_id").dropDuplicates(["draw", "label"])).rows
+    members = _with_originals(labelled)
+    examples = F.broadcast(_examples(members.where("draw = original"), max_examples // 2))
+    vocabulary = _vocabulary(labelled.join(examples, ["draw", "label"]))
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
             carried = {name: chunk[name] for name in ("doc_id", "draw")}
             yield pa.record_batch(carried | Profiles.of_texts(chunk["text"], vocabulary).columns())
 
-    drawn = texts.withColumn("draw", F.xxhash64("text"))
-    profiles, n_rows = materialize(drawn.mapInArrow(profile, f"doc_id long, draw long, {PROFILE_SCHEMA}"))
+    profiles, n_rows = materialize(texts.mapInArrow(profile, f"doc_id long, draw long, {PROFILE_SCHEMA}"))
 
     def sample(rows: DataFrame, extra: str) -> pa.Table:
         """Collect distinct texts, so that copies take one place."""
         return rows.drop("doc_id").dropDuplicates(["draw", extra]).orderBy("draw", extra).limit(max_examples).toArrow()
 
-    labelled = sample(profiles.join(examples, "doc_id"), "weight")
-    example_weights = labelled["weight"].to_numpy()
-    lexicons = voters.induce_lexicons(vocabulary.to_pylist(), Profiles.of_table(labelled), example_weights)
+    shown = sample(profiles.join(examples, "draw"), "weight")
+    lexicons = voters.induce_lexicons(vocabulary.to_pylist(), Profiles.of_table(shown), shown["weight"].to_numpy())
     profiles = lookup(profiles, known, ["doc_id"], "left", n_rows)
+    originals = profiles.where("label IS NOT NULL").dropDuplicates(["draw", "label"])
+    originals = originals.join(members.where("draw = original"), ["draw", "label"], "left_semi")
+    profiles = profiles.where("label IS NULL").unionByName(originals)
     label_model = _fit_to_all_votes(profiles, lexicons)
 
     training = sample(profiles, "label")

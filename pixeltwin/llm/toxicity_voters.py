@@ -102,16 +102,24 @@ class Profiles(NamedTuple):
 
 
 def term_presence(texts: pa.Array, weights: np.ndarray) -> pa.RecordBatch:
-    """Return, for every term of some texts, the weighted sum of how present it is in each, from 0 to 1."""
-    words, terms, sums = _letter_runs(texts), [], []
+    """Return, for every term of some texts, the weighted sum of how present it is in each, from 0 to 1.
+
+    ``n_toxic`` is the number of texts with a positive weight that use the term.
+    """
+    words, terms, sums, n_toxic = _letter_runs(texts), [], [], []
     cells, counts = np.unique(words.ids.astype(np.int64) * len(texts) + words.rows, return_counts=True)
     word_ids, rows = np.divmod(cells, len(texts))
     by_word = np.bincount(word_ids, weights[rows] * -np.expm1(-counts / words.lengths[rows] / DENSE))
+    toxic = weights[rows] > 0
     for spelling in _spellings(words.vocabulary):
         encoded = spelling.dictionary_encode("encode")
+        term_ids = encoded.indices.to_numpy().astype(np.int64)
+        uses = np.unique(term_ids[word_ids[toxic]] * len(texts) + rows[toxic])
         terms.append(encoded.dictionary)
-        sums.append(np.bincount(encoded.indices.to_numpy(), by_word).astype(np.float64))
-    return pa.record_batch({"term": pa.concat_arrays(terms), "presence": np.concatenate(sums)}).drop_null()
+        sums.append(np.bincount(term_ids, by_word).astype(np.float64))
+        n_toxic.append(np.bincount(uses // len(texts), minlength=len(encoded.dictionary)))
+    columns = {"term": pa.concat_arrays(terms), "presence": np.concatenate(sums), "n_toxic": np.concatenate(n_toxic)}
+    return pa.record_batch(columns).drop_null()
 
 
 def induce_lexicons(

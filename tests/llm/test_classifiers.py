@@ -67,6 +67,35 @@ def test_held_out_toxic_documents_are_found(spark, sample_data):
     assert precision >= 0.95 and recall >= 0.9
 
 
+@pytest.mark.parametrize("ending", ["''", "concat(' ', id)"], ids=["copies", "near_copies"])
+def test_a_much_copied_toxic_text_does_not_hide_other_abuse(spark, sample_data, ending):
+    docs, labels = (queries.read_corpus_table(spark, str(sample_data / "sf0.1"), t) for t in ("documents", "labels"))
+    rows = docs.join(labels, "doc_id")
+    training, held_out = rows.where("doc_id % 3 != 1"), rows.where("doc_id % 3 = 1")
+    longest = training.where("toxic = 1 AND lang = 'es'").orderBy(F.desc("n_chars"), "doc_id").first().text
+    text = F.concat(F.lit(longest), F.expr(ending)).alias("text")
+    crowd = spark.range(training.count() // 2).select(F.expr("-1 - id AS doc_id"), text, F.lit(1).alias("toxic"))
+    model = train_toxicity_model(
+        docs.select("doc_id", "text").union(crowd.drop("toxic")),
+        training.select("doc_id", "toxic").union(crowd.drop("text")),
+    )
+    answers = score_toxicity(held_out, model).join(labels, "doc_id").selectExpr("toxic", "int(score >= 0.7) AS flagged")
+    measures = "sum(toxic * flagged) / greatest(1, sum(flagged))", "sum(toxic * flagged) / sum(toxic)"
+    precision, recall = answers.selectExpr(*measures).first()
+    assert precision >= 0.95 and recall >= 0.9, (precision, recall)
+
+
+def test_every_term_that_recurs_in_different_toxic_texts_is_kept(spark):
+    rng = random.Random(1)
+    abuse, filler = prose(rng, 3_000, "qrstuv"), " ".join(prose(rng, 200, "wxyz"))
+    toxic = [" ".join(abuse[start::step]) for step in (20, 21) for start in range(step)]
+    toxic += [f"{filler} {n // 2}" for n in range(10)]
+    docs = documents(spark, enumerate(toxic + [" ".join(prose(rng, 80)) for _ in range(100)]))
+    model = train_toxicity_model(docs, docs.selectExpr("doc_id", f"int(doc_id < {len(toxic)}) AS toxic"))
+    vocabulary = set(model.vocabulary.to_pylist())
+    assert not set(abuse) - vocabulary and not vocabulary & set(filler.split())
+
+
 def test_toxicity_is_learned_without_any_label(spark):
     rng, insults = random.Random(1), "idiot moron stupid pathetic scum trash".split()
     rows = [(n, " ".join(prose(rng, 80) + rng.sample(insults, 3 * (n % 8 == 0)))) for n in range(400)]

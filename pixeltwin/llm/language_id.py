@@ -13,9 +13,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pixeltwin.llm.arrays import mix, offsets_of, owners
-from pixeltwin.llm.texts import Words, chunk_bounds, id_and_text, whole_text
+from pixeltwin.llm.arrays import as_lists, flat_lists, mix, offsets_of, owners, ranges
+from pixeltwin.llm.texts import Words, chunk_bounds, chunks, id_and_text, whole_text
 from pixeltwin.operators.relational import aggregate
+from pixeltwin.runtime import materialize
 
 UNDETERMINED = "und"
 GRAM_SIZES = (2, 3, 4, 5)
@@ -60,7 +61,7 @@ class LanguageIdentifier(NamedTuple):
     output: np.ndarray
     threshold: float
 
-    def _probabilities(self, texts: pa.Array) -> np.ndarray:
+    def _logits(self, texts: pa.Array) -> np.ndarray:
         words = Words.split(texts)
         n_words, rows = len(words.vocabulary), words.rows
         word_sums = np.zeros((len(self.embeddings) + 1, n_words))
@@ -69,13 +70,13 @@ class LanguageIdentifier(NamedTuple):
             for sums, dimension in zip(word_sums, self.embeddings):
                 sums += np.bincount(source, dimension[buckets], n_words)
         text_sums = np.stack([np.bincount(rows, sums[words.ids], len(texts)) for sums in word_sums], axis=1)
-        return _softmax(text_sums[:, :-1] / np.maximum(text_sums[:, -1:], 1) @ self.output)
+        return text_sums[:, :-1] / np.maximum(text_sums[:, -1:], 1) @ self.output
 
     def _predict(self, texts: pa.Array) -> pa.StructArray:
         has_letter = pc.match_substring_regex(texts, r"\p{L}").to_numpy(zero_copy_only=False)
         best, scores = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
         if self.languages and len(texts):
-            probabilities = np.concatenate([self._probabilities(texts.slice(*run)) for run in chunk_bounds(texts)])
+            probabilities = _softmax(np.concatenate([self._logits(texts.slice(*run)) for run in chunk_bounds(texts)]))
             best = np.where(has_letter, probabilities.argmax(axis=1), best)
             scores = np.where(has_letter, probabilities.max(axis=1), scores)
         names = pa.array([*self.languages, UNDETERMINED]).take(best)
@@ -96,34 +97,61 @@ class LanguageIdentifier(NamedTuple):
         return F.arrow_udf(predict, "lang_pred string, score double, rejected boolean")(whole_text(text))
 
 
-class _Examples:
-    """The n-gram buckets of labelled excerpts, from which windows of all lengths are drawn."""
+def _text_buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Return the n-gram buckets of some texts, word after word, and the offsets of the texts among them."""
+    words = Words.split(texts)
+    source, found = map(np.concatenate, zip(*_subwords(words.vocabulary)))
+    per_word = np.bincount(source, minlength=len(words.vocabulary))
+    places = ranges(offsets_of(per_word)[words.ids], per_word[words.ids])
+    return found[np.argsort(source, kind="stable")][places], offsets_of(per_word[words.ids])[words.offsets]
 
-    def __init__(self, excerpts: pa.Array):
-        buckets, lengths = [], []
-        for run in chunk_bounds(excerpts, 1 << 18):
-            words = Words.split(excerpts.slice(*run))
-            source, found = map(np.concatenate, zip(*_subwords(words.vocabulary.take(words.ids))))
-            buckets.append(found[np.argsort(source, kind="stable")])
-            lengths.append(np.bincount(words.rows[source], minlength=run[1]))
-        self.buckets, self.lengths = np.concatenate(buckets), np.concatenate(lengths)
-        self.starts = offsets_of(self.lengths)
 
-    def windows(self, rows: np.ndarray, random: np.random.Generator) -> np.ndarray:
-        """Return a matrix with a window of each example: anything from one word's n-grams to a few hundred."""
-        steps = random.integers(self.lengths[rows])[:, None] + np.arange(round(2 ** random.uniform(4, 8)))
-        return self.buckets[self.starts[rows, None] + steps % self.lengths[rows, None]]
+def _windows(sample: DataFrame, batches: np.ndarray, random: np.random.Generator) -> list[np.ndarray]:
+    """Return, for each batch of rows, a matrix with a window of each: from one word's n-grams to a few hundred.
+
+    A window starts anywhere in its text. Tasks cut them out, so no text is collected.
+    """
+    rows, shares = batches.ravel(), random.random(batches.size)
+    widths = np.repeat(np.rint(2 ** random.uniform(4, 8, len(batches))).astype(np.int64), _BATCH)
+
+    def cut(texts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(texts, 1 << 19):
+            buckets, offsets = _text_buckets(chunk["text"])
+            local = pc.index_in(rows, chunk["row"]).fill_null(-1).to_numpy()
+            slots = np.flatnonzero(local >= 0)
+            lengths, bounds = np.diff(offsets), offsets_of(widths[slots])
+            steps = ranges((shares[slots] * lengths[local[slots]]).astype(np.int64), widths[slots])
+            own = local[slots][owners(bounds)]
+            windows = as_lists(buckets[offsets[own] + steps % lengths[own]], bounds)
+            yield pa.record_batch({"slot": slots, "window": windows})
+
+    found = sample.mapInArrow(cut, "slot long, window array<int>").toArrow().sort_by("slot")
+    buckets, offsets = flat_lists(found["window"].combine_chunks())
+    return [batch.reshape(_BATCH, -1).copy() for batch in np.split(buckets.to_numpy(), offsets[_BATCH:-1:_BATCH])]
+
+
+def _whole_text_logits(sample: DataFrame, rows: np.ndarray, model: LanguageIdentifier) -> np.ndarray:
+    """Return the logits of some rows of the sample, in ascending order of row, from all the words of each."""
+
+    def measure(texts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(texts):
+            logits = as_lists(model._logits(chunk["text"]).ravel(), np.arange(len(chunk) + 1) * len(model.languages))
+            yield pa.record_batch({"row": chunk["row"], "logits": logits})
+
+    wanted = sample.join(F.broadcast(sample.sparkSession.createDataFrame(pa.table({"row": rows}))), "row")
+    found = wanted.mapInArrow(measure, "row long, logits array<double>").toArrow().sort_by("row")
+    return found["logits"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
 
 
 def _descend(
-    examples: _Examples, rows: np.ndarray, targets: np.ndarray, dimensions: int, steps: int, random: np.random.Generator
+    sample: DataFrame, rows: np.ndarray, targets: np.ndarray, dimensions: int, steps: int, random: np.random.Generator
 ) -> tuple[np.ndarray, np.ndarray]:
     """Minimise cross-entropy by stochastic gradient descent, at a rate that falls linearly to zero."""
     embeddings = np.zeros((1 << BUCKET_BITS, dimensions), np.float32)
     output = random.normal(0, dimensions**-0.5, (dimensions, targets.shape[1])).astype(np.float32)
-    for rate in np.linspace(1, 0, steps, endpoint=False, dtype=np.float32):
-        batch = random.choice(rows, _BATCH)
-        windows, wanted, noise = examples.windows(batch, random), targets[batch], random.random(_BATCH) < _NOISE_SHARE
+    batches, rates = random.choice(rows, (steps, _BATCH)), np.linspace(1, 0, steps, endpoint=False, dtype=np.float32)
+    for rate, batch, windows in zip(rates, batches, _windows(sample, batches, random)):
+        wanted, noise = targets[batch], random.random(_BATCH) < _NOISE_SHARE
         windows[noise] = random.integers(len(embeddings), size=windows[noise].shape)
         wanted[noise] = 1 / targets.shape[1]
         hidden = embeddings[windows].mean(axis=1)
@@ -141,6 +169,11 @@ def _calibrate(logits: np.ndarray, truth: np.ndarray, precision: float) -> tuple
     A language that is not likelier than all the others together is always rejected.
     """
     rows, temperatures = np.arange(len(truth)), np.geomspace(0.5, 4, 25)
+    # Words that all languages share dilute a whole text's logits, so these may need more sharpening. If every answer
+    # is right the loss has no minimum, so it stops at the confidence that so many answers support (Laplace's rule).
+    supported = (len(truth) + 1) / (len(truth) + 2)
+    sharper = [lower for lower in temperatures[:-1] / 8 if _softmax(logits / lower).max(axis=1).mean() <= supported]
+    temperatures = [*sharper, *temperatures]
     losses = [-np.log(_softmax(logits / temperature)[rows, truth] + 1e-12).mean() for temperature in temperatures]
     temperature = float(temperatures[np.argmin(losses)])
     scores = _softmax(logits / temperature).max(axis=1)
@@ -150,18 +183,22 @@ def _calibrate(logits: np.ndarray, truth: np.ndarray, precision: float) -> tuple
     return temperature, max(0.5, float(scores[order[precise[-1]]]) if needs_cut else 0)
 
 
-def _sample(labelled: DataFrame, max_examples: int, excerpt_characters: int, seed: int) -> pa.Table:
-    """Collect distinct excerpts, in equal numbers per language where there are enough. Texts decide, not ids."""
+def _sample(labelled: DataFrame, max_examples: int, seed: int) -> tuple[DataFrame, list[str]]:
+    """Return distinct whole texts as ``(row, text)``, and the language of each row.
+
+    Languages have equal numbers where there are enough. Texts decide, not ids.
+    """
     sizes = aggregate(labelled, ["lang"], "count(*) AS n").limit(MAX_LANGUAGES + 1).toArrow()
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"more than {MAX_LANGUAGES} languages; is this the right column?")
     draw = f"pmod(xxhash64(text, {seed}), {1 << 40})"
     drawn = labelled.join(F.broadcast(labelled.sparkSession.createDataFrame(sizes)), "lang")
     drawn = drawn.where(f"{draw} / {1 << 40} * n < {max_examples / max(1, len(sizes))}")
-    start = f"1 + int(pmod(xxhash64(text), greatest(1, length(text) - {excerpt_characters})))"
-    excerpts = drawn.selectExpr("lang", f"substring(text, {start}, {excerpt_characters}) AS text").distinct()
-    excerpts = excerpts.where(F.col("text").rlike(r"\p{L}"))
-    return excerpts.orderBy(F.xxhash64("text"), "lang").limit(max_examples).toArrow()
+    drawn = drawn.where(F.col("text").rlike(r"\p{L}")).selectExpr("xxhash64(text) AS key", "lang", "text")
+    drawn = materialize(drawn.dropDuplicates(["key", "lang"])).rows
+    chosen = drawn.select("key", "lang").orderBy("key", "lang").limit(max_examples).toArrow()
+    numbered = labelled.sparkSession.createDataFrame(chosen.append_column("row", [np.arange(len(chosen))]))
+    return drawn.join(F.broadcast(numbered), ["key", "lang"]).select("row", "text"), chosen["lang"].to_pylist()
 
 
 def train_language_identifier(
@@ -169,7 +206,6 @@ def train_language_identifier(
     text_col: str = "text",
     lang_col: str = "lang",
     max_examples: int = 12_000,
-    excerpt_characters: int = 400,
     dimensions: int = 16,
     epochs: int = 10,
     precision: float = 0.95,
@@ -177,30 +213,30 @@ def train_language_identifier(
 ) -> LanguageIdentifier:
     """Fit a model on the rows whose language is not null.
 
-    The sample is at most ``max_examples`` excerpts of ``excerpt_characters``, each from a random place in its text.
-    A fifth of it is kept back to calibrate the scores, and to set the threshold of rejection so that accepted
-    answers on short snippets have the given ``precision``.
+    The sample is at most ``max_examples`` whole texts, and training draws its windows from anywhere in them. A fifth
+    of the texts are kept back to calibrate the scores, and to set the threshold of rejection so that accepted
+    answers on whole texts have the given ``precision``.
     """
     labelled = docs.select(whole_text(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang"))
-    sample = _sample(labelled.where("lang IS NOT NULL"), max_examples, excerpt_characters, seed)
-    if not len(sample):
+    sample, labels = _sample(labelled.where("lang IS NOT NULL"), max_examples, seed)
+    if not labels:
         return LanguageIdentifier((), np.zeros((0, 0)), np.zeros((0, 0)), 0.0)
-    languages, first, truth = np.unique(sample["lang"].to_pylist(), return_index=True, return_inverse=True)
-    examples, random = _Examples(sample["text"].combine_chunks()), np.random.default_rng(seed)
+    languages, first, truth = np.unique(labels, return_index=True, return_inverse=True)
+    random = np.random.default_rng(seed)
     kept_back = random.random(len(truth)) < _CALIBRATION_SHARE
     kept_back[first] = False
 
     targets, steps = np.eye(len(languages), dtype=np.float32)[truth], max(_LEAST_STEPS, epochs * len(truth) // _BATCH)
-    embeddings, output = _descend(examples, np.flatnonzero(~kept_back), targets, dimensions, steps, random)
-    temperature, threshold = 1.0, 0.5
-    if kept_back.any():
-        batches = random.choice(np.flatnonzero(kept_back), (256, _BATCH))
-        hidden = np.concatenate([embeddings[examples.windows(batch, random)].mean(axis=1) for batch in batches])
-        temperature, threshold = _calibrate(hidden @ output, truth[batches.ravel()], precision)
+    embeddings, output = _descend(sample, np.flatnonzero(~kept_back), targets, dimensions, steps, random)
 
     # With fewer languages than dimensions, only as many directions reach the softmax. Tasks get just those.
-    directions, output = np.linalg.qr(output / temperature)
-    return LanguageIdentifier(tuple(languages.tolist()), (embeddings @ directions).T.copy(), output, threshold)
+    directions, output = np.linalg.qr(output)
+    model = LanguageIdentifier(tuple(languages.tolist()), (embeddings @ directions).T.copy(), output, 0.5)
+    if not kept_back.any():
+        return model
+    logits = _whole_text_logits(sample, np.flatnonzero(kept_back), model)
+    temperature, threshold = _calibrate(logits, truth[kept_back], precision)
+    return model._replace(output=output / temperature, threshold=threshold)
 
 
 def identify_languages(

@@ -38,6 +38,17 @@ def test_language_scores_are_calibrated_and_foreign_scripts_rejected(spark, samp
     assert kept.dtypes == mixed.dtypes and tuples(kept.select("doc_id")) == [(None,), (None,)]
 
 
+def test_languages_are_learned_and_calibrated_on_whole_texts(spark):
+    rng, alphabets = random.Random(1), {"xx": "abcdef", "yy": "ghijkl"}
+    boilerplate = prose(rng, 300, "mnopqrstuv")
+    texts = [(" ".join(boilerplate + prose(rng, 100, alphabets[lang])), lang) for lang in [*alphabets] * 200]
+    docs = documents(spark, [(n, *row) for n, row in enumerate(texts)])
+    model = train_language_identifier(docs.where("doc_id < 300"))
+    answers = identify_languages(docs.where("doc_id >= 300"), model).collect()
+    assert all(row.lang_pred == texts[row.doc_id][1] for row in answers)
+    assert sum(row.rejected for row in answers) == 0 and np.mean([row.score for row in answers]) >= 0.94
+
+
 @pytest.mark.parametrize(("lang", "expected"), [(None, "und"), ("xx", "xx")])
 def test_one_language_or_none_to_learn_from(spark, lang, expected):
     docs = documents(spark, [(1, "some words", lang), (2, "", lang)])

@@ -42,7 +42,7 @@ class Best(NamedTuple):
 
 def _shared_keys(probe_keys: DataFrame, more_than: int) -> Counted:
     keys, n_keys = materialize(aggregate(probe_keys, ["key"], "count(*) AS n").where(f"n > {more_than}"))
-    return Counted(keys.hint("broadcast") if n_keys <= BROADCAST_CROWD_KEYS else keys, n_keys)
+    return Counted(keys.hint("broadcast" if n_keys <= BROADCAST_CROWD_KEYS else "merge"), n_keys)
 
 
 def _words(table: pa.Table) -> np.ndarray:
@@ -98,20 +98,22 @@ def settle_crowds(
         return [], probe_keys
     if not (crowded := _shared_keys(probe_keys.rows, CROWD_PROBES)).n_rows:
         return [], probe_keys
-    members = probe_keys.rows.join(crowded.rows, "key").select("hash_id").distinct()
+    # Spark takes a table of keys to be as small as its hashes, and would broadcast it unless told how to join.
+    members = probe_keys.rows.join(crowded.rows, "key").select("hash_id").distinct().hint("merge")
     keys = _shared_keys(probe_keys.rows.join(members, "hash_id"), 1)
 
     asking = probe_keys.rows.join(keys.rows, "key").selectExpr("key", "n", "hash_id", f"{reach} AS reach")
-    asking = asking.join(probes.rows.select("hash_id", "words").distinct(), "hash_id")
+    asking = asking.join(probes.rows.select("hash_id", "words").distinct().hint("merge"), "hash_id")
     stored = pruned(corpus_keys, keys, "key").join(keys.rows, "key").select("key", "n", "hash_id").distinct()
     ranking = f"{best.order} AS tie", f"xxhash64(key, {best.per or 0}) AS contest"
-    stored = materialize(stored.join(corpus.rows, "hash_id").selectExpr("key", "n", "hash_id", "words", *ranking))
+    stored = stored.join(corpus.rows.hint("merge"), "hash_id")
+    stored = materialize(stored.selectExpr("key", "n", "hash_id", "words", *ranking))
 
     found = []
     if best.k == 1 and not best.per:
         # Nothing can beat a probe's own hash.
         identity = ["hash_id", "words"]
-        known = stored.rows.select(*identity).distinct()
+        known = stored.rows.select(*identity).distinct().hint("merge")
         found.append(asking.join(known, identity).selectExpr("hash_id AS probe_hash_id", "hash_id"))
         asking = asking.join(known, identity, "left_anti")
     found.append(_in_tiles(materialize(asking), stored, best.k))

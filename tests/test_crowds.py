@@ -1,11 +1,13 @@
 """Nearest and top-k searches in which both sides hold a crowd of different near-copies of one picture."""
 
 import random
+import re
 
 import numpy as np
 import pytest
 
 from pixeltwin.operators import crowds
+from pixeltwin.operators.hash_keys import Hashes, own_keys
 from pixeltwin.operators.pruning import once_per
 from pixeltwin.operators.search import best_matches, nearest_urls, search_summary
 from tests.datasets import flipped
@@ -64,3 +66,10 @@ def test_short_hashes_are_counted_without_shuffling_their_pairs(spark):
 def test_only_repeated_rows_are_shuffled_whole(spark):
     distinct = once_per(spark.range(1_000).selectExpr("least(id, 989) AS url", "'pixels' AS payload"), "url")
     assert shuffled_rows(spark, distinct.collect) <= 11 and distinct.count() == 990
+
+
+def test_only_counted_keys_are_broadcast_however_small_spark_takes_the_tables(spark, checkpointed_plans):
+    probes, corpus = (Hashes.distinct(table) for table in tables(spark, crowd(400, 1), crowd(400, 2)))
+    crowds.settle_crowds(probes, own_keys(probes, 10), corpus, own_keys(corpus, 10), 10, crowds.Best())
+    joins = re.findall(r"\) BroadcastHashJoin.*\nLeft keys \[\d+\]: \[(\w+)", "\n".join(checkpointed_plans))
+    assert set(joins) == {"key"}

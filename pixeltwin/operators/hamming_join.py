@@ -128,6 +128,17 @@ def within(probes: Hashes, corpus: Hashes, radius: int | None = None, best: Best
     return measured.where(f"distance <= least(probe_radius, {limit})" if own_radii else f"distance <= {limit}")
 
 
+def reachable(probes: Hashes, corpus: Hashes, radius: int) -> Hashes:
+    """Return corpus hashes that include all hits. A few probes rule out the rest of a large corpus in one scan."""
+    if not worth_pruning(corpus.n_rows, probes.n_rows):
+        return corpus
+    probe_keys, corpus_keys, _ = _keys(probes, corpus, min(radius, corpus.form.stored_size**2))
+    if probe_keys.n_rows > BROADCAST_KEYS:
+        return corpus
+    wanted = materialize(_candidates(corpus.form, probe_keys, corpus_keys, radius).select("hash_id").distinct())
+    return Hashes(*materialize(pruned(Counted(corpus.rows, corpus.n_rows), wanted, "hash_id")), corpus.form)
+
+
 def weighted_hits(probes: Hashes, corpus: Hashes) -> DataFrame:
     """Return ``(probe_hash_id, probe_radius, probe_weight, weight)`` for the hits of unrounded, weighted hashes.
 

@@ -22,6 +22,9 @@ from pixeltwin.runtime import Counted, materialize, task_count
 KEY_COST = 12
 WIDE_CANDIDATE_COST = 100
 
+# The cost of taking a key to a tile in Python, relative to checking a one-word candidate there.
+TILE_KEY_COST = 500
+
 # Making more keys than the first number is worth spreading over tasks of at most the second.
 SPREAD_ABOVE_KEYS = 500_000
 KEYS_MADE_PER_TASK = 8_000_000
@@ -107,7 +110,9 @@ def searchable(rows: DataFrame, form: HashForm, wide_id: str = "xxhash64(words)"
     return rows.selectExpr("*", f"{fold('words', form.stored_size) if form.narrow else wide_id} AS hash_id")
 
 
-def _cheapest_depth(form: HashForm, radius: int, n_probes: int, n_hashes: int) -> tuple[float, int]:
+def _cheapest_depth(
+    form: HashForm, radius: int, n_probes: int, n_hashes: int, key_cost: int = KEY_COST
+) -> tuple[float, int]:
     """Return the cost and depth of the covering family that best balances keys against chance candidates."""
     candidate_cost = 1 if form.narrow else WIDE_CANDIDATE_COST
     options = []
@@ -115,7 +120,7 @@ def _cheapest_depth(form: HashForm, radius: int, n_probes: int, n_hashes: int) -
         n_masks, agreements = covering_size(len(form.positions), radius, depth)
         if n_masks > MAX_MASKS:
             break
-        cost = n_masks * (n_probes + n_hashes) * KEY_COST + agreements * n_probes * n_hashes * candidate_cost
+        cost = n_masks * (n_probes + n_hashes) * key_cost + agreements * n_probes * n_hashes * candidate_cost
         if depth == 0 or agreements < 1:
             options.append((cost, depth))
     # Comparing without a mask is the last resort, for radii so wide that no family rules anything out.
@@ -145,6 +150,13 @@ def index_tier(form: HashForm, radius: int, n_hashes: int) -> Tier:
     return choose_tiers(form, {radius: n_hashes}, n_hashes)[0]
 
 
+def tile_tier(form: HashForm, radius: int, n_probes: int, n_hashes: int) -> Tier:
+    """Return the masks for a search that compares its candidates in tiles."""
+    radius = max(0, min(radius, len(form.positions)))
+    _, depth = _cheapest_depth(form, radius, n_probes, n_hashes, TILE_KEY_COST)
+    return Tier(radius, covering_masks(form.positions, radius, depth))
+
+
 def _sampling_tier(hashes: Hashes, radius: int, recall: float) -> Tier | None:
     """Return masks that find a pair with the given chance, or None if an exact family costs no more."""
     n_bits = hashes.form.hash_size**2
@@ -161,11 +173,13 @@ def _mask_words(mask: int, n_words: int) -> list[int]:
     return [((mask >> 64 * i) + _WORD // 2) % _WORD - _WORD // 2 for i in reversed(range(n_words))]
 
 
-def mask_keys(rows: DataFrame, form: HashForm, tiers: Sequence[Tier], radius: str | None = None) -> DataFrame:
+def mask_keys(
+    rows: DataFrame, form: HashForm, tiers: Sequence[Tier], radius: str | None = None, keep: Sequence[str] = ()
+) -> DataFrame:
     """Return ``(key, hash_id)`` for every row and mask, and the hash's ``fold`` unless that is its id.
 
     Given an expression for each row's radius, rows use only their own tier and also return it as ``reach``.
-    Rows with a ``weight`` return that and the ``mask_no`` as well.
+    The columns to ``keep`` follow; by default, rows with a ``weight`` return that and the ``mask_no``.
     """
     words = ["hash_id"] if form.narrow else word_fields("words", form.hash_size)
     masks = [_mask_words(mask, len(words)) for tier in tiers for mask in tier.masks]
@@ -182,7 +196,8 @@ def mask_keys(rows: DataFrame, form: HashForm, tiers: Sequence[Tier], radius: st
         )
         keyed = keyed.where(f"CASE {' '.join(cases)} END")
     key = f"xxhash64(mask_no, {', '.join(f'{word} & mask[{i}]' for i, word in enumerate(words))}) AS key"
-    return keyed.selectExpr(key, "hash_id", *carried, *(["weight", "mask_no"] if "weight" in rows.columns else []))
+    keep = keep or (["weight", "mask_no"] if "weight" in rows.columns else [])
+    return keyed.selectExpr(key, "hash_id", *carried, *keep)
 
 
 def at_first_shared_key(tiers: Sequence[Tier]) -> str:
@@ -196,17 +211,33 @@ def at_first_shared_key(tiers: Sequence[Tier]) -> str:
     return f"CASE {' '.join(cases)} END"
 
 
-def counted_keys(hashes: Hashes, n_keys: int, tiers: Sequence[Tier], radius: str | None = None) -> Counted:
+def share_a_key(form: HashForm, tier: Tier) -> str:
+    """True where the wide hashes ``probe_words`` and ``words`` agree on any of the masks."""
+    words = list(zip(word_fields("probe_words", form.hash_size), word_fields("words", form.hash_size)))
+    masks = [_mask_words(mask, len(words)) for mask in tier.masks]
+    agree = " AND ".join(f"({ours} ^ {theirs}) & mask[{i}] = 0" for i, (ours, theirs) in enumerate(words))
+    return f"exists(from_json('{masks}', 'array<array<bigint>>'), mask -> {agree})"
+
+
+def counted_keys(
+    hashes: Hashes, n_keys: int, tiers: Sequence[Tier], radius: str | None = None, keep: Sequence[str] = ()
+) -> Counted:
     """Return ``mask_keys``. Hashes are small and sit in few partitions, so they are spread out if keys abound."""
     rows, spark = hashes.rows, hashes.rows.sparkSession
     if n_keys > max(SPREAD_ABOVE_KEYS, 4 * word_count(hashes.form.stored_size) * hashes.n_rows):
+        rows = rows.select([name for name in rows.columns if name in ("hash_id", "words", "radius", "weight", *keep)])
         rows = rows.repartition(task_count(spark, n_keys, KEYS_MADE_PER_TASK), "hash_id")
-    return Counted(mask_keys(rows, hashes.form, tiers, radius), n_keys)
+    return Counted(mask_keys(rows, hashes.form, tiers, radius, keep), n_keys)
 
 
-def own_keys(hashes: Hashes, radius: int, recall: float = 1.0) -> Counted:
-    """Return the keys for joining a table of hashes with itself."""
+def own_tier(hashes: Hashes, radius: int, recall: float = 1.0) -> Tier:
+    """Return the masks for joining a table of hashes with itself."""
     radius = max(0, min(radius, hashes.form.hash_size**2))
     tier = _sampling_tier(hashes, radius, recall) if recall < 1 else None
-    tier = tier or index_tier(hashes.form, radius, hashes.n_rows)
+    return tier or index_tier(hashes.form, radius, hashes.n_rows)
+
+
+def own_keys(hashes: Hashes, radius: int, recall: float = 1.0) -> Counted:
+    """Return the keys for joining a table of hashes with itself."""
+    tier = own_tier(hashes, radius, recall)
     return counted_keys(hashes, hashes.n_rows * len(tier.masks), [tier])

@@ -5,6 +5,7 @@ signature, so no physical step is ever partitioned by shard alone, and no search
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,11 +20,13 @@ from pixeltwin.functions.decimals import (
     nonzero_digits,
 )
 from pixeltwin.functions.hashes import DEFAULT_RADIUS, rounded_hex
-from pixeltwin.operators.crowds import Best
-from pixeltwin.operators.hamming_join import within
+from pixeltwin.operators.hamming_join import reachable
 from pixeltwin.operators.hash_keys import Hashes
+from pixeltwin.operators.hash_tiles import contenders, with_row_numbers
 from pixeltwin.operators.ordering import numbered
 from pixeltwin.operators.relational import aggregate, top_per
+from pixeltwin.operators.skew import fan_out, lookup
+from pixeltwin.runtime import Counted, in_parallel, materialize
 
 # The shard of all entries that are alone in their bucket, and how many hits a search keeps of each shard.
 POOL_SHARD = "0"
@@ -109,19 +112,44 @@ def shard_hashes(sharded: DataFrame, *measures: str) -> DataFrame:
     return hashes.withColumn("hash_hex", decimal_to_hex("dhash"))
 
 
+class ShardHits(NamedTuple):
+    """Hits as rows of ``(probe_row_no, row_no, distance, place)``, and the two tables that those numbers refer to.
+
+    Hits outnumber both tables, so hashes and urls, of hundreds of characters each, are joined to them last.
+    """
+
+    hits: DataFrame
+    probes: DataFrame
+    entries: Counted
+
+    def hand_out(self, askers: DataFrame, largest: int | None = None) -> DataFrame:
+        """Give each row with a ``hash_hex`` the hits of that hash, with the columns of their entries."""
+        probes = self.probes.selectExpr("hash_hex", "row_no AS probe_row_no")
+        askers = lookup(askers, probes, ["hash_hex"], largest=largest, hint="merge").drop("hash_hex")
+        hits = fan_out(askers, self.hits, ["probe_row_no"])
+        return lookup(hits, self.entries.rows, ["row_no"], largest=largest, hint="merge")
+
+
 def shard_hits(
     probes: Hashes, shards: Hashes, radius: int = DEFAULT_RADIUS, per_shard: int = HITS_PER_SHARD
-) -> DataFrame:
+) -> ShardHits:
     """Keep each shard's nearest entries for each probe, numbered by ``place``.
 
     Ties go by the decimal hash as text, and entries with the same hash each take a place.
     """
-    copies = f"explode(sequence(1L, least(n_entries, {per_shard}))) AS copy"
-    entries = within(probes, shards, radius, Best(per_shard, "dhash", per="shard")).selectExpr("*", copies)
-    return top_per(entries, ["probe_hash_hex", "shard"], ["distance", "dhash", "copy"], per_shard, "place")
+    asking, entries = in_parallel(
+        probes.rows.sparkSession,
+        lambda: with_row_numbers(probes),
+        lambda: with_row_numbers(reachable(probes, shards, radius), "dhash"),
+    )
+    copies = f"explode(sequence(1L, least(weight, {per_shard}))) AS copy"
+    found = contenders(asking, entries, radius, per_shard, "shard", "n_entries").selectExpr("*", copies)
+    kept = top_per(found, ["probe_row_no", "contest"], ["distance", "row_no", "copy"], per_shard, "place")
+    kept = materialize(kept.select("probe_row_no", "row_no", "distance", "place")).rows
+    return ShardHits(kept, asking.rows, Counted(entries.rows.drop("hash_hex", "words", "hash_id"), entries.n_rows))
 
 
-def merge_shards(hits: DataFrame, largest: int | None = None) -> DataFrame:
+def merge_shards(kept: ShardHits, largest: int | None = None) -> ShardHits:
     """Add ``rank`` over the kept hits of all shards, in the same order as within a shard."""
-    ranked = numbered(hits, ["probe_hash_hex"], ["distance", "dhash", "place"], "rank", largest=largest)
-    return ranked.selectExpr("int(rank) AS rank", "* EXCEPT (rank)")
+    ranked = numbered(kept.hits, ["probe_row_no"], ["distance", "row_no", "place"], "rank", largest=largest)
+    return kept._replace(hits=ranked.selectExpr("int(rank) AS rank", "* EXCEPT (rank)"))

@@ -1,12 +1,14 @@
 """Split hot keys over many tasks. Samples only decide how work is divided; no row is ever left out."""
 
 from collections.abc import Sequence
+from functools import partial
+from math import ceil
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pixeltwin.runtime import MAX_TASKS, input_bytes
+from pixeltwin.runtime import MAX_TASKS, in_parallel, input_bytes, materialize, task_count
 
 # One task handles this many rows of one key in well under a second.
 GROUP_ROWS = 50_000
@@ -18,6 +20,9 @@ SMALL_INPUT_BYTES = 4 << 20
 # further group holds less than one in this many rows, which is no more than a task's share in the widest stage.
 MAX_HOT_GROUPS = MAX_TASKS
 
+# Rows of either side per tile, where a join multiplies them. A task returns about one full tile.
+FAN_ROWS = 1_024
+
 _SAMPLES_PER_PIECE = 16
 
 # The digest of a group's key, and into how many pieces the group is cut.
@@ -80,14 +85,55 @@ def split_groups(
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", largest: int | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    largest: int | None = None,
+    hint: str | None = None,
 ) -> DataFrame:
     """Join rows, in which a key may be very frequent, to a table with few rows per key.
 
     Hot keys are salted. ``how`` is ``inner`` or any left join. ``largest`` bounds the rows per key, if known.
+    ``hint`` names the join strategy, for sides that may be far larger than Spark estimates.
     """
     pieces = hot_groups(rows, on) if may_be_hot(rows, largest) else {}
-    if not pieces:
-        return rows.join(table, list(on), how)
     rows, table, keys = split_groups(rows, table, on, pieces, {})
-    return rows.join(table, keys, how).drop("tile")
+    joined = rows.join(table.hint(hint) if hint else table, keys, how)
+    return joined.drop("tile") if pieces else joined
+
+
+def heavy_groups(left: DataFrame, right: DataFrame, on: Sequence[str]) -> dict[int, tuple[int, int]]:
+    """Return the digests of the keys that would join into many rows, heaviest first, with their rows on each side."""
+    digest = F.expr(f"{group_digest(on)} AS digest")
+    ours, theirs = (side.dropna(subset=list(on)).groupBy(digest).count() for side in (left, right))
+    sizes = ours.toDF("digest", "n_left").join(theirs.toDF("digest", "n_right").hint("merge"), "digest")
+    n_joined = F.expr("double(n_left) * n_right")
+    heavy = sizes.where(n_joined > GROUP_ROWS).orderBy(n_joined.desc()).limit(MAX_HOT_GROUPS)
+    return {row.digest: (row.n_left, row.n_right) for row in heavy.collect()}
+
+
+def fan_out(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows to a table when a key may be frequent in both. ``how`` is ``inner`` or ``left``.
+
+    Spark sizes a join's tasks by what they read, while such a key reads little and returns the product of its two
+    sides. Heavy keys are therefore cut into tiles, which get as many tasks as their results need.
+    """
+    if not may_be_hot(rows) and not may_be_hot(table):
+        return rows.join(table, list(on), how)
+    spark = rows.sparkSession
+    rows, table = (side.rows for side in in_parallel(spark, partial(materialize, rows), partial(materialize, table)))
+    if not (heavy := heavy_groups(rows, table, on)):
+        return rows.join(table.hint("merge"), list(on), how)
+    pieces = [{digest: ceil(sizes[side] / FAN_ROWS) for digest, sizes in heavy.items()} for side in (0, 1)]
+
+    def part(condition: str) -> list[DataFrame]:
+        return [with_pieces(side, on, pieces=pieces[0]).where(condition).drop("pieces") for side in (rows, table)]
+
+    light_rows, light_table = part("pieces IS NULL")
+    *sides, keys = split_groups(*part("pieces IS NOT NULL"), on, *pieces)
+    n_tasks = task_count(spark, sum(n_left * n_right for n_left, n_right in heavy.values()), FAN_ROWS**2)
+    heavy_rows, heavy_table = (side.repartition(n_tasks, *keys) for side in sides)
+    # With the table as the outer side its values come in runs, which compress well when they are written.
+    tiles = heavy_table.join(heavy_rows.hint("merge"), keys, "right" if how == "left" else how).drop("tile")
+    return light_rows.join(light_table.hint("merge"), list(on), how).unionByName(tiles)

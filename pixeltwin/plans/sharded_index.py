@@ -15,9 +15,9 @@ from pixeltwin.functions.urls import UPLOAD_PREFIX
 from pixeltwin.operators import shards
 from pixeltwin.operators.hash_keys import Hashes, HashForm, searchable
 from pixeltwin.operators.pictures import decimal_fingerprints
-from pixeltwin.operators.pruning import pruned, worth_pruning
+from pixeltwin.operators.pruning import pruned
 from pixeltwin.operators.relational import aggregate, last_per
-from pixeltwin.operators.search import hand_out, hashed_requests
+from pixeltwin.operators.search import hashed_requests
 from pixeltwin.operators.skew import lookup
 from pixeltwin.plans.full_index import hash_uploads
 from pixeltwin.runtime import Counted, in_parallel, materialize, spread
@@ -135,13 +135,10 @@ def upload_hits(
     """Rank the hits that the shards keep for rows of ``(upload_id, hash_hex)`` with rounded hashes."""
     probes = Hashes.distinct(asked.rows, hashes.form)
     kept = shards.shard_hits(probes, hashes, radius, per_shard)
-    kept = kept.select("probe_hash_hex", "shard", "place", "distance", "dhash")
-    if worth_pruning(hashes.n_rows, probes.n_rows):
-        kept, n_kept = materialize(kept)
-        urls = pruned(Counted(urls, hashes.n_rows), Counted(kept, n_kept), "dhash")
-    ranked = shards.merge_shards(kept, largest=per_shard * hashes.n_rows)
-    named = lookup(ranked, urls.select("dhash", "url"), ["dhash"], "left", per_shard * probes.n_rows)
-    hits = hand_out(asked.rows, named, largest=asked.n_rows)
+    ranked = shards.merge_shards(kept, largest=per_shard * kept.entries.n_rows)
+    urls = pruned(Counted(urls, hashes.n_rows), kept.entries, "dhash").select("dhash", "url")
+    named = kept.entries._replace(rows=kept.entries.rows.join(urls.hint("merge"), "dhash", "left"))
+    hits = ranked._replace(entries=named).hand_out(asked.rows, asked.n_rows)
     return hits.select("upload_id", "rank", "distance", "dhash", "shard", "url")
 
 
@@ -166,14 +163,14 @@ def request_shard_hits(
 ) -> DataFrame:
     """Shard rows of ``(seq, url, dhash)`` on the fly and keep each shard's nearest hits for every full-size request."""
     sharded = shards.with_shard(shards.with_bucket(shards.valid_decimals(hashed)))
-    asked, form = shards.rounded_probes(hashed_requests(requests)), HashForm(rounded=True)
+    (asked, n_asked), form = materialize(shards.rounded_probes(hashed_requests(requests))), HashForm(rounded=True)
     probes, hashes = in_parallel(
         requests.sparkSession,
         lambda: Hashes.distinct(asked, form),
         lambda: Hashes.of(shards.shard_hashes(sharded, "max_by(url, seq) AS url"), form),
     )
     kept = shards.shard_hits(probes, hashes, radius, per_shard)
-    return hand_out(asked, kept).select("request_id", "shard", "place", "distance", "dhash", "url")
+    return kept.hand_out(asked, n_asked).select("request_id", "shard", "place", "distance", "dhash", "url")
 
 
 def save_dictionary(hashed: DataFrame, output: str, hash_size: int = FULL_SIZE) -> Snapshot:

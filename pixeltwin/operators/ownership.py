@@ -14,7 +14,7 @@ from pixeltwin.operators.hash_keys import Hashes
 from pixeltwin.operators.ordering import numbered
 from pixeltwin.operators.relational import aggregate, first_per
 from pixeltwin.operators.search import hand_out
-from pixeltwin.operators.skew import lookup
+from pixeltwin.operators.skew import fan_out, heavy_groups, lookup, with_pieces
 from pixeltwin.runtime import in_parallel, materialize
 
 # The account that may delete other accounts, and that cannot be deleted itself.
@@ -24,6 +24,9 @@ ADMINISTRATOR = "ADMIN"
 REGISTRATION_ORDER = ("uploaded_at IS NULL", "uploaded_at", "image_uid")
 REQUEST_ORDER = ("requested_at", "delete_id")
 
+# The values of a bigint's bits, each of which can stand for one hash that many owners hold.
+_FLAGS = [1 << bit for bit in range(63)]
+
 
 def owner_listing(owners: DataFrame) -> DataFrame:
     """Number each owner's records in order of registration, and add how many they have."""
@@ -141,6 +144,38 @@ def conflicts(archive: DataFrame, owners: DataFrame) -> DataFrame:
     ).where("n_owners > 1")
 
 
+def _each_flag(flags: str) -> str:
+    every = f"transform(sequence(0, {len(_FLAGS) - 1}), bit -> shiftleft(1L, bit))"
+    return f"explode(filter({every}, flag -> {flags} & flag != 0)) AS flag"
+
+
+def _reached_urls(held: DataFrame, near: DataFrame) -> DataFrame:
+    """Return rows of ``(owner_id, n_urls)`` that add up to the urls near any of an owner's hashes, each once.
+
+    A placeholder picture has many owners and many near copies, whose pairs are not listed. The heaviest such hashes
+    get a flag each, and their urls are counted once per combination of flags. All other hashes are joined.
+    """
+    on = ["probe_hash_id"]
+    if not (flags := dict(zip(heavy_groups(held, near, on), _FLAGS))):
+        reached = held.join(near.hint("merge"), on)
+        return reached.select("owner_id", "hash_id", "n_urls").distinct().drop("hash_id")
+    held, near = (with_pieces(side, on, flag=flags) for side in (held, near))
+    holders = materialize(aggregate(held.where("flag > 0"), ["owner_id"], "bit_or(flag) AS holds"))
+    covered = materialize(aggregate(near.where("flag > 0"), ["hash_id", "n_urls"], "bit_or(flag) AS near_to")).rows
+
+    kinds = holders.rows.select("holds").distinct().selectExpr("*", _each_flag("holds"))
+    regions = aggregate(covered, ["near_to"], "sum(n_urls) AS n_urls").selectExpr("*", _each_flag("near_to"))
+    at_lowest_flag = fan_out(kinds, regions, ["flag"]).where("holds & near_to & (flag - 1) = 0")
+    per_kind = aggregate(at_lowest_flag, ["holds"], "sum(n_urls) AS n_urls")
+    flagged = lookup(holders.rows, per_kind, ["holds"], largest=holders.n_rows)
+
+    held = lookup(held.where("flag IS NULL").select("owner_id", *on), holders.rows, ["owner_id"], "left")
+    near = near.where("flag IS NULL").drop("flag").join(covered.drop("n_urls"), "hash_id", "left")
+    others = fan_out(held, near, on).where("coalesce(holds & near_to, 0) = 0")
+    others = others.select("owner_id", "hash_id", "n_urls").distinct()
+    return flagged.select("owner_id", "n_urls").union(others.drop("hash_id"))
+
+
 def copy_report(archive: DataFrame, owners: DataFrame, radius: int = DEFAULT_RADIUS) -> DataFrame:
     """Count, per owner, their own urls and the other urls that look like them or are identical.
 
@@ -153,16 +188,13 @@ def copy_report(archive: DataFrame, owners: DataFrame, radius: int = DEFAULT_RAD
         return *held, Hashes.distinct(held.rows)
 
     (owned, n_owned, probes), corpus = in_parallel(archive.sparkSession, owned_hashes, lambda: Hashes.of(counted))
-    near = within(probes, corpus, radius).select("probe_hash_hex", "hash_id", "n_urls", "distance")
-    reached = aggregate(
-        hand_out(owned, near, largest=n_owned),
-        ["owner_id", "hash_id", "n_urls"],
-        "sum(if(distance = 0, n_owned, 0)) AS n_own",
-    )
-    return aggregate(
-        reached,
-        ["owner_id"],
-        "sum(n_own) AS n_owned",
-        "sum(n_urls - n_own) AS n_copies",
-        "sum(if(n_own > 0, n_urls - n_own, 0)) AS n_identical",
+    near = materialize(within(probes, corpus, radius).select("probe_hash_id", "hash_id", "n_urls", "distance")).rows
+    itself = probes.rows.selectExpr("hash_hex AS probe_hash_hex", "hash_id AS probe_hash_id")
+    itself = itself.join(near.where("distance = 0").hint("merge"), "probe_hash_id")
+    held = hand_out(owned, itself, largest=n_owned).select("owner_id", "probe_hash_id", "n_owned", "n_urls")
+    held = materialize(held).rows
+    own = aggregate(held, ["owner_id"], "sum(n_owned) AS n_owned", "sum(n_urls - n_owned) AS n_identical")
+    reached = _reached_urls(held.select("owner_id", "probe_hash_id"), near.drop("distance"))
+    return own.join(aggregate(reached, ["owner_id"], "sum(n_urls) AS n_reached"), "owner_id").selectExpr(
+        "owner_id", "n_owned", "n_reached - n_owned AS n_copies", "n_identical"
     )

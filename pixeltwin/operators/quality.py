@@ -8,6 +8,7 @@ from pixeltwin.functions.hashes import DEFAULT_RADIUS, FULL_SIZE, HASH_SIZES, he
 from pixeltwin.operators.archive import searchable_hashes, valid_hashes
 from pixeltwin.operators.hamming_join import pairs, within
 from pixeltwin.operators.hash_keys import Hashes, HashForm
+from pixeltwin.operators.hash_tiles import hit_totals, with_row_numbers
 from pixeltwin.operators.relational import aggregate, union_all
 from pixeltwin.operators.search import counted_probes, hand_out, hashed_requests
 from pixeltwin.operators.shards import with_bucket, with_rounded_decimal
@@ -55,7 +56,7 @@ def _both_precisions(rows: DataFrame) -> tuple[Hashes, Hashes]:
     hashes = valid_hashes(rows, [FULL_SIZE]).select("hash_hex").distinct()
     full = Hashes.of(hashes.selectExpr("*", f"{rounded_hex('hash_hex')} AS rounded").where("rounded IS NOT NULL"))
     merged = aggregate(full.rows.selectExpr("rounded AS hash_hex"), ["hash_hex"], "count(*) AS n_hashes")
-    return full, Hashes.of(merged, HashForm(rounded=True))
+    return full, with_row_numbers(Hashes.of(merged, HashForm(rounded=True)))
 
 
 def rounding_errors(requests: DataFrame, archive: DataFrame, radius: int = DEFAULT_RADIUS) -> DataFrame:
@@ -70,10 +71,10 @@ def rounding_errors(requests: DataFrame, archive: DataFrame, radius: int = DEFAU
         "count(*) AS n_full",
         f"count_if({rounded_distance} <= {radius}) AS n_both",
     )
-    rounded_hits = within(rounded_probes, rounded_corpus, radius)
-    rounded = aggregate(rounded_hits, ["probe_hash_hex"], "sum(n_hashes) AS n_rounded")
+    totals = hit_totals(rounded_probes, rounded_corpus, radius, "n_hashes").toDF("row_no", "n_rounded")
+    rounded = rounded_probes.rows.join(totals.hint("merge"), "row_no").select("hash_hex", "n_rounded")
     counts = probes.rows.selectExpr("hash_id AS probe_hash_id", "hash_hex AS probe_hash_hex", "rounded")
-    counts = lookup(counts, rounded.toDF("rounded", "n_rounded"), ["rounded"], "left", probes.n_rows)
+    counts = lookup(counts, rounded.toDF("rounded", "n_rounded"), ["rounded"], "left", probes.n_rows, "merge")
     counts = counts.join(full, "probe_hash_id", "left").fillna(0)
     return hand_out(hashed_requests(requests), counts).selectExpr(
         "request_id", "n_full", "n_rounded", "n_rounded - n_both AS n_false", "n_full - n_both AS n_lost"

@@ -26,7 +26,7 @@ from pixeltwin.operators.hamming_join import nearest, weighted_hits, within
 from pixeltwin.operators.hash_keys import Hashes, HashForm
 from pixeltwin.operators.ordering import numbered
 from pixeltwin.operators.relational import aggregate, first_per, top_per, union_all
-from pixeltwin.operators.skew import lookup
+from pixeltwin.operators.skew import fan_out, lookup
 from pixeltwin.runtime import Counted, in_parallel
 
 # A request's radius: the default if it names none, -1 for any negative one, and at most all the bits.
@@ -74,6 +74,11 @@ def hand_out(askers: DataFrame, answers: DataFrame, how: str = "inner", largest:
     return lookup(askers.withColumnRenamed("hash_hex", "probe_hash_hex"), answers, ["probe_hash_hex"], how, largest)
 
 
+def hand_out_all(askers: DataFrame, hits: DataFrame) -> DataFrame:
+    """Do as ``hand_out`` where there is no limit to the hits of a probe."""
+    return fan_out(askers.withColumnRenamed("hash_hex", "probe_hash_hex"), hits, ["probe_hash_hex"])
+
+
 def _hand_out_by_radius(asked: DataFrame, answers: DataFrame, how: str) -> DataFrame:
     asked = asked.withColumnsRenamed({"hash_hex": "probe_hash_hex", "radius": "probe_radius"})
     return lookup(asked, answers, ["probe_hash_hex", "probe_radius", "hash_size"], how)

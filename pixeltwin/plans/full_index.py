@@ -20,7 +20,7 @@ from pixeltwin.operators.logs import report_lines
 from pixeltwin.operators.pictures import checked_fingerprints, fingerprint_sets
 from pixeltwin.operators.pruning import sorted_for_lookups
 from pixeltwin.operators.relational import aggregate, first_per
-from pixeltwin.operators.search import closest_hits, hand_out, hashed_requests, ranked_hits, search_summary
+from pixeltwin.operators.search import closest_hits, hand_out_all, hashed_requests, ranked_hits, search_summary
 from pixeltwin.plans.ingest import with_checksum
 from pixeltwin.runtime import Counted, materialize, spread
 from pixeltwin.sources.objects import ObjectSource, open_objects, read_manifest
@@ -149,8 +149,8 @@ def search_full_index(
 ) -> Snapshot:
     """Write ``hits``: every indexed hash within the radius of each uploaded picture, nearest first."""
     catalog = load_index(uploads.sparkSession, index, hash_size, radius)
-    (asked, n_asked), rejected = hash_uploads(uploads, catalog.form)
-    hits = hand_out(asked, ranked_hits(Hashes.distinct(asked, catalog.form), catalog, radius), largest=n_asked)
+    (asked, _), rejected = hash_uploads(uploads, catalog.form)
+    hits = hand_out_all(asked, ranked_hits(Hashes.distinct(asked, catalog.form), catalog, radius))
     return publish(output, {"hits": hits.drop("probe_hash_hex"), QUARANTINE: rejected}, radius=radius)
 
 
@@ -158,7 +158,7 @@ def request_hits(requests: DataFrame, catalog: Hashes, radius: int = DEFAULT_RAD
     """Rank the catalog's hashes within the radius of each request that has a valid hash of the catalog's size."""
     probes = Hashes.distinct(valid_hashes(requests, [catalog.form.hash_size]), catalog.form)
     asked = hashed_requests(requests, catalog.form.hash_size)
-    return hand_out(asked, ranked_hits(probes, catalog, radius)).drop("probe_hash_hex")
+    return hand_out_all(asked, ranked_hits(probes, catalog, radius)).drop("probe_hash_hex")
 
 
 def answer_requests(

@@ -16,7 +16,7 @@ from pixeltwin.operators.hamming_join import within
 from pixeltwin.operators.hash_keys import Hashes, HashForm, index_tier, mask_keys, searchable
 from pixeltwin.operators.ownership import first_claims
 from pixeltwin.operators.relational import aggregate, first_per, union_all
-from pixeltwin.operators.search import checked_requests, hand_out, verdicts
+from pixeltwin.operators.search import checked_requests, hand_out_all, verdicts
 from pixeltwin.operators.skew import lookup
 from pixeltwin.plans.full_index import load_index
 from pixeltwin.runtime import Counted, materialize
@@ -100,7 +100,8 @@ def start_owner_alerts(
 
     def step(draft: Draft, accepted: Counted, _: DataFrame) -> None:
         hits = within(Hashes.distinct(accepted.rows), claimed, radius)
-        alerts = hand_out(accepted.rows.select("request_id", "hash_hex"), hits, largest=accepted.n_rows)
+        hits = hits.select("probe_hash_hex", "hash_hex", "distance", "image_uid", "owner_id")
+        alerts = hand_out_all(accepted.rows.select("request_id", "hash_hex"), hits)
         draft.append(alerts=alerts.select("request_id", "hash_hex", "distance", "image_uid", "owner_id"))
 
     return start(requests, output, _check_full_size, _IDENTITY, step, interval)

@@ -30,8 +30,11 @@ def report_lines(request_ids: DataFrame, hits: DataFrame) -> DataFrame:
     """Print ranked hits: two lines per hit, then a closing line with the nearest url or the not-found notice."""
     heading = f"format_string('{HIT_FORMAT}', n_urls, distance, hash_hex)"
     two_lines = f"stack(2, 2 * rank - 1, {heading}, 2 * rank, last_url) AS (line_no, line_text)"
-    best = aggregate(hits, ["request_id"], "max(rank) AS n_hits", "min_by(last_url, rank) AS url")
-    closing = request_ids.join(best, "request_id", "left").selectExpr(
+    # Counting and filtering need no sort of the hits, which picking a url in the aggregate would.
+    counts = aggregate(hits, ["request_id"], "max(rank) AS n_hits")
+    nearest = aggregate(hits.where("rank = 1"), ["request_id"], "min(last_url) AS url")
+    best = counts.join(nearest.hint("merge"), "request_id")
+    closing = request_ids.join(best.hint("merge"), "request_id", "left").selectExpr(
         "request_id", "2 * coalesce(n_hits, 0) + 1 AS line_no", f"coalesce(url, '{NOT_FOUND}') AS line_text"
     )
     return hits.selectExpr("request_id", two_lines).unionByName(closing)

@@ -45,6 +45,9 @@ SCANNED_PROBES = 32_768
 # Up to this many visits in all are made at once, without first bounding them by the home cell.
 FEW_VISITS = 100_000
 
+# A row is copied for every cell that it visits. A task makes copies of about this size at a time.
+ROUTED_BYTES = 2 << 20
+
 _SEED = 7
 
 # For a batch of visitors: their row numbers, and the cell that each of these goes to.
@@ -57,8 +60,11 @@ def _routed(rows: DataFrame, route: Route) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            step = max(1, len(batch) * ROUTED_BYTES // max(batch.nbytes, 1))
             for picked, cells in route(batch, as_matrix(batch["embedding"])):
-                yield batch.take(picked).append_column("cell", pa.array(cells, pa.int32()))
+                for start in range(0, len(picked), step):
+                    part = slice(start, start + step)
+                    yield batch.take(picked[part]).append_column("cell", pa.array(cells[part], pa.int32()))
 
     return rows.mapInArrow(run, StructType([*rows.schema, StructField("cell", IntegerType())]))
 

@@ -58,7 +58,16 @@ def fold(words: str, hash_size: int, twist: int = 0) -> str:
 
     Rotating each word by ``twist`` bits more than the one before keeps blank side margins from lining up.
     """
-    turns = ((word, i * twist % 64) for i, word in enumerate(word_fields(words, hash_size)))
+    return _folded(word_fields(words, hash_size), twist)
+
+
+def quarter_folds(words: str, hash_size: int, twist: int) -> str:
+    """Every fourth word folded together, as a hash of size 16, which rules out wider distances than one fold."""
+    return as_words([_folded(word_fields(words, hash_size)[start::4], twist) or "0L" for start in range(4)])
+
+
+def _folded(words: Sequence[str], twist: int) -> str:
+    turns = ((word, i * twist % 64) for i, word in enumerate(words))
     return " ^ ".join(f"(shiftleft({w}, {n}) | shiftrightunsigned({w}, {64 - n}))" if n else w for w, n in turns)
 
 

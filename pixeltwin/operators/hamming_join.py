@@ -11,7 +11,7 @@ from functools import partial
 import numpy as np
 from pyspark.sql import DataFrame
 
-from pixeltwin.functions.hashes import hamming
+from pixeltwin.functions.hashes import hamming, quarter_folds
 from pixeltwin.functions.masks import chance_within
 from pixeltwin.operators.crowds import Best, settle_crowds
 from pixeltwin.operators.hash_keys import (
@@ -22,10 +22,12 @@ from pixeltwin.operators.hash_keys import (
     choose_tiers,
     counted_keys,
     own_keys,
+    own_tier,
+    share_a_key,
 )
 from pixeltwin.operators.pruning import PUSHED_VALUES, pruned, worth_pruning
-from pixeltwin.operators.relational import first_per, union_all
-from pixeltwin.operators.skew import hot_groups, split_groups
+from pixeltwin.operators.relational import aggregate, first_per, union_all
+from pixeltwin.operators.skew import fan_out, hot_groups, lookup, split_groups, with_pieces
 from pixeltwin.runtime import Counted, in_parallel, materialize, task_count
 
 # A side with at most this many keys, of 24 bytes each, is broadcast.
@@ -43,6 +45,9 @@ WIDEST_FOLD_CHECK = 28
 # Chance hits per input row that a nearest-hash search accepts before it widens its radius in stages.
 CHANCE_HITS_PER_ROW = 8
 
+# A self-join with at least twice this many masks first groups the near copies that meet under this many.
+GROUPING_MASKS = 8
+
 EACH_PAIR_ONCE = "probe.hash_id < corpus.hash_id"
 
 
@@ -184,11 +189,63 @@ def nearest(probes: Hashes, corpus: Hashes) -> DataFrame:
         probes = replace(probes, rows=waiting.rows, n_rows=waiting.n_rows)
 
 
+def _grouped(hashes: Hashes, tier: Tier) -> Hashes:
+    """Add ``pivot``, the smallest id among the hashes that share one of a hash's first keys. It is null if none do."""
+    first = tier._replace(masks=tier.masks[:GROUPING_MASKS])
+    keys = counted_keys(hashes, hashes.n_rows * GROUPING_MASKS, [first]).rows.select("key", "hash_id")
+    shared = aggregate(keys, ["key"], "min(hash_id) AS pivot", "count(*) AS n").where("n > 1")
+    members = lookup(keys, shared.select("key", "pivot"), ["key"], largest=hashes.n_rows, hint="merge")
+    pivots = aggregate(members, ["hash_id"], "min(pivot) AS pivot")
+    return Hashes(*materialize(hashes.rows.join(pivots.hint("merge"), "hash_id", "left")), hashes.form)
+
+
+def _across_groups(grouped: Hashes, tier: Tier, radius: int) -> DataFrame:
+    """Return the pairs of ids that share a key but no pivot. Keys are shuffled once, and only hot ones are joined."""
+    keys, n_keys = counted_keys(grouped, grouped.n_rows * len(tier.masks), [tier], keep=["pivot"])
+    apart, found = f"{EACH_PAIR_ONCE} AND (probe.pivot = corpus.pivot) IS NOT TRUE", []
+    if grouped.n_rows > BUCKET_ROWS and (pieces := hot_groups(keys, ["key"], BUCKET_ROWS)):
+        marked = with_pieces(keys, ["key"], pieces=pieces)
+        hot = Counted(materialize(marked.where("pieces IS NOT NULL").drop("pieces")).rows, n_keys)
+        keys, found = marked.where("pieces IS NULL"), [_candidates(grouped.form, hot, hot, radius, apart)]
+    keys = keys.select("key", "hash_id", "pivot").repartition(task_count(keys.sparkSession, n_keys, TASK_KEYS), "key")
+    entry = "struct(hash_id, pivot)"
+    buckets = keys.selectExpr(f"{entry} AS probe", f"collect_list({entry}) OVER (PARTITION BY key) AS mates")
+    shared = buckets.selectExpr("probe", "explode(mates) AS corpus").where(apart)
+    return union_all([shared.selectExpr("probe.hash_id AS probe_hash_id", "corpus.hash_id AS hash_id"), *found])
+
+
+def _plausible(hashes: Hashes, candidates: DataFrame, radius: int) -> DataFrame:
+    """Drop the candidates that four words already show to be too far apart, before whole rows are joined to them."""
+    folds = hashes.rows.selectExpr("hash_id", f"{quarter_folds('words', hashes.form.stored_size, 13)} AS folds")
+    paired = candidates.repartition("probe_hash_id", "hash_id").distinct()
+    paired = paired.join(folds.toDF("probe_hash_id", "probe_folds").hint("merge"), "probe_hash_id")
+    paired = paired.join(folds.hint("merge"), "hash_id")
+    return paired.where(f"{hamming('probe_folds', 'folds', 16)} <= {radius}").select("probe_hash_id", "hash_id")
+
+
+def _pairs_by_group(hashes: Hashes, tier: Tier, radius: int) -> DataFrame:
+    """Measure all pairs inside each group of near copies, and those that share a key across groups.
+
+    Near copies share most of their keys. Inside a group they meet just once, and their pairs are never shuffled.
+    """
+    grouped = _grouped(hashes, tier)
+    members = grouped.rows.where("pivot IS NOT NULL")
+    prefixed = members.toDF(*(column if column == "pivot" else f"probe_{column}" for column in members.columns))
+    inside = fan_out(prefixed, members, ["pivot"]).where("probe_hash_id < hash_id").drop("pivot")
+    # Groups depend on how ids were dealt out. Asking for a shared key keeps the result independent of that.
+    inside = inside.where(share_a_key(hashes.form, tier))
+    inside = inside.selectExpr("*", f"{hamming('probe_words', 'words', hashes.form.stored_size)} AS distance")
+    across = _plausible(hashes, _across_groups(grouped, tier, radius), radius)
+    return _measured(hashes, hashes, across).unionByName(inside)
+
+
 def pairs(hashes: Hashes, radius: int, recall: float = 1.0) -> DataFrame:
     """Return each unordered pair of different hashes within the radius once, with the columns of ``within``.
 
     The hashes must be unrounded and come from ``Hashes.of``. With a recall below 1, a pair at the full
     radius is found with that chance and nearer pairs more surely, which takes far fewer keys at wide radii.
     """
+    if not hashes.form.narrow and len((tier := own_tier(hashes, radius, recall)).masks) >= 2 * GROUPING_MASKS:
+        return _pairs_by_group(hashes, tier, radius).where(f"distance <= {radius}")
     keys = own_keys(hashes, radius, recall)
     return join_on_keys(hashes, keys, hashes, keys, radius, EACH_PAIR_ONCE).where(f"distance <= {radius}")

@@ -7,7 +7,7 @@ from pixeltwin.operators.hamming_join import nearest, pairs, within
 from pixeltwin.operators.hash_keys import Hashes, HashForm, choose_tiers, own_keys
 from tests.brute_force import apart, rounded
 from tests.datasets import flipped, related_hashes
-from tests.support import frame, tuples
+from tests.support import frame, shuffled_rows, tuples
 
 
 def hashes_of(spark, values, form=HashForm(), **columns) -> Hashes:
@@ -91,3 +91,13 @@ def test_a_few_wide_probes_get_a_tier_of_their_own():
 def test_hashes_of_different_forms_are_refused(spark):
     with pytest.raises(ValueError):
         within(hashes_of(spark, [1], HashForm(8)), hashes_of(spark, [1]), 10)
+
+
+def test_near_copies_are_paired_at_a_wide_radius_without_shuffling_their_pairs(spark):
+    rng, hits = random.Random(6), []
+    original = rng.getrandbits(1024)
+    values = sorted({flipped(original, rng.randint(3, 9), 1024, rng) for _ in range(400)})
+    n_shuffled = shuffled_rows(spark, lambda: hits.extend(found(pairs(hashes_of(spark, values), 100, 0.99))))
+    expected = [(a, b, apart(a, b)) for a in values for b in values if a < b]
+    assert sorted((min(a, b), max(a, b), d) for a, b, d in hits) == expected
+    assert n_shuffled < len(expected) / 4

@@ -79,9 +79,11 @@ def hand_out_all(askers: DataFrame, hits: DataFrame) -> DataFrame:
     return fan_out(askers.withColumnRenamed("hash_hex", "probe_hash_hex"), hits, ["probe_hash_hex"])
 
 
-def _hand_out_by_radius(asked: DataFrame, answers: DataFrame, how: str) -> DataFrame:
+def _hand_out_by_radius(
+    asked: DataFrame, answers: DataFrame, how: str, join: Callable[..., DataFrame] = fan_out
+) -> DataFrame:
     asked = asked.withColumnsRenamed({"hash_hex": "probe_hash_hex", "radius": "probe_radius"})
-    return lookup(asked, answers, ["probe_hash_hex", "probe_radius", "hash_size"], how)
+    return join(asked, answers, ["probe_hash_hex", "probe_radius", "hash_size"], how)
 
 
 def ranked_hits(probes: Hashes, catalog: Hashes, radius: int = DEFAULT_RADIUS) -> DataFrame:
@@ -104,6 +106,7 @@ def range_hits(requests: DataFrame, archive: DataFrame) -> DataFrame:
     """Return ``(request_id, hash_hex, distance)`` for every archived hash within each request's own radius."""
     asked = checked_requests(requests).where("reason IS NULL").distinct()
     hits = _per_size(asked, partial(searchable_hashes, archive), within)
+    hits = hits.select("probe_hash_hex", "probe_radius", "hash_size", "hash_hex", "distance")
     return _hand_out_by_radius(asked, hits, "inner").select("request_id", "hash_hex", "distance")
 
 
@@ -125,7 +128,7 @@ def verdicts(asked: DataFrame, catalog_of: Callable[[int], Hashes]) -> DataFrame
     best = _per_size(asked.where("reason IS NULL"), catalog_of, nearest)
     status = "CASE WHEN reason IS NOT NULL THEN 'invalid' WHEN distance IS NULL THEN 'not_found' ELSE 'found' END"
     kept = [column for column in asked.columns if column not in ("hash_size", "hash_hex", "radius", "reason")]
-    answered = _hand_out_by_radius(asked, best, "left")
+    answered = _hand_out_by_radius(asked, best, "left", lookup)
     return answered.selectExpr(*kept, f"{status} AS status", "last_url AS url", "distance")
 
 

@@ -2,7 +2,7 @@ import re
 
 from pixeltwin.plans.sharded_index import index_hashes, load_shards, upload_hits
 from pixeltwin.runtime import materialize
-from tests.support import plan_of
+from tests.support import plan_of, shuffled_rows
 from tests.test_hash_tiles import as_decimal, as_hex, rounded_crowd
 
 
@@ -14,3 +14,10 @@ def test_hits_are_ranked_before_their_long_texts_are_joined(spark, tmp_path, che
     assert nearest == list(enumerate(stored[:5]))
     ranked_columns = re.findall(r"\) Window\nInput.*", "\n".join([plan_of(hits), *checkpointed_plans]))
     assert ranked_columns and not any(re.search("dhash|hash_hex|url", columns) for columns in ranked_columns)
+
+
+def test_a_batch_of_uploads_is_searched_without_shuffling_all_its_hits(spark, tmp_path):
+    index = index_hashes(as_decimal(spark, rounded_crowd(2_000, 2)), str(tmp_path / "index"))
+    asked = materialize(as_hex(spark, rounded_crowd(120, 1), "upload_id").drop("hash_size"))
+    n_shuffled = shuffled_rows(spark, lambda: upload_hits(asked, *load_shards(spark, index.location)).collect())
+    assert n_shuffled < 120 * 2_000 / 4

@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pixeltwin.llm.arrays import as_lists, flat_lists, mix, offsets_of, owners, ranges
+from pixeltwin.llm.arrays import as_lists, mix, offsets_of, owners, ranges
 from pixeltwin.llm.texts import Words, chunk_bounds, chunks, id_and_text, whole_text
 from pixeltwin.operators.relational import aggregate
 from pixeltwin.runtime import materialize
@@ -25,6 +25,7 @@ MAX_LANGUAGES = 1_000
 
 _BATCH = 32
 _LEAST_STEPS = 1_500
+_WINDOWS_AT_ONCE = 2_048
 _CALIBRATION_SHARE = 0.2
 # So many training windows are random n-grams that belong to every language alike, which teaches the model doubt.
 _NOISE_SHARE = 0.1
@@ -125,9 +126,12 @@ def _windows(sample: DataFrame, batches: np.ndarray, random: np.random.Generator
             windows = as_lists(buckets[offsets[own] + steps % lengths[own]], bounds)
             yield pa.record_batch({"slot": slots, "window": windows})
 
-    found = sample.mapInArrow(cut, "slot long, window array<int>").toArrow().sort_by("slot")
-    buckets, offsets = flat_lists(found["window"].combine_chunks())
-    return [batch.reshape(_BATCH, -1).copy() for batch in np.split(buckets.to_numpy(), offsets[_BATCH:-1:_BATCH])]
+    offsets = offsets_of(widths)
+    buckets = np.empty(offsets[-1], np.int32)
+    for found in sample.mapInArrow(cut, "slot long, window array<int>").toArrow().to_batches(_WINDOWS_AT_ONCE):
+        slots = found["slot"].to_numpy()
+        buckets[ranges(offsets[slots], widths[slots])] = found["window"].flatten().to_numpy()
+    return [batch.reshape(_BATCH, -1) for batch in np.split(buckets, offsets[_BATCH:-1:_BATCH])]
 
 
 def _whole_text_logits(sample: DataFrame, rows: np.ndarray, model: LanguageIdentifier) -> np.ndarray:

@@ -39,6 +39,12 @@ def shingle_counts(texts: pa.Array, shingle_words: int) -> Iterator[tuple[np.nda
     return (np.unique(hashes[start:end], return_counts=True) for start, end in zip(starts.tolist(), ends.tolist()))
 
 
+def _idf_weights(frequencies: np.ndarray, n_texts: int) -> np.ndarray:
+    prior = PRIOR_DOCUMENTS + PRIOR_SHARE * n_texts
+    idf = 1 + np.log((n_texts + prior) / (np.minimum(frequencies, n_texts) + prior))
+    return np.rint(idf * _IDF_STEPS).astype(np.uint8)
+
+
 def inverse_document_frequencies(texts: DataFrame, shingle_words: int) -> np.ndarray:
     """Count shingles over all rows of ``texts``, and return ``1 + ln((N + prior) / (df + prior))`` for each slot."""
 
@@ -58,16 +64,13 @@ def inverse_document_frequencies(texts: DataFrame, shingle_words: int) -> np.nda
             counters[row["slice"]] += unpack(row["counters"])
             n_texts[row["slice"]] += row["n_texts"]
         for number, total in counters.items():
-            yield pa.record_batch({"slice": [number], "n_texts": [n_texts[number]], "counters": [pack(total)]})
+            yield pa.record_batch({"slice": [number], "weights": [_idf_weights(total, n_texts[number]).tobytes()]})
 
-    schema = "slice long, n_texts long, counters binary"
-    by_task = texts.select("text").mapInArrow(count, schema)
-    slices = sorted(by_task.repartition("slice").mapInArrow(add_up, schema).collect())
-    n_texts = slices[0].n_texts if slices else 0
-    frequencies = np.concatenate([unpack(row.counters) for row in slices] or [np.zeros(IDF_SLOTS)])
-    prior = PRIOR_DOCUMENTS + PRIOR_SHARE * n_texts
-    idf = 1 + np.log((n_texts + prior) / (np.minimum(frequencies, n_texts) + prior))
-    return np.rint(idf * _IDF_STEPS).astype(np.uint8)
+    by_task = texts.select("text").mapInArrow(count, "slice long, n_texts long, counters binary")
+    slices = sorted(by_task.repartition("slice").mapInArrow(add_up, "slice long, weights binary").collect())
+    if not slices:
+        return np.full(IDF_SLOTS, _IDF_STEPS, np.uint8)
+    return np.concatenate([np.frombuffer(row.weights, np.uint8) for row in slices])
 
 
 def tf_idf(texts: pa.Array, shingle_words: int, idf: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -119,7 +119,7 @@ def fan_out(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "in
     Spark sizes a join's tasks by what they read, while such a key reads little and returns the product of its two
     sides. Heavy keys are therefore cut into tiles, which get as many tasks as their results need.
     """
-    if not may_be_hot(rows) and not may_be_hot(table):
+    if not may_be_hot(rows) and (not may_be_hot(table) or rows.count() <= FAN_ROWS):
         return rows.join(table, list(on), how)
     spark = rows.sparkSession
     rows, table = (side.rows for side in in_parallel(spark, partial(materialize, rows), partial(materialize, table)))

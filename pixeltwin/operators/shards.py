@@ -149,7 +149,7 @@ def shard_hits(
     return ShardHits(kept, asking.rows, Counted(entries.rows.drop("hash_hex", "words", "hash_id"), entries.n_rows))
 
 
-def merge_shards(kept: ShardHits, largest: int | None = None) -> ShardHits:
-    """Add ``rank`` over the kept hits of all shards, in the same order as within a shard."""
-    ranked = numbered(kept.hits, ["probe_row_no"], ["distance", "row_no", "place"], "rank", largest=largest)
+def merge_shards(kept: ShardHits, largest: int | None = None, total: str | None = None) -> ShardHits:
+    """Add ``rank`` over the kept hits of all shards, ordered as within one, and their number as ``total`` if named."""
+    ranked = numbered(kept.hits, ["probe_row_no"], ["distance", "row_no", "place"], "rank", total, largest)
     return kept._replace(hits=ranked.selectExpr("int(rank) AS rank", "* EXCEPT (rank)"))

@@ -125,21 +125,32 @@ def load_shards(
     return Hashes.stored(*stored.counted("shard_hashes"), HashForm(hash_size, rounded=True)), urls.read("dictionary")
 
 
+def _with_urls(entries: Counted, urls: Counted) -> Counted:
+    """Add the dictionary's ``url``. It is matched by a digest, which is a tenth as long as a decimal hash."""
+    digest = "unhex(sha2(dhash, 256)) AS digest"
+    known = pruned(urls, entries, "dhash").selectExpr(digest, "url")
+    named = materialize(entries.rows.selectExpr(digest, "row_no").join(known.hint("merge"), "digest").drop("digest"))
+    return entries._replace(rows=entries.rows.join(named.rows.hint("merge"), "row_no", "left"))
+
+
 def upload_hits(
     asked: Counted,
     hashes: Hashes,
     urls: DataFrame,
     radius: int = DEFAULT_RADIUS,
     per_shard: int = shards.HITS_PER_SHARD,
+    total: str | None = None,
 ) -> DataFrame:
-    """Rank the hits that the shards keep for rows of ``(upload_id, hash_hex)`` with rounded hashes."""
+    """Rank the hits that the shards keep for rows of ``(upload_id, hash_hex)`` with rounded hashes.
+
+    ``total`` names a further column for the number of an upload's hits.
+    """
     probes = Hashes.distinct(asked.rows, hashes.form)
     kept = shards.shard_hits(probes, hashes, radius, per_shard)
-    ranked = shards.merge_shards(kept, largest=per_shard * kept.entries.n_rows)
-    urls = pruned(Counted(urls, hashes.n_rows), kept.entries, "dhash").select("dhash", "url")
-    named = kept.entries._replace(rows=kept.entries.rows.join(urls.hint("merge"), "dhash", "left"))
+    ranked = shards.merge_shards(kept, per_shard * kept.entries.n_rows, total)
+    named = _with_urls(kept.entries, Counted(urls, hashes.n_rows))
     hits = ranked._replace(entries=named).hand_out(asked.rows, asked.n_rows)
-    return hits.select("upload_id", "rank", "distance", "dhash", "shard", "url")
+    return hits.select("upload_id", "rank", "distance", "dhash", "shard", "url", *([total] if total else []))
 
 
 def search_images(

@@ -29,7 +29,7 @@ REPEATS = (
 )
 
 # Which of an upload's ranked hits is shown.
-PICKS = {"last": "max_by(url, rank)", "best": "min_by(url, rank)"}
+PICKS = {"last": "rank = n_hits", "best": "rank = 1"}
 
 
 def _copy_matches(draft: Draft, store: ObjectStore, shown: Counted) -> DataFrame:
@@ -62,8 +62,10 @@ def start_upload_matching(
     Snapshot.load(spark, index, hash_size=hash_size, rounded=True)
 
     def step(draft: Draft, accepted: Counted, rejected: DataFrame) -> None:
-        hits = draft.add("hits", upload_hits(accepted, *load_shards(spark, index, hash_size), radius))
-        shown = aggregate(hits, ["upload_id"], "count(*) AS n_hits", f"if({is_shown(picked)}, {picked}, NULL) AS url")
+        hits = upload_hits(accepted, *load_shards(spark, index, hash_size), radius, total="n_hits")
+        draft.append(hits=hits.drop("n_hits"))
+        # Spark applies this filter before the joins, so only one hit per upload is shuffled for the answers.
+        shown = hits.where(picked).selectExpr("upload_id", "n_hits", f"if({is_shown('url')}, url, NULL) AS url")
         shown = _copy_matches(draft, store, materialize(shown))
         answers = union_all([accepted.rows, rejected]).join(shown, "upload_id", "left")
         answers = answers.selectExpr(

@@ -25,6 +25,9 @@ WIDE_CANDIDATE_COST = 100
 # The cost of taking a key to a tile in Python, relative to checking a one-word candidate there.
 TILE_KEY_COST = 500
 
+# The same for a key that is made inside a tile and never shuffled.
+LOCAL_KEY_COST = 4
+
 # Making more keys than the first number is worth spreading over tasks of at most the second.
 SPREAD_ABOVE_KEYS = 500_000
 KEYS_MADE_PER_TASK = 8_000_000
@@ -150,10 +153,10 @@ def index_tier(form: HashForm, radius: int, n_hashes: int) -> Tier:
     return choose_tiers(form, {radius: n_hashes}, n_hashes)[0]
 
 
-def tile_tier(form: HashForm, radius: int, n_probes: int, n_hashes: int) -> Tier:
+def tile_tier(form: HashForm, radius: int, n_probes: int, n_hashes: int, key_cost: int = TILE_KEY_COST) -> Tier:
     """Return the masks for a search that compares its candidates in tiles."""
     radius = max(0, min(radius, len(form.positions)))
-    _, depth = _cheapest_depth(form, radius, n_probes, n_hashes, TILE_KEY_COST)
+    _, depth = _cheapest_depth(form, radius, n_probes, n_hashes, key_cost)
     return Tier(radius, covering_masks(form.positions, radius, depth))
 
 

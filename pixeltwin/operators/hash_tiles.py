@@ -1,34 +1,47 @@
 """Exact searches of one-word and rounded hashes that count or rank their hits without listing them.
 
-So few bits tell these hashes apart that a probe's hits grow with the corpus. Hashes that share a key therefore meet
-in tiles of bounded size. A pair counts only under the first key that it shares, and only totals or the best few
-leave a tile. Results name hashes by the ``row_no`` of ``with_row_numbers``.
+So few bits tell these hashes apart that a probe's hits grow with the corpus. Hashes therefore meet in tiles of bounded
+size, made in whichever way copies them less often: each block of probes meets each block of the corpus and is keyed
+there, or, where blocks would outnumber masks, hashes are shuffled by their keys. A pair counts only under the first key
+that it shares, and only totals or the best few leave a tile. Results name hashes by the ``row_no`` of
+``with_row_numbers``.
 """
 
 from collections.abc import Callable, Iterator
 from dataclasses import replace
 from functools import partial
-from math import ceil
+from math import ceil, isqrt
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from pixeltwin.functions.hashes import FULL_SIZE, word_count, word_fields
 from pixeltwin.operators.crowds import TILE_HASHES
-from pixeltwin.operators.hash_keys import Hashes, counted_keys, tile_tier
-from pixeltwin.operators.relational import aggregate
-from pixeltwin.operators.skew import hot_groups, split_groups
+from pixeltwin.operators.hash_keys import LOCAL_KEY_COST, Hashes, Tier, counted_keys, tile_tier
+from pixeltwin.operators.relational import aggregate, union_all
+from pixeltwin.operators.skew import hot_groups, split_groups, with_pieces
 from pixeltwin.runtime import in_parallel, materialize, task_count
 
 # Keys that Python holds at once, and keys that a task sorts.
 BIN_KEYS = 50_000
 SORTED_KEYS = 500_000
 
+# Hashes of either side per block. A task takes its probes ``TILE_HASHES`` at a time.
+BLOCK_HASHES = 262_144
+
 _PAIRS_AT_ONCE = 1 << 16
 
-# Positions in a table of probes, and as many in a table of corpus hashes.
+# Multiplying by this odd number mixes all bits of a word into its highest ones.
+_MIXER = np.uint64(0x9E3779B97F4A7C15)
+
+# Positions in a table of probes, and as many in a table of corpus hashes. Hits also have their distances.
 Pairs = tuple[np.ndarray, np.ndarray]
+Hits = tuple[np.ndarray, np.ndarray, np.ndarray]
+
+# Reduces the hits between a table of probes and one of corpus hashes to the rows that leave a tile.
+Summary = Callable[[pa.Table, pa.Table, Iterator[Hits]], pa.Table]
 
 
 def with_row_numbers(hashes: Hashes, order: str | None = None) -> Hashes:
@@ -78,32 +91,62 @@ def _close_folds(probes: pa.Table, corpus: pa.Table, radius: int) -> Iterator[Pa
         yield tuple(map(np.concatenate, zip(*found)))
 
 
-def _search_bin(
-    masks: np.ndarray, radius: int, summarize: Callable[..., pa.Table], probes: pa.Table, corpus: pa.Table
-) -> pa.Table:
-    probes, corpus = probes.sort_by("key"), corpus.sort_by("key")
-    parts = [summarize(probes, corpus, *np.zeros((3, 0), np.int64))]
-    if not len(probes) or not len(corpus):
-        return parts[0]
-    ours, theirs, mask_no = _words(probes), _words(corpus), probes["mask_no"].to_numpy()
+def _pairs_in_bin(probes: pa.Table, corpus: pa.Table, masks: np.ndarray, radius: int) -> Iterator[Pairs]:
+    """Yield the pairs of ``_close_folds`` that share no key of an earlier mask."""
+    ours, theirs, mask_no = _folds(probes), _folds(corpus), probes["mask_no"].to_numpy()
     for i, j in _close_folds(probes, corpus, radius):
-        differing, met_at, is_first = _folds(probes)[i] ^ _folds(corpus)[j], mask_no[i], np.ones(len(i), bool)
+        differing, met_at, is_first = ours[i] ^ theirs[j], mask_no[i], np.ones(len(i), bool)
         for number, mask in enumerate(masks[: met_at.max()]):
             is_first &= (differing & mask != 0) | (met_at <= number)
-        i, j = i[is_first], j[is_first]
+        yield i[is_first], j[is_first]
+
+
+def _close_under_mask(ours: np.ndarray, theirs: np.ndarray, mask: np.uint64, radius: int) -> Iterator[Pairs]:
+    """Yield, a bounded number at a time, pairs of folds within the radius that include all which agree on the mask."""
+    our_keys, their_keys = (((folds & mask) * _MIXER >> 48).astype(np.uint16) for folds in (ours, theirs))
+    order, sizes = np.argsort(their_keys, kind="stable"), np.bincount(their_keys, minlength=1 << 16)
+    theirs, counts = theirs[order], sizes[our_keys]
+    ends = np.cumsum(counts)
+    shifts = np.cumsum(sizes)[our_keys] - ends
+    for rows in np.split(np.arange(len(ours)), np.flatnonzero(np.diff(ends // _PAIRS_AT_ONCE)) + 1):
+        j = np.repeat(shifts[rows], counts[rows])
+        start = ends[rows[-1]] - len(j)
+        j += np.arange(start, start + len(j))
+        differing = np.repeat(ours[rows], counts[rows])
+        differing ^= theirs.take(j)
+        close = np.flatnonzero(np.bitwise_count(differing) <= radius)
+        yield np.searchsorted(ends, start + close, "right"), order[j[close]]
+
+
+def _pairs_in_block(ours: np.ndarray, theirs: np.ndarray, masks: np.ndarray, radius: int) -> Iterator[Pairs]:
+    """Yield each pair of folds within the radius once, under the first mask on which they agree."""
+    for number, mask in enumerate(masks):
+        for i, j in _close_under_mask(ours, theirs, mask, radius):
+            differing = ours[i] ^ theirs[j]
+            first = np.flatnonzero(differing & mask == 0)
+            for start in range(0, number, 16):
+                first = first[(differing[first] & masks[start : min(start + 16, number), None]).all(axis=0)]
+            yield i[first], j[first]
+
+
+def _measured(ours: np.ndarray, theirs: np.ndarray, pairs: Iterator[Pairs], radius: int) -> Iterator[Hits]:
+    for i, j in pairs:
         distances = np.bitwise_count(ours[i] ^ theirs[j]).sum(axis=1, dtype=np.int64)
         is_hit = distances <= radius
-        parts.append(summarize(probes, corpus, i[is_hit], j[is_hit], distances[is_hit]))
-    return pa.concat_tables(parts)
+        yield i[is_hit], j[is_hit], distances[is_hit]
 
 
-def _in_tiles(
-    probes: Hashes, corpus: Hashes, radius: int, summarize: Callable[..., pa.Table], schema: str
-) -> DataFrame:
-    """Summarize the hits of ``_trimmed`` hashes, given as both tables, the positions in each and the distances."""
-    if probes.form != corpus.form or not corpus.form.narrow:
-        raise ValueError(f"cannot search {corpus.form} hashes in tiles with {probes.form} probes")
-    spark, tier = probes.rows.sparkSession, tile_tier(corpus.form, radius, probes.n_rows, corpus.n_rows)
+def _search_bin(masks: np.ndarray, radius: int, summarize: Summary, probes: pa.Table, corpus: pa.Table) -> pa.Table:
+    if not len(probes) or not len(corpus):
+        return summarize(probes, corpus, iter(()))
+    probes, corpus = probes.sort_by("key"), corpus.sort_by("key")
+    pairs = _pairs_in_bin(probes, corpus, masks, radius)
+    return summarize(probes, corpus, _measured(_words(probes), _words(corpus), pairs, radius))
+
+
+def _by_keys(probes: Hashes, corpus: Hashes, radius: int, summarize: Summary, schema: str, tier: Tier) -> DataFrame:
+    """Shuffle every hash once per mask, and cut frequent keys into tiles."""
+    spark = probes.rows.sparkSession
     masks, n_keys = np.array(tier.masks, np.uint64), (probes.n_rows + corpus.n_rows) * len(tier.masks)
 
     def keyed(hashes: Hashes) -> tuple[DataFrame, dict[int, int]]:
@@ -122,10 +165,65 @@ def _in_tiles(
     return left.cogroup(right).applyInArrow(partial(_search_bin, masks, radius, summarize), schema)
 
 
-def _totals(probes: pa.Table, corpus: pa.Table, i: np.ndarray, j: np.ndarray, distances: np.ndarray) -> pa.Table:
-    starts = np.flatnonzero(np.diff(i, prepend=-1))
-    weights = np.add.reduceat(corpus["weight"].to_numpy()[j], starts)
-    return pa.table({"probe_row_no": probes["row_no"].take(i[starts]), "weight": weights})
+def _in_blocks(hashes: Hashes, n_blocks: int) -> DataFrame:
+    """Add ``block``. A ``contest`` is split only if it is large, as each of its blocks sends on its own best hits."""
+    rows, dealt = hashes.rows, "xxhash64(row_no)"
+    if "contest" in rows.columns:
+        dealt = "shiftright(contest, 1)"
+        if hashes.n_rows > TILE_HASHES and (pieces := hot_groups(rows, ["contest"], TILE_HASHES)):
+            rows = with_pieces(rows, ["contest"], pieces=pieces)
+            dealt += " + pmod(xxhash64(row_no), coalesce(pieces, 1))"
+    return rows.selectExpr(*hashes.rows.columns, f"pmod({dealt}, {n_blocks}) AS block")
+
+
+def _by_blocks(
+    probes: Hashes, corpus: Hashes, radius: int, summarize: Summary, schema: str, height: int, width: int
+) -> DataFrame:
+    """Give one task each pair of ``height`` blocks of probes and ``width`` blocks of the corpus."""
+    step = TILE_HASHES
+    sizes = min(step, ceil(probes.n_rows / height)), ceil(corpus.n_rows / width)
+    masks = np.array(tile_tier(corpus.form, radius, *sizes, LOCAL_KEY_COST).masks, np.uint64)
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tile = pa.Table.from_batches(batches).combine_chunks()
+        asking, stored = tile.filter(tile["is_probe"]), tile.filter(pc.invert(tile["is_probe"]))
+        if not len(stored):
+            return
+        words = _words(stored)
+        for some in (asking.slice(start, step) for start in range(0, len(asking), step)):
+            pairs = _pairs_in_block(_folds(some), _folds(stored), masks, radius)
+            yield from summarize(some, stored, _measured(_words(some), words, pairs, radius)).to_batches(_PAIRS_AT_ONCE)
+
+    def copied(hashes: Hashes, n_blocks: int, is_probe: bool, tiles: str) -> DataFrame:
+        copies = _in_blocks(hashes, n_blocks).selectExpr("*", f"explode({tiles}) AS tile")
+        return copies.selectExpr(*hashes.rows.columns, f"{is_probe} AS is_probe", "int(tile) AS tile")
+
+    rows = copied(probes, height, True, f"sequence(block * {width}, block * {width} + {width - 1})")
+    columns = copied(corpus, width, False, f"sequence(block, {height * width - 1}, {width})")
+    tiles = union_all([rows, columns]).repartitionById(height * width, "tile")
+    return tiles.groupBy("tile").applyInArrow(search, schema)
+
+
+def _in_tiles(probes: Hashes, corpus: Hashes, radius: int, summarize: Summary, schema: str) -> DataFrame:
+    """Summarize the hits of ``_trimmed`` hashes, by blocks or by keys, whichever shuffles fewer rows."""
+    if probes.form != corpus.form or not corpus.form.narrow:
+        raise ValueError(f"cannot search {corpus.form} hashes in tiles with {probes.form} probes")
+    cores = probes.rows.sparkSession.sparkContext.defaultParallelism
+    width = max(ceil(corpus.n_rows / BLOCK_HASHES), isqrt(cores))
+    height = max(ceil(probes.n_rows / BLOCK_HASHES), cores // width, 1)
+    tier = tile_tier(corpus.form, radius, probes.n_rows, corpus.n_rows)
+    if probes.n_rows * width + corpus.n_rows * height < (probes.n_rows + corpus.n_rows) * len(tier.masks):
+        return _by_blocks(probes, corpus, radius, summarize, schema, height, width)
+    return _by_keys(probes, corpus, radius, summarize, schema, tier)
+
+
+def _totals(probes: pa.Table, corpus: pa.Table, hits: Iterator[Hits]) -> pa.Table:
+    weights = corpus["weight"].to_numpy()
+    totals, has_hits = np.zeros(len(probes), np.int64), np.zeros(len(probes), bool)
+    for i, j, _ in hits:
+        np.add.at(totals, i, weights[j])
+        has_hits[i] = True
+    return pa.table({"probe_row_no": probes["row_no"].filter(has_hits), "weight": totals[has_hits]})
 
 
 def hit_totals(probes: Hashes, corpus: Hashes, radius: int, weight: str) -> DataFrame:
@@ -135,14 +233,25 @@ def hit_totals(probes: Hashes, corpus: Hashes, radius: int, weight: str) -> Data
     return aggregate(totals, ["probe_row_no"], "sum(weight) AS weight")
 
 
-def _best(k: int, probes: pa.Table, corpus: pa.Table, i: np.ndarray, j: np.ndarray, distances: np.ndarray) -> pa.Table:
-    contests = corpus["contest"].to_numpy()[j]
-    order = np.lexsort((corpus["row_no"].to_numpy()[j], distances.astype(np.int16), contests, i))
-    asking, contests, places = i[order], contests[order], np.arange(len(order))
-    is_start = (asking != np.roll(asking, 1)) | (contests != np.roll(contests, 1))
-    kept = order[places - np.maximum.accumulate(places * is_start) < k]
-    columns = {name: corpus[name].take(j[kept]) for name in ("row_no", "contest", "weight")}
-    return pa.table({"probe_row_no": probes["row_no"].take(i[kept]), **columns, "distance": np.int32(distances[kept])})
+def _first_hits(k: int, hits: np.ndarray, contests: np.ndarray, ties: np.ndarray) -> np.ndarray:
+    """Keep the first k of stacked hits per probe and contest. The last two arguments number the corpus hashes."""
+    i, j, distances = hits
+    groups = i * len(contests) + contests[j]
+    order = np.lexsort((distances * len(ties) + ties[j], groups))
+    groups, places = groups[order], np.arange(len(order))
+    return hits[:, order[places - np.maximum.accumulate(places * (groups != np.roll(groups, 1))) < k]]
+
+
+def _best(k: int, probes: pa.Table, corpus: pa.Table, hits: Iterator[Hits]) -> pa.Table:
+    numbers = [np.unique(corpus[name].to_numpy(), return_inverse=True)[1] for name in ("contest", "row_no")]
+    found, n_new = [np.zeros((3, 0), np.int64)], 0
+    for some in hits:
+        found.append(np.array(some))
+        if (n_new := n_new + len(some[0])) >= max(_PAIRS_AT_ONCE, 2 * found[0].shape[1]):
+            found, n_new = [_first_hits(k, np.hstack(found), *numbers)], 0
+    i, j, distances = _first_hits(k, np.hstack(found), *numbers)
+    columns = {name: corpus[name].take(j) for name in ("row_no", "contest", "weight")}
+    return pa.table({"probe_row_no": probes["row_no"].take(i), **columns, "distance": np.int32(distances)})
 
 
 def contenders(probes: Hashes, corpus: Hashes, radius: int, k: int, per: str, weight: str) -> DataFrame:

@@ -126,7 +126,7 @@ class ShardHits(NamedTuple):
         """Give each row with a ``hash_hex`` the hits of that hash, with the columns of their entries."""
         probes = self.probes.selectExpr("hash_hex", "row_no AS probe_row_no")
         askers = lookup(askers, probes, ["hash_hex"], largest=largest, hint="merge").drop("hash_hex")
-        hits = fan_out(askers, self.hits, ["probe_row_no"])
+        hits = fan_out(askers, materialize(self.hits).rows, ["probe_row_no"])
         return lookup(hits, self.entries.rows, ["row_no"], largest=largest, hint="merge")
 
 
@@ -143,9 +143,11 @@ def shard_hits(
         lambda: with_row_numbers(reachable(probes, shards, radius), "dhash"),
     )
     copies = f"explode(sequence(1L, least(weight, {per_shard}))) AS copy"
-    found = contenders(asking, entries, radius, per_shard, "shard", "n_entries").selectExpr("*", copies)
+    found = contenders(asking, entries, radius, per_shard, "shard", "n_entries")
+    # Shuffling by probe alone lets ``merge_shards`` rank the kept hits where they are.
+    found = found.repartition("probe_row_no").selectExpr("*", copies)
     kept = top_per(found, ["probe_row_no", "contest"], ["distance", "row_no", "copy"], per_shard, "place")
-    kept = materialize(kept.select("probe_row_no", "row_no", "distance", "place")).rows
+    kept = kept.select("probe_row_no", "row_no", "distance", "place")
     return ShardHits(kept, asking.rows, Counted(entries.rows.drop("hash_hex", "words", "hash_id"), entries.n_rows))
 
 

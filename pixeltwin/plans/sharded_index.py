@@ -147,7 +147,8 @@ def upload_hits(
     """
     probes = Hashes.distinct(asked.rows, hashes.form)
     kept = shards.shard_hits(probes, hashes, radius, per_shard)
-    ranked = shards.merge_shards(kept, per_shard * kept.entries.n_rows, total)
+    n_shards = kept.entries.rows.select("shard").distinct().count()
+    ranked = shards.merge_shards(kept, per_shard * n_shards, total)
     named = _with_urls(kept.entries, Counted(urls, hashes.n_rows))
     hits = ranked._replace(entries=named).hand_out(asked.rows, asked.n_rows)
     return hits.select("upload_id", "rank", "distance", "dhash", "shard", "url", *([total] if total else []))

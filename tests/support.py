@@ -21,6 +21,7 @@ TINY_LIMITS = {
     "BROADCAST_KEYS": 0,
     "CROWD_PROBES": 2,
     "BUCKET_ROWS": 8,
+    "BLOCK_HASHES": 1,
     "CROWD_ROWS": 3,
     "TASK_EDGES": 40,
     "TILE_ROWS": 32,

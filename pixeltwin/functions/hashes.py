merge_shard_hits: shuffle less hash text

Symptom: A search shuffled 263 MB for 35 MB of input, over seven times what it read.
Evidence: Most of it was hashes as text. The catalog shuffled 256 hex digits a row twice (77 MB), the distance joins carried each hash as both hex and words (81 MB), and all decimal hashes were shuffled to mark the few that are alone in their bucket (14 MB).
Fix: The distance joins carry words only, and hashes are grouped, ranked and handed out after unhex. Lone entries are counted first and their ids broadcast, up to 50,000; more are joined by a shuffle as before.
Effect: at 1 GB of input CPU 1199 -> 1046 s, shuffle 3.31 -> 2.04 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 147 -> 147 MB; at 6 GB of input CPU 7112 -> 5264 s, shuffle 20.79 -> 13.14 GB, spill 0.04 -> 0.05 GB, read 3.09 -> 3.09 GB, longest task 68 -> 50 s, peak JVM execution memory of a task 604 -> 453 MB; with hot keys, at 1 GB of input CPU 799 -> 954 s, shuffle 3.31 -> 2.04 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 147 -> 147 MB.

@@ -53,6 +53,12 @@ def words_of(digits: str, hash_size: int) -> str:
     return as_words(parsed_words(digits, hash_size))
 
 
+def hex_of(words: str, hash_size: int) -> str:
+    """The lower-case hex digits that ``words_of`` made these words from."""
+    parts = (f"lpad(hex({word}), 16, '0')" for word in word_fields(words, hash_size))
+    return f"lower(substr(concat({', '.join(parts)}), {16 * word_count(hash_size) - hex_length(hash_size) + 1}))"
+
+
 def fold(words: str, hash_size: int, twist: int = 0) -> str:
     """The XOR of a hash's words. The folds of two hashes never differ in more bits than the hashes do.
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from pixeltwin.functions.hashes import DEFAULT_RADIUS, FULL_SIZE, HASH_SIZES, hex_hamming, is_valid_hash
-from pixeltwin.operators.hash_keys import Hashes, HashForm
+from pixeltwin.operators.hash_keys import Hashes, HashForm, rehexed, unhexed
 from pixeltwin.operators.ordering import with_previous
 from pixeltwin.operators.relational import aggregate, last_per
 
@@ -60,8 +60,8 @@ def summarize_urls(urls: DataFrame, first: str = "first_seq", last: str = "last_
 
 def searchable_catalog(archive: DataFrame, hash_size: int = FULL_SIZE) -> Hashes:
     """Return the archive's distinct hashes of one size, with ``n_urls`` and ``last_url``, ready to be searched."""
-    catalog = summarize_urls(hash_urls(valid_hashes(archive, [hash_size])))
-    return Hashes.of(catalog.select("hash_hex", "n_urls", "last_url"), HashForm(hash_size))
+    catalog = summarize_urls(hash_urls(unhexed(valid_hashes(archive, [hash_size]))))
+    return Hashes.of(rehexed(catalog, hash_size).select("hash_hex", "n_urls", "last_url"), HashForm(hash_size))
 
 
 def searchable_hashes(archive: DataFrame, hash_size: int = FULL_SIZE) -> Hashes:

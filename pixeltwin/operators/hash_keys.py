@@ -14,7 +14,16 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pixeltwin.functions.hashes import FLOAT_BITS, FULL_SIZE, as_words, fold, word_count, word_fields, words_of
+from pixeltwin.functions.hashes import (
+    FLOAT_BITS,
+    FULL_SIZE,
+    as_words,
+    fold,
+    hex_length,
+    word_count,
+    word_fields,
+    words_of,
+)
 from pixeltwin.functions.masks import MAX_MASKS, covering_masks, covering_size, sampling_masks
 from pixeltwin.runtime import Counted, materialize, task_count
 
@@ -88,7 +97,7 @@ class Hashes:
     @classmethod
     def distinct(cls, rows: DataFrame, form: HashForm = HashForm()) -> "Hashes":
         """Keep each ``hash_hex`` once, so that identical copies are searched only once."""
-        return cls.of(rows.select("hash_hex").distinct(), form)
+        return cls.of(rehexed(unhexed(rows.select("hash_hex")).distinct(), form.stored_size), form)
 
     @classmethod
     def stored(cls, rows: DataFrame, n_rows: int, form: HashForm) -> "Hashes":
@@ -107,6 +116,17 @@ class Hashes:
         return dict(self.rows.groupBy("radius").count().collect()) if self.n_rows else {}
 
 
+def unhexed(rows: DataFrame, columns: Sequence[str] = ("hash_hex",)) -> DataFrame:
+    """Decode valid hashes ahead of a shuffle. They take half the room, and group and sort as lower-case hex does."""
+    return rows.withColumns({column: F.unhex(column) for column in columns})
+
+
+def rehexed(rows: DataFrame, hash_size: int, columns: Sequence[str] = ("hash_hex",)) -> DataFrame:
+    """Undo ``unhexed``, which puts a zero before an odd number of digits."""
+    start = 1 + hex_length(hash_size) % 2
+    return rows.withColumns({column: F.expr(f"lower(substr(hex({column}), {start}))") for column in columns})
+
+
 def searchable(rows: DataFrame, form: HashForm, wide_id: str = "xxhash64(words)") -> DataFrame:
     """Add ``words`` and ``hash_id``. Ids that collide only cost extra candidates in a search."""
     rows = rows.selectExpr("*", f"{words_of('hash_hex', form.stored_size)} AS words")

@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pixeltwin.functions.hashes import DEFAULT_RADIUS, FULL_SIZE, HASH_SIZES, hex_hamming
+from pixeltwin.functions.hashes import DEFAULT_RADIUS, FULL_SIZE, HASH_SIZES, hex_hamming, hex_of
 from pixeltwin.operators.archive import (
     checked_hashes,
     current_hashes,
@@ -23,7 +23,7 @@ from pixeltwin.operators.archive import (
 )
 from pixeltwin.operators.crowds import Best
 from pixeltwin.operators.hamming_join import nearest, weighted_hits, within
-from pixeltwin.operators.hash_keys import Hashes, HashForm
+from pixeltwin.operators.hash_keys import Hashes, HashForm, rehexed, unhexed
 from pixeltwin.operators.ordering import numbered
 from pixeltwin.operators.relational import aggregate, first_per, top_per, union_all
 from pixeltwin.operators.skew import fan_out, lookup
@@ -37,7 +37,8 @@ _OWN_RADIUS = (
 
 def hashed_requests(requests: DataFrame, hash_size: int = FULL_SIZE) -> DataFrame:
     """Return ``(request_id, hash_hex)`` once for every request with a valid hash of the size."""
-    return valid_hashes(requests, [hash_size]).select("request_id", "hash_hex").distinct()
+    asked = valid_hashes(requests, [hash_size]).select("request_id", "hash_hex")
+    return rehexed(unhexed(asked).distinct(), hash_size)
 
 
 def counted_probes(requests: DataFrame, hash_size: int = FULL_SIZE) -> Hashes:
@@ -75,8 +76,9 @@ def hand_out(askers: DataFrame, answers: DataFrame, how: str = "inner", largest:
 
 
 def hand_out_all(askers: DataFrame, hits: DataFrame) -> DataFrame:
-    """Do as ``hand_out`` where there is no limit to the hits of a probe."""
-    return fan_out(askers.withColumnRenamed("hash_hex", "probe_hash_hex"), hits, ["probe_hash_hex"])
+    """Do as ``hand_out`` where there is no limit to the hits of a probe. The probe's hash is left out."""
+    on = ["probe_hash_hex"]
+    return fan_out(unhexed(askers).withColumnRenamed("hash_hex", *on), unhexed(hits, on), on).drop(*on)
 
 
 def _hand_out_by_radius(
@@ -87,10 +89,22 @@ def _hand_out_by_radius(
 
 
 def ranked_hits(probes: Hashes, catalog: Hashes, radius: int = DEFAULT_RADIUS) -> DataFrame:
-    """Return all catalog hashes within the radius of each probe, ranked by distance and then by hash."""
-    hits = within(probes, catalog, radius).select("probe_hash_hex", "distance", "hash_hex", "n_urls", "last_url")
+    """Return all catalog hashes within the radius of each probe, ranked by distance and then by hash.
+
+    The joins need the words of a hash anyway, so its hex digits stay behind and are written out for the hits alone.
+    """
+    size, hashes = catalog.form.stored_size, ["probe_hash_hex", "hash_hex"]
+    probes, catalog = (replace(side, rows=side.rows.drop("hash_hex")) for side in (probes, catalog))
+    hits = within(probes, catalog, radius).selectExpr(
+        f"{hex_of('probe_words', size)} AS probe_hash_hex",
+        "distance",
+        f"{hex_of('words', size)} AS hash_hex",
+        "n_urls",
+        "last_url",
+    )
+    hits = unhexed(hits, hashes)
     ranked = numbered(hits, ["probe_hash_hex"], ["distance", "hash_hex"], "rank", largest=catalog.n_rows)
-    return ranked.selectExpr("int(rank) AS rank", "* EXCEPT (rank)")
+    return rehexed(ranked, size, hashes).selectExpr("int(rank) AS rank", "* EXCEPT (rank)")
 
 
 def closest_hits(

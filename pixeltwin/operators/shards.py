@@ -32,6 +32,9 @@ from pixeltwin.runtime import Counted, in_parallel, materialize
 POOL_SHARD = "0"
 HITS_PER_SHARD = 2
 
+# Up to this many identities of lone rows are broadcast. Buckets are few, so it takes contrived hashes to have more.
+BROADCAST_LONE_ROWS = 50_000
+
 
 def valid_decimals(hashed: DataFrame) -> DataFrame:
     return hashed.where(is_decimal_hash("dhash"))
@@ -93,11 +96,14 @@ def bucket_sizes(hashed: DataFrame) -> DataFrame:
 def with_shard(entries: DataFrame, identity: Sequence[str] = ("seq",)) -> DataFrame:
     """Add ``shard`` to rows with a ``bucket``: the bucket itself, or the pool for a row that is alone in it.
 
-    Lone rows are matched by their identity, so the one huge bucket never meets in a join.
+    Lone rows are matched by their identity, so the one huge bucket never meets in a join. They are counted first,
+    or Spark would shuffle all entries before it learns how few there are.
     """
     row_key = f"struct({', '.join(identity)})"
     lone = aggregate(entries, ["bucket"], "count(*) AS n", f"min({row_key}) AS lone_row").where("n = 1")
-    marked = entries.join(lone.select("lone_row"), F.expr(f"{row_key} = lone_row"), "left")
+    lone, n_lone = materialize(lone.select("lone_row"))
+    lone = lone.hint("broadcast" if n_lone <= BROADCAST_LONE_ROWS else "merge")
+    marked = entries.join(lone, F.expr(f"{row_key} = lone_row"), "left")
     return marked.selectExpr(*entries.columns, f"if(lone_row IS NULL, bucket, '{POOL_SHARD}') AS shard")
 
 

@@ -151,14 +151,14 @@ def search_full_index(
     catalog = load_index(uploads.sparkSession, index, hash_size, radius)
     (asked, _), rejected = hash_uploads(uploads, catalog.form)
     hits = hand_out_all(asked, ranked_hits(Hashes.distinct(asked, catalog.form), catalog, radius))
-    return publish(output, {"hits": hits.drop("probe_hash_hex"), QUARANTINE: rejected}, radius=radius)
+    return publish(output, {"hits": hits, QUARANTINE: rejected}, radius=radius)
 
 
 def request_hits(requests: DataFrame, catalog: Hashes, radius: int = DEFAULT_RADIUS) -> DataFrame:
     """Rank the catalog's hashes within the radius of each request that has a valid hash of the catalog's size."""
     probes = Hashes.distinct(valid_hashes(requests, [catalog.form.hash_size]), catalog.form)
     asked = hashed_requests(requests, catalog.form.hash_size)
-    return hand_out_all(asked, ranked_hits(probes, catalog, radius)).drop("probe_hash_hex")
+    return hand_out_all(asked, ranked_hits(probes, catalog, radius))
 
 
 def answer_requests(

@@ -74,10 +74,10 @@ def plan_of(rows: DataFrame) -> str:
     return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
 
 
-def _rows_written(store, stage: int) -> int:
-    """A full status store forgets skipped stages first, even new ones. They wrote nothing."""
+def _stage_counter(store, stage: int, counter: str) -> int:
+    """A full status store forgets skipped stages first, even new ones. They did nothing."""
     try:
-        return store.lastStageAttempt(stage).shuffleWriteRecords()
+        return getattr(store.lastStageAttempt(stage), counter)()
     except Py4JJavaError as error:
         if error.java_exception.getClass().getName() != "java.util.NoSuchElementException":
             raise
@@ -86,6 +86,11 @@ def _rows_written(store, stage: int) -> int:
 
 def shuffled_rows(spark: SparkSession, job: Callable[[], object]) -> int:
     """Run a job and return how many rows its tasks wrote to shuffles."""
+    return counter_total(spark, job, "shuffleWriteRecords")
+
+
+def counter_total(spark: SparkSession, job: Callable[[], object], counter: str) -> int:
+    """Run a job and add up one of Spark's counters over its stages."""
     context, tag = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", tag)
     try:
@@ -95,7 +100,7 @@ def shuffled_rows(spark: SparkSession, job: Callable[[], object]) -> int:
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     stages = {stage for job_id in tracker.getJobIdsForGroup(tag) for stage in tracker.getJobInfo(job_id).stageIds}
-    return sum(_rows_written(store, stage) for stage in stages)
+    return sum(_stage_counter(store, stage, counter) for stage in stages)
 
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:

vector_search: shortlist neighbours with cheaper arithmetic

Symptom: Ten times the vectors took 13 times the CPU, 0.74 s and then 9.9 s.
Evidence: Python CPU rose from 0.12 to 5.3 s. Every probe meets every stored vector in a double-precision product, and each task partially sorted all distances of its first batch to get a bound.
Fix: Shortlist in single precision with a margin that covers its error, and take the first bound from group minima. Shortlisted pairs are still measured in double; huge values and crowds of near copies are shortlisted in double too.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 484 -> 380 s, shuffle 1.09 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 11 -> 19 s, peak JVM execution memory of a task 248 -> 172 MB; at 6 GB of input CPU 6641 -> 5111 s, shuffle 29.42 -> 9.11 GB, spill 20.26 -> 0.00 GB, read 1.01 -> 1.01 GB, longest task 59 -> 46 s, peak JVM execution memory of a task 1040 -> 604 MB; with hot keys, at 1 GB of input CPU 541 -> 438 s, shuffle 1.09 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 13 -> 27 s, peak JVM execution memory of a task 248 -> 172 MB.

@@ -13,6 +13,11 @@ PRODUCT_ERROR = 1e-11
 # Entries of one matrix product, which keeps its result in cache.
 _BLOCK_ENTRIES = 1 << 18
 
+# Products in single precision cannot overflow below this squared length. They cost half as much, which pays
+# as long as they shortlist no more than this share of the pairs.
+_SINGLE_RANGE = 1e36
+_SINGLE_SHARE = 1 / 64
+
 
 def is_finite_vector(column: str, length: int) -> str:
     """True for an array of exactly that many numbers, none of them null, NaN or infinite.
@@ -52,11 +57,13 @@ def row_products(matrix: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return (matrix[:, None, :] @ weights)[:, 0, :]
 
 
-def rough_distances(left: np.ndarray, right: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+def rough_distances(
+    left: np.ndarray, right: np.ndarray, dtype: type = np.float64
+) -> Iterator[tuple[slice, np.ndarray]]:
     """Yield runs of left rows with their unrounded, slightly inexact squared distances to all right rows."""
-    stacked = np.vstack([-2 * right.T, squared_norms(right), np.ones(len(right))])
-    padded = np.column_stack([left, np.ones(len(left)), squared_norms(left)])
-    step = max(16, _BLOCK_ENTRIES // len(right))
+    stacked = np.vstack([-2 * right.T, squared_norms(right), np.ones(len(right))], dtype=dtype)
+    padded = np.hstack([left, np.ones((len(left), 1)), squared_norms(left)[:, None]], dtype=dtype)
+    step = max(16, _BLOCK_ENTRIES // len(right)) * 8 // stacked.itemsize
     for start in range(0, len(left), step):
         rows = slice(start, min(start + step, len(left)))
         yield rows, padded[rows] @ stacked
@@ -89,20 +96,37 @@ def first_copies(matrix: np.ndarray, k: int) -> np.ndarray:
     return np.sort(order[_places_in_runs(kinds[order]) < k])
 
 
+def _kth_bound(rough: np.ndarray, k: int) -> np.ndarray:
+    """Return a value per row that k entries do not exceed. Ranking the minima of groups spares ranking them all."""
+    n_groups = min(16 * k, rough.shape[1])
+    grouped = rough[:, : rough.shape[1] // n_groups * n_groups].reshape(len(rough), -1, n_groups)
+    return np.partition(np.fmin.reduce(grouped, axis=1), k - 1, axis=1)[:, k - 1]
+
+
 def close_pairs(
-    left: np.ndarray, right: np.ndarray, limits: np.ndarray, k: int | None = None
+    left: np.ndarray, right: np.ndarray, limits: np.ndarray, k: int | None = None, single: bool = True
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Return left rows, right rows and distances of the pairs within each left row's limit.
 
-    With k, each left row keeps only its k nearest, and ties go to the earlier right row.
+    With k, each left row keeps only its k nearest, and ties go to the earlier right row. Pairs are shortlisted in
+    ``single`` precision until that proves too coarse, as in a crowd of near copies, and always measured in double.
     """
     found, norms = [], squared_norms(left)
-    for rows, rough in rough_distances(left, right):
+    single = single and (norms < _SINGLE_RANGE).all() and (squared_norms(right) < _SINGLE_RANGE).all()
+    dtype = np.float32 if single else np.float64
+    # A rough distance is off by at most 3 (length + 5) eps (norm + distance), and so is a bound taken from one.
+    error = max(PRODUCT_ERROR, 8 * (left.shape[1] + 5) * float(np.finfo(dtype).eps))
+    for rows, rough in rough_distances(left, right, dtype):
         bound = limits[rows]
         if k is not None and k < len(right) and not np.isfinite(bound).all():
-            bound = np.minimum(bound, np.partition(rough, k - 1, axis=1)[:, k - 1])
-        bound = bound + PRODUCT_ERROR * (np.abs(bound) + norms[rows]) + 2 * DISTANCE_STEP
+            bound = np.fmin(bound, _kth_bound(rough, k))
+        bound = bound + error * (np.abs(bound) + norms[rows]) + 2 * DISTANCE_STEP
+        bound = np.minimum(bound, np.finfo(dtype).max).astype(dtype)
         i, j = np.divmod(np.flatnonzero(rough <= bound[:, None]), len(right))
+        if single and len(i) > rough.size * _SINGLE_SHARE + 2 * (k or 0) * len(rough):
+            i, j, distances = close_pairs(left[rows.start :], right, limits[rows.start :], k, single=False)
+            found.append((i + rows.start, j, distances))
+            break
         i += rows.start
         distances = exact_distances(left, i, right, j)
         kept = np.flatnonzero(distances <= limits[i])

vector_search: stop copying each probe to nearly every cell

Symptom: Above 32,768 probes, each probe's vector was shuffled about once per 4,096 stored vectors.
Evidence: Cells rule out little in 64 dimensions, so a probe visits most of them, and a cell's vectors are copied again for every tile of visitors.
Fix: Count the visits of a few probes first. Where it copies fewer vectors, large blocks of probes scan blocks of the corpus instead, one bounded task per pair, with no more broadcast. Clustered vectors still use cells, and both ways are exact.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 484 -> 380 s, shuffle 1.09 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 11 -> 19 s, peak JVM execution memory of a task 248 -> 172 MB; at 6 GB of input CPU 6641 -> 5111 s, shuffle 29.42 -> 9.11 GB, spill 20.26 -> 0.00 GB, read 1.01 -> 1.01 GB, longest task 59 -> 46 s, peak JVM execution memory of a task 1040 -> 604 MB; with hot keys, at 1 GB of input CPU 541 -> 438 s, shuffle 1.09 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 13 -> 27 s, peak JVM execution memory of a task 248 -> 172 MB.

@@ -3,14 +3,19 @@
 Space is cut into cells around k-means centres. Each stored vector lives in the cell of its nearest centre,
 and probes *visit* the cells that can matter to them. Visitors and residents meet through a shuffle on the
 cell, in tiles of bounded size, and a matrix product compares them there. Only results leave a tile.
+
+In many dimensions a probe may have to visit nearly every cell. An exact search then copies far fewer vectors by
+letting each large block of probes scan the whole corpus.
 """
 
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
+from itertools import chain
 from math import ceil, inf, sqrt
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import DataType, IntegerType, StructField, StructType
@@ -29,7 +34,7 @@ from pixeltwin.functions.vectors import (
 from pixeltwin.operators.cells import NO_CELLS, fit_cells
 from pixeltwin.operators.points import Points
 from pixeltwin.operators.pruning import pruned
-from pixeltwin.operators.relational import aggregate, top_per
+from pixeltwin.operators.relational import aggregate, top_per, union_all
 from pixeltwin.operators.skew import Pieces, hot_groups, lookup, may_be_hot, split_groups
 from pixeltwin.runtime import Counted, in_parallel, materialize, task_count
 
@@ -42,6 +47,13 @@ CELL_ROWS = 4_096
 # Comparing a row with this many probes costs about as much as taking it through the cells.
 SCANNED_PROBES = 32_768
 
+# The probes that a task holds when they are too many to broadcast, and the corpus rows that stream past them.
+BLOCK_PROBES = 32_768
+BLOCK_VECTORS = 131_072
+
+# Probes whose visits are counted to learn how well cells prune.
+TRIAL_VISITORS = 128
+
 # Up to this many visits in all are made at once, without first bounding them by the home cell.
 FEW_VISITS = 100_000
 
@@ -161,25 +173,83 @@ def search_cells(
     return _top(at_home.drop("rank").union(away).distinct(), k)
 
 
-def _scan(probes: pa.Table, corpus: DataFrame, k: int, limit: float) -> DataFrame:
-    """Send a few probes to every task, so that the corpus is read once and never shuffled.
+def _contenders(
+    ids: pa.Array, probes: np.ndarray, batches: Iterable[pa.RecordBatch], k: int, limit: float
+) -> Iterator[pa.RecordBatch]:
+    """Tighten each probe's bound as batches of the corpus bring neighbours, and yield only the pairs within it."""
+    nearest = np.full((len(ids), k), float(limit))
+    for batch in filter(len, batches) if len(ids) else ():
+        i, matches, distances = _close_rows(probes, nearest[:, -1], batch, k)
+        nearest = merge_smallest(nearest, i, distances)
+        yield pa.record_batch({"probe_id": ids.take(i), "match_id": matches, "distance": distances})
 
-    Each task tightens a probe's bound as it finds neighbours, and passes on only the rows within it.
-    """
+
+def _scan(probes: pa.Table, corpus: DataFrame, k: int, limit: float) -> DataFrame:
+    """Send a few probes to every task, so that the corpus is read once and never shuffled."""
     id_type, ids = from_arrow_type(probes["id"].type), probes["id"].combine_chunks()
     shared = corpus.sparkSession.sparkContext.broadcast(as_matrix(probes["embedding"]))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        nearest = np.full((len(ids), k), float(limit))
-        for batch in batches if len(ids) else ():
-            i, matches, distances = _close_rows(shared.value, nearest[:, -1], batch, k)
-            nearest = merge_smallest(nearest, i, distances)
-            yield pa.record_batch({"probe_id": ids.take(i), "match_id": matches, "distance": distances})
+        return _contenders(ids, shared.value, batches, k, limit)
 
     schema = _pair_schema(id_type, corpus.schema["id"].dataType)
     return _top(corpus.select("id", "embedding").mapInArrow(scan, schema), k)
 
 
+def _scan_blocks(probes: DataFrame, corpus: DataFrame, k: int, limit: float, height: int, width: int) -> DataFrame:
+    """Give one task each pair of ``height`` blocks of probes and ``width`` blocks of the corpus.
+
+    A task's probes are sorted first, so it holds only these and one batch of the corpus at a time.
+    """
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        asking = []
+        for batch in batches:
+            asking.append(batch.filter(batch["is_probe"]))
+            if len(stored := batch.filter(pc.invert(batch["is_probe"]))):
+                asking = pa.Table.from_batches(asking)
+                ids, points = asking["probe_id"].combine_chunks(), as_matrix(asking["embedding"])
+                yield from _contenders(ids, points, chain([stored], batches), k, limit)
+
+    def copied(rows: DataFrame, n_blocks: int, tiles: str, *columns: str) -> DataFrame:
+        dealt = rows.selectExpr("*", f"int(pmod(xxhash64(id, embedding), {n_blocks})) AS block")
+        return dealt.selectExpr(*columns, "embedding", f"explode({tiles}) AS tile")
+
+    across = f"sequence(block * {width}, block * {width} + {width - 1})"
+    down = f"sequence(block, {height * width - 1}, {width})"
+    visitors = copied(probes, height, across, "id AS probe_id", "true AS is_probe")
+    residents = copied(corpus, width, down, "id", "false AS is_probe")
+    tiles = union_all([visitors, residents]).repartitionById(height * width, "tile")
+    schema = _pair_schema(probes.schema["id"].dataType, corpus.schema["id"].dataType)
+    return _top(tiles.sortWithinPartitions("is_probe", ascending=False).mapInArrow(scan, schema), k)
+
+
+def _mean_visits(probes: Points, corpus: Points, centres: np.ndarray, k: int, limit: float) -> float:
+    """Measure, by one exact scan for a few probes, how many cells lie nearer to a probe than its last neighbour."""
+    if len(centres) <= 1 or not len(points := probes.sample(TRIAL_VISITORS, _SEED)):
+        return 1
+    trials = pa.table({"id": np.arange(len(points)), "embedding": as_lists(points)})
+    last = _scan(trials, corpus.rows, k, limit).where(f"rank = {k}").toArrow()
+    bounds = np.full(len(points), float(limit))
+    bounds[last["probe_id"].to_numpy()] = last["distance"].to_numpy()
+    reach = np.sqrt(bounds + DISTANCE_STEP)[:, None]
+    return sum((borders <= reach[rows]).sum() for rows, *_, borders in border_distances(points, centres)) / len(points)
+
+
+def _search_many(probes: Points, corpus: Points, k: int, limit: float) -> DataFrame:
+    """Search for more probes than can be broadcast, by blocks or by cells, whichever shuffles fewer vectors."""
+    centres = fit_cells(corpus, ceil(corpus.n_rows / CELL_ROWS), _SEED)
+    n_visits = probes.n_rows * _mean_visits(probes, corpus, centres, k, limit)
+    # Residents are sent once to their cell's own probes, and again for every tile of other visitors.
+    by_cells = n_visits + corpus.n_rows * (1 + ceil((n_visits - probes.n_rows) / max(len(centres), 1) / TILE_ROWS))
+    height = max(1, ceil(probes.n_rows / BLOCK_PROBES))
+    width = ceil(task_count(corpus.rows.sparkSession, corpus.n_rows * height, BLOCK_VECTORS) / height)
+    if probes.n_rows * width + corpus.n_rows * height < by_cells:
+        return _scan_blocks(probes.rows, corpus.rows, k, limit, height, width)
+    residents = Points.of(in_home_cells(corpus.rows.select("id", "embedding"), centres))
+    return search_cells(probes, residents, centres, k, limit)
+
+
 def exact_neighbours(probes: Points, corpus: Points, k: int, limit: float = inf) -> DataFrame:
     """Search a corpus that has no stored cells exactly, equal probes once. See ``search_cells`` for the result."""
     asked = probes.rows.select("id", "embedding")
@@ -191,11 +261,9 @@ def exact_neighbours(probes: Points, corpus: Points, k: int, limit: float = inf)
         answers = found.join(corpus.rows.sparkSession.createDataFrame(stand_ins).hint("broadcast"), "probe_id")
     else:
         distinct = Points.of(aggregate(asked, ["embedding"], "min(id) AS id"))
-        centres = fit_cells(corpus, ceil(corpus.n_rows / CELL_ROWS), _SEED)
-        residents = Points.of(in_home_cells(corpus.rows.select("id", "embedding"), centres))
         stand_ins = lookup(asked, distinct.rows.toDF("embedding", "probe_id"), ["embedding"], largest=probes.n_rows)
         stand_ins = materialize(stand_ins.drop("embedding")).rows
-        found = search_cells(distinct, residents, centres, k, limit)
+        found = _search_many(distinct, corpus, k, limit)
         answers = lookup(stand_ins, found, ["probe_id"], largest=probes.n_rows)
     return answers.selectExpr("id AS probe_id", "match_id", "distance", "rank")
 

@@ -27,6 +27,8 @@ TINY_LIMITS = {
     "TILE_ROWS": 32,
     "CELL_ROWS": 16,
     "SCANNED_PROBES": 0,
+    "BLOCK_PROBES": 32,
+    "BLOCK_VECTORS": 32,
     "LARGE_TABLE_ROWS": 0,
     "SPREAD_ABOVE_KEYS": 0,
     "FEW_VISITS": 0,

index_append: read the stored tables fewer times in a merge

Symptom: Merging 194,119 fingerprints read 3,281,668 rows, in 31 scans and 88 stages.
Evidence: Tables with unique keys were sampled for hot keys before each join, and finding the files to rewrite took two scans. Each hash size sampled and shuffled all fingerprints, and the stored catalog was read again to tell which hashes are new.
Fix: Skip the samples for unique keys, and count and mark files in one scan. Summarise the affected hashes once for all sizes and tell new ones by their url counts. The first table stores each size together, so a catalog's scan can skip the others.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 575 -> 623 s, shuffle 5.92 -> 4.79 GB, spill 0.00 -> 0.00 GB, read 5.37 -> 3.10 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 144 -> 143 MB; at 6 GB of input CPU 2054 -> 1975 s, shuffle 35.59 -> 28.76 GB, spill 0.00 -> 0.00 GB, read 32.23 -> 18.57 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 699 -> 593 s, shuffle 5.92 -> 4.79 GB, spill 0.00 -> 0.00 GB, read 5.37 -> 3.10 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 144 -> 143 MB.

@@ -9,7 +9,8 @@ from pixeltwin.functions.hashes import FULL_SIZE
 from pixeltwin.functions.urls import UPLOAD_PREFIX
 from pixeltwin.operators.hash_keys import Hashes, HashForm, mask_keys, searchable
 from pixeltwin.operators.pictures import checked_fingerprints
-from pixeltwin.operators.relational import last_per
+from pixeltwin.operators.pruning import pruned
+from pixeltwin.operators.relational import aggregate, last_per
 from pixeltwin.plans.full_index import ENTRY_ORDER, add_index, as_entries, catalog_of, stored_tier
 from pixeltwin.runtime import Counted, in_parallel, materialize, spread
 from pixeltwin.sources.snapshots import Draft, IncompatibleSnapshot, Snapshot
@@ -23,17 +24,29 @@ def require_entries(draft: Draft, sizes: Sequence[int]) -> None:
         raise IncompatibleSnapshot(f"{draft.location} keeps no fingerprint per url, so it can only be rebuilt")
 
 
+def _affected_hashes(draft: Draft, changes: Counted) -> Counted:
+    """Summarise anew, in one scan for all sizes, the hashes that changed entries have or had.
+
+    ``n_urls`` is null for a hash that has gone. A hash ``is_new`` if the changes account for all its urls.
+    """
+    by = ["hash_hex", "hash_size"]
+    both = "stack(2, hash_hex, hash_size, 1, earlier.hash_hex, earlier.hash_size, -1) AS (hash_hex, hash_size, gain)"
+    moves = Counted(changes.rows.selectExpr(both).dropna(), 2 * changes.n_rows)
+    # Summarising first leaves one row per hash, so a hash with very many urls is no hot key in the join.
+    catalog = catalog_of(pruned(draft.counted("fingerprints"), moves, "hash_hex"))
+    affected = aggregate(moves.rows, by, "sum(gain) AS gain").join(catalog.hint("merge"), by, "left")
+    return materialize(affected.selectExpr("* EXCEPT (gain)", "n_urls = gain AS is_new"))
+
+
 def _update_catalog(draft: Draft, hash_size: int, affected: Counted) -> None:
-    """Summarise the affected hashes anew. Keys of hashes that have gone stay behind, and lead to no catalog row."""
+    """Store the ``_affected_hashes`` of one size. Keys of those that have gone stay, and lead to no catalog row."""
     form, name = HashForm(hash_size), f"catalog_{hash_size}"
     hashes = Counted(affected.rows.where(f"hash_size = {hash_size}"), affected.n_rows)
-    entries = with_keys(draft.counted("fingerprints"), hashes, "hash_hex")
-    catalog, n_hashes = materialize(searchable(catalog_of(entries), form))
+    catalog, n_hashes = materialize(searchable(hashes.rows.where("n_urls IS NOT NULL"), form))
     if tier := stored_tier(draft, hash_size):
-        new = catalog.join(with_keys(draft.counted(name), hashes, "hash_hex"), "hash_hex", "left_anti")
-        keys = mask_keys(Hashes.stored(new, n_hashes, form).rows, form, [tier])
+        keys = mask_keys(Hashes.stored(catalog.where("is_new"), n_hashes, form).rows, form, [tier])
         draft.append(**{f"keys_{hash_size}": keys.orderBy("key", "hash_id")})
-    replace_rows(draft, name, hashes, "hash_hex", catalog, order="hash_id")
+    replace_rows(draft, name, hashes, "hash_hex", catalog.drop("is_new"), order="hash_id", unique=True)
 
 
 def upsert_entries(draft: Draft, entries: DataFrame, sizes: Sequence[int], latest_wins: bool = True) -> None:
@@ -44,12 +57,13 @@ def upsert_entries(draft: Draft, entries: DataFrame, sizes: Sequence[int], lates
     """
     entries = last_per(entries, ["url"], ENTRY_ORDER)
     if "fingerprints" not in draft:
-        stored = draft.add("fingerprints", entries.where("hash_hex IS NOT NULL").orderBy("url"))
+        # With each size stored together, the scan for one catalog skips the rows of the others.
+        stored = draft.add("fingerprints", entries.where("hash_hex IS NOT NULL").orderBy("hash_size", "url"))
         return add_index(draft, {size: catalog_of(stored.where(f"hash_size = {size}")) for size in sizes})
 
     batch = materialize(entries)
-    earlier = with_keys(draft.counted("fingerprints"), batch, "url").selectExpr("url", "struct(*) AS earlier")
-    changes = batch.rows.join(earlier, "url", "left")
+    earlier = with_keys(draft.counted("fingerprints"), batch, "url", unique=True)
+    changes = batch.rows.join(earlier.selectExpr("url", "struct(*) AS earlier"), "url", "left")
     if latest_wins:
         own, stored = (f"struct({', '.join(prefix + column for column in ENTRY_ORDER)})" for prefix in ("", "earlier."))
         changes = changes.where(f"earlier IS NULL OR {own} > {stored}")
@@ -59,9 +73,8 @@ def upsert_entries(draft: Draft, entries: DataFrame, sizes: Sequence[int], lates
 
     first_added = "coalesce(earlier.added_in, added_in) AS added_in"
     current = changes.rows.selectExpr("* EXCEPT (added_in, earlier)", first_added)
-    both = "stack(2, hash_size, hash_hex, earlier.hash_size, earlier.hash_hex) AS (hash_size, hash_hex)"
-    replace_rows(draft, "fingerprints", changes, "url", current.where("hash_hex IS NOT NULL"))
-    affected = Counted(changes.rows.selectExpr(both).dropna(), 2 * changes.n_rows)
+    replace_rows(draft, "fingerprints", changes, "url", current.where("hash_hex IS NOT NULL"), unique=True)
+    affected = _affected_hashes(draft, changes)
     in_parallel(draft.spark, *(partial(_update_catalog, draft, size, affected) for size in sizes))
 
 

@@ -1,31 +1,53 @@
 """Look up and replace rows of a stored table by key, rewriting only the files that hold one of the keys."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
-from pixeltwin.operators.pruning import pruned
+from pixeltwin.operators.pruning import pruned, worth_pruning
 from pixeltwin.operators.relational import aggregate
 from pixeltwin.operators.skew import lookup
 from pixeltwin.runtime import Counted
 from pixeltwin.sources.snapshots import Draft
 
 
-def with_keys(table: Counted, keys: Counted, column: str) -> DataFrame:
-    """Return the rows of a table whose column has one of the values that it has in ``keys``."""
-    wanted = keys.rows.select(column).distinct()
-    return lookup(pruned(table, keys, column), wanted, [column], "left_semi", table.n_rows).select(*table.rows.columns)
+def with_keys(table: Counted, keys: Counted, column: str, unique: bool = False) -> DataFrame:
+    """Return the rows of a table whose column has one of the values that it has in ``keys``.
+
+    A table in which the column is ``unique`` has no hot keys, so it is not read beforehand to find them.
+    """
+    wanted, largest = keys.rows.select(column).distinct(), 1 if unique else table.n_rows
+    return lookup(pruned(table, keys, column), wanted, [column], "left_semi", largest).select(*table.rows.columns)
 
 
-def replace_rows(draft: Draft, name: str, keys: Counted, column: str, rows: DataFrame, order: str = "") -> None:
+def _files(table: Counted, keys: Counted, column: str, unique: bool) -> list[Row]:
+    """Return, from one scan, each ``file`` of a stored table, its ``n_rows`` and whether it is ``touched`` by a key.
+
+    As in ``pruned``, a few keys are broadcast as digests. One that collides only has a file rewritten needlessly.
+    """
+    located = table.rows.selectExpr(column, "_metadata.file_path AS file")
+    wanted = keys.rows.select(column).dropna()
+    if worth_pruning(table.n_rows, keys.n_rows):
+        digests = wanted.selectExpr(f"xxhash64({column}) AS wanted").distinct()
+        marked = located.join(F.broadcast(digests), F.expr(f"xxhash64({column}) = wanted"), "left")
+    else:
+        wanted = wanted.distinct().selectExpr(column, "true AS wanted")
+        marked = lookup(located, wanted, [column], "left", 1 if unique else table.n_rows)
+    return aggregate(marked, ["file"], "count(*) AS n_rows", "count(wanted) > 0 AS touched").collect()
+
+
+def replace_rows(
+    draft: Draft, name: str, keys: Counted, column: str, rows: DataFrame, order: str = "", unique: bool = False
+) -> None:
     """Remove the stored rows that have one of the keys, and add ``rows``. A missing table is created.
 
     New files are sorted by the key, or by the ``order`` column if that is what the table is looked up by.
+    See ``with_keys`` for ``unique``.
     """
     if draft.n_rows(name) and keys.n_rows:
-        located = draft.read(name).selectExpr(column, "_metadata.file_path AS file")
-        touched = with_keys(Counted(located, draft.n_rows(name)), keys, column).selectExpr("file", "true AS touched")
-        files = aggregate(located, ["file"], "count(*) AS n_rows").join(touched.distinct(), "file", "left").collect()
+        files = _files(draft.counted(name), keys, column, unique)
         taken = draft.take_files(name, {row.file: row.n_rows for row in files}, [r.file for r in files if r.touched])
-        others = lookup(taken.rows, keys.rows.select(column).distinct(), [column], "left_anti", taken.n_rows)
+        largest = 1 if unique else taken.n_rows
+        others = lookup(taken.rows, keys.rows.select(column).distinct(), [column], "left_anti", largest)
         rows = rows.unionByName(others)
     draft.append(**{name: rows.hint("rebalance").sortWithinPartitions(order or column)})
 
